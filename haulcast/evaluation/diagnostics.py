@@ -118,21 +118,20 @@ def best_scale_factors(solution: DataFrame, submissions: DataFrame, q: float = S
         "all_actual": sum_of("actual", Frame.WHOLE),
         "all_predicted": sum_of("predicted", Frame.WHOLE),
     }
-    excess = "factor * predicted_through - actual_through"
-    shortfall = "all_actual - actual_through - factor * (all_predicted - predicted_through)"
-    reached = f"FILTER (WHERE predicted_through >= {q}D * all_predicted)"
+    excess = "ratio * predicted_through - actual_through"
+    shortfall = "all_actual - actual_through - ratio * (all_predicted - predicted_through)"
+    loss_at_ratio = f"greatest({1 - q}D * ({excess}) + {q}D * ({shortfall}), 0)"
+    # No ratio qualifies if all predictions are zero. Every factor is then as good as 1.
+    reached = f"FILTER (WHERE predicted > 0 AND predicted_through >= {q}D * all_predicted)"
     return (
         accumulate(by_ratio, ["submission_name"], ["ratio"], measures)
-        .withColumn("factor", F.expr("if(all_predicted = 0, 1, ratio)"))
         .groupBy("submission_name")
         .agg(
             F.expr("sum(n_pairs) AS n_pairs"),
-            F.expr(f"min(factor) {reached} AS factor"),
+            F.expr(f"nvl(min(ratio) {reached}, 1) AS factor"),
             F.expr("sum(loss) / sum(n_pairs) AS score_before"),
-            F.expr(f"min_by({1 - q}D * ({excess}) + {q}D * ({shortfall}), ratio) {reached} AS loss_after"),
+            F.expr(f"least(min_by({loss_at_ratio}, ratio) {reached}, sum(loss)) / sum(n_pairs) AS score_after"),
         )
-        .withColumn("score_after", F.expr("least(greatest(loss_after / n_pairs, 0), score_before)"))
-        .drop("loss_after")
     )
 
 

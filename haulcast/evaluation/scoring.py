@@ -58,7 +58,17 @@ def score(solution: DataFrame, submission: DataFrame, id_column: str = ID_HEADER
 
 def validate(forecast: DataFrame, mapping: DataFrame) -> None:
     """Raise what the scorer would raise for this forecast of the mapping's ids. Needs no solution."""
-    score(mapping.selectExpr("id", "0D AS weight"), forecast, "id")
+    checks = {
+        "duplicate_id": "n_rows > 1",
+        "missing_prediction": "value IS NULL",
+        "negative_value": "value < 0",
+        "non_finite": "value = double('inf')",
+    }
+    given = forecast.groupBy("id").agg(F.count("*").alias("n_rows"), F.max(nan_to_null("predicted_weight")).alias("value"))
+    offenders = mapping.join(given, "id", "left").selectExpr(*[f"min(id) FILTER (WHERE {c})" for c in checks.values()])
+    for code, offender in zip(checks, offenders.first()):
+        if offender is not None:
+            raise _failure(code, f"the first is {offender}")
 
 
 def mean_pinball_loss(rows: DataFrame, actual: str, predicted: str, q: float = SCORE_QUANTILE) -> float:

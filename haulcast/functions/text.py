@@ -17,10 +17,10 @@ MISSING_TOKENS = (
     "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_DECIMAL = r"(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
-_NUMBER = rf"^ *[+-]?(?>{_DECIMAL}|(?i:inf(?:inity)?)) *\z"
-_PLAIN_WHOLE_NUMBER = r"^[+-]?\d+(?:\.0*)?\z"
-_MAX_WHOLE_DIGITS = 19
+_MANTISSA = r"(?>\d+\.?\d*|\.\d+)"
+_NUMBER = rf"^ *[+-]?(?:{_MANTISSA}(?:[eE][+-]?\d+)?|(?i:inf|infinity)) *\z"
+_MODERATE_NUMBER = rf"^ *[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})? *\z"
+_PLAIN_WHOLE_NUMBER = r"^[+-]?\d++(?:\.0*)?\z"
 
 # A field and the comma that ends it. An unclosed quote, as in a cut-off line, runs to the line's end.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)(?:,|\z)'
@@ -46,23 +46,15 @@ def parse_number(text: Column | str) -> Column:
 def parse_whole_number(text: Column | str) -> Column:
     """A bigint from any number of whole value, such as ``365``, ``365.0`` or ``3.65e2``.
 
-    The digits are shifted as text, because a double would corrupt ids beyond 53 bits and a decimal
-    would round a tiny fraction away.
+    A double would corrupt ids beyond 53 bits, so other notations go through a decimal. That rounds, and
+    the number was whole only if its significant digits came through unchanged.
     """
     text = as_column(text)
-    whole, fraction, exponent = (
-        F.regexp_extract(text, pattern, 1) for pattern in (r"^ *[+-]?(\d*)", r"\.(\d*)", r"[eE]([+-]?\d+)")
-    )
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = shift + F.length(whole) - F.length(digits)
-    sign = F.regexp_extract(text, r"^ *(-?)", 1)
-    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    rounded = text.try_cast("decimal(38, 0)").cast("string")
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     return (
         F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1))
-        .when(~text.rlike(rf"^ *[+-]?(?>{_DECIMAL}) *\z"), None)
-        .when(digits == "", "0")
-        .when(zeros.between(0, _MAX_WHOLE_DIGITS), spelled_out)
+        .when(text.rlike(_MODERATE_NUMBER) & (digits == F.btrim(rounded, F.lit("-0"))), rounded)
         .try_cast("bigint")
     )
 

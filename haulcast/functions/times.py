@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulcast.functions.numbers import as_column
-
 _OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
-_READABLE_TIME = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?: ?{_OFFSET})?)?\z"
-_LENGTH_WITHOUT_OFFSET = len("2014-01-01 00:00:00")
+_READABLE_TIME = rf"^\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?: ?{_OFFSET})?)?\z"
+
+# The usual layout: whole seconds, then no offset or one of whole hours.
+_USUAL_CLOCK = "2014-01-01 00:00:00"
+_USUAL_SUFFIX_HOURS = {"": 0, "Z": 0} | {
+    f"{gap}{hours:+03d}:00": hours for hours in sorted(range(-12, 15), key=abs) for gap in (" ", "")
+}
 
 
-def parse_utc(text: Column | str) -> Column:
+def parse_utc(column: str) -> Column:
     """ISO-style text as a zone-free UTC time; null if it is not readable.
 
     Readable is a date, optionally followed by a clock time with up to six decimals and then ``Z`` or
     an offset. Text without an offset is UTC. Spark's cast checks that day and time exist but discards
     the offset, which is therefore subtracted afterwards.
+
+    Parsing is the main cost of most jobs, so the usual layout is recognised by its separators alone.
+    Only other text meets the regular expression, which takes three times as long.
     """
-    text = as_column(text)
-    length = F.octet_length(text)
 
-    def piece(start: int, size: Column | int) -> Column:
+    def piece(start: int, size: int | str) -> str:
         # Readable text is ASCII, and slicing bytes saves a scan for character boundaries.
-        return F.substring(text.cast("binary"), start, size).cast("string")
-
-    has_offset = (length > _LENGTH_WITHOUT_OFFSET) & (piece(-3, 1) == ":")
-    minutes = piece(-5, 2).cast("int") * 60 + piece(-2, 2).cast("int")
-    offset = (minutes * F.when(piece(-6, 1) == "-", -1).otherwise(1)).cast("interval minute")
-    shifted = piece(1, length - 6).try_cast("timestamp_ntz") - offset
-    return F.when(text.rlike(_READABLE_TIME), F.when(has_offset, shifted).otherwise(text.try_cast("timestamp_ntz")))
+        return f"string(substring(binary({column}), {start}, {size}))"
+
+    width, length = len(_USUAL_CLOCK), f"octet_length({column})"
+    separators = [f"{piece(at, 1)} = '{mark}'" for at, mark in enumerate(_USUAL_CLOCK, start=1) if mark in "-:"]
+    hours = f"try_element_at(from_json('{json.dumps(_USUAL_SUFFIX_HOURS)}', 'map<string, int>'), {piece(width + 1, 8)})"
+    usual = f"""
+        CASE WHEN {" AND ".join(separators)} AND {piece(width, 1)} >= '0' AND {piece(width, 1)} <= '9'
+        THEN try_cast({piece(1, width)} AS timestamp_ntz) - cast({hours} AS interval hour) END"""
+
+    minutes = f"(int({piece(-5, 2)}) * 60 + int({piece(-2, 2)})) * if({piece(-6, 1)} = '-', -1, 1)"
+    general = f"""
+        CASE WHEN {column} NOT RLIKE r'{_READABLE_TIME}' THEN NULL
+        WHEN {length} > {width} AND {piece(-3, 1)} = ':'
+        THEN try_cast({piece(1, f"{length} - 6")} AS timestamp_ntz) - cast({minutes} AS interval minute)
+        ELSE try_cast({column} AS timestamp_ntz) END"""
+    return F.expr(f"if({column} >= '0001', coalesce({usual}, {general}), NULL)")
 
 
 def parse_utc_with_format(text: Column | str, time_format: str) -> Column:

@@ -29,9 +29,9 @@ _LARGEST_RATIO = 3
 class TreeSettings:
     """How the trees are grown."""
 
-    n_trees: int = 12
-    depth: int = 5
-    learning_rate: float = 0.15
+    n_trees: int = 8
+    depth: int = 3
+    learning_rate: float = 0.3
     min_leaf_rows: int = 30
     seed: int = 0
 
@@ -58,7 +58,7 @@ class TreeModel:
 
 def training_rows(series: DataFrame) -> DataFrame | None:
     """The rows whose outcome is known, with a ``label`` and a ``weight``; None if there are none."""
-    known = horizon_rows(series).where("actual IS NOT NULL AND scale > 1")
+    known = horizon_rows(series).where("is_known AND scale > 1")
     # The score is in kilograms, so large materials matter more; the root keeps one of them from taking over.
     labelled = known.drop("inputs").selectExpr("*", "least(actual / scale, 1) AS label", "sqrt(scale) AS weight")
     rows, n_rows = for_training(labelled, ["origin", "rm_id", "horizon"], _ROWS_PER_TASK)

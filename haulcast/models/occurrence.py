@@ -25,7 +25,7 @@ def delivery_probabilities(series: DataFrame, mapping: DataFrame, cutoff: date,
     The forest gives the chance per horizon. As hazards these chances add up over time, which extends
     them to periods of any start and length.
     """
-    known = horizon_rows(series).where("actual IS NOT NULL")
+    known = horizon_rows(series).where("is_known")
     labelled = known.selectExpr("origin", "rm_id", "horizon", "features", "double(actual > 0) AS label")
     examples, n_examples = for_training(labelled, ["origin", "rm_id", "horizon"], _ROWS_PER_TASK)
     if not n_examples:

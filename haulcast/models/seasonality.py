@@ -71,7 +71,8 @@ def cluster_seasons(receivals: DataFrame, k: int = N_CLUSTERS, seed: int = 0) ->
     A member has ``cluster_no`` and its ``squared_distance`` from the centre, the mean of the cluster's shares.
     """
     profiles = checkpointed(season_profiles(receivals).select("rm_id", "month_shares").sortWithinPartitions("rm_id"))
-    if k == 1 or profiles.isEmpty():
+    # Spark's k-means fails unless it can place at least two centres.
+    if k == 1 or not profiles.selectExpr("min(month_shares) < max(month_shares)").first()[0]:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("month_shares"))

@@ -33,7 +33,7 @@ def horizon_rows(series: DataFrame) -> DataFrame:
     """Per ``horizon`` in steps: ``inputs`` as an array and ``features`` as a vector, ``scale`` and ``actual``.
 
     ``scale`` is a rough guess at the weight, halfway between last year's rate and the open orders.
-    ``actual`` is the weight that came within the horizon, null if that is not known.
+    ``actual`` is the weight that came within the horizon, provided that this ``is_known`` by the cutoff.
     """
 
     def fixed(array: str, steps: range) -> str:
@@ -42,19 +42,23 @@ def horizon_rows(series: DataFrame) -> DataFrame:
     def within_horizon(array: str, first: int) -> str:
         return " + ".join(f"if(horizon > {step}, {array}[{first + step}], 0)" for step in range(FUTURE_STEPS))
 
-    summed = series.withColumn("horizon", F.expr(f"explode(sequence(1, {FUTURE_STEPS}))")).selectExpr(
+    summed = series.selectExpr(
         "*",
         f"delivered[{PAST_STEPS - 1}] AS last_month",
         f"{fixed('delivered', range(PAST_STEPS - 3, PAST_STEPS))} AS last_quarter",
         f"{fixed('delivered', range(PAST_STEPS))} AS last_year",
         f"{fixed('due', range(PAST_STEPS))} AS due_last_year",
+    )
+    by_horizon = summed.withColumn("horizon", F.expr(f"explode(sequence(1, {FUTURE_STEPS}))")).selectExpr(
+        "*",
         f"{within_horizon('delivered', 0)} AS year_before",
         f"{within_horizon('open', PAST_STEPS)} AS open_due",
-        f"if(horizon <= n_known, {within_horizon('outcome', 0)}, NULL) AS actual",
+        f"{within_horizon('outcome', 0)} AS actual",
     )
     inputs = ", ".join(f"double({expression})" for expression in FEATURES.values())
     return (
-        summed.withColumn("scale", F.expr(f"1 + (last_year * horizon / {PAST_STEPS} + open_due) / 2"))
-        .selectExpr("origin", "rm_id", "horizon", "scale", "actual", f"array({inputs}) AS inputs")
+        by_horizon.withColumn("scale", F.expr(f"1 + (last_year * horizon / {PAST_STEPS} + open_due) / 2"))
+        .withColumns({"is_known": F.expr("horizon <= n_known"), "inputs": F.expr(f"array({inputs})")})
+        .select("origin", "rm_id", "horizon", "scale", "is_known", "actual", "inputs")
         .withColumn("features", array_to_vector("inputs"))
     )

@@ -20,10 +20,10 @@ from haulcast.session import checkpointed, in_parallel
 from haulcast.sources import files
 
 CANDIDATES = (
-    TreeSettings(n_trees=8, depth=3, learning_rate=0.3),
-    TreeSettings(n_trees=16, depth=3, learning_rate=0.15),
-    TreeSettings(n_trees=5, depth=5, learning_rate=0.3),
     TreeSettings(),
+    TreeSettings(n_trees=10, depth=2, learning_rate=0.4),
+    TreeSettings(n_trees=6, depth=4, learning_rate=0.3),
+    TreeSettings(n_trees=4, depth=5, learning_rate=0.2),
 )
 
 _SCHEMA = "candidate_no int, origin date, rm_id bigint, settings string, actual_weight double, predicted_weight double"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.deliveries import arrivals, enrichment, incremental, ingest, quality, transport
-from haulcast.session import in_parallel
+from haulcast.session import COMPILABLE_CODE, in_parallel, session_settings
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.sinks import output_folder, write_table
 from haulcast.sources.stored_table import pending_batches
@@ -18,7 +18,8 @@ def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir)
     tables = open_dataset(spark, data).tables()
-    stored = in_parallel(spark, lambda name: write_table(tables[name], f"{folder}/{name}.parquet"), tables)
+    with session_settings(spark, COMPILABLE_CODE):
+        stored = in_parallel(spark, lambda name: write_table(tables[name], f"{folder}/{name}.parquet"), tables)
     return quality.column_profiles(dict(zip(tables, stored)))
 
 

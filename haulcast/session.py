@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from haulcast.errors import InputError
 
+# The JVM only interprets larger methods, which Spark would generate for typing a wide CSV table.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Jobs give the same results in any session. These settings only make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **COMPILABLE_CODE,
 }
 
 _MAX_CONCURRENT_JOBS = 8

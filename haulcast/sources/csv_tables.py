@@ -41,7 +41,7 @@ def read_text_columns(spark: SparkSession, path: str, *, multiline: bool = True)
 
 def without_missing_tokens(text: DataFrame) -> DataFrame:
     """Make the missing tokens null in every column."""
-    return text.withColumns({name: missing_to_null(_named(name)) for name in text.columns})
+    return text.withColumns({name: missing_to_null(_quoted(name)) for name in text.columns})
 
 
 def with_types(text: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
@@ -66,21 +66,21 @@ def write_csv(table: DataFrame, path: str) -> None:
         table.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(staged)
 
 
-def _named(name: str) -> Column:
-    return F.col("`{}`".format(name.replace("`", "``")))
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
 
 
 def _typed(name: str, sql_type: str) -> Column:
-    text = _named(name)
+    text = _quoted(name)
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} has a value that is not of type {sql_type}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(_PARSERS[sql_type](text), complaint))
+    return F.when(F.isnotnull(text), F.coalesce(_PARSERS[sql_type](text), complaint))
 
 
 def _infer_types(text: DataFrame) -> dict[str, str]:
     """For each column the first of bigint, double and boolean that reads all its values, else string."""
 
-    def narrowest(values: Column) -> Column:
-        fits = [F.when(F.count(_PARSERS[kind](values)) == F.count(values), kind) for kind in _INFERRED_TYPES]
+    def narrowest(column: str) -> Column:
+        fits = [F.when(F.count(_PARSERS[kind](column)) == F.count(column), kind) for kind in _INFERRED_TYPES]
         return F.coalesce(*fits, F.lit("string"))
 
-    return dict(zip(text.columns, text.agg(*[narrowest(_named(name)) for name in text.columns]).first()))
+    return dict(zip(text.columns, text.agg(*[narrowest(_quoted(name)) for name in text.columns]).first()))

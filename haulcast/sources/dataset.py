@@ -88,7 +88,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if not path.endswith(".csv"):
         return _with_declared_columns(spark.read.parquet(path), name, path)
     multiline = spark.conf.get(MULTILINE_CSV, "true").lower() == "true"
-    text = csv_tables.read_text_columns(spark, path, multiline=multiline)
+    return typed_table(csv_tables.read_text_columns(spark, path, multiline=multiline), name, path)
+
+
+def typed_table(text: DataFrame, name: str, path: str) -> DataFrame:
+    """Give the text columns that were read from ``path`` the declared schema of the table ``name``."""
     column_types = TABLES[name].column_types
     typed = csv_tables.with_types(text, {ID_HEADER: column_types.get("id", "string"), **column_types})
     return _with_declared_columns(typed, name, path)
@@ -101,7 +105,9 @@ def _with_declared_columns(table: DataFrame, name: str, path: str) -> DataFrame:
     if "id" in spec.required and "id" not in present and ID_HEADER in present:
         table = table.withColumnRenamed(ID_HEADER, "id")
         present.add("id")
-    for column in spec.required:
+    # A stream has no file order to number its rows by.
+    needs_numbers = table.isStreaming and "row_no" in spec.column_types
+    for column in (*spec.required, "row_no") if needs_numbers else spec.required:
         if column not in present:
             raise InputError(f"Table {name} at {path} lacks the required column {column}.")
     added = {

@@ -34,12 +34,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def visible_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden and unfinished ones; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from haulcast.session import checkpointed, is_local, session_settings, shuffle_partitions, small_table
 from haulcast.sources import csv_tables, files
-from haulcast.sources.dataset import Dataset
+from haulcast.sources.dataset import Dataset, typed_table
 from haulcast.sources.schemas import TABLES
 
 # State that no watermark ever evicts belongs on disk, not on the heap.
@@ -41,8 +41,8 @@ class StreamRun:
     def source(self, dataset: Dataset, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A table as a stream with its declared schema.
 
-        A folder is watched for new files. A single file is first split, once, so that it can be replayed
-        in batches.
+        A folder is watched for new files: Parquet, or CSV with one common header if its name ends in
+        ``.csv``. A single file is first split, once, so that it can be replayed in batches.
         """
         declared = TABLES[name].column_types
         column_types = {column: declared[column] for column in columns or declared}
@@ -59,9 +59,9 @@ class StreamRun:
         )
         if not path.endswith(".csv"):
             return reader.schema(", ".join(f"{column} {kind}" for column, kind in column_types.items())).parquet(path)
-        reader = reader.schema(", ".join(f"{column} string" for column in declared))
-        text = reader.options(**csv_tables.CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-        return csv_tables.with_types(csv_tables.without_missing_tokens(text), declared).select(*column_types)
+        header = csv_tables.read_text_columns(self.spark, path).schema
+        text = reader.schema(header).options(**csv_tables.CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+        return typed_table(csv_tables.without_missing_tokens(text), name, path).select(*column_types)
 
     def append_to(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the stream to the Parquet table ``name``, exactly once, and return that table."""

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from types import ModuleType
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.plans.sql import with_terms
@@ -32,6 +38,28 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(module: ModuleType, function: str, fatal_call: int) -> AbstractContextManager:
+    """Within the block, the function raises :class:`Stopped` on its ``fatal_call``-th call."""
+    original, calls = getattr(module, function), itertools.count(1)
+
+    def stopping(*args: object, **kwargs: object) -> object:
+        if next(calls) == fatal_call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return mock.patch.object(module, function, stopping)
+
+
+def pinball(actual: ArrayLike, predicted: ArrayLike, q: float = 0.2) -> float:
+    """The mean pinball loss, computed without Spark."""
+    shortfall = np.subtract(actual, predicted)
+    return float(q * shortfall.clip(0).mean() + (1 - q) * (-shortfall).clip(0).mean())
+
+
 def sample_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as ``sf0.001``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -57,6 +85,14 @@ def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    """A folder with these text files."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
