@@ -22,6 +22,7 @@ from haulcast.evaluation.scoring import score
 from haulcast.functions.times import as_utc_datetime
 from haulcast.plans import deliveries, evaluation, forecasts, ingestion, models, orders, streams
 from haulcast.session import build_session
+from haulcast.sources import files
 from haulcast.sources.csv_tables import read_csv
 from haulcast.sources.dataset import Dataset
 from haulcast.sources.schemas import ID_HEADER
@@ -41,11 +42,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 if the input or the forecast was rejected."""
     arguments = _parser().parse_args(argv)
+    session = spark or build_session()
     try:
-        arguments.run(spark or build_session(), arguments)
+        arguments.run(session, arguments)
     except HaulcastError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    finally:
+        if spark is None:
+            files.clear_scratch(session)
     return 0
 
 
@@ -60,7 +65,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _score_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     solution, submission = (
-        spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_csv(spark, path, multiline=False)
+        spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_csv(spark, path)
         for path in (arguments.solution, arguments.submission)
     )
     print(score(solution, submission, arguments.id_column))
@@ -78,22 +83,25 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data", metavar="FOLDER", help="the data folder")
-        command.add_argument(
-            "--table", metavar="NAME=PATH", type=_name_and_path, action="append", default=[], help="one table's own path"
-        )
-        command.add_argument("--output", dest="output_dir", metavar="FOLDER", help="where to store the outputs")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many result rows to print")
-        hints = get_type_hints(job)
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **_reader(hints[option.name]))
-        command.set_defaults(run=_run_job)
+        _add_job_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.add_argument("--data", metavar="FOLDER", help="the data folder")
+    command.add_argument(
+        "--table", metavar="NAME=PATH", type=_name_and_path, action="append", default=[], help="one table's own path"
+    )
+    command.add_argument("--output", dest="output_dir", metavar="FOLDER", help="where to store the outputs")
+    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many result rows to print")
+    hints = get_type_hints(job)
+    for name, option in inspect.signature(job).parameters.items():
+        if option.kind is option.KEYWORD_ONLY:
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **_reader(hints[name]))
+    command.set_defaults(run=_run_job)
+
+
 def _name_and_path(text: str) -> tuple[str, str]:
     name, path = text.split("=", 1)
     return name, path

@@ -53,7 +53,7 @@ def reject_malformed(malformed: DataFrame) -> None:
     """Raise if :func:`malformed_times` found anything."""
     count, first = malformed.selectExpr("count(*)", "min(struct(row_no, date_arrival))").first()
     if count:
-        raise InputError(f"{count} malformed arrival time(s); the first is {first.date_arrival!r} in row {first.row_no}.")
+        raise InputError(f"Malformed arrival times: {count}, the first {first.date_arrival!r} in row {first.row_no}.")
 
 
 def in_period(receivals: DataFrame, start: Moment | None = None, end: Moment | None = None) -> DataFrame:

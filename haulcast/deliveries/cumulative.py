@@ -14,7 +14,8 @@ from haulcast.deliveries.rankings import SEASON_DAYS, TOP_K, heaviest, material_
 from haulcast.functions.numbers import is_finite, total
 from haulcast.functions.text import series_label
 from haulcast.functions.times import day_label
-from haulcast.operators.ordered import Frame, GroupSizes, accumulate, group_sizes, max_of, position, sum_of
+from haulcast.operators.ordered import Frame, accumulate, max_of, position, sum_of
+from haulcast.operators.skew import GroupSizes, group_sizes
 from haulcast.operators.trailing import trailing_sums
 
 TRAILING_DAYS = (7, 30, 150)

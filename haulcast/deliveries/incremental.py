@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import daily_totals, with_arrival
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 from haulcast.sources.stored_table import StoredTable, id_range
 
 _BOOKING = ("rm_id", "arrival_utc", "net_weight")
@@ -46,7 +46,7 @@ def daily_table(spark: SparkSession, path: str) -> StoredTable:
 def add_to_daily_table(table: StoredTable, receivals: DataFrame, position: int | None) -> None:
     """Add a batch of receivals to the stored days. ``position`` keeps it from being counted twice."""
     changes = daily_totals(receivals).selectExpr("*", "double(NULL) AS year_to_date_weight")
-    table.merge(checkpointed(changes), _with_year_to_date, position)
+    table.merge(materialised(changes), _with_year_to_date, position)
 
 
 def _with_year_to_date(days: DataFrame) -> DataFrame:

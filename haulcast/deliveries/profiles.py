@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import deliveries, in_period, inbound_deliveries
+from haulcast.functions.arrays import sums_by
 from haulcast.functions.numbers import is_finite
 from haulcast.operators.joins import lookup
-from haulcast.operators.ordered import Frame, accumulate, group_sizes, sum_of
+from haulcast.operators.ordered import Frame, accumulate, sum_of
+from haulcast.operators.skew import group_sizes
 
 LOAD_QUANTILES = {"p20": 0.2, "p50": 0.5, "p80": 0.8, "p99": 0.99}
 _COUNTED_IDS = {"n_materials": "rm_id", "n_suppliers": "supplier_id", "n_orders": "purchase_order_id"}
@@ -37,18 +39,14 @@ def delivery_gaps(receivals: DataFrame, as_of: date) -> DataFrame:
 
 def season_profiles(receivals: DataFrame) -> DataFrame:
     """The shares of each material's inbound weight by calendar month and by weekday, Monday first."""
-
-    def weights_by(unit: str, values: range) -> str:
-        return "array({})".format(", ".join(f"sum(if({unit} = {value}, net_weight, 0))" for value in values))
-
     return (
         inbound_deliveries(receivals)
         .selectExpr("rm_id", "net_weight", "month(arrival_day) AS month_no", "weekday(arrival_day) AS weekday_no")
         .groupBy("rm_id")
         .agg(
             F.sum("net_weight").alias("total_weight"),
-            F.expr(weights_by("month_no", range(1, 13))).alias("by_month"),
-            F.expr(weights_by("weekday_no", range(7))).alias("by_weekday"),
+            sums_by("month_no", range(1, 13), "net_weight").alias("by_month"),
+            sums_by("weekday_no", range(7), "net_weight").alias("by_weekday"),
         )
         .selectExpr(
             "rm_id",

@@ -76,7 +76,7 @@ def votes(submissions: DataFrame) -> DataFrame:
 
 
 def pairs(solution: DataFrame, submissions: DataFrame, q: float = SCORE_QUANTILE) -> DataFrame:
-    """Votes on targets, with ``residual`` and ``loss``: the part of even a faulty submission that can be judged."""
+    """Votes on targets, with ``residual`` and ``loss``: the part of even a faulty submission that can be scored."""
     return (
         votes(submissions)
         .join(targets(solution), "id")

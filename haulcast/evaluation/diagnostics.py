@@ -14,7 +14,7 @@ from haulcast.evaluation.alignment import pairs
 from haulcast.functions.loss import SCORE_QUANTILE, check_quantile
 from haulcast.operators.ordered import Frame, accumulate, sum_of
 from haulcast.operators.ranking import top_per_group
-from haulcast.session import checkpointed, shuffle_partitions
+from haulcast.session import materialised, task_count
 
 QUANTILES = (0.2, 0.5, 0.8)
 _MOST_DRAWS = 10
@@ -83,7 +83,7 @@ def material_losses(solution: DataFrame, submissions: DataFrame, mapping: DataFr
 
 def worst_materials(solution: DataFrame, submissions: DataFrame, mapping: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` materials that cost each submission most. Losses equal to six decimals tie."""
-    losses = checkpointed(material_losses(solution, submissions, mapping))
+    losses = materialised(material_losses(solution, submissions, mapping))
     overall = losses.groupBy("submission_name").agg(F.sum("total_loss").alias("all_loss"))
     worst = top_per_group(losses, ["submission_name"], [F.round("total_loss", 6).desc(), "rm_id"], k, "loss_rank")
     return worst.join(overall, "submission_name").selectExpr(
@@ -152,7 +152,7 @@ def score_intervals(
     uniform = F.expr(f"shiftrightunsigned(xxhash64({seed:d}, rm_id, resample), 11) / {2**53}D")
     resampled = (
         material_losses(solution, submissions, mapping)
-        .repartition(shuffle_partitions(solution.sparkSession), "rm_id")
+        .repartition(task_count(solution.sparkSession), "rm_id")
         .withColumn("resample", F.expr(f"explode(sequence(0, {n_resamples:d}))"))
         .withColumn("uniform", uniform)
         .withColumn("draws", F.when(F.expr("resample = 0"), 1).otherwise(_poisson_draw("uniform")))

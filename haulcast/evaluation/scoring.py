@@ -64,7 +64,8 @@ def validate(forecast: DataFrame, mapping: DataFrame) -> None:
         "negative_value": "value < 0",
         "non_finite": "value = double('inf')",
     }
-    given = forecast.groupBy("id").agg(F.count("*").alias("n_rows"), F.max(nan_to_null("predicted_weight")).alias("value"))
+    value = F.max(nan_to_null("predicted_weight"))
+    given = forecast.groupBy("id").agg(F.count("*").alias("n_rows"), value.alias("value"))
     offenders = mapping.join(given, "id", "left").selectExpr(*[f"min(id) FILTER (WHERE {c})" for c in checks.values()])
     for code, offender in zip(checks, offenders.first()):
         if offender is not None:
@@ -140,7 +141,10 @@ def _tally(solution: DataFrame, submissions: DataFrame, names: DataFrame | None,
     return (
         top_per_group(groups, ["submission_name"], ["gap"], 1 + PREVIEW_IDS, "place")
         .groupBy("submission_name")
-        .agg(*[F.min_by(name, "place").alias(name) for name in summary], F.expr("sort_array(collect_list(gap)) AS gaps"))
+        .agg(
+            *[F.min_by(name, "place").alias(name) for name in summary],
+            F.sort_array(F.collect_list("gap")).alias("gaps"),
+        )
         .withColumn("preview", F.expr(f"{listed} || if(n_missing > {PREVIEW_IDS}, '...', '')"))
     )
 

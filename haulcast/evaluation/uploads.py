@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulcast.evaluation.scoring import reason, verdicts
 from haulcast.functions.text import parse_boolean, parse_number, parse_whole_number
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 from haulcast.sources import csv_lines
 from haulcast.sources.schemas import ID_HEADER
 
@@ -15,19 +15,21 @@ _FILE_KEY = ["submission_name", "file_name"]
 _COLUMNS = [ID_HEADER, "predicted_weight"]
 
 # Aggregate: booleans pass only if there is nothing else in the column, not even a gap.
-_PREDICTION_TYPE = "CASE WHEN NOT any(is_non_numeric) THEN 'numeric' WHEN every(is_boolean) THEN 'boolean' ELSE 'text' END"
+_PREDICTION_TYPE = """
+    CASE WHEN NOT any(is_non_numeric) THEN 'numeric' WHEN every(is_boolean) THEN 'boolean' ELSE 'text' END"""
 
 
 def with_submission_names(lines: DataFrame) -> DataFrame:
     """Name unnamed lines after their top folder or file: ``a/0.csv`` and ``a.csv`` both belong to ``a``."""
     if "submission_name" in lines.columns:
         return lines
-    return lines.withColumn("submission_name", F.regexp_replace(F.substring_index("file_name", "/", 1), r"(?i)\.csv$", ""))
+    top_level = F.substring_index("file_name", "/", 1)
+    return lines.withColumn("submission_name", F.regexp_replace(top_level, r"(?i)\.csv$", ""))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: whether it has the required columns, its predictions' type, and the first bad value's row."""
-    headers = checkpointed(csv_lines.file_headers(lines, _FILE_KEY, _COLUMNS))
+    headers = materialised(csv_lines.file_headers(lines, _FILE_KEY, _COLUMNS))
     contents = (
         _typed_records(lines, headers)
         .groupBy(*_FILE_KEY)
@@ -49,14 +51,14 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_uploads(lines: DataFrame, solution: DataFrame) -> DataFrame:
+def upload_verdicts(lines: DataFrame, solution: DataFrame) -> DataFrame:
     """Per submission, over all its files: ``status``, ``missing_column``, ``score`` and a readable ``reason``."""
-    headers = checkpointed(csv_lines.file_headers(lines, _FILE_KEY, _COLUMNS))
-    records = checkpointed(_typed_records(lines, headers.dropna()).drop("file_name", "row_no"))
+    headers = materialised(csv_lines.file_headers(lines, _FILE_KEY, _COLUMNS))
+    records = materialised(_typed_records(lines, headers.dropna()).drop("file_name", "row_no"))
     absent = " ".join(f"WHEN any({name}_at IS NULL) THEN '{name}'" for name in _COLUMNS)
     columns = headers.groupBy("submission_name").agg(F.expr(f"CASE {absent} END AS missing_column"))
     types = records.groupBy("submission_name").agg(F.expr(f"{_PREDICTION_TYPE} AS found_type"))
-    judged = verdicts(solution, records.where("is_id_usable"), columns.select("submission_name"))
+    scored = verdicts(solution, records.where("is_id_usable"), columns.select("submission_name"))
     status = (
         F.when(F.isnotnull("missing_column"), "missing_column")
         .when(F.expr("found_type = 'text'"), "non_numeric")
@@ -65,7 +67,7 @@ def judge_uploads(lines: DataFrame, solution: DataFrame) -> DataFrame:
     detail = F.expr("coalesce(missing_column, if(found_type = 'text', 'predicted_weight', missing_ids))")
     return (
         columns.join(types, "submission_name", "left")
-        .join(judged, "submission_name", "left")
+        .join(scored, "submission_name", "left")
         .withColumn("status", status)
         .withColumn("reason", reason("status", detail))
         .selectExpr("submission_name", "status", "missing_column", "if(status = 'ok', score, NULL) AS score", "reason")

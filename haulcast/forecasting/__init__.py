@@ -1,4 +1,4 @@
-"""Forecasts that need no training, ensembles of submissions, and the backtests that judge them.
+"""Forecasts that need no training, ensembles of submissions, and the backtests that score them.
 
 A *mapping* says what each forecast ``id`` stands for: the weight of ``rm_id`` delivered from
 ``forecast_start_date`` through ``forecast_end_date``.

@@ -1,4 +1,4 @@
-"""Judging forecasts against the past."""
+"""Scoring forecasts against the past."""
 
 from __future__ import annotations
 

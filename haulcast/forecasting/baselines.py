@@ -17,7 +17,7 @@ from haulcast.functions.loss import SCORE_QUANTILE, check_quantile
 from haulcast.functions.numbers import is_finite_positive
 from haulcast.operators.joins import lookup
 from haulcast.orders.lines import last_version_per_step, with_next_step
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 
 HISTORY_DAYS = 365
 SMOOTHING = 0.1
@@ -32,7 +32,8 @@ def constant_forecast(mapping: DataFrame, value: float = 0.0, id_column: str = "
 
 def prior_year_forecast(mapping: DataFrame, receivals: DataFrame) -> DataFrame:
     """What the material delivered in the same period of the year before."""
-    delivered = with_period_sums(years_earlier(mapping, F.lit(1)), daily_totals(receivals), "arrival_day", ["day_weight"])
+    last_year = years_earlier(mapping, F.lit(1))
+    delivered = with_period_sums(last_year, daily_totals(receivals), "arrival_day", ["day_weight"])
     return delivered.selectExpr("id", "greatest(day_weight, 0) AS predicted_weight")
 
 
@@ -85,7 +86,7 @@ def intermittent_demand_forecast(mapping: DataFrame, receivals: DataFrame, smoot
 def order_book_forecast(mapping: DataFrame, purchase_orders: DataFrame, receivals: DataFrame) -> DataFrame:
     """The open orders due in the period, times the share of last year's orders that was delivered."""
     # A line's last version of a day holds for the starts after that day, through the day of its next one.
-    book = checkpointed(
+    book = materialised(
         lookup(
             with_next_step(last_version_per_step(purchase_orders, F.to_date("modified_at"))),
             mapping.select(*START_KEY).distinct(),

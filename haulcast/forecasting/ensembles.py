@@ -16,7 +16,7 @@ from haulcast.functions.loss import SCORE_QUANTILE, pinball_loss
 from haulcast.functions.numbers import is_finite
 from haulcast.operators.joins import lookup
 from haulcast.operators.quantile_regression import QuantileFit, fit_quantile
-from haulcast.session import checkpointed
+from haulcast.session import checkpointed, materialised
 
 # Submissions are the dimensions of a blend, whose Hessian has to fit in memory.
 _MAX_MEMBERS = 1000
@@ -45,7 +45,7 @@ def repair(mapping: DataFrame, submissions: DataFrame) -> DataFrame:
     among the periods of its material that start with it and end no later.
     """
     smallest_finite = F.min(F.when(is_finite("predicted_weight"), F.col("predicted_weight")))
-    given = checkpointed(
+    given = materialised(
         against_required(mapping.select("id", *PERIOD_KEY), submissions, smallest_finite).where("rm_id IS NOT NULL")
     )
     shorter_periods = Window.partitionBy("submission_name", *START_KEY).orderBy("forecast_end_date")
@@ -90,7 +90,7 @@ class GreedyPick:
 
 def complete_members(solution: DataFrame, submissions: DataFrame) -> Members:
     """Find the submissions that can be blended, and lay their predictions out side by side."""
-    scored = checkpointed(pairs(solution, submissions).drop("residual"))
+    scored = materialised(pairs(solution, submissions).drop("residual"))
     complete = (
         scored.groupBy("submission_name")
         .agg(F.count("*").alias("n_pairs"), F.avg("loss").alias("score"))

@@ -12,7 +12,7 @@ from haulcast.deliveries.arrivals import daily_totals
 from haulcast.functions.numbers import is_finite_positive
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import lines_due_around
-from haulcast.session import shuffle_partitions
+from haulcast.session import task_count
 
 HORIZON_DAYS = 150
 _LOOKBACK_DAYS = (30, 90, 365)
@@ -36,7 +36,7 @@ def weights_around(daily: DataFrame, origins: Origins, windows: Mapping[str, ran
         for name, window in windows.items()
     ]
     return (
-        daily.repartition(shuffle_partitions(daily.sparkSession), "rm_id")
+        daily.repartition(task_count(daily.sparkSession), "rm_id")
         .withColumns({"matters_after": F.date_sub("arrival_day", days_ahead), "matters_until": matters_until})
         .withColumns({"first": origins.passed("matters_after"), "stop": origins.passed("matters_until")})
         .withColumn("origin", F.explode(origins.between("first", "stop")))

@@ -12,10 +12,11 @@ from datetime import date
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.loss import SCORE_QUANTILE
+from haulcast.models.records import save_record, saved_record
 from haulcast.models.series import for_training, step_increments
 from haulcast.models.tabular import horizon_rows
 from haulcast.sources import files
@@ -84,13 +85,14 @@ def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path:
     """The model saved at ``path`` if it was made for this cutoff and these settings; else train and save one."""
     spark = series.sparkSession
     recipe = {"cutoff": str(cutoff), **asdict(settings)}
-    model = _load(spark, path, recipe)
-    if model is None:
-        model = train(training_rows(series), settings)
-        with files.publishing(spark, path) as staged:
-            if model.trees:
-                model.trees.save(trees_path(staged))
-            files.write_json(spark, f"{staged}/model.json", {"recipe": recipe, "line": [model.intercept, model.slope]})
+    if saved := saved_record(spark, f"{path}/model.json", recipe):
+        trees = GBTRegressionModel.load(trees_path(path)) if files.exists(spark, trees_path(path)) else None
+        return TreeModel(trees, saved["intercept"], saved["slope"])
+    model = train(training_rows(series), settings)
+    with files.publishing(spark, path) as staged:
+        if model.trees:
+            model.trees.save(trees_path(staged))
+        save_record(spark, f"{staged}/model.json", recipe, intercept=model.intercept, slope=model.slope)
     return model
 
 
@@ -99,16 +101,6 @@ def trees_path(model_path: str) -> str:
     return f"{model_path}/trees"
 
 
-def _load(spark: SparkSession, path: str, recipe: dict) -> TreeModel | None:
-    if not files.exists(spark, path):
-        return None
-    saved = files.read_json(spark, f"{path}/model.json")
-    if saved["recipe"] != recipe:
-        return None
-    has_trees = files.exists(spark, trees_path(path))
-    return TreeModel(GBTRegressionModel.load(trees_path(path)) if has_trees else None, *saved["line"])
-
-
 def _calibrate(scored: DataFrame) -> tuple[float, float]:
     """The line with the lowest pinball loss, searched on a fixed-size histogram of output against outcome."""
 

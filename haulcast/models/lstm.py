@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +15,17 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+class _Step(NamedTuple):
+    """What the backward pass needs to know of one step. Inputs to weights end in a constant one."""
+
+    cell_input: np.ndarray
+    gates: np.ndarray
+    candidate: np.ndarray
+    previous_cell: np.ndarray
+    squashed_cell: np.ndarray
+    readout_input: np.ndarray
+
+
 @dataclass(frozen=True)
 class Lstm:
     """The layer's shape. Its weights are one flat vector, which is easy to average across tasks and to save."""
@@ -26,7 +39,8 @@ class Lstm:
         width = self.n_inputs + self.n_hidden + 1
         size = 4 * self.n_hidden * width + self.n_outputs * (self.n_hidden + 1)
         weights = np.random.default_rng(seed).normal(0, width**-0.5, size)
-        self._split(weights)[0][self.n_hidden : 2 * self.n_hidden, -1] = 1.0
+        cell_weights, _ = self._split(weights)
+        cell_weights[self.n_hidden : 2 * self.n_hidden, -1] = 1.0
         return weights
 
     def run(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
@@ -35,35 +49,37 @@ class Lstm:
         Inputs and outputs are indexed by step, channel and sequence.
         """
         cell_weights, readout = self._split(weights)
-        n_sequences, size = inputs.shape[2], self.n_hidden
-        hidden, cell = np.zeros((2, size, n_sequences), inputs.dtype)
-        one = np.ones((1, n_sequences), inputs.dtype)
-        trace, outputs = [], []
+        hidden, cell = np.zeros((2, self.n_hidden, inputs.shape[2]), inputs.dtype)
+        one = np.ones_like(hidden[:1])
+        steps = []
         for step_inputs in inputs:
-            seen = np.concatenate([step_inputs, hidden, one])
-            raw = cell_weights @ seen
-            gates, candidate = sigmoid(raw[: 3 * size]).reshape(3, size, -1), np.tanh(raw[3 * size :])
-            previous_cell, cell = cell, gates[0] * candidate + gates[1] * cell
+            cell_input = np.concatenate([step_inputs, hidden, one])
+            raw = (cell_weights @ cell_input).reshape(4, self.n_hidden, -1)
+            gates, candidate = sigmoid(raw[:3]), np.tanh(raw[3])
+            input_gate, forget_gate, output_gate = gates
+            previous_cell, cell = cell, input_gate * candidate + forget_gate * cell
             squashed = np.tanh(cell)
-            hidden = gates[2] * squashed
-            trace.append((seen, gates, candidate, previous_cell, squashed, np.concatenate([hidden, one])))
-            outputs.append(readout @ trace[-1][-1])
-
-        def backward(output_gradient: np.ndarray) -> np.ndarray:
-            gradient = np.zeros_like(weights)
-            d_cell_weights, d_readout = self._split(gradient)
-            d_hidden = d_cell = 0.0
-            for d_output, (seen, gates, candidate, previous_cell, squashed, read) in zip(output_gradient[::-1], trace[::-1]):
-                d_readout += d_output @ read.T
-                d_hidden = d_hidden + readout[:, :-1].T @ d_output
-                d_cell = d_cell + d_hidden * gates[2] * (1 - squashed**2)
-                d_gates = np.stack([d_cell * candidate, d_cell * previous_cell, d_hidden * squashed]) * gates * (1 - gates)
-                d_raw = np.concatenate([*d_gates, d_cell * gates[0] * (1 - candidate**2)])
-                d_cell_weights += d_raw @ seen.T
-                d_hidden, d_cell = cell_weights[:, self.n_inputs : -1].T @ d_raw, d_cell * gates[1]
-            return gradient
-
-        return np.stack(outputs), backward
+            hidden = output_gate * squashed
+            steps.append(_Step(cell_input, gates, candidate, previous_cell, squashed, np.concatenate([hidden, one])))
+        outputs = np.stack([readout @ step.readout_input for step in steps])
+        return outputs, partial(self._backward, weights, steps)
+
+    def _backward(self, weights: np.ndarray, steps: list[_Step], d_outputs: np.ndarray) -> np.ndarray:
+        cell_weights, readout = self._split(weights)
+        gradient = np.zeros_like(weights)
+        d_cell_weights, d_readout = self._split(gradient)
+        d_hidden = d_cell = 0.0
+        for step, d_output in zip(reversed(steps), d_outputs[::-1]):
+            input_gate, forget_gate, output_gate = step.gates
+            d_readout += d_output @ step.readout_input.T
+            d_hidden = d_hidden + readout[:, :-1].T @ d_output
+            d_cell = d_cell + d_hidden * output_gate * (1 - step.squashed_cell**2)
+            d_gates = np.stack([d_cell * step.candidate, d_cell * step.previous_cell, d_hidden * step.squashed_cell])
+            d_candidate = d_cell * input_gate
+            d_raw = np.concatenate([*(d_gates * step.gates * (1 - step.gates)), d_candidate * (1 - step.candidate**2)])
+            d_cell_weights += d_raw @ step.cell_input.T
+            d_hidden, d_cell = cell_weights[:, self.n_inputs : -1].T @ d_raw, d_cell * forget_gate
+        return gradient
 
     def _split(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Views of the cell's weights (input, forget and output gate, then candidate) and of the read-out's."""

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import inbound_deliveries
 from haulcast.deliveries.profiles import season_profiles
-from haulcast.session import checkpointed, small_table
+from haulcast.functions.arrays import array_total, sql_array, sums_by
+from haulcast.session import checkpointed, in_parallel, materialised, small_table
 
 N_CLUSTERS = 4
+_N_STARTS = 3
 _MONTHS = range(12)
 _TOLERANCE = 1e-10
 _MAX_STEPS = 500
@@ -27,21 +29,8 @@ def seasonal_factors(receivals: DataFrame) -> DataFrame:
     Materials that start in the same calendar month and last equally long act as one. The calendar
     therefore bounds the system that is solved for the twelve factors, however many materials there are.
     """
-    cells = ", ".join(f"(last - {month} + 12) DIV 12 - (first - {month} + 11) DIV 12" for month in _MONTHS)
-    observed = ", ".join(f"sum(if(month % 12 = {month}, net_weight, 0))" for month in _MONTHS)
-    materials = checkpointed(
-        inbound_deliveries(receivals)
-        .selectExpr("rm_id", "net_weight", "year(arrival_day) * 12 + month(arrival_day) - 1 AS month")
-        .groupBy("rm_id")
-        .agg(
-            F.expr("min(month) AS first"),
-            F.expr("max(month) AS last"),
-            F.expr("sum(net_weight) AS weight"),
-            F.expr(f"array({observed}) AS observed"),
-        )
-        .withColumn("cells", F.expr(f"array({cells})"))
-    )
-    summed = F.expr("array({})".format(", ".join(f"sum(observed[{month}])" for month in _MONTHS)))
+    materials = materialised(_material_spans(receivals))
+    summed = F.expr(sql_array(f"sum(observed[{month}])" for month in _MONTHS))
     spans = materials.groupBy("cells").agg(F.count("*"), summed).collect()
 
     factors, n_cells = np.zeros(12), np.zeros(12, dtype=int)
@@ -75,13 +64,39 @@ def cluster_seasons(receivals: DataFrame, k: int = N_CLUSTERS, seed: int = 0) ->
     if k == 1 or not profiles.selectExpr("min(month_shares) < max(month_shares)").first()[0]:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("month_shares"))
-        assigned = KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster_no").fit(points).transform(points)
-    mean = F.expr("array({})".format(", ".join(f"avg(month_shares[{month}])" for month in _MONTHS)))
-    centres = checkpointed(assigned.groupBy("cluster_no").agg(F.count("*").alias("n_materials"), mean.alias("centre")))
-    distance = "aggregate(zip_with(month_shares, centre, (a, b) -> pow(a - b, 2)), 0D, (total, part) -> total + part)"
-    members = assigned.join(F.broadcast(centres), "cluster_no")
-    return members.selectExpr("rm_id", "cluster_no", f"{distance} AS squared_distance"), centres
+        assigned = _best_k_means(profiles.withColumn("features", array_to_vector("month_shares")), k, seed)
+    mean = F.expr(sql_array(f"avg(month_shares[{month}])" for month in _MONTHS))
+    centres = materialised(assigned.groupBy("cluster_no").agg(F.count("*").alias("n_materials"), mean.alias("centre")))
+    distance = array_total(F.zip_with("month_shares", "centre", lambda own, common: (own - common) ** 2))
+    members = assigned.join(centres, "cluster_no").select("rm_id", "cluster_no", distance.alias("squared_distance"))
+    return members, centres
+
+
+def _material_spans(receivals: DataFrame) -> DataFrame:
+    """Per material: its first and last month, its weight, and its ``cells`` and ``observed`` weight by month."""
+    cells = sql_array(f"(last - {month} + 12) DIV 12 - (first - {month} + 11) DIV 12" for month in _MONTHS)
+    return (
+        inbound_deliveries(receivals)
+        .selectExpr("rm_id", "net_weight", "year(arrival_day) * 12 + month(arrival_day) - 1 AS month")
+        .groupBy("rm_id")
+        .agg(
+            F.min("month").alias("first"),
+            F.max("month").alias("last"),
+            F.sum("net_weight").alias("weight"),
+            sums_by("month % 12", _MONTHS, "net_weight").alias("observed"),
+        )
+        .withColumn("cells", F.expr(cells))
+    )
+
+
+def _best_k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add ``cluster_no`` from the best of a few starts, since a single one can end in a poor local optimum."""
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + start, maxIter=50, tol=5e-3, predictionCol="cluster_no").fit(points)
+
+    fits = in_parallel(points.sparkSession, fit, range(_N_STARTS))
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points)
 
 
 def _balance(cells: np.ndarray, observed: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,16 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.loss import SCORE_QUANTILE
 from haulcast.models.lstm import Lstm, sigmoid
+from haulcast.models.records import save_record, saved_record
 from haulcast.models.series import FUTURE_STEPS, PAST_STEPS, for_training
 from haulcast.operators.vectors import as_array_column, as_matrix, sum_over_tasks
-from haulcast.sources import files
 
 _N_INPUTS = 8
 _N_AMOUNTS = 3
 _MOST_TRUST = 1.25
 _SERIES_PER_TASK = 4000
-_MIN_UPDATES_PER_EPOCH = 40
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.99
 
 
 @dataclass(frozen=True)
@@ -51,26 +53,39 @@ class SequenceSettings:
         return Lstm(_N_INPUTS, self.n_hidden, _N_AMOUNTS)
 
 
+class _Encoded(NamedTuple):
+    """A batch of series as arrays whose last axis is the series. Weights are in units of ``scale``."""
+
+    scale: np.ndarray
+    inputs: np.ndarray
+    amounts: np.ndarray
+    actual_totals: np.ndarray
+    importance: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Encoded:
+        return _Encoded(*(array.take(chosen, axis=-1) for array in self))
+
+
 def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: str) -> np.ndarray:
     """The trained weights. Epochs that ``folder`` already holds for this cutoff and these settings are skipped."""
     spark = series.sparkSession
+    # The number of epochs is left out, so that a model can be trained further.
     recipe = {"cutoff": str(cutoff), **asdict(settings), "n_epochs": None}
-    weights = settings.network.initial_weights(settings.seed)
-    examples = None
-    for epoch in range(settings.n_epochs):
-        path = f"{folder}/epoch_{epoch + 1:04d}.json"
-        saved = files.read_json(spark, path) if files.exists(spark, path) else {}
-        if saved.get("recipe") == recipe:
-            weights = np.array(saved["weights"])
-            continue
-        if examples is None:
-            shuffled = [F.xxhash64("origin", "rm_id")]
-            examples, n_examples = for_training(series.where("n_known > 0"), shuffled, _SERIES_PER_TASK)
+    paths = [f"{folder}/epoch_{epoch + 1:04d}.json" for epoch in range(settings.n_epochs)]
+    n_finished, weights = 0, settings.network.initial_weights(settings.seed)
+    while n_finished < len(paths) and (saved := saved_record(spark, paths[n_finished], recipe)):
+        n_finished, weights = n_finished + 1, np.array(saved["weights"])
+    if n_finished == len(paths):
+        return weights
+
+    examples, n_examples = for_training(series.where("n_known > 0"), [F.xxhash64("origin", "rm_id")], _SERIES_PER_TASK)
+    for epoch in range(n_finished, len(paths)):
         if n_examples:
-            n_passes = math.ceil(_MIN_UPDATES_PER_EPOCH / math.ceil(min(n_examples, _SERIES_PER_TASK) / settings.batch_size))
+            # A short history is read several times, so that an epoch still has enough updates.
+            n_passes = math.ceil(_SERIES_PER_TASK / max(n_examples, settings.batch_size))
             summed = sum_over_tasks(examples, partial(_improve, weights, settings, epoch, n_passes))
             weights = summed[1:] / summed[0]
-        files.write_json(spark, path, {"recipe": recipe, "weights": weights.tolist()})
+        save_record(spark, paths[epoch], recipe, weights=weights.tolist())
     return weights
 
 
@@ -79,29 +94,38 @@ def per_step(series: DataFrame, cutoff: date, settings: SequenceSettings, weight
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            inputs, amounts, scale = _encode(batch)
-            outputs, _ = settings.network.run(weights, inputs)
-            expected = (_MOST_TRUST * sigmoid(outputs[PAST_STEPS:]) * amounts).sum(axis=1) * scale
+            encoded = _encode(batch)
+            outputs, _ = settings.network.run(weights, encoded.inputs)
+            expected = (sigmoid(outputs[PAST_STEPS:]) * encoded.amounts).sum(axis=1) * encoded.scale
             yield pa.record_batch({"rm_id": batch.column("rm_id"), "per_step": as_array_column(expected.T)})
 
     return series.where(F.col("origin") == cutoff).mapInArrow(predict, "rm_id bigint, per_step array<double>")
 
 
-def _encode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The network's inputs and the amounts that it weighs, by step, channel and series, and each series' scale."""
-    delivered, due, still_open = (as_matrix(batch.column(name)).T for name in ("delivered", "due", "open"))
-    scale = 1 + (delivered.mean(axis=0) + still_open[PAST_STEPS:].mean(axis=0)) / 2
-    future = np.zeros((FUTURE_STEPS, len(batch)))
+def _encode(batch: pa.RecordBatch) -> _Encoded:
+    delivered, due, still_open, outcome = (as_matrix(batch[name]).T for name in ("delivered", "due", "open", "outcome"))
+    usual = delivered.mean(axis=0)
+    scale = 1 + (usual + still_open[PAST_STEPS:].mean(axis=0)) / 2
+    future = np.zeros_like(outcome)
+    so_far = np.concatenate([delivered, future])
     year_before = np.concatenate([np.zeros_like(delivered), delivered[:FUTURE_STEPS]])
-    channels = [
-        *(np.log1p(weights / scale) for weights in (np.concatenate([delivered, future]), year_before, due, still_open)),
+    # The constants only bring each channel roughly into [-1, 1].
+    channels = np.broadcast_arrays(
+        *(np.log1p(weights / scale) for weights in (so_far, year_before, due, still_open)),
         np.concatenate([np.ones_like(delivered), future]),
         np.log(scale) / 5 - 1.5,
-        np.log1p(batch.column("n_days_year").to_numpy()) / 2 - 1,
-        np.log1p(batch.column("days_idle").to_numpy()) / 2 - 1.5,
-    ]
-    amounts = [still_open[PAST_STEPS:], still_open[PAST_STEPS - 1 : -1], delivered.mean(axis=0)]
-    return np.stack(np.broadcast_arrays(*channels), axis=1), np.stack(np.broadcast_arrays(*amounts), axis=1) / scale, scale
+        np.log1p(batch["n_days_year"].to_numpy()) / 2 - 1,
+        np.log1p(batch["days_idle"].to_numpy()) / 2 - 1.5,
+    )
+    amounts = np.broadcast_arrays(still_open[PAST_STEPS:], still_open[PAST_STEPS - 1 : -1], usual)
+    is_known = np.arange(FUTURE_STEPS)[:, None] < batch["n_known"].to_numpy()
+    return _Encoded(
+        scale=scale,
+        inputs=np.stack(channels, axis=1).astype(np.float32),
+        amounts=(_MOST_TRUST * np.stack(amounts, axis=1) / scale).astype(np.float32),
+        actual_totals=(outcome.cumsum(axis=0) / scale).astype(np.float32),
+        importance=(is_known * np.sqrt(scale)).astype(np.float32),
+    )
 
 
 def _improve(
@@ -115,28 +139,24 @@ def _improve(
     n_series = n_updates = 0
     for batch in batches:
         n_series += len(batch)
-        inputs, amounts, scale = _encode(batch)
-        actual = as_matrix(batch.column("outcome")).T.cumsum(axis=0) / scale
-        importance = (np.arange(FUTURE_STEPS)[:, None] < batch.column("n_known").to_numpy()) * np.sqrt(scale)
-        arrays = [array.astype(np.float32) for array in (inputs, amounts, actual, importance)]
+        encoded = _Encoded(*map(np.ascontiguousarray, _encode(batch)))
         order = np.concatenate([random.permutation(len(batch)) for _ in range(n_passes)])
         for chosen in np.array_split(order, n_passes * math.ceil(len(batch) / settings.batch_size)):
-            gradient = _loss_gradient(settings.network, weights, *(array.take(chosen, axis=-1) for array in arrays))
+            gradient = _loss_gradient(settings.network, weights, encoded.take(chosen))
             n_updates += 1
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weights -= rate * mean / (1 - 0.9**n_updates) / (np.sqrt(square / (1 - 0.99**n_updates)) + 1e-8)
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - _SQUARE_DECAY**n_updates))
+            weights -= rate * mean / (1 - _MEAN_DECAY**n_updates) / (spread + 1e-8)
     return n_series * np.concatenate([[1.0], weights])
 
 
-def _loss_gradient(
-    network: Lstm, weights: np.ndarray, inputs: np.ndarray, amounts: np.ndarray, actual: np.ndarray, importance: np.ndarray
-) -> np.ndarray:
-    outputs, backward = network.run(weights, inputs)
+def _loss_gradient(network: Lstm, weights: np.ndarray, encoded: _Encoded) -> np.ndarray:
+    outputs, backward = network.run(weights, encoded.inputs)
     trust = sigmoid(outputs[PAST_STEPS:])
-    predicted = (_MOST_TRUST * trust * amounts).sum(axis=1).cumsum(axis=0)
-    d_total = importance * ((predicted > actual) - SCORE_QUANTILE)
-    d_step = d_total[::-1].cumsum(axis=0)[::-1]
+    predicted_totals = (trust * encoded.amounts).sum(axis=1).cumsum(axis=0)
+    d_totals = encoded.importance * ((predicted_totals > encoded.actual_totals) - SCORE_QUANTILE)
+    d_steps = d_totals[::-1].cumsum(axis=0)[::-1]
     d_outputs = np.zeros_like(outputs)
-    d_outputs[PAST_STEPS:] = d_step[:, None, :] * _MOST_TRUST * amounts * trust * (1 - trust)
+    d_outputs[PAST_STEPS:] = d_steps[:, None, :] * encoded.amounts * trust * (1 - trust)
     return backward(d_outputs)

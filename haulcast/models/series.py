@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import daily_totals
 from haulcast.forecasting.features import weights_around
+from haulcast.functions.arrays import array_total, sql_array, sums_by
 from haulcast.operators.joins import lookup
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import NOT_CANCELLED, lines_due_around
-from haulcast.session import checkpointed
+from haulcast.session import checkpointed, materialised
 
 STEP_DAYS = 30
 PAST_STEPS = 12
@@ -25,9 +25,11 @@ FUTURE_STEPS = 5
 N_ORIGINS = 16
 ORIGIN_STEP_MONTHS = 2
 
+_STEPS = range(PAST_STEPS + FUTURE_STEPS)
+_DAYS_BACK = PAST_STEPS * STEP_DAYS
 _MAX_DAYS_IDLE = 730
-# No load or order comes near this many kilograms. A value beyond it is a glitch that would swamp a fit.
-_MAX_PLAUSIBLE_KG = 1e12
+# No day or order comes near this many kilograms. A value beyond it is a glitch that would swamp a fit.
+_MAX_PLAUSIBLE_KG = 1e15
 
 
 def forecast_cutoff(mapping: DataFrame) -> date | None:
@@ -36,9 +38,9 @@ def forecast_cutoff(mapping: DataFrame) -> date | None:
 
 
 def material_series(
-    receivals: DataFrame, purchase_orders: DataFrame, cutoff: date, wanted: DataFrame | None = None
+    daily: DataFrame, purchase_orders: DataFrame, cutoff: date, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """A checkpointed row per material and ``origin``, for origins up to ``cutoff``, from data before it.
+    """From daily totals and orders before ``cutoff``, a row per material and ``origin`` up to that day.
 
     ``delivered`` holds the weight of the past steps, oldest first. ``due`` and ``open`` hold the ordered
     and the still open quantity of the past and future steps, as known at the origin. ``outcome`` holds
@@ -46,49 +48,20 @@ def material_series(
     ``wanted`` get a row at the cutoff even if nothing is known of them.
     """
     origins = Origins.ending_at(cutoff, N_ORIGINS, ORIGIN_STEP_MONTHS)
-    n_steps = PAST_STEPS + FUTURE_STEPS
-    starts = [(step - PAST_STEPS) * STEP_DAYS for step in range(n_steps)]
-
-    plausible = receivals.withColumn("net_weight", F.expr(f"if(abs(net_weight) < {_MAX_PLAUSIBLE_KG}D, net_weight, NULL)"))
-    history = weights_around(
-        daily_totals(plausible, end=cutoff),
-        origins,
-        {f"weight_{step}": range(start, start + STEP_DAYS) for step, start in enumerate(starts)},
-        F.expr(f"count_if(offset BETWEEN {starts[0]} AND -1) AS n_days_year"),
-        F.expr(f"count_if(offset BETWEEN {-3 * STEP_DAYS} AND -1) AS n_days_quarter"),
-    )
-    book = (
-        lines_due_around(purchase_orders, origins, PAST_STEPS * STEP_DAYS, FUTURE_STEPS * STEP_DAYS)
-        .where(f"rm_id IS NOT NULL AND quantity > 0 AND quantity < {_MAX_PLAUSIBLE_KG}D AND {NOT_CANCELLED}")
-        .selectExpr(
-            "origin",
-            "rm_id",
-            f"(due_in + {-starts[0]}) DIV {STEP_DAYS} AS step",
-            "quantity AS due",
-            "if(status = 'open', quantity, 0) AS open",
-        )
-    )
-    if wanted is not None:
-        book = book.unionByName(wanted.selectExpr(f"DATE '{cutoff}' AS origin", "rm_id"), allowMissingColumns=True)
-    orders = book.groupBy("origin", "rm_id").agg(
-        *[
-            F.expr(f"array({', '.join(f'sum(if(step = {step}, {kind}, 0))' for step in range(n_steps))}) AS {kind}")
-            for kind in ("due", "open")
-        ]
-    )
+    history = _history(daily.where(F.col("arrival_day") < cutoff), origins)
 
     def weights(steps: range) -> str:
-        return "array({})".format(", ".join(f"greatest(weight_{step}, 0)" for step in steps))
+        return sql_array(f"greatest(weight_{step}, 0)" for step in steps)
 
-    return checkpointed(
-        history.join(orders, ["origin", "rm_id"], "full").selectExpr(
+    return materialised(
+        history.join(_order_book(purchase_orders, origins, wanted), ["origin", "rm_id"], "full").selectExpr(
             "origin",
             "rm_id",
             f"least(days_idle, {_MAX_DAYS_IDLE}) AS days_idle",
             *[f"nvl({count}, 0) AS {count}" for count in ("n_days_year", "n_days_quarter")],
-            f"{weights(range(PAST_STEPS))} AS delivered",
-            *[f"nvl({kind}, array_repeat(0D, {n_steps})) AS {kind}" for kind in ("due", "open")],
-            f"{weights(range(PAST_STEPS, n_steps))} AS outcome",
+            f"{weights(_STEPS[:PAST_STEPS])} AS delivered",
+            *[f"nvl({kind}, array_repeat(0D, {len(_STEPS)})) AS {kind}" for kind in ("due", "open")],
+            f"{weights(_STEPS[PAST_STEPS:])} AS outcome",
             f"int(least(datediff(DATE '{cutoff}', origin) DIV {STEP_DAYS}, {FUTURE_STEPS})) AS n_known",
         )
     )
@@ -112,12 +85,12 @@ def period_shares(cutoff: date) -> Column:
     for step in range(FUTURE_STEPS):
         until = stop if step == FUTURE_STEPS - 1 else f"least({stop}, {(step + 1) * STEP_DAYS})"
         shares.append(f"greatest({until} - greatest({start}, {step * STEP_DAYS}), 0) / {STEP_DAYS}")
-    return F.expr(f"array({', '.join(shares)})")
+    return F.expr(sql_array(shares))
 
 
 def over_period(per_step: Column, shares: Column) -> Column:
     """The part of the amounts ``per_step`` that falls into a period with these :func:`period_shares`."""
-    return F.aggregate(F.zip_with(per_step, shares, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return array_total(F.zip_with(per_step, shares, lambda amount, share: amount * share))
 
 
 def per_id(mapping: DataFrame, per_material: DataFrame, cutoff: date, name: str = "predicted_weight") -> DataFrame:
@@ -130,4 +103,34 @@ def step_increments(cumulative: str, *, never_falling: bool = True) -> Column:
     """Aggregate: from one row per ``horizon`` with a running total, the array of what each step adds."""
     covered = "<=" if never_falling else "="
     totals = [f"max({cumulative}) FILTER (WHERE horizon {covered} {h})" for h in range(1, FUTURE_STEPS + 1)]
-    return F.expr("array({})".format(", ".join(f"{now} - {before}" for before, now in zip(["0", *totals], totals))))
+    return F.expr(sql_array(f"{now} - {before}" for before, now in zip(["0", *totals], totals)))
+
+
+def _history(daily: DataFrame, origins: Origins) -> DataFrame:
+    starts = {step: step * STEP_DAYS - _DAYS_BACK for step in _STEPS}
+    return weights_around(
+        daily.withColumn("day_weight", F.expr(f"if(abs(day_weight) < {_MAX_PLAUSIBLE_KG}D, day_weight, 0)")),
+        origins,
+        {f"weight_{step}": range(start, start + STEP_DAYS) for step, start in starts.items()},
+        F.expr(f"count_if(offset BETWEEN {-_DAYS_BACK} AND -1) AS n_days_year"),
+        F.expr(f"count_if(offset BETWEEN {-3 * STEP_DAYS} AND -1) AS n_days_quarter"),
+    )
+
+
+def _order_book(purchase_orders: DataFrame, origins: Origins, wanted: DataFrame | None) -> DataFrame:
+    lines = (
+        lines_due_around(purchase_orders, origins, _DAYS_BACK, FUTURE_STEPS * STEP_DAYS)
+        .where(f"rm_id IS NOT NULL AND quantity > 0 AND quantity < {_MAX_PLAUSIBLE_KG}D AND {NOT_CANCELLED}")
+        .selectExpr(
+            "origin",
+            "rm_id",
+            f"(due_in + {_DAYS_BACK}) DIV {STEP_DAYS} AS step",
+            "quantity AS due",
+            "if(status = 'open', quantity, 0) AS open",
+        )
+    )
+    if wanted is not None:
+        placeholders = wanted.select(F.lit(origins.days[-1]).alias("origin"), "rm_id")
+        lines = lines.unionByName(placeholders, allowMissingColumns=True)
+    per_step = [sums_by("step", _STEPS, kind).alias(kind) for kind in ("due", "open")]
+    return lines.groupBy("origin", "rm_id").agg(*per_step)

@@ -21,7 +21,7 @@ from haulcast.models.series import over_period, period_shares, step_increments
 from haulcast.models.tabular import FEATURES, horizon_rows
 from haulcast.operators.joins import lookup
 from haulcast.operators.vectors import as_array_column, as_matrix
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 
 
 @dataclass(frozen=True)
@@ -67,46 +67,27 @@ def explain(model: TreeModel, model_path: str, series: DataFrame, mapping: DataF
     from being negative or falling with the horizon.
     """
     leaves = read_leaves(series.sparkSession, model, model_path)
-    average_share = model.intercept + sum(leaf.expected_value for leaf in leaves)
-
-    @F.arrow_udf("array<double>")
-    def shapley(inputs: pa.Array) -> pa.Array:
-        return as_array_column(shapley_values(leaves, as_matrix(inputs)))
-
-    rows = horizon_rows(series.where(F.col("origin") == cutoff))
-    parts = (
-        rows.withColumn("shares", F.array_append(shapley("inputs"), average_share))
-        .selectExpr("rm_id", "horizon", "scale", "posexplode(shares) AS (part_no, share)")
-        .groupBy("rm_id", "part_no")
-        .agg(step_increments("share * scale", never_falling=False).alias("part_per_step"))
-        .groupBy("rm_id")
-        .agg(F.expr("sort_array(collect_list(struct(part_no, part_per_step))).part_per_step AS parts_per_step"))
-    )
-    per_id = checkpointed(
+    parts = _parts_per_step(leaves, model.intercept, series.where(F.col("origin") == cutoff))
+    covered = F.col("covered")
+    per_id = materialised(
         lookup(mapping, parts.join(model.per_step(series, cutoff), "rm_id"), ["rm_id"])
         .withColumn("covered", period_shares(cutoff))
         .select(
             "id",
-            over_period(F.col("per_step"), F.col("covered")).alias("predicted_weight"),
-            F.transform("parts_per_step", lambda part: over_period(part, F.col("covered"))).alias("parts"),
+            over_period(F.col("per_step"), covered).alias("predicted_weight"),
+            F.transform("parts_per_step", lambda part: over_period(part, covered)).alias("parts"),
         )
-        .selectExpr(
+    )
+    by_feature = F.map_from_arrays(F.lit(list(FEATURES)), F.slice("parts", 1, len(FEATURES)))
+    return _with_feature_ranks(
+        per_id.withColumn("adjustment", F.expr("aggregate(parts, predicted_weight, (rest, x) -> rest - x)")).select(
             "id",
+            F.explode(by_feature).alias("feature", "contribution"),
+            F.element_at("parts", -1).alias("baseline"),
+            "adjustment",
             "predicted_weight",
-            "element_at(parts, -1) AS baseline",
-            "aggregate(parts, predicted_weight, (rest, part) -> rest - part) AS adjustment",
-            f"slice(parts, 1, {len(FEATURES)}) AS contributions",
         )
     )
-    named = F.map_from_arrays(F.lit(list(FEATURES)), "contributions")
-    long = per_id.select("id", F.explode(named).alias("feature", "contribution"), "baseline", "adjustment", "predicted_weight")
-    ranking = (
-        long.groupBy("feature")
-        .agg(F.expr("avg(abs(contribution)) AS size"))
-        .selectExpr("posexplode(sort_array(collect_list(struct(-size, feature, size))))")
-        .selectExpr("col.feature", "col.size AS mean_abs_contribution", "pos + 1 AS feature_rank")
-    )
-    return long.join(F.broadcast(ranking), "feature").select(*long.columns, "mean_abs_contribution", "feature_rank")
 
 
 def shapley_values(leaves: list[Leaf], inputs: np.ndarray) -> np.ndarray:
@@ -136,6 +117,36 @@ def read_leaves(spark: SparkSession, model: TreeModel, model_path: str) -> list[
     return leaves
 
 
+def _parts_per_step(leaves: list[Leaf], intercept: float, series: DataFrame) -> DataFrame:
+    """Per material, the weight that each feature and lastly the baseline adds in each future step."""
+    average_share = intercept + sum(leaf.expected_value for leaf in leaves)
+
+    @F.arrow_udf("array<double>")
+    def shapley(inputs: pa.Array) -> pa.Array:
+        return as_array_column(shapley_values(leaves, as_matrix(inputs)))
+
+    return (
+        horizon_rows(series)
+        .withColumn("shares", F.array_append(shapley("inputs"), average_share))
+        .selectExpr("rm_id", "horizon", "scale", "posexplode(shares) AS (part_no, share)")
+        .groupBy("rm_id", "part_no")
+        .agg(step_increments("share * scale", never_falling=False).alias("part_per_step"))
+        .groupBy("rm_id")
+        .agg(F.expr("sort_array(collect_list(struct(part_no, part_per_step))).part_per_step AS parts_per_step"))
+    )
+
+
+def _with_feature_ranks(contributions: DataFrame) -> DataFrame:
+    one_row_per_feature = (
+        contributions.groupBy("feature")
+        .agg(F.expr("avg(abs(contribution)) AS size"))
+        .selectExpr("posexplode(sort_array(collect_list(struct(-size, feature, size))))")
+        .selectExpr("col.feature", "col.size AS mean_abs_contribution", "pos + 1 AS feature_rank")
+    )
+    ranked = contributions.join(F.broadcast(one_row_per_feature), "feature")
+    return ranked.select(*contributions.columns, "mean_abs_contribution", "feature_rank")
+
+
 def _leaves_below(nodes: dict[int, Row], node: Row, weight: float, conditions: dict[int, Condition]) -> Iterator[Leaf]:
     if node.leftChild < 0:
         yield Leaf(weight * node.prediction, conditions)

@@ -5,18 +5,19 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import deliveries
+from haulcast.deliveries.arrivals import daily_totals
 from haulcast.functions.loss import pinball_loss
 from haulcast.models import boosted_trees
 from haulcast.models.boosted_trees import TreeSettings
+from haulcast.models.records import save_record, saved_record
 from haulcast.models.series import FUTURE_STEPS, STEP_DAYS, material_series
-from haulcast.session import checkpointed, in_parallel
+from haulcast.session import in_parallel, materialised
 from haulcast.sources import files
 
 CANDIDATES = (
@@ -48,6 +49,33 @@ class _Fold:
         )
 
 
+@dataclass(frozen=True)
+class _Candidate:
+    """Settings to try at some origins, and the folder in which the outcome is published."""
+
+    spark: SparkSession
+    number: int
+    settings: TreeSettings
+    origins: Sequence[date]
+    path: str
+
+    @property
+    def recipe(self) -> dict:
+        return {"origins": [str(origin) for origin in self.origins], **asdict(self.settings)}
+
+    def record(self) -> dict | None:
+        return saved_record(self.spark, f"{self.path}/record.json", self.recipe)
+
+    def try_out(self, folds: Sequence[_Fold]) -> None:
+        validated = in_parallel(self.spark, lambda fold: fold.validate(self.settings), folds)
+        labels = {"candidate_no": F.lit(self.number), "settings": F.lit(json.dumps(asdict(self.settings)))}
+        with files.publishing(self.spark, self.path) as staged:
+            reduce(DataFrame.unionByName, validated).withColumns(labels).write.parquet(f"{staged}/predictions")
+            written = self.spark.read.schema(_SCHEMA).parquet(f"{staged}/predictions")
+            (score,) = written.agg(F.avg(pinball_loss("actual_weight", "predicted_weight"))).first()
+            save_record(self.spark, f"{staged}/record.json", self.recipe, score=score)
+
+
 def tune(
     receivals: DataFrame,
     purchase_orders: DataFrame,
@@ -61,42 +89,25 @@ def tune(
     when a later run finds them there.
     """
     spark = receivals.sparkSession
-    numbered = dict(enumerate(candidates, start=1))
-    paths = {number: f"{folder}/candidate_{number}" for number in numbered}
-
-    def recipe(number: int) -> dict:
-        return {"origins": [str(origin) for origin in origins], **asdict(numbered[number])}
-
-    def record(number: int) -> dict:
-        return files.read_json(spark, f"{paths[number]}/record.json") if files.exists(spark, paths[number]) else {}
-
-    def try_out(number: int) -> None:
-        validated = reduce(DataFrame.unionByName, in_parallel(spark, lambda fold: fold.validate(numbered[number]), folds))
-        labels = {"candidate_no": F.lit(number), "settings": F.lit(json.dumps(asdict(numbered[number])))}
-        with files.publishing(spark, paths[number]) as staged:
-            validated.withColumns(labels).write.parquet(f"{staged}/predictions")
-            written = spark.read.schema(_SCHEMA).parquet(f"{staged}/predictions")
-            (score,) = written.agg(F.avg(pinball_loss("actual_weight", "predicted_weight"))).first()
-            files.write_json(spark, f"{staged}/record.json", {"recipe": recipe(number), "score": score})
-
-    pending = [number for number in numbered if record(number).get("recipe") != recipe(number)]
-    folds = in_parallel(spark, lambda origin: _fold(receivals, purchase_orders, origin), origins if pending else [])
-    in_parallel(spark, try_out, pending)
-
-    best = min(numbered, key=lambda number: record(number)["score"] or 0.0)
-    predictions = spark.read.schema(_SCHEMA).parquet(*[f"{path}/predictions" for path in paths.values()])
-    return predictions.withColumn("chosen", F.col("candidate_no") == best)
-
-
-def _fold(receivals: DataFrame, purchase_orders: DataFrame, origin: date) -> _Fold:
-    series = material_series(receivals, purchase_orders, origin)
-    actuals = (
-        deliveries(receivals, end=origin + timedelta(days=FUTURE_STEPS * STEP_DAYS))
-        .groupBy("rm_id")
-        .agg(
-            F.expr(f"min(arrival_day) < DATE '{origin}' AS is_known"),
-            F.expr(f"greatest(sum(net_weight) FILTER (WHERE arrival_day >= DATE '{origin}'), 0) AS actual_weight"),
-        )
-        .where("is_known")
+    trials = [
+        _Candidate(spark, number, settings, origins, f"{folder}/candidate_{number}")
+        for number, settings in enumerate(candidates, start=1)
+    ]
+    if pending := [trial for trial in trials if trial.record() is None]:
+        daily = materialised(daily_totals(receivals))
+        folds = in_parallel(spark, lambda origin: _fold(daily, purchase_orders, origin), origins)
+        in_parallel(spark, lambda trial: trial.try_out(folds), pending)
+
+    best = min(trials, key=lambda trial: trial.record()["score"] or 0.0)
+    predictions = spark.read.schema(_SCHEMA).parquet(*[f"{trial.path}/predictions" for trial in trials])
+    return predictions.withColumn("chosen", F.col("candidate_no") == best.number)
+
+
+def _fold(daily: DataFrame, purchase_orders: DataFrame, origin: date) -> _Fold:
+    series = material_series(daily, purchase_orders, origin)
+    in_horizon = f"datediff(arrival_day, DATE '{origin}') BETWEEN 0 AND {FUTURE_STEPS * STEP_DAYS - 1}"
+    actuals = daily.groupBy("rm_id").agg(
+        F.expr(f"min(arrival_day) < DATE '{origin}' AS is_known"),
+        F.expr(f"greatest(sum(day_weight) FILTER (WHERE {in_horizon}), 0) AS actual_weight"),
     )
-    return _Fold(origin, series, boosted_trees.training_rows(series), checkpointed(actuals))
+    return _Fold(origin, series, boosted_trees.training_rows(series), materialised(actuals.where("is_known")))

@@ -12,20 +12,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulcast.functions.numbers import as_column
 from haulcast.operators.joins import lookup
-from haulcast.session import checkpointed, shuffle_partitions
-
-# Session setting: the most rows of one group that a single task may be given.
-MAX_GROUP_ROWS = "spark.haulcast.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 200_000
+from haulcast.operators.skew import GroupSizes, group_sizes, max_group_rows
+from haulcast.session import materialised, task_count
 
 _CHUNKS_PER_PARTITION = 16
 _MAX_CUTS = 2**17 - 1
-_SAMPLED_ROWS_AT_LIMIT = 1000
 
 
 class Frame(Enum):
@@ -67,22 +63,6 @@ def position() -> Measure:
     return sum_of(F.lit(1))
 
 
-@dataclass(frozen=True)
-class GroupSizes:
-    """Rough row counts, or upper bounds. They steer the execution strategy and never affect results."""
-
-    total: int
-    largest: int
-
-
-def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-    """Estimate the size of the table and of its largest group by sampling the key columns."""
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / _max_group_rows(rows.sparkSession))
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    total, largest = counts.selectExpr("sum(count)", "max(count)").first()
-    return GroupSizes(int((total or 0) / fraction), int((largest or 0) / fraction))
-
-
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -93,23 +73,19 @@ def accumulate(
     """Add one column per measure, computed within the groups of ``keys``.
 
     ``order`` is ascending with nulls first, and must tell the rows of a group apart. Pass ``sizes``
-    if they are known or cheap to estimate from an earlier step; otherwise ``rows`` is checkpointed
+    if they are known or cheap to estimate from an earlier step; otherwise ``rows`` is materialised
     and measured. Either way it is computed only once.
     """
     order = [as_column(column) for column in order]
-    limit = _max_group_rows(rows.sparkSession)
+    limit = max_group_rows(rows.sparkSession)
     if sizes is None or sizes.largest > limit:
-        rows = checkpointed(rows)
+        rows = materialised(rows)
         sizes = group_sizes(rows, keys)
     if sizes.largest > limit:
         return _accumulate_in_chunks(rows, keys, order, measures, sizes.total)
     return rows.withColumns(_windowed(measures, keys, order))
 
 
-def _max_group_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
 def _window(frame: Frame, keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     # Spark recomputes a shrinking frame for every row, so AFTER grows along the reversed order instead.
     if frame is Frame.AFTER:
@@ -154,7 +130,7 @@ def _with_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     Cuts are the rows whose hash says so. That depends on the data alone, so a task that is run again
     puts every row in the same chunk.
     """
-    n_cuts = min(_CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS // 2)
+    n_cuts = min(_CHUNKS_PER_PARTITION * task_count(rows.sparkSession), _MAX_CUTS // 2)
     most_cuts = 2 * n_cuts - 1
     placed = rows.withColumn("_place", F.struct(*[column.alias(f"_{i}") for i, column in enumerate(order)]))
     row_hash = F.xxhash64(*keys, "_place")

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulcast.functions.arrays import sql_array
 from haulcast.functions.numbers import as_column
 
 
@@ -49,7 +50,7 @@ class Origins:
         return F.slice(self._array(), start + 1, F.greatest(length, F.lit(0)))
 
     def _array(self) -> Column:
-        return F.expr("array({})".format(", ".join(f"DATE '{day}'" for day in self.days)))
+        return F.expr(sql_array(f"DATE '{day}'" for day in self.days))
 
 
 def _month_number(day: date) -> int:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.operators.joins import lookup
-from haulcast.operators.ordered import Frame, GroupSizes, accumulate, sum_of
-from haulcast.session import checkpointed
+from haulcast.operators.ordered import Frame, accumulate, sum_of
+from haulcast.operators.skew import GroupSizes
+from haulcast.session import materialised
 
 
 def trailing_sums(rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int]) -> DataFrame:
@@ -26,9 +27,9 @@ def trailing_sums(rows: DataFrame, key: str, time: str, value: str, days: Mappin
     """
     if min(days.values()) < 1:
         raise ValueError("A trailing range must be at least one day long.")
-    rows = checkpointed(rows)
+    rows = materialised(rows)
     shifts = sorted({0, *days.values()})
-    daily = checkpointed(_full_days(rows, key, time, value, days))
+    daily = materialised(_full_days(rows, key, time, value, days))
     n_rows, busiest_day = daily.selectExpr("sum(_n_rows)", "max(_n_rows)").first()
 
     # An instant is listed on its own day, and again on each day on which it leaves a range.

@@ -95,15 +95,16 @@ def ordered_vs_received(purchase_orders: DataFrame, receivals: DataFrame) -> Dat
 def supplier_delays(purchase_orders: DataFrame, receivals: DataFrame) -> DataFrame:
     """Exact percentiles of each supplier's delay in days, read off a histogram with one row per delay."""
     lines = current_lines(purchase_orders, "supplier_id", "delivery_date").dropna()
-    arrivals = in_period(receivals.where(HAS_LINE_KEY)).select(*LINE_KEY, F.to_date("arrival_utc").alias("arrival_day"))
+    arrivals = in_period(receivals).groupBy(*LINE_KEY, F.to_date("arrival_utc").alias("arrival_day")).count()
     histogram = (
-        lookup(arrivals, lines, LINE_KEY, "inner")
+        arrivals.join(lines, LINE_KEY)
         .groupBy("supplier_id", F.datediff("arrival_day", "delivery_date").alias("delay"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("count").alias("n"))
     )
     supplier = Window.partitionBy("supplier_id")
     return (
-        histogram.withColumns({"n_through": F.sum("n").over(supplier.orderBy("delay")), "n_all": F.sum("n").over(supplier)})
+        histogram.withColumn("n_through", F.sum("n").over(supplier.orderBy("delay")))
+        .withColumn("n_all", F.sum("n").over(supplier))
         .groupBy("supplier_id")
         .agg(
             F.sum("n").alias("n_deliveries"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.numbers import nan_to_null
 from haulcast.functions.text import tidy_status
-from haulcast.operators.ordered import Frame, accumulate, group_sizes, max_of, min_of, position
+from haulcast.operators.ordered import Frame, accumulate, max_of, min_of, position
 from haulcast.operators.origins import Origins
 from haulcast.operators.ranking import latest
+from haulcast.operators.skew import group_sizes
 from haulcast.sources.stored_table import StoredTable, id_range
 
 LINE_KEY = ["purchase_order_id", "item_no"]

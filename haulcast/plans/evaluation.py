@@ -26,8 +26,9 @@ def score_uploaded_files(spark: SparkSession, data: Source, output_dir: str | No
     ``upload_lines`` is a table of lines, or a folder with a file or subfolder per submission.
     """
     dataset = open_dataset(spark, data)
-    judged = uploads.judge_uploads(uploads.with_submission_names(dataset.lines("upload_lines")), dataset.table("solution"))
-    return write_table(judged, f"{output_folder(spark, output_dir)}/upload_verdicts").drop("reason")
+    lines = uploads.with_submission_names(dataset.lines("upload_lines"))
+    scored = uploads.upload_verdicts(lines, dataset.table("solution"))
+    return write_table(scored, f"{output_folder(spark, output_dir)}/upload_verdicts").drop("reason")
 
 
 def upload_schema_audit(spark: SparkSession, data: Source) -> DataFrame:

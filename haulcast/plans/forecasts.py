@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulcast.forecasting import backtests, baselines, ensembles, features
 from haulcast.operators.origins import Origins
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN
-from haulcast.session import checkpointed, small_table
+from haulcast.session import materialised, small_table
 from haulcast.sources.dataset import Source, read_table, read_tables
 from haulcast.sources.sinks import output_folder, write_csv_per_group, write_submission, write_table
 
@@ -67,7 +67,7 @@ def median_ensemble_submission(
 
 def repair_submissions(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Write a copy of every submission that the scorer accepts and that never falls as the period grows."""
-    repaired = checkpointed(ensembles.repair(*read_tables(spark, data, "prediction_mapping", "submissions")))
+    repaired = materialised(ensembles.repair(*read_tables(spark, data, "prediction_mapping", "submissions")))
     path = f"{output_folder(spark, output_dir)}/repaired_submissions"
     write_csv_per_group(repaired, path, "submission_name", "predicted_weight")
     return repaired
@@ -87,7 +87,12 @@ def fit_blend_weights(
 
 
 def greedy_ensemble_selection(
-    spark: SparkSession, data: Source, output_dir: str | None = None, *, name: str = "greedy_ensemble", n_picks: int = 10
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    *,
+    name: str = "greedy_ensemble",
+    n_picks: int = 10,
 ) -> DataFrame:
     """Grow an average of submissions by whichever helps most, and write it at its best as a submission."""
     members = ensembles.complete_members(*read_tables(spark, data, "solution", "submissions"))
@@ -100,11 +105,15 @@ def greedy_ensemble_selection(
 
 
 def backtest_solutions(
-    spark: SparkSession, data: Source, output_dir: str | None = None, *, years_back: Sequence[int] = backtests.YEARS_BACK
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    *,
+    years_back: Sequence[int] = backtests.YEARS_BACK,
 ) -> DataFrame:
     """Write solutions for earlier years from the delivery history, so that forecasts can be scored locally."""
     tables = read_tables(spark, data, "prediction_mapping", "receivals")
-    solutions = checkpointed(backtests.past_solutions(*tables, years_back))
+    solutions = materialised(backtests.past_solutions(*tables, years_back))
     write_csv_per_group(solutions, f"{output_folder(spark, output_dir)}/past_solutions", "years_back", "weight")
     return solutions
 
@@ -137,6 +146,6 @@ def rolling_origin_backtest(
 
 def _submit(forecast: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write a forecast as a submission, and return it with all its columns without computing it again."""
-    forecast = checkpointed(forecast)
+    forecast = materialised(forecast)
     write_submission(forecast, f"{output_folder(forecast.sparkSession, output_dir)}/submissions", name)
     return forecast

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.deliveries.arrivals import daily_totals
 from haulcast.errors import ValidationError
 from haulcast.evaluation import scoring
 from haulcast.models import (
@@ -31,7 +32,7 @@ from haulcast.models.series import forecast_cutoff, material_series, per_id
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN, VALIDATION_ORIGINS
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 from haulcast.sources import files
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.sinks import checked_name, output_folder, write_submission, write_table
@@ -107,7 +108,7 @@ def delivery_occurrence_model(
     """Learn the chance that a material gets any delivery in a forecast period, and record how well it does."""
     folder = output_folder(spark, output_dir)
     mapping, cutoff, series = _known_at_cutoff(spark, data)
-    chances = checkpointed(occurrence.delivery_probabilities(series, mapping, cutoff, _model_path(folder, name)))
+    chances = materialised(occurrence.delivery_probabilities(series, mapping, cutoff, _model_path(folder, name)))
     figures = occurrence.probability_quality(chances, open_dataset(spark, data).optional("solution"))
     _record(spark, folder, name, {"settings": {"cutoff": cutoff, **occurrence.FOREST_SETTINGS}, **figures})
     return chances
@@ -117,7 +118,7 @@ def order_delay_model(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, cutoff: date = VALIDATION_ORIGINS[0]
 ) -> DataFrame:
     """Learn from before ``cutoff`` how late first deliveries come, and predict it for the lines due since."""
-    delays = checkpointed(order_delay.first_delays(*read_tables(spark, data, "purchase_orders", "receivals")))
+    delays = materialised(order_delay.first_delays(*read_tables(spark, data, "purchase_orders", "receivals")))
     path = _model_path(output_folder(spark, output_dir), "order_delay")
     model = write_table(order_delay.fit_delays(delays, cutoff), path)
     predicted = order_delay.predict_delays(delays.where(F.col("delivery_date") >= cutoff), model)
@@ -155,7 +156,7 @@ def _known_at_cutoff(spark: SparkSession, data: Source) -> tuple[DataFrame, date
     """The mapping, the earliest day that it asks about, and the material series up to that day."""
     mapping, receivals, purchase_orders = read_tables(spark, data, "prediction_mapping", "receivals", "purchase_orders")
     cutoff = forecast_cutoff(mapping) or HISTORY_END
-    return mapping, cutoff, material_series(receivals, purchase_orders, cutoff, wanted=mapping)
+    return mapping, cutoff, material_series(daily_totals(receivals), purchase_orders, cutoff, wanted=mapping)
 
 
 def _model_path(folder: str, name: str) -> str:
@@ -165,7 +166,7 @@ def _model_path(folder: str, name: str) -> str:
 def _submit(forecast: DataFrame, mapping: DataFrame, data: Source, folder: str, name: str, settings: dict) -> DataFrame:
     """Validate a forecast, write it as a submission, and record its settings with its score or why it has none."""
     spark = forecast.sparkSession
-    forecast = checkpointed(forecast)
+    forecast = materialised(forecast)
     scoring.validate(forecast, mapping)
     write_submission(forecast, f"{folder}/submissions", name)
     try:

@@ -15,10 +15,11 @@ from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import SEASON_END, SEASON_START
 from haulcast.sources.dataset import Source, open_dataset
 from haulcast.sources.sinks import output_folder
-from haulcast.streaming import completions, receivals, scores
+from haulcast.streaming import completions, receivals, scores, weighings
 from haulcast.streaming.runner import StreamRun
 
 _DELIVERY = ("rm_id", "date_arrival", "net_weight")
+_BOOKING = ("row_no", "ticket_no", *_DELIVERY)
 _WEIGHING = ("ticket_no", "weighed_at", "gross_weight", "tare_weight", "packaging_weight")
 
 
@@ -65,8 +66,7 @@ def stream_drop_resent_receivals(
 ) -> DataFrame:
     """Pass each ticketed booking on once, however often and however late the gates resend it."""
     run = _run(spark, output_dir, "first_bookings", watch_seconds)
-    stream = run.source(open_dataset(spark, data), "receivals", ("row_no", "ticket_no", *_DELIVERY))
-    return receivals.drop_resends(stream, run)
+    return receivals.drop_resends(run.source(open_dataset(spark, data), "receivals", _BOOKING), run)
 
 
 def stream_match_weighings(
@@ -74,8 +74,8 @@ def stream_match_weighings(
 ) -> DataFrame:
     """Pair the stream of receivals with the stream of truck weighings, whichever side comes first."""
     dataset, run = open_dataset(spark, data), _run(spark, output_dir, "matched_weighings", watch_seconds)
-    booked = run.source(dataset, "receivals", ("row_no", "ticket_no", "date_arrival", "net_weight"))
-    return receivals.match_weighings(booked, run.source(dataset, "transportation", _WEIGHING), run)
+    booked, weighed = run.source(dataset, "receivals", _BOOKING), run.source(dataset, "transportation", _WEIGHING)
+    return weighings.match_weighings(booked, weighed, run.snapshot(dataset, "receivals", _BOOKING), run)
 
 
 def stream_order_completion(

@@ -28,11 +28,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **COMPILABLE_CODE,
 }
 
 _MAX_CONCURRENT_JOBS = 8
+_RUN_ID = uuid.uuid4().hex
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,9 +63,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the shuffle partitions, but on one machine no more than its cores."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -70,13 +74,25 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """This process's own folder for intermediate results. Every executor can reach it, and it outlives them."""
+    return f"{_shared_folder(spark)}/haulcast-{_RUN_ID}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach and that outlives any of them."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh path in the scratch folder."""
+    return f"{scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialised(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch table. Later plans can prune it and know its true size."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, so that it can be read many times."""
+    """Compute ``frame`` once into a reliable checkpoint, which keeps its partitions and their row order."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(frame.sparkSession))

@@ -16,7 +16,8 @@ from haulcast.functions.times import parse_utc
 from haulcast.sources import files
 
 # Inner quotes are doubled and a backslash is a plain character, unlike in Spark's default dialect.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
 
 _PARSERS = {
     "bigint": parse_whole_number,
@@ -27,16 +28,17 @@ _PARSERS = {
     "date": lambda text: parse_utc(text).cast("date"),
 }
 _INFERRED_TYPES = ("bigint", "double", "boolean")
+_LARGE_FILE_BYTES = 64 * 2**20
 
 
-def read_text_columns(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns with missing tokens made null.
 
-    A file whose header differs from the others fails the read. With ``multiline``, fields may hold
-    line breaks but each file is read by one task; turn it off to split large files.
+    A file whose header differs from the others fails the read. ``multiline`` says whether fields may
+    hold line breaks, which keeps a file from being split across tasks; by default that is found out.
     """
-    raw = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    return without_missing_tokens(raw)
+    multiline = _must_read_files_whole(spark, path) if multiline is None else multiline
+    return without_missing_tokens(spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path))
 
 
 def without_missing_tokens(text: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def with_types(text: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, *, multiline: bool = True
+    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, *, multiline: bool | None = None
 ) -> DataFrame:
     """Read any CSV table. Without ``column_types`` they are inferred, which takes a pass over the data."""
     text = read_text_columns(spark, path, multiline=multiline)
@@ -63,7 +65,15 @@ def read_csv(
 def write_csv(table: DataFrame, path: str) -> None:
     """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds."""
     with files.publishing(table.sparkSession, path) as staged:
-        table.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(staged)
+        table.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(staged)
+
+
+def _must_read_files_whole(spark: SparkSession, path: str) -> bool:
+    """Small files lose nothing by it. Large ones are searched, in parallel, for a line that leaves a quote open."""
+    if files.mean_file_size(spark, path) <= _LARGE_FILE_BYTES:
+        return True
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
 
 
 def _quoted(name: str) -> str:

@@ -13,9 +13,6 @@ from haulcast.session import small_table
 from haulcast.sources import csv_lines, csv_tables, files
 from haulcast.sources.schemas import ID_HEADER, OPTIONAL_DATASET_TABLES, REQUIRED_DATASET_TABLES, TABLES
 
-# Session setting: "false" promises that no CSV field holds a line break, so that large files can be split.
-MULTILINE_CSV = "spark.haulcast.multilineCsv"
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -87,8 +84,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the table ``name`` from a ``.csv`` path with its declared types, or else from Parquet."""
     if not path.endswith(".csv"):
         return _with_declared_columns(spark.read.parquet(path), name, path)
-    multiline = spark.conf.get(MULTILINE_CSV, "true").lower() == "true"
-    return typed_table(csv_tables.read_text_columns(spark, path, multiline=multiline), name, path)
+    return typed_table(csv_tables.read_text_columns(spark, path), name, path)
 
 
 def typed_table(text: DataFrame, name: str, path: str) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from haulcast.session import scratch_folder
+
 # Sibling folder that receives an output when a rerun replaces it. Spark's readers skip it.
 SUPERSEDED = "_superseded"
 
@@ -34,6 +36,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of a file, or the mean over the files below a folder."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def visible_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden and unfinished ones; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -67,6 +76,12 @@ def publishing(spark: SparkSession, path: str, *, replace: bool = True) -> Itera
         file_system.delete(location, True)
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Results that jobs returned may depend on it."""
+    file_system, location = _locate(spark, scratch_folder(spark))
+    file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent if needed."""
     file_system, destination = _locate(spark, target)

@@ -48,6 +48,8 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._shard = F.pmod(shard, F.lit(_MAX_SHARDS))
+        names = files.visible_children(spark, f"{path}/commits")
+        self._seen = _Commit(**files.read_json(spark, f"{path}/commits/{names[-1]}")) if names else _Commit()
 
     @property
     def position(self) -> int | None:
@@ -114,11 +116,16 @@ class StoredTable:
             folders.setdefault(name.removeprefix("shard="), []).append(folder)
         reached = last.position if position is None else position
         commit = _Commit(last.number + 1, reached, rows.schema.jsonValue(), folders)
-        files.write_json(self._spark, f"{self._path}/commits/{commit.number:010d}.json", asdict(commit), replace=False)
+        files.write_json(self._spark, self._commit_path(commit.number), asdict(commit), replace=False)
+        self._seen = commit
 
     def _last_commit(self) -> _Commit:
-        names = files.visible_children(self._spark, f"{self._path}/commits")
-        return _Commit(**files.read_json(self._spark, f"{self._path}/commits/{names[-1]}")) if names else _Commit()
+        while files.exists(self._spark, newer := self._commit_path(self._seen.number + 1)):
+            self._seen = _Commit(**files.read_json(self._spark, newer))
+        return self._seen
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self._path}/commits/{number:010d}.json"
 
 
 def _is_new(position: int | None, commit: _Commit) -> bool:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from haulcast.deliveries.arrivals import in_period
 from haulcast.functions.numbers import is_finite_positive
 from haulcast.operators.joins import lookup
-from haulcast.operators.ordered import GroupSizes, accumulate, group_sizes, sum_of
+from haulcast.operators.ordered import accumulate, sum_of
+from haulcast.operators.skew import GroupSizes, group_sizes
 from haulcast.orders.lines import HAS_LINE_KEY, LINE_KEY, current_lines
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 from haulcast.sources.stored_table import StoredTable, id_range
 from haulcast.streaming.runner import StreamRun
 
@@ -22,7 +23,7 @@ def track_completions(receivals: DataFrame, purchase_orders: DataFrame, run: Str
     into a ledger on disk rather than into per-key state, which one busy line could overflow, and each
     batch recomputes only the lines that it touches.
     """
-    lines = checkpointed(current_lines(purchase_orders, "quantity").where(is_finite_positive("quantity")))
+    lines = materialised(current_lines(purchase_orders, "quantity").where(is_finite_positive("quantity")))
     ledger, completions = (
         StoredTable(run.spark, f"{run.folder}/{name}", id_range("purchase_order_id"))
         for name in ("ledger", "completions")

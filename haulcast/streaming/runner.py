@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from haulcast.session import checkpointed, is_local, session_settings, shuffle_partitions, small_table
+from haulcast.session import checkpointed, session_settings, small_table, task_count
 from haulcast.sources import csv_tables, files
 from haulcast.sources.dataset import Dataset, typed_table
 from haulcast.sources.schemas import TABLES
@@ -44,24 +45,25 @@ class StreamRun:
         A folder is watched for new files: Parquet, or CSV with one common header if its name ends in
         ``.csv``. A single file is first split, once, so that it can be replayed in batches.
         """
-        declared = TABLES[name].column_types
-        column_types = {column: declared[column] for column in columns or declared}
-        path = dataset.path(name)
-        if not files.is_folder(self.spark, path):
-            path = f"{self.folder}/replay/{name}"
-            if not files.exists(self.spark, path):
-                self._split(dataset.table(name).select(*column_types), path)
+        path = self._input_folder(dataset, name, columns)
         per_batch = math.ceil(len(files.visible_children(self.spark, path)) / self.n_batches)
         most = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
         # Spark would otherwise ignore a file that is a week older than the newest one.
         reader = self.spark.readStream.options(
             maxFilesPerTrigger=most if self.watch_seconds else min(max(per_batch, 1), most), maxFileAge="36500d"
         )
-        if not path.endswith(".csv"):
-            return reader.schema(", ".join(f"{column} {kind}" for column, kind in column_types.items())).parquet(path)
-        header = csv_tables.read_text_columns(self.spark, path).schema
-        text = reader.schema(header).options(**csv_tables.CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-        return typed_table(csv_tables.without_missing_tokens(text), name, path).select(*column_types)
+        return self._read(reader, path, name, columns)
+
+    def snapshot(self, dataset: Dataset, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """What :meth:`source` has to read so far, as a batch table."""
+        return self._read(self.spark.read, self._input_folder(dataset, name, columns), name, columns)
+
+    def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A JSON value that the stream's state depends on. It is decided at the first start and then kept."""
+        path = f"{self.folder}/{name}.json"
+        if not files.exists(self.spark, path):
+            files.write_json(self.spark, path, decide(), replace=False)
+        return files.read_json(self.spark, path)
 
     def append_to(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the stream to the Parquet table ``name``, exactly once, and return that table."""
@@ -87,16 +89,30 @@ class StreamRun:
         if not files.visible_children(self.spark, f"{self.folder}/checkpoint/commits"):
             apply(no_rows, -1)
 
-    def _split(self, table: DataFrame, path: str) -> None:
-        rows_per_file = math.ceil(table.count() / self.n_batches)
-        with files.publishing(self.spark, path, replace=False) as staged:
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(staged)
+    def _input_folder(self, dataset: Dataset, name: str, columns: Sequence[str] | None) -> str:
+        if files.is_folder(self.spark, dataset.path(name)):
+            return dataset.path(name)
+        replay = f"{self.folder}/replay/{name}"
+        if not files.exists(self.spark, replay):
+            table = dataset.table(name).select(*(columns or TABLES[name].column_types))
+            with files.publishing(self.spark, replay, replace=False) as staged:
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / self.n_batches)).parquet(staged)
+        return replay
+
+    def _read(
+        self, reader: DataFrameReader | DataStreamReader, path: str, name: str, columns: Sequence[str] | None
+    ) -> DataFrame:
+        if path.endswith(".csv"):
+            header = csv_tables.read_text_columns(self.spark, path, multiline=True).schema
+            text = reader.schema(header).options(**csv_tables.READ_OPTIONS, multiLine=True).csv(path)
+            table = typed_table(csv_tables.without_missing_tokens(text), name, path)
+        else:
+            table = reader.schema(TABLES[name].schema).parquet(path)
+        return table.select(*(columns or TABLES[name].column_types))
 
     def _run(self, writer: DataStreamWriter) -> None:
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        if is_local(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(self.spark), cores))
+        settings["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
         trigger = {"processingTime": f"{self.watch_seconds} seconds"} if self.watch_seconds else {"availableNow": True}
         with session_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -9,7 +9,7 @@ from haulcast.evaluation.alignment import targets
 from haulcast.functions.loss import pinball_loss
 from haulcast.functions.numbers import is_valid_weight
 from haulcast.operators.joins import lookup
-from haulcast.session import checkpointed
+from haulcast.session import materialised
 from haulcast.sources.stored_table import StoredTable
 from haulcast.streaming.runner import StreamRun
 
@@ -20,7 +20,7 @@ def track_scores(submissions: DataFrame, solution: DataFrame, run: StreamRun) ->
     A second row for an id withdraws the first, however late it comes. Predictions are therefore kept in
     a ledger that is sharded by submission, and each batch rescores only the submissions that it touches.
     """
-    actuals = checkpointed(targets(solution))
+    actuals = materialised(targets(solution))
     n_targets = actuals.count()
     ledger = StoredTable(run.spark, f"{run.folder}/ledger", F.hash("submission_name"))
     scores = StoredTable(run.spark, f"{run.folder}/scores", F.lit(0))

@@ -17,7 +17,10 @@ _UNREADABLE_TIMES = [
     "2014-01-01 10:00:00.1234567", "2014-01-01 10:00:00 +0100", "2014-01-01\n", "0000-00-00 00:00:00", "2014-01-01Z",
 ]
 _BOUNDARIES = [datetime(2014, 1, 1), datetime(2014, 5, 31), datetime(2012, 2, 29), datetime(2015, 1, 1)]
-_NOTES = [None, None, "", "NA", ' padded, "quoted" ', "two\nlines", "back\\slash\\", "snø \U0001f69a", "cr\r\nlf"]
+_NOTES = [
+    None, None, "", " ", "NA", ' padded, "quoted" ', '"', '""', '\\"', "back\\slash\\", "#snø \U0001f69a", "\ufeff\t",
+    "two\nlines", "cr\r\nlf", "lone\rcr", "\r", "\n\n", "nul\0", "\u2028",
+]
 _LABELS = [None, "", " ", "Coil", " coil", "COIL ", "ingot"]
 
 
@@ -27,9 +30,10 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
     receivals = _receivals(dice)
     solution = [{"id": key, "weight": dice.choice([0.0, dice.uniform(0, 900)])} for key in [*_IDS, None]]
     submissions = _submissions(dice, solution)
+    submitted = {"noisy": _BOUNDARIES[0], "low": _BOUNDARIES[0], "Zeros": None, "lost": _BOUNDARIES[2]}
     notes = [
         {"submission_name": name, "submitted_at": when, "model_family": "guess", "notes": dice.choice(_NOTES)}
-        for name, when in [("noisy", _BOUNDARIES[0]), ("low", _BOUNDARIES[0]), ("Zeros", None), ("lost", _BOUNDARIES[2])]
+        for name, when in submitted.items()
     ]
     return write_folder(
         folder,
@@ -51,7 +55,8 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
 
 def _moment(dice: random.Random) -> datetime:
     if dice.random() < 0.25:
-        return dice.choice(_BOUNDARIES) + timedelta(days=dice.choice([0, 0, 7, 30, -150]), microseconds=dice.randint(-1, 1))
+        near = dice.choice(_BOUNDARIES) + timedelta(days=dice.choice([0, 0, 7, 30, -150]))
+        return near + timedelta(microseconds=dice.randint(-1, 1))
     return datetime(2015, 2, 1) - timedelta(days=int(1300 * dice.random() ** 1.5), hours=dice.choice([0, 0, 1, 12]))
 
 
@@ -83,8 +88,10 @@ def _receivals(dice: random.Random) -> list[dict]:
             "note": dice.choice(_NOTES),
         }
         rows += [row] * dice.choice([1] * 9 + [3])
-    for rm_id, day, weight in [(8, "2014-02-03", INF), (9, "2013-03-01", INF), (9, "2013-04-15", -INF), (6, "2012-06-01", -INF)]:
-        rows.append({"rm_id": rm_id, "date_arrival": day, "net_weight": weight, "purchase_order_id": 101 + rm_id, "item_no": 10})
+    infinite = [(8, "2014-02-03", INF), (9, "2013-03-01", INF), (9, "2013-04-15", -INF), (6, "2012-06-01", -INF)]
+    for rm_id, day, weight in infinite:
+        order_line = {"purchase_order_id": 101 + rm_id, "item_no": 10}
+        rows.append({"rm_id": rm_id, "date_arrival": day, "net_weight": weight, **order_line})
     rows += [{"rm_id": _HOT_MATERIAL, "date_arrival": "2014-03-03 03:03:03", "net_weight": 5.0, "ticket_no": 400}] * 120
     dice.shuffle(rows)
     return [{**row, "row_no": 3 * number - 50} for number, row in enumerate(rows)]
@@ -112,12 +119,13 @@ def _orders(dice: random.Random) -> list[dict]:
 def _weighings(dice: random.Random, receivals: list[dict]) -> list[dict]:
     rows = []
     for receival in dice.sample([row for row in receivals if "moment" in row], 250):
+        loaded = (receival["net_weight"] or 0) + dice.choice([1000, 1050, 1051])
         gap = timedelta(hours=dice.choice([-2, 0, 2, 50]), microseconds=dice.choice([-1, 0, 0, 1]))
         row = {
             "ticket_no": dice.choice([receival["ticket_no"]] * 9 + [777]),
             "transporter_name": dice.choice([None, "Zed", "abe", "Øst"]),
             "weighed_at": dice.choice([None, *[receival["moment"] + gap] * 5]),
-            "gross_weight": dice.choice([None, NAN, *[(receival["net_weight"] or 0) + dice.choice([1000, 1050, 1051])] * 5]),
+            "gross_weight": dice.choice([None, NAN, *[loaded] * 5]),
             "tare_weight": dice.choice([None, 5000.0, *[1000.0] * 5]),
             "packaging_weight": dice.choice([None, NAN, 10.0]),
         }
@@ -154,19 +162,27 @@ def _submissions(dice: random.Random, solution: list[dict]) -> list[dict]:
         "strangers": [(9999, 1.0)],
         "single": guess(1, 9)[5:6],
     }
-    rows = [{"submission_name": name, "id": key, "predicted_weight": value} for name in forecasts for key, value in forecasts[name]]
+    rows = [
+        {"submission_name": name, "id": key, "predicted_weight": value}
+        for name, predictions in forecasts.items()
+        for key, value in predictions
+    ]
     dice.shuffle(rows)
     return rows
 
 
 def _receival_lines(dice: random.Random) -> list[dict]:
     fields = {
-        "rm_id": ["365", "365.0", "365.5", " 12 ", "3.65e2", '"7"', "NA", "", "x", "inf", "9223372036854775808", "1e-2"],
+        "rm_id": ["365", "365.0", "365.5", " 12 ", "3.65e2", '"7"', "NA", "", "x", "inf", str(2**63), "1e-2"],
         "date_arrival": ["2014-01-01 00:30:00 +01:00", '"2014-05-05"', "2014-02-30", '"N/A"', "2014-01-01T01:02:03.5Z"],
         "net_weight": ["12", "-1.5e3", ".5", "5.", "12 kg", '"12,5"', "-Infinity", "nan", "NAN", "1f", " NA", '""'],
         "note": ['"a, ""b"", c"', "back\\", "", '"\\"', 'mid"quote'],
     }
-    headers = [["rm_id", "date_arrival", "net_weight"], ["note", '"net_weight"', "rm_id", "date_arrival", "rm_id"], ["note"]]
+    headers = [
+        ["rm_id", "date_arrival", "net_weight"],
+        ["note", '"net_weight"', "rm_id", "date_arrival", "rm_id"],
+        ["note"],
+    ]
     rows = [{"file_name": "only header.csv", "csv_line": "rm_id"}]
     rows += [{"file_name": f"{number}.csv", "csv_line": ",".join(header)} for number, header in enumerate(headers)]
     for _ in range(300):

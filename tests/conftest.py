@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from haulcast.operators.ordered import MAX_GROUP_ROWS
+from haulcast.operators.skew import MAX_GROUP_ROWS
 from haulcast.session import build_session, session_settings
 from tests.awkward import write_awkward_folder
 from tests.support import SCHEMAS, sample_folder, write_folder
@@ -34,7 +34,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """Sample tables with enough materials to judge a model."""
+    """Sample tables with enough materials to measure a model's accuracy."""
     return sample_folder("sf0.01")
 
 

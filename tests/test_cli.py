@@ -28,8 +28,10 @@ def test_bad_input_gives_a_message_and_not_a_traceback(spark, tmp_path, capsys):
 
 def test_scoring_one_file(spark, tmp_path, capsys):
     # The prediction with a unit is made up for the test.
-    tables = {"truth.csv": "key,weight\na,10\n", "good.csv": "key,predicted_weight\na,5\n", "bad.csv": "key,predicted_weight\na,5 kg\n"}
-    folder = write_files(tmp_path, tables)
-    statuses = [main(["score", f"{folder}/truth.csv", f"{folder}/{name}", "--id-column", "key"], spark) for name in ("good.csv", "bad.csv")]
-    printed = capsys.readouterr()
-    assert statuses == [0, 1] and printed.out == "1.0\n" and "must hold numbers" in printed.err
+    header = "key,predicted_weight\n"
+    tables = {"truth.csv": "key,weight\na,10", "good.csv": f"{header}a,5", "bad.csv": f"{header}a,5 kg"}
+    command = ["score", "--id-column", "key", f"{write_files(tmp_path, tables)}/truth.csv"]
+    assert main([*command, f"{tmp_path}/good.csv"], spark) == 0
+    assert capsys.readouterr().out == "1.0\n"
+    assert main([*command, f"{tmp_path}/bad.csv"], spark) == 1
+    assert "must hold numbers" in capsys.readouterr().err

@@ -123,7 +123,8 @@ def test_sketched_quantiles_are_within_their_rank_error(spark, folder):
 def test_sketched_distinct_counts_are_within_five_percent(spark, folder):
     exact = query(
         folder,
-        """SELECT kind, if(kind = 'all', NULL, date_trunc(if(kind = 'year', 'year', 'month'), arrival_day)::DATE) AS start,
+        """SELECT kind,
+                  if(kind = 'all', NULL, date_trunc(if(kind = 'year', 'year', 'month'), arrival_day)::DATE) AS start,
                   count(*), count(DISTINCT rm_id), count(DISTINCT supplier_id), count(DISTINCT purchase_order_id)
            FROM (SELECT *, unnest(['month', 'year', 'all']) AS kind FROM timed WHERE arrival_day IS NOT NULL)
            GROUP BY kind, start ORDER BY kind, start""",

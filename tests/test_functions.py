@@ -58,7 +58,7 @@ def test_damaged_times_are_read_exactly_as_the_format_says(spark):
 
 def test_times_in_another_format_or_type(spark):
     noon = datetime(2011, 12, 30, 12)
-    plain = apply(spark, lambda value: times.parse_utc_with_format(value, "dd.MM.yyyy HH:mm"), ["30.12.2011 12:00", "x"])
+    plain = apply(spark, lambda value: times.parse_utc_with_format(value, "dd.MM.yyyy HH"), ["30.12.2011 12", "x"])
     zoned = apply(spark, lambda value: times.parse_utc_with_format(value, "yyyyMMdd HHXX"), ["20111230 14+0200"])
     instants = apply(spark, times.instant_to_utc, [noon.replace(microsecond=7, tzinfo=timezone.utc)], "timestamp")
     assert plain + zoned + instants == [noon, None, noon, noon + timedelta(microseconds=7)]

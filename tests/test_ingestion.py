@@ -48,14 +48,18 @@ def test_jobs_read_only_the_months_they_need_of_the_normalised_table(spark, awkw
 
 
 def test_strict_normalising_writes_nothing(spark, awkward, tmp_path):
-    with pytest.raises(InputError, match="malformed"):
+    with pytest.raises(InputError, match="Malformed arrival times"):
         ingestion.normalise_receivals(spark, awkward, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize(
     ("job", "failing_commit"),
-    [(ingestion.upsert_receivals_by_ticket, 2), (ingestion.refresh_daily_cumulative, 2), (orders.upsert_purchase_orders, 4)],
+    [
+        (ingestion.upsert_receivals_by_ticket, 2),
+        (ingestion.refresh_daily_cumulative, 2),
+        (orders.upsert_purchase_orders, 4),
+    ],
 )
 def test_a_stopped_run_resumes_even_with_other_batch_bounds(spark, awkward, tmp_path, job, failing_commit):
     with stop_at_call(files, "write_json", failing_commit), pytest.raises(Stopped):

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulcast import Dataset
+from haulcast.deliveries.arrivals import daily_totals
 from haulcast.models import boosted_trees, sequence, tree_explanation
 from haulcast.models.lstm import Lstm
 from haulcast.models.sequence import SequenceSettings
@@ -23,6 +24,10 @@ from tests.support import Stopped, assert_same_rows, pinball, query, rows_of, st
 AWKWARD_CUTOFF = date(2014, 8, 31)
 
 
+def columns_of(rows):
+    return [np.array(column) for column in zip(*rows)]
+
+
 def experiment(folder, name):
     return json.loads((folder / "experiments" / f"{name}.json").read_text())
 
@@ -58,12 +63,13 @@ def test_every_id_gets_a_valid_value_that_never_falls_with_its_period(spark, awk
 
 def series_of(spark, folder, cutoff):
     dataset = Dataset(spark, folder)
-    return material_series(dataset.table("receivals"), dataset.table("purchase_orders"), cutoff)
+    return material_series(daily_totals(dataset.table("receivals")), dataset.table("purchase_orders"), cutoff)
 
 
 def test_only_the_outcome_sees_past_an_origin_and_nothing_past_the_cutoff(spark, awkward, tmp_path):
     def with_events_at(moment):
-        tables = {name: pq.read_table(f"{awkward}/{name}.parquet").to_pylist() for name in ("receivals", "purchase_orders")}
+        names = ("receivals", "purchase_orders")
+        tables = {name: pq.read_table(f"{awkward}/{name}.parquet").to_pylist() for name in names}
         order = {"purchase_order_id": 100, "item_no": 10, "status": "open", "delivery_date": date(2014, 9, 9)}
         extra = {"row_no": 10**6, "rm_id": 7, "net_weight": 1e6, "quantity": 1e6, **order}
         extra |= {"date_arrival": str(moment), "modified_at": moment}
@@ -72,7 +78,8 @@ def test_only_the_outcome_sees_past_an_origin_and_nothing_past_the_cutoff(spark,
 
     original = series_of(spark, awkward, AWKWARD_CUTOFF)
     assert_same_rows(rows_of(with_events_at(datetime(2014, 8, 31))), rows_of(original))
-    changed, original = (series.where("origin <= '2014-04-30'") for series in (with_events_at(datetime(2014, 4, 30)), original))
+    until_then = "origin <= '2014-04-30'"
+    changed, original = with_events_at(datetime(2014, 4, 30)).where(until_then), original.where(until_then)
     assert rows_of(changed) != rows_of(original)
     assert_same_rows(rows_of(changed.drop("outcome")), rows_of(original.drop("outcome")))
 
@@ -97,9 +104,10 @@ def test_shapley_values_add_up_to_the_output_of_sparks_trees(spark, sample, tmp_
     cutoff, path = date(2015, 1, 1), str(tmp_path / "model")
     series = series_of(spark, sample, cutoff)
     model = boosted_trees.load_or_train(series, cutoff, boosted_trees.TreeSettings(n_trees=3, depth=5), path)
-    inputs, outputs = map(np.array, zip(*rows_of(model.predict(horizon_rows(series)).select("inputs", "prediction"))))
+    inputs, outputs = columns_of(rows_of(model.predict(horizon_rows(series)).select("inputs", "prediction")))
     leaves = tree_explanation.read_leaves(spark, model, path)
-    explained = tree_explanation.shapley_values(leaves, inputs).sum(axis=1) + sum(leaf.expected_value for leaf in leaves)
+    mean_output = sum(leaf.expected_value for leaf in leaves)
+    explained = mean_output + tree_explanation.shapley_values(leaves, inputs).sum(axis=1)
     assert model.slope > 0 and explained == pytest.approx(model.slope * outputs)
 
 
@@ -159,7 +167,8 @@ def test_stopped_training_resumes_to_the_same_weights(spark, awkward, tmp_path):
 
 
 def test_delivery_chances_separate_the_outcomes_on_the_unseen_period(spark, larger_sample, tmp_path):
-    actual, chance = against_solution(larger_sample, models.delivery_occurrence_model(spark, larger_sample, str(tmp_path)))
+    chances = models.delivery_occurrence_model(spark, larger_sample, str(tmp_path))
+    actual, chance = against_solution(larger_sample, chances)
     came = actual > 0
     roc_area = (1 + np.sign(chance[came][:, None] - chance[~came]).mean()) / 2
     squared_error = ((chance - came) ** 2).mean()
@@ -250,8 +259,8 @@ def test_seasonal_factors_in_degenerate_cases(spark, tmp_path, loads):
 
 def test_clusters_are_tight_and_members_are_nearest_to_their_own_centre(spark, folder, tmp_path):
     sums = ", ".join(f"sum(if(month(arrival_day) = {month}, kg, 0)) / sum(kg)" for month in range(1, 13))
-    materials, profiles = map(np.array, zip(*query(folder, f"SELECT rm_id, [{sums}] FROM inbound GROUP BY 1 ORDER BY 1")))
-    found, clusters, distances = map(np.array, zip(*rows_of(models.cluster_material_seasons(spark, folder, str(tmp_path)))))
+    materials, profiles = columns_of(query(folder, f"SELECT rm_id, [{sums}] FROM inbound GROUP BY 1 ORDER BY 1"))
+    found, clusters, distances = columns_of(rows_of(models.cluster_material_seasons(spark, folder, str(tmp_path))))
     centres = {cluster: profiles[clusters == cluster].mean(axis=0) for cluster in set(clusters)}
     to_nearest = np.min([((profiles - centre) ** 2).sum(axis=1) for centre in centres.values()], axis=0)
 
@@ -265,4 +274,5 @@ def test_clusters_are_tight_and_members_are_nearest_to_their_own_centre(spark, f
 
 def test_fewer_materials_than_clusters(spark, tmp_path):
     rows = [{"rm_id": rm_id, "date_arrival": "2014-01-01", "net_weight": 1.0} for rm_id in (1, 2)]
-    assert rows_of(models.cluster_material_seasons(spark, write_folder(tmp_path, receivals=rows))) == [(1, 0, 0), (2, 0, 0)]
+    clustered = models.cluster_material_seasons(spark, write_folder(tmp_path, receivals=rows))
+    assert rows_of(clustered) == [(1, 0, 0), (2, 0, 0)]

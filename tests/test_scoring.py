@@ -98,17 +98,24 @@ def test_up_to_five_missing_ids_are_named(spark, n_missing, preview):
 
 def test_own_id_column_booleans_and_extra_columns(spark):
     actuals = small_table(spark, [("a", 1, 9), ("b", 1, 9)], "`my.key` string, weight int, predicted_weight int")
-    predictions = small_table(spark, [("a", True, 9), ("b", False, 9)], "`my.key` string, predicted_weight boolean, weight int")
+    flags = [("a", True, 9), ("b", False, 9)]
+    predictions = small_table(spark, flags, "`my.key` string, predicted_weight boolean, weight int")
     assert score(actuals, predictions, "my.key") == pytest.approx(0.1)
 
 
 def test_whole_and_floating_ids_match(spark):
-    assert score(solution(spark), submission(spark).selectExpr("double(ID) AS ID", "predicted_weight")) == pytest.approx(6)
+    floating = submission(spark).selectExpr("double(ID) AS ID", "predicted_weight")
+    assert score(solution(spark), floating) == pytest.approx(6)
 
 
 @pytest.mark.parametrize(
     ("last_rows", "code"),
-    [([(3, 1.0)] * 2, "duplicate_id"), ([], "missing_prediction"), ([(3, -1.0)], "negative_value"), ([(3, INF)], "non_finite")],
+    [
+        ([(3, 1.0), (3, 1.0)], "duplicate_id"),
+        ([], "missing_prediction"),
+        ([(3, -1.0)], "negative_value"),
+        ([(3, INF)], "non_finite"),
+    ],
 )
 def test_a_forecast_can_be_validated_without_a_solution(spark, last_rows, code):
     with pytest.raises(ValidationError) as caught:

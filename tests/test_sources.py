@@ -12,7 +12,7 @@ from haulcast import Dataset, InputError, read_csv, session, write_submission
 from haulcast.functions.text import MISSING_TOKENS
 from haulcast.plans.ingestion import load_dataset_folder
 from haulcast.session import session_settings, small_table
-from haulcast.sources import csv_lines
+from haulcast.sources import csv_lines, csv_tables
 from haulcast.sources.csv_tables import write_csv
 from haulcast.sources.sinks import write_table
 from haulcast.sources.stored_table import StoredTable, pending_batches
@@ -80,9 +80,19 @@ def test_csv_returns_every_value_unchanged(spark, awkward, tmp_path, name):
     assert_same_rows(rows_of(Dataset(spark, paths={name: path}).table(name)), expected)
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, note, is_split):
+    monkeypatch.setattr(csv_tables, "_LARGE_FILE_BYTES", 1000)
+    folder = write_files(tmp_path, {"big.csv": "n,note\n" + "1,plain\n" * 999 + f'2,"{note}"\n'})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = rows_of(read_csv(spark, folder).select("*", F.spark_partition_id()))
+    assert (len(rows), rows[-1][:2], rows[-1][2] > 0) == (1000, (2, note), is_split)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = ["\ufeffn", *map(str, range(2, 3001))]
-    folder = write_files(tmp_path / "in box", {"a b+ø/big.csv": "\n".join(lines), "small.csv": "n\n\n3", "notes.txt": "x"})
+    contents = {"a b+ø/big.csv": "\n".join(lines), "small.csv": "n\n\n3", "notes.txt": "x"}
+    folder = write_files(tmp_path / "in box", contents)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         table = csv_lines.read_lines(spark, folder)
         headers = csv_lines.file_headers(table, ["file_name"], ["n"])
@@ -155,5 +165,6 @@ def test_many_appends_are_compacted(spark, tmp_path):
 
 def test_batches_cover_extreme_row_numbers_exactly_once(spark, tmp_path):
     numbers = [(-(2**63),), (0,), (2**63 - 1,)]
-    batches = pending_batches(small_table(spark, numbers, "row_no bigint"), StoredTable(spark, str(tmp_path), F.lit(0)), 3)
+    table = StoredTable(spark, str(tmp_path), F.lit(0))
+    batches = pending_batches(small_table(spark, numbers, "row_no bigint"), table, 3)
     assert [row for batch, _ in batches for row in rows_of(batch)] == numbers
