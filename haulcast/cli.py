@@ -9,6 +9,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -42,6 +43,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 if the input or the forecast was rejected."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("haulcast").setLevel(logging.INFO)
     session = spark or build_session()
     try:
         arguments.run(session, arguments)

@@ -40,7 +40,7 @@ def with_arrival(receivals: DataFrame, time_format: str | None = None) -> DataFr
 
 def time_status() -> Column:
     """``ok``, ``missing`` or ``malformed``, for rows that went through :func:`with_arrival`."""
-    unread = F.when(is_missing(F.expr("string(date_arrival)")), "missing").otherwise("malformed")
+    unread = F.when(is_missing("date_arrival"), "missing").otherwise("malformed")
     return F.when(F.isnotnull("arrival_utc"), "ok").otherwise(unread)
 
 

@@ -12,9 +12,9 @@ from haulcast.sources.stored_table import StoredTable, id_range
 _BOOKING = ("rm_id", "arrival_utc", "net_weight")
 
 
-def ticket_table(spark: SparkSession, path: str) -> StoredTable:
+def ticket_table(spark: SparkSession, path: str, feed: str = "") -> StoredTable:
     """The table with the current booking of every weighbridge ticket."""
-    return StoredTable(spark, path, id_range(F.coalesce("ticket_no", "row_no")))
+    return StoredTable(spark, path, id_range(F.coalesce("ticket_no", "row_no")), feed)
 
 
 def upsert_tickets(table: StoredTable, receivals: DataFrame, position: int | None = None) -> None:

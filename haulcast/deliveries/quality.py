@@ -1,4 +1,4 @@
-"""Data quality: faulty rows, keys that match nothing, and a profile of every column."""
+"""Data quality: faulty rows, and keys that match nothing."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import time_status, with_arrival
+from haulcast.functions.arrays import sql_array
 from haulcast.orders.lines import LINE_KEY
 
 _ROW_FAULTS = {
@@ -75,10 +76,10 @@ def key_integrity(tables: Mapping[str, DataFrame], links: Sequence[Link] = LINKS
         entries = [entry(i, link.keys, 1) for i, link in enumerate(links) if link.child == name]
         entries += [entry(i, link.keys, 0) for i, link in enumerate(links) if link.parent == name]
         if entries:
-            sides.append(table.selectExpr(f"inline(array({', '.join(entries)}))"))
+            sides.append(table.selectExpr(f"inline({sql_array(entries)})"))
     # A parent with a null key matches nothing, but keeps a link between empty tables in the report.
-    placeholders = ", ".join(entry(i, ["NULL"], 0) for i in range(len(links)))
-    sides.append(sides[0].sparkSession.sql(f"SELECT inline(array({placeholders}))"))
+    placeholders = sql_array(entry(i, ["NULL"], 0) for i in range(len(links)))
+    sides.append(sides[0].sparkSession.sql(f"SELECT inline({placeholders})"))
 
     return (
         reduce(DataFrame.unionByName, sides)
@@ -93,23 +94,3 @@ def key_integrity(tables: Mapping[str, DataFrame], links: Sequence[Link] = LINKS
             F.expr("count_if(NOT (is_null OR has_parent)) AS n_orphan_keys"),
         )
     )
-
-
-def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, exact distinct values and, for text, the number of characters."""
-    return reduce(DataFrame.unionByName, [_column_profile(name, table) for name, table in tables.items()])
-
-
-def _column_profile(table_name: str, table: DataFrame) -> DataFrame:
-    profiles = [
-        F.struct(
-            F.lit(name.lower()).alias("column_name"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count(*) - count(`{name}`) AS n_null"),
-            F.expr(f"count(DISTINCT `{name}`) AS n_distinct"),
-            F.expr(f"nvl(sum(length(`{name}`)), 0)" if sql_type == "string" else "bigint(NULL)").alias("n_chars"),
-        )
-        for name, sql_type in table.dtypes
-    ]
-    profiled = table.agg(F.array(*profiles).alias("profiles"))
-    return profiled.select(F.lit(table_name.lower()).alias("table_name"), F.inline("profiles"))

@@ -14,41 +14,38 @@ from haulcast.functions.numbers import is_valid_weight, nan_to_null
 from haulcast.operators.joins import checklist
 
 
-def against_required(
-    required: DataFrame, submissions: DataFrame, prediction: Column, names: DataFrame | None = None
-) -> DataFrame:
-    """One row per submission and id that is either in ``required`` or predicted; null is an id too.
-
-    A row has ``n_predictions``, the aggregate ``prediction`` as ``predicted_weight``, and the other
-    columns of ``required``, which are null for unknown ids. ``names`` lists the submissions if some
-    may have no rows.
+def actuals_by_id(solution: DataFrame) -> DataFrame:
+    """One row per solution id, null included, with ``n_actuals`` and ``weight``. NaN becomes null."""
+    return solution.groupBy("id").agg(F.count("*").alias("n_actuals"), F.max(nan_to_null("weight")).alias("weight"))
+
+
+def against_required(required: DataFrame, submissions: DataFrame, prediction: Column) -> DataFrame:
+    """Exactly one row per submission and ``id`` of ``required``, where null is an id too.
+
+    A row has the columns of ``required``, ``n_predictions``, and the aggregate ``prediction`` as
+    ``predicted_weight``. Both sides meet in one aggregation, so neither is shuffled twice.
     """
-    names = submissions.select("submission_name").distinct() if names is None else names
+    expected = checklist(submissions.select("submission_name").distinct(), required, "id")
     given = submissions.selectExpr("submission_name", "id", "predicted_weight", "true AS is_given")
     return (
-        checklist(names, required, "id")
-        .unionByName(given, allowMissingColumns=True)
+        expected.unionByName(given, allowMissingColumns=True)
         .groupBy("submission_name", "id")
         .agg(
             *[F.max(name).alias(name) for name in required.columns if name != "id"],
             F.count("is_given").alias("n_predictions"),
             prediction.alias("predicted_weight"),
+            F.expr("any(is_given IS NULL) AS is_required"),
         )
+        .where("is_required")
+        .drop("is_required")
     )
 
 
-def align(solution: DataFrame, submissions: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """:func:`against_required` for a solution, adding ``n_actuals`` and ``weight``. NaN becomes null."""
-    actuals = solution.groupBy("id").agg(F.count("*").alias("n_actuals"), F.max(nan_to_null("weight")).alias("weight"))
-    return against_required(actuals, submissions, F.max(nan_to_null("predicted_weight")), names)
-
-
 def aligned_losses(solution: DataFrame, submissions: DataFrame, q: float = SCORE_QUANTILE) -> DataFrame:
     """Every submission against every solution id. Residual and loss are null unless both values are valid."""
     is_scorable = is_valid_weight("weight") & is_valid_weight("predicted_weight")
     return (
-        align(solution, submissions)
-        .where("n_actuals IS NOT NULL")
+        against_required(actuals_by_id(solution), submissions, F.max(nan_to_null("predicted_weight")))
         .selectExpr(
             "submission_name",
             "id",

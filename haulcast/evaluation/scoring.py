@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 
 from haulcast.errors import ValidationError
-from haulcast.evaluation.alignment import align
+from haulcast.evaluation.alignment import actuals_by_id
 from haulcast.functions.loss import SCORE_QUANTILE, pinball_loss
 from haulcast.functions.numbers import is_finite, nan_to_null
+from haulcast.operators.joins import checklist, lookup
 from haulcast.operators.ranking import top_per_group
+from haulcast.session import materialised
 from haulcast.sources.schemas import ID_HEADER
 
 PREVIEW_IDS = 5
@@ -47,12 +49,12 @@ def score(solution: DataFrame, submission: DataFrame, id_column: str = ID_HEADER
         raise _failure("id_type_mismatch", " and ".join(id_type.simpleString() for id_type in id_types))
 
     name = solution.sparkSession.sql("SELECT '' AS submission_name")
-    found = verdicts(actuals, predictions.withColumn("submission_name", F.lit("")), name, q).collect()
-    if not found:
-        raise _failure("non_finite")
-    (verdict,) = found
+    predictions = predictions.withColumn("submission_name", F.lit(""))
+    (verdict,) = verdicts(actuals, predictions, name, q).collect()
+    if verdict.status == "missing_prediction":
+        raise _failure(verdict.status, missing_ids(actuals, predictions, name).first().missing_ids)
     if verdict.status != "ok":
-        raise _failure(verdict.status, verdict.missing_ids or "")
+        raise _failure(verdict.status)
     return verdict.score
 
 
@@ -85,30 +87,62 @@ def mean_pinball_loss(rows: DataFrame, actual: str, predicted: str, q: float = S
 def verdicts(
     solution: DataFrame, submissions: DataFrame, names: DataFrame | None = None, q: float = SCORE_QUANTILE
 ) -> DataFrame:
-    """``status``, ``score`` and a preview of ``missing_ids`` per submission. A bad one does not stop the rest."""
+    """The ``status`` of each submission, and its ``score`` if that is ``ok``. A bad one does not stop the rest.
+
+    ``names`` lists all submissions, and is needed only if some may have no rows.
+    """
     status = (
-        F.when(F.expr("n_repeated > 0"), "duplicate_id")
-        .when(F.expr("n_missing > 0"), "missing_prediction")
-        .when(F.expr("n_negative > 0"), "negative_value")
-        .when(F.expr("n_unweighed = 0") & is_finite("mean_loss"), "ok")
+        F.when(F.expr("solution.n_repeated + n_repeated > 0"), "duplicate_id")
+        .when(F.expr("n_predicted < solution.n_ids"), "missing_prediction")
+        .when(F.expr("solution.n_negative + n_negative > 0"), "negative_value")
+        .when(F.expr("solution.n_unweighed = 0") & is_finite("mean_loss"), "ok")
         .otherwise("non_finite")
     )
     return (
         _tally(solution, submissions, names, q)
         .withColumn("status", status)
-        .selectExpr(
-            "submission_name",
-            "status",
-            "if(status = 'ok', mean_loss, NULL) AS score",
-            "if(status = 'missing_prediction', preview, NULL) AS missing_ids",
-        )
+        .selectExpr("submission_name", "status", "if(status = 'ok', mean_loss, NULL) AS score")
     )
 
 
+def with_missing_ids(scored: DataFrame, solution: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Add ``missing_ids`` to those verdicts whose status is ``missing_prediction``."""
+    scored = materialised(scored)
+    incomplete = scored.where("status = 'missing_prediction'").select("submission_name")
+    return scored.join(missing_ids(solution, submissions, incomplete), "submission_name", "left")
+
+
 def missing_predictions(solution: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per submission, the required ids that have no row or no value, with a preview of the smallest."""
-    return _tally(solution, submissions, None, SCORE_QUANTILE).selectExpr(
-        "submission_name", "n_absent", "n_missing - n_absent AS n_empty", "n_missing", "preview"
+    counts = materialised(
+        _tally(solution, submissions, None, SCORE_QUANTILE).selectExpr(
+            "submission_name",
+            "solution.n_ids - n_listed AS n_absent",
+            "n_listed - n_predicted AS n_empty",
+            "solution.n_ids - n_predicted AS n_missing",
+        )
+    )
+    previews = missing_ids(solution, submissions, counts.where("n_missing > 0").select("submission_name"))
+    return counts.join(previews, "submission_name", "left").selectExpr(
+        *counts.columns, "nvl(missing_ids, '') AS preview"
+    )
+
+
+def missing_ids(solution: DataFrame, submissions: DataFrame, names: DataFrame) -> DataFrame:
+    """The smallest ids that each of the incomplete submissions ``names`` lacks, like ``2, 9, 10, 31, 40...``.
+
+    Counting shows which submissions are incomplete, so only those are checked off id by id.
+    """
+    predicted = submissions.where(nan_to_null("predicted_weight").isNotNull()).join(names, "submission_name", "semi")
+    key = ["submission_name", "id"]
+    expected = checklist(names, solution.select("id").distinct(), "id")
+    gaps = lookup(expected, predicted.select(*key).distinct(), key, "anti", nulls_match=True)
+    listed = f"array_join(transform(slice(gaps, 1, {PREVIEW_IDS}), gap -> nvl(string(gap.id), 'null')), ', ')"
+    return (
+        top_per_group(gaps, ["submission_name"], ["id"], PREVIEW_IDS + 1, "place")
+        .groupBy("submission_name")
+        .agg(F.expr("sort_array(collect_list(struct(place, id))) AS gaps"))
+        .selectExpr("submission_name", f"{listed} || if(size(gaps) > {PREVIEW_IDS}, '...', '') AS missing_ids")
     )
 
 
@@ -119,33 +153,30 @@ def reason(status: str, detail: Column) -> Column:
 
 
 def _tally(solution: DataFrame, submissions: DataFrame, names: DataFrame | None, q: float) -> DataFrame:
-    """Per submission, in one pass: the count of each fault, the mean loss and the first missing ids."""
-    summary = {
-        "n_repeated": F.expr("count_if(n_actuals > 1 OR n_actuals = 1 AND n_predictions > 1)"),
-        "n_absent": F.expr("count_if(n_predictions = 0)"),
-        "n_missing": F.expr("count_if(is_missing)"),
-        "n_negative": F.expr("count_if(n_actuals > 0 AND least(weight, predicted_weight) < 0)"),
-        "n_unweighed": F.expr("count_if(n_actuals > 0 AND weight IS NULL)"),
-        "mean_loss": F.avg(pinball_loss("weight", "predicted_weight", q)),
-    }
-    # Every id counts towards its submission's summary, the group whose gap is null. A missing id also
-    # forms a group of its own, and of those only the first few are kept.
-    groups = (
-        align(solution, submissions, names)
-        .withColumn("is_missing", F.expr("n_actuals IS NOT NULL AND predicted_weight IS NULL"))
-        .withColumn("gap", F.expr("explode(if(is_missing, array(NULL, struct(id)), array(NULL)))"))
-        .groupBy("submission_name", "gap")
-        .agg(*[aggregate.alias(name) for name, aggregate in summary.items()])
+    """Per submission, its counts and mean loss over the known ids, beside the ``solution``'s own counts."""
+    actuals = actuals_by_id(solution)
+    solution_counts = F.struct(
+        F.expr("count(*) AS n_ids"),
+        F.expr("count_if(n_actuals > 1) AS n_repeated"),
+        F.expr("count_if(weight < 0) AS n_negative"),
+        F.expr("count_if(weight IS NULL) AS n_unweighed"),
+    )
+    predictions = submissions.groupBy("submission_name", "id").agg(
+        F.count("*").alias("n_predictions"), F.max(nan_to_null("predicted_weight")).alias("predicted_weight")
     )
-    listed = "array_join(transform(gaps, gap -> nvl(string(gap.id), 'null')), ', ')"
+    known = lookup(predictions, actuals, ["id"], "inner", nulls_match=True)
+    names = submissions.select("submission_name") if names is None else names
     return (
-        top_per_group(groups, ["submission_name"], ["gap"], 1 + PREVIEW_IDS, "place")
+        known.unionByName(names, allowMissingColumns=True)
         .groupBy("submission_name")
         .agg(
-            *[F.min_by(name, "place").alias(name) for name in summary],
-            F.sort_array(F.collect_list("gap")).alias("gaps"),
+            F.expr("count(n_predictions) AS n_listed"),
+            F.expr("count(predicted_weight) AS n_predicted"),
+            F.expr("count_if(n_predictions > 1) AS n_repeated"),
+            F.expr("count_if(predicted_weight < 0) AS n_negative"),
+            F.avg(pinball_loss("weight", "predicted_weight", q)).alias("mean_loss"),
         )
-        .withColumn("preview", F.expr(f"{listed} || if(n_missing > {PREVIEW_IDS}, '...', '')"))
+        .withColumn("solution", actuals.agg(solution_counts).scalar())
     )
 
 

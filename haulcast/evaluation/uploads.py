@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.evaluation.scoring import reason, verdicts
+from haulcast.evaluation.scoring import reason, verdicts, with_missing_ids
 from haulcast.functions.text import parse_boolean, parse_number, parse_whole_number
 from haulcast.session import materialised
 from haulcast.sources import csv_lines
@@ -58,17 +58,17 @@ def upload_verdicts(lines: DataFrame, solution: DataFrame) -> DataFrame:
     absent = " ".join(f"WHEN any({name}_at IS NULL) THEN '{name}'" for name in _COLUMNS)
     columns = headers.groupBy("submission_name").agg(F.expr(f"CASE {absent} END AS missing_column"))
     types = records.groupBy("submission_name").agg(F.expr(f"{_PREDICTION_TYPE} AS found_type"))
-    scored = verdicts(solution, records.where("is_id_usable"), columns.select("submission_name"))
+    predictions = records.where("is_id_usable")
+    scored = verdicts(solution, predictions, columns.select("submission_name"))
     status = (
         F.when(F.isnotnull("missing_column"), "missing_column")
         .when(F.expr("found_type = 'text'"), "non_numeric")
-        .otherwise(F.expr("nvl(status, 'non_finite')"))
+        .otherwise(F.col("status"))
     )
-    detail = F.expr("coalesce(missing_column, if(found_type = 'text', 'predicted_weight', missing_ids))")
+    checked = columns.join(types, "submission_name", "left").join(scored, "submission_name")
+    detail = F.expr("coalesce(missing_column, missing_ids, 'predicted_weight')")
     return (
-        columns.join(types, "submission_name", "left")
-        .join(scored, "submission_name", "left")
-        .withColumn("status", status)
+        with_missing_ids(checked.withColumn("status", status), solution, predictions)
         .withColumn("reason", reason("status", detail))
         .selectExpr("submission_name", "status", "missing_column", "if(status = 'ok', score, NULL) AS score", "reason")
     )

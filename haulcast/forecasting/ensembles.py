@@ -45,9 +45,7 @@ def repair(mapping: DataFrame, submissions: DataFrame) -> DataFrame:
     among the periods of its material that start with it and end no later.
     """
     smallest_finite = F.min(F.when(is_finite("predicted_weight"), F.col("predicted_weight")))
-    given = materialised(
-        against_required(mapping.select("id", *PERIOD_KEY), submissions, smallest_finite).where("rm_id IS NOT NULL")
-    )
+    given = materialised(against_required(mapping.select("id", *PERIOD_KEY), submissions, smallest_finite))
     shorter_periods = Window.partitionBy("submission_name", *START_KEY).orderBy("forecast_end_date")
     floors = (
         given.groupBy("submission_name", *PERIOD_KEY)

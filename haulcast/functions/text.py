@@ -27,42 +27,38 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)(?:,|\z)'
 _QUOTED_FIELD = r'^"([^"]*+(?:""[^"]*+)*+)"?'
 
 
-def is_missing(text: Column | str) -> Column:
+def is_missing(column: str) -> Column:
     """True for null and for the missing tokens."""
-    return F.coalesce(text, F.lit("")).isin(*MISSING_TOKENS)
+    return F.expr(f"nvl(string({column}), '') IN {MISSING_TOKENS}")
 
 
-def missing_to_null(text: Column | str) -> Column:
+def missing_to_null(column: str) -> Column:
     """The text unchanged, or null if it is a missing token."""
-    return F.when(~is_missing(text), as_column(text))
+    return F.expr(f"if({column} IN {MISSING_TOKENS}, NULL, {column})")
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(column: str) -> Column:
     """A double from decimal or exponent notation, ``inf`` or ``infinity``; outer spaces are ignored."""
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.expr(f"if({column} RLIKE r'{_NUMBER}', try_cast({column} AS double), NULL)")
 
 
-def parse_whole_number(text: Column | str) -> Column:
+def parse_whole_number(column: str) -> Column:
     """A bigint from any number of whole value, such as ``365``, ``365.0`` or ``3.65e2``.
 
-    A double would corrupt ids beyond 53 bits, so other notations go through a decimal. That rounds, and
-    the number was whole only if its significant digits came through unchanged.
+    A double would corrupt ids beyond 53 bits, so other notations go through a decimal. That drops any
+    fraction, and the number was whole only if its significant digits came through unchanged.
     """
-    text = as_column(text)
-    rounded = text.try_cast("decimal(38, 0)").cast("string")
-    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
-    return (
-        F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1))
-        .when(text.rlike(_MODERATE_NUMBER) & (digits == F.btrim(rounded, F.lit("-0"))), rounded)
-        .try_cast("bigint")
-    )
+    whole = f"string(try_cast({column} AS decimal(38, 0)))"
+    digits = f"btrim(regexp_replace({column}, '[eE].*|[^0-9]', ''), '0')"
+    plain_digits = f"""
+        CASE WHEN {column} RLIKE r'{_PLAIN_WHOLE_NUMBER}' THEN substring_index({column}, '.', 1)
+        WHEN {column} RLIKE r'{_MODERATE_NUMBER}' AND {digits} = btrim({whole}, '-0') THEN {whole} END"""
+    return F.expr(f"try_cast({plain_digits} AS bigint)")
 
 
-def parse_boolean(text: Column | str) -> Column:
+def parse_boolean(column: str) -> Column:
     """A boolean from ``true`` or ``false`` in any case."""
-    text = as_column(text)
-    return F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean"))
+    return F.expr(f"CASE lower({column}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 
 def split_fields(line: Column | str) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from haulcast.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 def save_record(spark: SparkSession, path: str, recipe: dict[str, Any], **results: Any) -> None:
     """Publish ``results`` together with their ``recipe``."""
@@ -16,5 +19,8 @@ def save_record(spark: SparkSession, path: str, recipe: dict[str, Any], **result
 
 def saved_record(spark: SparkSession, path: str, recipe: dict[str, Any]) -> dict[str, Any] | None:
     """The record at ``path``, or None if there is none or it was made by another recipe."""
-    record = files.read_json(spark, path) if files.exists(spark, path) else {}
-    return record if record.get("recipe") == recipe else None
+    record = files.read_json(spark, path) if files.exists(spark, path) else None
+    if record and record["recipe"] != recipe:
+        _log.info("Not reusing %s, which was made with %s", path, record["recipe"])
+        return None
+    return record

@@ -15,7 +15,7 @@ _BLOCKS_PER_PARTITION = 4
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join many ``facts`` rows per key to the one ``dimension`` row of that key.
+    """Join many ``facts`` rows per key to the one ``dimension`` row, or the few, of that key.
 
     Adaptive execution splits a hot key over several tasks only if both sides of the join come
     straight from a shuffle. A dimension that was just aggregated by the same keys does not, and a

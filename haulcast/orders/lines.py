@@ -81,14 +81,14 @@ def order_history(purchase_orders: DataFrame) -> DataFrame:
     )
 
 
-def order_table(spark: SparkSession, path: str) -> StoredTable:
+def order_table(spark: SparkSession, path: str, feed: str = "") -> StoredTable:
     """The table with the current version of every order line."""
-    return StoredTable(spark, path, id_range("purchase_order_id"))
+    return StoredTable(spark, path, id_range("purchase_order_id"), feed)
 
 
-def order_quarantine(spark: SparkSession, path: str) -> StoredTable:
+def order_quarantine(spark: SparkSession, path: str, feed: str = "") -> StoredTable:
     """The table of the versions that name no order line."""
-    return StoredTable(spark, path, id_range("row_no"))
+    return StoredTable(spark, path, id_range("row_no"), feed)
 
 
 def upsert_orders(

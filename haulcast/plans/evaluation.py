@@ -17,7 +17,8 @@ _SCORED_AND_MAPPED = (*_SCORED, "prediction_mapping")
 
 def score_submissions(spark: SparkSession, data: Source, *, q: float = SCORE_QUANTILE) -> DataFrame:
     """Validate every submission against the solution, and score the valid ones by mean pinball loss."""
-    return scoring.verdicts(*read_tables(spark, data, *_SCORED), q=q)
+    solution, submissions = read_tables(spark, data, *_SCORED)
+    return scoring.with_missing_ids(scoring.verdicts(solution, submissions, q=q), solution, submissions)
 
 
 def score_uploaded_files(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.deliveries import arrivals, enrichment, incremental, ingest, quality, transport
+from haulcast.operators.profiling import column_profiles
 from haulcast.session import COMPILABLE_CODE, in_parallel, session_settings
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.sinks import output_folder, write_table
-from haulcast.sources.stored_table import pending_batches
+from haulcast.sources.stored_table import feed_of, pending_batches
 
 
 def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
@@ -20,7 +21,7 @@ def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | Non
     tables = open_dataset(spark, data).tables()
     with session_settings(spark, COMPILABLE_CODE):
         stored = in_parallel(spark, lambda name: write_table(tables[name], f"{folder}/{name}.parquet"), tables)
-    return quality.column_profiles(dict(zip(tables, stored)))
+    return column_profiles(dict(zip(tables, stored)))
 
 
 def ingest_receival_files(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
@@ -50,8 +51,9 @@ def upsert_receivals_by_ticket(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
     """Keep one stored row per weighbridge ticket as batches bring new deliveries, resends and corrections."""
-    table = incremental.ticket_table(spark, f"{output_folder(spark, output_dir)}/tickets")
-    for batch, position in pending_batches(*read_tables(spark, data, "receivals"), table, n_batches):
+    (receivals,) = read_tables(spark, data, "receivals")
+    table = incremental.ticket_table(spark, f"{output_folder(spark, output_dir)}/tickets", feed_of(receivals))
+    for batch, position in pending_batches(receivals, table, n_batches):
         incremental.upsert_tickets(table, batch, position)
     return table.read()
 
@@ -59,7 +61,10 @@ def upsert_receivals_by_ticket(
 def refresh_daily_cumulative(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
-    """Keep stored daily and year-to-date weights per material right as new and late deliveries come in."""
+    """Keep stored daily and year-to-date weights per material right as new and late deliveries come in.
+
+    Rows have to come in ascending ``row_no``: those at or below the highest one so far count as applied.
+    """
     table = incremental.daily_table(spark, f"{output_folder(spark, output_dir)}/daily_weights")
     for batch, position in pending_batches(*read_tables(spark, data, "receivals"), table, n_batches):
         incremental.add_to_daily_table(table, batch, position)

@@ -11,7 +11,7 @@ from haulcast.orders import fulfilment, lines
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END
 from haulcast.sources.dataset import Source, read_tables
 from haulcast.sources.sinks import output_folder, write_table
-from haulcast.sources.stored_table import pending_batches
+from haulcast.sources.stored_table import feed_of, pending_batches
 
 _ORDERS_AND_RECEIVALS = ("purchase_orders", "receivals")
 
@@ -20,10 +20,11 @@ def upsert_purchase_orders(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
     """Keep the current state of every order line stored, from versions that come late, twice or out of order."""
-    folder = output_folder(spark, output_dir)
-    table = lines.order_table(spark, f"{folder}/order_lines")
-    quarantine = lines.order_quarantine(spark, f"{folder}/order_quarantine")
-    for batch, position in pending_batches(*read_tables(spark, data, "purchase_orders"), table, n_batches):
+    (versions,) = read_tables(spark, data, "purchase_orders")
+    folder, feed = output_folder(spark, output_dir), feed_of(versions)
+    table = lines.order_table(spark, f"{folder}/order_lines", feed)
+    quarantine = lines.order_quarantine(spark, f"{folder}/order_quarantine", feed)
+    for batch, position in pending_batches(versions, table, n_batches):
         lines.upsert_orders(table, quarantine, batch, position)
     return table.read()
 

@@ -62,10 +62,14 @@ def read_csv(
     return with_types(text, _infer_types(text) if column_types is None else column_types)
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds."""
+def write_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds.
+
+    Files with line breaks in fields cannot be split, so their size sets how parallel a later read can be.
+    """
+    options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": rows_per_file}
     with files.publishing(table.sparkSession, path) as staged:
-        table.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(staged)
+        table.write.options(**options).csv(staged)
 
 
 def _must_read_files_whole(spark: SparkSession, path: str) -> bool:

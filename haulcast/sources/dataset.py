@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.session import small_table
+from haulcast.session import in_parallel, small_table
 from haulcast.sources import csv_lines, csv_tables, files
 from haulcast.sources.schemas import ID_HEADER, OPTIONAL_DATASET_TABLES, REQUIRED_DATASET_TABLES, TABLES
 
@@ -47,8 +47,8 @@ class Dataset:
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables that a forecaster is handed, leaving out optional ones that are absent."""
-        present = [name for name in OPTIONAL_DATASET_TABLES if self.find(name)]
-        return {name: self.table(name) for name in (*REQUIRED_DATASET_TABLES, *present)}
+        names = [*REQUIRED_DATASET_TABLES, *filter(self.find, OPTIONAL_DATASET_TABLES)]
+        return dict(zip(names, in_parallel(self.spark, self.table, names)))
 
     def lines(self, name: str) -> DataFrame:
         """Raw CSV lines: the Parquet table ``name``, or else the files in its path or in the folder."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,8 @@ from haulcast.session import scratch_folder
 # Sibling folder that receives an output when a rerun replaces it. Spark's readers skip it.
 SUPERSEDED = "_superseded"
 
+_log = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -69,7 +72,9 @@ def publishing(spark: SparkSession, path: str, *, replace: bool = True) -> Itera
         if exists(spark, path):
             if not replace:
                 raise FileExistsError(f"Another run has already written {path}.")
-            move(spark, path, f"{parent}/{SUPERSEDED}/{name}-{unique}")
+            kept = f"{parent}/{SUPERSEDED}/{name}-{unique}"
+            move(spark, path, kept)
+            _log.info("Replacing %s; the earlier version is kept as %s", path, kept)
         move(spark, staged, path)
     finally:
         file_system, location = _locate(spark, staging_folder)

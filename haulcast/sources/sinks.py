@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from haulcast.session import scratch_path
 from haulcast.sources import files
 from haulcast.sources.schemas import ID_HEADER
 
+_log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the one given, or else a fresh one in shared scratch space."""
@@ -34,6 +37,7 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     laid_out = table.hint("rebalance", *partition_by) if partition_by else table
     with files.publishing(spark, path) as staged:
         laid_out.write.partitionBy(*partition_by).parquet(staged)
+    _log.info("Wrote table %s", path)
     return spark.read.schema(table.schema).parquet(path).select(*[f"`{name}`" for name in table.columns])
 
 
@@ -54,6 +58,7 @@ def write_submission(forecast: DataFrame, folder: str, name: str, *, single_file
             files.move(spark, f"{parts}/{part}", staged)
         else:
             rows.write.csv(staged, header=True)
+    _log.info("Wrote submission %s", path)
     return path
 
 

@@ -7,6 +7,7 @@ leaves the table as it was, and readers never see half a batch. One job writes a
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ _MAX_SHARDS = 4096
 _IDS_PER_SHARD_BITS = 22
 _MAX_FOLDERS_PER_SHARD = 16
 
+_log = logging.getLogger(__name__)
+
 
 def id_range(id_column: Column | str) -> Column:
     """A shard number shared by neighbouring ids, so that a batch of recent ids rewrites few shards."""
@@ -32,6 +35,7 @@ def id_range(id_column: Column | str) -> Column:
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
+    feed: str = ""
     position: int | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -41,20 +45,23 @@ class StoredTable:
     """The table at ``path``. Rows that a merge has to see together must agree in the integer ``shard``.
 
     A batch may carry a ``position`` that grows from batch to batch, such as a stream's batch id. A
-    position that the table has already reached is skipped, which makes a replay harmless.
+    position that the table has already reached is skipped, which makes a replay harmless. Positions count
+    within one ``feed``; under another name they start afresh.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column):
+    def __init__(self, spark: SparkSession, path: str, shard: Column, feed: str = ""):
         self._spark = spark
         self._path = path
+        self._feed = feed
         self._shard = F.pmod(shard, F.lit(_MAX_SHARDS))
         names = files.visible_children(spark, f"{path}/commits")
         self._seen = _Commit(**files.read_json(spark, f"{path}/commits/{names[-1]}")) if names else _Commit()
 
     @property
     def position(self) -> int | None:
-        """The position of the last batch that had one."""
-        return self._last_commit().position
+        """How far the table has got in its feed, if it has started on it."""
+        commit = self._last_commit()
+        return commit.position if commit.feed == self._feed else None
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -78,7 +85,7 @@ class StoredTable:
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add rows without rewriting old ones, except to compact shards that lie in many folders."""
         commit = self._last_commit()
-        if _is_new(position, commit):
+        if self._is_new(position):
             scattered = [shard for shard, folders in commit.folders.items() if len(folders) >= _MAX_FOLDERS_PER_SHARD]
             written = rows.unionByName(self._read(commit, scattered)) if scattered else rows
             self._commit(commit, written, scattered, position)
@@ -86,16 +93,20 @@ class StoredTable:
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         commit = self._last_commit()
-        if _is_new(position, commit):
+        if self._is_new(position):
             self._commit(commit, rows, commit.folders, position)
 
     def _rewrite(self, changes: DataFrame, position: int | None, apply: Callable[[DataFrame], DataFrame]) -> None:
         commit = self._last_commit()
-        if _is_new(position, commit):
+        if self._is_new(position):
             touched = self._touched(commit, changes)
             stored = self._read(commit, touched) if commit.schema else changes.limit(0)
             self._commit(commit, apply(stored), touched, position)
 
+    def _is_new(self, position: int | None) -> bool:
+        reached = self.position
+        return position is None or reached is None or position > reached
+
     def _touched(self, commit: _Commit, rows: DataFrame) -> Collection[str]:
         if len(commit.folders) <= 1:
             return list(commit.folders)
@@ -114,10 +125,11 @@ class StoredTable:
         folders = {shard: [*names] for shard, names in last.folders.items() if shard not in replaced}
         for name in files.visible_children(self._spark, target):
             folders.setdefault(name.removeprefix("shard="), []).append(folder)
-        reached = last.position if position is None else position
-        commit = _Commit(last.number + 1, reached, rows.schema.jsonValue(), folders)
+        reached = self.position if position is None else position
+        commit = _Commit(last.number + 1, self._feed, reached, rows.schema.jsonValue(), folders)
         files.write_json(self._spark, self._commit_path(commit.number), asdict(commit), replace=False)
         self._seen = commit
+        _log.info("Committed version %d of %s at position %s", commit.number, self._path, reached)
 
     def _last_commit(self) -> _Commit:
         while files.exists(self._spark, newer := self._commit_path(self._seen.number + 1)):
@@ -128,15 +140,16 @@ class StoredTable:
         return f"{self._path}/commits/{number:010d}.json"
 
 
-def _is_new(position: int | None, commit: _Commit) -> bool:
-    return position is None or commit.position is None or position > commit.position
+def feed_of(rows: DataFrame) -> str:
+    """A name for exactly this set of row numbers. Other input then never passes for already applied."""
+    return "{} rows, checksum {}".format(*rows.selectExpr("count(*)", "bit_xor(xxhash64(row_no))").first())
 
 
 def pending_batches(rows: DataFrame, table: StoredTable, n_batches: int) -> Iterator[tuple[DataFrame, int | None]]:
     """The rows that ``table`` has not seen yet, in ranges of ``row_no``, each with its last number.
 
-    Used as the batch's position, that number lets a later run pick up after it, even if ``rows`` has
-    grown in between. A new table gets one batch even without rows, so that it comes to exist.
+    Used as the batch's position, that number lets a later run of the same feed pick up after it, whatever
+    its batch bounds. A new table gets one batch even without rows, so that it comes to exist.
     """
     if n_batches < 1:
         raise ValueError("There must be at least one batch.")

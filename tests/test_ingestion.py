@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from haulcast import Dataset, InputError
-from haulcast.deliveries import incremental
 from haulcast.orders import lines
 from haulcast.plans import deliveries, ingestion, orders
 from haulcast.plans.sql import statement
 from haulcast.sources import files
-from tests.support import Stopped, assert_same_table, query, rows_of, run_sql, stop_at_call, write_files
+from tests.support import Stopped, assert_same_table, query, rows_of, run_sql, stop_at_call, write_files, write_folder
 
 
 def test_gate_files_are_loaded_exactly_once(spark, tmp_path):
@@ -69,19 +69,20 @@ def test_a_stopped_run_resumes_even_with_other_batch_bounds(spark, awkward, tmp_
         assert_same_table(job(spark, awkward, str(tmp_path)), run_sql(awkward, statement(job.__name__)))
 
 
-def test_ticket_batches_may_come_twice_and_in_any_order(spark, awkward, tmp_path):
-    receivals, table = Dataset(spark, awkward).table("receivals"), incremental.ticket_table(spark, str(tmp_path))
-    for batch in ("row_no >= 900", "row_no < 900", "row_no < 1500"):
-        incremental.upsert_tickets(table, receivals.where(batch))
-    assert_same_table(table.read(), run_sql(awkward, statement("upsert_receivals_by_ticket")))
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(ingestion.upsert_receivals_by_ticket, "receivals"), (orders.upsert_purchase_orders, "purchase_orders")],
+)
+def test_exports_may_overlap_and_come_in_any_order(spark, awkward, tmp_path, job, name):
+    rows = pq.read_table(f"{awkward}/{name}.parquet").to_pylist()
+    for export in (rows[200:], rows[:200], rows[100:300]):
+        stored = job(spark, write_folder(tmp_path / "export", **{name: export}), str(tmp_path), n_batches=1)
+    assert_same_table(stored, run_sql(awkward, statement(job.__name__)))
 
 
-def test_order_batches_may_come_twice_and_in_any_order(spark, awkward, tmp_path):
-    versions = Dataset(spark, awkward).table("purchase_orders")
-    table, quarantine = lines.order_table(spark, f"{tmp_path}/lines"), lines.order_quarantine(spark, f"{tmp_path}/bad")
-    for batch in ("row_no >= 200", "row_no < 200", "row_no < 300"):
-        lines.upsert_orders(table, quarantine, versions.where(batch))
-    assert_same_table(table.read(), run_sql(awkward, statement("upsert_purchase_orders")))
+def test_order_versions_without_a_key_are_quarantined(spark, awkward, tmp_path):
+    orders.upsert_purchase_orders(spark, awkward, str(tmp_path), n_batches=2)
+    quarantine = lines.order_quarantine(spark, f"{tmp_path}/order_quarantine")
     keyless = "SELECT row_no FROM purchase_orders WHERE purchase_order_id IS NULL OR item_no IS NULL ORDER BY 1"
     assert rows_of(quarantine.read(), "row_no") == query(awkward, keyless)
 
