@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -16,9 +18,11 @@ from haulcast.session import checkpointed, in_parallel, materialised, small_tabl
 N_CLUSTERS = 4
 _N_STARTS = 3
 _MONTHS = range(12)
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-9
 _MAX_STEPS = 500
 
+_log = logging.getLogger(__name__)
+
 
 def seasonal_factors(receivals: DataFrame) -> DataFrame:
     """Fit monthly weight as a ``level`` per material times a ``factor`` per calendar month, averaging 1.
@@ -103,25 +107,28 @@ def _balance(cells: np.ndarray, observed: np.ndarray) -> np.ndarray:
     """Factors under which each span's weight, spread over its cells, adds up to every month's observed weight.
 
     Proportional fitting always makes progress, but crawls when spans barely overlap. Each of its steps is
-    therefore followed by a Newton step on the log-factors, which is kept if it comes closer.
+    therefore followed by a short Newton step on the log-factors, which is kept unless the fit gets worse.
     """
     span_totals, month_totals = observed.sum(axis=1) / observed.sum(), observed.sum(axis=0) / observed.sum()
 
     def shares(factors: np.ndarray) -> np.ndarray:
         return cells * factors / (cells @ factors)[:, None]
 
-    def misfit(factors: np.ndarray) -> float:
-        return np.abs(span_totals @ shares(factors) / month_totals - 1).max()
+    def deviance(factors: np.ndarray) -> float:
+        return span_totals @ np.log(cells @ factors) - month_totals @ np.log(factors)
 
     factors = np.ones(cells.shape[1])
     for _ in range(_MAX_STEPS):
         factors = factors * month_totals / (span_totals @ shares(factors))
-        if misfit(factors) < _TOLERANCE:
-            break
         spread = shares(factors)
         fitted = span_totals @ spread
+        misfit = month_totals / fitted - 1
+        if np.abs(misfit).max() < _TOLERANCE:
+            return factors
         jacobian = np.eye(len(factors)) - (spread.T * span_totals) @ spread / fitted[:, None]
-        step = np.linalg.lstsq(jacobian, month_totals / fitted - 1, rcond=1e-14)[0]
-        step -= step.mean()
-        factors = min(factors, factors * np.exp(step / max(1.0, np.abs(step).max())), key=misfit)
+        step = np.linalg.solve(jacobian + _TOLERANCE * np.eye(len(factors)), misfit)
+        step /= max(1.0, np.ptp(step))
+        if deviance(factors * np.exp(step)) <= deviance(factors) + 1e-13:
+            factors = factors * np.exp(step)
+    _log.warning("The seasonal factors still miss a month's total by a relative %.1e", np.abs(misfit).max())
     return factors

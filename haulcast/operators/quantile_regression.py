@@ -20,6 +20,7 @@ from haulcast.operators.vectors import as_matrix, sum_over_tasks
 
 _STEP_LENGTHS = np.array([0.0, 0.003, 0.02, 0.1, 0.25, 0.5, 1.0, 2.0, 8.0])
 _SHRINK = 0.1
+_MIN_DAMPING = 1e-15
 _MAX_PASSES = 200
 _EXACT_FIT = 1e-13
 
@@ -53,7 +54,7 @@ def fit_quantile(
     ``examples`` is read many times and should be checkpointed. The result is never worse than ``start``.
     """
     check_quantile(q)
-    best, smoothing = start, start.mean_loss / 10
+    best, smoothing, damping = start, start.mean_loss / 10, 1.0
     points = start.coefficients[None, :]
     for _ in range(_MAX_PASSES):
         if best.mean_loss <= _EXACT_FIT * start.mean_loss:
@@ -61,18 +62,19 @@ def fit_quantile(
         trials = _evaluate(examples, q, points, (smoothing, smoothing * _SHRINK))
         best = min(best, *(current.fit for current, _ in trials), key=lambda fit: fit.mean_loss)
         current, sharper = min(trials, key=lambda pair: pair[0].smoothed_loss)
-        is_stalled = len(trials) > 1 and current is trials[0][0]
         step = _newton_step(current, non_negative)
         expected_gain = -current.gradient @ step
 
+        # If standing still was best, every step overshot. One huge example can do that, so try far shorter ones.
+        damping = damping * _STEP_LENGTHS[1] / _STEP_LENGTHS[-2] if len(trials) > 1 and current is trials[0][0] else 1.0
+        is_stuck = damping < _MIN_DAMPING
         # At the smoothed optimum the loss is within twice the smoothing of its minimum.
         if 2 * smoothing <= tolerance * best.mean_loss:
-            if is_stalled or expected_gain * current.n_examples <= smoothing / 2:
+            if is_stuck or expected_gain * current.n_examples <= smoothing / 4:
                 return best
-        elif is_stalled or expected_gain <= smoothing / 2:
-            smoothing *= _SHRINK
-            step = _newton_step(sharper, non_negative)
-        points = current.fit.coefficients + _STEP_LENGTHS[:, None] * step
+        elif is_stuck or expected_gain <= smoothing / 2:
+            smoothing, damping, step = smoothing * _SHRINK, 1.0, _newton_step(sharper, non_negative)
+        points = current.fit.coefficients + damping * _STEP_LENGTHS[:, None] * step
         if non_negative:
             points = np.maximum(points, 0.0)
     _log.warning("Quantile regression stopped after %d passes, before it could confirm its tolerance.", _MAX_PASSES)

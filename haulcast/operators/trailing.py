@@ -28,34 +28,35 @@ def trailing_sums(rows: DataFrame, key: str, time: str, value: str, days: Mappin
     if min(days.values()) < 1:
         raise ValueError("A trailing range must be at least one day long.")
     rows = materialised(rows)
+    full_days = materialised(_full_days(rows, key, time, value, days))
+    n_rows, busiest_day = full_days.selectExpr("nvl(sum(_n_rows), 0)", "nvl(max(_n_rows), 0)").first()
     shifts = sorted({0, *days.values()})
-    daily = materialised(_full_days(rows, key, time, value, days))
-    n_rows, busiest_day = daily.selectExpr("sum(_n_rows)", "max(_n_rows)").first()
+    sizes = GroupSizes(len(shifts) * n_rows, len(shifts) * busiest_day)
 
-    # An instant is listed on its own day, and again on each day on which it leaves a range.
+    # An instant is listed on its own day, and again at each time at which it leaves a range. What a
+    # range holds from before today is then whatever leaves it later in the day.
     events = (
         rows.groupBy(key, time)
         .agg(F.sum(value).alias("_value"))
         .withColumn("_shift", F.explode(F.lit(shifts)))
         .withColumn(time, F.col(time) + F.make_dt_interval("_shift"))
         .withColumn("_day", F.to_date(time))
+        .unionByName(full_days.drop("_n_rows"), allowMissingColumns=True)
     )
-    measures = {"_today": sum_of(F.expr("if(_shift = 0, _value, NULL)"))}
-    for name, length in days.items():
-        measures[f"_leaving_{name}"] = sum_of(F.expr(f"if(_shift = {length:d}, _value, NULL)"), Frame.AFTER)
-    sizes = GroupSizes(len(shifts) * (n_rows or 0), len(shifts) * (busiest_day or 0))
-    instants = accumulate(events, [key, "_day"], [time, F.expr("-_shift")], measures, sizes).where("_shift = 0")
-
-    sums = lookup(instants, daily, [key, "_day"]).select(
-        key,
-        time,
-        *[F.expr(f"nvl(_leaving_{name}, 0) + nvl(_full_{name}, 0) + nvl(_today, 0)").alias(name) for name in days],
+    leaving_later = {
+        name: sum_of(F.expr(f"if(_shift = {length:d}, _value, _full_{name})"), Frame.AFTER)
+        for name, length in days.items()
+    }
+    earlier = accumulate(events, [key, "_day"], [time, F.expr("-_shift")], leaving_later, sizes)
+    instants = earlier.where("_shift = 0").select(key, "_day", time, "_value", *days)
+    sums = accumulate(instants, [key, "_day"], [time], {"_today": sum_of("_value")}, sizes).select(
+        key, time, *[F.expr(f"nvl({name}, 0) + nvl(_today, 0) AS {name}") for name in days]
     )
     return lookup(rows, sums, [key, time])
 
 
 def _full_days(rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int]) -> DataFrame:
-    """Per key and day, the row count and the sums over the days that lie wholly inside each range."""
+    """Per key and day, the row count and the sums over the days wholly inside each range, timed at the day's end."""
     daily = rows.groupBy(key, F.to_date(time).alias("_day")).agg(
         F.sum(value).alias("_value"), F.count("*").alias("_n_rows")
     )
@@ -64,4 +65,4 @@ def _full_days(rows: DataFrame, key: str, time: str, value: str, days: Mapping[s
         f"_full_{name}": F.sum("_value").over(by_day.rangeBetween(1 - length, -1)) if length > 1 else F.lit(0.0)
         for name, length in days.items()
     }
-    return daily.withColumns(sums).drop("_value")
+    return daily.withColumns({**sums, time: F.date_add("_day", 1).cast("timestamp_ntz")}).drop("_value")

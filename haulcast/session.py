@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -64,9 +65,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the shuffle partitions, but on one machine no more than its cores."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+    """How many tasks to spread work over: on a cluster at least one per core, on one machine at most that."""
+    counts = (int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(counts) if is_local(spark) else max(counts)
 
 
 def is_local(spark: SparkSession) -> bool:

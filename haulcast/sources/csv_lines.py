@@ -15,8 +15,6 @@ from haulcast.functions.text import missing_to_null, split_fields, unquote
 from haulcast.operators.joins import lookup
 from haulcast.sources import files
 
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All ``*.csv`` files below ``folder``: ``file_name`` relative to it, ``row_no`` the line number.
@@ -49,7 +47,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def file_headers(lines: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per file: ``header_row``, and per column ``<column>_at``, its position from 1 or null."""
     first_lines = lines.groupBy(*file_keys).agg(F.expr("min(struct(row_no, csv_line)) AS _first"))
-    names = F.transform(split_fields(F.ltrim("_first.csv_line", F.lit(_BYTE_ORDER_MARK))), lambda name: unquote(name))
+    names = F.transform(split_fields("_first.csv_line"), lambda name: unquote(name))
     return first_lines.withColumn("_names", names).select(
         *file_keys,
         F.expr("_first.row_no AS header_row"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -13,6 +14,8 @@ from haulcast.session import in_parallel, small_table
 from haulcast.sources import csv_lines, csv_tables, files
 from haulcast.sources.schemas import ID_HEADER, OPTIONAL_DATASET_TABLES, REQUIRED_DATASET_TABLES, TABLES
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -111,4 +114,6 @@ def _with_declared_columns(table: DataFrame, name: str, path: str) -> DataFrame:
         for column, sql_type in spec.column_types.items()
         if column not in present
     }
+    if nulls := [column for column in added if column != "row_no"]:
+        _log.warning("Table %s at %s lacks %s; jobs will see nulls there", name, path, ", ".join(nulls))
     return table.withColumns(added) if added else table

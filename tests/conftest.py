@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from haulcast.operators.skew import MAX_GROUP_ROWS
 from haulcast.session import build_session, session_settings
 from tests.awkward import write_awkward_folder
-from tests.support import SCHEMAS, sample_folder, write_folder
+from tests.support import SCHEMAS, TINY_GROUP_ROWS, sample_folder, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         # Far from UTC, with summer time and a skipped day in 2011: no result may depend on it.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
@@ -58,5 +60,5 @@ def folder(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, {MAX_GROUP_ROWS: "3"}):
+    with session_settings(spark, {MAX_GROUP_ROWS: TINY_GROUP_ROWS}):
         yield

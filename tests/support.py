@@ -24,6 +24,9 @@ from haulcast.sources.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
 
+# With this limit, even the groups of a small table count as hot.
+TINY_GROUP_ROWS = "3"
+
 SCHEMAS = {name: spec.schema for name, spec in TABLES.items() if name != "sample_submission"} | {
     "receival_lines": "row_no bigint, file_name string, csv_line string",
     "upload_lines": "row_no bigint, submission_name string, file_name string, csv_line string",
@@ -121,9 +124,9 @@ def assert_same_rows(actual: Sequence, expected: Sequence) -> None:
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows."""
-    fetched = actual.toArrow()
+    fetched = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert fetched.column_names == expected.column_names
     for got, wanted in zip(fetched.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, got.name

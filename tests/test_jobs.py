@@ -1,20 +1,42 @@
 """Every job against the SQL that states its result, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from haulcast.cli import all_jobs
+from haulcast.operators.skew import MAX_GROUP_ROWS
 from haulcast.plans.sql import stated_jobs, statement
-from tests.support import assert_same_table, run_sql
+from tests.support import TINY_GROUP_ROWS, assert_same_table, run_sql
 
 JOBS = all_jobs()
 ROWS_WITHOUT_INPUT = {"key_integrity_audit": 6, "compare_baseline_forecasts": 2}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result for each selected test. Jobs this small barely use one core, so several run at once."""
+
+    def run(job, tables, folder):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(MAX_GROUP_ROWS, TINY_GROUP_ROWS)
+        return JOBS[job](session, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["job"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(job, tables): pool.submit(run, job, tables, request.getfixturevalue(tables)) for job, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", stated_jobs())
-def test_job_returns_what_its_sql_states(spark, folder, job):
-    assert_same_table(JOBS[job](spark, folder), run_sql(folder, statement(job)))
+def test_job_returns_what_its_sql_states(request, results, job, tables):
+    assert_same_table(results[job, tables].result(), run_sql(request.getfixturevalue(tables), statement(job)))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", sorted(set(JOBS) - {"load_dataset_folder"}))
-def test_job_copes_with_empty_tables(spark, empty, job):
-    assert len(JOBS[job](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(job, 0)
+def test_job_copes_with_empty_tables(results, job, tables):
+    assert len(results[job, tables].result()) == ROWS_WITHOUT_INPUT.get(job, 0)

@@ -248,6 +248,7 @@ def test_seasonal_factors_reproduce_both_margins(spark, folder):
     [
         pytest.param([(1, 1, 5.0), (1, 3, 7.0)], id="a month without weight"),
         pytest.param([(1, 1, 5.0), (1, 3, 7.0), (2, 2, 4.0)], id="a factor that tends to zero"),
+        pytest.param([(1, 1, 9e4), (1, 5, 2.0), (2, 2, 4.0), (2, 4, 7e3), (3, 3, 1.0)], id="a gap within a gap"),
         pytest.param([(1, 1, 5.0), (1, 2, 1.0), (2, 8, 4.0), (2, 9, 9.0)], id="seasons that never meet"),
         pytest.param([(1, 1, 1e6), (2, 2, 1e6), (3, 1, 1.0), (3, 2, 9.0)], id="seasons that barely meet"),
     ],

@@ -1,7 +1,9 @@
 """Streams that watch a folder, are stopped, and get their rows late and in any order."""
 
 import random
-from datetime import datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,9 +19,11 @@ STREAMED_TABLES = ("receivals", "transportation", "submissions")
 
 
 def deliver(inbox, name, table):
-    """Put a new file into a watched folder."""
-    (inbox / name).mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, inbox / name / f"{len(list((inbox / name).iterdir()))}.parquet")
+    """Let a complete new file appear in a watched folder."""
+    folder = inbox / name
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -62,6 +66,24 @@ def test_a_single_file_is_replayed_in_several_batches(spark, sample, tmp_path):
     assert len(list(tmp_path.glob("streams/*/checkpoint/commits/[0-9]"))) == 3
 
 
+def test_a_watching_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "receivals.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_weekly_material_totals, spark, str(tmp_path), watch_seconds=0.2)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        try:
+            for day in ("2014-01-12", "2014-01-06"):
+                deliver(tmp_path, "receivals.parquet", arrow_table("receivals", [{"rm_id": 1, "date_arrival": day}]))
+                # The first wait may be ended by a look at the folder that began before the file came.
+                stream.processAllAvailable()
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows_of(job.result(), "week_start", "n_deliveries") == [(date(2014, 1, 6), 2)]
+
+
 def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path):
     # The malformed time is made up for the test.
     inbox = write_files(tmp_path / "gate.csv", {"1.csv": "net_weight,date_arrival,rm_id,row_no\nNA,soon,3.0,1\n"})
