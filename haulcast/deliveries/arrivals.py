@@ -6,6 +6,7 @@ function here takes raw receivals or ones that already have ``arrival_utc``, suc
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from haulcast.functions.times import as_utc_datetime, instant_to_utc, parse_utc,
 
 Moment = str | date | datetime
 
+_log = logging.getLogger(__name__)
+
 
 def with_arrival(receivals: DataFrame, time_format: str | None = None) -> DataFrame:
     """Add ``arrival_utc``, null if ``date_arrival`` is missing or malformed, and make NaN weights null.
@@ -49,11 +52,14 @@ def malformed_times(receivals: DataFrame) -> DataFrame:
     return with_arrival(receivals).where(time_status() == "malformed").select("row_no", "date_arrival")
 
 
-def reject_malformed(malformed: DataFrame) -> None:
-    """Raise if :func:`malformed_times` found anything."""
+def report_malformed(malformed: DataFrame, *, strict: bool) -> None:
+    """Warn if :func:`malformed_times` found anything, or with ``strict`` raise."""
     count, first = malformed.selectExpr("count(*)", "min(struct(row_no, date_arrival))").first()
     if count:
-        raise InputError(f"Malformed arrival times: {count}, the first {first.date_arrival!r} in row {first.row_no}.")
+        finding = f"Malformed arrival times: {count}, the first {first.date_arrival!r} in row {first.row_no}."
+        if strict:
+            raise InputError(finding)
+        _log.warning(finding)
 
 
 def in_period(receivals: DataFrame, start: Moment | None = None, end: Moment | None = None) -> DataFrame:

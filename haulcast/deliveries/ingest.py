@@ -67,7 +67,8 @@ def ingest_new_files(lines: DataFrame, path: str) -> DataFrame:
     """Load the files that ``path`` has not seen yet, and return all records loaded so far.
 
     Each run publishes one folder with its records and the list of the files they came from. A file is
-    therefore either loaded and listed or neither, wherever a run stops.
+    therefore either loaded and listed or neither, wherever a run stops. Files are known by name, so they
+    must be complete when they appear.
     """
     spark = lines.sparkSession
     loads = files.visible_children(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import Frame, accumulate, sum_of
-from haulcast.operators.skew import GroupSizes
+from haulcast.operators.skew import GroupSizes, group_sizes
 from haulcast.session import materialised
 
 
@@ -27,39 +27,35 @@ def trailing_sums(rows: DataFrame, key: str, time: str, value: str, days: Mappin
     """
     if min(days.values()) < 1:
         raise ValueError("A trailing range must be at least one day long.")
-    rows = materialised(rows)
-    full_days = materialised(_full_days(rows, key, time, value, days))
-    n_rows, busiest_day = full_days.selectExpr("nvl(sum(_n_rows), 0)", "nvl(max(_n_rows), 0)").first()
+    instants = materialised(rows.groupBy(key, time).agg(F.sum(value).alias("_value")))
+    instants = instants.withColumn("_day", F.to_date(time))
     shifts = sorted({0, *days.values()})
-    sizes = GroupSizes(len(shifts) * n_rows, len(shifts) * busiest_day)
+    per_day = group_sizes(instants, [key, "_day"])
+    sizes = GroupSizes(len(shifts) * per_day.total, len(shifts) * per_day.largest)
 
     # An instant is listed on its own day, and again at each time at which it leaves a range. What a
     # range holds from before today is then whatever leaves it later in the day.
     events = (
-        rows.groupBy(key, time)
-        .agg(F.sum(value).alias("_value"))
-        .withColumn("_shift", F.explode(F.lit(shifts)))
+        instants.withColumn("_shift", F.explode(F.lit(shifts)))
         .withColumn(time, F.col(time) + F.make_dt_interval("_shift"))
         .withColumn("_day", F.to_date(time))
-        .unionByName(full_days.drop("_n_rows"), allowMissingColumns=True)
+        .unionByName(_full_days(instants, key, time, days), allowMissingColumns=True)
     )
     leaving_later = {
         name: sum_of(F.expr(f"if(_shift = {length:d}, _value, _full_{name})"), Frame.AFTER)
         for name, length in days.items()
     }
     earlier = accumulate(events, [key, "_day"], [time, F.expr("-_shift")], leaving_later, sizes)
-    instants = earlier.where("_shift = 0").select(key, "_day", time, "_value", *days)
-    sums = accumulate(instants, [key, "_day"], [time], {"_today": sum_of("_value")}, sizes).select(
+    arrivals = earlier.where("_shift = 0").select(key, "_day", time, "_value", *days)
+    sums = accumulate(arrivals, [key, "_day"], [time], {"_today": sum_of("_value")}, per_day).select(
         key, time, *[F.expr(f"nvl({name}, 0) + nvl(_today, 0) AS {name}") for name in days]
     )
     return lookup(rows, sums, [key, time])
 
 
-def _full_days(rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int]) -> DataFrame:
-    """Per key and day, the row count and the sums over the days wholly inside each range, timed at the day's end."""
-    daily = rows.groupBy(key, F.to_date(time).alias("_day")).agg(
-        F.sum(value).alias("_value"), F.count("*").alias("_n_rows")
-    )
+def _full_days(instants: DataFrame, key: str, time: str, days: Mapping[str, int]) -> DataFrame:
+    """Per key and day, the sums over the days that lie wholly inside each range, timed at the day's end."""
+    daily = instants.groupBy(key, "_day").agg(F.sum("_value").alias("_value"))
     by_day = Window.partitionBy(key).orderBy(F.unix_date("_day"))
     sums = {
         f"_full_{name}": F.sum("_value").over(by_day.rangeBetween(1 - length, -1)) if length > 1 else F.lit(0.0)

@@ -35,8 +35,7 @@ def top_materials_cumulative_weight(
     (receivals,) = read_tables(spark, data, "receivals")
     folder = output_folder(spark, output_dir)
     malformed = write_table(arrivals.malformed_times(receivals), f"{folder}/malformed_times")
-    if strict:
-        arrivals.reject_malformed(malformed)
+    arrivals.report_malformed(malformed, strict=strict)
     chart = cumulative.top_cumulative_weight(receivals, start, end, k)
     return write_table(chart.orderBy("rm_id", "seq"), f"{folder}/top_cumulative_weight")
 

@@ -10,6 +10,7 @@ from haulcast.evaluation import alignment, audits, comparison, diagnostics, scor
 from haulcast.functions.loss import SCORE_QUANTILE
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.sinks import output_folder, write_table
+from haulcast.sources.stored_table import StoredTable
 
 _SCORED = ("solution", "submissions")
 _SCORED_AND_MAPPED = (*_SCORED, "prediction_mapping")
@@ -39,7 +40,7 @@ def upload_schema_audit(spark: SparkSession, data: Source) -> DataFrame:
 
 def record_submission_scores(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Enter submissions and their notes in the stored log, and return it with ranks and the best score so far."""
-    log = score_log.log_table(spark, f"{output_folder(spark, output_dir)}/score_log")
+    log = StoredTable(spark, f"{output_folder(spark, output_dir)}/score_log")
     score_log.record(log, *read_tables(spark, data, *_SCORED), open_dataset(spark, data).optional("submission_notes"))
     return score_log.standings(log).drop("status")
 

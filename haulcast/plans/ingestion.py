@@ -42,7 +42,7 @@ def normalise_receivals(
     """
     (receivals,) = read_tables(spark, data, "receivals")
     if strict:
-        arrivals.reject_malformed(arrivals.malformed_times(receivals))
+        arrivals.report_malformed(arrivals.malformed_times(receivals), strict=True)
     stored = ingest.store_normalised(receivals, f"{output_folder(spark, output_dir)}/normalised_receivals.parquet")
     return stored.select("row_no", "rm_id", "arrival_utc", "arrival_month", "net_weight", "time_status")
 

@@ -34,7 +34,7 @@ from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN, VALIDATION_ORIGINS
 from haulcast.session import materialised
 from haulcast.sources import files
-from haulcast.sources.dataset import Source, open_dataset, read_tables
+from haulcast.sources.dataset import Dataset, Source, open_dataset, read_tables
 from haulcast.sources.sinks import checked_name, output_folder, write_submission, write_table
 
 
@@ -169,12 +169,17 @@ def _submit(forecast: DataFrame, mapping: DataFrame, data: Source, folder: str,
     forecast = materialised(forecast)
     scoring.validate(forecast, mapping)
     write_submission(forecast, f"{folder}/submissions", name)
+    _record(spark, folder, name, {"settings": settings, **_outcome(forecast, open_dataset(spark, data))})
+    return forecast
+
+
+def _outcome(forecast: DataFrame, dataset: Dataset) -> dict:
+    if not dataset.find("solution"):
+        return {"score": None, "reason": "There is no solution to score against."}
     try:
-        outcome = {"score": scoring.score(open_dataset(spark, data).optional("solution"), forecast, "id")}
+        return {"score": scoring.score(dataset.table("solution"), forecast, "id")}
     except ValidationError as error:
-        outcome = {"score": None, "reason": str(error)}
-    _record(spark, folder, name, {"settings": settings, **outcome})
-    return forecast
+        return {"score": None, "reason": str(error)}
 
 
 def _record(spark: SparkSession, folder: str, name: str, record: dict) -> None:

@@ -20,18 +20,18 @@ from haulcast.errors import InputError
 # The JVM only interprets larger methods, which Spark would generate for typing a wide CSV table.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# Jobs give the same results in any session. These settings only make them faster.
-RECOMMENDED_SETTINGS = {
+# Jobs give the same results in any session. These settings only make them faster or leaner.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+_RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     **COMPILABLE_CODE,
 }
 
@@ -43,9 +43,12 @@ Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("haulcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session that suits the jobs. ``settings`` override the library's own choices."""
+    builder = SparkSession.builder.appName("haulcast").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, default in _RUNTIME_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, default))
+    return spark
 
 
 @contextmanager

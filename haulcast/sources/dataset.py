@@ -55,7 +55,7 @@ class Dataset:
 
     def lines(self, name: str) -> DataFrame:
         """Raw CSV lines: the Parquet table ``name``, or else the files in its path or in the folder."""
-        path = self.path(name) if name in self.paths else self.find(name) or self.folder
+        path = self.path(name) if name in self.paths or self.folder is None else self.find(name) or self.folder
         return self.spark.read.parquet(path) if path.endswith(".parquet") else csv_lines.read_lines(self.spark, path)
 
     def _candidates(self, name: str) -> list[str]:

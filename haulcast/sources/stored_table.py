@@ -49,11 +49,11 @@ class StoredTable:
     within one ``feed``; under another name they start afresh.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column, feed: str = ""):
+    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None, feed: str = ""):
         self._spark = spark
         self._path = path
         self._feed = feed
-        self._shard = F.pmod(shard, F.lit(_MAX_SHARDS))
+        self._shard = F.lit(0) if shard is None else F.pmod(shard, F.lit(_MAX_SHARDS))
         names = files.visible_children(spark, f"{path}/commits")
         self._seen = _Commit(**files.read_json(spark, f"{path}/commits/{names[-1]}")) if names else _Commit()
 

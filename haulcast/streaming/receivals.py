@@ -9,6 +9,7 @@ from haulcast.deliveries.arrivals import Moment, daily_totals, deliveries, with_
 from haulcast.deliveries.cumulative import top_daily_curves
 from haulcast.deliveries.ingest import normalise
 from haulcast.deliveries.rankings import TOP_K
+from haulcast.functions.times import as_utc_datetime
 from haulcast.sources.stored_table import StoredTable, id_range
 from haulcast.streaming.runner import StreamRun
 
@@ -41,8 +42,9 @@ def keep_top_curves(receivals: DataFrame, run: StreamRun, start: Moment, end: Mo
 
     Daily totals are kept for all materials, so one that enters the top late shows its whole curve.
     """
+    run.require_unchanged("period", f"the period from {as_utc_datetime(start)} to {as_utc_datetime(end)}")
     days = StoredTable(run.spark, f"{run.folder}/days", F.year("arrival_day") * 12 + F.month("arrival_day"))
-    curves = StoredTable(run.spark, f"{run.folder}/curves", F.lit(0))
+    curves = StoredTable(run.spark, f"{run.folder}/curves")
 
     def apply(changed: DataFrame, position: int) -> None:
         days.upsert(changed, ["rm_id", "arrival_day"], position)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from haulcast.errors import InputError
 from haulcast.session import checkpointed, session_settings, small_table, task_count
 from haulcast.sources import csv_tables, files
 from haulcast.sources.dataset import Dataset, typed_table
@@ -65,6 +66,12 @@ class StreamRun:
             files.write_json(self.spark, path, decide(), replace=False)
         return files.read_json(self.spark, path)
 
+    def require_unchanged(self, name: str, value: str) -> None:
+        """Refuse to continue a stream that was started with another ``value``, whose results would mix in."""
+        first = self.decided_once(name, lambda: value)
+        if first != value:
+            raise InputError(f"The stream in {self.folder} was started with {first}, not {value}.")
+
     def append_to(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the stream to the Parquet table ``name``, exactly once, and return that table."""
         path = f"{self.folder}/{name}"
@@ -90,8 +97,10 @@ class StreamRun:
             apply(no_rows, -1)
 
     def _input_folder(self, dataset: Dataset, name: str, columns: Sequence[str] | None) -> str:
-        if files.is_folder(self.spark, dataset.path(name)):
-            return dataset.path(name)
+        path = dataset.path(name)
+        if files.is_folder(self.spark, path):
+            return path
+        self.require_unchanged(name, f"{name} of {files.mean_file_size(self.spark, path):.0f} bytes")
         replay = f"{self.folder}/replay/{name}"
         if not files.exists(self.spark, replay):
             table = dataset.table(name).select(*(columns or TABLES[name].column_types))

@@ -23,7 +23,7 @@ def track_scores(submissions: DataFrame, solution: DataFrame, run: StreamRun) ->
     actuals = materialised(targets(solution))
     n_targets = actuals.count()
     ledger = StoredTable(run.spark, f"{run.folder}/ledger", F.hash("submission_name"))
-    scores = StoredTable(run.spark, f"{run.folder}/scores", F.lit(0))
+    scores = StoredTable(run.spark, f"{run.folder}/scores")
 
     def apply(batch: DataFrame, position: int) -> None:
         ledger.append(batch, position)

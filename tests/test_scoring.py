@@ -11,6 +11,7 @@ from haulcast.evaluation import score_log, scoring
 from haulcast.plans import evaluation
 from haulcast.plans.sql import statement
 from haulcast.session import small_table
+from haulcast.sources.stored_table import StoredTable
 from tests.support import INF, NAN, assert_same_table, frame, pinball, rows_of, run_sql, write_files, write_folder
 
 BASE = [(1, 100.0), (2, 200.0), (3, 0.0)]
@@ -185,7 +186,7 @@ def test_a_folder_of_uploads_gets_verdicts_with_reasons(spark, tmp_path):
 
 
 def test_recording_again_replaces_one_entry_and_keeps_the_others(spark, tmp_path):
-    log, actuals = score_log.log_table(spark, str(tmp_path)), frame(spark, "solution", [{"id": 1, "weight": 100.0}])
+    log, actuals = StoredTable(spark, str(tmp_path)), frame(spark, "solution", [{"id": 1, "weight": 100.0}])
 
     def record(**predictions):
         rows = [{"submission_name": name, "id": 1, "predicted_weight": value} for name, value in predictions.items()]

@@ -148,7 +148,7 @@ def test_an_upsert_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), F.lit(0))
+    table = StoredTable(spark, str(tmp_path))
     table.append(keyed(spark, (1, "a")), position=1)
     with pytest.raises((Py4JJavaError, PySparkException), match="stopped"):
         table.append(spark.range(9).selectExpr("int(id) AS key", "if(id = 8, raise_error('stopped'), 'x') AS value"), 2)
@@ -156,7 +156,7 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_many_appends_are_compacted(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), F.lit(0))
+    table = StoredTable(spark, str(tmp_path))
     for key in range(18):
         table.append(keyed(spark, (key, "x")), key)
     assert rows_of(table.read(), "key") == [(key,) for key in range(18)]
@@ -165,6 +165,6 @@ def test_many_appends_are_compacted(spark, tmp_path):
 
 def test_batches_cover_extreme_row_numbers_exactly_once(spark, tmp_path):
     numbers = [(-(2**63),), (0,), (2**63 - 1,)]
-    table = StoredTable(spark, str(tmp_path), F.lit(0))
+    table = StoredTable(spark, str(tmp_path))
     batches = pending_batches(small_table(spark, numbers, "row_no bigint"), table, 3)
     assert [row for batch, _ in batches for row in rows_of(batch)] == numbers

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from haulcast import Dataset
+from haulcast import Dataset, InputError
 from haulcast.plans import streams
 from haulcast.plans.sql import statement
 from haulcast.sources import files
@@ -66,6 +66,14 @@ def test_a_single_file_is_replayed_in_several_batches(spark, sample, tmp_path):
     assert len(list(tmp_path.glob("streams/*/checkpoint/commits/[0-9]"))) == 3
 
 
+def test_a_stream_is_not_continued_with_another_file_or_period(spark, empty, sample, tmp_path):
+    streams.stream_top_materials_cumulative(spark, empty, str(tmp_path))
+    with pytest.raises(InputError, match="bytes"):
+        streams.stream_top_materials_cumulative(spark, sample, str(tmp_path))
+    with pytest.raises(InputError, match="period"):
+        streams.stream_top_materials_cumulative(spark, empty, str(tmp_path), start="2013-01-01")
+
+
 def test_a_watching_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "receivals.parquet").mkdir()
     with ThreadPoolExecutor(1) as pool:
