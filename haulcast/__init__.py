@@ -12,11 +12,13 @@ from haulcast.session import build_session
 from haulcast.sources.csv_tables import read_csv
 from haulcast.sources.dataset import Dataset
 from haulcast.sources.sinks import write_submission
+from haulcast.sources.stored_table import StoredTable
 
 __all__ = [
     "Dataset",
     "HaulcastError",
     "InputError",
+    "StoredTable",
     "ValidationError",
     "build_session",
     "mean_pinball_loss",

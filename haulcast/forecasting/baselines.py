@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from fractions import Fraction
 
 import numpy as np
@@ -11,12 +12,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import daily_totals
+from haulcast.deliveries.arrivals import daily_totals, in_period
 from haulcast.forecasting.periods import PERIOD_DAYS, START_KEY, with_period_sums, years_earlier
 from haulcast.functions.loss import SCORE_QUANTILE, check_quantile
 from haulcast.functions.numbers import is_finite_positive
+from haulcast.functions.times import utc_literal
 from haulcast.operators.joins import lookup
-from haulcast.orders.lines import last_version_per_step, with_next_step
+from haulcast.orders.fulfilment import supplier_delays
+from haulcast.orders.lines import LINE_KEY, current_lines, last_version_per_step, with_next_step
 from haulcast.session import materialised
 
 HISTORY_DAYS = 365
@@ -113,6 +116,31 @@ def order_book_forecast(mapping: DataFrame, purchase_orders: DataFrame, receival
     )
 
 
+def delay_aware_forecast(
+    mapping: DataFrame, purchase_orders: DataFrame, receivals: DataFrame, cutoff: date
+) -> DataFrame:
+    """What open orders still owe at ``cutoff``, expected on the day by which their supplier usually delivers.
+
+    That day is the due date plus the 80th percentile of the supplier's past delays, which is as cautious
+    as the score. A supplier without a record is taken to be on time.
+    """
+    known = purchase_orders.where(F.col("modified_at") < utc_literal(cutoff))
+    past = in_period(receivals, end=cutoff)
+    still_owed = (
+        current_lines(known, "rm_id", "supplier_id", "quantity", "delivery_date", "status")
+        .where(is_finite_positive("quantity"))
+        .where("status = 'open'")
+        .join(past.groupBy(*LINE_KEY).agg(F.sum("net_weight").alias("received")), LINE_KEY, "left")
+        .withColumn("owed", F.expr("greatest(0, least(quantity, quantity - received))"))
+    )
+    expected = (
+        lookup(still_owed, supplier_delays(known, past), ["supplier_id"])
+        .groupBy("rm_id", F.expr("date_add(delivery_date, nvl(delay_p80, 0)) AS expected_day"))
+        .agg(F.sum("owed").alias("predicted_weight"))
+    )
+    return with_period_sums(mapping, expected, "expected_day", ["predicted_weight"]).select("id", "predicted_weight")
+
+
 def _days_before_start(mapping: DataFrame, receivals: DataFrame) -> DataFrame:
     """For each material and forecast start, the earlier daily totals and how many ``days_before`` they lie."""
     return (

@@ -1,19 +1,45 @@
-"""Sums over the periods of a prediction mapping."""
+"""Prediction mappings, and sums over their periods."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.deliveries.arrivals import deliveries
 from haulcast.operators.joins import lookup
+from haulcast.operators.ordered import accumulate, position
 
 START_KEY = ["rm_id", "forecast_start_date"]
 PERIOD_KEY = [*START_KEY, "forecast_end_date"]
 PERIOD_DAYS = "(datediff(forecast_end_date, forecast_start_date) + 1)"
 
 
+def forecast_cutoff(mapping: DataFrame) -> date | None:
+    """The earliest start of a forecast period. Forecasts may use only what was known before it."""
+    return mapping.agg(F.min("forecast_start_date")).first()[0]
+
+
+def new_mapping(receivals: DataFrame, start: date, lengths: Sequence[int], active_days: int) -> DataFrame:
+    """A mapping with a period of each length from ``start``, for all materials delivered in the days before.
+
+    Ids count from 1 by material and then by length, so the same materials always get the same ids.
+    """
+    lengths = sorted(set(lengths))
+    if not lengths or lengths[0] < 1:
+        raise ValueError("There must be at least one period, and each must be at least one day long.")
+    active = deliveries(receivals, start - timedelta(days=active_days), start).select("rm_id").distinct()
+    numbered = accumulate(active.withColumn("start", F.lit(start)), ["start"], ["rm_id"], {"number": position()})
+    return numbered.select("*", F.posexplode(F.lit(lengths)).alias("length_no", "days")).selectExpr(
+        f"(number - 1) * {len(lengths)} + length_no + 1 AS id",
+        "rm_id",
+        "start AS forecast_start_date",
+        "date_add(start, days - 1) AS forecast_end_date",
+    )
+
+
 def years_earlier(mapping: DataFrame, years: Column) -> DataFrame:
     """The mapping with its periods moved back by calendar years; February 29 becomes February 28."""
     return mapping.withColumns({bound: F.add_months(bound, years * -12) for bound in PERIOD_KEY[1:]})

@@ -32,11 +32,6 @@ _MAX_DAYS_IDLE = 730
 _MAX_PLAUSIBLE_KG = 1e15
 
 
-def forecast_cutoff(mapping: DataFrame) -> date | None:
-    """The earliest start of a forecast period. Models may use only what was known before it."""
-    return mapping.agg(F.min("forecast_start_date")).first()[0]
-
-
 def material_series(
     daily: DataFrame, purchase_orders: DataFrame, cutoff: date, wanted: DataFrame | None = None
 ) -> DataFrame:

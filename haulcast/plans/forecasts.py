@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.forecasting import backtests, baselines, ensembles, features
+from haulcast.forecasting import backtests, baselines, ensembles, features, periods
 from haulcast.operators.origins import Origins
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN
 from haulcast.session import materialised, small_table
@@ -18,6 +18,20 @@ from haulcast.sources.dataset import Source, read_table, read_tables
 from haulcast.sources.sinks import output_folder, write_csv_per_group, write_submission, write_table
 
 
+def build_prediction_mapping(
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    *,
+    start: date = HISTORY_END,
+    lengths: Sequence[int] = (30, 60, 90, 120, 150),
+    active_days: int = 730,
+) -> DataFrame:
+    """Write the forecast ids for a new season: one per recently delivered material and length of period."""
+    mapping = periods.new_mapping(*read_tables(spark, data, "receivals"), start, lengths, active_days)
+    return write_table(mapping, f"{output_folder(spark, output_dir)}/new_prediction_mapping.parquet")
+
+
 def export_zero_submission(
     spark: SparkSession,
     data: Source,
@@ -49,6 +63,15 @@ def order_book_submission(
     return _submit(baselines.order_book_forecast(*tables), output_dir, name)
 
 
+def delay_aware_submission(
+    spark: SparkSession, data: Source, output_dir: str | None = None, *, name: str = "delay_aware"
+) -> DataFrame:
+    """Forecast each id from what open orders still owe, shifted by how late their suppliers usually are."""
+    mapping, purchase_orders, receivals = read_tables(spark, data, "prediction_mapping", "purchase_orders", "receivals")
+    cutoff = periods.forecast_cutoff(mapping) or HISTORY_END
+    return _submit(baselines.delay_aware_forecast(mapping, purchase_orders, receivals, cutoff), output_dir, name)
+
+
 def intermittent_demand_submission(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, name: str = "intermittent_demand"
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from haulcast.deliveries.arrivals import daily_totals
 from haulcast.errors import ValidationError
 from haulcast.evaluation import scoring
+from haulcast.forecasting.periods import forecast_cutoff
 from haulcast.models import (
     boosted_trees,
     linear_quantile,
@@ -28,7 +29,7 @@ from haulcast.models import (
 )
 from haulcast.models.boosted_trees import TreeSettings
 from haulcast.models.sequence import SequenceSettings
-from haulcast.models.series import forecast_cutoff, material_series, per_id
+from haulcast.models.series import material_series, per_id
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN, VALIDATION_ORIGINS

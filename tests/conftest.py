@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,14 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session")
+def only_mapping(tmp_path_factory: pytest.TempPathFactory, awkward: str) -> str:
+    """Ids to forecast, but nothing to forecast them from."""
+    mapping = pq.read_table(f"{awkward}/prediction_mapping.parquet").to_pylist()
+    tables = {name: [] for name in SCHEMAS} | {"prediction_mapping": mapping}
+    return write_folder(tmp_path_factory.mktemp("only_mapping"), **tables)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request: pytest.FixtureRequest) -> str:
     """The sample tables as they are, and the awkward ones with every sizeable group treated as hot."""

@@ -7,7 +7,7 @@ import pytest
 from haulcast.cli import all_jobs
 from haulcast.operators.skew import MAX_GROUP_ROWS
 from haulcast.plans.sql import stated_jobs, statement
-from tests.support import TINY_GROUP_ROWS, assert_same_table, run_sql
+from tests.support import TINY_GROUP_ROWS, assert_same_table, query, rows_of, run_sql
 
 JOBS = all_jobs()
 ROWS_WITHOUT_INPUT = {"key_integrity_audit": 6, "compare_baseline_forecasts": 2}
@@ -40,3 +40,10 @@ def test_job_returns_what_its_sql_states(request, results, job, tables):
 @pytest.mark.parametrize("job", sorted(set(JOBS) - {"load_dataset_folder"}))
 def test_job_copes_with_empty_tables(results, job, tables):
     assert len(results[job, tables].result()) == ROWS_WITHOUT_INPUT.get(job, 0)
+
+
+@pytest.mark.parametrize("tables", ["only_mapping"])
+@pytest.mark.parametrize("job", [name for name in JOBS if name.endswith("_submission")])
+def test_without_history_every_id_is_forecast_as_zero(results, only_mapping, job, tables):
+    zeros = query(only_mapping, "SELECT id, 0 FROM prediction_mapping ORDER BY id")
+    assert rows_of(results[job, tables].result(), "id", "predicted_weight") == zeros
