@@ -15,7 +15,8 @@ def enrich(
     receivals: DataFrame, purchase_orders: DataFrame, materials: DataFrame, transportation: DataFrame
 ) -> DataFrame:
     """Exactly one row per receival. Each other table is first cut to one row per key; no match gives nulls."""
-    wide = lookup(with_arrival(receivals), current_lines(purchase_orders, "quantity", "delivery_date"), LINE_KEY)
+    wide = with_arrival(receivals).select("row_no", "rm_id", "ticket_no", *LINE_KEY, "arrival_utc", "net_weight")
+    wide = lookup(wide, current_lines(purchase_orders, "quantity", "delivery_date"), LINE_KEY)
     wide = lookup(wide, latest_transporters(transportation), ["ticket_no"])
     wide = lookup(wide, current_materials(materials), ["rm_id"])
     return wide.selectExpr(

@@ -32,6 +32,7 @@ _N_INPUTS = 8
 _N_AMOUNTS = 3
 _MOST_TRUST = 1.25
 _SERIES_PER_TASK = 4000
+_MIN_SERIES_PER_EPOCH = 10_000
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.99
 
@@ -82,7 +83,7 @@ def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: s
     for epoch in range(n_finished, len(paths)):
         if n_examples:
             # A short history is read several times, so that an epoch still has enough updates.
-            n_passes = math.ceil(_SERIES_PER_TASK / max(n_examples, settings.batch_size))
+            n_passes = math.ceil(_MIN_SERIES_PER_EPOCH / max(n_examples, settings.batch_size))
             summed = sum_over_tasks(examples, partial(_improve, weights, settings, epoch, n_passes))
             weights = summed[1:] / summed[0]
         save_record(spark, paths[epoch], recipe, weights=weights.tolist())

@@ -65,7 +65,7 @@ def material_series(
 def for_training(examples: DataFrame, order: list[Column | str], rows_per_task: int) -> tuple[DataFrame, int]:
     """The examples, checkpointed in a layout that does not depend on how the input was split, and their number."""
     n_examples = examples.count()
-    n_tasks = min(n_examples // rows_per_task + 1, examples.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(n_examples // rows_per_task + 2, examples.sparkSession.sparkContext.defaultParallelism)
     return checkpointed(examples.repartition(n_tasks, "origin", "rm_id").sortWithinPartitions(*order)), n_examples
 
 

@@ -9,7 +9,8 @@ timed AS (
                - to_minutes(coalesce(try_cast(t.sign || t.hh AS INT) * 60 + try_cast(t.sign || t.mm AS INT), 0))
                AS arrival_utc,
            arrival_utc::DATE AS arrival_day,
-           CASE WHEN arrival_utc IS NOT NULL THEN 'ok' WHEN lacks_time THEN 'missing' ELSE 'malformed' END AS time_status
+           CASE WHEN arrival_utc IS NOT NULL THEN 'ok' WHEN lacks_time THEN 'missing' ELSE 'malformed' END
+               AS time_status
     FROM (
         SELECT *, coalesce(date_arrival, '') IN (FROM missing_tokens) AS lacks_time,
                regexp_extract(date_arrival,
@@ -46,22 +47,26 @@ versions AS (
 ),
 order_lines AS (
     SELECT * FROM versions
-    QUALIFY row_number() OVER (PARTITION BY purchase_order_id, item_no ORDER BY modified_at DESC NULLS LAST, row_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY purchase_order_id, item_no ORDER BY modified_at DESC NULLS LAST,
+        row_no DESC) = 1
 ),
 lines_at_month_starts AS (
     SELECT * FROM month_starts JOIN versions ON modified_at < origin
-    QUALIFY row_number() OVER (PARTITION BY origin, purchase_order_id, item_no ORDER BY modified_at DESC, row_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY origin, purchase_order_id, item_no ORDER BY modified_at DESC,
+        row_no DESC) = 1
 ),
 current_materials AS (
     SELECT * FROM materials QUALIFY row_number() OVER (PARTITION BY rm_id ORDER BY row_no DESC) = 1
 ),
 weighings AS (
     SELECT ticket_no, transporter_name, vehicle_no, weighed_at, if(isnan(gross_weight), NULL, gross_weight) AS gross,
-           if(isnan(tare_weight), NULL, tare_weight) AS tare, if(isnan(packaging_weight), NULL, packaging_weight) AS packaging,
+           if(isnan(tare_weight), NULL, tare_weight) AS tare,
+           if(isnan(packaging_weight), NULL, packaging_weight) AS packaging,
            if(isnan(gross - tare - coalesce(packaging, 0)), NULL, gross - tare - coalesce(packaging, 0)) AS scale_weight
     FROM transportation
 ),
-predictions AS (SELECT * REPLACE (if(isnan(predicted_weight), NULL, predicted_weight) AS predicted_weight) FROM submissions),
+predictions AS (SELECT * REPLACE (if(isnan(predicted_weight), NULL, predicted_weight) AS predicted_weight)
+    FROM submissions),
 actuals AS (SELECT id, count(*) AS n_actuals, max(if(isnan(weight), NULL, weight)) AS weight FROM solution GROUP BY id),
 -- Every submission against every solution id.
 aligned AS (
@@ -80,7 +85,8 @@ missing_previews AS (
 targets AS (SELECT id, weight FROM actuals WHERE id IS NOT NULL AND n_actuals = 1 AND isfinite(weight) AND weight >= 0),
 votes AS (
     SELECT * FROM predictions
-    QUALIFY count(*) OVER (PARTITION BY submission_name, id) = 1 AND isfinite(predicted_weight) AND predicted_weight >= 0
+    QUALIFY count(*) OVER (PARTITION BY submission_name, id) = 1 AND isfinite(predicted_weight)
+        AND predicted_weight >= 0
 ),
 pairs AS (
     SELECT *, weight - predicted_weight AS d, greatest(0.2 * d, -0.8 * d) AS loss FROM votes JOIN targets USING (id)
@@ -99,13 +105,16 @@ uploaded_fields AS (
 ),
 uploaded_files AS (
     SELECT submission_name, file_name,
-           min(place) FILTER (text = 'ID') AS id_place, min(place) FILTER (text = 'predicted_weight') AS prediction_place,
+           min(place) FILTER (text = 'ID') AS id_place,
+           min(place) FILTER (text = 'predicted_weight') AS prediction_place,
            id_place IS NOT NULL AS has_id, prediction_place IS NOT NULL AS has_prediction
     FROM uploaded_fields WHERE is_header GROUP BY submission_name, file_name
 ),
 uploaded_records AS (
-    SELECT *, CASE WHEN regexp_full_match(id_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *') THEN try_cast(id_text AS DECIMAL(38, 18)) END AS id_number,
-           NOT regexp_full_match(coalesce(prediction, '0'), ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *') AS is_non_numeric,
+    SELECT *, CASE WHEN regexp_full_match(id_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *')
+               THEN try_cast(id_text AS DECIMAL(38, 18)) END AS id_number,
+           NOT regexp_full_match(coalesce(prediction, '0'),
+               ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *') AS is_non_numeric,
            lower(coalesce(prediction, '')) IN ('true', 'false') AS is_boolean
     FROM (
         SELECT submission_name, file_name, row_no,

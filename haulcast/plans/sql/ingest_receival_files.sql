@@ -17,14 +17,17 @@ records AS (
                    '^(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
                        || '(?: ?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d)))?)?$',
                    ['day', 'clock', 'sign', 'hh', 'mm']) AS t,
-           CASE WHEN regexp_full_match(id_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *') THEN try_cast(id_text AS DECIMAL(38, 18)) END AS id_number
+           CASE WHEN regexp_full_match(id_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *')
+               THEN try_cast(id_text AS DECIMAL(38, 18)) END AS id_number
     FROM receival_lines LEFT JOIN named USING (row_no)
     WHERE csv_line <> '' AND row_no NOT IN (SELECT row_no FROM headers)
 )
 SELECT row_no, file_name, CASE WHEN id_number % 1 = 0 THEN try_cast(id_number AS BIGINT) END AS rm_id,
        CASE WHEN t.day >= '0001' THEN try_cast(trim(t.day || ' ' || t.clock) AS TIMESTAMP) END
-           - to_minutes(coalesce(try_cast(t.sign || t.hh AS INT) * 60 + try_cast(t.sign || t.mm AS INT), 0)) AS arrival_utc,
-       CASE WHEN regexp_full_match(weight_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *') THEN try_cast(weight_text AS DOUBLE) END AS net_weight,
+           - to_minutes(coalesce(try_cast(t.sign || t.hh AS INT) * 60 + try_cast(t.sign || t.mm AS INT), 0))
+               AS arrival_utc,
+       CASE WHEN regexp_full_match(weight_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *')
+           THEN try_cast(weight_text AS DOUBLE) END AS net_weight,
        CASE WHEN id_text IS NOT NULL AND rm_id IS NULL THEN 'bad_rm_id'
             WHEN time_text IS NOT NULL AND arrival_utc IS NULL THEN 'bad_date_arrival'
             WHEN weight_text IS NOT NULL AND net_weight IS NULL THEN 'bad_net_weight'

@@ -1,5 +1,6 @@
 WITH remainders AS (
-    SELECT origin, l.rm_id, delivery_date, quantity - coalesce(sum(net_weight) FILTER (arrival_utc < origin), 0) AS remainder
+    SELECT origin, l.rm_id, delivery_date,
+           quantity - coalesce(sum(net_weight) FILTER (arrival_utc < origin), 0) AS remainder
     FROM lines_at_month_starts l LEFT JOIN timed USING (purchase_order_id, item_no)
     WHERE l.rm_id IS NOT NULL AND isfinite(quantity) AND status = 'open'
     GROUP BY origin, purchase_order_id, item_no, l.rm_id, delivery_date, quantity

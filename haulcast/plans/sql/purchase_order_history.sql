@@ -9,7 +9,8 @@ changes AS (
         OR rm_id IS DISTINCT FROM lag(rm_id) OVER line OR quantity IS DISTINCT FROM lag(quantity) OVER line
         OR delivery_date IS DISTINCT FROM lag(delivery_date) OVER line OR status IS DISTINCT FROM lag(status) OVER line
 )
-SELECT purchase_order_id, item_no, (row_number() OVER by_time)::INT AS version_no, rm_id, quantity, delivery_date, status,
+SELECT purchase_order_id, item_no, (row_number() OVER by_time)::INT AS version_no, rm_id, quantity, delivery_date,
+       status,
        modified_at AS valid_from, lead(modified_at) OVER by_time AS valid_to
 FROM changes
 WINDOW by_time AS (PARTITION BY purchase_order_id, item_no ORDER BY modified_at)

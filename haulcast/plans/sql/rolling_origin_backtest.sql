@@ -9,7 +9,8 @@ WITH windows AS (
 )
 SELECT origin, h AS horizon_days, method, count(*) AS n_materials, avg(greatest(0.2 * d, -0.8 * d)) AS score
 FROM (
-    SELECT *, unnest(['zero', 'prior_year', 'recent_rate']) AS method, actual - unnest([0, prior_year, recent_rate]) AS d
+    SELECT *, unnest(['zero', 'prior_year', 'recent_rate']) AS method,
+           actual - unnest([0, prior_year, recent_rate]) AS d
     FROM windows
 )
 GROUP BY origin, h, method

@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT submission_name, avg(greatest(0.2 * (weight - predicted_weight), -0.8 * (weight - predicted_weight))) AS mean_loss,
+    SELECT submission_name, avg(greatest(0.2 * (weight - predicted_weight), -0.8 * (weight - predicted_weight)))
+               AS mean_loss,
            CASE WHEN bool_or(n_actuals > 1 OR n_predictions > 1) THEN 'duplicate_id'
                 WHEN bool_or(n_actuals > 0 AND predicted_weight IS NULL) THEN 'missing_prediction'
                 WHEN bool_or(weight < 0 OR predicted_weight < 0) THEN 'negative_value'

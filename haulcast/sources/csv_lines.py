@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulcast.errors import InputError
 from haulcast.functions.text import missing_to_null, split_fields, unquote
 from haulcast.operators.joins import lookup
 from haulcast.sources import files
@@ -22,6 +23,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel blocks. A first pass counts the lines of each block, which gives
     line numbers without sorting or shuffling the lines.
     """
+    if not files.is_folder(spark, folder):
+        raise InputError(f"{folder} is not a folder of CSV files.")
     prefix_length = len(files.qualified(spark, folder).rstrip("/")) + 1
     text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").text(folder)
     lines = text.selectExpr(

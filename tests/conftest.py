@@ -71,3 +71,16 @@ def folder(request: pytest.FixtureRequest) -> str:
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, {MAX_GROUP_ROWS: TINY_GROUP_ROWS}):
         yield
+
+
+@pytest.fixture
+def cluster_sized_joins(spark: SparkSession) -> Iterator[None]:
+    """Make Spark treat kilobytes as it would treat gigabytes: no side is small, and skew counts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, settings):
+        yield

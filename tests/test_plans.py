@@ -6,6 +6,7 @@ import re
 import pytest
 
 from haulcast.cli import all_jobs
+from haulcast.deliveries.enrichment import enrich
 from haulcast.plans import deliveries
 from haulcast.session import session_settings
 from tests.support import executed_plan
@@ -14,9 +15,8 @@ REPORTS = {name: job for name, job in all_jobs().items() if "output_dir" not in
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_cross_join_and_no_row_by_row_python(spark, sample, name, capsys):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        REPORTS[name](spark, sample).explain()
+def test_reports_need_no_cross_join_and_no_row_by_row_python(spark, sample, cluster_sized_joins, name, capsys):
+    REPORTS[name](spark, sample).explain()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
@@ -26,3 +26,18 @@ def test_a_period_reaches_the_scan_and_times_are_parsed_once(spark, sample):
     assert "GreaterThanOrEqual(date_arrival,2013-12-31), LessThan(date_arrival,2014-06-02)" in plan
     assert "ReadSchema: struct<rm_id:bigint,date_arrival:string,net_weight:double>" in plan
     assert plan.count("RLIKE") == 1
+
+
+def test_enrichment_splits_a_hot_material_ticket_and_order_line(spark, cluster_sized_joins):
+    def every_table(key):
+        return spark.range(0, 60_000, 1, 8).selectExpr(
+            "xxhash64(id) AS row_no",
+            *[f"{key} AS {name}" for name in ("rm_id", "ticket_no", "purchase_order_id", "item_no")],
+            *[f"sqrt(id) AS {name}" for name in ("net_weight", "quantity")],
+            *[f"'x' AS {name}" for name in ("status", "alloy", "format_type", "transporter_name")],
+            *[f"TIMESTAMP_NTZ '2014-01-01' AS {name}" for name in ("date_arrival", "modified_at", "weighed_at")],
+            "DATE '2014-01-01' AS delivery_date",
+        )
+
+    wide = enrich(every_table("if(id % 2 = 0, 0, id)"), every_table("id"), every_table("id"), every_table("id"))
+    assert executed_plan(wide.selectExpr("max(hash(*))")).count("skew=true") == 3
