@@ -21,7 +21,7 @@ from haulcast.models.series import for_training, step_increments
 from haulcast.models.tabular import horizon_rows
 from haulcast.sources import files
 
-_ROWS_PER_TASK = 20_000
+_ROWS_PER_TASK = 50_000
 _BINS_PER_UNIT = 40
 _LARGEST_RATIO = 3
 
@@ -114,7 +114,15 @@ def _calibrate(scored: DataFrame) -> tuple[float, float]:
         shortfall = outcome - np.maximum(line[0] + line[1] * output, 0)
         return weight @ (shortfall * (SCORE_QUANTILE - (shortfall < 0)))
 
-    thresholds, heights = np.linspace(0, 0.9, 37), np.linspace(0, 2, 81)
-    lines = ((-start * top / (1 - start), top / (1 - start)) for start in thresholds for top in heights)
-    intercept, slope = min(lines, key=loss)
-    return float(intercept), float(slope)
+    def best_line_from(threshold: float) -> tuple[float, float]:
+        # Given where the line leaves zero, its best slope is a weighted quantile of the cells' own slopes.
+        above = output > threshold
+        run = output[above] - threshold
+        slopes = outcome[above] / run
+        order = np.argsort(slopes)
+        mass = np.cumsum((weight[above] * run)[order])
+        slope = float(slopes[order][np.searchsorted(mass, SCORE_QUANTILE * mass[-1])])
+        return -threshold * slope, slope
+
+    thresholds = np.arange(round(output.max() * _BINS_PER_UNIT)) / _BINS_PER_UNIT
+    return min([(0.0, 0.0), *map(best_line_from, thresholds.tolist())], key=loss)

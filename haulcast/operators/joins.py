@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from haulcast.session import task_count
 
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_TASK = 4
+_MAX_BLOCKS = 4096
 
 
 def lookup(
@@ -35,7 +36,7 @@ def checklist(owners: DataFrame, items: DataFrame, item_key: str) -> DataFrame:
     Items are hashed into blocks and each owner is sent to every block, so the work spreads evenly
     and neither side has to fit in memory.
     """
-    n_blocks = _BLOCKS_PER_PARTITION * task_count(items.sparkSession)
+    n_blocks = min(_BLOCKS_PER_TASK * task_count(items.sparkSession), _MAX_BLOCKS)
     blocked_items = items.selectExpr("*", f"pmod(hash(`{item_key}`), {n_blocks}) AS _block")
     owners_by_block = owners.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _block")
     return blocked_items.join(owners_by_block, "_block").drop("_block")

@@ -20,7 +20,7 @@ from haulcast.operators.joins import lookup
 from haulcast.operators.skew import GroupSizes, group_sizes, max_group_rows
 from haulcast.session import materialised, task_count
 
-_CHUNKS_PER_PARTITION = 16
+_CHUNKS_PER_TASK = 16
 _MAX_CUTS = 2**17 - 1
 
 
@@ -130,7 +130,7 @@ def _with_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     Cuts are the rows whose hash says so. That depends on the data alone, so a task that is run again
     puts every row in the same chunk.
     """
-    n_cuts = min(_CHUNKS_PER_PARTITION * task_count(rows.sparkSession), _MAX_CUTS // 2)
+    n_cuts = min(_CHUNKS_PER_TASK * task_count(rows.sparkSession), _MAX_CUTS // 2)
     most_cuts = 2 * n_cuts - 1
     placed = rows.withColumn("_place", F.struct(*[column.alias(f"_{i}") for i, column in enumerate(order)]))
     row_hash = F.xxhash64(*keys, "_place")
@@ -143,8 +143,12 @@ def _with_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
     searched = lookup(placed, F.broadcast(cuts), keys, nulls_match=True).withColumn("_chunk", F.lit(0))
+    # A binary search, unrolled into one projection per bit.
     for bit in reversed(range(most_cuts.bit_length())):
         probe = f"_chunk + {2**bit}"
         step = F.expr(f"if(try_element_at(_cuts, {probe}) <= _place, {probe}, _chunk)")
         searched = searched.withColumn("_chunk", step)
-    return searched.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts", "_place")
+    # The optimiser traces a join key back through projections, which here would triple it at every step.
+    # It stops at a generator.
+    found = searched.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts", "_place")
+    return found.withColumn("_chunk", F.explode(F.array("_chunk")))
