@@ -1,16 +1,11 @@
 """Every two submissions compared on the ids that both predict.
 
-A self-join would shuffle a row for every id and pair of submissions. Instead each task lays its ids
-out as a matrix of residuals, reduces that to one row of moments per pair, and only those are merged.
+The pairs are made from each id's array of predictions and aggregated in the same task, so that only
+one row per task and pair of submissions is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,92 +14,24 @@ from haulcast.evaluation.alignment import pairs
 # One loss has to be lower than the other by more than this to count as better.
 _MARGIN = 0.000001
 
-_PAIR = ["name_a", "name_b"]
-# Each moment, and how it merges across sets of ids.
-_MOMENTS = {
-    "n": "sum",
-    "cross": "sum",
-    **{
-        f"{moment}_{side}": merge
-        for side in "ab"
-        for moment, merge in {
-            "loss": "sum", "wins": "sum", "total": "sum", "spread": "sum", "lowest": "min", "highest": "max",
-        }.items()
-    },
-}
-_MOMENT_SCHEMA = ", ".join([*(f"{name} string" for name in _PAIR), *(f"`{name}` double" for name in _MOMENTS)])
-
 
 def compare_submissions(solution: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per pair of submissions: both scores, who wins how often, and the correlation of their residuals."""
-    by_id = pairs(solution, submissions).groupBy("id").agg(
-        F.expr("collect_list(struct(submission_name, residual, loss)) AS entries")
-    )
-    merged = (
-        by_id.select("entries")
-        .mapInArrow(_task_moments, _MOMENT_SCHEMA)
-        .groupBy(*_PAIR)
-        .applyInPandas(_merge, _MOMENT_SCHEMA)
-    )
-    correlation = "try_divide(`cross`, sqrt(spread_a) * sqrt(spread_b))"
-    return merged.selectExpr(
-        *_PAIR,
-        "bigint(n) AS n_shared",
-        "loss_a / n AS score_a",
-        "loss_b / n AS score_b",
-        "bigint(wins_a) AS n_a_better",
-        "bigint(wins_b) AS n_b_better",
-        f"if(lowest_a < highest_a AND lowest_b < highest_b, {correlation}, NULL) AS residual_correlation",
-    )
-
-
-def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    moments = None
-    for batch in batches:
-        found = pd.DataFrame(_batch_moments(batch.column("entries")))
-        if not found.empty:
-            moments = _merge(pd.concat([moments, found], ignore_index=True))
-    if moments is not None:
-        yield pa.RecordBatch.from_pandas(moments, preserve_index=False)
-
-
-def _batch_moments(entries: pa.ListArray) -> Iterator[dict]:
-    submission, residual, loss = entries.flatten().flatten()
-    encoded = submission.dictionary_encode()
-    names = encoded.dictionary.to_pylist()
-    cells = (encoded.indices.to_numpy(), entries.value_parent_indices().to_numpy())
-    residuals, losses = np.full((2, len(names), len(entries)), np.nan)
-    residuals[cells], losses[cells] = residual.to_numpy(), loss.to_numpy()
-    present = ~np.isnan(residuals)
-    for a, name_a in enumerate(names):
-        for b, name_b in enumerate(names):
-            if name_a < name_b and (shared := present[a] & present[b]).any():
-                moments = _pair_moments(residuals[[a, b]][:, shared], losses[[a, b]][:, shared])
-                yield {"name_a": name_a, "name_b": name_b, **moments}
-
-
-def _pair_moments(residuals: np.ndarray, losses: np.ndarray) -> dict[str, float]:
-    centred = residuals - residuals.mean(axis=1, keepdims=True)
-    moments = {"n": residuals.shape[1], "cross": centred[0] @ centred[1]}
-    for own, side in enumerate("ab"):
-        moments |= {
-            f"loss_{side}": losses[own].sum(),
-            f"wins_{side}": np.count_nonzero(losses[1 - own] - losses[own] > _MARGIN),
-            f"total_{side}": residuals[own].sum(),
-            f"spread_{side}": centred[own] @ centred[own],
-            f"lowest_{side}": residuals[own].min(),
-            f"highest_{side}": residuals[own].max(),
-        }
-    return {name: float(value) for name, value in moments.items()}
-
-
-def _merge(parts: pd.DataFrame) -> pd.DataFrame:
-    """Combine the moments of disjoint sets of ids, re-centring each on the common mean."""
-    whole = parts.groupby(_PAIR)[["n", "total_a", "total_b"]].transform("sum")
-    shift_a, shift_b = (parts[total] / parts["n"] - whole[total] / whole["n"] for total in ("total_a", "total_b"))
-    recentred = parts.assign(
-        spread_a=parts["spread_a"] + parts["n"] * shift_a**2,
-        spread_b=parts["spread_b"] + parts["n"] * shift_b**2,
-        cross=parts["cross"] + parts["n"] * shift_a * shift_b,
+    both_vary = "min(a.residual) < max(a.residual) AND min(b.residual) < max(b.residual)"
+    correlation = "try_divide(covar_pop(a.residual, b.residual), stddev_pop(a.residual) * stddev_pop(b.residual))"
+    return (
+        pairs(solution, submissions)
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(struct(submission_name, residual, loss))) AS entries"))
+        .select("entries", F.posexplode("entries").alias("place", "a"))
+        .select("a", F.expr("explode(slice(entries, place + 2, size(entries))) AS b"))
+        .groupBy(F.expr("a.submission_name AS name_a"), F.expr("b.submission_name AS name_b"))
+        .agg(
+            F.expr("count(*) AS n_shared"),
+            F.expr("avg(a.loss) AS score_a"),
+            F.expr("avg(b.loss) AS score_b"),
+            F.expr(f"count_if(b.loss - a.loss > {_MARGIN}) AS n_a_better"),
+            F.expr(f"count_if(a.loss - b.loss > {_MARGIN}) AS n_b_better"),
+            F.expr(f"if({both_vary}, {correlation}, NULL) AS residual_correlation"),
+        )
     )
-    return recentred.groupby(_PAIR, as_index=False).agg(_MOMENTS)
