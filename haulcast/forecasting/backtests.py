@@ -11,7 +11,7 @@ from haulcast.deliveries.arrivals import daily_totals
 from haulcast.evaluation.alignment import targets
 from haulcast.forecasting.baselines import prior_year_forecast
 from haulcast.forecasting.features import weights_around
-from haulcast.forecasting.periods import with_period_sums, years_earlier
+from haulcast.forecasting.periods import daily_totals_within, with_period_sums, years_earlier
 from haulcast.functions.loss import pinball_loss
 from haulcast.operators.origins import Origins
 
@@ -24,7 +24,8 @@ def past_solutions(mapping: DataFrame, receivals: DataFrame, years_back: Sequenc
     """The solution that the mapping would have had in each of the earlier years."""
     each_year = mapping.withColumn("years_back", F.explode(F.lit(list(years_back))))
     periods = years_earlier(each_year, F.col("years_back"))
-    return with_period_sums(periods, daily_totals(receivals), "arrival_day", ["n_deliveries", "day_weight"]).selectExpr(
+    daily = daily_totals_within(periods, receivals)
+    return with_period_sums(periods, daily, "arrival_day", ["n_deliveries", "day_weight"]).selectExpr(
         "id",
         "years_back",
         "forecast_start_date AS period_start",

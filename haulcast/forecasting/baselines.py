@@ -12,8 +12,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import daily_totals, in_period
-from haulcast.forecasting.periods import PERIOD_DAYS, START_KEY, with_period_sums, years_earlier
+from haulcast.deliveries.arrivals import in_period
+from haulcast.forecasting.periods import PERIOD_DAYS, START_KEY, daily_totals_within, with_period_sums, years_earlier
 from haulcast.functions.loss import SCORE_QUANTILE, check_quantile
 from haulcast.functions.numbers import is_finite_positive
 from haulcast.functions.times import utc_literal
@@ -36,7 +36,7 @@ def constant_forecast(mapping: DataFrame, value: float = 0.0, id_column: str = "
 def prior_year_forecast(mapping: DataFrame, receivals: DataFrame) -> DataFrame:
     """What the material delivered in the same period of the year before."""
     last_year = years_earlier(mapping, F.lit(1))
-    delivered = with_period_sums(last_year, daily_totals(receivals), "arrival_day", ["day_weight"])
+    delivered = with_period_sums(last_year, daily_totals_within(last_year, receivals), "arrival_day", ["day_weight"])
     return delivered.selectExpr("id", "greatest(day_weight, 0) AS predicted_weight")
 
 
@@ -50,8 +50,7 @@ def historical_quantile_forecast(mapping: DataFrame, receivals: DataFrame, q: fl
         return pa.array(_quantile_of_runs(history, run_days.to_numpy(), share))
 
     histories = (
-        _days_before_start(mapping, receivals)
-        .where(f"days_before <= {HISTORY_DAYS}")
+        days_before_start(mapping, receivals, HISTORY_DAYS)
         .groupBy(*START_KEY)
         .agg(F.expr("collect_list(struct(days_before, day_weight)) AS history"))
     )
@@ -70,7 +69,7 @@ def intermittent_demand_forecast(mapping: DataFrame, receivals: DataFrame, smoot
 
     intervals = "transform(slice(days, 2, size(days)), (day, i) -> days[i].days_before - day.days_before)"
     levels = (
-        _days_before_start(mapping, receivals)
+        days_before_start(mapping, receivals)
         .where("day_weight > 0 AND NOT isnan(day_weight)")
         .groupBy(*START_KEY)
         .agg(F.expr("sort_array(collect_list(struct(days_before, day_weight)), false) AS days"))
@@ -102,7 +101,7 @@ def order_book_forecast(mapping: DataFrame, purchase_orders: DataFrame, receival
         .groupBy(*START_KEY, "delivery_date")
         .agg(F.expr("sum(quantity) AS due_weight"), F.expr("sum(if(status = 'open', quantity, 0)) AS open_weight"))
     )
-    delivered = _days_before_start(mapping, receivals).where(f"days_before <= {HISTORY_DAYS}")
+    delivered = days_before_start(mapping, receivals, HISTORY_DAYS)
     fill_rates = (
         book.where("delivery_date < forecast_start_date")
         .unionByName(delivered, allowMissingColumns=True)
@@ -122,7 +121,8 @@ def delay_aware_forecast(
     """What open orders still owe at ``cutoff``, expected on the day by which their supplier usually delivers.
 
     That day is the due date plus the 80th percentile of the supplier's past delays, which is as cautious
-    as the score. A supplier without a record is taken to be on time.
+    as the score. A supplier without a record is taken to be on time. An order that was expected before a
+    period starts adds nothing to it: it is overdue even by that measure, and may never come.
     """
     known = purchase_orders.where(F.col("modified_at") < utc_literal(cutoff))
     past = in_period(receivals, end=cutoff)
@@ -141,13 +141,17 @@ def delay_aware_forecast(
     return with_period_sums(mapping, expected, "expected_day", ["predicted_weight"]).select("id", "predicted_weight")
 
 
-def _days_before_start(mapping: DataFrame, receivals: DataFrame) -> DataFrame:
-    """For each material and forecast start, the earlier daily totals and how many ``days_before`` they lie."""
+def days_before_start(mapping: DataFrame, receivals: DataFrame, n_days: int = (date.max - date.min).days) -> DataFrame:
+    """For each material and forecast start, the daily totals of ``n_days`` and how many ``days_before`` they lie."""
+    before = mapping.selectExpr(
+        f"date_sub(forecast_start_date, {n_days}) AS forecast_start_date",
+        "date_sub(forecast_start_date, 1) AS forecast_end_date",
+    )
     return (
-        daily_totals(receivals)
+        daily_totals_within(before, receivals)
         .join(mapping.select(*START_KEY).distinct(), "rm_id")
         .selectExpr(*START_KEY, "datediff(forecast_start_date, arrival_day) AS days_before", "day_weight")
-        .where("days_before > 0")
+        .where(f"days_before BETWEEN 1 AND {n_days}")
     )
 
 

@@ -19,7 +19,7 @@ from haulcast.operators.quantile_regression import QuantileFit, fit_quantile
 from haulcast.session import checkpointed, materialised
 
 # Submissions are the dimensions of a blend, whose Hessian has to fit in memory.
-_MAX_MEMBERS = 1000
+_MAX_BLEND_MEMBERS = 1000
 _RELATIVE_TIE = 1e-9
 
 
@@ -94,10 +94,8 @@ def complete_members(solution: DataFrame, submissions: DataFrame) -> Members:
         .agg(F.count("*").alias("n_pairs"), F.avg("loss").alias("score"))
         .where(F.col("n_pairs") == targets(solution).selectExpr("count(*)").scalar())
         .orderBy("submission_name")
-        .take(_MAX_MEMBERS + 1)
+        .collect()
     )
-    if len(complete) > _MAX_MEMBERS:
-        raise InputError(f"More than {_MAX_MEMBERS} submissions are complete; choose the ones to combine.")
     names = [row.submission_name for row in complete]
     table = (
         scored.where(F.col("submission_name").isin(names))
@@ -109,6 +107,8 @@ def complete_members(solution: DataFrame, submissions: DataFrame) -> Members:
 
 def fit_blend(members: Members) -> QuantileFit:
     """The non-negative weights with the lowest pinball loss, starting from the best single member."""
+    if len(members.names) > _MAX_BLEND_MEMBERS:
+        raise InputError(f"More than {_MAX_BLEND_MEMBERS} submissions are complete; choose some, or select greedily.")
     best = int(np.argmin(members.scores))
     start = QuantileFit(np.eye(len(members.names))[best], members.scores[best])
     return fit_quantile(members.table.drop("id"), SCORE_QUANTILE, start, non_negative=True, tolerance=0.005)

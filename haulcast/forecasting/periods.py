@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import deliveries
+from haulcast.deliveries.arrivals import daily_totals, deliveries
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import accumulate, position
 
@@ -16,6 +16,8 @@ START_KEY = ["rm_id", "forecast_start_date"]
 PERIOD_KEY = [*START_KEY, "forecast_end_date"]
 PERIOD_DAYS = "(datediff(forecast_end_date, forecast_start_date) + 1)"
 
+_STRETCH_BITS = 6
+
 
 def forecast_cutoff(mapping: DataFrame) -> date | None:
     """The earliest start of a forecast period. Forecasts may use only what was known before it."""
@@ -45,16 +47,28 @@ def years_earlier(mapping: DataFrame, years: Column) -> DataFrame:
     return mapping.withColumns({bound: F.add_months(bound, years * -12) for bound in PERIOD_KEY[1:]})
 
 
+def daily_totals_within(mapping: DataFrame, receivals: DataFrame) -> DataFrame:
+    """The daily totals from the earliest start to the latest end of the periods. Both bounds reach the scan."""
+    start, end = mapping.selectExpr(
+        f"greatest(min(forecast_start_date), DATE '{date.min}')",
+        f"greatest(max(forecast_end_date), DATE '{date.min}')",
+    ).first()
+    return daily_totals(receivals, start, end + timedelta(days=1) if end < date.max else None)
+
+
 def with_period_sums(mapping: DataFrame, daily: DataFrame, day: str, values: Sequence[str]) -> DataFrame:
     """Add to each mapping row the sums of ``values`` over the days of its period, zero if there are none.
 
     ``daily`` has one row per ``day`` and ``rm_id``, or per ``forecast_start_date`` too if what is known
-    of a day depends on it. Each distinct period is summed once, however many ids share it.
+    of a day depends on it. Each distinct period is summed once, however many ids share it, and
+    meets only the days in the stretches of the calendar that it touches.
     """
+    first, last, own = (F.shiftright(F.unix_date(bound), _STRETCH_BITS) for bound in (*PERIOD_KEY[1:], day))
     sums = (
         mapping.select(*PERIOD_KEY)
         .distinct()
-        .join(daily, [key for key in START_KEY if key in daily.columns])
+        .withColumn("stretch", F.explode(F.sequence(first, F.greatest(first, last))))
+        .join(daily.withColumn("stretch", own), ["stretch", *(key for key in START_KEY if key in daily.columns)])
         .where(f"{day} BETWEEN forecast_start_date AND forecast_end_date")
         .groupBy(*PERIOD_KEY)
         .agg(*[F.sum(value).alias(value) for value in values])

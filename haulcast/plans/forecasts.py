@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.forecasting import backtests, baselines, ensembles, features, periods
+from haulcast.forecasting import backtests, baselines, ensembles, features, periods, selection
 from haulcast.operators.origins import Origins
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN
 from haulcast.session import materialised, small_table
@@ -80,6 +80,14 @@ def intermittent_demand_submission(
     return _submit(baselines.intermittent_demand_forecast(*tables), output_dir, name)
 
 
+def best_method_submission(
+    spark: SparkSession, data: Source, output_dir: str | None = None, *, name: str = "best_method"
+) -> DataFrame:
+    """Forecast each id by zero, the prior year or the recent rate, whichever did best in its material's backtests."""
+    tables = read_tables(spark, data, "prediction_mapping", "receivals")
+    return _submit(selection.best_method_forecast(*tables), output_dir, name)
+
+
 def median_ensemble_submission(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, name: str = "median_ensemble"
 ) -> DataFrame:
