@@ -18,14 +18,16 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.deliveries.arrivals import Moment
-from haulcast.errors import HaulcastError
+from haulcast.deliveries.ingest import load_exports
+from haulcast.errors import HaulcastError, ValidationError
+from haulcast.evaluation import score_log
 from haulcast.evaluation.scoring import score
 from haulcast.functions.times import as_utc_datetime
 from haulcast.plans import deliveries, evaluation, forecasts, ingestion, models, orders, streams
 from haulcast.session import build_session
 from haulcast.sources import files
 from haulcast.sources.csv_tables import read_csv
-from haulcast.sources.dataset import Dataset
+from haulcast.sources.dataset import Dataset, read_table
 from haulcast.sources.schemas import ID_HEADER
 from haulcast.sources.sinks import write_table
 
@@ -74,6 +76,19 @@ def _score_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(score(solution, submission, arguments.id_column))
 
 
+def _log_submission(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    log, solution = score_log.open_log(spark, arguments.output), read_table(spark, arguments.solution, "solution")
+    for verdict in score_log.record_files(log, solution, arguments.submission, arguments.name, arguments.note).collect():
+        if verdict.status != "ok":
+            raise ValidationError(verdict.status, verdict.reason)
+        print(verdict.score)
+
+
+def _load_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    path = f"{arguments.output}/normalised_receivals.parquet"
+    load_exports(spark, arguments.export, path, strict=arguments.strict).groupBy("export_no", "time_status").count().show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulcast", description="Delivery analytics and forecast evaluation.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -84,6 +99,20 @@ def _parser() -> argparse.ArgumentParser:
     scorer.add_argument("--id-column", default=ID_HEADER, help="default: %(default)s")
     scorer.set_defaults(run=_score_files)
 
+    logger = commands.add_parser("log", help="Score one submission and enter it in the score log, even if rejected.")
+    logger.add_argument("solution", help="CSV or Parquet path with the id column and weight")
+    logger.add_argument("submission", help="a CSV file, or a folder of them")
+    logger.add_argument("--name", required=True, help="such as sub_2015-01-23_trees, which gives day and model family")
+    logger.add_argument("--note", help="what was tried")
+    logger.add_argument("--output", required=True, metavar="FOLDER", help="the folder that holds the log")
+    logger.set_defaults(run=_log_submission)
+
+    loader = commands.add_parser("load_exports", help="Load receival CSV exports that each have their own time layout.")
+    loader.add_argument("--export", nargs=2, action="append", required=True, metavar=("PATH", "PATTERN"))
+    loader.add_argument("--strict", action="store_true", help="fail on a malformed time")
+    loader.add_argument("--output", required=True, metavar="FOLDER", help="where to store the normalised table")
+    loader.set_defaults(run=_load_exports)
+
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         _add_job_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
@@ -118,4 +147,5 @@ def _reader(hint: Any) -> dict[str, Any]:
         return {"nargs": "+", **_reader(*get_args(hint))}
     if dataclasses.is_dataclass(hint):
         return {"type": lambda text: hint(**json.loads(text)), "metavar": "JSON"}
-    return {"type": {date: date.fromisoformat, Moment: as_utc_datetime, float | None: float}.get(hint, hint)}
+    readers = {date: date.fromisoformat, Moment: as_utc_datetime, float | None: float, str | None: str}
+    return {"type": readers.get(hint, hint)}

@@ -20,6 +20,9 @@ from haulcast.functions.times import as_utc_datetime, instant_to_utc, parse_utc,
 
 Moment = str | date | datetime
 
+# What the functions here read. The last two are those of the normalised table.
+DELIVERY_INPUT = ("row_no", "rm_id", "date_arrival", "net_weight", "arrival_utc", "arrival_month")
+
 _log = logging.getLogger(__name__)
 
 

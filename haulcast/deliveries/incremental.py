@@ -10,11 +10,13 @@ from haulcast.session import materialised
 from haulcast.sources.stored_table import StoredTable, id_range
 
 _BOOKING = ("rm_id", "arrival_utc", "net_weight")
+# A booking goes by its ticket, or by its row if it has none.
+_BOOKING_KEY = ["booking_no", "ticket_no"]
 
 
 def ticket_table(spark: SparkSession, path: str, feed: str = "") -> StoredTable:
     """The table with the current booking of every weighbridge ticket."""
-    return StoredTable(spark, path, id_range(F.coalesce("ticket_no", "row_no")), feed)
+    return StoredTable(spark, path, id_range("booking_no"), feed)
 
 
 def upsert_tickets(table: StoredTable, receivals: DataFrame, position: int | None = None) -> None:
@@ -22,13 +24,15 @@ def upsert_tickets(table: StoredTable, receivals: DataFrame, position: int | Non
 
     Neither the order of batches nor applying one twice changes the outcome.
     """
-    bookings = with_arrival(receivals).selectExpr("row_no", "ticket_no", *_BOOKING, "row_no AS first_row_no")
-    table.merge(bookings, _one_row_per_ticket, position)
+    bookings = with_arrival(receivals).selectExpr(
+        "row_no", "ticket_no", *_BOOKING, "row_no AS first_row_no", "nvl(ticket_no, row_no) AS booking_no"
+    )
+    table.merge(materialised(bookings), _BOOKING_KEY, _one_row_per_ticket, position)
 
 
 def _one_row_per_ticket(bookings: DataFrame) -> DataFrame:
     return (
-        bookings.groupBy("ticket_no", F.expr("if(ticket_no IS NULL, row_no, 0)"))
+        bookings.groupBy(*_BOOKING_KEY)
         .agg(
             F.max("row_no").alias("row_no"),
             *[F.max_by(name, "row_no").alias(name) for name in _BOOKING],
@@ -38,22 +42,22 @@ def _one_row_per_ticket(bookings: DataFrame) -> DataFrame:
     )
 
 
-def daily_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table of daily and year-to-date weights per material. A batch rewrites only the years it touches."""
-    return StoredTable(spark, path, F.year("arrival_day"))
+def daily_table(spark: SparkSession, path: str, feed: str = "") -> StoredTable:
+    """The table of daily and year-to-date weights per material."""
+    return StoredTable(spark, path, F.col("year"), feed)
 
 
 def add_to_daily_table(table: StoredTable, receivals: DataFrame, position: int | None) -> None:
-    """Add a batch of receivals to the stored days. ``position`` keeps it from being counted twice."""
-    changes = daily_totals(receivals).selectExpr("*", "double(NULL) AS year_to_date_weight")
-    table.merge(materialised(changes), _with_year_to_date, position)
+    """Add a batch of receivals to the stored days of its materials and years. ``position`` makes it count once."""
+    changes = daily_totals(receivals).selectExpr("*", "double(NULL) AS year_to_date_weight", "year(arrival_day) AS year")
+    table.merge(materialised(changes), ["rm_id", "arrival_day"], _with_year_to_date, position, ["rm_id", "year"])
 
 
 def _with_year_to_date(days: DataFrame) -> DataFrame:
-    year_so_far = Window.partitionBy("rm_id", F.year("arrival_day")).orderBy("arrival_day")
+    year_so_far = Window.partitionBy("rm_id", "year").orderBy("arrival_day")
     return (
         days.repartition("rm_id")
-        .groupBy("rm_id", "arrival_day")
+        .groupBy("rm_id", "arrival_day", "year")
         .agg(F.sum("n_deliveries").alias("n_deliveries"), F.sum("day_weight").alias("day_weight"))
         .withColumn("year_to_date_weight", F.sum("day_weight").over(year_so_far))
     )

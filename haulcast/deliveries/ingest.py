@@ -7,15 +7,25 @@ both or in neither.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import time_status, with_arrival
+from haulcast.deliveries.arrivals import malformed_times, report_malformed, time_status, with_arrival
 from haulcast.functions.text import parse_number, parse_whole_number
 from haulcast.functions.times import parse_utc
+from haulcast.operators.joins import lookup
+from haulcast.session import in_parallel
 from haulcast.sources import csv_lines, files
+from haulcast.sources.csv_tables import PARSERS, read_text_columns
+from haulcast.sources.dataset import typed_table
+from haulcast.sources.schemas import TABLES
 from haulcast.sources.sinks import write_table
 
+_RECEIVAL_TYPES = TABLES["receivals"].column_types
 # CSV column -> typed column and its parser, in the order in which faults are reported.
 _FILE_COLUMNS = {
     "rm_id": ("rm_id", parse_whole_number),
@@ -38,11 +48,54 @@ def normalise(receivals: DataFrame) -> DataFrame:
     )
 
 
-def store_normalised(receivals: DataFrame, path: str) -> DataFrame:
-    """Publish normalised receivals month by month. Jobs that are given this table skip other months."""
+def store_normalised(receivals: DataFrame, path: str, *, strict: bool = False) -> DataFrame:
+    """Publish normalised receivals month by month. Jobs that are given this table skip other months.
+
+    With ``strict``, a malformed time fails the job before anything is written.
+    """
+    if strict:
+        report_malformed(malformed_times(receivals), strict=True)
     return write_table(normalise(receivals), path, ["destination", "arrival_month"])
 
 
+def load_exports(
+    spark: SparkSession, exports: Sequence[tuple[str, str | None]], path: str, *, strict: bool = False
+) -> DataFrame:
+    """Store CSV exports as one normalised table, numbered from 0 in ``export_no``.
+
+    Each export is given by its path and the Spark datetime pattern of its times, or None for ISO style.
+    """
+
+    def read(number: int) -> DataFrame:
+        source, time_format = exports[number]
+        receivals = typed_table(read_text_columns(spark, source, "row_no"), "receivals", source)
+        return with_arrival(receivals.select(*_RECEIVAL_TYPES), time_format).withColumn("export_no", F.lit(number))
+
+    tables = in_parallel(spark, read, range(len(exports)))
+    return store_normalised(reduce(DataFrame.unionByName, tables), path, strict=strict)
+
+
+def gate_receivals(lines: DataFrame, first_number: int) -> DataFrame:
+    """The records of raw gate files as receivals with all declared columns, each file read by its own header.
+
+    An unreadable value becomes null, and its record keeps its ``raw_line``. So do all records of a file that
+    lacks a required column. Records without a ``row_no`` are numbered by their line, on from ``first_number``.
+    """
+    headers = csv_lines.file_headers(lines, ["file_name"], list(_RECEIVAL_TYPES))
+    is_complete = F.expr(" AND ".join(f"{name}_at IS NOT NULL" for name in _FILE_COLUMNS))
+    earlier_files = Window.partitionBy(F.lit(0)).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    per_file = headers.join(lines.groupBy("file_name").count(), "file_name").select(
+        "file_name", is_complete.alias("is_complete"), F.zeroifnull(F.sum("count").over(earlier_files)).alias("before")
+    )
+    text = csv_lines.records(lines.withColumn("line_no", F.col("row_no")), headers, ["file_name"], list(_RECEIVAL_TYPES))
+    typed = {name: PARSERS.get(sql_type, F.col)(name) for name, sql_type in _RECEIVAL_TYPES.items()}
+    is_readable = reduce(and_, (F.isnull(name) | value.isNotNull() for name, value in typed.items()), F.col("is_complete"))
+    typed["row_no"] = F.coalesce(typed["row_no"], first_number + F.col("before") + F.col("line_no"))
+    return lookup(text, per_file, ["file_name"]).select(
+        *(value.alias(name) for name, value in typed.items()), F.when(~is_readable, F.col("csv_line")).alias("raw_line")
+    )
+
+
 def parse_receival_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One typed row per record of raw gate files, or only of the files in ``headers``.
 

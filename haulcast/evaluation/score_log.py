@@ -2,27 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulcast.evaluation.scoring import verdicts
+from haulcast.evaluation.uploads import upload_verdicts
+from haulcast.session import materialised, small_table
+from haulcast.sources.csv_lines import read_lines
 from haulcast.sources.stored_table import StoredTable
 
 # Scores that differ by no more than this share a rank.
 _TIE = 0.000001
+_KEY = ["submission_name"]
+_NOTES = ("submitted_at", "model_family", "notes")
+_OUTCOME = ("status", "is_upload", "score")
+_DATED_NAME = r"(?s)^sub_((?!0000)\d{4}-\d\d-\d\d)_(.+)"
+
+
+def open_log(spark: SparkSession, output_folder: str) -> StoredTable:
+    """The log that all jobs with this output folder share."""
+    return StoredTable(spark, f"{output_folder}/score_log")
 
 
 def record(log: StoredTable, solution: DataFrame, submissions: DataFrame, notes: DataFrame) -> None:
-    """Validate and score ``submissions``, and store them with their ``notes`` in place of earlier entries."""
-    scores = verdicts(solution, submissions).select("submission_name", "status", "score")
-    described = notes.select("submission_name", "submitted_at", "model_family", "notes")
-    log.upsert(described.join(scores, "submission_name", "full"), ["submission_name"])
+    """Validate and score ``submissions``, and store their outcomes and the ``notes`` in place of earlier ones.
+
+    A name that has only notes here keeps its stored outcome, and one without notes keeps its stored notes.
+    """
+    scored = verdicts(solution, submissions).withColumn("is_upload", F.lit(False))
+    given = notes.select(*_KEY, F.struct(*_NOTES).alias("described")).join(
+        scored.select(*_KEY, F.struct(*_OUTCOME).alias("outcome")), _KEY, "full"
+    )
+    if log.exists():
+        given = given.join(log.read(), _KEY, "left").withColumns(
+            {"described": F.coalesce("described", F.struct(*_NOTES)), "outcome": F.coalesce("outcome", F.struct(*_OUTCOME))}
+        )
+    log.upsert(given.select(*_KEY, "described.*", "outcome.*"), _KEY)
+
+
+def record_uploads(log: StoredTable, solution: DataFrame, lines: DataFrame, note: Column) -> DataFrame:
+    """Enter the submissions in these raw CSV lines, rejected ones too, and return their verdicts with reasons."""
+    judged = materialised(upload_verdicts(lines, solution))
+    _enter(log, judged.withColumns({"notes": note, "is_upload": F.lit(True)}))
+    return judged
+
+
+def record_files(log: StoredTable, solution: DataFrame, path: str, name: str, note: str | None) -> DataFrame:
+    """:func:`record_uploads` for one submission, given as a CSV file or a folder of them."""
+    lines = read_lines(solution.sparkSession, path).withColumn("submission_name", F.lit(name))
+    return record_uploads(log, solution, lines, F.lit(note).cast("string"))
+
+
+def record_score(log: StoredTable, spark: SparkSession, name: str, note: str, status: str, score: float | None) -> None:
+    """Enter a submission that has been judged already."""
+    schema = "submission_name string, notes string, status string, is_upload boolean, score double"
+    _enter(log, small_table(spark, [(name, note, status, False, score)], schema))
 
 
 def standings(log: StoredTable) -> DataFrame:
     """The log with each entry's ``score_rank`` and the best score reached by the time it was submitted."""
-    not_clearly_better = f"ORDER BY score RANGE BETWEEN {_TIE} PRECEDING AND UNBOUNDED FOLLOWING"
+    not_clearly_better = f"ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {_TIE} FOLLOWING"
     return log.read().selectExpr(
         "*",
         f"nvl2(score, int(1 + count(score) OVER () - count(score) OVER ({not_clearly_better})), NULL) AS score_rank",
         "nvl2(submitted_at, min(score) OVER (ORDER BY submitted_at NULLS LAST), NULL) AS best_so_far",
     )
+
+
+def _enter(log: StoredTable, entries: DataFrame) -> None:
+    """Replace whole entries. A name like ``sub_2015-01-23_trees`` gives the day and the model family."""
+    day = F.regexp_extract("submission_name", _DATED_NAME, 1).try_cast("timestamp_ntz")
+    family = F.when(day.isNotNull(), F.regexp_extract("submission_name", _DATED_NAME, 2))
+    described = entries.withColumns({"submitted_at": day, "model_family": family})
+    log.upsert(described.select(*_KEY, *_NOTES, *_OUTCOME), _KEY)

@@ -99,4 +99,5 @@ def upsert_orders(
     The quarantine is written first: if the run stops in between, the batch is applied again.
     """
     quarantine.upsert(purchase_orders.where(f"NOT ({HAS_LINE_KEY})"), ["row_no"], batch_position)
-    table.merge(versions(purchase_orders, *_STORED), lambda rows: current_lines(rows, *_STORED), batch_position)
+    changes = versions(purchase_orders, *_STORED)
+    table.merge(changes, LINE_KEY, lambda rows: current_lines(rows, *_STORED), batch_position)

@@ -26,13 +26,17 @@ def top_materials_cumulative_weight(
     end: Moment = SEASON_END,
     k: int = TOP_K,
     strict: bool = False,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Chart data: the running delivered weight of the heaviest materials of a period.
 
     Writes ``top_cumulative_weight``, ordered by material and time, and lists the rows that had to be
     left out for an unreadable time in ``malformed_times``. With ``strict``, any such row fails the job.
+    ``time_format`` is a Spark datetime pattern, for times that are not in ISO style.
     """
-    (receivals,) = read_tables(spark, data, "receivals")
+    receivals = open_dataset(spark, data).for_rereading("receivals", arrivals.DELIVERY_INPUT)
+    if time_format:
+        receivals = arrivals.with_arrival(receivals, time_format)
     folder = output_folder(spark, output_dir)
     malformed = write_table(arrivals.malformed_times(receivals), f"{folder}/malformed_times")
     arrivals.report_malformed(malformed, strict=strict)

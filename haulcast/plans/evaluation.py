@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulcast.evaluation import alignment, audits, comparison, diagnostics, score_log, scoring, uploads
 from haulcast.functions.loss import SCORE_QUANTILE
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.sinks import output_folder, write_table
-from haulcast.sources.stored_table import StoredTable
 
 _SCORED = ("solution", "submissions")
 _SCORED_AND_MAPPED = (*_SCORED, "prediction_mapping")
@@ -40,9 +40,26 @@ def upload_schema_audit(spark: SparkSession, data: Source) -> DataFrame:
 
 def record_submission_scores(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Enter submissions and their notes in the stored log, and return it with ranks and the best score so far."""
-    log = StoredTable(spark, f"{output_folder(spark, output_dir)}/score_log")
+    log = score_log.open_log(spark, output_folder(spark, output_dir))
     score_log.record(log, *read_tables(spark, data, *_SCORED), open_dataset(spark, data).optional("submission_notes"))
-    return score_log.standings(log).drop("status")
+    return score_log.standings(log).drop("status", "is_upload")
+
+
+def log_submission_files(
+    spark: SparkSession, data: Source, output_dir: str | None = None, *, note: str = "Upload", n_recordings: int = 2
+) -> DataFrame:
+    """Bring the stored log up to date, enter all uploaded CSV submissions in it, and return it with ranks.
+
+    Each upload's note is ``note`` and its name. ``haulcast log`` enters a single submission with a note of its own.
+    """
+    dataset, log = open_dataset(spark, data), score_log.open_log(spark, output_folder(spark, output_dir))
+    solution, lines = dataset.table("solution"), uploads.with_submission_names(dataset.lines("upload_lines"))
+    score_log.record(log, solution, dataset.optional("submissions"), dataset.optional("submission_notes"))
+    for recording in range(n_recordings):
+        share = lines.where(F.pmod(F.hash("submission_name"), n_recordings) == recording)
+        score_log.record_uploads(log, solution, share, F.concat_ws(" ", F.lit(note), "submission_name"))
+    standings = score_log.standings(log).withColumn("status", F.expr("if(is_upload, status, NULL)"))
+    return standings.withColumnRenamed("status", "upload_status").drop("is_upload")
 
 
 def known_predictions(spark: SparkSession, data: Source) -> DataFrame:

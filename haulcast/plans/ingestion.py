@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.deliveries import arrivals, enrichment, incremental, ingest, quality, transport
+from haulcast.operators.checksums import checksum
 from haulcast.operators.profiling import column_profiles
 from haulcast.session import COMPILABLE_CODE, in_parallel, session_settings
 from haulcast.sources.dataset import Source, open_dataset, read_tables
+from haulcast.sources.exports import pending_batches
 from haulcast.sources.sinks import output_folder, write_table
-from haulcast.sources.stored_table import feed_of, pending_batches
 
 
 def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
@@ -34,16 +35,21 @@ def ingest_receival_files(spark: SparkSession, data: Source, output_dir: str | N
 
 
 def normalise_receivals(
-    spark: SparkSession, data: Source, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Convert arrival times to UTC once, and store receivals by month so that later jobs read only a range.
 
     Rows with a malformed time go to the quarantine, or with ``strict`` fail the job before it writes.
+    ``time_format`` is a Spark datetime pattern, for times that are not in ISO style.
     """
-    (receivals,) = read_tables(spark, data, "receivals")
-    if strict:
-        arrivals.report_malformed(arrivals.malformed_times(receivals), strict=True)
-    stored = ingest.store_normalised(receivals, f"{output_folder(spark, output_dir)}/normalised_receivals.parquet")
+    receivals = arrivals.with_arrival(*read_tables(spark, data, "receivals"), time_format)
+    path = f"{output_folder(spark, output_dir)}/normalised_receivals.parquet"
+    stored = ingest.store_normalised(receivals, path, strict=strict)
     return stored.select("row_no", "rm_id", "arrival_utc", "arrival_month", "net_weight", "time_status")
 
 
@@ -51,11 +57,11 @@ def upsert_receivals_by_ticket(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
     """Keep one stored row per weighbridge ticket as batches bring new deliveries, resends and corrections."""
-    (receivals,) = read_tables(spark, data, "receivals")
-    table = incremental.ticket_table(spark, f"{output_folder(spark, output_dir)}/tickets", feed_of(receivals))
+    receivals = open_dataset(spark, data).for_rereading("receivals", [*arrivals.DELIVERY_INPUT, "ticket_no"])
+    table = incremental.ticket_table(spark, f"{output_folder(spark, output_dir)}/tickets", checksum(receivals))
     for batch, position in pending_batches(receivals, table, n_batches):
         incremental.upsert_tickets(table, batch, position)
-    return table.read()
+    return table.read().drop("booking_no")
 
 
 def refresh_daily_cumulative(
@@ -63,12 +69,13 @@ def refresh_daily_cumulative(
 ) -> DataFrame:
     """Keep stored daily and year-to-date weights per material right as new and late deliveries come in.
 
-    Rows have to come in ascending ``row_no``: those at or below the highest one so far count as applied.
+    Exports may come in any order, twice or overlapping, and each may number its rows from 1.
     """
-    table = incremental.daily_table(spark, f"{output_folder(spark, output_dir)}/daily_weights")
-    for batch, position in pending_batches(*read_tables(spark, data, "receivals"), table, n_batches):
+    receivals = open_dataset(spark, data).for_rereading("receivals", arrivals.DELIVERY_INPUT)
+    table = incremental.daily_table(spark, f"{output_folder(spark, output_dir)}/daily_weights", checksum(receivals))
+    for batch, position in pending_batches(receivals, table, n_batches):
         incremental.add_to_daily_table(table, batch, position)
-    return table.read()
+    return table.read().drop("year")
 
 
 def enriched_receivals(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulcast.operators.checksums import checksum
 from haulcast.operators.origins import Origins
 from haulcast.orders import fulfilment, lines
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END
-from haulcast.sources.dataset import Source, read_tables
+from haulcast.sources.dataset import Source, open_dataset, read_tables
+from haulcast.sources.exports import pending_batches
+from haulcast.sources.schemas import TABLES
 from haulcast.sources.sinks import output_folder, write_table
-from haulcast.sources.stored_table import feed_of, pending_batches
 
 _ORDERS_AND_RECEIVALS = ("purchase_orders", "receivals")
 
@@ -20,8 +22,8 @@ def upsert_purchase_orders(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
     """Keep the current state of every order line stored, from versions that come late, twice or out of order."""
-    (versions,) = read_tables(spark, data, "purchase_orders")
-    folder, feed = output_folder(spark, output_dir), feed_of(versions)
+    versions = open_dataset(spark, data).for_rereading("purchase_orders", TABLES["purchase_orders"].column_types)
+    folder, feed = output_folder(spark, output_dir), checksum(versions)
     table = lines.order_table(spark, f"{folder}/order_lines", feed)
     quarantine = lines.order_quarantine(spark, f"{folder}/order_quarantine", feed)
     for batch, position in pending_batches(versions, table, n_batches):

@@ -13,6 +13,7 @@ from haulcast.deliveries.arrivals import Moment
 from haulcast.deliveries.rankings import TOP_K
 from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import SEASON_END, SEASON_START
+from haulcast.sources import files
 from haulcast.sources.dataset import Source, open_dataset
 from haulcast.sources.sinks import output_folder
 from haulcast.streaming import completions, receivals, scores, weighings
@@ -26,15 +27,23 @@ _WEIGHING = ("ticket_no", "weighed_at", "gross_weight", "tare_weight", "packagin
 def stream_receival_ingest(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, watch_seconds: float | None = None
 ) -> DataFrame:
-    """Continuously append arriving receivals to a typed table with UTC times, quarantining malformed ones."""
-    run = _run(spark, output_dir, "receival_ingest", watch_seconds)
-    return receivals.ingest(run.source(open_dataset(spark, data), "receivals"), run).selectExpr(
+    """Continuously append arriving receivals to a typed table with UTC times, quarantining malformed ones.
+
+    A folder whose name does not end in ``.parquet`` may get raw CSV files from the gates, each with its own header.
+    """
+    dataset, run = open_dataset(spark, data), _run(spark, output_dir, "receival_ingest", watch_seconds)
+    path = dataset.path("receivals")
+    if files.is_folder(spark, path) and not path.endswith(".parquet"):
+        stored = receivals.ingest_files(path, run)
+    else:
+        stored = receivals.ingest(run.source(dataset, "receivals"), run).selectExpr("*", "string(NULL) AS raw_line")
+    return stored.selectExpr(
         "row_no",
         "destination",
         "rm_id",
         "arrival_utc",
         "net_weight",
-        "if(destination = 'quarantine', date_arrival, NULL) AS bad_text",
+        "if(time_status = 'malformed', date_arrival, raw_line) AS bad_text",
     )
 
 
@@ -75,7 +84,7 @@ def stream_match_weighings(
     """Pair the stream of receivals with the stream of truck weighings, whichever side comes first."""
     dataset, run = open_dataset(spark, data), _run(spark, output_dir, "matched_weighings", watch_seconds)
     booked, weighed = run.source(dataset, "receivals", _BOOKING), run.source(dataset, "transportation", _WEIGHING)
-    return weighings.match_weighings(booked, weighed, run.snapshot(dataset, "receivals", _BOOKING), run)
+    return weighings.match_weighings(booked, weighed, run)
 
 
 def stream_order_completion(

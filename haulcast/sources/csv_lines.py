@@ -6,6 +6,7 @@ of lines has ``file_name``, ``row_no`` and ``csv_line``; a file's lowest ``row_n
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,19 +15,34 @@ from pyspark.sql import functions as F
 from haulcast.errors import InputError
 from haulcast.functions.text import missing_to_null, split_fields, unquote
 from haulcast.operators.joins import lookup
+from haulcast.session import small_table
 from haulcast.sources import files
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``*.csv`` files below ``folder``: ``file_name`` relative to it, ``row_no`` the line number.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or all ``*.csv`` files below a folder: ``file_name`` relative to it, ``row_no`` the line number.
+
+    An empty file has one empty line, so that it is not overlooked.
+    """
+    if not files.exists(spark, path):
+        raise InputError(f"There is no CSV file or folder at {path}.")
+    if files.is_folder(spark, path):
+        text, folder = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"), path
+    else:
+        text, folder = spark.read.text(path), posixpath.dirname(files.qualified(spark, path))
+    prefix_length = len(files.qualified(spark, folder).rstrip("/")) + 1
+    lines = numbered_lines(text)
+    if empty := files.empty_files(spark, text.inputFiles()):
+        lines = lines.union(small_table(spark, [(1, name, "") for name in empty], lines.schema))
+    return lines.withColumn("file_name", F.substr("file_name", F.lit(prefix_length + 1)))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """A scan of text files as a table of lines, with the whole path as ``file_name``.
 
     Large files are read in parallel blocks. A first pass counts the lines of each block, which gives
     line numbers without sorting or shuffling the lines.
     """
-    if not files.is_folder(spark, folder):
-        raise InputError(f"{folder} is not a folder of CSV files.")
-    prefix_length = len(files.qualified(spark, folder).rstrip("/")) + 1
-    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").text(folder)
     lines = text.selectExpr(
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block",
@@ -40,7 +56,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             "_file",
             "_block",
-            F.expr(f"substring(url_decode(replace(_file, '+', '%2B')), {prefix_length + 1}) AS file_name"),
+            F.expr("url_decode(replace(_file, '+', '%2B')) AS file_name"),
             (through_block - F.col("_last_serial")).alias("_shift"),
         )
     )
@@ -66,7 +82,8 @@ def records(lines: DataFrame, headers: DataFrame, file_keys: Sequence[str], colu
     body = lookup(lines.where("csv_line <> ''"), headers, file_keys, "inner").where("row_no <> header_row")
     return (
         body.withColumn("_fields", split_fields("csv_line"))
-        .select(*lines.columns, *[F.try_element_at("_fields", f"{name}_at").alias(name) for name in columns])
+        .withColumns({name: F.try_element_at("_fields", f"{name}_at") for name in columns})
+        .select(*dict.fromkeys([*lines.columns, *columns]))
         .withColumns({name: unquote(name) for name in columns})
         .withColumns({name: missing_to_null(name) for name in columns})
     )

@@ -6,20 +6,29 @@ files are read as text, and each column is then typed by its name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.text import missing_to_null, parse_boolean, parse_number, parse_whole_number
+from haulcast.errors import InputError
+from haulcast.functions.text import (
+    missing_to_null,
+    parse_boolean,
+    parse_number,
+    parse_whole_number,
+    split_fields,
+    unquote,
+)
 from haulcast.functions.times import parse_utc
 from haulcast.sources import files
+from haulcast.sources.csv_records import read_records
 
 # Inner quotes are doubled and a backslash is a plain character, unlike in Spark's default dialect.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
 
-_PARSERS = {
+PARSERS = {
     "bigint": parse_whole_number,
     "int": lambda text: parse_whole_number(text).try_cast("int"),
     "double": parse_number,
@@ -28,17 +37,25 @@ _PARSERS = {
     "date": lambda text: parse_utc(text).cast("date"),
 }
 _INFERRED_TYPES = ("bigint", "double", "boolean")
-_LARGE_FILE_BYTES = 64 * 2**20
 
 
-def read_text_columns(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns with missing tokens made null.
 
-    A file whose header differs from the others fails the read. ``multiline`` says whether fields may
-    hold line breaks, which keeps a file from being split across tasks; by default that is found out.
+    Empty lines and unnamed columns are skipped, absent trailing fields are null, and a repeated name binds to its
+    first column. If the header lacks the column ``number_as``, it is added, with numbers that grow in file order.
     """
-    multiline = _must_read_files_whole(spark, path) if multiline is None else multiline
-    return without_missing_tokens(spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path))
+    records = read_records(spark, path)
+    named = F.transform(split_fields("record"), lambda name, i: F.struct(unquote(name).alias("name"), i.alias("place")))
+    headers = records.where("is_header").select(F.filter(named, lambda field: field["name"] != "")).distinct().take(2)
+    if len(headers) > 1:
+        raise InputError(f"The files in {path} differ in their header.")
+    places = _places(headers[0][0]) if headers else {}
+    columns = [F.get("fields", place).alias(name) for name, place in places.items()]
+    if number_as and number_as not in places:
+        columns.append(F.col("line_no").cast("string").alias(number_as))
+    text = records.where("NOT is_header AND record <> ''").withColumn("fields", split_fields("record")).select(*columns)
+    return without_missing_tokens(text.withColumns({name: unquote(_quoted(name)) for name in places}))
 
 
 def without_missing_tokens(text: DataFrame) -> DataFrame:
@@ -54,30 +71,29 @@ def with_types(text: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     return text.withColumns(typed)
 
 
-def read_csv(
-    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, *, multiline: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
     """Read any CSV table. Without ``column_types`` they are inferred, which takes a pass over the data."""
-    text = read_text_columns(spark, path, multiline=multiline)
+    text = read_text_columns(spark, path)
     return with_types(text, _infer_types(text) if column_types is None else column_types)
 
 
-def write_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds.
-
-    Files with line breaks in fields cannot be split, so their size sets how parallel a later read can be.
-    """
-    options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": rows_per_file}
+def write_csv(table: DataFrame, path: str) -> None:
+    """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds."""
+    options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     with files.publishing(table.sparkSession, path) as staged:
         table.write.options(**options).csv(staged)
 
 
-def _must_read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Small files lose nothing by it. Large ones are searched, in parallel, for a line that leaves a quote open."""
-    if files.mean_file_size(spark, path) <= _LARGE_FILE_BYTES:
-        return True
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+def _places(header: Sequence[tuple[str, int]]) -> dict[str, int]:
+    """The first position of each name. Spark takes names that differ in case for one, so those get a suffix."""
+    places: dict[str, int] = {}
+    for name, place in header:
+        places.setdefault(name, place)
+    folded = [name.lower() for name in places]
+    return {
+        name if name == lower or folded.count(lower) == 1 else f"{name}{places[name]}": places[name]
+        for name, lower in zip(places, folded)
+    }
 
 
 def _quoted(name: str) -> str:
@@ -87,14 +103,14 @@ def _quoted(name: str) -> str:
 def _typed(name: str, sql_type: str) -> Column:
     text = _quoted(name)
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} has a value that is not of type {sql_type}: "), text))
-    return F.when(F.isnotnull(text), F.coalesce(_PARSERS[sql_type](text), complaint))
+    return F.when(F.isnotnull(text), F.coalesce(PARSERS[sql_type](text), complaint))
 
 
 def _infer_types(text: DataFrame) -> dict[str, str]:
     """For each column the first of bigint, double and boolean that reads all its values, else string."""
 
     def narrowest(column: str) -> Column:
-        fits = [F.when(F.count(_PARSERS[kind](column)) == F.count(column), kind) for kind in _INFERRED_TYPES]
+        fits = [F.when(F.count(PARSERS[kind](column)) == F.count(column), kind) for kind in _INFERRED_TYPES]
         return F.coalesce(*fits, F.lit("string"))
 
     return dict(zip(text.columns, text.agg(*[narrowest(_quoted(name)) for name in text.columns]).first()))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.session import in_parallel, small_table
+from haulcast.session import in_parallel, materialised, small_table
 from haulcast.sources import csv_lines, csv_tables, files
 from haulcast.sources.schemas import ID_HEADER, OPTIONAL_DATASET_TABLES, REQUIRED_DATASET_TABLES, TABLES
 
@@ -43,6 +43,12 @@ class Dataset:
         """A required table."""
         return read_table(self.spark, self.path(name), name)
 
+    def for_rereading(self, name: str, columns: Iterable[str]) -> DataFrame:
+        """Some columns of a table that a job scans several times. CSV is parsed only once, into a scratch table."""
+        table = self.table(name)
+        narrow = table.select(*(column for column in columns if column in table.columns))
+        return materialised(narrow) if self.path(name).endswith(".csv") else narrow
+
     def optional(self, name: str) -> DataFrame:
         """A table that may be absent, in which case it has no rows."""
         path = self.find(name)
@@ -87,7 +93,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the table ``name`` from a ``.csv`` path with its declared types, or else from Parquet."""
     if not path.endswith(".csv"):
         return _with_declared_columns(spark.read.parquet(path), name, path)
-    return typed_table(csv_tables.read_text_columns(spark, path), name, path)
+    number_as = "row_no" if "row_no" in TABLES[name].column_types else None
+    return typed_table(csv_tables.read_text_columns(spark, path, number_as), name, path)
 
 
 def typed_table(text: DataFrame, name: str, path: str) -> DataFrame:

@@ -6,10 +6,11 @@ import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -39,11 +40,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The size in bytes of a file, or the mean over the files below a folder."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+def empty_files(spark: SparkSession, uris: Iterable[str]) -> list[str]:
+    """The absolute paths of those of these files that have no bytes. A scan leaves no trace of them."""
+    statuses = (file_system.getFileStatus(at) for file_system, at in (_locate(spark, unquote(uri)) for uri in uris))
+    return [status.getPath().toString() for status in statuses if not status.getLen()]
 
 
 def visible_children(spark: SparkSession, folder: str) -> list[str]:

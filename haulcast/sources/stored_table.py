@@ -1,15 +1,15 @@
 """A Parquet table that is kept current batch by batch.
 
-Plain Parquet folders cannot be updated in place, so a batch writes the shards it touches to a new
-folder and then publishes a small commit file that lists the current folders. A stop before that file
-leaves the table as it was, and readers never see half a batch. One job writes at a time.
+Plain Parquet folders cannot be updated in place, so a batch writes just its own rows to a new folder and then
+publishes a small commit file that lists the current folders. Of the rows with one key, readers see the newest.
+A stop before the commit leaves the table as it was, and readers never see half a batch. One job writes at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,119 +17,149 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulcast.errors import InputError
+from haulcast.operators.joins import lookup
 from haulcast.session import small_table
 from haulcast.sources import files
 
 _MAX_SHARDS = 4096
 _IDS_PER_SHARD_BITS = 22
-_MAX_FOLDERS_PER_SHARD = 16
+# So many folders of one level are compacted into one of the next, so a row is rewritten only a few times ever.
+_FOLDERS_PER_LEVEL = 16
+_VERSION = "_version"
 
 _log = logging.getLogger(__name__)
 
 
 def id_range(id_column: Column | str) -> Column:
-    """A shard number shared by neighbouring ids, so that a batch of recent ids rewrites few shards."""
+    """A shard number shared by neighbouring ids, so that a batch of recent ids looks into few shards."""
     return F.shiftright(id_column, _IDS_PER_SHARD_BITS)
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """``positions`` are by feed. ``folders`` gives for each shard the level of each folder that holds part of it."""
+
     number: int = 0
-    feed: str = ""
-    position: int | None = None
+    positions: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    folders: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class StoredTable:
-    """The table at ``path``. Rows that a merge has to see together must agree in the integer ``shard``.
+    """The table at ``path``. Rows with one key must agree in the integer ``shard``.
 
     A batch may carry a ``position`` that grows from batch to batch, such as a stream's batch id. A
-    position that the table has already reached is skipped, which makes a replay harmless. Positions count
-    within one ``feed``; under another name they start afresh.
+    position that the table has already reached is skipped, which makes a replay harmless. Each ``feed``
+    has positions of its own. Files are sorted by ``sorted_by``, or else by the key, so that lookups skip most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None, feed: str = ""):
-        self._spark = spark
-        self._path = path
-        self._feed = feed
+    def __init__(
+        self, spark: SparkSession, path: str, shard: Column | None = None, feed: str = "", sorted_by: str | None = None
+    ):
+        self.path, self.feed = path, feed
+        self._spark, self._sorted_by = spark, sorted_by
         self._shard = F.lit(0) if shard is None else F.pmod(shard, F.lit(_MAX_SHARDS))
         names = files.visible_children(spark, f"{path}/commits")
         self._seen = _Commit(**files.read_json(spark, f"{path}/commits/{names[-1]}")) if names else _Commit()
 
+    @property
+    def positions(self) -> Mapping[str, int]:
+        """How far the table has got in each feed that it has started on."""
+        return self._last_commit().positions
+
     @property
     def position(self) -> int | None:
-        """How far the table has got in its feed, if it has started on it."""
-        commit = self._last_commit()
-        return commit.position if commit.feed == self._feed else None
+        """How far the table has got in its own feed."""
+        return self.positions.get(self.feed)
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
         return self._last_commit().number > 0
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The committed rows; with ``near``, it is enough to read the shards that its rows fall in."""
+    def is_new(self, position: int | None) -> bool:
+        """Whether a batch at this position has yet to be applied."""
+        reached = self.position
+        return position is None or reached is None or position > reached
+
+    def read(self) -> DataFrame:
+        """The committed rows."""
         commit = self._last_commit()
         if commit.schema is None:
-            raise InputError(f"There is no stored table at {self._path}.")
-        return self._read(commit, commit.folders if near is None else self._touched(commit, near))
+            raise InputError(f"There is no stored table at {self.path}.")
+        return self._current(commit, self._read(commit, commit.folders))
 
-    def merge(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], position: int | None = None) -> None:
-        """Rewrite the shards touched by ``changes`` as ``reduce`` of their old rows and the new ones."""
-        self._rewrite(changes, position, lambda stored: reduce(stored.unionByName(changes)))
+    def matching(self, wanted: DataFrame, schema: StructType | str) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all its columns, which must determine the shard.
+
+        Only those shards are opened, and there only the range of the first column. A table that does not
+        exist yet has no rows and the given ``schema``.
+        """
+        commit, first = self._last_commit(), wanted.columns[0]
+        if commit.schema is None:
+            return small_table(self._spark, [], schema)
+        shards, lowest, highest = wanted.agg(F.collect_set(self._shard), F.min(first), F.max(first)).first()
+        nearby = self._read(commit, {str(shard): commit.folders.get(str(shard), ()) for shard in shards})
+        in_range = nearby.where(F.col(first).between(lowest, highest) | F.col(first).isNull())
+        return self._current(commit, lookup(in_range, wanted.distinct(), wanted.columns, "semi", nulls_match=True))
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        position: int | None = None,
+        group: Sequence[str] | None = None,
+    ) -> None:
+        """Upsert ``reduce`` of ``changes`` and the stored rows in the same ``group``, by default those with their keys."""
+        if self.is_new(position):
+            stored = self.matching(changes.select(*(group or keys)), changes.schema)
+            self._commit(reduce(stored.unionByName(changes)), keys, position)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], position: int | None = None) -> None:
         """Store ``changes``, one row per key, in place of the rows that have those keys."""
-        self._rewrite(changes, position, lambda stored: changes.unionByName(stored.join(changes, [*keys], "anti")))
+        if self.is_new(position):
+            self._commit(changes, keys, position)
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows without rewriting old ones, except to compact shards that lie in many folders."""
-        commit = self._last_commit()
-        if self._is_new(position):
-            scattered = [shard for shard, folders in commit.folders.items() if len(folders) >= _MAX_FOLDERS_PER_SHARD]
-            written = rows.unionByName(self._read(commit, scattered)) if scattered else rows
-            self._commit(commit, written, scattered, position)
+        """Add rows to a table that has no key."""
+        self.upsert(rows, (), position)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        commit = self._last_commit()
-        if self._is_new(position):
-            self._commit(commit, rows, commit.folders, position)
-
-    def _rewrite(self, changes: DataFrame, position: int | None, apply: Callable[[DataFrame], DataFrame]) -> None:
-        commit = self._last_commit()
-        if self._is_new(position):
-            touched = self._touched(commit, changes)
-            stored = self._read(commit, touched) if commit.schema else changes.limit(0)
-            self._commit(commit, apply(stored), touched, position)
+        if self.is_new(position):
+            self._commit(rows, (), position, keep_others=False)
 
-    def _is_new(self, position: int | None) -> bool:
-        reached = self.position
-        return position is None or reached is None or position > reached
+    def _read(self, commit: _Commit, folders: Mapping[str, Collection[str]]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_VERSION, "long")
+        paths = [f"{self.path}/data/{name}/shard={shard}" for shard, names in folders.items() for name in names]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
 
-    def _touched(self, commit: _Commit, rows: DataFrame) -> Collection[str]:
-        if len(commit.folders) <= 1:
-            return list(commit.folders)
-        shards = rows.select(self._shard.cast("string")).distinct().collect()
-        return [shard for (shard,) in shards if shard in commit.folders]
+    @staticmethod
+    def _current(commit: _Commit, rows: DataFrame) -> DataFrame:
+        has_updates = any(len(levels) > 1 for levels in commit.folders.values())
+        return (_newest(rows, commit.keys) if has_updates else rows).drop(_VERSION)
 
-    def _read(self, commit: _Commit, shards: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self._path}/data/{folder}/shard={shard}" for shard in shards for folder in commit.folders[shard]]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
+    def _commit(self, rows: DataFrame, keys: Sequence[str], position: int | None, *, keep_others: bool = True) -> None:
+        last = self._last_commit()
+        folders = {shard: dict(levels) for shard, levels in last.folders.items() if keep_others}
+        compacted = {shard: taken for shard, levels in folders.items() if (taken := _take_full_levels(levels))}
+        written = rows.withColumn(_VERSION, F.lit(last.number + 1).cast("long"))
+        if compacted:
+            written = _newest(written.unionByName(self._read(last, compacted)), keys)
 
-    def _commit(self, last: _Commit, rows: DataFrame, replaced: Collection[str], position: int | None) -> None:
         folder = f"{last.number + 1:010d}-{uuid.uuid4().hex}"
-        target = f"{self._path}/data/{folder}"
-        rows.withColumn("shard", self._shard).hint("rebalance", "shard").write.partitionBy("shard").parquet(target)
-        folders = {shard: [*names] for shard, names in last.folders.items() if shard not in replaced}
-        for name in files.visible_children(self._spark, target):
-            folders.setdefault(name.removeprefix("shard="), []).append(folder)
-        reached = self.position if position is None else position
-        commit = _Commit(last.number + 1, self._feed, reached, rows.schema.jsonValue(), folders)
+        target, order = f"{self.path}/data/{folder}", [self._sorted_by] if self._sorted_by else keys
+        laid_out = written.withColumn("shard", self._shard).hint("rebalance", "shard").sortWithinPartitions("shard", *order)
+        laid_out.write.partitionBy("shard").parquet(target)
+        for shard in (name.removeprefix("shard=") for name in files.visible_children(self._spark, target)):
+            folders.setdefault(shard, {})[folder] = 1 + max(compacted.get(shard, {}).values(), default=-1)
+
+        positions = last.positions if position is None else {**last.positions, self.feed: position}
+        commit = _Commit(last.number + 1, positions, rows.schema.jsonValue(), [*keys], folders)
         files.write_json(self._spark, self._commit_path(commit.number), asdict(commit), replace=False)
         self._seen = commit
-        _log.info("Committed version %d of %s at position %s", commit.number, self._path, reached)
+        _log.info("Committed version %d of %s at position %s", commit.number, self.path, position)
 
     def _last_commit(self) -> _Commit:
         while files.exists(self._spark, newer := self._commit_path(self._seen.number + 1)):
@@ -137,30 +167,20 @@ class StoredTable:
         return self._seen
 
     def _commit_path(self, number: int) -> str:
-        return f"{self._path}/commits/{number:010d}.json"
+        return f"{self.path}/commits/{number:010d}.json"
 
 
-def feed_of(rows: DataFrame) -> str:
-    """A name for exactly this set of row numbers. Other input then never passes for already applied."""
-    return "{} rows, checksum {}".format(*rows.selectExpr("count(*)", "bit_xor(xxhash64(row_no))").first())
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return rows
+    values = [F.max_by(name, _VERSION).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 
-def pending_batches(rows: DataFrame, table: StoredTable, n_batches: int) -> Iterator[tuple[DataFrame, int | None]]:
-    """The rows that ``table`` has not seen yet, in ranges of ``row_no``, each with its last number.
-
-    Used as the batch's position, that number lets a later run of the same feed pick up after it, whatever
-    its batch bounds. A new table gets one batch even without rows, so that it comes to exist.
-    """
-    if n_batches < 1:
-        raise ValueError("There must be at least one batch.")
-    done = table.position
-    pending = rows if done is None else rows.where(F.col("row_no") > done)
-    first, last = pending.selectExpr("min(row_no)", "max(row_no)").first()
-    if first is None:
-        if not table.exists():
-            yield pending, None
-        return
-    size = (last - first) // n_batches + 1
-    for start in range(first, last + 1, size):
-        end = min(start + size - 1, last)
-        yield rows.where(F.col("row_no").between(start, end)), end
+def _take_full_levels(levels: dict[str, int]) -> dict[str, int]:
+    """Remove and return the folders of the lowest levels, as far as those are full. They are the shard's newest."""
+    taken, level = {}, 0
+    while len(full := [name for name in levels if levels[name] == level]) >= _FOLDERS_PER_LEVEL:
+        taken |= {name: levels.pop(name) for name in full}
+        level += 1
+    return taken

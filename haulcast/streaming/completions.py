@@ -9,51 +9,69 @@ from haulcast.deliveries.arrivals import in_period
 from haulcast.functions.numbers import is_finite_positive
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import accumulate, sum_of
-from haulcast.operators.skew import GroupSizes, group_sizes
 from haulcast.orders.lines import HAS_LINE_KEY, LINE_KEY, current_lines
 from haulcast.session import materialised
 from haulcast.sources.stored_table import StoredTable, id_range
 from haulcast.streaming.runner import StreamRun
 
+# A line's latest delivery and the first to reach its quantity, each with the running total by then.
+_POINT = "struct<arrival_utc: timestamp_ntz, row_no: bigint, received: double>"
+_SUMMARY = f"purchase_order_id bigint, item_no int, quantity double, latest {_POINT}, completion {_POINT}"
+
 
 def track_completions(receivals: DataFrame, purchase_orders: DataFrame, run: StreamRun) -> DataFrame:
     """Keep a stored table of the delivery that first takes each line to its ordered quantity.
 
-    A late row can move or withdraw a completion, so all of a line's deliveries have to be kept. They go
-    into a ledger on disk rather than into per-key state, which one busy line could overflow, and each
-    batch recomputes only the lines that it touches.
+    A batch carries on from each line's stored summary. But a late row can move or withdraw a completion,
+    so all deliveries also go into a ledger on disk, from which only the lines with a late row are reread.
     """
     lines = materialised(current_lines(purchase_orders, "quantity").where(is_finite_positive("quantity")))
-    ledger, completions = (
-        StoredTable(run.spark, f"{run.folder}/{name}", id_range("purchase_order_id"))
+    ledger, summaries = (
+        StoredTable(run.spark, f"{run.folder}/{name}", id_range("purchase_order_id"), sorted_by="purchase_order_id")
         for name in ("ledger", "completions")
     )
 
     def apply(batch: DataFrame, position: int) -> None:
+        # The summaries come first, so that the ledger never holds the batch that they are computed for.
+        if summaries.is_new(position):
+            summaries.upsert(_summarise(_with_past(batch, summaries, ledger), lines), LINE_KEY, position)
         ledger.append(batch, position)
-        nearby = ledger.read(near=batch)
-        touched = lines.join(batch.select(*LINE_KEY).distinct(), LINE_KEY, "semi")
-        history = lookup(nearby, touched, LINE_KEY, "inner")
-        completions.upsert(_first_to_reach(history, group_sizes(nearby, LINE_KEY)), LINE_KEY, position)
 
     booked = in_period(receivals.where(HAS_LINE_KEY)).select(*LINE_KEY, "arrival_utc", "row_no", "net_weight")
     run.for_each_batch(booked, apply)
-    return completions.read().where("row_no IS NOT NULL")
+    return (
+        summaries.read()
+        .where("completion IS NOT NULL")
+        .select(*LINE_KEY, "quantity", "completion.*")
+        .withColumnsRenamed({"arrival_utc": "completed_at", "received": "weight_at_completion"})
+    )
+
+
+def _with_past(batch: DataFrame, summaries: StoredTable, ledger: StoredTable) -> DataFrame:
+    """The batch, and for each of its lines the earlier deliveries, or one row that stands for them all."""
+    if not summaries.exists():
+        return batch.withColumn("completion", F.lit(None).cast(_POINT))
+    earliest = batch.groupBy(*LINE_KEY).agg(F.expr("min(struct(arrival_utc, row_no)) AS earliest"))
+    known = materialised(
+        summaries.matching(batch.select(*LINE_KEY), _SUMMARY)
+        .join(earliest, LINE_KEY)
+        .withColumn("is_late", F.expr("earliest <= struct(latest.arrival_utc, latest.row_no)"))
+    )
+    reread = ledger.matching(known.where("is_late").select(*LINE_KEY), batch.schema)
+    carried = known.where("NOT is_late").select(*LINE_KEY, "latest.*", "completion")
+    return batch.unionByName(reread).unionByName(carried.withColumnRenamed("received", "net_weight"), True)
 
 
-def _first_to_reach(history: DataFrame, sizes: GroupSizes) -> DataFrame:
-    """Per line, the first delivery whose running total reaches the quantity; nulls if none does."""
+def _summarise(history: DataFrame, lines: DataFrame) -> DataFrame:
     running = {"received": sum_of(F.zeroifnull("net_weight"))}
-    reaching = "min(struct(arrival_utc, row_no, received)) FILTER (WHERE received >= quantity AND NOT isnan(received))"
+    point = "struct(arrival_utc, row_no, received)"
+    reaching = f"min({point}) FILTER (WHERE received >= quantity AND NOT isnan(received))"
     return (
-        accumulate(history, LINE_KEY, ["arrival_utc", "row_no"], running, sizes)
+        accumulate(lookup(history, lines, LINE_KEY, "inner"), LINE_KEY, ["arrival_utc", "row_no"], running)
         .groupBy(*LINE_KEY)
-        .agg(F.expr("max(quantity) AS quantity"), F.expr(f"{reaching} AS first"))
-        .selectExpr(
-            *LINE_KEY,
-            "quantity",
-            "first.arrival_utc AS completed_at",
-            "first.row_no AS row_no",
-            "first.received AS weight_at_completion",
+        .agg(
+            F.expr("max(quantity) AS quantity"),
+            F.expr(f"max({point}) AS latest"),
+            F.expr(f"nvl(min(completion), {reaching}) AS completion"),
         )
     )

@@ -2,25 +2,56 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.deliveries.arrivals import Moment, daily_totals, deliveries, with_arrival
+from haulcast.deliveries.arrivals import Moment, deliveries, with_arrival
 from haulcast.deliveries.cumulative import top_daily_curves
-from haulcast.deliveries.ingest import normalise
-from haulcast.deliveries.rankings import TOP_K
+from haulcast.deliveries.ingest import destination, gate_receivals, normalise
+from haulcast.deliveries.rankings import TOP_K, heaviest
+from haulcast.functions.numbers import total
 from haulcast.functions.times import as_utc_datetime
+from haulcast.session import in_parallel, materialised, small_table
+from haulcast.sources.csv_lines import numbered_lines
+from haulcast.sources.schemas import TABLES
 from haulcast.sources.stored_table import StoredTable, id_range
 from haulcast.streaming.runner import StreamRun
 
 BOOKING = ["ticket_no", "rm_id", "arrival_utc", "net_weight"]
 
+_N_SALTS = 256
+_ROWS_PER_BATCH_BITS = 40
+
 
 def ingest(receivals: DataFrame, run: StreamRun) -> DataFrame:
     """Append every receival, normalised, to the typed table or its quarantine, in one atomic step."""
     return run.append_to(normalise(receivals), "receivals", ["destination"])
 
 
+def ingest_files(inbox: str, run: StreamRun) -> DataFrame:
+    """Like :func:`ingest`, for a folder that gets CSV files from the gates, Parquet files, or both.
+
+    A record with an unreadable value is quarantined with its ``raw_line``, and the stream goes on.
+    """
+    spark = run.spark
+    table = StoredTable(spark, f"{run.folder}/receivals", F.expr("int(destination = 'quarantine')"))
+
+    def apply(new_files: DataFrame, position: int) -> None:
+        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for (path,) in new_files.collect()]
+        typed = [path for path in paths if path.endswith(".parquet")]
+        rows = spark.read.schema(f"{TABLES['receivals'].schema}, raw_line string").parquet(*typed)
+        if raw := [path for path in paths if not path.endswith(".parquet")]:
+            lines = materialised(numbered_lines(spark.read.text(raw)))
+            rows = rows.unionByName(gate_receivals(lines, position << _ROWS_PER_BATCH_BITS))
+        is_unreadable = F.expr("raw_line IS NOT NULL OR time_status = 'malformed'")
+        table.append(normalise(rows).withColumn("destination", destination(is_unreadable)), position)
+
+    run.for_each_batch(run.new_files(inbox), apply)
+    return table.read()
+
+
 def keep_weekly_totals(receivals: DataFrame, run: StreamRun) -> DataFrame:
     """Keep a stored table of deliveries per material and week, Monday to Sunday, up to date."""
     weeks = (
@@ -40,32 +71,39 @@ def keep_weekly_totals(receivals: DataFrame, run: StreamRun) -> DataFrame:
 def keep_top_curves(receivals: DataFrame, run: StreamRun, start: Moment, end: Moment, k: int = TOP_K) -> DataFrame:
     """Publish the daily curves of the period's ``k`` heaviest materials after each batch.
 
-    Daily totals are kept for all materials, so one that enters the top late shows its whole curve.
+    Daily totals are kept for all materials, so one that enters the top late shows its whole curve. The ranking
+    comes from a stored total per material, and only the leaders' days are read back.
     """
     run.require_unchanged("period", f"the period from {as_utc_datetime(start)} to {as_utc_datetime(end)}")
-    days = StoredTable(run.spark, f"{run.folder}/days", F.year("arrival_day") * 12 + F.month("arrival_day"))
+    days, totals = (StoredTable(run.spark, f"{run.folder}/{name}", id_range("rm_id")) for name in ("days", "totals"))
     curves = StoredTable(run.spark, f"{run.folder}/curves")
 
     def apply(changed: DataFrame, position: int) -> None:
-        days.upsert(changed, ["rm_id", "arrival_day"], position)
-        curves.replace(top_daily_curves(days.read(), k), position)
+        added = changed.groupBy("rm_id").agg(F.sum("day_weight").alias("total_weight"))
+        in_parallel(run.spark, lambda job: _add_up(*job, position), [(days, changed), (totals, added)])
+        leaders = small_table(run.spark, heaviest(totals.read(), k).select("rm_id").collect(), "rm_id bigint")
+        curves.replace(top_daily_curves(days.matching(leaders, changed.schema), k), position)
+
+    def per_day(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("rm_id", "arrival_day").agg(total("net_weight").alias("day_weight"))
 
-    run.for_each_batch(daily_totals(receivals, start, end), apply)
+    delivered = deliveries(receivals, start, end).select("rm_id", "arrival_day", "net_weight")
+    run.for_each_batch(delivered, lambda batch, position: apply(per_day(batch), position))
     return curves.read()
 
 
 def drop_resends(receivals: DataFrame, run: StreamRun) -> DataFrame:
-    """Append each ticketed booking when it is first seen, and every row that has no ticket.
+    """Append each ticketed booking when it is first seen, and every row that has no ticket, which needs no state.
 
-    Spark's streaming ``dropDuplicates`` sends all copies of a booking to one task, whereas an aggregation
-    folds them on the map side. A booking is new if every copy so far came in the same batch.
+    Copies are first dropped per salt, so that a flood of one booking reaches its task only a few times.
     """
-    sightings = (
-        with_arrival(receivals)
-        .withColumns({"unticketed": F.expr("if(ticket_no IS NULL, row_no, 0)"), "batch_time": F.current_timestamp()})
-        .groupBy(*BOOKING, "unticketed")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
-    table = StoredTable(run.spark, f"{run.folder}/bookings", id_range(F.zeroifnull("ticket_no")))
-    run.for_each_batch(sightings.where("is_new").select(*BOOKING), table.append)
-    return table.read()
+    timed = with_arrival(receivals)
+    salted = timed.where("ticket_no IS NOT NULL").select(*BOOKING, F.pmod(F.xxhash64("row_no"), _N_SALTS).alias("salt"))
+    firsts = salted.dropDuplicates().drop("salt").dropDuplicates()
+    return run.append_to(firsts.union(timed.where("ticket_no IS NULL").select(*BOOKING)), "bookings")
+
+
+def _add_up(table: StoredTable, amounts: DataFrame, position: int) -> None:
+    """Add the last column of ``amounts`` to the stored sums, whose key the other columns are."""
+    *keys, amount = amounts.columns
+    table.merge(amounts, keys, lambda rows: rows.groupBy(*keys).agg(F.sum(amount).alias(amount)), position)

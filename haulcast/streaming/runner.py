@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from haulcast.errors import InputError
+from haulcast.operators.checksums import checksum
 from haulcast.session import checkpointed, session_settings, small_table, task_count
 from haulcast.sources import csv_tables, files
 from haulcast.sources.dataset import Dataset, typed_table
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_FILES_PER_CORE = 4
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -47,17 +49,17 @@ class StreamRun:
         ``.csv``. A single file is first split, once, so that it can be replayed in batches.
         """
         path = self._input_folder(dataset, name, columns)
-        per_batch = math.ceil(len(files.visible_children(self.spark, path)) / self.n_batches)
-        most = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        # Spark would otherwise ignore a file that is a week older than the newest one.
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=most if self.watch_seconds else min(max(per_batch, 1), most), maxFileAge="36500d"
-        )
-        return self._read(reader, path, name, columns)
+        if path.endswith(".csv"):
+            header = self.spark.read.options(**csv_tables.READ_OPTIONS).csv(path).schema
+            text = self._reader(path).schema(header).options(**csv_tables.READ_OPTIONS, multiLine=True).csv(path)
+            table = typed_table(csv_tables.without_missing_tokens(text), name, path)
+        else:
+            table = self._reader(path).schema(TABLES[name].schema).parquet(path)
+        return table.select(*(columns or TABLES[name].column_types))
 
-    def snapshot(self, dataset: Dataset, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """What :meth:`source` has to read so far, as a batch table."""
-        return self._read(self.spark.read, self._input_folder(dataset, name, columns), name, columns)
+    def new_files(self, folder: str) -> DataFrame:
+        """The ``path`` of each file that appears in a folder, as a stream. A batch has a bounded number of them."""
+        return self._reader(folder).format("binaryFile").schema(_FILE_SCHEMA).load(folder).select("path")
 
     def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
         """A JSON value that the stream's state depends on. It is decided at the first start and then kept."""
@@ -100,24 +102,21 @@ class StreamRun:
         path = dataset.path(name)
         if files.is_folder(self.spark, path):
             return path
-        self.require_unchanged(name, f"{name} of {files.mean_file_size(self.spark, path):.0f} bytes")
+        table = dataset.for_rereading(name, columns or TABLES[name].column_types)
+        self.require_unchanged(name, f"{name} of {checksum(table)}")
         replay = f"{self.folder}/replay/{name}"
         if not files.exists(self.spark, replay):
-            table = dataset.table(name).select(*(columns or TABLES[name].column_types))
             with files.publishing(self.spark, replay, replace=False) as staged:
                 table.write.option("maxRecordsPerFile", math.ceil(table.count() / self.n_batches)).parquet(staged)
         return replay
 
-    def _read(
-        self, reader: DataFrameReader | DataStreamReader, path: str, name: str, columns: Sequence[str] | None
-    ) -> DataFrame:
-        if path.endswith(".csv"):
-            header = csv_tables.read_text_columns(self.spark, path, multiline=True).schema
-            text = reader.schema(header).options(**csv_tables.READ_OPTIONS, multiLine=True).csv(path)
-            table = typed_table(csv_tables.without_missing_tokens(text), name, path)
-        else:
-            table = reader.schema(TABLES[name].schema).parquet(path)
-        return table.select(*(columns or TABLES[name].column_types))
+    def _reader(self, folder: str) -> DataStreamReader:
+        per_batch = math.ceil(len(files.visible_children(self.spark, folder)) / self.n_batches)
+        most = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        # Spark would otherwise ignore a file that is a week older than the newest one.
+        return self.spark.readStream.options(
+            maxFilesPerTrigger=most if self.watch_seconds else min(max(per_batch, 1), most), maxFileAge="36500d"
+        )
 
     def _run(self, writer: DataStreamWriter) -> None:
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}

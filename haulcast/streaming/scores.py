@@ -8,46 +8,87 @@ from pyspark.sql import functions as F
 from haulcast.evaluation.alignment import targets
 from haulcast.functions.loss import pinball_loss
 from haulcast.functions.numbers import is_valid_weight
-from haulcast.operators.joins import lookup
 from haulcast.session import materialised
 from haulcast.sources.stored_table import StoredTable
 from haulcast.streaming.runner import StreamRun
 
+_VOTE_KEY = ["block", "submission_name", "id"]
+_BLOCK_KEY = ["block", "submission_name"]
+_IDS_PER_BLOCK_BITS, _BLOCKS_PER_SHARD_BITS = 10, 12
+_SUMS = ("n_rows", "n_listed", "n_scored", "loss")
+
 
 def track_scores(submissions: DataFrame, solution: DataFrame, run: StreamRun) -> DataFrame:
-    """Keep a stored table with each submission's progress and its mean loss so far.
+    """Keep each submission's progress and its loss so far stored, as sums per block of neighbouring ids.
 
-    A second row for an id withdraws the first, however late it comes. Predictions are therefore kept in
-    a ledger that is sharded by submission, and each batch rescores only the submissions that it touches.
+    A batch looks up only its own ids among the earlier ones, and adds to the sums. A second row for an id
+    withdraws the first, however late it comes. That id's block is then added up anew, since subtracting a huge
+    loss would wipe out the small ones.
     """
     actuals = materialised(targets(solution))
     n_targets = actuals.count()
-    ledger = StoredTable(run.spark, f"{run.folder}/ledger", F.hash("submission_name"))
-    scores = StoredTable(run.spark, f"{run.folder}/scores")
+    shard = F.shiftright("block", _BLOCKS_PER_SHARD_BITS)
+    votes, blocks = (StoredTable(run.spark, f"{run.folder}/{name}", shard) for name in ("votes", "scores"))
 
     def apply(batch: DataFrame, position: int) -> None:
-        ledger.append(batch, position)
-        touched = batch.select("submission_name").distinct()
-        predictions = lookup(ledger.read(near=batch), touched, ["submission_name"], "semi")
-        scores.upsert(_progress(predictions, actuals, n_targets), ["submission_name"], position)
+        # The sums come first, so that the stored votes are always those from before their batch.
+        if votes.is_new(position):
+            changes = materialised(_against_earlier(_votes(batch, actuals), votes))
+            stored = changes.where("is_target").select(*_VOTE_KEY, "loss")
+            blocks.upsert(_block_sums(changes, stored, votes, blocks), _BLOCK_KEY, position)
+            votes.upsert(stored, _VOTE_KEY, position)
 
     run.for_each_batch(submissions, apply)
-    return scores.read()
+    return (
+        blocks.read()
+        .groupBy("submission_name")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_scored) AS n_scored"),
+            F.expr(f"{n_targets} - sum(n_listed) AS n_pending"),
+            F.expr("try_divide(sum(loss), sum(n_scored)) AS provisional_score"),
+            F.expr(f"{n_targets} > 0 AND sum(n_scored) = {n_targets} AS complete"),
+        )
+    )
 
 
-def _progress(predictions: DataFrame, actuals: DataFrame, n_targets: int) -> DataFrame:
+def _votes(batch: DataFrame, actuals: DataFrame) -> DataFrame:
     counts = F.expr("n_rows = 1") & is_valid_weight("predicted_weight")
     return (
-        predictions.groupBy("submission_name", "id")
+        batch.groupBy("submission_name", "id")
         .agg(F.expr("count(*) AS n_rows"), F.expr("max(predicted_weight) AS predicted_weight"))
         .join(actuals, "id", "left")
-        .withColumn("loss", F.when(counts, pinball_loss("weight", "predicted_weight")))
-        .groupBy("submission_name")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(loss) AS n_scored"),
-            F.expr(f"{n_targets} - count(weight) AS n_pending"),
-            F.expr("avg(loss) AS provisional_score"),
-            F.expr(f"{n_targets} > 0 AND count(loss) = {n_targets} AS complete"),
+        .select(
+            F.shiftright(F.zeroifnull("id"), _IDS_PER_BLOCK_BITS).alias("block"),
+            *("submission_name", "id", "n_rows"),
+            F.isnotnull("weight").alias("is_target"),
+            F.when(counts, pinball_loss("weight", "predicted_weight")).alias("loss"),
         )
     )
+
+
+def _against_earlier(new: DataFrame, votes: StoredTable) -> DataFrame:
+    """Mark the ids that an earlier batch had too. They have no loss, and ``withdraws`` the one that they had."""
+    earlier = votes.matching(new.select(*_VOTE_KEY), new.select(*_VOTE_KEY, "loss").schema)
+    known = earlier.selectExpr(*_VOTE_KEY, "true AS is_repeat", "loss IS NOT NULL AS withdraws")
+    return new.join(known, _VOTE_KEY, "left").fillna(False).withColumn("loss", F.expr("if(is_repeat, NULL, loss)"))
+
+
+def _block_sums(changes: DataFrame, stored: DataFrame, votes: StoredTable, blocks: StoredTable) -> DataFrame:
+    """The new sums of the blocks that a batch touches."""
+    added = changes.selectExpr(
+        *_BLOCK_KEY,
+        "n_rows",
+        "bigint(is_target AND NOT is_repeat) AS n_listed",
+        "bigint(loss IS NOT NULL) - bigint(withdraws) AS n_scored",
+        "loss",
+    )
+    spoiled = changes.where("withdraws").select(*_BLOCK_KEY).distinct()
+    before = (
+        blocks.matching(changes.select(*_BLOCK_KEY), added.schema)
+        .join(spoiled.withColumn("is_spoiled", F.lit(True)), _BLOCK_KEY, "left")
+        .withColumn("loss", F.expr("if(is_spoiled, NULL, loss)"))
+    )
+    standing = votes.matching(spoiled, stored.schema).join(stored, _VOTE_KEY, "anti")
+    parts = added.unionByName(before, allowMissingColumns=True).unionByName(standing, allowMissingColumns=True)
+    return parts.groupBy(*_BLOCK_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))

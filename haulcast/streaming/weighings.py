@@ -1,65 +1,74 @@
 """The stream of receivals joined with the stream of truck weighings.
 
-A stream join cannot adapt to skew while it runs, so its key is made finer beforehand. A time slot spreads
-a ticket number that is used over and over, and a salt spreads a flood of copies within one slot.
+A stream join fixes where a key's state lives, so a ticket that turns hot would stay in one task for good.
+Both sides therefore go into a stored ledger, and each batch is joined with the earlier rows of its tickets,
+salted by how many rows each ticket has by then on either side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import in_period
 from haulcast.deliveries.transport import scale_weight
-from haulcast.operators.skew import max_group_rows, sampling_fraction
-from haulcast.session import task_count
+from haulcast.operators.joins import lookup
+from haulcast.operators.skew import max_group_rows
+from haulcast.session import materialised
+from haulcast.sources.stored_table import StoredTable, id_range
 from haulcast.streaming.runner import StreamRun
 
 _TOLERANCE = "INTERVAL 2 HOURS"
-_MAX_HOT_SLOTS = 100
-
+_SLOT = ["ticket_no", "day"]
 
-def match_weighings(receivals: DataFrame, transportation: DataFrame, backlog: DataFrame, run: StreamRun) -> DataFrame:
-    """Append a row for each receival and weighing of one ticket within two hours, whichever comes first.
 
-    ``backlog`` holds the receivals that are waiting at the first start, and decides which slots get a salt.
-    """
-    salting = run.decided_once("salting", lambda: {"slots": _hot_slots(backlog), "n_salts": task_count(run.spark)})
-    n_salts = _n_salts(salting["slots"], salting["n_salts"])
-    arrivals = _arrivals(receivals).withColumn("salt", F.pmod(F.xxhash64("row_no"), n_salts).cast("int"))
-    slots = f"array_distinct(array(date(weighed_at - {_TOLERANCE}), date(weighed_at + {_TOLERANCE})))"
-    weighings = (
-        transportation.select("ticket_no", "weighed_at", scale_weight().alias("scale_weight"))
-        .withColumn("slot", F.expr(f"explode({slots})"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+def match_weighings(receivals: DataFrame, transportation: DataFrame, run: StreamRun) -> DataFrame:
+    """Append a row for each receival and weighing of one ticket within two hours, whichever comes first."""
+    ledger, pairs = (
+        StoredTable(run.spark, f"{run.folder}/{name}", id_range("ticket_no"), sorted_by="ticket_no")
+        for name in ("ledger", "pairs")
     )
-    matched = (
-        arrivals.join(weighings, ["ticket_no", "slot", "salt"])
-        .where(f"weighed_at BETWEEN arrival_utc - {_TOLERANCE} AND arrival_utc + {_TOLERANCE}")
-        .select("row_no", "ticket_no", "arrival_utc", "weighed_at", "net_weight", "scale_weight")
-    )
-    return run.append_to(matched, "pairs")
-
 
-def _arrivals(receivals: DataFrame) -> DataFrame:
-    ticketed = in_period(receivals.where("ticket_no IS NOT NULL"))
-    return ticketed.selectExpr("row_no", "ticket_no", "arrival_utc", "net_weight", "date(arrival_utc) AS slot")
+    def apply(batch: DataFrame, position: int) -> None:
+        # The pairs come first, so that the ledger never holds the batch that they are computed for.
+        if pairs.is_new(position):
+            pairs.append(new_pairs(batch, ledger.matching(batch.select("ticket_no"), batch.schema)), position)
+        ledger.append(batch, position)
 
+    arrivals = in_period(receivals).select("row_no", "ticket_no", "arrival_utc", "net_weight")
+    weighings = transportation.select("ticket_no", "weighed_at", scale_weight().alias("scale_weight"))
+    events = arrivals.unionByName(weighings.where("weighed_at IS NOT NULL"), allowMissingColumns=True)
+    run.for_each_batch(events.where("ticket_no IS NOT NULL"), apply)
+    return pairs.read()
 
-def _slot_id() -> Column:
-    return F.xxhash64("ticket_no", "slot")
 
+def new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of an arrival and a weighing among these rows of which at least one is in ``batch``.
 
-def _n_salts(hot_slots: Sequence[int], when_hot: int) -> Column:
-    return F.when(_slot_id().isin(*hot_slots), when_hot).otherwise(1)
-
-
-def _hot_slots(receivals: DataFrame) -> list[int]:
-    """The slots that, judging by a sample, hold more receivals than one task should get."""
-    spark = receivals.sparkSession
-    fraction = sampling_fraction(spark)
-    counts = _arrivals(receivals.sample(fraction, seed=0)).groupBy(_slot_id()).count()
-    hot = counts.where(F.col("count") > fraction * max_group_rows(spark)).orderBy(F.desc("count"))
-    return [slot for slot, _ in hot.take(_MAX_HOT_SLOTS)]
+    The rows of a ticket and day are cut into parts on each side, and every two parts meet under a key of their own.
+    """
+    marked = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    days = f"array_distinct(array(date(weighed_at - {_TOLERANCE}), date(weighed_at + {_TOLERANCE})))"
+    events = materialised(
+        marked.withColumn("day", F.expr(f"explode(nvl2(weighed_at, {days}, array(date(arrival_utc))))"))
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    limit = max_group_rows(batch.sparkSession)
+    parts = [F.ceil(F.count(time) / limit).alias(f"{time}_parts") for time in ("arrival_utc", "weighed_at")]
+    hot = events.groupBy(*_SLOT).agg(*parts).where("arrival_utc_parts > 1 OR weighed_at_parts > 1")
+
+    def side(own: str, other: str, *values: str) -> DataFrame:
+        return lookup(events.where(f"{own} IS NOT NULL"), hot, _SLOT).selectExpr(
+            *(*_SLOT, own, *values),
+            f"is_new AS {own}_is_new",
+            f"pmod(xxhash64(serial), nvl({own}_parts, 1)) AS {own}_part",
+            f"explode(sequence(0, greatest({other}_parts, 1) - 1)) AS {other}_part",
+        )
+
+    return (
+        side("arrival_utc", "weighed_at", "row_no", "net_weight")
+        .join(side("weighed_at", "arrival_utc", "scale_weight"), [*_SLOT, "arrival_utc_part", "weighed_at_part"])
+        .where("arrival_utc_is_new OR weighed_at_is_new")
+        .where(f"weighed_at BETWEEN arrival_utc - {_TOLERANCE} AND arrival_utc + {_TOLERANCE}")
+        .select("row_no", "ticket_no", "arrival_utc", "weighed_at", "net_weight", "scale_weight")
+    )

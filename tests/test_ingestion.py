@@ -56,9 +56,9 @@ def test_strict_normalising_writes_nothing(spark, awkward, tmp_path):
 @pytest.mark.parametrize(
     ("job", "failing_commit"),
     [
-        (ingestion.upsert_receivals_by_ticket, 2),
-        (ingestion.refresh_daily_cumulative, 2),
-        (orders.upsert_purchase_orders, 4),
+        (ingestion.upsert_receivals_by_ticket, 3),
+        (ingestion.refresh_daily_cumulative, 3),
+        (orders.upsert_purchase_orders, 5),
     ],
 )
 def test_a_stopped_run_resumes_even_with_other_batch_bounds(spark, awkward, tmp_path, job, failing_commit):
@@ -71,7 +71,11 @@ def test_a_stopped_run_resumes_even_with_other_batch_bounds(spark, awkward, tmp_
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(ingestion.upsert_receivals_by_ticket, "receivals"), (orders.upsert_purchase_orders, "purchase_orders")],
+    [
+        (ingestion.upsert_receivals_by_ticket, "receivals"),
+        (ingestion.refresh_daily_cumulative, "receivals"),
+        (orders.upsert_purchase_orders, "purchase_orders"),
+    ],
 )
 def test_exports_may_overlap_and_come_in_any_order(spark, awkward, tmp_path, job, name):
     rows = pq.read_table(f"{awkward}/{name}.parquet").to_pylist()
@@ -80,6 +84,60 @@ def test_exports_may_overlap_and_come_in_any_order(spark, awkward, tmp_path, job
     assert_same_table(stored, run_sql(awkward, statement(job.__name__)))
 
 
+RECEIVAL_LINES = ["ticket_no,rm_id,date_arrival,net_weight"] + [
+    f"{ticket},7,2014-01-0{day},{10 * day}" for day, ticket in enumerate([1, "", 1, "", 4], start=1)
+]
+ORDER_LINES = ["purchase_order_id,item_no,rm_id,quantity,delivery_date,status,modified_at"] + [
+    f"{order},1,7,{quantity},2014-02-01,open,2014-01-01" for quantity, order in enumerate([1, 2, 2, 3, 4])
+]
+
+
+@pytest.mark.parametrize("n_later_rows", [2, 3])
+@pytest.mark.parametrize(
+    ("job", "name", "csv_lines", "columns", "expected"),
+    [
+        (
+            ingestion.upsert_receivals_by_ticket,
+            "receivals",
+            RECEIVAL_LINES,
+            ["row_no", "ticket_no", "net_weight", "first_row_no"],
+            [(2, None, 20, 2), (3, 1, 30, 1), (4, None, 40, 4), (5, 4, 50, 5)],
+        ),
+        (
+            ingestion.refresh_daily_cumulative,
+            "receivals",
+            RECEIVAL_LINES,
+            ["year_to_date_weight"],
+            [(10,), (30,), (60,), (100,), (150,)],
+        ),
+        (
+            orders.upsert_purchase_orders,
+            "purchase_orders",
+            ORDER_LINES,
+            ["purchase_order_id", "quantity"],
+            [(1, 0), (2, 2), (3, 3), (4, 4)],
+        ),
+    ],
+    ids=["tickets", "days", "orders"],
+)
+def test_unnumbered_exports_follow_each_other(spark, tmp_path, job, name, csv_lines, columns, expected, n_later_rows):
+    header, *rows = csv_lines
+    exports = {"a.csv": [header, *rows[:2]], "b.csv": [header, *rows[2 : 2 + n_later_rows]]}
+    write_files(tmp_path, {file: "\n".join(export) for file, export in exports.items()})
+    for file in ("a.csv", "b.csv", "a.csv"):
+        stored = job(spark, Dataset(spark, paths={name: str(tmp_path / file)}), str(tmp_path / "out"), n_batches=1)
+    assert rows_of(stored, *columns) == (expected if n_later_rows == 3 else expected[:-1])
+
+
+def test_times_in_another_layout(spark, tmp_path):
+    content = "rm_id,date_arrival,net_weight\n7,04.03.2014 23:30,5\n7,31.02.2014 00:00,6\n"
+    path = write_files(tmp_path, {"export.csv": content}) + "/export.csv"
+    chart = deliveries.top_materials_cumulative_weight(spark, path, time_format="dd.MM.yyyy HH:mm")
+    assert rows_of(chart, "arrival_utc", "cumsum_weight") == [(datetime(2014, 3, 4, 23, 30), 5)]
+    stored = ingestion.normalise_receivals(spark, path, time_format="dd.MM.yyyy HH:mm")
+    assert rows_of(stored, "row_no", "time_status") == [(1, "ok"), (2, "malformed")]
+
+
 def test_order_versions_without_a_key_are_quarantined(spark, awkward, tmp_path):
     orders.upsert_purchase_orders(spark, awkward, str(tmp_path), n_batches=2)
     quarantine = lines.order_quarantine(spark, f"{tmp_path}/order_quarantine")

@@ -1,5 +1,8 @@
 """Reading CSV in its several forms, and publishing outputs. The broken values are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,10 +15,11 @@ from haulcast import Dataset, InputError, read_csv, session, write_submission
 from haulcast.functions.text import MISSING_TOKENS
 from haulcast.plans.ingestion import load_dataset_folder
 from haulcast.session import session_settings, small_table
-from haulcast.sources import csv_lines, csv_tables
-from haulcast.sources.csv_tables import write_csv
+from haulcast.sources import csv_lines, stored_table
+from haulcast.sources.csv_tables import read_text_columns, write_csv
+from haulcast.sources.exports import pending_batches
 from haulcast.sources.sinks import write_table
-from haulcast.sources.stored_table import StoredTable, pending_batches
+from haulcast.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, rows_of, write_files
 
 DATA_FOLDER = {
@@ -63,7 +67,7 @@ def test_absent_tables_absent_columns_and_unreadable_values_fail_clearly(spark,
 
 def test_files_of_one_table_with_different_headers_are_not_mixed_up(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"})
-    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
+    with pytest.raises(InputError, match="header"):
         read_csv(spark, folder).collect()
 
 
@@ -80,13 +84,24 @@ def test_csv_returns_every_value_unchanged(spark, awkward, tmp_path, name):
     assert_same_rows(rows_of(Dataset(spark, paths={name: path}).table(name)), expected)
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(csv_tables, "_LARGE_FILE_BYTES", 1000)
-    folder = write_files(tmp_path, {"big.csv": "n,note\n" + "1,plain\n" * 999 + f'2,"{note}"\n'})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = rows_of(read_csv(spark, folder).select("*", F.spark_partition_id()))
-    assert (len(rows), rows[-1][:2], rows[-1][2] > 0) == (1000, (2, note), is_split)
+@pytest.mark.parametrize("block_bytes", [97, 1000, 10**8])
+def test_records_are_the_same_at_any_block_size_and_with_any_line_ends(spark, tmp_path, block_bytes):
+    draw = random.Random(0)
+    notes = ["plain", '5" nail', '"a,b"', '"a\nb"', '"a\r\n\r\n""b"",\n"', '"x\n"', '"' + "long\n" * 60 + '"', " ", "é\\"]
+    body = "".join(f"{n},{draw.choice(notes)},{draw.choice(notes)}" + draw.choice(["\n", "\r\n", "\n\n"]) for n in range(60))
+    content = f"n,note,n\r\n{body}  \n60"
+    expected = [(*fields, None)[:2] for fields in list(csv.reader(io.StringIO(content, newline="")))[1:] if fields]
+    settings = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings):
+        table = read_text_columns(spark, write_files(tmp_path, {"big.csv": "\ufeff" + content}), "row_no")
+        n_tasks = len(table.inputFiles())
+    assert [row[1:] for row in rows_of(table.selectExpr("int(row_no)", "n", "note"))] == expected
+    assert (n_tasks > 1) == (block_bytes < len(content))
+
+
+def test_a_file_that_ends_within_quotes_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="ends within a quoted field"):
+        read_csv(spark, write_files(tmp_path, {"cut.csv": 'n,note\n1,"cut\n2,lost\n'}))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
@@ -136,7 +151,7 @@ def keyed(spark, *rows):
     return small_table(spark, rows, "key int, value string")
 
 
-def test_an_upsert_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
+def test_an_upsert_rewrites_no_stored_file(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), F.expr("key DIV 10"))
     table.upsert(keyed(spark, (1, "a"), (2, "b"), (11, "c")), ["key"], position=1)
     earlier = table.read()
@@ -144,7 +159,7 @@ def test_an_upsert_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     table.upsert(keyed(spark, (2, "replayed")), ["key"], position=2)
     assert rows_of(table.read()) == [(1, "a"), (2, "B"), (11, "c"), (21, "d")]
     assert rows_of(earlier) == [(1, "a"), (2, "b"), (11, "c")]
-    assert len(set(earlier.inputFiles()) & set(table.read().inputFiles())) == 1
+    assert set(earlier.inputFiles()) < set(table.read().inputFiles())
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
@@ -163,6 +178,17 @@ def test_many_appends_are_compacted(spark, tmp_path):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_compaction_keeps_the_newest_row_of_each_key_and_leaves_old_levels_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_FOLDERS_PER_LEVEL", 2)
+    table, expected = StoredTable(spark, str(tmp_path)), {}
+    for number, key in enumerate([None, 1, 2, 1, None, 3, 1, 2]):
+        table.upsert(keyed(spark, (key, str(number))), ["key"])
+        expected[key] = str(number)
+    assert_same_rows(rows_of(StoredTable(spark, str(tmp_path)).read()), list(expected.items()))
+    # Versions 3 and 6 each took in the two before them.
+    assert sorted(int(Path(file).parts[-3][:10]) for file in table.read().inputFiles()) == [3, 6, 7, 8]
+
+
 def test_batches_cover_extreme_row_numbers_exactly_once(spark, tmp_path):
     numbers = [(-(2**63),), (0,), (2**63 - 1,)]
     table = StoredTable(spark, str(tmp_path))

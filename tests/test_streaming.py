@@ -8,11 +8,14 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from haulcast import Dataset, InputError
 from haulcast.plans import streams
 from haulcast.plans.sql import statement
+from haulcast.session import session_settings
 from haulcast.sources import files
+from haulcast.streaming.weighings import new_pairs
 from tests.support import arrow_table, assert_same_table, rows_of, run_sql, stop_at_call, write_files, write_folder
 
 STREAMED_TABLES = ("receivals", "transportation", "submissions")
@@ -29,10 +32,10 @@ def deliver(inbox, name, table):
 @pytest.mark.parametrize(
     ("job", "failing_commit"),
     [
-        (streams.stream_receival_ingest, None),
-        (streams.stream_match_weighings, None),
+        (streams.stream_receival_ingest, 1),
+        (streams.stream_match_weighings, 2),
         (streams.stream_weekly_material_totals, 1),
-        (streams.stream_drop_resent_receivals, 1),
+        (streams.stream_drop_resent_receivals, None),
         (streams.stream_top_materials_cumulative, 2),
         (streams.stream_order_completion, 2),
         (streams.stream_submission_scores, 2),
@@ -68,7 +71,7 @@ def test_a_single_file_is_replayed_in_several_batches(spark, sample, tmp_path):
 
 def test_a_stream_is_not_continued_with_another_file_or_period(spark, empty, sample, tmp_path):
     streams.stream_top_materials_cumulative(spark, empty, str(tmp_path))
-    with pytest.raises(InputError, match="bytes"):
+    with pytest.raises(InputError, match="checksum"):
         streams.stream_top_materials_cumulative(spark, sample, str(tmp_path))
     with pytest.raises(InputError, match="period"):
         streams.stream_top_materials_cumulative(spark, empty, str(tmp_path), start="2013-01-01")
@@ -98,6 +101,44 @@ def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path):
     assert rows_of(streams.stream_receival_ingest(spark, inbox)) == [(1, "quarantine", 3, None, None, "soon")]
 
 
+def test_gate_files_are_read_by_their_own_headers_and_bad_records_quarantined(spark, tmp_path):
+    # The damaged records are made up for the test.
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    dataset = Dataset(spark, paths={"receivals": str(inbox)})
+    assert rows_of(streams.stream_receival_ingest(spark, dataset, output)) == []
+    write_files(inbox, {"a [1].csv": "rm_id,date_arrival,net_weight\r\n1,2014-01-01,5\n2,2014-01-01,12 kg\n"})
+    streams.stream_receival_ingest(spark, dataset, output)
+    write_files(inbox, {"b.csv": "net_weight,gate,rm_id,date_arrival\n7,x,3,NA\n", "c.csv": "rm_id\n4\n"})
+    stored = rows_of(streams.stream_receival_ingest(spark, dataset, output))
+    assert len({row[0] for row in stored}) == 4
+    assert sorted(row[1:] for row in stored) == [
+        ("quarantine", 2, datetime(2014, 1, 1), None, "2,2014-01-01,12 kg"),
+        ("quarantine", 4, None, None, "4"),
+        ("table", 1, datetime(2014, 1, 1), 5, None),
+        ("table", 3, None, 7, None),
+    ]
+
+
+def test_another_file_of_the_same_size_is_refused(spark, tmp_path):
+    write_files(tmp_path, {f"{n}.csv": f"rm_id,date_arrival,net_weight\n1,2014-01-01,{n}\n" for n in (1, 2)})
+    streams.stream_receival_ingest(spark, str(tmp_path / "1.csv"), str(tmp_path / "out"))
+    with pytest.raises(InputError, match="checksum"):
+        streams.stream_receival_ingest(spark, str(tmp_path / "2.csv"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(("hot", "calm"), [("arrival_utc", "weighed_at"), ("weighed_at", "arrival_utc")])
+def test_a_ticket_that_turns_hot_on_either_side_is_spread(spark, tiny_tasks, cluster_sized_joins, hot, calm):
+    def events(count, own, other):
+        times = f"TIMESTAMP_NTZ '2014-01-01 12:00:00' AS {own}", f"CAST(NULL AS timestamp_ntz) AS {other}"
+        return spark.range(count).selectExpr("id AS row_no", "1L AS ticket_no", *times, "1D net_weight", "2D scale_weight")
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = new_pairs(events(200, hot, calm), events(2, calm, hot).unionByName(events(1, hot, calm)))
+        per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 400 and max(per_task) < 150
+
+
 def test_a_late_row_moves_or_withdraws_a_completion(spark, tmp_path):
     line = {"purchase_order_id": 1, "item_no": 10}
     data = write_folder(tmp_path / "data", purchase_orders=[{**line, "quantity": 100.0}])
