@@ -15,3 +15,7 @@ class ValidationError(HaulcastError):
     def __init__(self, code: str, message: str):
         super().__init__(message)
         self.code = code
+
+
+class ConvergenceError(HaulcastError):
+    """An iterative fit ran out of steps before it reached its tolerance."""

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.loss import SCORE_QUANTILE
 from haulcast.models.records import save_record, saved_record
-from haulcast.models.series import for_training, step_increments
+from haulcast.models.series import for_training, future_steps, step_increments
 from haulcast.models.tabular import horizon_rows
 from haulcast.sources import files
 
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 30_000
 _BINS_PER_UNIT = 40
+# Ratios beyond this share the last bin. A low quantile depends on how many lie above it, not on how far.
 _LARGEST_RATIO = 3
 
 
@@ -54,7 +55,7 @@ class TreeModel:
     def per_step(self, series: DataFrame, cutoff: date) -> DataFrame:
         """Per ``rm_id``, the array ``per_step`` of the weight expected in each step after ``cutoff``."""
         rows = self.predict(horizon_rows(series.where(F.col("origin") == cutoff)))
-        return rows.groupBy("rm_id").agg(step_increments("predicted").alias("per_step"))
+        return rows.groupBy("rm_id").agg(step_increments("predicted", future_steps(series)).alias("per_step"))
 
 
 def training_rows(series: DataFrame) -> DataFrame | None:
@@ -81,10 +82,10 @@ def train(rows: DataFrame | None, settings: TreeSettings) -> TreeModel:
     return TreeModel(trees, *_calibrate(trees.transform(rows)))
 
 
-def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path: str) -> TreeModel:
-    """The model saved at ``path`` if it was made for this cutoff and these settings; else train and save one."""
+def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path: str, history: str = "") -> TreeModel:
+    """The model saved at ``path`` if it was made for this cutoff, settings and ``history`` checksum; else a new one."""
     spark = series.sparkSession
-    recipe = {"cutoff": str(cutoff), **asdict(settings)}
+    recipe = {"cutoff": str(cutoff), "history": history, "n_steps": future_steps(series), **asdict(settings)}
     if saved := saved_record(spark, f"{path}/model.json", recipe):
         trees = GBTRegressionModel.load(trees_path(path)) if files.exists(spark, trees_path(path)) else None
         return TreeModel(trees, saved["intercept"], saved["slope"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.evaluation.alignment import targets
-from haulcast.models.series import for_training, per_id, step_increments
+from haulcast.models.series import for_training, future_steps, per_id, step_increments
 from haulcast.models.tabular import horizon_rows
 from haulcast.operators.ordered import accumulate, sum_of
 from haulcast.sources import files
@@ -37,7 +37,7 @@ def delivery_probabilities(series: DataFrame, mapping: DataFrame, cutoff: date,
         forest.transform(horizon_rows(series.where(F.col("origin") == cutoff)))
         .withColumn("hazard", F.expr(f"-ln(1 - least(prediction, {_NEVER_CERTAIN}D))"))
         .groupBy("rm_id")
-        .agg(step_increments("hazard").alias("per_step"))
+        .agg(step_increments("hazard", future_steps(series)).alias("per_step"))
     )
     return per_id(mapping, hazards, cutoff, "hazard").selectExpr("id", "1 - exp(-hazard) AS delivery_probability")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import inbound_deliveries
 from haulcast.deliveries.profiles import season_profiles
+from haulcast.errors import ConvergenceError
 from haulcast.functions.arrays import array_total, sql_array, sums_by
 from haulcast.session import checkpointed, in_parallel, materialised, small_table
 
@@ -21,8 +20,6 @@ _MONTHS = range(12)
 _TOLERANCE = 1e-9
 _MAX_STEPS = 500
 
-_log = logging.getLogger(__name__)
-
 
 def seasonal_factors(receivals: DataFrame) -> DataFrame:
     """Fit monthly weight as a ``level`` per material times a ``factor`` per calendar month, averaging 1.
@@ -130,5 +127,4 @@ def _balance(cells: np.ndarray, observed: np.ndarray) -> np.ndarray:
         step /= max(1.0, np.ptp(step))
         if deviance(factors * np.exp(step)) <= deviance(factors) + 1e-13:
             factors = factors * np.exp(step)
-    _log.warning("The seasonal factors still miss a month's total by a relative %.1e", np.abs(misfit).max())
-    return factors
+    raise ConvergenceError(f"The seasonal factors still miss a month's total by a relative {np.abs(misfit).max():.1e}.")

@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 from haulcast.functions.loss import SCORE_QUANTILE
 from haulcast.models.lstm import Lstm, sigmoid
 from haulcast.models.records import save_record, saved_record
-from haulcast.models.series import FUTURE_STEPS, PAST_STEPS, for_training
+from haulcast.models.series import PAST_STEPS, for_training, future_steps
 from haulcast.operators.vectors import as_array_column, as_matrix, sum_over_tasks
 
 _N_INPUTS = 8
 _N_AMOUNTS = 3
 _MOST_TRUST = 1.25
 _SERIES_PER_TASK = 4000
-_MIN_SERIES_PER_EPOCH = 10_000
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.99
 
@@ -43,6 +42,7 @@ class SequenceSettings:
 
     n_hidden: int = 16
     n_epochs: int = 5
+    passes_per_epoch: int = 2
     batch_size: int = 128
     learning_rate: float = 0.02
     decay_per_epoch: float = 0.7
@@ -67,11 +67,12 @@ class _Encoded(NamedTuple):
         return _Encoded(*(array.take(chosen, axis=-1) for array in self))
 
 
-def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: str) -> np.ndarray:
-    """The trained weights. Epochs that ``folder`` already holds for this cutoff and these settings are skipped."""
+def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: str, history: str = "") -> np.ndarray:
+    """The trained weights. Epochs that ``folder`` holds for this cutoff, settings and ``history`` are skipped."""
     spark = series.sparkSession
     # The number of epochs is left out, so that a model can be trained further.
-    recipe = {"cutoff": str(cutoff), **asdict(settings), "n_epochs": None}
+    inputs = {"cutoff": str(cutoff), "history": history, "n_steps": future_steps(series)}
+    recipe = {**inputs, **asdict(settings), "n_epochs": None}
     paths = [f"{folder}/epoch_{epoch + 1:04d}.json" for epoch in range(settings.n_epochs)]
     n_finished, weights = 0, settings.network.initial_weights(settings.seed)
     while n_finished < len(paths) and (saved := saved_record(spark, paths[n_finished], recipe)):
@@ -82,9 +83,7 @@ def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: s
     examples, n_examples = for_training(series.where("n_known > 0"), [F.xxhash64("origin", "rm_id")], _SERIES_PER_TASK)
     for epoch in range(n_finished, len(paths)):
         if n_examples:
-            # A short history is read several times, so that an epoch still has enough updates.
-            n_passes = math.ceil(_MIN_SERIES_PER_EPOCH / max(n_examples, settings.batch_size))
-            summed = sum_over_tasks(examples, partial(_improve, weights, settings, epoch, n_passes))
+            summed = sum_over_tasks(examples, partial(_improve, weights, settings, epoch))
             weights = summed[1:] / summed[0]
         save_record(spark, paths[epoch], recipe, weights=weights.tolist())
     return weights
@@ -109,7 +108,7 @@ def _encode(batch: pa.RecordBatch) -> _Encoded:
     scale = 1 + (usual + still_open[PAST_STEPS:].mean(axis=0)) / 2
     future = np.zeros_like(outcome)
     so_far = np.concatenate([delivered, future])
-    year_before = np.concatenate([np.zeros_like(delivered), delivered[:FUTURE_STEPS]])
+    year_before = np.concatenate([np.zeros_like(delivered), delivered[:len(outcome)]])
     # The constants only bring each channel roughly into [-1, 1].
     channels = np.broadcast_arrays(
         *(np.log1p(weights / scale) for weights in (so_far, year_before, due, still_open)),
@@ -119,7 +118,7 @@ def _encode(batch: pa.RecordBatch) -> _Encoded:
         np.log1p(batch["days_idle"].to_numpy()) / 2 - 1.5,
     )
     amounts = np.broadcast_arrays(still_open[PAST_STEPS:], still_open[PAST_STEPS - 1 : -1], usual)
-    is_known = np.arange(FUTURE_STEPS)[:, None] < batch["n_known"].to_numpy()
+    is_known = np.arange(len(outcome))[:, None] < batch["n_known"].to_numpy()
     return _Encoded(
         scale=scale,
         inputs=np.stack(channels, axis=1).astype(np.float32),
@@ -130,14 +129,14 @@ def _encode(batch: pa.RecordBatch) -> _Encoded:
 
 
 def _improve(
-    weights: np.ndarray, settings: SequenceSettings, epoch: int, n_passes: int, batches: Iterator[pa.RecordBatch]
+    weights: np.ndarray, settings: SequenceSettings, epoch: int, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """One task's epoch of Adam updates. Returns its number of series, followed by its weights times that."""
     weights = weights.astype(np.float32)
     rate = settings.learning_rate * settings.decay_per_epoch**epoch
     random = np.random.default_rng([settings.seed, epoch])
     mean, square = np.zeros((2, len(weights)), np.float32)
-    n_series = n_updates = 0
+    n_series, n_updates, n_passes = 0, 0, settings.passes_per_epoch
     for batch in batches:
         n_series += len(batch)
         encoded = _Encoded(*map(np.ascontiguousarray, _encode(batch)))

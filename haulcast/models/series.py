@@ -7,80 +7,106 @@ forecast can never fall as its period grows.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.deliveries.arrivals import DELIVERY_INPUT
 from haulcast.forecasting.features import weights_around
 from haulcast.functions.arrays import array_total, sql_array, sums_by
+from haulcast.functions.numbers import nan_to_null
+from haulcast.operators.checksums import checksum
 from haulcast.operators.joins import lookup
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import NOT_CANCELLED, lines_due_around
-from haulcast.session import checkpointed, materialised
+from haulcast.session import checkpointed, in_parallel, materialised
 
 STEP_DAYS = 30
 PAST_STEPS = 12
-FUTURE_STEPS = 5
-N_ORIGINS = 16
+SEASON_STEPS = 5
 ORIGIN_STEP_MONTHS = 2
 
-_STEPS = range(PAST_STEPS + FUTURE_STEPS)
 _DAYS_BACK = PAST_STEPS * STEP_DAYS
-_MAX_DAYS_IDLE = 730
 # No day or order comes near this many kilograms. A value beyond it is a glitch that would swamp a fit.
 _MAX_PLAUSIBLE_KG = 1e15
 
+_log = logging.getLogger(__name__)
+
 
 def material_series(
-    daily: DataFrame, purchase_orders: DataFrame, cutoff: date, wanted: DataFrame | None = None
+    daily: DataFrame,
+    purchase_orders: DataFrame,
+    cutoff: date,
+    wanted: DataFrame | None = None,
+    n_steps: int = SEASON_STEPS,
 ) -> DataFrame:
     """From daily totals and orders before ``cutoff``, a row per material and ``origin`` up to that day.
 
+    Origins go back to the first delivery, so the whole history is learned from. Infinite and absurd weights are
+    left out, with a warning that counts them.
+
     ``delivered`` holds the weight of the past steps, oldest first. ``due`` and ``open`` hold the ordered
     and the still open quantity of the past and future steps, as known at the origin. ``outcome`` holds
-    the weight of the future steps, of which the first ``n_known`` end by the cutoff. The materials in
+    the weight of the ``n_steps`` future steps, of which the first ``n_known`` end by the cutoff. The materials in
     ``wanted`` get a row at the cutoff even if nothing is known of them.
     """
-    origins = Origins.ending_at(cutoff, N_ORIGINS, ORIGIN_STEP_MONTHS)
-    history = _history(daily.where(F.col("arrival_day") < cutoff), origins)
+    daily = materialised(daily.where(F.col("arrival_day") < cutoff))
+    origins = Origins.back_to(_first_day(daily, purchase_orders) or cutoff, cutoff, ORIGIN_STEP_MONTHS)
+    steps = range(PAST_STEPS + n_steps)
+    book = _order_book(purchase_orders, origins, steps, wanted)
+
+    def weights(some: range) -> str:
+        return sql_array(f"greatest(weight_{step}, 0)" for step in some)
+
+    series = _history(daily, origins, steps).join(book, ["origin", "rm_id"], "full").selectExpr(
+        "origin",
+        "rm_id",
+        f"nvl(days_idle, datediff(origin, DATE '{origins.days[0]}') + {_DAYS_BACK}) AS days_idle",
+        *[f"nvl({count}, 0) AS {count}" for count in ("n_days_year", "n_days_quarter")],
+        f"{weights(steps[:PAST_STEPS])} AS delivered",
+        *[f"nvl({kind}, array_repeat(0D, {len(steps)})) AS {kind}" for kind in ("due", "open")],
+        f"{weights(steps[PAST_STEPS:])} AS outcome",
+        f"int(least(datediff(DATE '{cutoff}', origin) DIV {STEP_DAYS}, {n_steps})) AS n_known",
+    )
+    return materialised(series).withMetadata("outcome", {"n_steps": n_steps})
 
-    def weights(steps: range) -> str:
-        return sql_array(f"greatest(weight_{step}, 0)" for step in steps)
 
-    return materialised(
-        history.join(_order_book(purchase_orders, origins, wanted), ["origin", "rm_id"], "full").selectExpr(
-            "origin",
-            "rm_id",
-            f"least(days_idle, {_MAX_DAYS_IDLE}) AS days_idle",
-            *[f"nvl({count}, 0) AS {count}" for count in ("n_days_year", "n_days_quarter")],
-            f"{weights(_STEPS[:PAST_STEPS])} AS delivered",
-            *[f"nvl({kind}, array_repeat(0D, {len(_STEPS)})) AS {kind}" for kind in ("due", "open")],
-            f"{weights(_STEPS[PAST_STEPS:])} AS outcome",
-            f"int(least(datediff(DATE '{cutoff}', origin) DIV {STEP_DAYS}, {FUTURE_STEPS})) AS n_known",
-        )
-    )
+def future_steps(series: DataFrame) -> int:
+    """How many steps ahead a table from :func:`material_series` looks."""
+    return series.schema["outcome"].metadata["n_steps"]
+
+
+def steps_to_cover(cutoff: date, last_day: date | None) -> int:
+    """The steps from ``cutoff`` through ``last_day``, but no further ahead than the year that the models look back."""
+    return min(max(((last_day or cutoff) - cutoff).days, 0) // STEP_DAYS + 1, PAST_STEPS)
+
+
+def history_checksum(receivals: DataFrame, purchase_orders: DataFrame) -> str:
+    """A name for what the models learn from, so that one saved for other data is not taken for current."""
+    delivered = receivals.select(*(name for name in DELIVERY_INPUT if name in receivals.columns))
+    return "; ".join(in_parallel(receivals.sparkSession, checksum, [delivered, purchase_orders]))
 
 
 def for_training(examples: DataFrame, order: list[Column | str], rows_per_task: int) -> tuple[DataFrame, int]:
-    """The examples, checkpointed in a layout that does not depend on how the input was split, and their number."""
+    """The examples, checkpointed in a layout that depends on neither input splits nor cores, and their number."""
+    examples = materialised(examples)
     n_examples = examples.count()
-    n_tasks = min(n_examples // rows_per_task + 2, examples.sparkSession.sparkContext.defaultParallelism)
-    return checkpointed(examples.repartition(n_tasks, "origin", "rm_id").sortWithinPartitions(*order)), n_examples
+    laid_out = examples.repartition(n_examples // rows_per_task + 1, "origin", "rm_id").sortWithinPartitions(*order)
+    return checkpointed(laid_out), n_examples
 
 
 def period_shares(cutoff: date) -> Column:
-    """For a mapping row, the array of how much of each step after ``cutoff`` its period covers.
+    """For a mapping row with an array ``per_step``, how much of each step after ``cutoff`` its period covers.
 
     The last step stands for all later time too, so its share can exceed one.
     """
     start = f"datediff(forecast_start_date, DATE '{cutoff}')"
     stop = f"datediff(forecast_end_date, DATE '{cutoff}') + 1"
-    shares = []
-    for step in range(FUTURE_STEPS):
-        until = stop if step == FUTURE_STEPS - 1 else f"least({stop}, {(step + 1) * STEP_DAYS})"
-        shares.append(f"greatest({until} - greatest({start}, {step * STEP_DAYS}), 0) / {STEP_DAYS}")
-    return F.expr(sql_array(shares))
+    until = f"if(step = size(per_step) - 1, {stop}, least({stop}, (step + 1) * {STEP_DAYS}))"
+    share = f"greatest({until} - greatest({start}, step * {STEP_DAYS}), 0) / {STEP_DAYS}"
+    return F.expr(f"transform(per_step, (amount, step) -> {share})")
 
 
 def over_period(per_step: Column, shares: Column) -> Column:
@@ -94,15 +120,24 @@ def per_id(mapping: DataFrame, per_material: DataFrame, cutoff: date, name: str
     return lookup(mapping, per_material, ["rm_id"]).select("id", amount.alias(name))
 
 
-def step_increments(cumulative: str, *, never_falling: bool = True) -> Column:
+def step_increments(cumulative: str, n_steps: int, *, never_falling: bool = True) -> Column:
     """Aggregate: from one row per ``horizon`` with a running total, the array of what each step adds."""
     covered = "<=" if never_falling else "="
-    totals = [f"max({cumulative}) FILTER (WHERE horizon {covered} {h})" for h in range(1, FUTURE_STEPS + 1)]
+    totals = [f"max({cumulative}) FILTER (WHERE horizon {covered} {h})" for h in range(1, n_steps + 1)]
     return F.expr(sql_array(f"{now} - {before}" for before, now in zip(["0", *totals], totals)))
 
 
-def _history(daily: DataFrame, origins: Origins) -> DataFrame:
-    starts = {step: step * STEP_DAYS - _DAYS_BACK for step in _STEPS}
+def _first_day(daily: DataFrame, purchase_orders: DataFrame) -> date | None:
+    """The first day with a delivery. The same pass counts the weights that the series leave out."""
+    weights = daily.select("arrival_day", "day_weight").union(purchase_orders.select(F.lit(None), nan_to_null("quantity")))
+    first, n_absurd = weights.selectExpr("min(arrival_day)", f"count_if(abs(day_weight) >= {_MAX_PLAUSIBLE_KG}D)").first()
+    if n_absurd:
+        _log.warning("Leaving out %d daily totals and order versions of %g kg or more", n_absurd, _MAX_PLAUSIBLE_KG)
+    return first
+
+
+def _history(daily: DataFrame, origins: Origins, steps: range) -> DataFrame:
+    starts = {step: step * STEP_DAYS - _DAYS_BACK for step in steps}
     return weights_around(
         daily.withColumn("day_weight", F.expr(f"if(abs(day_weight) < {_MAX_PLAUSIBLE_KG}D, day_weight, 0)")),
         origins,
@@ -112,9 +147,9 @@ def _history(daily: DataFrame, origins: Origins) -> DataFrame:
     )
 
 
-def _order_book(purchase_orders: DataFrame, origins: Origins, wanted: DataFrame | None) -> DataFrame:
+def _order_book(purchase_orders: DataFrame, origins: Origins, steps: range, wanted: DataFrame | None) -> DataFrame:
     lines = (
-        lines_due_around(purchase_orders, origins, _DAYS_BACK, FUTURE_STEPS * STEP_DAYS)
+        lines_due_around(purchase_orders, origins, _DAYS_BACK, len(steps) * STEP_DAYS - _DAYS_BACK)
         .where(f"rm_id IS NOT NULL AND quantity > 0 AND quantity < {_MAX_PLAUSIBLE_KG}D AND {NOT_CANCELLED}")
         .selectExpr(
             "origin",
@@ -127,5 +162,5 @@ def _order_book(purchase_orders: DataFrame, origins: Origins, wanted: DataFrame
     if wanted is not None:
         placeholders = wanted.select(F.lit(origins.days[-1]).alias("origin"), "rm_id")
         lines = lines.unionByName(placeholders, allowMissingColumns=True)
-    per_step = [sums_by("step", _STEPS, kind).alias(kind) for kind in ("due", "open")]
+    per_step = [sums_by("step", steps, kind).alias(kind) for kind in ("due", "open")]
     return lines.groupBy("origin", "rm_id").agg(*per_step)

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.models.series import FUTURE_STEPS, PAST_STEPS, STEP_DAYS
+from haulcast.models.series import PAST_STEPS, STEP_DAYS, future_steps
 
 # Weights are given relative to the row's scale, so that what is learned carries over between large and small materials.
 FEATURES = {
@@ -35,12 +35,13 @@ def horizon_rows(series: DataFrame) -> DataFrame:
     ``scale`` is a rough guess at the weight, halfway between last year's rate and the open orders.
     ``actual`` is the weight that came within the horizon, provided that this ``is_known`` by the cutoff.
     """
+    n_steps = future_steps(series)
 
     def fixed(array: str, steps: range) -> str:
         return " + ".join(f"{array}[{step}]" for step in steps)
 
     def within_horizon(array: str, first: int) -> str:
-        return " + ".join(f"if(horizon > {step}, {array}[{first + step}], 0)" for step in range(FUTURE_STEPS))
+        return " + ".join(f"if(horizon > {step}, {array}[{first + step}], 0)" for step in range(n_steps))
 
     summed = series.selectExpr(
         "*",
@@ -49,7 +50,7 @@ def horizon_rows(series: DataFrame) -> DataFrame:
         f"{fixed('delivered', range(PAST_STEPS))} AS last_year",
         f"{fixed('due', range(PAST_STEPS))} AS due_last_year",
     )
-    by_horizon = summed.withColumn("horizon", F.expr(f"explode(sequence(1, {FUTURE_STEPS}))")).selectExpr(
+    by_horizon = summed.withColumn("horizon", F.expr(f"explode(sequence(1, {n_steps}))")).selectExpr(
         "*",
         f"{within_horizon('delivered', 0)} AS year_before",
         f"{within_horizon('open', PAST_STEPS)} AS open_due",

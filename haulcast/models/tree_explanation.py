@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.models.boosted_trees import TreeModel, trees_path
-from haulcast.models.series import over_period, period_shares, step_increments
+from haulcast.models.series import future_steps, over_period, period_shares, step_increments
 from haulcast.models.tabular import FEATURES, horizon_rows
 from haulcast.operators.joins import lookup
 from haulcast.operators.vectors import as_array_column, as_matrix
@@ -130,7 +130,7 @@ def _parts_per_step(leaves: list[Leaf], intercept: float, series: DataFrame) ->
         .withColumn("shares", F.array_append(shapley("inputs"), average_share))
         .selectExpr("rm_id", "horizon", "scale", "posexplode(shares) AS (part_no, share)")
         .groupBy("rm_id", "part_no")
-        .agg(step_increments("share * scale", never_falling=False).alias("part_per_step"))
+        .agg(step_increments("share * scale", future_steps(series), never_falling=False).alias("part_per_step"))
         .groupBy("rm_id")
         .agg(F.expr("sort_array(collect_list(struct(part_no, part_per_step))).part_per_step AS parts_per_step"))
     )

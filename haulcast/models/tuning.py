@@ -16,7 +16,7 @@ from haulcast.functions.loss import pinball_loss
 from haulcast.models import boosted_trees
 from haulcast.models.boosted_trees import TreeSettings
 from haulcast.models.records import save_record, saved_record
-from haulcast.models.series import FUTURE_STEPS, STEP_DAYS, material_series
+from haulcast.models.series import SEASON_STEPS, STEP_DAYS, history_checksum, material_series
 from haulcast.session import in_parallel, materialised
 from haulcast.sources import files
 
@@ -57,11 +57,12 @@ class _Candidate:
     number: int
     settings: TreeSettings
     origins: Sequence[date]
+    history: str
     path: str
 
     @property
     def recipe(self) -> dict:
-        return {"origins": [str(origin) for origin in self.origins], **asdict(self.settings)}
+        return {"origins": [str(origin) for origin in self.origins], "history": self.history, **asdict(self.settings)}
 
     def record(self) -> dict | None:
         return saved_record(self.spark, f"{self.path}/record.json", self.recipe)
@@ -86,11 +87,11 @@ def tune(
     """Every candidate's prediction for each origin and known material, with the best candidate ``chosen``.
 
     Each candidate publishes its predictions, settings and score in a folder of its own, and is skipped
-    when a later run finds them there.
+    when a later run on the same data finds them there.
     """
-    spark = receivals.sparkSession
+    spark, history = receivals.sparkSession, history_checksum(receivals, purchase_orders)
     trials = [
-        _Candidate(spark, number, settings, origins, f"{folder}/candidate_{number}")
+        _Candidate(spark, number, settings, origins, history, f"{folder}/candidate_{number}")
         for number, settings in enumerate(candidates, start=1)
     ]
     if pending := [trial for trial in trials if trial.record() is None]:
@@ -105,7 +106,7 @@ def tune(
 
 def _fold(daily: DataFrame, purchase_orders: DataFrame, origin: date) -> _Fold:
     series = material_series(daily, purchase_orders, origin)
-    in_horizon = f"datediff(arrival_day, DATE '{origin}') BETWEEN 0 AND {FUTURE_STEPS * STEP_DAYS - 1}"
+    in_horizon = f"datediff(arrival_day, DATE '{origin}') BETWEEN 0 AND {SEASON_STEPS * STEP_DAYS - 1}"
     actuals = daily.groupBy("rm_id").agg(
         F.expr(f"min(arrival_day) < DATE '{origin}' AS is_known"),
         F.expr(f"greatest(sum(day_weight) FILTER (WHERE {in_horizon}), 0) AS actual_weight"),

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulcast.functions.arrays import sql_array
 from haulcast.functions.numbers import as_column
 
 
@@ -36,6 +35,11 @@ class Origins:
         """``count`` origins, the latest of which is ``last``."""
         return cls(tuple(_add_months(last, -k * step_months) for k in reversed(range(count))), step_months)
 
+    @classmethod
+    def back_to(cls, first: date, last: date, step_months: int = 1) -> Origins:
+        """Origins from ``last`` back as far as the month of ``first``."""
+        return cls.ending_at(last, max(_month_number(last) - _month_number(first), 0) // step_months + 1, step_months)
+
     def passed(self, day: Column | str) -> Column:
         """How many origins fall on or before ``day``: the index of the first one that knows of that day."""
         day = as_column(day)
@@ -50,7 +54,7 @@ class Origins:
         return F.slice(self._array(), start + 1, F.greatest(length, F.lit(0)))
 
     def _array(self) -> Column:
-        return F.expr(sql_array(f"DATE '{day}'" for day in self.days))
+        return F.split(F.lit(",".join(map(str, self.days))), ",").cast("array<date>")
 
 
 def _month_number(day: date) -> int:

@@ -7,7 +7,6 @@ gradient and its Hessian for several step lengths at once. Only those sums leave
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from haulcast.errors import ConvergenceError
 from haulcast.functions.loss import check_quantile
 from haulcast.operators.vectors import as_matrix, sum_over_tasks
 
@@ -24,8 +24,6 @@ _MIN_DAMPING = 1e-15
 _MAX_PASSES = 200
 _EXACT_FIT = 1e-13
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class QuantileFit:
@@ -77,8 +75,7 @@ def fit_quantile(
         points = current.fit.coefficients + damping * _STEP_LENGTHS[:, None] * step
         if non_negative:
             points = np.maximum(points, 0.0)
-    _log.warning("Quantile regression stopped after %d passes, before it could confirm its tolerance.", _MAX_PASSES)
-    return best
+    raise ConvergenceError(f"Quantile regression could not confirm its tolerance in {_MAX_PASSES} passes.")
 
 
 def _evaluate(examples: DataFrame, q: float, points: np.ndarray, smoothings: tuple[float, ...]) -> list[list[_Trial]]:

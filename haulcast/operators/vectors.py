@@ -28,18 +28,17 @@ def sum_over_tasks(
     summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     max_fetched_parts: int = _MAX_FETCHED_PARTS,
 ) -> np.ndarray:
-    """Let one task per core reduce its share of ``rows`` to a vector of fixed length, and add these up.
+    """Reduce each partition of ``rows`` to a vector of fixed length, and add these up.
 
-    A few vectors are fetched as they are. On a large cluster Spark adds them up first.
+    A few vectors are fetched as they are. Of many, Spark adds them up first.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = summarise(batch for batch in batches if batch.num_rows)
         yield pa.record_batch({"part": as_array_column(part[None, :])})
 
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    parts = rows.coalesce(n_tasks).mapInArrow(emit, "part array<double>")
-    if n_tasks <= max_fetched_parts:
+    parts = rows.mapInArrow(emit, "part array<double>")
+    if rows.rdd.getNumPartitions() <= max_fetched_parts:
         return np.sum([part for (part,) in parts.collect()], axis=0)
     sums = parts.select(F.posexplode("part")).groupBy("pos").sum("col").collect()
     return np.array([value for _, value in sorted(sums)])

@@ -1,11 +1,12 @@
 """Jobs that learn from the history.
 
 Below ``output_dir``, models go to ``models/``, submissions to ``submissions/``, and settings and scores
-to ``experiments/``. The solution is optional, and is read only to score a finished forecast.
+to ``experiments/`` and the score log. The solution is optional, and is read only to score a finished forecast.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import daily_totals
 from haulcast.errors import ValidationError
-from haulcast.evaluation import scoring
-from haulcast.forecasting.periods import forecast_cutoff
+from haulcast.evaluation import score_log, scoring
 from haulcast.models import (
     boosted_trees,
     linear_quantile,
@@ -29,7 +29,7 @@ from haulcast.models import (
 )
 from haulcast.models.boosted_trees import TreeSettings
 from haulcast.models.sequence import SequenceSettings
-from haulcast.models.series import material_series, per_id
+from haulcast.models.series import history_checksum, material_series, per_id, steps_to_cover
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN, VALIDATION_ORIGINS
@@ -49,11 +49,11 @@ def boosted_tree_submission(
 ) -> DataFrame:
     """Go from delivery history and order book to a scored submission with gradient-boosted trees.
 
-    A rerun with the same ``output_dir``, ``name`` and settings predicts from the saved model.
+    A rerun with the same ``output_dir``, ``name``, data and settings predicts from the saved model.
     """
     folder = output_folder(spark, output_dir)
-    mapping, cutoff, series = _known_at_cutoff(spark, data)
-    model = boosted_trees.load_or_train(series, cutoff, settings, _model_path(folder, name))
+    mapping, cutoff, series, history = _known_at_cutoff(spark, data)
+    model = boosted_trees.load_or_train(series, cutoff, settings, _model_path(folder, name), history)
     forecast = per_id(mapping, model.per_step(series, cutoff), cutoff)
     return _submit(forecast, mapping, data, folder, name, {"cutoff": cutoff, **asdict(settings)})
 
@@ -71,8 +71,8 @@ def explain_tree_forecast(
     Explains the model that :func:`boosted_tree_submission` saved, and trains it if it is not there.
     """
     path = _model_path(output_folder(spark, output_dir), name)
-    mapping, cutoff, series = _known_at_cutoff(spark, data)
-    model = boosted_trees.load_or_train(series, cutoff, settings, path)
+    mapping, cutoff, series, history = _known_at_cutoff(spark, data)
+    model = boosted_trees.load_or_train(series, cutoff, settings, path, history)
     return tree_explanation.explain(model, path, series, mapping, cutoff)
 
 
@@ -94,11 +94,11 @@ def sequence_model_submission(
 ) -> DataFrame:
     """Go from each material's series of delivered and ordered weight to a scored submission with an LSTM.
 
-    A rerun with the same ``output_dir`` and ``name`` resumes after the last saved epoch.
+    A rerun with the same ``output_dir``, ``name`` and data resumes after the last saved epoch.
     """
     folder = output_folder(spark, output_dir)
-    mapping, cutoff, series = _known_at_cutoff(spark, data)
-    weights = sequence.train(series, cutoff, settings, _model_path(folder, name))
+    mapping, cutoff, series, history = _known_at_cutoff(spark, data)
+    weights = sequence.train(series, cutoff, settings, _model_path(folder, name), history)
     forecast = per_id(mapping, sequence.per_step(series, cutoff, settings, weights), cutoff)
     return _submit(forecast, mapping, data, folder, name, {"cutoff": cutoff, **asdict(settings)})
 
@@ -108,7 +108,7 @@ def delivery_occurrence_model(
 ) -> DataFrame:
     """Learn the chance that a material gets any delivery in a forecast period, and record how well it does."""
     folder = output_folder(spark, output_dir)
-    mapping, cutoff, series = _known_at_cutoff(spark, data)
+    mapping, cutoff, series, _ = _known_at_cutoff(spark, data)
     chances = materialised(occurrence.delivery_probabilities(series, mapping, cutoff, _model_path(folder, name)))
     figures = occurrence.probability_quality(chances, open_dataset(spark, data).optional("solution"))
     _record(spark, folder, name, {"settings": {"cutoff": cutoff, **occurrence.FOREST_SETTINGS}, **figures})
@@ -153,11 +153,13 @@ def cluster_material_seasons(
     return members
 
 
-def _known_at_cutoff(spark: SparkSession, data: Source) -> tuple[DataFrame, date, DataFrame]:
-    """The mapping, the earliest day that it asks about, and the material series up to that day."""
+def _known_at_cutoff(spark: SparkSession, data: Source) -> tuple[DataFrame, date, DataFrame, str]:
+    """The mapping, the earliest day that it asks about, the material series up to that day, and their checksum."""
     mapping, receivals, purchase_orders = read_tables(spark, data, "prediction_mapping", "receivals", "purchase_orders")
-    cutoff = forecast_cutoff(mapping) or HISTORY_END
-    return mapping, cutoff, material_series(daily_totals(receivals), purchase_orders, cutoff, wanted=mapping)
+    first_day, last_day = mapping.agg(F.min("forecast_start_date"), F.max("forecast_end_date")).first()
+    cutoff = first_day or HISTORY_END
+    series = material_series(daily_totals(receivals), purchase_orders, cutoff, mapping, steps_to_cover(cutoff, last_day))
+    return mapping, cutoff, series, history_checksum(receivals, purchase_orders)
 
 
 def _model_path(folder: str, name: str) -> str:
@@ -170,17 +172,20 @@ def _submit(forecast: DataFrame, mapping: DataFrame, data: Source, folder: str,
     forecast = materialised(forecast)
     scoring.validate(forecast, mapping)
     write_submission(forecast, f"{folder}/submissions", name)
-    _record(spark, folder, name, {"settings": settings, **_outcome(forecast, open_dataset(spark, data))})
+    outcome = _outcome(forecast, open_dataset(spark, data))
+    _record(spark, folder, name, {"settings": settings, **outcome})
+    note = json.dumps(settings, default=str)
+    score_log.record_score(score_log.open_log(spark, folder), spark, name, note, outcome["status"], outcome["score"])
     return forecast
 
 
 def _outcome(forecast: DataFrame, dataset: Dataset) -> dict:
     if not dataset.find("solution"):
-        return {"score": None, "reason": "There is no solution to score against."}
+        return {"status": "unscored", "score": None, "reason": "There is no solution to score against."}
     try:
-        return {"score": scoring.score(dataset.table("solution"), forecast, "id")}
+        return {"status": "ok", "score": scoring.score(dataset.table("solution"), forecast, "id")}
     except ValidationError as error:
-        return {"score": None, "reason": str(error)}
+        return {"status": error.code, "score": None, "reason": str(error)}
 
 
 def _record(spark: SparkSession, folder: str, name: str, record: dict) -> None:

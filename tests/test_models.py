@@ -12,10 +12,11 @@ import pytest
 
 from haulcast import Dataset
 from haulcast.deliveries.arrivals import daily_totals
-from haulcast.models import boosted_trees, sequence, tree_explanation
+from haulcast.evaluation.score_log import open_log
+from haulcast.models import boosted_trees, sequence, tree_explanation, tuning
 from haulcast.models.lstm import Lstm
 from haulcast.models.sequence import SequenceSettings
-from haulcast.models.series import material_series
+from haulcast.models.series import material_series, steps_to_cover
 from haulcast.models.tabular import FEATURES, horizon_rows
 from haulcast.models.tree_explanation import Condition, Leaf
 from haulcast.plans import models
@@ -45,6 +46,8 @@ def test_forecasts_clearly_beat_zeros_on_the_unseen_period(spark, larger_sample,
     assert pinball(actual, predicted) <= 0.7 * pinball(actual, 0)
     assert experiment(tmp_path, "mine")["score"] == pytest.approx(pinball(actual, predicted))
     assert (tmp_path / "submissions/mine.csv").exists()
+    logged = rows_of(open_log(spark, str(tmp_path)).read(), "submission_name", "score")
+    assert logged == [("mine", experiment(tmp_path, "mine")["score"])]
 
 
 @pytest.mark.parametrize(
@@ -84,13 +87,30 @@ def test_only_the_outcome_sees_past_an_origin_and_nothing_past_the_cutoff(spark,
     assert_same_rows(rows_of(changed.drop("outcome")), rows_of(original.drop("outcome")))
 
 
-def test_saved_trees_predict_and_are_explained_without_training_again(spark, sample, tmp_path):
+def test_the_earliest_deliveries_are_learned_from(spark, tmp_path):
+    def training_rows(first_weight):
+        days = {"2011-01-10": first_weight, "2011-03-20": 50.0, "2014-10-01": 70.0}
+        rows = [{"rm_id": 1, "date_arrival": day, "net_weight": weight} for day, weight in days.items()]
+        folder = write_folder(tmp_path / str(first_weight), receivals=rows, purchase_orders=[])
+        return rows_of(boosted_trees.training_rows(series_of(spark, folder, date(2015, 1, 1))).drop("features"))
+
+    assert training_rows(100.0)[0][0] == date(2011, 3, 1)
+    assert training_rows(100.0) != training_rows(900.0)
+
+
+def test_the_horizon_follows_the_mapping():
+    assert [steps_to_cover(date(2015, 1, 1), date(2015, *day)) for day in [(1, 1), (5, 30), (5, 31)]] == [1, 5, 6]
+
+
+def test_saved_trees_predict_and_are_explained_without_training_again(spark, sample, larger_sample, tmp_path):
     forecast = rows_of(models.boosted_tree_submission(spark, sample, str(tmp_path)))
     with stop_at_call(boosted_trees, "train", 1):
         assert_same_rows(rows_of(models.boosted_tree_submission(spark, sample, str(tmp_path))), forecast)
         parts = models.explain_tree_forecast(spark, sample, str(tmp_path)).toPandas()
         with pytest.raises(Stopped):
             models.boosted_tree_submission(spark, sample, str(tmp_path), settings=boosted_trees.TreeSettings(depth=1))
+        with pytest.raises(Stopped):
+            models.boosted_tree_submission(spark, larger_sample, str(tmp_path))
 
     per_id = parts.groupby("id")
     rebuilt = per_id["contribution"].sum() + per_id["baseline"].first() + per_id["adjustment"].first()
@@ -125,7 +145,7 @@ def test_shapley_values_are_the_mean_gain_over_all_orders_of_features():
     assert tree_explanation.shapley_values([leaf], rows) == pytest.approx(gains)
 
 
-def test_tuning_chooses_the_best_candidate_and_redoes_only_unfinished_ones(spark, larger_sample, tmp_path):
+def test_tuning_chooses_the_best_candidate_and_redoes_only_unfinished_ones(spark, sample, larger_sample, tmp_path):
     result = models.tune_boosted_trees(spark, larger_sample, str(tmp_path)).toPandas()
     actuals = query(
         larger_sample,
@@ -144,6 +164,8 @@ def test_tuning_chooses_the_best_candidate_and_redoes_only_unfinished_ones(spark
     (tmp_path / "experiments/tree_tuning/candidate_3").rename(tmp_path / "unfinished")
     with stop_at_call(boosted_trees, "train", 3):
         assert models.tune_boosted_trees(spark, larger_sample, str(tmp_path)).count() == len(result)
+    with stop_at_call(tuning, "daily_totals", 1), pytest.raises(Stopped):
+        models.tune_boosted_trees(spark, sample, str(tmp_path))
 
 
 def test_the_networks_gradient_matches_finite_differences():
