@@ -15,7 +15,7 @@ from haulcast.operators.joins import lookup
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From links (``high``, ``low``) with ``high > low``: each ``node`` but the smallest of its component, its ``root``."""
+    """From links with ``high > low``: each ``node`` that is not the smallest of its component, and that ``root``."""
     links = staged(links.select("high", "low").distinct())
     while not _all_stars(links):
         links = staged(_small_star(_large_star(links)).distinct())

@@ -23,7 +23,9 @@ _IDENTITY = ["digest", "n_bytes", "sha256"]
 Keep = Literal["smallest", "largest"]
 
 
-def exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, compare_bytes: bool = True) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, compare_bytes: bool = True
+) -> DataFrame:
     """Group the documents whose texts are identical, and name the one of each group that stays.
 
     That is the one with the smallest or largest id; a null id wins only if the group has no other. Null and

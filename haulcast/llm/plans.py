@@ -95,7 +95,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the words that a mix as large as the corpus takes from it, with sources weighing 5, 2, 1 in turn."""
+    """Per document, the words that a mix as large as the corpus takes from it. Sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, folder, "documents")
     plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

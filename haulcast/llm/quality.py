@@ -133,8 +133,8 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
-    return F.transform(F.slice(words, 1, n_windows), lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, _WINDOW_WORDS)))
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
+    return F.transform(first_words, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, _WINDOW_WORDS)))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:

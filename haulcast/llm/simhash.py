@@ -31,7 +31,9 @@ _SHINGLES_AT_ONCE = _FINGERPRINTS_AT_ONCE = 1 << 15
 _CHANCE_BUCKET_SIZE = 64
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_bucket: int = 4096) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_bucket: int = 4096
+) -> DataFrame:
     """Group the documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
 
     Null, empty and blank texts have the fingerprint zero, which links like any other. A group is named by its

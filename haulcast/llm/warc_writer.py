@@ -35,7 +35,7 @@ def write_archives(
     max_file_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``), and return each file's ``path`` and ``length``.
+    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``). Returns the files, for the reader.
 
     The payload is the HTML in UTF-8, empty for null. Of equal payloads with at least ``min_revisit_bytes``, the
     page with the smallest id is a response and the others revisit it. Rows that tie for that id are all

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from haulcast.session import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+_SYLLABLES = ("th", "er", "an", "ing", "ou", "st", "ble", "wh")
 
 # Names that the operators use for their results or on the way there.
 CLASHING_NAMES = (
@@ -29,7 +30,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(seed: int, n_words: int, syllables: Sequence[str] = ("th", "er", "an", "ing", "ou", "st", "ble", "wh")) -> str:
+def prose(seed: int, n_words: int, syllables: Sequence[str] = _SYLLABLES) -> str:
     """Invented words, the same for the same seed."""
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))

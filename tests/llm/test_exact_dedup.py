@@ -43,14 +43,15 @@ def test_copies_meet_whatever_the_shape_of_the_tree(spark, n_partitions, fan_in)
 
 def test_each_round_is_one_exchange_and_a_sorted_merge(spark):
     entries = spark.range(64).selectExpr("id AS doc_id", "int(id) AS run", "string(id % 5) AS text")
-    plan = executed_plan(exact_dedup._merge_runs(entries.select("*", *exact_dedup._identity(F.col("text"))), "smallest", 4))
+    digested = entries.select("*", *exact_dedup._identity(F.col("text")))
+    plan = executed_plan(exact_dedup._merge_runs(digested, "smallest", 4))
     assert plan.count("Exchange") == 3
     assert "SortAggregate" in plan and "HashAggregate" not in plan and "Python" not in plan
 
 
 def test_texts_with_the_same_short_digest_stay_apart(spark, monkeypatch):
-    identity = exact_dedup._identity
-    monkeypatch.setattr(exact_dedup, "_identity", lambda text: [F.lit(-7).cast("long").alias("digest"), *identity(text)[1:]])
+    identity, same_digest = exact_dedup._identity, F.lit(-7).cast("long").alias("digest")
+    monkeypatch.setattr(exact_dedup, "_identity", lambda text: [same_digest, *identity(text)[1:]])
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "a")])
     assert rows_of(exact_duplicates(docs), "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 1)]
 

@@ -16,7 +16,8 @@ SYLLABLES = {"north": ("sk", "ul", "vik", "or", "dag", "hej"), "south": ("ma", "
 @pytest.fixture(scope="module")
 def dictionaries(spark):
     rows = [(i, prose(i, 100, syllables), lang) for lang, syllables in SYLLABLES.items() for i in range(60)]
-    return fit_dictionaries(documents(spark, [*rows, (1, "unlabelled", None), (2, "12 34", "digits"), (3, None, "none")]))
+    rows += [(1, "unlabelled", None), (2, "12 34", "digits"), (3, None, "none")]
+    return fit_dictionaries(documents(spark, rows))
 
 
 def verdicts(spark, dictionaries, texts):

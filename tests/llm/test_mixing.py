@@ -30,9 +30,10 @@ def assert_on_target(plan):
 def test_the_job_shares_out_the_whole_corpus(spark, request, tables):
     folder = request.getfixturevalue(tables)
     plan = plans.source_mix(spark, folder).toArrow()
-    sizes = [(i, len(words_of(text))) for i, text in rows_of(plans.read_table(spark, folder, "documents"), "doc_id", "text")]
+    texts = rows_of(plans.read_table(spark, folder, "documents"), "doc_id", "text")
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in texts]
     assert_same_rows(rows_of(plan, "doc_id", "size"), sizes)
-    assert sum(target for _, target in set(rows_of(plan, "source", "target"))) == pytest.approx(sum(n for _, n in sizes))
+    assert sum(dict(rows_of(plan, "source", "target")).values()) == pytest.approx(sum(n for _, n in sizes))
     assert_on_target(plan)
 
 
@@ -52,7 +53,9 @@ def test_the_excess_over_a_cap_is_shared_out_until_no_target_is_above(spark):
 
 
 def test_a_deep_tree_hits_the_target_whatever_the_partitioning(spark):
-    docs = spark.range(900).selectExpr("id AS doc_id", "repeat('w ', 1 + int(id % 17)) AS text", "string(id % 7 DIV 3) AS source")
+    docs = spark.range(900).selectExpr(
+        "id AS doc_id", "repeat('w ', 1 + int(id % 17)) AS text", "string(id % 7 DIV 3) AS source"
+    )
     weights = cycled_weights(docs, [5, 2, 1])
     plan = plan_mix(docs, weights, fan_in=5).toArrow()
     assert_on_target(plan)

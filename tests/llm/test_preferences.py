@@ -12,7 +12,8 @@ ASK, YES, NO = ("me", "Hi?"), ("bot", "Yes"), ("bot", "😀")
 
 
 def pairs_of(spark, pairs):
-    return spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], f"id int, chosen {TURNS}, rejected {TURNS}")
+    rows = [(i, *pair) for i, pair in enumerate(pairs)]
+    return spark.createDataFrame(rows, f"id int, chosen {TURNS}, rejected {TURNS}")
 
 
 def formatted(spark, *pairs):
@@ -61,8 +62,8 @@ def test_long_conversations_and_texts_are_rendered_whole(spark):
 
 
 def test_repeated_rows_stay_and_clashing_columns_are_replaced_without_a_shuffle(spark):
-    pairs = pairs_of(spark, [([ASK, YES], [ASK, NO])] * 2).withColumns({"id": F.lit(None), "prompt": F.lit(1), "status": F.lit(2)})
-    result = format_preferences(pairs, SHORT)
+    pairs = pairs_of(spark, [([ASK, YES], [ASK, NO])] * 2)
+    result = format_preferences(pairs.withColumns({"id": F.lit(None), "prompt": F.lit(1), "status": F.lit(2)}), SHORT)
     assert rows_of(result, "prompt", "status") == [("<s>me\nHi?</s>\n", "ok")] * 2
     assert "Exchange" not in executed_plan(result)
 
@@ -72,6 +73,7 @@ def test_no_rows(spark):
 
 
 def test_turns_are_gathered_in_order(spark):
-    rows = [(1, 5, "bot", "b"), (1, 5, "bot", "b"), (1, 5, "bot", "a"), (1, None, None, None), (None, 0, "me", "x"), (None, 1, "me", "y")]
+    rows = [(1, 5, "bot", "b"), (1, 5, "bot", "b"), (1, 5, "bot", "a"), (1, None, None, None)]
+    rows += [(None, 0, "me", "x"), (None, 1, "me", "y")]
     gathered = gather_turns(small_table(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
     assert rows_of(gathered.select("conv_id", "turns.text")) == [(None, ["x"]), (None, ["y"]), (1, [None, "a", "b"])]

@@ -35,7 +35,8 @@ def test_counts_worked_by_hand(spark):
 
 
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
-    failures_and_passes = {"spam": (90, 10), "unlucky": (2, 1), None: (30, 1)} | {f"fine{i}": (1, 19) for i in range(20)}
+    failures_and_passes = {"spam": (90, 10), "unlucky": (2, 1), None: (30, 1)}
+    failures_and_passes |= {f"fine{i}": (1, 19) for i in range(20)}
     rows = [
         (None, "too short" if i < failed else prose(i, 40), None, host)
         for host, (failed, passed) in failures_and_passes.items()

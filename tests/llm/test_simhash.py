@@ -74,7 +74,7 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_dropping_keeps_the_first_row_of_each_group(spark):
     text = prose(1, 3000)
-    rows = [(3, text), (2, text.upper() + " more"), (2, text.upper() + " more"), (None, text), (9, prose(2, 50)), (9, None)]
+    rows = [(3, text), *[(2, text.upper() + " more")] * 2, (None, text), (9, prose(2, 50)), (9, None)]
     assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text") == [rows[1], rows[5], rows[4]]
 
 

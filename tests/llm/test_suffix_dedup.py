@@ -91,7 +91,8 @@ def test_equal_windows_share_a_digit_that_has_several_anchors(pieces, window, gr
 @given(PIECES, st.integers(1, 12))
 def test_the_radix_sort_finds_repeated_and_distinct_windows(pieces, window):
     def windows(stretches):
-        return Counter(pieces[i][at : at + window] for i, start, end in stretches for at in range(start, end - window + 1))
+        texts = [pieces[i][start:end] for i, start, end in stretches]
+        return Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
 
     counts = windows((i, 0, len(piece)) for i, piece in enumerate(pieces))
     repeated, distinct = equal_windows(pieces, [0] * len(pieces), window)

@@ -18,7 +18,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def resource(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\ncontent-length: %d" % len(block)
+    return header + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 ODD_PAGES = [
@@ -37,7 +38,8 @@ ODD_PAGES = [
 
 @pytest.fixture(scope="module")
 def odd_pages(spark, tmp_path_factory):
-    return write_table(tmp_path_factory.mktemp("pages"), "pages", with_clashing_columns(small_table(spark, ODD_PAGES, PAGES)))
+    pages = with_clashing_columns(small_table(spark, ODD_PAGES, PAGES))
+    return write_table(tmp_path_factory.mktemp("pages"), "pages", pages)
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +54,8 @@ def test_the_job_matches_its_sql(spark, request, tables):
 
 
 def test_payloads_and_urls_return_from_plain_archives_of_limited_size(spark, tmp_path):
-    pages = small_table(spark, ODD_PAGES, PAGES).coalesce(1)
-    files = write_archives(pages, str(tmp_path / "new folder"), min_revisit_bytes=5, compress=False, max_file_bytes=1000)
+    pages, folder = small_table(spark, ODD_PAGES, PAGES).coalesce(1), str(tmp_path / "new folder")
+    files = write_archives(pages, folder, min_revisit_bytes=5, compress=False, max_file_bytes=1000)
     assert files.count() > 4
     escaped = {ODD_PAGES[5][1]: "http://example.org/é%20x%0D%0AWARC-Type:%20revisit"}
     expected = [(page_id, escaped.get(url, url), (html or "").encode()) for page_id, url, html in ODD_PAGES]
@@ -62,7 +64,8 @@ def test_payloads_and_urls_return_from_plain_archives_of_limited_size(spark, tmp
 
 def test_a_revisit_names_its_response_and_leaves_out_the_payload(spark, tmp_path):
     files = write_archives(small_table(spark, ODD_PAGES[:2], PAGES), tmp_path.as_uri())
-    (_, response, _), (_, revisit, payload) = rows_of(read_archives(files.union(files)), "page_id", "headers", "payload")
+    records = read_archives(files.union(files))
+    (_, response, _), (_, revisit, payload) = rows_of(records, "page_id", "headers", "payload")
     assert dict(revisit)["warc-refers-to"] == dict(response)["warc-record-id"] and payload is None
     assert sum(gzip.decompress(path.read_bytes()).count(b"same") for path in tmp_path.iterdir()) == 1
 
