@@ -78,7 +78,8 @@ def _score_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _log_submission(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log, solution = score_log.open_log(spark, arguments.output), read_table(spark, arguments.solution, "solution")
-    for verdict in score_log.record_files(log, solution, arguments.submission, arguments.name, arguments.note).collect():
+    verdicts = score_log.record_files(log, solution, arguments.submission, arguments.name, arguments.note)
+    for verdict in verdicts.collect():
         if verdict.status != "ok":
             raise ValidationError(verdict.status, verdict.reason)
         print(verdict.score)
@@ -86,7 +87,8 @@ def _log_submission(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
     path = f"{arguments.output}/normalised_receivals.parquet"
-    load_exports(spark, arguments.export, path, strict=arguments.strict).groupBy("export_no", "time_status").count().show()
+    stored = load_exports(spark, arguments.export, path, strict=arguments.strict)
+    stored.groupBy("export_no", "time_status").count().show()
 
 
 def _parser() -> argparse.ArgumentParser:

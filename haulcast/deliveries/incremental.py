@@ -49,7 +49,8 @@ def daily_table(spark: SparkSession, path: str, feed: str = "") -> StoredTable:
 
 def add_to_daily_table(table: StoredTable, receivals: DataFrame, position: int | None) -> None:
     """Add a batch of receivals to the stored days of its materials and years. ``position`` makes it count once."""
-    changes = daily_totals(receivals).selectExpr("*", "double(NULL) AS year_to_date_weight", "year(arrival_day) AS year")
+    days = daily_totals(receivals)
+    changes = days.selectExpr("*", "double(NULL) AS year_to_date_weight", "year(arrival_day) AS year")
     table.merge(materialised(changes), ["rm_id", "arrival_day"], _with_year_to_date, position, ["rm_id", "year"])
 
 

@@ -83,16 +83,18 @@ def gate_receivals(lines: DataFrame, first_number: int) -> DataFrame:
     """
     headers = csv_lines.file_headers(lines, ["file_name"], list(_RECEIVAL_TYPES))
     is_complete = F.expr(" AND ".join(f"{name}_at IS NOT NULL" for name in _FILE_COLUMNS))
+    # One row per file, and a batch has few files.
     earlier_files = Window.partitionBy(F.lit(0)).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     per_file = headers.join(lines.groupBy("file_name").count(), "file_name").select(
         "file_name", is_complete.alias("is_complete"), F.zeroifnull(F.sum("count").over(earlier_files)).alias("before")
     )
-    text = csv_lines.records(lines.withColumn("line_no", F.col("row_no")), headers, ["file_name"], list(_RECEIVAL_TYPES))
+    text = csv_lines.records(lines.selectExpr("*", "row_no AS line_no"), headers, ["file_name"], list(_RECEIVAL_TYPES))
     typed = {name: PARSERS.get(sql_type, F.col)(name) for name, sql_type in _RECEIVAL_TYPES.items()}
-    is_readable = reduce(and_, (F.isnull(name) | value.isNotNull() for name, value in typed.items()), F.col("is_complete"))
+    is_readable = reduce(and_, (F.isnull(name) | value.isNotNull() for name, value in typed.items()))
+    raw_line = F.when(~is_readable | ~F.col("is_complete"), F.col("csv_line"))
     typed["row_no"] = F.coalesce(typed["row_no"], first_number + F.col("before") + F.col("line_no"))
     return lookup(text, per_file, ["file_name"]).select(
-        *(value.alias(name) for name, value in typed.items()), F.when(~is_readable, F.col("csv_line")).alias("raw_line")
+        *(value.alias(name) for name, value in typed.items()), raw_line.alias("raw_line")
     )
 
 

@@ -34,8 +34,10 @@ def record(log: StoredTable, solution: DataFrame, submissions: DataFrame, notes:
         scored.select(*_KEY, F.struct(*_OUTCOME).alias("outcome")), _KEY, "full"
     )
     if log.exists():
-        given = given.join(log.read(), _KEY, "left").withColumns(
-            {"described": F.coalesce("described", F.struct(*_NOTES)), "outcome": F.coalesce("outcome", F.struct(*_OUTCOME))}
+        given = (
+            given.join(log.read(), _KEY, "left")
+            .withColumn("described", F.coalesce("described", F.struct(*_NOTES)))
+            .withColumn("outcome", F.coalesce("outcome", F.struct(*_OUTCOME)))
         )
     log.upsert(given.select(*_KEY, "described.*", "outcome.*"), _KEY)
 

@@ -129,8 +129,9 @@ def step_increments(cumulative: str, n_steps: int, *, never_falling: bool = True
 
 def _first_day(daily: DataFrame, purchase_orders: DataFrame) -> date | None:
     """The first day with a delivery. The same pass counts the weights that the series leave out."""
-    weights = daily.select("arrival_day", "day_weight").union(purchase_orders.select(F.lit(None), nan_to_null("quantity")))
-    first, n_absurd = weights.selectExpr("min(arrival_day)", f"count_if(abs(day_weight) >= {_MAX_PLAUSIBLE_KG}D)").first()
+    quantities = purchase_orders.select(F.lit(None), nan_to_null("quantity"))
+    weights = daily.select("arrival_day", "day_weight").union(quantities)
+    first, n_absurd = weights.agg(F.min("arrival_day"), F.count_if(F.abs("day_weight") >= _MAX_PLAUSIBLE_KG)).first()
     if n_absurd:
         _log.warning("Leaving out %d daily totals and order versions of %g kg or more", n_absurd, _MAX_PLAUSIBLE_KG)
     return first

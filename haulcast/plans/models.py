@@ -158,7 +158,8 @@ def _known_at_cutoff(spark: SparkSession, data: Source) -> tuple[DataFrame, date
     mapping, receivals, purchase_orders = read_tables(spark, data, "prediction_mapping", "receivals", "purchase_orders")
     first_day, last_day = mapping.agg(F.min("forecast_start_date"), F.max("forecast_end_date")).first()
     cutoff = first_day or HISTORY_END
-    series = material_series(daily_totals(receivals), purchase_orders, cutoff, mapping, steps_to_cover(cutoff, last_day))
+    n_steps = steps_to_cover(cutoff, last_day)
+    series = material_series(daily_totals(receivals), purchase_orders, cutoff, mapping, n_steps)
     return mapping, cutoff, series, history_checksum(receivals, purchase_orders)
 
 

@@ -49,7 +49,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         join_lines = partial(_join_lines, _block_starts(lines))
         parts = materialised(lines.drop("file", "start").mapInArrow(join_lines, _PARTS))
 
-    first_line = F.max(F.when(F.col("begins"), F.col("line_no"))).over(Window.partitionBy("header_no").orderBy("line_no"))
+    in_file_order = Window.partitionBy("header_no").orderBy("line_no")
+    first_line = F.max(F.when(F.col("begins"), F.col("line_no"))).over(in_file_order)
     spanning = (
         parts.where("NOT (begins AND ends)")
         .select("header_no", first_line.alias("line_no"), F.struct("line_no", "record").alias("part"))

@@ -47,7 +47,8 @@ def _admitted(rows: DataFrame, table: StoredTable) -> tuple[DataFrame, int | Non
         return rows, None, None
     # An export's position in the list is its highest final number.
     listed = StoredTable(rows.sparkSession, f"{table.path}/rows", id_range("row_no"), table.feed, sorted_by="row_no")
-    entries = rows.select("row_no", row_checksum(rows.drop("row_no")).alias("checksum"), F.lit(table.feed).alias("feed"))
+    content = row_checksum(rows.drop("row_no"))
+    entries = rows.select("row_no", content.alias("checksum"), F.lit(table.feed).alias("feed"))
     others = [(feed, done) for feed, done in table.positions.items() if feed != table.feed]
 
     def applied(shift: int) -> DataFrame:

@@ -111,7 +111,7 @@ class StoredTable:
         position: int | None = None,
         group: Sequence[str] | None = None,
     ) -> None:
-        """Upsert ``reduce`` of ``changes`` and the stored rows in the same ``group``, by default those with their keys."""
+        """Upsert ``reduce`` of ``changes`` and the stored rows of their ``group``, by default of their keys."""
         if self.is_new(position):
             stored = self.matching(changes.select(*(group or keys)), changes.schema)
             self._commit(reduce(stored.unionByName(changes)), keys, position)
@@ -150,8 +150,8 @@ class StoredTable:
 
         folder = f"{last.number + 1:010d}-{uuid.uuid4().hex}"
         target, order = f"{self.path}/data/{folder}", [self._sorted_by] if self._sorted_by else keys
-        laid_out = written.withColumn("shard", self._shard).hint("rebalance", "shard").sortWithinPartitions("shard", *order)
-        laid_out.write.partitionBy("shard").parquet(target)
+        laid_out = written.withColumn("shard", self._shard).hint("rebalance", "shard")
+        laid_out.sortWithinPartitions("shard", *order).write.partitionBy("shard").parquet(target)
         for shard in (name.removeprefix("shard=") for name in files.visible_children(self._spark, target)):
             folders.setdefault(shard, {})[folder] = 1 + max(compacted.get(shard, {}).values(), default=-1)
 

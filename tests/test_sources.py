@@ -88,11 +88,12 @@ def test_csv_returns_every_value_unchanged(spark, awkward, tmp_path, name):
 def test_records_are_the_same_at_any_block_size_and_with_any_line_ends(spark, tmp_path, block_bytes):
     draw = random.Random(0)
     notes = ["plain", '5" nail', '"a,b"', '"a\nb"', '"a\r\n\r\n""b"",\n"', '"x\n"', '"' + "long\n" * 60 + '"', " ", "é\\"]
-    body = "".join(f"{n},{draw.choice(notes)},{draw.choice(notes)}" + draw.choice(["\n", "\r\n", "\n\n"]) for n in range(60))
+    ends = ["\n", "\r\n", "\n\n"]
+    body = "".join(f"{n},{draw.choice(notes)},{draw.choice(notes)}{draw.choice(ends)}" for n in range(60))
     content = f"n,note,n\r\n{body}  \n60"
     expected = [(*fields, None)[:2] for fields in list(csv.reader(io.StringIO(content, newline="")))[1:] if fields]
-    settings = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with session_settings(spark, settings):
+    settings = {"spark.sql.files.maxPartitionBytes": str(block_bytes)}
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         table = read_text_columns(spark, write_files(tmp_path, {"big.csv": "\ufeff" + content}), "row_no")
         n_tasks = len(table.inputFiles())
     assert [row[1:] for row in rows_of(table.selectExpr("int(row_no)", "n", "note"))] == expected

@@ -131,7 +131,8 @@ def test_another_file_of_the_same_size_is_refused(spark, tmp_path):
 def test_a_ticket_that_turns_hot_on_either_side_is_spread(spark, tiny_tasks, cluster_sized_joins, hot, calm):
     def events(count, own, other):
         times = f"TIMESTAMP_NTZ '2014-01-01 12:00:00' AS {own}", f"CAST(NULL AS timestamp_ntz) AS {other}"
-        return spark.range(count).selectExpr("id AS row_no", "1L AS ticket_no", *times, "1D net_weight", "2D scale_weight")
+        weights = "1D AS net_weight", "2D AS scale_weight"
+        return spark.range(count).selectExpr("id AS row_no", "1L AS ticket_no", *times, *weights)
 
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         pairs = new_pairs(events(200, hot, calm), events(2, calm, hot).unionByName(events(1, hot, calm)))
