@@ -41,7 +41,8 @@ def exact_duplicates(
     entries = staged(texts.drop("text").withColumn("run", F.spark_partition_id()))
     groups = staged(_merge_runs(entries, keep, fan_in).where("group_size > 1"))
     if compare_bytes:
-        _confirm(staged(lookup(texts.drop("key"), groups, _IDENTITY, "inner")))
+        # The groups grow with the corpus, so this join has the same plan at every size.
+        _confirm(staged(lookup(texts.drop("key"), groups.hint("merge"), _IDENTITY, "inner")))
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return lookup(entries, groups, _IDENTITY).select(
         "doc_id",
