@@ -7,8 +7,10 @@ import pytest
 
 from haulcast.cli import all_jobs
 from haulcast.deliveries.enrichment import enrich
+from haulcast.forecasting import backtests, baselines
 from haulcast.plans import deliveries
 from haulcast.session import session_settings
+from haulcast.sources.dataset import read_tables
 from tests.support import executed_plan
 
 REPORTS = {name: job for name, job in all_jobs().items() if "output_dir" not in inspect.signature(job).parameters}
@@ -28,6 +30,22 @@ def test_a_period_reaches_the_scan_and_times_are_parsed_once(spark, sample):
     assert plan.count("RLIKE") == 1
 
 
+@pytest.mark.parametrize(
+    ("forecast", "other_tables", "first", "stop"),
+    [
+        (baselines.prior_year_forecast, [], "2013-12-31", "2014-06-02"),
+        (backtests.past_solutions, [], "2011-12-31", "2014-06-02"),
+        (baselines.historical_quantile_forecast, [], "2013-12-31", "2015-01-03"),
+        (baselines.order_book_forecast, ["purchase_orders"], "2013-12-31", "2015-01-03"),
+    ],
+)
+def test_the_days_that_a_mapping_needs_reach_the_scan(spark, sample, forecast, other_tables, first, stop):
+    tables = read_tables(spark, sample, "prediction_mapping", *other_tables, "receivals")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(forecast(*tables))
+    assert f"GreaterThanOrEqual(date_arrival,{first}), LessThan(date_arrival,{stop})" in plan
+
+
 def test_enrichment_splits_a_hot_material_ticket_and_order_line(spark, cluster_sized_joins):
     def every_table(key):
         return spark.range(0, 60_000, 1, 8).selectExpr(
