@@ -109,8 +109,8 @@ def test_saved_trees_predict_and_are_explained_without_training_again(spark, sam
         parts = models.explain_tree_forecast(spark, sample, str(tmp_path)).toPandas()
         with pytest.raises(Stopped):
             models.boosted_tree_submission(spark, sample, str(tmp_path), settings=boosted_trees.TreeSettings(depth=1))
-        with pytest.raises(Stopped):
-            models.boosted_tree_submission(spark, larger_sample, str(tmp_path))
+    with stop_at_call(boosted_trees, "training_rows", 1), pytest.raises(Stopped):
+        models.boosted_tree_submission(spark, larger_sample, str(tmp_path))
 
     per_id = parts.groupby("id")
     rebuilt = per_id["contribution"].sum() + per_id["baseline"].first() + per_id["adjustment"].first()
