@@ -4,14 +4,16 @@ Cut into ``d + r`` blocks, two fingerprints that differ in at most ``d`` bits ag
 fingerprints are joined on every choice of ``r`` blocks, and only those that meet are compared bit by bit.
 ``r`` grows with the corpus, which keeps chance meetings rare and does not change the result.
 
-Equal fingerprints take part once. A bucket returns a spanning forest of its close pairs, never the pairs, and
-a crowded one is split into parts of which every two meet in some task, so no link is lost.
+Equal fingerprints take part once, and a bucket returns a spanning forest of its close pairs, never the pairs.
+A crowded bucket is split by the same argument: the bits in which its members differ are cut into ``d + 1``
+blocks, and two close members agree on one of them. This repeats until all buckets are small, so no link is
+lost and even a huge group of near copies is never compared pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, islice, repeat
 
 import numpy as np
@@ -24,15 +26,21 @@ from haulcast.llm.batches import lengths, per_value, portions
 from haulcast.llm.components import component_roots
 from haulcast.llm.documents import chosen_rows, row_key, staged, whole_text
 from haulcast.operators.joins import lookup
+from haulcast.session import task_count
 
 _BITS, _SEED = 64, 42
-_SHINGLES_AT_ONCE = _FINGERPRINTS_AT_ONCE = 1 << 15
+_SHINGLES_AT_ONCE = _FINGERPRINTS_AT_ONCE = _PAIRS_AT_ONCE = 1 << 15
+# Buckets up to this size are verified many at a time, and larger ones one by one.
+_SMALL_BUCKET = 128
+_MEMBERS_PER_TASK = 1 << 22
 # Comparing so many fingerprints costs about as much as shuffling one.
 _CHANCE_BUCKET_SIZE = 64
+# A bucket holds all fingerprints that have the same bits under a mask.
+_BUCKET = ["mask", "masked"]
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_bucket: int = 4096
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_bucket: int = 1 << 15
 ) -> DataFrame:
     """Group the documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
 
@@ -98,21 +106,63 @@ def _fingerprint(shingle_words: int, text: bytes | None) -> int:
 
 def _links(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Links between distinct fingerprints that connect exactly what the close pairs connect."""
-    masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(fingerprints.count(), max_distance)))
-    bucket = ["choice", "blocks"]
-    keyed = fingerprints.select("fingerprint", F.posexplode(masks).alias("choice", "mask")).selectExpr(
-        "fingerprint", "choice", "fingerprint & mask AS blocks"
+    n_fingerprints = fingerprints.count()
+    masks = [F.lit(mask).cast("long") for mask in block_masks(n_fingerprints, max_distance)]
+    # Fingerprints take so few bytes that splits by file size would leave a task with far too many.
+    n_tasks = max(task_count(fingerprints.sparkSession), n_fingerprints * len(masks) // _MEMBERS_PER_TASK)
+    members, links = _bucketed(fingerprints.repartition(n_tasks, "fingerprint").withColumn("masks", F.array(masks))), []
+    while not (crowded := _crowded(members, max_bucket)).isEmpty():
+        splits = staged(_splits(lookup(members, crowded, _BUCKET, "semi"), max_distance))
+        placed = lookup(members, splits, _BUCKET)
+        links.append(_verified(placed.where("smallest IS NULL"), max_distance))
+        all_close = placed.where("masks IS NULL AND fingerprint > smallest")
+        links.append(all_close.selectExpr("fingerprint AS high", "smallest AS low"))
+        members = staged(_bucketed(placed).distinct())
+    return reduce(DataFrame.union, links, _verified(members, max_distance))
+
+
+def _bucketed(fingerprints: DataFrame) -> DataFrame:
+    """A row for each fingerprint and each of its ``masks``."""
+    masked = fingerprints.select("fingerprint", F.explode("masks").alias("mask"))
+    return masked.withColumn("masked", F.expr("fingerprint & mask"))
+
+
+def _crowded(members: DataFrame, max_bucket: int) -> DataFrame:
+    return staged(members.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket).drop("count"))
+
+
+def _splits(members: DataFrame, max_distance: int) -> DataFrame:
+    """Per bucket, its ``smallest`` member and longer ``masks``, under one of which any two close members are equal.
+
+    The bits that vary are dealt out in order of how evenly they divide the bucket, so each mask gets its share of
+    the telling ones. Where no more than ``max_distance`` vary, all members are close and ``masks`` is null.
+    """
+    n_blocks = max_distance + 1
+    ones = F.array(*(F.sum(F.getbit("fingerprint", F.lit(bit))) for bit in range(_BITS)))
+    bits = F.transform("ones", lambda n, bit: F.struct(F.least(n, F.col("size") - n).alias("fewer"), bit.alias("bit")))
+    varying = F.sort_array(F.filter(bits, lambda each: each["fewer"] > 0), asc=False)["bit"]
+
+    def longer_mask(block: Column) -> Column:
+        dealt = F.filter("varying", lambda _, turn: turn % n_blocks == block)
+        return F.aggregate(dealt, "mask", lambda mask, bit: mask.bitwiseOR(_single_bit(bit)))
+
+    masks = F.transform(F.sequence(F.lit(0), F.lit(max_distance)), longer_mask)
+    return (
+        members.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("size"), F.min("fingerprint").alias("smallest"), ones.alias("ones"))
+        .withColumn("varying", varying)
+        .select(*_BUCKET, "smallest", F.when(F.size("varying") >= n_blocks, masks).alias("masks"))
     )
-    crowded = keyed.groupBy(*bucket).count().where(F.col("count") > max_bucket)
-    parts = staged(crowded.select(*bucket, F.ceil(2 * F.col("count") / max_bucket).alias("parts")))
 
-    own = F.pmod(F.xxhash64("fingerprint"), "parts")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
-    meetings = F.transform(others, lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other))
+
+def _single_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _verified(members: DataFrame, max_distance: int) -> DataFrame:
+    """The links within buckets that are not crowded."""
     return (
-        lookup(keyed, parts, bucket)
-        .select("fingerprint", *bucket, F.explode_outer(meetings).alias("meeting"))
-        .groupBy(*bucket, "meeting")
+        members.groupBy(*_BUCKET)
         .agg(F.collect_list("fingerprint").alias("members"))
         .where("size(members) > 1")
         .select("members")
@@ -122,9 +172,32 @@ def _links(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataF
 
 def _verify_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = lengths(batch["members"])
+        is_small = lengths(batch["members"]) <= _SMALL_BUCKET
+        small = batch["members"].filter(is_small)
+        sizes = lengths(small)
         for rows in portions(sizes, _FINGERPRINTS_AT_ONCE):
-            yield _spanning_forest(batch["members"][rows].flatten().to_numpy(), sizes[rows], max_distance)
+            yield _spanning_forest(small[rows].flatten().to_numpy(), sizes[rows], max_distance)
+        for bucket in batch["members"].filter(~is_small):
+            yield _flooded(bucket.values.to_numpy(), max_distance)
+
+
+def _flooded(members: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Grow each component of one bucket from its smallest member, comparing only with those not yet reached.
+
+    In a group of near copies few of those are soon left, so most pairs are never looked at.
+    """
+    nodes = np.sort(members)
+    root, unreached, bits = nodes.copy(), np.arange(len(nodes)), nodes.view(np.uint64)
+    while len(bits) > 1:
+        smallest, frontier, unreached, bits = nodes[unreached[0]], bits[:1], unreached[1:], bits[1:]
+        while len(frontier) and len(bits):
+            step = _PAIRS_AT_ONCE // len(bits) + 1
+            close = np.bitwise_count(frontier[:step, None] ^ bits).min(axis=0) <= max_distance
+            frontier = frontier[step:]
+            if close.any():
+                root[unreached[close]] = smallest
+                frontier, unreached, bits = np.concatenate([bits[close], frontier]), unreached[~close], bits[~close]
+    return pa.record_batch({"high": nodes[nodes != root], "low": root[nodes != root]})
 
 
 def _spanning_forest(members: np.ndarray, sizes: np.ndarray, max_distance: int) -> pa.RecordBatch:

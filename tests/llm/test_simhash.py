@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -57,6 +57,23 @@ def test_crowded_buckets_and_more_blocks_lose_no_link(spark, monkeypatch, max_bu
     assert rows_of(component_roots(links)) == expected
 
 
+@pytest.mark.parametrize(("free_bits", "max_bucket"), [((0, 1, 2, 63), 2), (tuple(range(7, 64, 7)), 64)])
+def test_a_dense_group_is_split_until_its_buckets_are_small(spark, monkeypatch, free_bits, max_bucket):
+    def counted(members, max_distance):
+        sizes.extend(size for (size,) in rows_of(members.groupBy("mask", "masked").count(), "count"))
+        return verified(members, max_distance)
+
+    sizes, verified = [], simhash._verified
+    monkeypatch.setattr(simhash, "_verified", counted)
+    variants = [sum(chosen) for chosen in product(*((0, 1 << bit) for bit in free_bits))]
+    prints = [centre ^ variant for centre in (0, 0b11111 << 8) for variant in variants]
+    signed = np.unique(np.array(prints, np.uint64).view(np.int64)).tolist()
+    links = simhash._links(small_table(spark, [(each,) for each in signed], "fingerprint bigint"), 4, max_bucket)
+    expected = [(each, min(members)) for each, members in connected_sets(signed).items() if each != min(members)]
+    assert rows_of(component_roots(links)) == expected
+    assert len({root for _, root in expected}) == 2 and max(sizes) <= max_bucket
+
+
 @pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(0, 5), (10**7, 15), (10**10, 35), (10**11, 70)])
 def test_some_mask_avoids_any_four_bits(n_fingerprints, n_masks):
     masks, draw = block_masks(n_fingerprints, 4), random.Random(0)
