@@ -1,22 +1,32 @@
-"""Identify languages by compression: a text shrinks most with a dictionary of raw text in its own language."""
+"""Identify languages by compression: a text shrinks most with a dictionary of raw text in its own language.
+
+A fast compression settles most texts. A short text, though, has few matches long enough to pay for themselves,
+and comes out uncompressed with every dictionary. Short and doubtful texts are therefore compressed thoroughly
+and in UTF-16, where even two letters make a match.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.llm.batches import per_portion
+from haulcast.llm.batches import per_value
 from haulcast.llm.documents import whole_text
 
 UNDETERMINED = "und"
 
-_LEVEL = 5
+_FAST, _THOROUGH = (5, "utf-8"), (16, "utf-16-le")
+# The fast compression is trusted from this many bytes and this margin on.
+_TRUSTED_BYTES, _TRUSTED_MARGIN = 128, 0.05
 # A long text would serve as its own dictionary, so it is compressed in chunks whose sizes are added up.
 _CHUNK_BYTES = 4096
 _ASCII_LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
@@ -60,14 +70,18 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     if there is no dictionary, are rejected as ``und`` with margin 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
+    fast, thorough = _Contest(shared, *_FAST), _Contest(shared, *_THOROUGH)
 
-    def classify(texts: pa.Array) -> pa.Array:
-        compressors = {lang: _compressor(content) for lang, content in shared.value.items()}
-        best = (_best_language(compressors, text) for text in texts.to_pylist())
-        verdicts = [(lang, margin, lang == UNDETERMINED or margin < min_margin) for lang, margin in best]
-        return pa.array(verdicts, _VERDICT)
+    def classify(text: str) -> tuple[str, float, bool]:
+        if not shared.value or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0, True
+        letters = _letters(text)
+        lang, margin = fast.winner(letters)
+        if len(letters) < _TRUSTED_BYTES or margin < _TRUSTED_MARGIN:
+            lang, margin = thorough.winner(letters)
+        return lang, margin, margin < min_margin
 
-    return docs.withColumn("language", per_portion(classify, _VERDICT)(F.make_valid_utf8(whole_text())))
+    return docs.withColumn("language", per_value(classify, _VERDICT)(F.make_valid_utf8(whole_text())))
 
 
 def _letters(text: str) -> bytes:
@@ -75,19 +89,36 @@ def _letters(text: str) -> bytes:
     return _SPACES.sub(b" ", f" {text} ".lower().encode().translate(_ASCII_LETTERS_ONLY))
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
+@dataclass
+class _Contest:
+    """Compresses texts with every dictionary at one level and in one encoding. A task builds its compressors once."""
+
+    dictionaries: Broadcast[dict[str, bytes]]
+    level: int
+    encoding: str
+
+    def winner(self, letters: bytes) -> tuple[str, float]:
+        """The language that needs the fewest bytes, and the share that it saves over the runner-up."""
+        data = self._encoded(letters)
+        (best, lang), *others = sorted((_compressed_size(each, data), lang) for lang, each in self._entrants.items())
+        runner_up = others[0][0] if others else _compressed_size(self._unaided, data)
+        return lang, max(0.0, 1 - best / runner_up)
+
+    @cached_property
+    def _entrants(self) -> dict[str, zstandard.ZstdCompressor]:
+        return {lang: self._compressor(content) for lang, content in self.dictionaries.value.items()}
+
+    @cached_property
+    def _unaided(self) -> zstandard.ZstdCompressor:
+        return self._compressor(b" ")
 
+    def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
+        dictionary = zstandard.ZstdCompressionDict(self._encoded(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=self.level)
+        return zstandard.ZstdCompressor(level=self.level, dict_data=dictionary, write_content_size=False)
 
-def _best_language(compressors: Mapping[str, zstandard.ZstdCompressor], text: str) -> tuple[str, float]:
-    if not compressors or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0
-    data = _letters(text)
-    (best, lang), *others = sorted((_compressed_size(each, data), lang) for lang, each in compressors.items())
-    runner_up = others[0][0] if others else _compressed_size(_compressor(b" "), data)
-    return lang, max(0.0, 1 - best / runner_up)
+    def _encoded(self, letters: bytes) -> bytes:
+        return letters.decode().encode(self.encoding)
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:

@@ -51,6 +51,14 @@ def test_the_whole_text_decides(spark, dictionaries):
     assert verdicts(spark, dictionaries, [text, shouted]) == [("south", False), ("north", False)]
 
 
+def test_a_few_words_are_enough(spark, larger_sample):
+    docs = plans.read_table(spark, larger_sample, "documents")
+    snippets = docs.where("doc_id % 2 = 1").withColumn("text", F.expr("concat_ws(' ', slice(split(text, ' '), 9, 5))"))
+    identified = identify_languages(snippets.where("text <> ''"), fit_dictionaries(docs.where("doc_id % 2 = 0")))
+    right, rejected = identified.selectExpr("avg(int(language.lang = lang))", "avg(int(language.rejected))").first()
+    assert right > 0.9 and rejected < 0.05
+
+
 def test_a_narrow_margin_is_rejected_but_still_names_a_language(spark, dictionaries):
     assert verdicts(spark, dictionaries, ["совсем другой язык"]) == [("north", True)]
 
