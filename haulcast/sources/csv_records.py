@@ -30,10 +30,11 @@ _PARTS = "header_no long, line_no long, record string, begins boolean, ends bool
 _Starts = dict[int, tuple[int, int, bool]]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each ``record`` of a file or folder, the ``line_no`` where it starts, and whether it ``is_header`` of a file.
 
-    Lines count from 0 through all files in order of name. A file that ends within quotes is refused.
+    Lines count from 0 through all files in order of name, and ``header_no`` is the first line of the record's file.
+    A file that ends within quotes is refused.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
@@ -59,7 +60,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     records = parts.where("begins AND ends").select(*spanning.columns).union(spanning)
     unended = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
-    return records.selectExpr("line_no", "line_no = header_no AS is_header", f"{unended} AS record")
+    return records.selectExpr("line_no", "line_no = header_no AS is_header", f"{unended} AS record", "header_no")
 
 
 def _block_starts(lines: DataFrame) -> _Starts:

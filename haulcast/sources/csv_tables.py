@@ -21,12 +21,12 @@ from haulcast.functions.text import (
     unquote,
 )
 from haulcast.functions.times import parse_utc
+from haulcast.operators.joins import lookup
 from haulcast.sources import files
 from haulcast.sources.csv_records import read_records
 
 # Inner quotes are doubled and a backslash is a plain character, unlike in Spark's default dialect.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
 
 PARSERS = {
     "bigint": parse_whole_number,
@@ -58,6 +58,18 @@ def read_text_columns(spark: SparkSession, path: str, number_as: str | None = No
     return without_missing_tokens(text.withColumns({name: unquote(_quoted(name)) for name in places}))
 
 
+def read_with_own_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records of CSV files that may differ in their columns: ``line_no``, ``fields`` and the file's ``header``."""
+    records = read_records(spark, paths).withColumn("fields", F.transform(split_fields("record"), unquote))
+    headers = records.where("is_header").selectExpr("header_no", "fields AS header")
+    return lookup(records.where("NOT is_header AND record <> ''"), headers, ["header_no"])
+
+
+def field_named(name: str) -> Column:
+    """For :func:`read_with_own_headers`, the field of the first column with this name, or null if there is none."""
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+
+
 def without_missing_tokens(text: DataFrame) -> DataFrame:
     """Make the missing tokens null in every column."""
     return text.withColumns({name: missing_to_null(_quoted(name)) for name in text.columns})

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
@@ -97,6 +97,28 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return typed_table(csv_tables.read_text_columns(spark, path, number_as), name, path)
 
 
+def read_csv_files(spark: SparkSession, paths: list[str], name: str, first_row_no: int = 0) -> DataFrame:
+    """The declared columns of the table ``name`` from CSV files, each bound by its own header.
+
+    The rows of a file without ``row_no`` get numbers above ``first_row_no`` that grow in file order.
+    """
+    spec, records = TABLES[name], csv_tables.read_with_own_headers(spark, paths)
+
+    def first_of(column: str, *aliases: str) -> Column:
+        if column == "row_no":
+            value = (F.col("line_no") + first_row_no).cast("string")
+        elif column in spec.required:
+            value = F.raise_error(F.lit(f"A file of table {name} lacks the required column {column}."))
+        else:
+            value = F.lit(None)
+        for header in reversed((column, *aliases)):
+            value = F.when(F.array_contains("header", header), csv_tables.field_named(header)).otherwise(value)
+        return value.alias(column)
+
+    columns = [first_of(column, ID_HEADER) if column == "id" else first_of(column) for column in spec.column_types]
+    return csv_tables.with_types(csv_tables.without_missing_tokens(records.select(*columns)), spec.column_types)
+
+
 def typed_table(text: DataFrame, name: str, path: str) -> DataFrame:
     """Give the text columns that were read from ``path`` the declared schema of the table ``name``."""
     column_types = TABLES[name].column_types
@@ -111,9 +133,7 @@ def _with_declared_columns(table: DataFrame, name: str, path: str) -> DataFrame:
     if "id" in spec.required and "id" not in present and ID_HEADER in present:
         table = table.withColumnRenamed(ID_HEADER, "id")
         present.add("id")
-    # A stream has no file order to number its rows by.
-    needs_numbers = table.isStreaming and "row_no" in spec.column_types
-    for column in (*spec.required, "row_no") if needs_numbers else spec.required:
+    for column in spec.required:
         if column not in present:
             raise InputError(f"Table {name} at {path} lacks the required column {column}.")
     added = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -40,6 +41,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path, for Spark's readers."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def empty_files(spark: SparkSession, uris: Iterable[str]) -> list[str]:
     """The absolute paths of those of these files that have no bytes. A scan leaves no trace of them."""
     statuses = (file_system.getFileStatus(at) for file_system, at in (_locate(spark, unquote(uri)) for uri in uris))

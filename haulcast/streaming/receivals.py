@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +12,15 @@ from haulcast.deliveries.rankings import TOP_K, heaviest
 from haulcast.functions.numbers import total
 from haulcast.functions.times import as_utc_datetime
 from haulcast.session import in_parallel, materialised, small_table
+from haulcast.sources import files
 from haulcast.sources.csv_lines import numbered_lines
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.stored_table import StoredTable, id_range
-from haulcast.streaming.runner import StreamRun
+from haulcast.streaming.runner import StreamRun, first_row_no
 
 BOOKING = ["ticket_no", "rm_id", "arrival_utc", "net_weight"]
 
 _N_SALTS = 256
-_ROWS_PER_BATCH_BITS = 40
 
 
 def ingest(receivals: DataFrame, run: StreamRun) -> DataFrame:
@@ -39,12 +37,12 @@ def ingest_files(inbox: str, run: StreamRun) -> DataFrame:
     table = StoredTable(spark, f"{run.folder}/receivals", F.expr("int(destination = 'quarantine')"))
 
     def apply(new_files: DataFrame, position: int) -> None:
-        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for (path,) in new_files.collect()]
+        paths = [files.literal(path) for (path,) in new_files.collect()]
         typed = [path for path in paths if path.endswith(".parquet")]
         rows = spark.read.schema(f"{TABLES['receivals'].schema}, raw_line string").parquet(*typed)
         if raw := [path for path in paths if not path.endswith(".parquet")]:
             lines = materialised(numbered_lines(spark.read.text(raw)))
-            rows = rows.unionByName(gate_receivals(lines, position << _ROWS_PER_BATCH_BITS))
+            rows = rows.unionByName(gate_receivals(lines, first_row_no(position)))
         is_unreadable = F.expr("raw_line IS NOT NULL OR time_status = 'malformed'")
         table.append(normalise(rows).withColumn("destination", destination(is_unreadable)), position)
 

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from haulcast.errors import InputError
 from haulcast.operators.checksums import checksum
 from haulcast.session import checkpointed, session_settings, small_table, task_count
-from haulcast.sources import csv_tables, files
-from haulcast.sources.dataset import Dataset, typed_table
+from haulcast.sources import files
+from haulcast.sources.dataset import Dataset, read_csv_files
 from haulcast.sources.schemas import TABLES
 
 # State that no watermark ever evicts belongs on disk, not on the heap.
@@ -27,6 +27,12 @@ _STATE_SETTINGS = {
 }
 _MAX_FILES_PER_CORE = 4
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ROWS_PER_BATCH_BITS = 40
+
+
+def first_row_no(position: int) -> int:
+    """Where the numbers start for rows that come without one, so that those of a later batch are higher."""
+    return position << _ROWS_PER_BATCH_BITS
 
 
 @dataclass(frozen=True)
@@ -41,18 +47,18 @@ class StreamRun:
     folder: str
     n_batches: int = 3
     watch_seconds: float | None = None
+    # The streams that prepare this one's input, by their folders. They run and stop with it.
+    _feeders: dict[str, DataStreamWriter] = field(default_factory=dict, init=False)
 
     def source(self, dataset: Dataset, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A table as a stream with its declared schema.
 
-        A folder is watched for new files: Parquet, or CSV with one common header if its name ends in
-        ``.csv``. A single file is first split, once, so that it can be replayed in batches.
+        A folder is watched for new files: Parquet, or CSV if its name ends in ``.csv``, each file with its own
+        header. A single file is first split, once, so that it can be replayed in batches.
         """
         path = self._input_folder(dataset, name, columns)
         if path.endswith(".csv"):
-            header = self.spark.read.options(**csv_tables.READ_OPTIONS).csv(path).schema
-            text = self._reader(path).schema(header).options(**csv_tables.READ_OPTIONS, multiLine=True).csv(path)
-            table = typed_table(csv_tables.without_missing_tokens(text), name, path)
+            table = self._converted(path, name)
         else:
             table = self._reader(path).schema(TABLES[name].schema).parquet(path)
         return table.select(*(columns or TABLES[name].column_types))
@@ -110,18 +116,53 @@ class StreamRun:
                 table.write.option("maxRecordsPerFile", math.ceil(table.count() / self.n_batches)).parquet(staged)
         return replay
 
+    def _converted(self, inbox: str, name: str) -> DataFrame:
+        """The rows of the CSV files that appear in ``inbox``.
+
+        Spark's own CSV stream needs one header and one kind of line end, and gives a file to a single task. So a
+        feeder reads each batch of files as a batch job would, and publishes it once as Parquet for this stream.
+        """
+        folder = f"{self.folder}/converted/{name}"
+
+        def convert(new_files: DataFrame, position: int) -> None:
+            paths, target = [files.literal(path) for (path,) in new_files.collect()], f"{folder}/rows/{position}"
+            if paths and not files.exists(self.spark, target):
+                with files.publishing(self.spark, target, replace=False) as staged:
+                    read_csv_files(self.spark, paths, name, first_row_no(position)).write.parquet(staged)
+
+        files.make_folder(self.spark, f"{folder}/rows")
+        self._feeders[folder] = self.new_files(inbox).writeStream.foreachBatch(convert)
+        reader = self._reader(inbox).options(recursiveFileLookup=True, maxFilesPerTrigger=self._most_files())
+        return reader.schema(TABLES[name].schema).parquet(f"{folder}/rows")
+
+    def _most_files(self) -> int:
+        return _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     def _reader(self, folder: str) -> DataStreamReader:
         per_batch = math.ceil(len(files.visible_children(self.spark, folder)) / self.n_batches)
-        most = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        most = self._most_files()
         # Spark would otherwise ignore a file that is a week older than the newest one.
         return self.spark.readStream.options(
             maxFilesPerTrigger=most if self.watch_seconds else min(max(per_batch, 1), most), maxFileAge="36500d"
         )
 
     def _run(self, writer: DataStreamWriter) -> None:
+        """Run the feeders and then the stream, or if watching, all side by side until one of them ends."""
+        queries = []
+        try:
+            for folder, each in {**self._feeders, self.folder: writer}.items():
+                queries.append(self._start(each, folder))
+                if not self.watch_seconds:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         settings["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
         trigger = {"processingTime": f"{self.watch_seconds} seconds"} if self.watch_seconds else {"availableNow": True}
         with session_settings(self.spark, settings):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        query.awaitTermination()
+            return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

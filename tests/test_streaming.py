@@ -15,6 +15,7 @@ from haulcast.plans import streams
 from haulcast.plans.sql import statement
 from haulcast.session import session_settings
 from haulcast.sources import files
+from haulcast.sources.dataset import read_csv_files
 from haulcast.streaming.weighings import new_pairs
 from tests.support import arrow_table, assert_same_table, rows_of, run_sql, stop_at_call, write_files, write_folder
 
@@ -101,6 +102,61 @@ def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path):
     assert rows_of(streams.stream_receival_ingest(spark, inbox)) == [(1, "quarantine", 3, None, None, "soon")]
 
 
+def test_watched_csv_files_may_differ_in_header_and_line_ends(spark, tmp_path):
+    inbox, output = tmp_path / "gates.csv", tmp_path / "out"
+    inbox.mkdir()
+
+    def totals():
+        weeks = streams.stream_weekly_material_totals(spark, str(inbox), str(output))
+        return rows_of(weeks, "rm_id", "n_deliveries", "total_weight")
+
+    assert totals() == []
+    mixed = 'note,rm_id,net_weight,date_arrival\r\n"a\nb",1,5,2014-01-06\n,1,6,2014-01-07\r\n,1,7,2014-01-08\n'
+    write_files(inbox, {"a [1].csv": mixed, "b.csv": "date_arrival,net_weight,rm_id,rm_id\n2014-01-06,NA,2.0,9\n"})
+    assert totals() == [(1, 3, 18), (2, 1, 0)]
+
+    # Without its commit record, the last batch of files is offered again.
+    records = list(output.glob("streams/*/converted/*/checkpoint/commits/*1*"))
+    for record in records:
+        record.unlink()
+    assert records and totals() == [(1, 3, 18), (2, 1, 0)]
+
+    write_files(inbox, {"c.csv": "rm_id,date_arrival\n2,2014-01-06\n"})
+    with pytest.raises(StreamingQueryException, match="lacks the required column net_weight"):
+        totals()
+    write_files(inbox, {"c.csv": "rm_id,date_arrival,net_weight\n2,2014-01-06,4\n"})
+    assert totals() == [(1, 3, 18), (2, 2, 4)]
+
+
+def test_a_job_that_watches_csv_files_stops_with_its_feeder(spark, tmp_path):
+    inbox = write_files(tmp_path / "gates.csv", {"a.csv": "rm_id,date_arrival,net_weight\n1,2014-01-06,5\n"})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_weekly_material_totals, spark, inbox, watch_seconds=0.2)
+        while len(spark.streams.active) < 2 and not job.done():
+            time.sleep(0.05)
+        running = spark.streams.active
+        try:
+            for stream in running * 3:
+                stream.processAllAvailable()
+        finally:
+            running[0].stop()
+    assert rows_of(job.result(), "rm_id", "total_weight") == [(1, 5)] and not spark.streams.active
+
+
+def test_rows_are_numbered_and_ids_found_file_by_file(spark, tmp_path):
+    contents = {
+        "a.csv": "rm_id,date_arrival,net_weight\n1,,\n2,,\n",
+        "b.csv": "row_no,rm_id,date_arrival,net_weight\n7,3\n",
+        "c.csv": "ID,weight\n1,5\n",
+        "d.csv": "weight,id\n6,2\n",
+    }
+    write_files(tmp_path, contents)
+    paths = [str(tmp_path / name) for name in contents]
+    numbered = read_csv_files(spark, paths[:2], "receivals", first_row_no=100)
+    assert rows_of(numbered, "rm_id", "row_no") == [(1, 101), (2, 102), (3, 7)]
+    assert rows_of(read_csv_files(spark, paths[2:], "solution")) == [(1, 5), (2, 6)]
+
+
 def test_gate_files_are_read_by_their_own_headers_and_bad_records_quarantined(spark, tmp_path):
     # The damaged records are made up for the test.
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
