@@ -32,13 +32,14 @@ def staged(frame: DataFrame) -> DataFrame:
 def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     """For each row of ``choices`` (``key``, ``copies``), that many copies of the document with that key.
 
-    Of several documents with one key, the one whose other columns come first as JSON stands for all.
+    Of several documents with one key, the one whose other columns come first as JSON stands for all. Each task
+    drops the others before the shuffle, so a row may repeat any number of times.
     """
     others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
     # As structs the two keys differ in nullability, and the cast between them would cost a second shuffle.
     wanted = choices.select(F.to_json("key").alias("key"), "copies")
     keyed = docs.select(F.to_json(key).alias("key"), others.alias("others"), F.struct("*").alias("document"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("others"))
-    firsts = keyed.join(wanted, "key").withColumn("place", place).where("place = 1")
+    firsts = keyed.withColumn("place", place).where("place = 1").join(wanted, "key")
     numbered = firsts.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies")))
     return numbered.select("document.*")
