@@ -70,12 +70,14 @@ def accumulate(
     measures: Mapping[str, Measure],
     sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Add one column per measure, computed within the groups of ``keys``.
+    """Add one column per measure, computed within the groups of ``keys``, or over all rows if there are none.
 
     ``order`` is ascending with nulls first, and must tell the rows of a group apart. Pass ``sizes``
     if they are known or cheap to estimate from an earlier step; otherwise ``rows`` is materialised
     and measured. Either way it is computed only once.
     """
+    if not keys:
+        return accumulate(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures, sizes).drop("_all")
     order = [as_column(column) for column in order]
     limit = max_group_rows(rows.sparkSession)
     if sizes is None or sizes.largest > limit:
