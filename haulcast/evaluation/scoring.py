@@ -17,8 +17,8 @@ from haulcast.errors import ValidationError
 from haulcast.evaluation.alignment import actuals_by_id
 from haulcast.functions.loss import SCORE_QUANTILE, pinball_loss
 from haulcast.functions.numbers import is_finite, nan_to_null
-from haulcast.operators.joins import checklist, lookup
-from haulcast.operators.ranking import top_per_group
+from haulcast.operators.gaps import first_gaps
+from haulcast.operators.joins import lookup
 from haulcast.session import materialised
 from haulcast.sources.schemas import ID_HEADER
 
@@ -131,15 +131,12 @@ def missing_predictions(solution: DataFrame, submissions: DataFrame) -> DataFram
 def missing_ids(solution: DataFrame, submissions: DataFrame, names: DataFrame) -> DataFrame:
     """The smallest ids that each of the incomplete submissions ``names`` lacks, like ``2, 9, 10, 31, 40...``.
 
-    Counting shows which submissions are incomplete, so only those are checked off id by id.
+    Counting shows which submissions are incomplete, so only their predictions are looked at.
     """
     predicted = submissions.where(nan_to_null("predicted_weight").isNotNull()).join(names, "submission_name", "semi")
-    key = ["submission_name", "id"]
-    expected = checklist(names, solution.select("id").distinct(), "id")
-    gaps = lookup(expected, predicted.select(*key).distinct(), key, "anti", nulls_match=True)
     listed = f"array_join(transform(slice(gaps, 1, {PREVIEW_IDS}), gap -> nvl(string(gap.id), 'null')), ', ')"
     return (
-        top_per_group(gaps, ["submission_name"], ["id"], PREVIEW_IDS + 1, "place")
+        first_gaps(names, solution, predicted, "submission_name", "id", PREVIEW_IDS + 1)
         .groupBy("submission_name")
         .agg(F.expr("sort_array(collect_list(struct(place, id))) AS gaps"))
         .selectExpr("submission_name", f"{listed} || if(size(gaps) > {PREVIEW_IDS}, '...', '') AS missing_ids")
