@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from haulcast.evaluation.scoring import verdicts
 from haulcast.evaluation.uploads import upload_verdicts
+from haulcast.operators.joins import lookup
+from haulcast.operators.ordered import accumulate, min_of, sum_of
+from haulcast.operators.skew import GroupSizes
 from haulcast.session import materialised, small_table
 from haulcast.sources.csv_lines import read_lines
 from haulcast.sources.stored_table import StoredTable
@@ -63,12 +66,21 @@ def record_score(log: StoredTable, spark: SparkSession, name: str, note: str, st
 
 def standings(log: StoredTable) -> DataFrame:
     """The log with each entry's ``score_rank`` and the best score reached by the time it was submitted."""
-    not_clearly_better = f"ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {_TIE} FOLLOWING"
-    return log.read().selectExpr(
-        "*",
-        f"nvl2(score, int(1 + count(score) OVER () - count(score) OVER ({not_clearly_better})), NULL) AS score_rank",
-        "nvl2(submitted_at, min(score) OVER (ORDER BY submitted_at NULLS LAST), NULL) AS best_so_far",
-    )
+    entries = log.read()
+    # Neither running aggregate has more than two rows per entry.
+    most_rows = 2 * entries.count()
+    sizes = GroupSizes(most_rows, most_rows)
+    lowest = entries.where("submitted_at IS NOT NULL").groupBy("submitted_at").agg(F.min("score").alias("lowest"))
+    best = accumulate(lowest, [], ["submitted_at"], {"best_so_far": min_of("lowest")}, sizes).drop("lowest")
+    return lookup(lookup(entries, _ranks(entries, sizes), ["score"]), best, ["submitted_at"])
+
+
+def _ranks(entries: DataFrame, sizes: GroupSizes) -> DataFrame:
+    """The rank of each distinct score. A mark is sorted in just below it, and counts the entries that come first."""
+    score_and_mark = f"inline(array(struct(score AS level, count), struct(score - {_TIE}D AS level, 0L AS count)))"
+    levels = entries.where("score IS NOT NULL").groupBy("score").count().selectExpr("score", score_and_mark)
+    counted = accumulate(levels, [], ["level", "count", "score"], {"n_better": sum_of("count")}, sizes)
+    return counted.where("count = 0").selectExpr("score", "int(n_better + 1) AS score_rank")
 
 
 def _enter(log: StoredTable, entries: DataFrame) -> None:

@@ -8,6 +8,7 @@ from haulcast import Dataset, cli
 from haulcast.evaluation import score_log
 from haulcast.plans import evaluation
 from haulcast.plans.sql import statement
+from haulcast.session import small_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_files
 
 
@@ -22,6 +23,20 @@ def test_notes_of_other_submissions_erase_no_score(spark, tmp_path, order):
     assert entries == [("a", "On a", 20, 2), ("b", "On b", 10, 1), ("c", "On c", None, None)]
 
 
+def test_a_log_too_long_for_one_task_is_ranked_in_chunks(spark, tmp_path, tiny_tasks):
+    days = [None if i % 11 == 0 else datetime(2015, 1 + i % 5, 1 + i % 28) for i in range(300)]
+    scores = [None if i % 7 == 0 else i % 13 + i % 9 * 0.0000004 for i in range(300)]
+    rows = [(f"{i:03d}", day, score) for i, (day, score) in enumerate(zip(days, scores))]
+    log, schema = score_log.open_log(spark, str(tmp_path)), "name string, submitted_at timestamp_ntz, score double"
+    log.upsert(small_table(spark, rows, schema), ["name"])
+    scored, expected = [row[1:] for row in rows if row[2] is not None], []
+    for name, day, score in rows:
+        rank = None if score is None else 1 + sum(score - other > 0.000001 for _, other in scored)
+        best = min((other for then, other in scored if day and then and then <= day), default=None)
+        expected.append((name, rank, best))
+    assert rows_of(score_log.standings(log), "name", "score_rank", "best_so_far") == expected
+
+
 def test_one_file_is_entered_with_its_name_and_note(spark, tmp_path):
     contents = {"solution.csv": "ID,weight\n1,100\n", "good.csv": "ID,predicted_weight\n1,50\n", "empty.csv": ""}
     folder = write_files(tmp_path, contents)
