@@ -87,3 +87,10 @@ def test_the_mix_holds_each_row_as_often_as_planned(odd_docs):
 
 def test_no_rows(no_docs):
     assert rows_of(plan_mix(no_docs, cycled_weights(no_docs, [1]))) == []
+
+
+def test_more_sources_than_one_task_may_hold_still_take_weights_in_turn(spark, tiny_tasks):
+    sources = [*(f"{i:03d}" for i in range(300)), None]
+    docs = documents(spark, [(i, "word", None, source) for i, source in enumerate(sources)])
+    expected = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sources)}
+    assert dict(rows_of(cycled_weights(docs, (5, 2, 1)))) == expected
