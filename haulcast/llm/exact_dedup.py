@@ -19,6 +19,8 @@ from haulcast.operators.joins import lookup
 
 # Runs are routed and sorted by the short digest. Entries merge only if length and SHA-256 confirm it.
 _IDENTITY = ["digest", "n_bytes", "sha256"]
+# The bitmap of digests that have copies is broadcast. It never has more than this many words of 64 bits.
+_BITMAP_WORDS = 1 << 20
 
 Keep = Literal["smallest", "largest"]
 
@@ -31,7 +33,7 @@ def exact_duplicates(
     That is the one with the smallest or largest id; a null id wins only if the group has no other. Null and
     empty texts form one group. Rows that repeat both id and text each count, and are all marked as kept if
     theirs is the winning id. ``fan_in``, a power of two, is the number of runs in a merge. ``compare_bytes``
-    also holds every copy against the text that stays, at the price of one shuffle of the texts.
+    also holds every copy against the text that stays, at the price of shuffling the texts that may have copies.
 
     Returns a row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``key``.
     """
@@ -42,7 +44,7 @@ def exact_duplicates(
     groups = staged(_merge_runs(entries, keep, fan_in).where("group_size > 1"))
     if compare_bytes:
         # The groups grow with the corpus, so this join has the same plan at every size.
-        _confirm(staged(lookup(texts.drop("key"), groups.hint("merge"), _IDENTITY, "inner")))
+        _confirm(staged(lookup(_possible_copies(texts.drop("key"), groups), groups.hint("merge"), _IDENTITY, "inner")))
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return lookup(entries, groups, _IDENTITY).select(
         "doc_id",
@@ -88,6 +90,17 @@ def _merge_runs(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     return runs.select(*_IDENTITY, F.col("rank.doc_id").alias("keep_id"), "group_size")
 
 
+def _possible_copies(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts whose digest hits a bitmap of the groups' digests, found without shuffling a text.
+
+    No copy is missed. Other texts get through by chance: one in seventy for a million groups, and nearly all for
+    several hundred million.
+    """
+    word, bit = F.pmod(F.shiftright("digest", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(digest & 63))")
+    bitmap = groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+
 def _confirm(copies: DataFrame) -> None:
     """Refuse to go on if a text would be dropped in favour of a different one."""
     keepers = copies.where("doc_id <=> keep_id").groupBy(*_IDENTITY).agg(F.min("text").alias("kept_text"))
