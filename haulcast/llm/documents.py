@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.llm.bitmap import DigestBitmap
 from haulcast.session import materialised, session_settings
 
 # A word is a run of anything but ASCII white space.
@@ -29,6 +30,22 @@ def staged(frame: DataFrame) -> DataFrame:
         return materialised(frame)
 
 
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One document for each key that is kept. ``verdicts`` has every document's :func:`row_key` and ``kept``.
+
+    Only the documents that may have to go are shuffled. The others pass straight through.
+    """
+    choices = staged(
+        verdicts.groupBy("key")
+        .agg(F.max("kept").cast("int").alias("copies"), F.count("*").alias("n_rows"))
+        .withColumn("digest", F.xxhash64("key"))
+    )
+    losing = DigestBitmap(choices.where("copies < n_rows"))
+    digested = docs.select(F.xxhash64(row_key()).alias("digest"), F.struct("*").alias("document"))
+    spared = chosen_rows(losing.hits(digested).select("document.*"), row_key(), losing.hits(choices))
+    return losing.misses(digested).select("document.*").union(spared)
+
+
 def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     """For each row of ``choices`` (``key``, ``copies``), that many copies of the document with that key.
 

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.llm.documents import chosen_rows, row_key, staged, whole_text
+from haulcast.llm.bitmap import DigestBitmap
+from haulcast.llm.documents import kept_rows, row_key, staged, whole_text
 from haulcast.operators.joins import lookup
 
 # Runs are routed and sorted by the short digest. Entries merge only if length and SHA-256 confirm it.
 _IDENTITY = ["digest", "n_bytes", "sha256"]
-# The bitmap of digests that have copies is broadcast. It never has more than this many words of 64 bits.
-_BITMAP_WORDS = 1 << 20
 
 Keep = Literal["smallest", "largest"]
 
@@ -43,8 +42,9 @@ def exact_duplicates(
     entries = staged(texts.drop("text").withColumn("run", F.spark_partition_id()))
     groups = staged(_merge_runs(entries, keep, fan_in).where("group_size > 1"))
     if compare_bytes:
+        possible_copies = DigestBitmap(groups).hits(texts.drop("key"))
         # The groups grow with the corpus, so this join has the same plan at every size.
-        _confirm(staged(lookup(_possible_copies(texts.drop("key"), groups), groups.hint("merge"), _IDENTITY, "inner")))
+        _confirm(staged(lookup(possible_copies, groups.hint("merge"), _IDENTITY, "inner")))
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return lookup(entries, groups, _IDENTITY).select(
         "doc_id",
@@ -58,8 +58,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """Exactly one row of ``docs`` per distinct text, with all its columns, even where whole rows repeat."""
-    keepers = exact_duplicates(docs, keep).where("kept").select("key", F.lit(1).alias("copies")).distinct()
-    return chosen_rows(docs, row_key(), keepers)
+    return kept_rows(docs, exact_duplicates(docs, keep))
 
 
 def _identity(text: Column) -> list[Column]:
@@ -90,17 +89,6 @@ def _merge_runs(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     return runs.select(*_IDENTITY, F.col("rank.doc_id").alias("keep_id"), "group_size")
 
 
-def _possible_copies(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts whose digest hits a bitmap of the groups' digests, found without shuffling a text.
-
-    No copy is missed. Other texts get through by chance: one in seventy for a million groups, and nearly all for
-    several hundred million.
-    """
-    word, bit = F.pmod(F.shiftright("digest", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(digest & 63))")
-    bitmap = groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
-
-
 def _confirm(copies: DataFrame) -> None:
     """Refuse to go on if a text would be dropped in favour of a different one."""
     keepers = copies.where("doc_id <=> keep_id").groupBy(*_IDENTITY).agg(F.min("text").alias("kept_text"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.batches import lengths, per_value, portions
 from haulcast.llm.components import component_roots
-from haulcast.llm.documents import chosen_rows, row_key, staged, whole_text
+from haulcast.llm.documents import kept_rows, row_key, staged, whole_text
 from haulcast.operators.joins import lookup
 from haulcast.session import task_count
 
@@ -69,8 +69,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of ``docs`` per group of :func:`near_duplicates`, with all its columns."""
-    leaders = near_duplicates(docs, shingle_words, max_distance).where("kept")
-    return chosen_rows(docs, row_key(), leaders.select("key", F.lit(1).alias("copies")).distinct())
+    return kept_rows(docs, near_duplicates(docs, shingle_words, max_distance))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:

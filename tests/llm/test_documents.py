@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
-from haulcast.llm.documents import chosen_rows, row_key, staged
+from haulcast.llm import bitmap
+from haulcast.llm.documents import chosen_rows, kept_rows, row_key, staged
 from tests.support import executed_plan, rows_of
 
 
@@ -11,3 +13,20 @@ def test_a_flood_of_one_row_is_reduced_before_the_only_shuffle_of_texts(spark, c
     steps = [step for step in executed_plan(chosen).splitlines() if "Exchange" in step or "WindowGroupLimit" in step]
     assert ["Exchange" in step for step in steps] == [False, True, False, True] and "Partial" in steps[2]
     assert rows_of(chosen) == [(None, "same", 0), (None, "same", 0), (1, "same", 1)]
+
+
+@pytest.mark.parametrize(("n_words", "n_hits"), [(1, 3000), (1 << 20, 1000)])
+def test_a_bitmap_misses_no_member_however_full_it_is(spark, monkeypatch, n_words, n_hits):
+    monkeypatch.setattr(bitmap, "_MAX_WORDS", n_words)
+    rows = spark.range(3000).select("id", F.xxhash64("id").alias("digest"))
+    members = bitmap.DigestBitmap(rows.where("id < 1000"))
+    assert rows_of(members.hits(rows), "id") == [(i,) for i in range(n_hits)]
+    assert rows_of(members.misses(rows), "id") == [(i,) for i in range(n_hits, 3000)]
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_kept_rows_stay_once_whether_or_not_they_hit_by_chance(spark, monkeypatch, n_words):
+    monkeypatch.setattr(bitmap, "_MAX_WORDS", n_words)
+    docs = spark.range(250).selectExpr("nullif(id % 200, 0) AS doc_id", "'same' AS text", "1 AS word", "2 AS bits")
+    verdicts = docs.select(row_key().alias("key"), F.expr("NOT doc_id % 3 <=> 1 AS kept"))
+    assert rows_of(kept_rows(docs, verdicts)) == [(i or None, "same", 1, 2) for i in range(200) if i % 3 != 1]

@@ -62,14 +62,6 @@ def test_a_collision_of_all_digests_is_caught_on_the_bytes(spark, monkeypatch):
         exact_duplicates(documents(spark, [(1, "a"), (2, "b")]))
 
 
-@pytest.mark.parametrize(("n_words", "n_passing"), [(1, 3000), (1 << 20, 1000)])
-def test_the_bitmap_lets_every_copy_through_however_full_it_is(spark, monkeypatch, n_words, n_passing):
-    monkeypatch.setattr(exact_dedup, "_BITMAP_WORDS", n_words)
-    texts = spark.range(3000).select("id", F.xxhash64("id").alias("digest"))
-    passing = rows_of(exact_dedup._possible_copies(texts, texts.where("id < 1000")), "id")
-    assert passing == [(i,) for i in range(n_passing)]
-
-
 def test_dropping_leaves_one_whole_row_per_text(odd_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
