@@ -9,6 +9,9 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulcast.errors import InputError
+from haulcast.functions.numbers import as_column
+
 _OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 _READABLE_TIME = rf"^\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?: ?{_OFFSET})?)?\z"
 
@@ -18,6 +21,23 @@ _USUAL_SUFFIX_HOURS = {"": 0, "Z": 0} | {
     f"{gap}{hours:+03d}:00": hours for hours in sorted(range(-12, 15), key=abs) for gap in (" ", "")
 }
 
+_MONTHS = "January February March April May June July August September October November December".split()
+_PATTERN_PART = re.compile(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", re.DOTALL)
+# The text that each field of a Spark datetime pattern stands for.
+_FIELD_SHAPES = {
+    **dict.fromkeys("M L d H h K k m s".split(), r"\d\d?"),
+    **dict.fromkeys("yy MM LL dd HH hh KK kk mm ss".split(), r"\d\d"),
+    **dict.fromkeys(["y", "yyyy"], r"(?!0000)\d{4}"),
+    **{"D": r"\d{1,3}", "DDD": r"\d{3}", "a": "AM|PM"},
+    **{"S" * digits: rf"\d{{{digits}}}" for digits in range(1, 10)},
+    **{"MMM": "|".join(month[:3] for month in _MONTHS), "MMMM": "|".join(_MONTHS)},
+    **{"x": r"[+-]\d\d(?:\d\d)?", "xx": r"[+-]\d{4}", "xxx": r"[+-]\d\d:\d\d"},
+    **{"X": r"Z|[+-]\d\d(?:\d\d)?", "XX": r"Z|[+-]\d{4}", "XXX": r"Z|[+-]\d\d:\d\d", "ZZZZZ": r"Z|[+-]\d\d:\d\d"},
+    **dict.fromkeys(["Z", "ZZ", "ZZZ"], r"[+-]\d{4}"),
+    **{"O": r"GMT(?:[+-]\d\d?(?::\d\d)?)?", **dict.fromkeys(["OOOO", "ZZZZ"], r"GMT(?:[+-]\d\d:\d\d)?")},
+    **{"VV": r"[\w/:+-]+", "zzzz": r"[A-Z][A-Za-z ]+", **dict.fromkeys(["z", "zz", "zzz"], "[A-Z]+")},
+}
+
 
 def parse_utc(column: str) -> Column:
     """ISO-style text as a zone-free UTC time; null if it is not readable.
@@ -51,11 +71,18 @@ def parse_utc(column: str) -> Column:
 
 
 def parse_utc_with_format(text: Column | str, time_format: str) -> Column:
-    """Like :func:`parse_utc` for text in a Spark datetime pattern, such as ``dd.MM.yyyy HH:mm``."""
-    pattern_letters = re.sub("'[^']*'", "", time_format)
-    if not re.search("[VzOXxZ]", pattern_letters):
-        text, time_format = F.concat(text, F.lit(" Z")), f"{time_format} X"
-    return instant_to_utc(F.try_to_timestamp(text, F.lit(time_format)))
+    """Like :func:`parse_utc` for text in exactly the layout of a Spark datetime pattern, such as ``dd.MM.yyyy HH:mm``.
+
+    Spark's parser also takes signed and longer years, the year 0 and names in any case, so the shape is checked first.
+    Fields need all their digits, and names are English, as in ``Mar`` and ``PM``.
+    """
+    parts = [part[0] for part in _PATTERN_PART.finditer(time_format)]
+    has_shape = as_column(text).rlike(rf"^{''.join(map(_shape, parts))}\z")
+    unzoned = "".join("(?!)" if part[0] in "VzOXxZ" else _shape(part) for part in parts)
+    # Text without a zone would be read in the session's, so it is given one.
+    in_utc = F.try_to_timestamp(F.concat(F.lit("Z "), text), F.lit(f"X {time_format}"))
+    as_written = F.try_to_timestamp(text, F.lit(time_format))
+    return instant_to_utc(F.when(as_column(text).rlike(rf"^{unzoned}\z"), in_utc).when(has_shape, as_written))
 
 
 def instant_to_utc(instant: Column | str) -> Column:
@@ -80,3 +107,14 @@ def utc_literal(value: str | date | datetime) -> Column:
 def day_label(day: Column | str) -> Column:
     """The axis label of a date in English, like ``Jan 05``."""
     return F.concat_ws(" ", F.monthname(day), F.lpad(F.dayofmonth(day).cast("string"), 2, "0"))
+
+
+def _shape(part: str) -> str:
+    """The regular expression for one part of a datetime pattern: a field, a literal or the bracket of an option."""
+    if part in _FIELD_SHAPES:
+        return f"(?:{_FIELD_SHAPES[part]})"
+    if part.isascii() and part.isalpha():
+        raise InputError(f"Time layouts cannot use the field {part}.")
+    if part.startswith("'"):
+        return re.escape(part[1:-1].replace("''", "'") or "'")
+    return {"[": "(?:", "]": ")?"}.get(part) or re.escape(part)
