@@ -16,13 +16,17 @@ def first_gaps(owners: DataFrame, required: DataFrame, supplied: DataFrame, owne
     """Per ``owner``, the ``k`` smallest values of ``item`` that are required but not supplied, with their ``place``.
 
     Null is the smallest item. Repeats count once, and supplied items that are not required are ignored. ``owners``
-    has to list those that may have supplied nothing.
+    lists all that are asked about, even if they supplied nothing.
 
     The items are numbered in order and ticked off in bit masks of 64. An owner's first gaps lie in blocks that it
     has touched or in the first that it has not, which is block 0 or follows a touched one. No other is looked at.
+    Without owners, nothing is numbered or even read.
     """
     if not 1 <= k <= _BLOCK:
         raise ValueError(f"k must be 1 to {_BLOCK}")
+    if owners.isEmpty():
+        nothing = owners.select(owner, F.lit(0).alias("place")).unionByName(required.select(item), True)
+        return nothing.limit(0)
     numbered = accumulate(required.select(item).distinct(), [], [item], {"number": position()})
     numbered = numbered.withColumn("number", F.col("number") - 1)
     touched = (

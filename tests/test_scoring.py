@@ -8,11 +8,24 @@ from hypothesis import strategies as st
 
 from haulcast import Dataset, ValidationError, mean_pinball_loss, score
 from haulcast.evaluation import score_log, scoring
+from haulcast.operators import gaps
 from haulcast.plans import evaluation
 from haulcast.plans.sql import statement
 from haulcast.session import small_table
 from haulcast.sources.stored_table import StoredTable
-from tests.support import INF, NAN, assert_same_table, frame, pinball, rows_of, run_sql, write_files, write_folder
+from tests.support import (
+    INF,
+    NAN,
+    Stopped,
+    assert_same_table,
+    frame,
+    pinball,
+    rows_of,
+    run_sql,
+    stop_at_call,
+    write_files,
+    write_folder,
+)
 
 BASE = [(1, 100.0), (2, 200.0), (3, 0.0)]
 MIXED = [(1, 90.0), (2, 220.0), (3, 0.0)]
@@ -196,3 +209,16 @@ def test_recording_again_replaces_one_entry_and_keeps_the_others(spark, tmp_path
     record(a=100.0, d=-1.0, e=49.9999)
     ranks = rows_of(score_log.standings(log), "submission_name", "score_rank")
     assert ranks == [("a", 1), ("b", 2), ("c", 2), ("d", None), ("e", 4)]
+
+
+def test_scoring_complete_submissions_numbers_no_ids(spark, tmp_path):
+    rows = [{"submission_name": "mine", "id": i, "weight": 5.0, "predicted_weight": 5.0} for i in range(3)]
+    lines = [{"submission_name": "mine", "file_name": "a", "csv_line": line} for line in ("ID,predicted_weight", "0,5")]
+    complete = write_folder(tmp_path / "complete", solution=rows[:1], submissions=rows, upload_lines=lines)
+    incomplete = write_folder(tmp_path / "incomplete", solution=rows, submissions=rows[:1])
+    with stop_at_call(gaps, "accumulate", 1):
+        assert rows_of(evaluation.score_submissions(spark, complete)) == [("mine", "ok", 0, None)]
+        assert rows_of(evaluation.score_uploaded_files(spark, complete)) == [("mine", "ok", None, 0)]
+        assert rows_of(evaluation.missing_predictions(spark, complete)) == [("mine", 0, 0, 0, "")]
+        with pytest.raises(Stopped):
+            evaluation.score_submissions(spark, incomplete)
