@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import accumulate as running_sums
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from haulcast.operators.ranking import top_per_group
 from haulcast.session import materialised, task_count
 
 QUANTILES = (0.2, 0.5, 0.8)
-_MOST_DRAWS = 10
 
 
 def loss_by_quantile(solution: DataFrame, submissions: DataFrame, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
@@ -170,7 +169,8 @@ def score_intervals(
 
 
 def _poisson_draw(uniform: str) -> Column:
-    """A Poisson count with mean 1, from a column that is uniform on [0, 1)."""
-    cumulative = running_sums(math.exp(-1) / math.factorial(count) for count in range(_MOST_DRAWS))
+    """A Poisson count with mean 1, from a column that is uniform on [0, 1). It goes as high as a double can tell."""
+    chances = (math.exp(-1) / math.factorial(count) for count in itertools.count())
+    cumulative = list(itertools.accumulate(itertools.takewhile(lambda chance: 1 + chance > 1, chances)))
     steps = " ".join(f"WHEN {uniform} < {bound!r}D THEN {count}" for count, bound in enumerate(cumulative))
-    return F.expr(f"CASE {steps} ELSE {_MOST_DRAWS} END")
+    return F.expr(f"CASE {steps} ELSE {len(cumulative)} END")

@@ -12,7 +12,7 @@ from datetime import date
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.loss import SCORE_QUANTILE
@@ -23,18 +23,22 @@ from haulcast.sources import files
 
 _ROWS_PER_TASK = 30_000
 _BINS_PER_UNIT = 40
-# Ratios beyond this share the last bin. A low quantile depends on how many lie above it, not on how far.
-_LARGEST_RATIO = 3
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How the trees are grown."""
+    """How the trees are grown.
+
+    A low quantile depends on how many outcomes lie above it, not on how far. So, as multiples of a row's scale, the
+    trees tell outcomes apart up to ``largest_label``, and the calibration up to ``largest_ratio``. No row is left out.
+    """
 
     n_trees: int = 8
     depth: int = 3
     learning_rate: float = 0.3
     min_leaf_rows: int = 30
+    largest_label: float = 1.0
+    largest_ratio: float = 3.0
     seed: int = 0
 
 
@@ -59,10 +63,10 @@ class TreeModel:
 
 
 def training_rows(series: DataFrame) -> DataFrame | None:
-    """The rows whose outcome is known, with a ``label`` and a ``weight``; None if there are none."""
+    """The rows whose outcome is known, with their ``ratio`` to the scale and a ``weight``; None if there are none."""
     known = horizon_rows(series).where("is_known AND scale > 1")
     # The score is in kilograms, so large materials matter more; the root keeps one of them from taking over.
-    labelled = known.drop("inputs").selectExpr("*", "least(actual / scale, 1) AS label", "sqrt(scale) AS weight")
+    labelled = known.drop("inputs").selectExpr("*", "actual / scale AS ratio", "sqrt(scale) AS weight")
     rows, n_rows = for_training(labelled, ["origin", "rm_id", "horizon"], _ROWS_PER_TASK)
     return rows if n_rows else None
 
@@ -78,14 +82,14 @@ def train(rows: DataFrame | None, settings: TreeSettings) -> TreeModel:
         stepSize=settings.learning_rate,
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
-    ).fit(rows)
-    return TreeModel(trees, *_calibrate(trees.transform(rows)))
+    ).fit(rows.withColumn("label", F.least("ratio", F.lit(settings.largest_label))))
+    return TreeModel(trees, *_calibrate(trees.transform(rows), settings))
 
 
 def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path: str, history: str = "") -> TreeModel:
     """The model saved at ``path`` if it was made for this cutoff, settings and ``history`` checksum; else a new one."""
     spark = series.sparkSession
-    recipe = {"cutoff": str(cutoff), "history": history, "n_steps": future_steps(series), **asdict(settings)}
+    recipe = _recipe(cutoff, future_steps(series), settings, history)
     if saved := saved_record(spark, f"{path}/model.json", recipe):
         trees = GBTRegressionModel.load(trees_path(path)) if files.exists(spark, trees_path(path)) else None
         return TreeModel(trees, saved["intercept"], saved["slope"])
@@ -97,18 +101,27 @@ def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path:
     return model
 
 
+def is_trained(spark: SparkSession, cutoff: date, n_steps: int, settings: TreeSettings, path: str, history: str) -> bool:
+    """Whether :func:`load_or_train` would find its model saved."""
+    return bool(saved_record(spark, f"{path}/model.json", _recipe(cutoff, n_steps, settings, history)))
+
+
 def trees_path(model_path: str) -> str:
     """Where a saved model keeps its trees, in Spark's own model format."""
     return f"{model_path}/trees"
 
 
-def _calibrate(scored: DataFrame) -> tuple[float, float]:
+def _recipe(cutoff: date, n_steps: int, settings: TreeSettings, history: str) -> dict:
+    return {"cutoff": str(cutoff), "history": history, "n_steps": n_steps, **asdict(settings)}
+
+
+def _calibrate(scored: DataFrame, settings: TreeSettings) -> tuple[float, float]:
     """The line with the lowest pinball loss, searched on a fixed-size histogram of output against outcome."""
 
-    def binned(value: str, largest: int) -> str:
-        return f"rint(greatest(0, least({value}, {largest})) * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}"
+    def binned(value: str, largest: float) -> Column:
+        return F.expr(f"rint(greatest(0, least({value}, {largest}D)) * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}")
 
-    cells = scored.groupBy(F.expr(binned("prediction", 1)), F.expr(binned("actual / scale", _LARGEST_RATIO)))
+    cells = scored.groupBy(binned("prediction", settings.largest_label), binned("ratio", settings.largest_ratio))
     output, outcome, weight = np.array(sorted(cells.sum("weight").collect())).T
 
     def loss(line: tuple[float, float]) -> float:

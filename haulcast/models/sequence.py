@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.loss import SCORE_QUANTILE
@@ -70,10 +70,7 @@ class _Encoded(NamedTuple):
 def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: str, history: str = "") -> np.ndarray:
     """The trained weights. Epochs that ``folder`` holds for this cutoff, settings and ``history`` are skipped."""
     spark = series.sparkSession
-    # The number of epochs is left out, so that a model can be trained further.
-    inputs = {"cutoff": str(cutoff), "history": history, "n_steps": future_steps(series)}
-    recipe = {**inputs, **asdict(settings), "n_epochs": None}
-    paths = [f"{folder}/epoch_{epoch + 1:04d}.json" for epoch in range(settings.n_epochs)]
+    recipe, paths = _recipe(cutoff, future_steps(series), settings, history), _epoch_paths(folder, settings)
     n_finished, weights = 0, settings.network.initial_weights(settings.seed)
     while n_finished < len(paths) and (saved := saved_record(spark, paths[n_finished], recipe)):
         n_finished, weights = n_finished + 1, np.array(saved["weights"])
@@ -89,6 +86,14 @@ def train(series: DataFrame, cutoff: date, settings: SequenceSettings, folder: s
     return weights
 
 
+def is_trained(
+    spark: SparkSession, cutoff: date, n_steps: int, settings: SequenceSettings, folder: str, history: str
+) -> bool:
+    """Whether :func:`train` would find every epoch saved."""
+    recipe = _recipe(cutoff, n_steps, settings, history)
+    return all(saved_record(spark, path, recipe) for path in _epoch_paths(folder, settings))
+
+
 def per_step(series: DataFrame, cutoff: date, settings: SequenceSettings, weights: np.ndarray) -> DataFrame:
     """Per ``rm_id``, the array ``per_step`` of the weight expected in each step after ``cutoff``."""
 
@@ -102,13 +107,22 @@ def per_step(series: DataFrame, cutoff: date, settings: SequenceSettings, weight
     return series.where(F.col("origin") == cutoff).mapInArrow(predict, "rm_id bigint, per_step array<double>")
 
 
+def _recipe(cutoff: date, n_steps: int, settings: SequenceSettings, history: str) -> dict:
+    """The number of epochs is left out, so that a model can be trained further."""
+    return {"cutoff": str(cutoff), "history": history, "n_steps": n_steps, **asdict(settings), "n_epochs": None}
+
+
+def _epoch_paths(folder: str, settings: SequenceSettings) -> list[str]:
+    return [f"{folder}/epoch_{epoch + 1:04d}.json" for epoch in range(settings.n_epochs)]
+
+
 def _encode(batch: pa.RecordBatch) -> _Encoded:
     delivered, due, still_open, outcome = (as_matrix(batch[name]).T for name in ("delivered", "due", "open", "outcome"))
     usual = delivered.mean(axis=0)
     scale = 1 + (usual + still_open[PAST_STEPS:].mean(axis=0)) / 2
     future = np.zeros_like(outcome)
     so_far = np.concatenate([delivered, future])
-    year_before = np.concatenate([np.zeros_like(delivered), delivered[:len(outcome)]])
+    year_before = np.concatenate([np.zeros_like(delivered), delivered[np.arange(len(outcome)) % PAST_STEPS]])
     # The constants only bring each channel roughly into [-1, 1].
     channels = np.broadcast_arrays(
         *(np.log1p(weights / scale) for weights in (so_far, year_before, due, still_open)),

@@ -27,25 +27,46 @@ STEP_DAYS = 30
 PAST_STEPS = 12
 SEASON_STEPS = 5
 ORIGIN_STEP_MONTHS = 2
+# No load or order comes near this many kilograms. A value beyond it is a glitch that would swamp a fit.
+MAX_PLAUSIBLE_KG = 1e15
 
 _DAYS_BACK = PAST_STEPS * STEP_DAYS
-# No day or order comes near this many kilograms. A value beyond it is a glitch that would swamp a fit.
-_MAX_PLAUSIBLE_KG = 1e15
+# An order counts in its own step and, as overdue, in the next. The step after that is free of it.
+_STEPS_AFTER_ORDER = 2
 
 _log = logging.getLogger(__name__)
 
 
+def without_absurd_weights(
+    receivals: DataFrame, purchase_orders: DataFrame, max_weight: float = MAX_PLAUSIBLE_KG
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with null for each weight or quantity of ``max_weight`` or more either way. A warning counts them."""
+
+    def is_absurd(column: str) -> Column:
+        return F.abs(nan_to_null(column)) >= max_weight
+
+    def plausible(table: DataFrame, column: str) -> DataFrame:
+        return table.withColumn(column, F.when(~is_absurd(column), F.col(column)))
+
+    weights = receivals.select("net_weight").union(purchase_orders.select("quantity"))
+    if n_absurd := weights.where(is_absurd("net_weight")).count():
+        _log.warning("Leaving out %d weights and quantities of %g kg or more", n_absurd, max_weight)
+    return plausible(receivals, "net_weight"), plausible(purchase_orders, "quantity")
+
+
 def material_series(
     daily: DataFrame,
     purchase_orders: DataFrame,
     cutoff: date,
     wanted: DataFrame | None = None,
     n_steps: int = SEASON_STEPS,
+    *,
+    only_cutoff: bool = False,
 ) -> DataFrame:
     """From daily totals and orders before ``cutoff``, a row per material and ``origin`` up to that day.
 
-    Origins go back to the first delivery, so the whole history is learned from. Infinite and absurd weights are
-    left out, with a warning that counts them.
+    Origins go back to the first delivery, so the whole history is learned from. A trained model needs
+    ``only_cutoff``. The tables should have gone through :func:`without_absurd_weights`.
 
     ``delivered`` holds the weight of the past steps, oldest first. ``due`` and ``open`` hold the ordered
     and the still open quantity of the past and future steps, as known at the origin. ``outcome`` holds
@@ -53,7 +74,8 @@ def material_series(
     ``wanted`` get a row at the cutoff even if nothing is known of them.
     """
     daily = materialised(daily.where(F.col("arrival_day") < cutoff))
-    origins = Origins.back_to(_first_day(daily, purchase_orders) or cutoff, cutoff, ORIGIN_STEP_MONTHS)
+    origins = Origins.back_to(daily.agg(F.min("arrival_day")).first()[0] or cutoff, cutoff, ORIGIN_STEP_MONTHS)
+    first_origin, origins = origins.days[0], Origins((cutoff,)) if only_cutoff else origins
     steps = range(PAST_STEPS + n_steps)
     book = _order_book(purchase_orders, origins, steps, wanted)
 
@@ -63,7 +85,7 @@ def material_series(
     series = _history(daily, origins, steps).join(book, ["origin", "rm_id"], "full").selectExpr(
         "origin",
         "rm_id",
-        f"nvl(days_idle, datediff(origin, DATE '{origins.days[0]}') + {_DAYS_BACK}) AS days_idle",
+        f"nvl(days_idle, datediff(origin, DATE '{first_origin}') + {_DAYS_BACK}) AS days_idle",
         *[f"nvl({count}, 0) AS {count}" for count in ("n_days_year", "n_days_quarter")],
         f"{weights(steps[:PAST_STEPS])} AS delivered",
         *[f"nvl({kind}, array_repeat(0D, {len(steps)})) AS {kind}" for kind in ("due", "open")],
@@ -78,15 +100,24 @@ def future_steps(series: DataFrame) -> int:
     return series.schema["outcome"].metadata["n_steps"]
 
 
-def steps_to_cover(cutoff: date, last_day: date | None) -> int:
-    """The steps from ``cutoff`` through ``last_day``, but no further ahead than the year that the models look back."""
-    return min(max(((last_day or cutoff) - cutoff).days, 0) // STEP_DAYS + 1, PAST_STEPS)
+def steps_to_cover(cutoff: date, last_day: date | None, purchase_orders: DataFrame | None = None) -> int:
+    """The steps from ``cutoff`` through ``last_day``.
+
+    Beyond a year and beyond the last order that is due, nothing tells one step from the next. Given the orders, the
+    steps therefore end there, and the last stands for the rest.
+    """
+    n_steps = max(((last_day or cutoff) - cutoff).days, 0) // STEP_DAYS + 1
+    if purchase_orders is None or n_steps <= PAST_STEPS:
+        return n_steps
+    (last_due,) = purchase_orders.where(F.col("delivery_date") <= last_day).agg(F.max("delivery_date")).first()
+    return min(n_steps, max(PAST_STEPS, steps_to_cover(cutoff, last_due) + _STEPS_AFTER_ORDER))
 
 
-def history_checksum(receivals: DataFrame, purchase_orders: DataFrame) -> str:
+def history_checksum(receivals: DataFrame, purchase_orders: DataFrame, max_weight: float) -> str:
     """A name for what the models learn from, so that one saved for other data is not taken for current."""
     delivered = receivals.select(*(name for name in DELIVERY_INPUT if name in receivals.columns))
-    return "; ".join(in_parallel(receivals.sparkSession, checksum, [delivered, purchase_orders]))
+    checksums = in_parallel(receivals.sparkSession, checksum, [delivered, purchase_orders])
+    return "; ".join([*checksums, f"weights below {max_weight} kg"])
 
 
 def for_training(examples: DataFrame, order: list[Column | str], rows_per_task: int) -> tuple[DataFrame, int]:
@@ -100,7 +131,7 @@ def for_training(examples: DataFrame, order: list[Column | str], rows_per_task:
 def period_shares(cutoff: date) -> Column:
     """For a mapping row with an array ``per_step``, how much of each step after ``cutoff`` its period covers.
 
-    The last step stands for all later time too, so its share can exceed one.
+    The last step stands for all later time too, in which no order is due, so its share can exceed one.
     """
     start = f"datediff(forecast_start_date, DATE '{cutoff}')"
     stop = f"datediff(forecast_end_date, DATE '{cutoff}') + 1"
@@ -127,20 +158,10 @@ def step_increments(cumulative: str, n_steps: int, *, never_falling: bool = True
     return F.expr(sql_array(f"{now} - {before}" for before, now in zip(["0", *totals], totals)))
 
 
-def _first_day(daily: DataFrame, purchase_orders: DataFrame) -> date | None:
-    """The first day with a delivery. The same pass counts the weights that the series leave out."""
-    quantities = purchase_orders.select(F.lit(None), nan_to_null("quantity"))
-    weights = daily.select("arrival_day", "day_weight").union(quantities)
-    first, n_absurd = weights.agg(F.min("arrival_day"), F.count_if(F.abs("day_weight") >= _MAX_PLAUSIBLE_KG)).first()
-    if n_absurd:
-        _log.warning("Leaving out %d daily totals and order versions of %g kg or more", n_absurd, _MAX_PLAUSIBLE_KG)
-    return first
-
-
 def _history(daily: DataFrame, origins: Origins, steps: range) -> DataFrame:
     starts = {step: step * STEP_DAYS - _DAYS_BACK for step in steps}
     return weights_around(
-        daily.withColumn("day_weight", F.expr(f"if(abs(day_weight) < {_MAX_PLAUSIBLE_KG}D, day_weight, 0)")),
+        daily,
         origins,
         {f"weight_{step}": range(start, start + STEP_DAYS) for step, start in starts.items()},
         F.expr(f"count_if(offset BETWEEN {-_DAYS_BACK} AND -1) AS n_days_year"),
@@ -151,7 +172,7 @@ def _history(daily: DataFrame, origins: Origins, steps: range) -> DataFrame:
 def _order_book(purchase_orders: DataFrame, origins: Origins, steps: range, wanted: DataFrame | None) -> DataFrame:
     lines = (
         lines_due_around(purchase_orders, origins, _DAYS_BACK, len(steps) * STEP_DAYS - _DAYS_BACK)
-        .where(f"rm_id IS NOT NULL AND quantity > 0 AND quantity < {_MAX_PLAUSIBLE_KG}D AND {NOT_CANCELLED}")
+        .where(f"rm_id IS NOT NULL AND quantity > 0 AND {NOT_CANCELLED}")
         .selectExpr(
             "origin",
             "rm_id",

@@ -40,8 +40,8 @@ def horizon_rows(series: DataFrame) -> DataFrame:
     def fixed(array: str, steps: range) -> str:
         return " + ".join(f"{array}[{step}]" for step in steps)
 
-    def within_horizon(array: str, first: int) -> str:
-        return " + ".join(f"if(horizon > {step}, {array}[{first + step}], 0)" for step in range(n_steps))
+    def within_horizon(array: str, first: int, cycle: int = n_steps) -> str:
+        return " + ".join(f"if(horizon > {step}, {array}[{first + step % cycle}], 0)" for step in range(n_steps))
 
     summed = series.selectExpr(
         "*",
@@ -52,7 +52,7 @@ def horizon_rows(series: DataFrame) -> DataFrame:
     )
     by_horizon = summed.withColumn("horizon", F.expr(f"explode(sequence(1, {n_steps}))")).selectExpr(
         "*",
-        f"{within_horizon('delivered', 0)} AS year_before",
+        f"{within_horizon('delivered', 0, PAST_STEPS)} AS year_before",
         f"{within_horizon('open', PAST_STEPS)} AS open_due",
         f"{within_horizon('outcome', 0)} AS actual",
     )

@@ -16,7 +16,14 @@ from haulcast.functions.loss import pinball_loss
 from haulcast.models import boosted_trees
 from haulcast.models.boosted_trees import TreeSettings
 from haulcast.models.records import save_record, saved_record
-from haulcast.models.series import SEASON_STEPS, STEP_DAYS, history_checksum, material_series
+from haulcast.models.series import (
+    MAX_PLAUSIBLE_KG,
+    SEASON_STEPS,
+    STEP_DAYS,
+    history_checksum,
+    material_series,
+    without_absurd_weights,
+)
 from haulcast.session import in_parallel, materialised
 from haulcast.sources import files
 
@@ -83,20 +90,22 @@ def tune(
     origins: Sequence[date],
     folder: str,
     candidates: Sequence[TreeSettings] = CANDIDATES,
+    max_weight: float = MAX_PLAUSIBLE_KG,
 ) -> DataFrame:
     """Every candidate's prediction for each origin and known material, with the best candidate ``chosen``.
 
     Each candidate publishes its predictions, settings and score in a folder of its own, and is skipped
     when a later run on the same data finds them there.
     """
-    spark, history = receivals.sparkSession, history_checksum(receivals, purchase_orders)
+    spark, history = receivals.sparkSession, history_checksum(receivals, purchase_orders, max_weight)
     trials = [
         _Candidate(spark, number, settings, origins, history, f"{folder}/candidate_{number}")
         for number, settings in enumerate(candidates, start=1)
     ]
     if pending := [trial for trial in trials if trial.record() is None]:
-        daily = materialised(daily_totals(receivals))
-        folds = in_parallel(spark, lambda origin: _fold(daily, purchase_orders, origin), origins)
+        plausible, orders = without_absurd_weights(receivals, purchase_orders, max_weight)
+        booked, learned = in_parallel(spark, lambda rows: materialised(daily_totals(rows)), [receivals, plausible])
+        folds = in_parallel(spark, lambda origin: _fold(booked, material_series(learned, orders, origin), origin), origins)
         in_parallel(spark, lambda trial: trial.try_out(folds), pending)
 
     best = min(trials, key=lambda trial: trial.record()["score"] or 0.0)
@@ -104,8 +113,7 @@ def tune(
     return predictions.withColumn("chosen", F.col("candidate_no") == best.number)
 
 
-def _fold(daily: DataFrame, purchase_orders: DataFrame, origin: date) -> _Fold:
-    series = material_series(daily, purchase_orders, origin)
+def _fold(daily: DataFrame, series: DataFrame, origin: date) -> _Fold:
     in_horizon = f"datediff(arrival_day, DATE '{origin}') BETWEEN 0 AND {SEASON_STEPS * STEP_DAYS - 1}"
     actuals = daily.groupBy("rm_id").agg(
         F.expr(f"min(arrival_day) < DATE '{origin}' AS is_known"),

@@ -2,6 +2,7 @@
 
 Below ``output_dir``, models go to ``models/``, submissions to ``submissions/``, and settings and scores
 to ``experiments/`` and the score log. The solution is optional, and is read only to score a finished forecast.
+Single weights and quantities of ``max_weight`` kilograms or more are glitches that the forecast models do not learn from.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,16 @@ from haulcast.models import (
     tree_explanation,
     tuning,
 )
-from haulcast.models.boosted_trees import TreeSettings
+from haulcast.models.boosted_trees import TreeModel, TreeSettings
 from haulcast.models.sequence import SequenceSettings
-from haulcast.models.series import history_checksum, material_series, per_id, steps_to_cover
+from haulcast.models.series import (
+    MAX_PLAUSIBLE_KG,
+    history_checksum,
+    material_series,
+    per_id,
+    steps_to_cover,
+    without_absurd_weights,
+)
 from haulcast.operators.origins import Origins
 from haulcast.orders.lines import LINE_KEY
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN, VALIDATION_ORIGINS
@@ -46,16 +55,16 @@ def boosted_tree_submission(
     *,
     name: str = "boosted_trees",
     settings: TreeSettings = TreeSettings(),
+    max_weight: float = MAX_PLAUSIBLE_KG,
 ) -> DataFrame:
     """Go from delivery history and order book to a scored submission with gradient-boosted trees.
 
     A rerun with the same ``output_dir``, ``name``, data and settings predicts from the saved model.
     """
-    folder = output_folder(spark, output_dir)
-    mapping, cutoff, series, history = _known_at_cutoff(spark, data)
-    model = boosted_trees.load_or_train(series, cutoff, settings, _model_path(folder, name), history)
-    forecast = per_id(mapping, model.per_step(series, cutoff), cutoff)
-    return _submit(forecast, mapping, data, folder, name, {"cutoff": cutoff, **asdict(settings)})
+    folder, known = output_folder(spark, output_dir), _KnownAtCutoff(spark, data, max_weight)
+    model, series = _trees(spark, known, settings, _model_path(folder, name))
+    forecast = per_id(known.mapping, model.per_step(series, known.cutoff), known.cutoff)
+    return _submit(forecast, known.mapping, data, folder, name, {"cutoff": known.cutoff, **asdict(settings)})
 
 
 def explain_tree_forecast(
@@ -65,23 +74,30 @@ def explain_tree_forecast(
     *,
     name: str = "boosted_trees",
     settings: TreeSettings = TreeSettings(),
+    max_weight: float = MAX_PLAUSIBLE_KG,
 ) -> DataFrame:
     """Split each tree forecast into additive contributions of its features, and rank the features by them.
 
     Explains the model that :func:`boosted_tree_submission` saved, and trains it if it is not there.
     """
     path = _model_path(output_folder(spark, output_dir), name)
-    mapping, cutoff, series, history = _known_at_cutoff(spark, data)
-    model = boosted_trees.load_or_train(series, cutoff, settings, path, history)
-    return tree_explanation.explain(model, path, series, mapping, cutoff)
+    known = _KnownAtCutoff(spark, data, max_weight)
+    model, series = _trees(spark, known, settings, path)
+    return tree_explanation.explain(model, path, series, known.mapping, known.cutoff)
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data: Source, output_dir: str | None = None, *, origins: Sequence[date] = VALIDATION_ORIGINS
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    *,
+    origins: Sequence[date] = VALIDATION_ORIGINS,
+    max_weight: float = MAX_PLAUSIBLE_KG,
 ) -> DataFrame:
     """Choose among four tree settings by validation on later periods; a rerun skips finished candidates."""
     tables = read_tables(spark, data, "receivals", "purchase_orders")
-    return tuning.tune(*tables, origins, f"{output_folder(spark, output_dir)}/experiments/tree_tuning")
+    folder = f"{output_folder(spark, output_dir)}/experiments/tree_tuning"
+    return tuning.tune(*tables, origins, folder, max_weight=max_weight)
 
 
 def sequence_model_submission(
@@ -91,25 +107,32 @@ def sequence_model_submission(
     *,
     name: str = "recurrent_network",
     settings: SequenceSettings = SequenceSettings(),
+    max_weight: float = MAX_PLAUSIBLE_KG,
 ) -> DataFrame:
     """Go from each material's series of delivered and ordered weight to a scored submission with an LSTM.
 
     A rerun with the same ``output_dir``, ``name`` and data resumes after the last saved epoch.
     """
-    folder = output_folder(spark, output_dir)
-    mapping, cutoff, series, history = _known_at_cutoff(spark, data)
-    weights = sequence.train(series, cutoff, settings, _model_path(folder, name), history)
-    forecast = per_id(mapping, sequence.per_step(series, cutoff, settings, weights), cutoff)
-    return _submit(forecast, mapping, data, folder, name, {"cutoff": cutoff, **asdict(settings)})
+    folder, known = output_folder(spark, output_dir), _KnownAtCutoff(spark, data, max_weight)
+    cutoff, path = known.cutoff, _model_path(folder, name)
+    series = known.series(only_cutoff=sequence.is_trained(spark, cutoff, known.n_steps, settings, path, known.history))
+    weights = sequence.train(series, cutoff, settings, path, known.history)
+    forecast = per_id(known.mapping, sequence.per_step(series, cutoff, settings, weights), cutoff)
+    return _submit(forecast, known.mapping, data, folder, name, {"cutoff": known.cutoff, **asdict(settings)})
 
 
 def delivery_occurrence_model(
-    spark: SparkSession, data: Source, output_dir: str | None = None, *, name: str = "delivery_occurrence"
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    *,
+    name: str = "delivery_occurrence",
+    max_weight: float = MAX_PLAUSIBLE_KG,
 ) -> DataFrame:
     """Learn the chance that a material gets any delivery in a forecast period, and record how well it does."""
-    folder = output_folder(spark, output_dir)
-    mapping, cutoff, series, _ = _known_at_cutoff(spark, data)
-    chances = materialised(occurrence.delivery_probabilities(series, mapping, cutoff, _model_path(folder, name)))
+    folder, known = output_folder(spark, output_dir), _KnownAtCutoff(spark, data, max_weight)
+    cutoff, path = known.cutoff, _model_path(folder, name)
+    chances = materialised(occurrence.delivery_probabilities(known.series(), known.mapping, cutoff, path))
     figures = occurrence.probability_quality(chances, open_dataset(spark, data).optional("solution"))
     _record(spark, folder, name, {"settings": {"cutoff": cutoff, **occurrence.FOREST_SETTINGS}, **figures})
     return chances
@@ -153,14 +176,30 @@ def cluster_material_seasons(
     return members
 
 
-def _known_at_cutoff(spark: SparkSession, data: Source) -> tuple[DataFrame, date, DataFrame, str]:
-    """The mapping, the earliest day that it asks about, the material series up to that day, and their checksum."""
-    mapping, receivals, purchase_orders = read_tables(spark, data, "prediction_mapping", "receivals", "purchase_orders")
-    first_day, last_day = mapping.agg(F.min("forecast_start_date"), F.max("forecast_end_date")).first()
-    cutoff = first_day or HISTORY_END
-    n_steps = steps_to_cover(cutoff, last_day)
-    series = material_series(daily_totals(receivals), purchase_orders, cutoff, mapping, n_steps)
-    return mapping, cutoff, series, history_checksum(receivals, purchase_orders)
+class _KnownAtCutoff:
+    """The mapping, the earliest day that it asks about, and what a model may know by then."""
+
+    def __init__(self, spark: SparkSession, data: Source, max_weight: float):
+        self.mapping, *self._tables = read_tables(spark, data, "prediction_mapping", "receivals", "purchase_orders")
+        first_day, last_day = self.mapping.agg(F.min("forecast_start_date"), F.max("forecast_end_date")).first()
+        self.cutoff, self._max_weight = first_day or HISTORY_END, max_weight
+        self.n_steps = steps_to_cover(self.cutoff, last_day, self._tables[1])
+
+    @cached_property
+    def history(self) -> str:
+        return history_checksum(*self._tables, self._max_weight)
+
+    def series(self, only_cutoff: bool = False) -> DataFrame:
+        receivals, orders = without_absurd_weights(*self._tables, self._max_weight)
+        daily = daily_totals(receivals)
+        return material_series(daily, orders, self.cutoff, self.mapping, self.n_steps, only_cutoff=only_cutoff)
+
+
+def _trees(spark: SparkSession, known: _KnownAtCutoff, settings: TreeSettings, path: str) -> tuple[TreeModel, DataFrame]:
+    """The model and its series, which has earlier origins only if the model has to be trained."""
+    is_saved = boosted_trees.is_trained(spark, known.cutoff, known.n_steps, settings, path, known.history)
+    series = known.series(only_cutoff=is_saved)
+    return boosted_trees.load_or_train(series, known.cutoff, settings, path, known.history), series
 
 
 def _model_path(folder: str, name: str) -> str:

@@ -4,7 +4,7 @@ import itertools
 import json
 import math
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,11 +16,11 @@ from haulcast.evaluation.score_log import open_log
 from haulcast.models import boosted_trees, sequence, tree_explanation, tuning
 from haulcast.models.lstm import Lstm
 from haulcast.models.sequence import SequenceSettings
-from haulcast.models.series import material_series, steps_to_cover
+from haulcast.models.series import material_series, steps_to_cover, without_absurd_weights
 from haulcast.models.tabular import FEATURES, horizon_rows
 from haulcast.models.tree_explanation import Condition, Leaf
 from haulcast.plans import models
-from tests.support import Stopped, assert_same_rows, pinball, query, rows_of, stop_at_call, write_folder
+from tests.support import Stopped, assert_same_rows, frame, pinball, query, rows_of, stop_at_call, write_folder
 
 AWKWARD_CUTOFF = date(2014, 8, 31)
 
@@ -64,9 +64,42 @@ def test_every_id_gets_a_valid_value_that_never_falls_with_its_period(spark, awk
     assert not values
 
 
-def series_of(spark, folder, cutoff):
+def series_of(spark, folder, cutoff, max_weight=1e15, **options):
     dataset = Dataset(spark, folder)
-    return material_series(daily_totals(dataset.table("receivals")), dataset.table("purchase_orders"), cutoff)
+    receivals, orders = without_absurd_weights(dataset.table("receivals"), dataset.table("purchase_orders"), max_weight)
+    return material_series(daily_totals(receivals), orders, cutoff, **options)
+
+
+@pytest.mark.parametrize(("max_weight", "kept"), [(1e15, 570), (500, 70)])
+def test_a_valid_delivery_survives_beside_an_absurd_one(spark, tmp_path, max_weight, kept):
+    rows = [{"rm_id": 1, "date_arrival": "2014-12-20", "net_weight": kg} for kg in (70.0, 500.0, math.inf, -1e16)]
+    series = series_of(spark, write_folder(tmp_path, receivals=rows, purchase_orders=[]), date(2015, 1, 1), max_weight)
+    assert rows_of(series.selectExpr("element_at(delivered, -1)")) == [(kept,)]
+
+
+def test_a_trained_model_needs_the_series_of_the_cutoff_alone(spark, awkward):
+    at_cutoff = series_of(spark, awkward, AWKWARD_CUTOFF).where(f"origin = '{AWKWARD_CUTOFF}'")
+    assert_same_rows(rows_of(series_of(spark, awkward, AWKWARD_CUTOFF, only_cutoff=True)), rows_of(at_cutoff))
+
+
+@pytest.mark.parametrize("job", [models.boosted_tree_submission, models.sequence_model_submission])
+def test_an_order_due_on_day_400_changes_a_500_day_forecast(spark, sample, tmp_path, job):
+    start, ordered, other = date(2015, 1, 1), -1, -2
+    period = {"forecast_start_date": start, "forecast_end_date": start + timedelta(days=499)}
+    order = {"row_no": -1, "purchase_order_id": -1, "item_no": 1, "rm_id": ordered, "quantity": 1e5, "status": "open"}
+    order |= {"delivery_date": start + timedelta(days=399), "modified_at": datetime(2014, 12, 1)}
+    tables = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in ("receivals", "purchase_orders")}
+    # Two materials get the same past, that of the most delivered one.
+    ((model, _),) = Counter(row["rm_id"] for row in tables["receivals"]).most_common(1)
+    past = [row for row in tables["receivals"] if row["rm_id"] == model]
+    folder = write_folder(
+        tmp_path,
+        receivals=tables["receivals"] + [row | {"rm_id": rm_id} for row in past for rm_id in (ordered, other)],
+        purchase_orders=[*tables["purchase_orders"], order],
+        prediction_mapping=[{"id": rm_id, "rm_id": rm_id, **period} for rm_id in (ordered, other)],
+    )
+    forecast = dict(rows_of(job(spark, folder)))
+    assert forecast[ordered] > forecast[other]
 
 
 def test_only_the_outcome_sees_past_an_origin_and_nothing_past_the_cutoff(spark, awkward, tmp_path):
@@ -102,6 +135,11 @@ def test_the_horizon_follows_the_mapping():
     assert [steps_to_cover(date(2015, 1, 1), date(2015, *day)) for day in [(1, 1), (5, 30), (5, 31)]] == [1, 5, 6]
 
 
+def test_steps_reach_beyond_the_last_order_however_long_the_period(spark):
+    orders = frame(spark, "purchase_orders", [{"delivery_date": date(2015, 1, 1) + timedelta(days=399)}])
+    assert steps_to_cover(date(2015, 1, 1), date(9999, 12, 31), orders) == 16
+
+
 def test_saved_trees_predict_and_are_explained_without_training_again(spark, sample, larger_sample, tmp_path):
     forecast = rows_of(models.boosted_tree_submission(spark, sample, str(tmp_path)))
     with stop_at_call(boosted_trees, "train", 1):
