@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.deliveries.arrivals import Moment
 from haulcast.deliveries.ingest import load_exports
-from haulcast.errors import HaulcastError, ValidationError
+from haulcast.errors import HaulcastError, InputError, ValidationError
 from haulcast.evaluation import score_log
 from haulcast.evaluation.scoring import score
 from haulcast.functions.times import as_utc_datetime
@@ -87,7 +87,9 @@ def _log_submission(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
     path = f"{arguments.output}/normalised_receivals.parquet"
-    stored = load_exports(spark, arguments.export, path, strict=arguments.strict)
+    if any(len(export) > 2 for export in arguments.export):
+        raise InputError("--export takes one path and at most one pattern. Put a pattern with spaces in quotes.")
+    stored = load_exports(spark, [(*export, None)[:2] for export in arguments.export], path, strict=arguments.strict)
     stored.groupBy("export_no", "time_status").count().show()
 
 
@@ -109,8 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     logger.add_argument("--output", required=True, metavar="FOLDER", help="the folder that holds the log")
     logger.set_defaults(run=_log_submission)
 
-    loader = commands.add_parser("load_exports", help="Load receival CSV exports that each have their own time layout.")
-    loader.add_argument("--export", nargs=2, action="append", required=True, metavar=("PATH", "PATTERN"))
+    loader = commands.add_parser("load_exports", help="Load plain or compressed receival exports into one table.")
+    loader.add_argument("--export", nargs="+", action="append", required=True, metavar=("PATH", "TIME_PATTERN"))
     loader.add_argument("--strict", action="store_true", help="fail on a malformed time")
     loader.add_argument("--output", required=True, metavar="FOLDER", help="where to store the normalised table")
     loader.set_defaults(run=_load_exports)

@@ -11,20 +11,23 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import malformed_times, report_malformed, time_status, with_arrival
+from haulcast.errors import InputError
 from haulcast.functions.text import parse_number, parse_whole_number
 from haulcast.functions.times import parse_utc
-from haulcast.operators.joins import lookup
 from haulcast.session import in_parallel
 from haulcast.sources import csv_lines, files
-from haulcast.sources.csv_tables import PARSERS, read_text_columns
-from haulcast.sources.dataset import typed_table
+from haulcast.sources.csv_records import CsvScan
+from haulcast.sources.csv_tables import PARSERS, bind_by_own_headers
+from haulcast.sources.dataset import SPARE_NUMBERS, declared_columns, numbered_on
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.sinks import write_table
 
+PARTITIONING = ("destination", "arrival_month")
+
 _RECEIVAL_TYPES = TABLES["receivals"].column_types
 # CSV column -> typed column and its parser, in the order in which faults are reported.
 _FILE_COLUMNS = {
@@ -55,7 +58,7 @@ def store_normalised(receivals: DataFrame, path: str, *, strict: bool = False) -
     """
     if strict:
         report_malformed(malformed_times(receivals), strict=True)
-    return write_table(normalise(receivals), path, ["destination", "arrival_month"])
+    return write_table(normalise(receivals), path, PARTITIONING)
 
 
 def load_exports(
@@ -63,38 +66,45 @@ def load_exports(
 ) -> DataFrame:
     """Store CSV exports as one normalised table, numbered from 0 in ``export_no``.
 
-    Each export is given by its path and the Spark datetime pattern of its times, or None for ISO style.
+    An export is given by its path and the Spark datetime pattern of its times, or None for ISO style. It is a file or
+    a folder of files, plain or compressed, each with its own header. A ``row_no`` that comes with the data stays, and
+    the other rows are numbered on from the highest, export by export. Nothing is published if a number is given
+    twice, or with ``strict`` if a time is malformed.
     """
+    if not exports:
+        raise InputError("There is no export to load.")
+    scans = in_parallel(spark, lambda export: CsvScan(spark, export[0]), exports)
+    tables = [declared_columns(scan, "receivals") for scan in scans]
+    n_before = _highest_number(tables) if any(scan.file_without("row_no") for scan in scans) else SPARE_NUMBERS
+    for number, (scan, (_, time_format)) in enumerate(zip(scans, exports)):
+        numbered = numbered_on(tables[number], n_before).withColumn("export_no", F.lit(number))
+        tables[number] = with_arrival(numbered, time_format)
+        n_before += scan.n_records
 
-    def read(number: int) -> DataFrame:
-        source, time_format = exports[number]
-        receivals = typed_table(read_text_columns(spark, source, "row_no"), "receivals", source)
-        return with_arrival(receivals.select(*_RECEIVAL_TYPES), time_format).withColumn("export_no", F.lit(number))
+    def check(stored: DataFrame) -> None:
+        (repeated,) = stored.groupBy("row_no").count().where("count > 1").agg(F.min("row_no")).first()
+        if repeated is not None:
+            raise InputError(f"The exports give row_no {repeated} to more than one row.")
+        if strict:
+            report_malformed(malformed_times(stored.where("destination = 'quarantine'")), strict=True)
 
-    tables = in_parallel(spark, read, range(len(exports)))
-    return store_normalised(reduce(DataFrame.unionByName, tables), path, strict=strict)
+    return write_table(normalise(reduce(DataFrame.unionByName, tables)), path, PARTITIONING, check)
 
 
-def gate_receivals(lines: DataFrame, first_number: int) -> DataFrame:
-    """The records of raw gate files as receivals with all declared columns, each file read by its own header.
+def gate_receivals(scan: CsvScan) -> DataFrame:
+    """The records of raw files as receivals with all declared columns and ``record_no``, each by its file's header.
 
     An unreadable value becomes null, and its record keeps its ``raw_line``. So do all records of a file that
-    lacks a required column. Records without a ``row_no`` are numbered by their line, on from ``first_number``.
+    lacks a required column.
     """
-    headers = csv_lines.file_headers(lines, ["file_name"], list(_RECEIVAL_TYPES))
-    is_complete = F.expr(" AND ".join(f"{name}_at IS NOT NULL" for name in _FILE_COLUMNS))
-    # One row per file, and a batch has few files.
-    earlier_files = Window.partitionBy(F.lit(0)).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = headers.join(lines.groupBy("file_name").count(), "file_name").select(
-        "file_name", is_complete.alias("is_complete"), F.zeroifnull(F.sum("count").over(earlier_files)).alias("before")
-    )
-    text = csv_lines.records(lines.selectExpr("*", "row_no AS line_no"), headers, ["file_name"], list(_RECEIVAL_TYPES))
-    typed = {name: PARSERS.get(sql_type, F.col)(name) for name, sql_type in _RECEIVAL_TYPES.items()}
-    is_readable = reduce(and_, (F.isnull(name) | value.isNotNull() for name, value in typed.items()))
-    raw_line = F.when(~is_readable | ~F.col("is_complete"), F.col("csv_line"))
-    typed["row_no"] = F.coalesce(typed["row_no"], first_number + F.col("before") + F.col("line_no"))
-    return lookup(text, per_file, ["file_name"]).select(
-        *(value.alias(name) for name, value in typed.items()), raw_line.alias("raw_line")
+    is_complete = reduce(and_, (F.array_contains("header", name) for name in _FILE_COLUMNS))
+    text = bind_by_own_headers(scan, {name: [name] for name in _RECEIVAL_TYPES}, is_complete=is_complete)
+    parsed = text.withColumns({f"typed_{name}": PARSERS.get(kind, F.col)(name) for name, kind in _RECEIVAL_TYPES.items()})
+    is_readable = " AND ".join(f"({name} IS NULL OR typed_{name} IS NOT NULL)" for name in _RECEIVAL_TYPES)
+    return parsed.selectExpr(
+        *(f"typed_{name} AS {name}" for name in _RECEIVAL_TYPES),
+        f"if(is_complete AND {is_readable}, NULL, record) AS raw_line",
+        "record_no",
     )
 
 
@@ -144,3 +154,8 @@ def ingest_new_files(lines: DataFrame, path: str) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     return csv_lines.file_headers(lines, ["file_name"], list(_FILE_COLUMNS))
+
+
+def _highest_number(tables: Sequence[DataFrame]) -> int:
+    given = reduce(DataFrame.union, (table.select("row_no") for table in tables))
+    return max(given.agg(F.max("row_no")).first()[0] or 0, 0)

@@ -61,17 +61,19 @@ def parse_boolean(column: str) -> Column:
     return F.expr(f"CASE lower({column}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: str) -> Column:
     """The fields of a CSV line as an array, still in their quotes. It may end in a surplus empty field."""
-    line = as_column(line)
-    return F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(_FIELD))).otherwise(F.split(line, ","))
+    return F.expr(_fields(line))
 
 
-def unquote(field: Column | str) -> Column:
+def unquote(field: str) -> Column:
     """A CSV field without its enclosing quotes, doubled inner quotes made single."""
-    field = as_column(field)
-    inner = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.expr(_unquoted(field))
+
+
+def field_values(line: str) -> Column:
+    """All fields of a CSV line, such as a header, without their quotes. There may be a surplus empty one."""
+    return F.expr(f"transform({_fields(line)}, field -> {_unquoted('field')})")
 
 
 def tidy_status(status: Column | str) -> Column:
@@ -82,3 +84,12 @@ def tidy_status(status: Column | str) -> Column:
 def series_label(rm_id: Column | str) -> Column:
     """The legend entry of a material's curve, like ``RM ID 7``."""
     return F.concat(F.lit("RM ID "), as_column(rm_id).cast("string"))
+
+
+def _fields(line: str) -> str:
+    return f"""if(contains({line}, '"'), regexp_extract_all({line}, r'{_FIELD}'), split({line}, ','))"""
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(regexp_replace({field}, r'{_QUOTED_FIELD}', '$1'), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""

@@ -84,25 +84,14 @@ def accumulate(
         rows = materialised(rows)
         sizes = group_sizes(rows, keys)
     if sizes.largest > limit:
-        return _accumulate_in_chunks(rows, keys, order, measures, sizes.total)
+        return accumulate_in_chunks(rows, keys, order, measures, sizes.total)
     return rows.withColumns(_windowed(measures, keys, order))
 
 
-def _window(frame: Frame, keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    # Spark recomputes a shrinking frame for every row, so AFTER grows along the reversed order instead.
-    if frame is Frame.AFTER:
-        order = [column.desc() for column in order]
-    end = {Frame.THROUGH: Window.currentRow, Frame.WHOLE: Window.unboundedFollowing}.get(frame, -1)
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-
-
-def _windowed(measures: Mapping[str, Measure], keys: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
-    return {name: m.aggregate(m.value).over(_window(m.frame, keys, order)) for name, m in measures.items()}
-
-
-def _accumulate_in_chunks(
+def accumulate_in_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, Measure], n_rows: int
 ) -> DataFrame:
+    """:func:`accumulate` for about ``n_rows`` stored ``rows``, spread evenly over all tasks however small they are."""
     chunk_keys = [*keys, "_chunk"]
     chunked = _with_chunk(rows, keys, order, n_rows)
     per_chunk = (
@@ -126,6 +115,18 @@ def _accumulate_in_chunks(
     return joined.withColumns(merged).select(*rows.columns, *measures)
 
 
+def _window(frame: Frame, keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    # Spark recomputes a shrinking frame for every row, so AFTER grows along the reversed order instead.
+    if frame is Frame.AFTER:
+        order = [column.desc() for column in order]
+    end = {Frame.THROUGH: Window.currentRow, Frame.WHOLE: Window.unboundedFollowing}.get(frame, -1)
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+
+
+def _windowed(measures: Mapping[str, Measure], keys: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
+    return {name: m.aggregate(m.value).over(_window(m.frame, keys, order)) for name, m in measures.items()}
+
+
 def _with_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n_rows: int) -> DataFrame:
     """Add ``_chunk``, the number of the group's cuts at or before the row, and ``_is_cut``.
 

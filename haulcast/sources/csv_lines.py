@@ -13,27 +13,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.functions.text import missing_to_null, split_fields, unquote
+from haulcast.functions.text import field_values, missing_to_null, split_fields, unquote
 from haulcast.operators.joins import lookup
-from haulcast.session import small_table
+from haulcast.operators.ordered import accumulate, sum_of
 from haulcast.sources import files
+from haulcast.sources.csv_records import csv_glob
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or all ``*.csv`` files below a folder: ``file_name`` relative to it, ``row_no`` the line number.
+    """A CSV file, or all below a folder, plain or gzipped: ``file_name`` relative to it, ``row_no`` the line number.
 
     An empty file has one empty line, so that it is not overlooked.
     """
     if not files.exists(spark, path):
         raise InputError(f"There is no CSV file or folder at {path}.")
     if files.is_folder(spark, path):
-        text, folder = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"), path
+        options, folder = {"recursiveFileLookup": True, "pathGlobFilter": csv_glob([".gz"])}, path
     else:
-        text, folder = spark.read.text(path), posixpath.dirname(files.qualified(spark, path))
+        options, folder = {}, posixpath.dirname(files.qualified(spark, path))
+    text, listing = (spark.read.load(files.literal(path), kind, **options) for kind in ("text", "binaryFile"))
+    lines = numbered_lines(text).union(files.empty_files(listing).selectExpr("1L", "path", "''"))
     prefix_length = len(files.qualified(spark, folder).rstrip("/")) + 1
-    lines = numbered_lines(text)
-    if empty := files.empty_files(spark, text.inputFiles()):
-        lines = lines.union(small_table(spark, [(1, name, "") for name in empty], lines.schema))
     return lines.withColumn("file_name", F.substr("file_name", F.lit(prefix_length + 1)))
 
 
@@ -63,11 +63,17 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return lookup(lines, blocks, ["_file", "_block"]).selectExpr("_serial + _shift AS row_no", "file_name", "csv_line")
 
 
+def numbered_across_files(lines: DataFrame) -> DataFrame:
+    """Let the ``row_no`` of :func:`read_lines` count on from file to file, in order of name."""
+    lengths = lines.groupBy("file_name").agg(F.max("row_no").alias("n_lines"))
+    ends = accumulate(lengths, [], ["file_name"], {"n_through": sum_of("n_lines")})
+    return lookup(lines, ends, ["file_name"]).selectExpr("row_no + n_through - n_lines AS row_no", "file_name", "csv_line")
+
+
 def file_headers(lines: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per file: ``header_row``, and per column ``<column>_at``, its position from 1 or null."""
     first_lines = lines.groupBy(*file_keys).agg(F.expr("min(struct(row_no, csv_line)) AS _first"))
-    names = F.transform(split_fields("_first.csv_line"), lambda name: unquote(name))
-    return first_lines.withColumn("_names", names).select(
+    return first_lines.withColumn("_names", field_values("_first.csv_line")).select(
         *file_keys,
         F.expr("_first.row_no AS header_row"),
         *[F.nullifzero(F.array_position("_names", name)).cast("int").alias(f"{name}_at") for name in columns],

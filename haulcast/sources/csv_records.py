@@ -1,116 +1,199 @@
 """The records of CSV files of any size, read in parallel blocks even where fields hold line breaks.
 
-A record ends at an LF or CRLF outside quotes. A block cannot tell whether it starts within quotes, but it can
-tell how it would end in either case. A first pass gathers that, one row per block, which settles every
-block's start. A second pass joins lines into records, and only those that span blocks are shuffled.
+The blocks are the rows of a table, each a file and a byte range. A block cannot tell whether it starts within quotes,
+but it can tell how it would end and how many records it would have in either case. A first pass adds that to each
+row, and a prefix scan over the rows settles how each block starts and how its records are numbered. In the second
+pass a row holds all that its task needs. So no text is shuffled or copied, and nothing is collected or broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from haulcast.errors import InputError
-from haulcast.session import materialised, session_settings
-
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_WITHIN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-_MIN_BLOCKS = "spark.sql.files.minPartitionNum"
-_PARTS = "header_no long, line_no long, record string, begins boolean, ends boolean"
-
-# By block: the numbers of its file's header and of its own first line, and whether it starts within quotes.
-_Starts = dict[int, tuple[int, int, bool]]
+from haulcast.functions.text import field_values
+from haulcast.operators.ordered import Frame, Measure, accumulate, max_of, sum_of
+from haulcast.operators.skew import GroupSizes
+from haulcast.session import materialised, task_count
+from haulcast.sources import files
+from haulcast.sources.csv_blocks import DECOMPRESSION_ERRORS, DECOMPRESSORS, BlockReader, decompressor
+
+_COMPRESSION = "|".join(map(re.escape, DECOMPRESSORS))
+_COMPRESSED_ENDING = rf"(?i)(?:{_COMPRESSION})$"
+CSV_ENDING = rf"(?i)\.csv(?:{_COMPRESSION})?$"
+
+_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 2 << 20, 128 << 20
+_WHOLE_FILE = 1 << 62
+_BLOCK = ("path", "start", "stop")
+_SUMMARIES = pa.schema(
+    {
+        "path": pa.string(),
+        "start": pa.int64(),
+        "stop": pa.int64(),
+        "opens": pa.bool_(),
+        "n_if_outside": pa.int64(),
+        "stays_open": pa.bool_(),
+        "n_if_within": pa.int64(),
+        "header_line": pa.binary(),
+        "damage": pa.string(),
+    }
+)
+
+
+def is_csv_name(path: str) -> bool:
+    """Whether a name ends in ``.csv``, ``.csv.gz`` or the like, in any case."""
+    return re.search(CSV_ENDING, path.rstrip("/")) is not None
+
+
+def csv_glob(compressions: Sequence[str] = tuple(DECOMPRESSORS)) -> str:
+    """The glob pattern for the names of plain CSV files and of those with one of these further endings."""
+    endings = ",".join(f".csv{ending}" for ending in ("", *compressions))
+    return "*{%s}" % re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", endings)
+
+
+class CsvScan:
+    """Some CSV files: those listed, or one file, or those in and below a folder.
+
+    A folder that is named like a CSV file holds nothing else. In any other, only CSV names count. A compressed file
+    is one block. Tasks open files through PyArrow; where only Spark can open them, each is one block of at most 2 GB.
+
+    Blank lines before a header and empty lines between records are skipped. A compressed file that is cut off or
+    damaged is refused by name. So is a file that ends within quotes, unless ``cut_lines`` is set: then a line whose
+    quote is never properly closed is a record by itself, and harms no other. ``block_bytes`` changes no result.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | Sequence[str],
+        *,
+        cut_lines: bool = False,
+        block_bytes: int | None = None,
+    ):
+        self._listing, self._cut_lines = _list_files(spark, source), cut_lines
+        n_files, n_bytes, self._is_seekable = files.describe_listing(self._listing)
+        block_bytes = block_bytes or min(max(n_bytes // task_count(spark) + 1, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
+        most_blocks = n_files + n_bytes // block_bytes
+        self._n_tasks = max(1, min(most_blocks, task_count(spark)), n_bytes // _MAX_BLOCK_BYTES)
+
+        summaries = self._cut(block_bytes).mapInArrow(partial(_summarise, cut_lines), from_arrow_schema(_SUMMARIES))
+        self._blocks = materialised(_settled(summaries, GroupSizes(most_blocks, most_blocks)))
+        fault, n_read, self.n_records, *headers = self._blocks.selectExpr(
+            "min(fault)", "count_if(start = 0)", "nvl(sum(n_records), 0)", "min(header)", "max(header)"
+        ).first()
+        if not fault and n_read < n_files:
+            empty = files.empty_files(self._listing).where(F.col("path").rlike(_COMPRESSED_ENDING))
+            (fault,) = empty.selectExpr("min(path) || ' is cut off or damaged: it has no bytes.'").first()
+        if fault:
+            raise InputError(fault)
+        # The names that all files with a header agree on, or None if they differ.
+        self.header: list[str] | None = (headers[0] or []) if headers[0] == headers[1] else None
+
+    def records(self, **per_file: Column) -> DataFrame:
+        """Each ``record`` as text, and its ``record_no``, which counts from 1 through all files in order of name.
+
+        Further columns are given as expressions of a file's ``path`` and ``header``, the array of its names.
+        """
+        carried = [value.alias(name) for name, value in per_file.items()]
+        blocks = self._blocks.where("n_records > 0").select(*_BLOCK, "starts_within", "n_before", *carried)
+        schema = StructType([blocks.schema[name] for name in per_file]).add("record_no", "long").add("record", "binary")
+        if self._is_seekable:
+            blocks = blocks.repartition(self._n_tasks)
+        else:
+            blocks = self._listing.select("path", "content").join(blocks, "path")
+        records = blocks.mapInArrow(partial(_read_records, self._cut_lines, list(per_file)), schema)
+        return records.withColumn("record", F.col("record").cast("string"))
+
+    def file_without(self, *names: str) -> str | None:
+        """The first file whose header has none of these names."""
+        if self.header and not set(names).isdisjoint(self.header):
+            return None
+        return self._blocks.where(~F.arrays_overlap("header", F.lit(list(names)))).agg(F.min("path")).first()[0]
+
+    def _cut(self, block_bytes: int) -> DataFrame:
+        if not self._is_seekable:
+            return self._listing.selectExpr("path", "0L AS start", f"{_WHOLE_FILE} AS stop", "content")
+        size = f"if(path RLIKE r'{_COMPRESSED_ENDING}', {_WHOLE_FILE}, {block_bytes:d})"
+        starts = self._listing.selectExpr("path", f"explode(sequence(0L, length - 1, {size})) AS start")
+        return starts.selectExpr("*", f"start + {size} AS stop").repartition(self._n_tasks)
+
+
+def _list_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if not isinstance(source, str):
+        return reader.load([files.literal(path) for path in source])
+    if files.is_folder(spark, source) and not is_csv_name(source):
+        reader = reader.option("pathGlobFilter", csv_glob())
+    try:
+        return reader.load(files.literal(source) if files.exists(spark, source) else source)
+    except AnalysisException as error:
+        raise InputError(f"There is no CSV file or folder at {source}.") from error
+
+
+def _settled(summaries: DataFrame, sizes: GroupSizes) -> DataFrame:
+    """The prefix scan. A block keeps the quote state, flips it, or sets it whatever it was.
+
+    So the state before a block is the last one that was set, flipped as often as the blocks since then have flipped it.
+    """
 
-def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Each ``record`` of a file or folder, the ``line_no`` where it starts, and whether it ``is_header`` of a file.
+    def within_file(blocks: DataFrame, **measures: Measure) -> DataFrame:
+        return accumulate(blocks, ["path"], ["start"], measures, sizes)
 
-    Lines count from 0 through all files in order of name, and ``header_no`` is the first line of the record's file.
-    A file that ends within quotes is refused.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS start",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS block",
-        "value AS line",
-        f"""contains(value, '"') AND value RLIKE r'{_ENDS_WITHIN_QUOTES}' AS opens""",
-        f"""NOT contains(value, '"') OR concat('"', value) RLIKE r'{_ENDS_WITHIN_QUOTES}' AS stays_open""",
+    flipped = within_file(
+        summaries,
+        flips=sum_of(F.expr("int(opens AND NOT stays_open)"), Frame.BEFORE),
+        header=max_of("header_line"),
     )
-    # Both passes must see the same blocks, even if executors come or go in between.
-    n_blocks = spark.conf.get(_MIN_BLOCKS, None) or str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {_MIN_BLOCKS: n_blocks}):
-        join_lines = partial(_join_lines, _block_starts(lines))
-        parts = materialised(lines.drop("file", "start").mapInArrow(join_lines, _PARTS))
-
-    in_file_order = Window.partitionBy("header_no").orderBy("line_no")
-    first_line = F.max(F.when(F.col("begins"), F.col("line_no"))).over(in_file_order)
-    spanning = (
-        parts.where("NOT (begins AND ends)")
-        .select("header_no", first_line.alias("line_no"), F.struct("line_no", "record").alias("part"))
-        .groupBy("header_no", "line_no")
-        .agg(F.array_join(F.sort_array(F.collect_list("part"))["record"], "\n").alias("record"))
+    setting = F.expr("if(opens = stays_open, struct(start, int(opens) + nvl(flips, 0) AS state), NULL)")
+    started = (
+        within_file(flipped, last_setting=max_of(setting, Frame.BEFORE), last_start=max_of("start", Frame.WHOLE))
+        .withColumn("starts_within", F.expr("(nvl(last_setting.state, 0) + nvl(flips, 0)) % 2 = 1"))
+        .withColumn("n_records", F.expr("if(starts_within, n_if_within, n_if_outside)"))
     )
-    records = parts.where("begins AND ends").select(*spanning.columns).union(spanning)
-    unended = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
-    return records.selectExpr("line_no", "line_no = header_no AS is_header", f"{unended} AS record", "header_no")
-
-
-def _block_starts(lines: DataFrame) -> _Starts:
-    """A line keeps the quote state, flips it, or sets it whatever it was. Only flips after the last setting matter."""
-    blocks = (
-        lines.withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("file", "start", "block")
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("max(2 * serial + int(opens)) FILTER (WHERE opens = stays_open) AS last_setting"),
-            F.expr("collect_list(2 * serial) FILTER (WHERE opens AND NOT stays_open) AS flips"),
-        )
-        .withColumn("flips", F.expr("size(filter(flips, flip -> flip > nvl(last_setting, -1)))"))
+    unclosed = "start = last_start AND if(starts_within, stays_open, opens)"
+    numbered = accumulate(started, [], ["path", "start"], {"n_through": sum_of("n_records")}, sizes)
+    return numbered.withColumn("names", field_values("string(header)")).selectExpr(
+        *(*_BLOCK, "starts_within", "n_records"),
+        "n_through - n_records AS n_before",
+        "slice(names, 1, array_max(transform(names, (name, i) -> if(name = '', 0, i + 1)))) AS header",
+        f"path || if({unclosed}, ' ends within a quoted field.', damage) AS fault",
     )
-    starts, line_no = {}, 0
-    for file, its_blocks in groupby(sorted(blocks.collect()), attrgetter("file")):
-        header_no, within = line_no, False
-        for block in its_blocks:
-            starts[block.block] = header_no, line_no, within
-            within = bool(((within if block.last_setting is None else block.last_setting) + block.flips) % 2)
-            line_no += block.n_lines
-        if within:
-            raise InputError(f"{file} ends within a quoted field.")
-    return starts
-
-
-def _join_lines(starts: _Starts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    reached: _Starts = {}
-    for batch in filter(len, batches):
-        blocks = batch["block"].to_numpy()
-        edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
-        for first, last in zip(edges, edges[1:]):
-            lines, block = batch[first:last], int(blocks[first])
-            header_no, line_no, within = reached.get(block) or starts[block]
-            states = np.r_[within, _within_quotes_after(lines, within)]
-            cuts = np.flatnonzero(np.r_[True, ~states[1:-1], True])
-            yield pa.record_batch(
-                {
-                    "header_no": np.full(len(cuts) - 1, header_no),
-                    "line_no": line_no + cuts[:-1],
-                    "record": pc.binary_join(pa.ListArray.from_arrays(cuts, lines["line"]), "\n"),
-                    "begins": ~states[cuts[:-1]],
-                    "ends": ~states[cuts[1:]],
-                }
-            )
-            reached[block] = header_no, line_no + len(lines), bool(states[-1])
-
-
-def _within_quotes_after(lines: pa.RecordBatch, at_start: bool) -> np.ndarray:
-    opens, stays_open = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open"))
-    flipped = np.logical_xor.accumulate(opens & ~stays_open)
-    last_setting = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
-    return np.where(last_setting >= 0, (opens ^ flipped)[last_setting], at_start) ^ flipped
+
+
+def _summarise(cut_lines: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, block in _each_block(batches):
+        place = [block[name] for name in _BLOCK]
+        try:
+            with BlockReader(*place, cut_lines, block.get("content")) as reader:
+                outside, within = reader.outcomes()
+                summary = (*place, *outside, *within, None if block["start"] else reader.header, None)
+        except (DECOMPRESSION_ERRORS if decompressor(block["path"]) else EOFError) as error:
+            summary = (*place, False, 0, False, 0, None, f" is cut off or damaged: {error}.")
+        yield pa.RecordBatch.from_struct_array(pa.array([summary], pa.struct(_SUMMARIES)))
+
+
+def _read_records(cut_lines: bool, carried: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, block in _each_block(batches):
+        n_before = block["n_before"]
+        with BlockReader(*(block[name] for name in _BLOCK), cut_lines, block.get("content")) as reader:
+            for records in reader.records(block["starts_within"]):
+                columns = {name: row[name].take(np.zeros(len(records), np.int32)) for name in carried}
+                numbers = n_before + np.arange(1, len(records) + 1)
+                yield pa.record_batch(columns | {"record_no": numbers, "record": records})
+                n_before += len(records)
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch[i : i + 1], batch[i : i + 1].to_pylist()[0]

@@ -6,7 +6,7 @@ files are read as text, and each column is then typed by its name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,16 @@ from haulcast.functions.text import (
     unquote,
 )
 from haulcast.functions.times import parse_utc
-from haulcast.operators.joins import lookup
 from haulcast.sources import files
-from haulcast.sources.csv_records import read_records
+from haulcast.sources.csv_records import CsvScan
 
 # Inner quotes are doubled and a backslash is a plain character, unlike in Spark's default dialect.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 PARSERS = {
     "bigint": parse_whole_number,
@@ -38,49 +42,47 @@ PARSERS = {
 }
 _INFERRED_TYPES = ("bigint", "double", "boolean")
 
+# Column metadata for row numbers that were counted on reading, and did not come with the data.
+COUNTED = {"counted": True}
+
 
-def read_text_columns(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
+def read_text_columns(
+    spark: SparkSession, path: str, number_as: str | None = None, *, block_bytes: int | None = None
+) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns with missing tokens made null.
 
     Empty lines and unnamed columns are skipped, absent trailing fields are null, and a repeated name binds to its
-    first column. If the header lacks the column ``number_as``, it is added, with numbers that grow in file order.
+    first column. If the header lacks the column ``number_as``, it is added as a bigint that counts in file order.
     """
-    records = read_records(spark, path)
-    named = F.transform(split_fields("record"), lambda name, i: F.struct(unquote(name).alias("name"), i.alias("place")))
-    headers = records.where("is_header").select(F.filter(named, lambda field: field["name"] != "")).distinct().take(2)
-    if len(headers) > 1:
+    scan = CsvScan(spark, path, block_bytes=block_bytes)
+    if scan.header is None:
         raise InputError(f"The files in {path} differ in their header.")
-    places = _places(headers[0][0]) if headers else {}
+    places = _places(scan.header)
     columns = [F.get("fields", place).alias(name) for name, place in places.items()]
     if number_as and number_as not in places:
-        columns.append(F.col("line_no").cast("string").alias(number_as))
-    text = records.where("NOT is_header AND record <> ''").withColumn("fields", split_fields("record")).select(*columns)
-    return without_missing_tokens(text.withColumns({name: unquote(_quoted(name)) for name in places}))
-
-
-def read_with_own_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The records of CSV files that may differ in their columns: ``line_no``, ``fields`` and the file's ``header``."""
-    records = read_records(spark, paths).withColumn("fields", F.transform(split_fields("record"), unquote))
-    headers = records.where("is_header").selectExpr("header_no", "fields AS header")
-    return lookup(records.where("NOT is_header AND record <> ''"), headers, ["header_no"])
-
+        columns.append(F.col("record_no").alias(number_as, metadata=COUNTED))
+    return _as_values(scan.records().withColumn("fields", split_fields("record")).select(*columns), places)
 
-def field_named(name: str) -> Column:
-    """For :func:`read_with_own_headers`, the field of the first column with this name, or null if there is none."""
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
+def bind_by_own_headers(scan: CsvScan, names: Mapping[str, Sequence[str]], **per_file: Column) -> DataFrame:
+    """The records of files that may differ in their columns, with a text column for each key of ``names``.
 
-def without_missing_tokens(text: DataFrame) -> DataFrame:
-    """Make the missing tokens null in every column."""
-    return text.withColumns({name: missing_to_null(_quoted(name)) for name in text.columns})
+    Its values come from the first of its names that a file's header has. They are null if there is none, and then
+    so is ``<key>_at``, their position. Positions are found once per block, so no record is joined with a header.
+    """
+    places = {
+        f"{column}_at": F.coalesce(*(F.nullifzero(F.array_position("header", name)) for name in aliases)).cast("int")
+        for column, aliases in names.items()
+    }
+    records = scan.records(**places, **per_file).withColumn("fields", split_fields("record"))
+    fields = {column: F.try_element_at("fields", f"{column}_at") for column in names}
+    return _as_values(records.withColumns(fields).drop("fields"), names)
 
 
 def with_types(text: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     """Convert those of the named text columns that are present. An unreadable value fails the job."""
-    typed = {
-        name: _typed(name, column_types[name]) for name in text.columns if column_types.get(name, "string") != "string"
-    }
-    return text.withColumns(typed)
+    wanted = {name: column_types.get(name, "string") for name, present in text.dtypes if present == "string"}
+    return text.withColumns({name: _typed(name, sql_type) for name, sql_type in wanted.items() if sql_type != "string"})
 
 
 def read_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
@@ -89,18 +91,21 @@ def read_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | N
     return with_types(text, _infer_types(text) if column_types is None else column_types)
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def write_csv(table: DataFrame, path: str, compression: str = "none") -> None:
     """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds."""
-    options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    options = {**DIALECT, "header": True, "compression": compression}
     with files.publishing(table.sparkSession, path) as staged:
         table.write.options(**options).csv(staged)
 
 
-def _places(header: Sequence[tuple[str, int]]) -> dict[str, int]:
+def _as_values(fields: DataFrame, names: Collection[str]) -> DataFrame:
+    unquoted = fields.withColumns({name: unquote(_quoted(name)) for name in names})
+    return unquoted.withColumns({name: missing_to_null(_quoted(name)) for name in names})
+
+
+def _places(header: Sequence[str]) -> dict[str, int]:
     """The first position of each name. Spark takes names that differ in case for one, so those get a suffix."""
-    places: dict[str, int] = {}
-    for name, place in header:
-        places.setdefault(name, place)
+    places = {name: header.index(name) for name in header if name}
     folded = [name.lower() for name in places]
     return {
         name if name == lower or folded.count(lower) == 1 else f"{name}{places[name]}": places[name]

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import logging
+import posixpath
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
+from haulcast.operators.joins import lookup
+from haulcast.operators.ordered import accumulate, sum_of
 from haulcast.session import in_parallel, materialised, small_table
 from haulcast.sources import csv_lines, csv_tables, files
+from haulcast.sources.csv_records import CSV_ENDING, CsvScan, is_csv_name
 from haulcast.sources.schemas import ID_HEADER, OPTIONAL_DATASET_TABLES, REQUIRED_DATASET_TABLES, TABLES
 
+# Rows that come without a number among rows that have one are numbered from here on, far above any export's own.
+SPARE_NUMBERS = 1 << 62
+
 _log = logging.getLogger(__name__)
 
 
@@ -21,7 +29,8 @@ _log = logging.getLogger(__name__)
 class Dataset:
     """Finds tables by name: in ``paths``, as ``<folder>/<name>.parquet``, or in the folder's CSV layout.
 
-    For jobs that read only receivals, ``folder`` may be that table's own ``.csv`` or ``.parquet`` path.
+    A CSV table is a file or a folder of files. They may be compressed, and their endings may be in any case. For
+    jobs that read only receivals, ``folder`` may be that table's own path, or a folder of its CSV exports.
     """
 
     spark: SparkSession
@@ -30,7 +39,8 @@ class Dataset:
 
     def find(self, name: str) -> str | None:
         """The path of a table, or None if it is absent."""
-        return next((path for path in self._candidates(name) if files.exists(self.spark, path)), None)
+        path = next(filter(None, map(self._spelled_as, self._candidates(name))), None)
+        return self.folder if path is None and name == "receivals" and self._holds_only_exports() else path
 
     def path(self, name: str) -> str:
         """The path of a table that has to be there."""
@@ -47,7 +57,7 @@ class Dataset:
         """Some columns of a table that a job scans several times. CSV is parsed only once, into a scratch table."""
         table = self.table(name)
         narrow = table.select(*(column for column in columns if column in table.columns))
-        return materialised(narrow) if self.path(name).endswith(".csv") else narrow
+        return materialised(narrow) if holds_csv(self.spark, self.path(name)) else narrow
 
     def optional(self, name: str) -> DataFrame:
         """A table that may be absent, in which case it has no rows."""
@@ -70,11 +80,26 @@ class Dataset:
         if self.folder is None:
             return []
         folder = self.folder.rstrip("/")
-        if name == "receivals" and folder.endswith((".csv", ".parquet")):
+        if name == "receivals" and (is_csv_name(folder) or folder.endswith(".parquet")):
             return [folder]
         csv_paths = TABLES[name].csv_paths if name in TABLES else ()
         return [f"{folder}/{relative}" for relative in (f"{name}.parquet", *csv_paths)]
 
+    def _spelled_as(self, path: str) -> str | None:
+        """The path if it exists, or else a CSV path that differs from it only in its ending."""
+        if files.exists(self.spark, path):
+            return path
+        folder, wanted = posixpath.split(path)
+        names = filter(is_csv_name, files.visible_children(self.spark, folder) if folder and is_csv_name(path) else ())
+        return next((f"{folder}/{name}" for name in names if _stem(name) == _stem(wanted)), None)
+
+    def _holds_only_exports(self) -> bool:
+        """Whether the folder has CSV files, and nothing that is named like a table."""
+        if self.folder is None or "receivals" in self.paths:
+            return False
+        names = files.visible_children(self.spark, self.folder)
+        return any(map(is_csv_name, names)) and TABLES.keys().isdisjoint(map(_stem, names))
+
 
 Source = str | Dataset
 
@@ -89,45 +114,65 @@ def read_tables(spark: SparkSession, data: Source, *names: str) -> list[DataFram
     return [open_dataset(spark, data).table(name) for name in names]
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a table's path is named like a CSV file, or is a folder with such files."""
+    if is_csv_name(path) or path.endswith(".parquet"):
+        return is_csv_name(path)
+    return any(map(is_csv_name, files.visible_children(spark, path)))
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a ``.csv`` path with its declared types, or else from Parquet."""
-    if not path.endswith(".csv"):
-        return _with_declared_columns(spark.read.parquet(path), name, path)
-    number_as = "row_no" if "row_no" in TABLES[name].column_types else None
-    return typed_table(csv_tables.read_text_columns(spark, path, number_as), name, path)
+    """Read the table ``name`` from CSV with its declared types, or else from Parquet."""
+    is_numbered = "row_no" in TABLES[name].column_types
+    if holds_csv(spark, path):
+        return _typed_table(csv_tables.read_text_columns(spark, path, "row_no" if is_numbered else None), name, path)
+    table = spark.read.parquet(path)
+    if is_numbered and "row_no" not in table.columns:
+        table = _with_counted_rows(table)
+    return _with_declared_columns(table, name, path)
 
 
-def read_csv_files(spark: SparkSession, paths: list[str], name: str, first_row_no: int = 0) -> DataFrame:
-    """The declared columns of the table ``name`` from CSV files, each bound by its own header.
+def declared_columns(scan: CsvScan, name: str) -> DataFrame:
+    """The typed columns of the table ``name``, from files that are each bound by their own header, and ``record_no``.
 
-    The rows of a file without ``row_no`` get numbers above ``first_row_no`` that grow in file order.
+    A file may lack all but the required columns. Even ``row_no`` is then null.
     """
-    spec, records = TABLES[name], csv_tables.read_with_own_headers(spark, paths)
+    spec = TABLES[name]
+    names = {column: (column, ID_HEADER) if column == "id" else (column,) for column in spec.column_types}
+    for column in spec.required:
+        if file := scan.file_without(*names[column]):
+            raise InputError(f"Table {name} at {file} lacks the required column {column}.")
+    text = csv_tables.bind_by_own_headers(scan, names).select(*names, "record_no")
+    return csv_tables.with_types(text, spec.column_types)
 
-    def first_of(column: str, *aliases: str) -> Column:
-        if column == "row_no":
-            value = (F.col("line_no") + first_row_no).cast("string")
-        elif column in spec.required:
-            value = F.raise_error(F.lit(f"A file of table {name} lacks the required column {column}."))
-        else:
-            value = F.lit(None)
-        for header in reversed((column, *aliases)):
-            value = F.when(F.array_contains("header", header), csv_tables.field_named(header)).otherwise(value)
-        return value.alias(column)
 
-    columns = [first_of(column, ID_HEADER) if column == "id" else first_of(column) for column in spec.column_types]
-    return csv_tables.with_types(csv_tables.without_missing_tokens(records.select(*columns)), spec.column_types)
+def numbered_on(records: DataFrame, n_before: int) -> DataFrame:
+    """Give the records that have no ``row_no`` their ``record_no``, counted on from ``n_before``."""
+    return records.withColumn("row_no", F.coalesce("row_no", F.col("record_no") + n_before)).drop("record_no")
 
 
-def typed_table(text: DataFrame, name: str, path: str) -> DataFrame:
+def _typed_table(text: DataFrame, name: str, path: str) -> DataFrame:
     """Give the text columns that were read from ``path`` the declared schema of the table ``name``."""
     column_types = TABLES[name].column_types
     typed = csv_tables.with_types(text, {ID_HEADER: column_types.get("id", "string"), **column_types})
     return _with_declared_columns(typed, name, path)
 
 
+def _stem(name: str) -> str:
+    return re.sub(CSV_ENDING, "", name).removesuffix(".parquet")
+
+
+def _with_counted_rows(scan: DataFrame) -> DataFrame:
+    """Add ``row_no`` to a Parquet scan. It counts from 1 through the files in order of name, however they are split."""
+    rows = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_n_rows"))
+    starts = accumulate(sizes, [], ["_file"], {"_through": sum_of("_n_rows")})
+    number = F.expr("_through - _n_rows + _index + 1").alias("row_no", metadata=csv_tables.COUNTED)
+    return lookup(rows, starts, ["_file"]).select(*(f"`{column}`" for column in scan.columns), number)
+
+
 def _with_declared_columns(table: DataFrame, name: str, path: str) -> DataFrame:
-    """Check the required columns, add the others as nulls, and number rows in file order if need be."""
+    """Check the required columns, and add the others as nulls."""
     spec = TABLES[name]
     present = set(table.columns)
     if "id" in spec.required and "id" not in present and ID_HEADER in present:
@@ -136,11 +181,7 @@ def _with_declared_columns(table: DataFrame, name: str, path: str) -> DataFrame:
     for column in spec.required:
         if column not in present:
             raise InputError(f"Table {name} at {path} lacks the required column {column}.")
-    added = {
-        column: F.monotonically_increasing_id() + 1 if column == "row_no" else F.lit(None).cast(sql_type)
-        for column, sql_type in spec.column_types.items()
-        if column not in present
-    }
-    if nulls := [column for column in added if column != "row_no"]:
-        _log.warning("Table %s at %s lacks %s; jobs will see nulls there", name, path, ", ".join(nulls))
+    added = {column: F.lit(None).cast(kind) for column, kind in spec.column_types.items() if column not in present}
+    if added:
+        _log.warning("Table %s at %s lacks %s; jobs will see nulls there", name, path, ", ".join(added))
     return table.withColumns(added) if added else table

@@ -7,15 +7,17 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.session import scratch_folder
+from haulcast.session import scratch_folder, small_table
 
 # Sibling folder that receives an output when a rerun replaces it. Spark's readers skip it.
 SUPERSEDED = "_superseded"
@@ -52,10 +54,33 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def empty_files(spark: SparkSession, uris: Iterable[str]) -> list[str]:
-    """The absolute paths of those of these files that have no bytes. A scan leaves no trace of them."""
-    statuses = (file_system.getFileStatus(at) for file_system, at in (_locate(spark, unquote(uri)) for uri in uris))
-    return [status.getPath().toString() for status in statuses if not status.getLen()]
+def empty_files(listing: DataFrame) -> DataFrame:
+    """The ``path`` of each file without bytes that a ``binaryFile`` scan has listed. Its rows leave those out."""
+    listed = small_table(listing.sparkSession, [(unquote(uri),) for uri in listing.inputFiles()], "uri string")
+    return listed.selectExpr("regexp_replace(uri, '^([^:]+):///', '$1:/') AS path").join(listing, "path", "anti")
+
+
+def describe_listing(listing: DataFrame) -> tuple[int, int, bool]:
+    """How many files and bytes a file scan has listed, and whether :func:`open_in_task` can open them."""
+    uris, plan = listing._jdf.inputFiles(), listing._jdf.queryExecution().analyzed()
+    try:
+        if len(uris):
+            open_in_task(unquote(uris[0])).close()
+        can_open = True
+    except (OSError, pa.ArrowException):
+        can_open = False
+    return len(uris), int(str(plan.stats().sizeInBytes())), can_open
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a :func:`qualified` path, and the path within it. Tasks have no Hadoop file systems."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a :func:`qualified` path for reading at any position."""
+    file_system, location = arrow_location(path)
+    return file_system.open_input_file(location)
 
 
 def visible_children(spark: SparkSession, folder: str) -> list[str]:

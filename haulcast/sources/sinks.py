@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulcast.errors import InputError
 from haulcast.session import scratch_path
 from haulcast.sources import files
-from haulcast.sources.schemas import ID_HEADER
+from haulcast.sources.schemas import ID_HEADER, TABLES
 
 _log = logging.getLogger(__name__)
 
@@ -28,17 +28,21 @@ def checked_name(name: str) -> str:
     return name
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish ``table`` as Parquet and return it as read back.
+def write_table(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Publish ``table`` as Parquet and return it as read back. ``check`` sees it first, and may raise to stop that.
 
     Partitioned tables are rebalanced first: a small partition gets one file and a large one many tasks.
     """
-    spark = table.sparkSession
+    reader = table.sparkSession.read.schema(table.schema)
     laid_out = table.hint("rebalance", *partition_by) if partition_by else table
-    with files.publishing(spark, path) as staged:
+    with files.publishing(table.sparkSession, path) as staged:
         laid_out.write.partitionBy(*partition_by).parquet(staged)
+        if check:
+            check(reader.parquet(files.literal(staged)))
     _log.info("Wrote table %s", path)
-    return spark.read.schema(table.schema).parquet(path).select(*[f"`{name}`" for name in table.columns])
+    return reader.parquet(files.literal(path)).select(*[f"`{name}`" for name in table.columns])
 
 
 def write_submission(forecast: DataFrame, folder: str, name: str, *, single_file: bool = False) -> str:
@@ -62,6 +66,11 @@ def write_submission(forecast: DataFrame, folder: str, name: str, *, single_file
     return path
 
 
+def read_written_submission(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`write_submission` wrote. Its layout is known and has no quotes, so Spark's own reader will do."""
+    return spark.read.csv(files.literal(path), TABLES["sample_submission"].schema, header=True, mode="FAILFAST")
+
+
 def write_csv_per_group(rows: DataFrame, path: str, group: str, value: str) -> None:
     """Publish one folder ``<group>=...`` per group, of CSV files with the header ``ID,<value>``."""
     laid_out = rows.select(group, F.col("id").alias(ID_HEADER), value).hint("rebalance", group)

@@ -11,9 +11,10 @@ from haulcast.deliveries.ingest import destination, gate_receivals, normalise
 from haulcast.deliveries.rankings import TOP_K, heaviest
 from haulcast.functions.numbers import total
 from haulcast.functions.times import as_utc_datetime
-from haulcast.session import in_parallel, materialised, small_table
+from haulcast.session import in_parallel, small_table
 from haulcast.sources import files
-from haulcast.sources.csv_lines import numbered_lines
+from haulcast.sources.csv_records import CsvScan
+from haulcast.sources.dataset import numbered_on
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.stored_table import StoredTable, id_range
 from haulcast.streaming.runner import StreamRun, first_row_no
@@ -29,20 +30,21 @@ def ingest(receivals: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def ingest_files(inbox: str, run: StreamRun) -> DataFrame:
-    """Like :func:`ingest`, for a folder that gets CSV files from the gates, Parquet files, or both.
+    """Like :func:`ingest`, for a folder that gets CSV exports, CSV files from the gates, Parquet files, or all of them.
 
-    A record with an unreadable value is quarantined with its ``raw_line``, and the stream goes on.
+    Quoted fields may hold line breaks, and a line that was cut off within quotes harms no other record. A record with
+    an unreadable value is quarantined with its ``raw_line``, and the stream goes on.
     """
     spark = run.spark
     table = StoredTable(spark, f"{run.folder}/receivals", F.expr("int(destination = 'quarantine')"))
 
     def apply(new_files: DataFrame, position: int) -> None:
-        paths = [files.literal(path) for (path,) in new_files.collect()]
-        typed = [path for path in paths if path.endswith(".parquet")]
+        paths = [path for (path,) in new_files.collect()]
+        typed = [files.literal(path) for path in paths if path.endswith(".parquet")]
         rows = spark.read.schema(f"{TABLES['receivals'].schema}, raw_line string").parquet(*typed)
         if raw := [path for path in paths if not path.endswith(".parquet")]:
-            lines = materialised(numbered_lines(spark.read.text(raw)))
-            rows = rows.unionByName(gate_receivals(lines, first_row_no(position)))
+            records = gate_receivals(CsvScan(spark, raw, cut_lines=True))
+            rows = rows.unionByName(numbered_on(records, first_row_no(position)))
         is_unreadable = F.expr("raw_line IS NOT NULL OR time_status = 'malformed'")
         table.append(normalise(rows).withColumn("destination", destination(is_unreadable)), position)
 

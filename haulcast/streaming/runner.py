@@ -14,7 +14,8 @@ from haulcast.errors import InputError
 from haulcast.operators.checksums import checksum
 from haulcast.session import checkpointed, session_settings, small_table, task_count
 from haulcast.sources import files
-from haulcast.sources.dataset import Dataset, read_csv_files
+from haulcast.sources.csv_records import CsvScan
+from haulcast.sources.dataset import SPARE_NUMBERS, Dataset, declared_columns, holds_csv, numbered_on
 from haulcast.sources.schemas import TABLES
 
 # State that no watermark ever evicts belongs on disk, not on the heap.
@@ -27,12 +28,12 @@ _STATE_SETTINGS = {
 }
 _MAX_FILES_PER_CORE = 4
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_ROWS_PER_BATCH_BITS = 40
+_ROWS_PER_BATCH_BITS = 38
 
 
 def first_row_no(position: int) -> int:
-    """Where the numbers start for rows that come without one, so that those of a later batch are higher."""
-    return position << _ROWS_PER_BATCH_BITS
+    """Where the numbers start for rows that come without one: above all given ones, and higher in a later batch."""
+    return SPARE_NUMBERS + (position << _ROWS_PER_BATCH_BITS)
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,11 @@ class StreamRun:
     def source(self, dataset: Dataset, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A table as a stream with its declared schema.
 
-        A folder is watched for new files: Parquet, or CSV if its name ends in ``.csv``, each file with its own
+        A folder is watched for new files: Parquet, or CSV if it or a file in it is named so, each file with its own
         header. A single file is first split, once, so that it can be replayed in batches.
         """
         path = self._input_folder(dataset, name, columns)
-        if path.endswith(".csv"):
+        if holds_csv(self.spark, path):
             table = self._converted(path, name)
         else:
             table = self._reader(path).schema(TABLES[name].schema).parquet(path)
@@ -125,10 +126,12 @@ class StreamRun:
         folder = f"{self.folder}/converted/{name}"
 
         def convert(new_files: DataFrame, position: int) -> None:
-            paths, target = [files.literal(path) for (path,) in new_files.collect()], f"{folder}/rows/{position}"
+            paths, target = [path for (path,) in new_files.collect()], f"{folder}/rows/{position}"
             if paths and not files.exists(self.spark, target):
+                rows = declared_columns(CsvScan(self.spark, paths), name)
+                rows = numbered_on(rows, first_row_no(position)) if "row_no" in rows.columns else rows.drop("record_no")
                 with files.publishing(self.spark, target, replace=False) as staged:
-                    read_csv_files(self.spark, paths, name, first_row_no(position)).write.parquet(staged)
+                    rows.write.parquet(staged)
 
         files.make_folder(self.spark, f"{folder}/rows")
         self._feeders[folder] = self.new_files(inbox).writeStream.foreachBatch(convert)

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from haulcast import InputError
 from haulcast.functions import text, times
 from haulcast.functions.loss import pinball_loss
 from haulcast.session import small_table
@@ -64,6 +65,44 @@ def test_times_in_another_format_or_type(spark):
     assert plain + zoned + instants == [noon, None, noon, noon + timedelta(microseconds=7)]
 
 
+@pytest.mark.parametrize(
+    ("layout", "readable", "malformed"),
+    [
+        (
+            "dd.MM.yyyy HH:mm:ss",
+            ["04.03.2014 23:30:05"],
+            ["04.03.+12014 23:30:05", "04.03.0000 23:30:05", "4.03.2014 23:30:05", "29.02.2014 23:30:05"]
+            + ["04.03.2014 24:00:00", "04.03.2014 23:30:05 ", "04.03.2014 23:30:05\n", "04x03x2014 23:30:05"],
+        ),
+        (
+            "MM/dd/yyyy hh:mm:ss a XXX",
+            ["03/04/2014 06:30:05 PM -05:00", "03/04/2014 11:30:05 PM Z", "03/05/2014 12:30:05 AM +01:00"],
+            ["03/04/2014 06:30:05 pm -05:00", "03/04/2014 18:30:05 PM -05:00", "03/04/2014 00:30:05 AM -05:00"]
+            + ["03/04/2014 06:30:05 PM -0500", "03/04/2014 11:30:05 PM z", "03/04/2014 06:30:05 PM"],
+        ),
+        (
+            "dd MMM yyyy HH:mm:ss Z",
+            ["05 Mar 2014 00:30:05 +0100"],
+            ["05 MAR 2014 00:30:05 +0100", "05 March 2014 00:30:05 +0100", "05 Mär 2014 00:30:05 +0100"]
+            + ["05 Mar -2014 00:30:05 +0100", "05 Mar 2014 00:30:05 +01:00", "05 Mar 2014 00:30:05 +0160"],
+        ),
+        (
+            "d MMMM yyyy 'at' H'h'mm''ss[ XXX]",
+            ["4 March 2014 at 23h30'05", "5 March 2014 at 0h30'05 +01:00"],
+            ["4 March 2014 AT 23h30'05", "4 march 2014 at 23h30'05", "004 March 2014 at 23h30'05"],
+        ),
+    ],
+)
+def test_a_layout_accepts_only_text_in_exactly_that_layout(spark, layout, readable, malformed):
+    cases = dict.fromkeys(readable, datetime(2014, 3, 4, 23, 30, 5)) | dict.fromkeys([*malformed, "", None])
+    check(spark, lambda value: times.parse_utc_with_format(value, layout), cases)
+
+
+def test_a_layout_with_a_field_that_cannot_be_read_is_refused(spark):
+    with pytest.raises(InputError, match="YYYY"):
+        times.parse_utc_with_format("value", "dd.MM.YYYY")
+
+
 def test_labels(spark):
     assert apply(spark, times.day_label, [date(2014, 1, 5), date(2011, 12, 30)], "date") == ["Jan 05", "Dec 30"]
     assert apply(spark, text.series_label, [7], "bigint") == ["RM ID 7"]
@@ -94,7 +133,7 @@ def test_fields_agree_with_pythons_csv_reader(spark):
     lines.append('1,2,3,"' + 'long, ""quoted"" note ' * 4000 + '"')
 
     def first_fields(line):
-        return F.transform(F.slice(text.split_fields(line), 1, 4), lambda field: text.unquote(field))
+        return F.slice(text.field_values(line), 1, 4)
 
     assert apply(spark, first_fields, lines) == [next(csv.reader([line])) for line in lines]
 

@@ -92,12 +92,10 @@ def test_records_are_the_same_at_any_block_size_and_with_any_line_ends(spark, tm
     body = "".join(f"{n},{draw.choice(notes)},{draw.choice(notes)}{draw.choice(ends)}" for n in range(60))
     content = f"n,note,n\r\n{body}  \n60"
     expected = [(*fields, None)[:2] for fields in list(csv.reader(io.StringIO(content, newline="")))[1:] if fields]
-    settings = {"spark.sql.files.maxPartitionBytes": str(block_bytes)}
-    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        table = read_text_columns(spark, write_files(tmp_path, {"big.csv": "\ufeff" + content}), "row_no")
-        n_tasks = len(table.inputFiles())
-    assert [row[1:] for row in rows_of(table.selectExpr("int(row_no)", "n", "note"))] == expected
-    assert (n_tasks > 1) == (block_bytes < len(content))
+    folder = write_files(tmp_path, {"a b+ø%20.csv": "\ufeff" + content, "b.csv": "\n \r\n" * 40 + content})
+    table = read_text_columns(spark, folder, "row_no", block_bytes=block_bytes)
+    assert rows_of(table, "row_no", "n", "note") == [(i, *row) for i, row in enumerate(expected * 2, start=1)]
+    assert (table.rdd.getNumPartitions() > 2) == (block_bytes < len(content))
 
 
 def test_a_file_that_ends_within_quotes_is_refused(spark, tmp_path):
