@@ -1,22 +1,37 @@
 """Feeding one export after another into a stored table, so that each row is applied exactly once.
 
-An export is known by its content and has its own progress. Beside the table lies a list of the number and
-checksum of every row so far. An export that agrees with that list overlaps earlier ones, and only its other rows
-are applied. One that contradicts it has a numbering of its own, and is moved to follow the highest number.
+An export is known by its content and has its own progress. Beside the table lies a list with the number and checksum
+of every row, to which an export adds only the rows that are new.
+
+A ``row_no`` that came with the data is never changed. A row that repeats a listed one is skipped, and one that gives a
+listed number to other content is refused.
+
+An export without numbers is lined up with earlier rows by position. If it opens by repeating an earlier export, or the
+history from the start of one or from a recent row, those rows take the numbers that they had. The others are numbered
+on from the highest. If those repeat most of an earlier export, it was edited or reordered, and is refused.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.errors import InputError
 from haulcast.operators.checksums import row_checksum
-from haulcast.session import small_table
+from haulcast.operators.joins import lookup
+from haulcast.operators.ranking import latest
+from haulcast.session import materialised, small_table
+from haulcast.sources.csv_tables import COUNTED
 from haulcast.sources.stored_table import StoredTable, id_range
 
+_LISTED = "row_no bigint, checksum bigint, feed string"
+_UNNUMBERED = "feed string, series string, n_rows bigint, runs array<array<bigint>>, ends array<bigint>"
+
 _log = logging.getLogger(__name__)
 
 
@@ -25,12 +40,13 @@ def pending_batches(rows: DataFrame, table: StoredTable, n_batches: int) -> Iter
 
     The table's feed must be the export's checksum. Used as the batch's position, that number lets a later run
     pick up after it, whatever its batch bounds. A new table gets one batch even without rows, so that it exists.
+    An export that contradicts earlier ones raises :class:`InputError` and changes nothing.
     """
     if n_batches < 1:
         raise ValueError("There must be at least one batch.")
     rows, first, last = _admitted(rows, table)
     if first is not None and table.position is not None:
-        first = table.position + 1
+        first = max(first, table.position + 1)
     if first is not None and first <= last:
         size = (last - first) // n_batches + 1
         for start in range(first, last + 1, size):
@@ -40,34 +56,122 @@ def pending_batches(rows: DataFrame, table: StoredTable, n_batches: int) -> Iter
         yield rows, None
 
 
+@dataclass(frozen=True)
+class _Numbering:
+    """The numbers of an export's rows, as ``runs`` of a first number and a count. Grown versions share a ``series``."""
+
+    series: str
+    runs: tuple[tuple[int, int], ...] = ()
+
+    def fitted(self, n_rows: int, next_number: int) -> _Numbering:
+        """Cut to ``n_rows``, or extended to them by fresh numbers."""
+        runs: list[tuple[int, int]] = []
+        for first, count in (*self.runs, (next_number, n_rows)):
+            count = min(count, n_rows)
+            n_rows -= count
+            if runs and sum(runs[-1]) == first:
+                runs[-1] = (runs[-1][0], runs[-1][1] + count)
+            elif count:
+                runs.append((first, count))
+        return _Numbering(self.series, tuple(runs))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows that it covers, with ``row_no`` changed from their position to their number."""
+        cases, n_before = [], 0
+        for first, count in self.runs:
+            cases.append(f"WHEN row_no <= {n_before + count} THEN row_no + {first - 1 - n_before}L")
+            n_before += count
+        return rows.where(f"row_no <= {n_before}").withColumn("row_no", F.expr(f"CASE {' '.join(cases)} END"))
+
+
 def _admitted(rows: DataFrame, table: StoredTable) -> tuple[DataFrame, int | None, int | None]:
-    """The rows that no other export has brought, under their final numbers, and the range of the export's numbers."""
-    first, last = rows.agg(F.min("row_no"), F.max("row_no")).first()
-    if first is None:
-        return rows, None, None
-    # An export's position in the list is its highest final number.
+    """The rows that no other export has applied, under their final numbers, and the range of those."""
     listed = StoredTable(rows.sparkSession, f"{table.path}/rows", id_range("row_no"), table.feed, sorted_by="row_no")
-    content = row_checksum(rows.drop("row_no"))
-    entries = rows.select("row_no", content.alias("checksum"), F.lit(table.feed).alias("feed"))
-    others = [(feed, done) for feed, done in table.positions.items() if feed != table.feed]
-
-    def applied(shift: int) -> DataFrame:
-        nearby = listed.read().where(F.col("row_no").between(first + shift, last + shift))
-        progress = small_table(rows.sparkSession, others, "feed string, done bigint")
-        return nearby.join(progress, "feed").where("row_no <= done").selectExpr("row_no", "checksum AS known")
-
-    if listed.position is None:
-        shift = 0
-        if others:
-            shared = entries.join(applied(0), "row_no")
-            n_shared, n_different = shared.selectExpr("count(*)", "count_if(checksum <> known)").first()
-            if n_different:
-                shift = max(listed.positions.values()) + 1 - first
-                _log.info("The export has its own numbering; %d is added to its row numbers", shift)
-            elif n_shared:
-                _log.warning("The export overlaps earlier ones; rows equal in number and content are applied once")
-        listed.append(entries.withColumn("row_no", F.col("row_no") + shift), last + shift)
-
-    shift = listed.position - last
-    rows = rows.withColumn("row_no", F.col("row_no") + shift) if shift else rows
-    return rows.join(applied(shift), "row_no", "anti") if others else rows, first + shift, last + shift
+    if rows.schema["row_no"].metadata == COUNTED:
+        rows = _renumbered(rows, table, listed)
+    if listed.positions.keys() - {table.feed}:
+        rows = materialised(_unapplied(rows, table, listed))
+    first, last, n_unnumbered = rows.selectExpr("min(row_no)", "max(row_no)", "count_if(row_no IS NULL)").first()
+    if n_unnumbered:
+        raise InputError(f"The export has a column row_no, but {n_unnumbered} of its rows have no number.")
+    if first is not None and listed.position is None:
+        listed.append(_entries(rows).withColumn("feed", F.lit(table.feed)), last)
+    return rows, first, last
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    return rows.select("row_no", row_checksum(rows.drop("row_no")).alias("checksum"))
+
+
+def _unapplied(rows: DataFrame, table: StoredTable, listed: StoredTable) -> DataFrame:
+    """Leave out what other exports have applied. One that was stopped may have listed more than that."""
+    known = materialised(listed.matching(rows.select("row_no"), _LISTED).where(F.col("feed") != table.feed))
+    shared = _entries(rows).join(known.selectExpr("row_no", "checksum AS known"), "row_no")
+    changed, n_changed = shared.where("checksum <> known").agg(F.min("row_no"), F.count_distinct("row_no")).first()
+    if n_changed:
+        raise InputError(
+            f"Row {changed} differs from the row of that number in an earlier export; {n_changed} rows do in all. "
+            "Send corrections and new rows under new numbers."
+        )
+    progress = small_table(rows.sparkSession, list(table.positions.items()), "feed string, done bigint")
+    return rows.join(known.join(progress, "feed").where("row_no <= done"), "row_no", "anti")
+
+
+def _renumbered(rows: DataFrame, table: StoredTable, listed: StoredTable) -> DataFrame:
+    """An export whose ``row_no`` is just the position, under its final numbers. They are decided once and stored."""
+    spark, entries = rows.sparkSession, _entries(rows)
+    exports = StoredTable(spark, f"{table.path}/unnumbered", feed=table.feed, sorted_by="feed")
+    if exports.position is not None:
+        return _numberings(exports.read().where(F.col("feed") == table.feed))[0].apply(rows)
+    n_rows, *ends = entries.selectExpr("count(*)", "min_by(checksum, row_no)", "max_by(checksum, row_no)").first()
+    if not n_rows:
+        return rows
+    highest = max([0, *listed.positions.values(), *exports.positions.values()])
+    numbering = _Numbering(table.feed)
+    if listed.exists() and (candidates := _candidates(entries, n_rows, ends[0], highest, exports, listed)):
+        numbering = _best_overlap(entries, candidates, listed) or numbering
+    numbering = numbering.fitted(n_rows, highest + 1)
+    record = (table.feed, numbering.series, n_rows, numbering.runs, ends)
+    exports.append(small_table(spark, [record], _UNNUMBERED), sum(numbering.runs[-1]) - 1)
+    return numbering.apply(rows)
+
+
+def _candidates(
+    entries: DataFrame, n_rows: int, opening: int, highest: int, exports: StoredTable, listed: StoredTable
+) -> list[_Numbering]:
+    """How the export might line up: with an earlier one whose first or last row it holds, or with the history."""
+    related = []
+    if exports.exists():
+        longest = latest(exports.read(), ["series"], ["n_rows"]).withColumn("checksum", F.explode("ends"))
+        related = _numberings(longest.join(entries.select("checksum").distinct(), "checksum"))
+    recent = listed.matching(entries.selectExpr(f"{highest - n_rows}L + row_no AS row_no"), _LISTED)
+    starts = {*recent.where(F.col("checksum") == opening).agg(F.min("row_no"), F.max("row_no")).first()} - {None}
+    starts |= {numbering.runs[0][0] for numbering in related}
+    return [*related, *(_Numbering(exports.feed, ((start, highest + 1 - start),)) for start in sorted(starts))]
+
+
+def _numberings(exports: DataFrame) -> list[_Numbering]:
+    found = sorted(exports.select("series", "runs").distinct().collect())
+    return [_Numbering(series, tuple(map(tuple, runs))) for series, runs in found]
+
+
+def _best_overlap(entries: DataFrame, candidates: list[_Numbering], listed: StoredTable) -> _Numbering | None:
+    """The candidate that matches most rows and contradicts none. What it leaves must not look like old rows."""
+    tried = reduce(DataFrame.union, (each.apply(entries).withColumn("n", F.lit(n)) for n, each in enumerate(candidates)))
+    known = listed.matching(tried.select("row_no"), _LISTED).selectExpr("row_no", "checksum AS known").distinct()
+    compared = materialised(tried.join(known, "row_no"))
+    outcomes = compared.groupBy("n").agg(F.count("*").alias("n_shared"), F.expr("every(checksum = known) AS agrees"))
+    best = outcomes.where("agrees").orderBy(F.desc("n_shared"), "n").first()
+
+    rest = entries.where(F.col("row_no") > (best.n_shared if best else 0))
+    places = rest.groupBy(F.col("checksum").alias("known")).agg(F.min("row_no").alias("place"))
+    repeats = lookup(compared, places, ["known"]).groupBy("n")
+    suspect = repeats.agg(F.expr("if(count(place) >= greatest(2, count(*) / 2), min(place), NULL) AS place"))
+    if (place := suspect.agg(F.min("place")).first()[0]) is not None:
+        raise InputError(
+            f"From its row {place} on, the export repeats most of an earlier one, but not unchanged and in order. "
+            "Without a column row_no, old rows cannot be told from new ones."
+        )
+    if best:
+        _log.warning("The export's first %d rows repeat earlier ones and are applied only once", best.n_shared)
+    return candidates[best.n] if best else None

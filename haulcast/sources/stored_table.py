@@ -7,10 +7,13 @@ A stop before the commit leaves the table as it was, and readers never see half
 
 from __future__ import annotations
 
+import heapq
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain, pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ _IDS_PER_SHARD_BITS = 22
 # So many folders of one level are compacted into one of the next, so a row is rewritten only a few times ever.
 _FOLDERS_PER_LEVEL = 16
 _VERSION = "_version"
+# A lookup reads so many ranges of keys at most. Parquet skips the pages in between, which are kept short.
+_MAX_KEY_RANGES = 128
+_KEY_CELL_BITS = 12
+_PAGE_ROWS = 1024
 
 _log = logging.getLogger(__name__)
 
@@ -92,15 +99,15 @@ class StoredTable:
     def matching(self, wanted: DataFrame, schema: StructType | str) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all its columns, which must determine the shard.
 
-        Only those shards are opened, and there only the range of the first column. A table that does not
-        exist yet has no rows and the given ``schema``.
+        Only those shards are opened, and there only narrow ranges around the values of the first column. A table
+        that does not exist yet has no rows and the given ``schema``.
         """
         commit, first = self._last_commit(), wanted.columns[0]
         if commit.schema is None:
             return small_table(self._spark, [], schema)
         shards, lowest, highest = wanted.agg(F.collect_set(self._shard), F.min(first), F.max(first)).first()
         nearby = self._read(commit, {str(shard): commit.folders.get(str(shard), ()) for shard in shards})
-        in_range = nearby.where(F.col(first).between(lowest, highest) | F.col(first).isNull())
+        in_range = nearby.where(_near_keys(wanted, first, lowest, highest) | F.col(first).isNull())
         return self._current(commit, lookup(in_range, wanted.distinct(), wanted.columns, "semi", nulls_match=True))
 
     def merge(
@@ -151,7 +158,8 @@ class StoredTable:
         folder = f"{last.number + 1:010d}-{uuid.uuid4().hex}"
         target, order = f"{self.path}/data/{folder}", [self._sorted_by] if self._sorted_by else keys
         laid_out = written.withColumn("shard", self._shard).hint("rebalance", "shard")
-        laid_out.sortWithinPartitions("shard", *order).write.partitionBy("shard").parquet(target)
+        writer = laid_out.sortWithinPartitions("shard", *order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.partitionBy("shard").parquet(target)
         for shard in (name.removeprefix("shard=") for name in files.visible_children(self._spark, target)):
             folders.setdefault(shard, {})[folder] = 1 + max(compacted.get(shard, {}).values(), default=-1)
 
@@ -170,6 +178,18 @@ class StoredTable:
         return f"{self.path}/commits/{number:010d}.json"
 
 
+def _near_keys(wanted: DataFrame, key: str, lowest: Any, highest: Any) -> Column:
+    """A filter that scans can apply, and that all wanted keys pass: their span without its widest gaps."""
+    if not isinstance(lowest, int) or highest - lowest <= _PAGE_ROWS:
+        return F.col(key).between(lowest, highest)
+    cell = F.shiftright(key, max(0, (highest - lowest).bit_length() - _KEY_CELL_BITS))
+    cells = wanted.where(F.isnotnull(key)).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    gaps = [(end, start) for (*_, end), (_, start, _) in pairwise(sorted(cells)) if start - end > _PAGE_ROWS]
+    widest = heapq.nlargest(_MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([lowest, *chain.from_iterable(widest), highest])
+    return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in zip(edges[::2], edges[1::2])))
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         return rows

@@ -1,8 +1,8 @@
 """The stream of receivals joined with the stream of truck weighings.
 
 A stream join fixes where a key's state lives, so a ticket that turns hot would stay in one task for good.
-Both sides therefore go into a stored ledger, and each batch is joined with the earlier rows of its tickets,
-salted by how many rows each ticket has by then on either side.
+Both sides therefore go into a stored ledger, and each batch is joined with the earlier rows of its tickets and days,
+salted by how many rows each has by then on either side. Earlier rows never meet each other again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import in_period
 from haulcast.deliveries.transport import scale_weight
+from haulcast.errors import InputError
 from haulcast.operators.joins import lookup
 from haulcast.operators.skew import max_group_rows
 from haulcast.session import materialised
@@ -28,31 +29,38 @@ def match_weighings(receivals: DataFrame, transportation: DataFrame, run: Stream
         StoredTable(run.spark, f"{run.folder}/{name}", id_range("ticket_no"), sorted_by="ticket_no")
         for name in ("ledger", "pairs")
     )
+    if ledger.exists() and "day" not in ledger.read().columns:
+        raise InputError(f"The ledger in {run.folder} is not kept by day. Start the stream in a new output folder.")
 
     def apply(batch: DataFrame, position: int) -> None:
         # The pairs come first, so that the ledger never holds the batch that they are computed for.
         if pairs.is_new(position):
-            pairs.append(new_pairs(batch, ledger.matching(batch.select("ticket_no"), batch.schema)), position)
+            partners = batch.select(*_SLOT, (~F.col("is_weighing")).alias("is_weighing"))
+            pairs.append(new_pairs(batch, ledger.matching(partners, batch.schema)), position)
         ledger.append(batch, position)
 
     arrivals = in_period(receivals).select("row_no", "ticket_no", "arrival_utc", "net_weight")
     weighings = transportation.select("ticket_no", "weighed_at", scale_weight().alias("scale_weight"))
     events = arrivals.unionByName(weighings.where("weighed_at IS NOT NULL"), allowMissingColumns=True)
-    run.for_each_batch(events.where("ticket_no IS NOT NULL"), apply)
+    run.for_each_batch(by_day(events.where("ticket_no IS NOT NULL")), apply)
     return pairs.read()
 
 
+def by_day(events: DataFrame) -> DataFrame:
+    """Add ``is_weighing`` and the ``day`` of arrival. A weighing near midnight may belong to two, and gets a row each."""
+    days = f"array_distinct(array(date(weighed_at - {_TOLERANCE}), date(weighed_at + {_TOLERANCE})))"
+    day = f"explode(nvl2(weighed_at, {days}, array(date(arrival_utc))))"
+    return events.selectExpr("*", "weighed_at IS NOT NULL AS is_weighing", f"{day} AS day")
+
+
 def new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The pairs of an arrival and a weighing among these rows of which at least one is in ``batch``.
+    """The pairs of an arrival and a weighing among these rows :func:`by_day` of which at least one is in ``batch``.
 
     The rows of a ticket and day are cut into parts on each side, and every two parts meet under a key of their own.
+    A new arrival is offered to old and new weighings, and an old one only to the new.
     """
     marked = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    days = f"array_distinct(array(date(weighed_at - {_TOLERANCE}), date(weighed_at + {_TOLERANCE})))"
-    events = materialised(
-        marked.withColumn("day", F.expr(f"explode(nvl2(weighed_at, {days}, array(date(arrival_utc))))"))
-        .withColumn("serial", F.monotonically_increasing_id())
-    )
+    events = materialised(marked.withColumn("serial", F.monotonically_increasing_id()))
     limit = max_group_rows(batch.sparkSession)
     parts = [F.ceil(F.count(time) / limit).alias(f"{time}_parts") for time in ("arrival_utc", "weighed_at")]
     hot = events.groupBy(*_SLOT).agg(*parts).where("arrival_utc_parts > 1 OR weighed_at_parts > 1")
@@ -60,15 +68,15 @@ def new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     def side(own: str, other: str, *values: str) -> DataFrame:
         return lookup(events.where(f"{own} IS NOT NULL"), hot, _SLOT).selectExpr(
             *(*_SLOT, own, *values),
-            f"is_new AS {own}_is_new",
             f"pmod(xxhash64(serial), nvl({own}_parts, 1)) AS {own}_part",
             f"explode(sequence(0, greatest({other}_parts, 1) - 1)) AS {other}_part",
         )
 
+    offered_to = F.expr("explode(if(is_new, array(true, false), array(true)))")
+    arrivals = side("arrival_utc", "weighed_at", "is_new", "row_no", "net_weight").withColumn("is_new", offered_to)
+    weighings = side("weighed_at", "arrival_utc", "is_new", "scale_weight")
     return (
-        side("arrival_utc", "weighed_at", "row_no", "net_weight")
-        .join(side("weighed_at", "arrival_utc", "scale_weight"), [*_SLOT, "arrival_utc_part", "weighed_at_part"])
-        .where("arrival_utc_is_new OR weighed_at_is_new")
+        arrivals.join(weighings, [*_SLOT, "is_new", "arrival_utc_part", "weighed_at_part"])
         .where(f"weighed_at BETWEEN arrival_utc - {_TOLERANCE} AND arrival_utc + {_TOLERANCE}")
         .select("row_no", "ticket_no", "arrival_utc", "weighed_at", "net_weight", "scale_weight")
     )

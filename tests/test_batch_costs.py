@@ -1,56 +1,73 @@
-"""A small batch on a large stored table writes and looks up only what it changes."""
+"""A small batch on large stored tables writes and scans only what it changes."""
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from haulcast import StoredTable
 from haulcast.plans import ingestion, orders, streams
+from haulcast.session import session_settings
+from haulcast.sources import stored_table
 from tests.support import arrow_table, write_folder
 
-N_STORED = 3000
+N_STORED, N_KEYS, PAGE_ROWS = 15_000, 5000, 100
+# A new row, and late ones that concern the oldest, a middle and the newest keys.
+LATE = [N_STORED, 0, N_STORED // 2, N_STORED - 1]
 
 
 def row(n):
-    """One made-up row with the columns of receivals, order versions, submissions and the solution."""
-    day = date(2014, 1, 1) + timedelta(days=7 * (n // 1000))
-    keys = {"row_no": n, "ticket_no": n, "rm_id": n % 1000, "purchase_order_id": n % 1000, "item_no": 1, "id": n}
+    """One made-up row with the columns of receivals, weighings, order versions, submissions and the solution."""
+    day = datetime(2014, 1, 1, 12) + timedelta(days=7 * (n // N_KEYS))
+    keys = {"row_no": n, "ticket_no": n, "rm_id": n % N_KEYS, "purchase_order_id": n % N_KEYS, "item_no": 1, "id": n}
     weights = {"net_weight": 1.0, "quantity": 2.0, "predicted_weight": 1.0, "weight": 2.0}
-    return {**keys, **weights, "date_arrival": str(day), "submission_name": "mine"}
+    return {**keys, **weights, "date_arrival": str(day), "weighed_at": day, "submission_name": "mine"}
+
+
+def rows_scanned(table, folder):
+    """Run ``table``, and count the rows that its scans of files in ``folder`` decode."""
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table = table.select("*")
+        table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("Scan parquet")]
+    stored = [scan for scan in scans if str(folder) in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in stored)
 
 
 @pytest.mark.parametrize(
-    ("job", "name"),
+    ("job", "names"),
     [
-        (ingestion.upsert_receivals_by_ticket, "receivals"),
-        (ingestion.refresh_daily_cumulative, "receivals"),
-        (orders.upsert_purchase_orders, "purchase_orders"),
-        (streams.stream_weekly_material_totals, "receivals"),
-        (streams.stream_top_materials_cumulative, "receivals"),
-        (streams.stream_order_completion, "receivals"),
-        (streams.stream_submission_scores, "submissions"),
+        (ingestion.upsert_receivals_by_ticket, ["receivals"]),
+        (ingestion.refresh_daily_cumulative, ["receivals"]),
+        (orders.upsert_purchase_orders, ["purchase_orders"]),
+        (streams.stream_weekly_material_totals, ["receivals"]),
+        (streams.stream_top_materials_cumulative, ["receivals"]),
+        (streams.stream_order_completion, ["receivals"]),
+        (streams.stream_match_weighings, ["receivals", "transportation"]),
+        (streams.stream_submission_scores, ["submissions"]),
     ],
 )
-def test_one_new_row_costs_a_few_rows(spark, tmp_path, monkeypatch, job, name):
-    rows, output, looked_up = [row(n) for n in range(N_STORED + 1)], tmp_path / "out", []
-    data = write_folder(tmp_path / "data", **dict.fromkeys({"purchase_orders", "solution"} - {name}, rows))
-    inbox = tmp_path / "data" / f"{name}.parquet"
-    inbox.mkdir()
+def test_a_few_scattered_rows_cost_a_few_pages(spark, tmp_path, monkeypatch, job, names):
+    rows, output, lookups = [row(n) for n in range(N_STORED + 1)], tmp_path / "out", []
+    data = write_folder(tmp_path / "data", **dict.fromkeys({"purchase_orders", "solution"} - {*names}, rows))
 
     def rows_written_after(file, new_rows):
-        pq.write_table(arrow_table(name, new_rows), inbox / file)
+        for name in names:
+            (tmp_path / f"data/{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, new_rows), tmp_path / f"data/{name}.parquet/{file}")
         job(spark, data, str(output), **({} if job.__name__.startswith("stream") else {"n_batches": 1}))
-        stored = (path for path in output.glob("**/data/*/shard=*/*.parquet") if path.parts[-5] != "rows")
-        return sum(pq.read_metadata(path).num_rows for path in stored)
+        return sum(pq.read_metadata(path).num_rows for path in output.glob("**/data/*/shard=*/*.parquet"))
 
-    def counted(table, *arguments):
-        found = matching(table, *arguments)
-        looked_up.append(found.count())
+    def recorded(table, *arguments):
+        lookups.append(found := matching(table, *arguments))
         return found
 
+    monkeypatch.setattr(stored_table, "_PAGE_ROWS", PAGE_ROWS)
     before, matching = rows_written_after("0.parquet", rows[:-1]), StoredTable.matching
-    monkeypatch.setattr(StoredTable, "matching", counted)
-    assert before >= 1000
-    assert 0 < rows_written_after("1.parquet", rows[-1:]) - before <= 20
-    assert sum(looked_up) <= 20
+    monkeypatch.setattr(StoredTable, "matching", recorded)
+    late = [row(n) | {"row_no": N_STORED + i} for i, n in enumerate(LATE)]
+    assert before >= N_KEYS
+    assert 0 < rows_written_after("1.parquet", late) - before <= 10 * len(LATE)
+    assert sum(found.count() for found in lookups) <= 10 * len(LATE)
+    assert all(rows_scanned(found, output) <= 2 * PAGE_ROWS * len(LATE) for found in lookups)

@@ -1,5 +1,6 @@
 """Streams that watch a folder, are stopped, and get their rows late and in any order."""
 
+import gzip
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -15,8 +16,10 @@ from haulcast.plans import streams
 from haulcast.plans.sql import statement
 from haulcast.session import session_settings
 from haulcast.sources import files
-from haulcast.sources.dataset import read_csv_files
-from haulcast.streaming.weighings import new_pairs
+from haulcast.sources.csv_records import CsvScan
+from haulcast.sources.csv_tables import write_csv
+from haulcast.sources.dataset import declared_columns, numbered_on
+from haulcast.streaming.weighings import by_day, new_pairs
 from tests.support import arrow_table, assert_same_table, rows_of, run_sql, stop_at_call, write_files, write_folder
 
 STREAMED_TABLES = ("receivals", "transportation", "submissions")
@@ -152,9 +155,9 @@ def test_rows_are_numbered_and_ids_found_file_by_file(spark, tmp_path):
     }
     write_files(tmp_path, contents)
     paths = [str(tmp_path / name) for name in contents]
-    numbered = read_csv_files(spark, paths[:2], "receivals", first_row_no=100)
+    numbered = numbered_on(declared_columns(CsvScan(spark, paths[:2]), "receivals"), 100)
     assert rows_of(numbered, "rm_id", "row_no") == [(1, 101), (2, 102), (3, 7)]
-    assert rows_of(read_csv_files(spark, paths[2:], "solution")) == [(1, 5), (2, 6)]
+    assert rows_of(declared_columns(CsvScan(spark, paths[2:]), "solution")) == [(1, 5), (2, 6)]
 
 
 def test_gate_files_are_read_by_their_own_headers_and_bad_records_quarantined(spark, tmp_path):
@@ -176,6 +179,24 @@ def test_gate_files_are_read_by_their_own_headers_and_bad_records_quarantined(sp
     ]
 
 
+def test_a_csv_export_with_line_breaks_in_its_notes_gives_each_row_once(spark, larger_sample, tmp_path):
+    receivals = Dataset(spark, larger_sample).table("receivals")
+    assert not receivals.where(F.col("note").contains("\n")).isEmpty()
+    write_csv(receivals.repartition(2), str(tmp_path / "kernel/receivals.csv"))
+    expected = run_sql(larger_sample, statement("stream_receival_ingest"))
+    assert_same_table(streams.stream_receival_ingest(spark, str(tmp_path)), expected)
+
+
+def test_a_cut_off_line_harms_no_other_record_and_counted_numbers_avoid_given_ones(spark, tmp_path):
+    # The cut-off lines are made up for the test.
+    gate = 'rm_id,date_arrival,net_weight,note\n1,,,"cut\n2,,,\n3,,,"a, b"\n4,,,"two\n9,,,lines"\n5,,,"cut\n6,,,\n'
+    (tmp_path / "a.CSV.GZ").write_bytes(gzip.compress(gate.encode()))
+    inbox = write_files(tmp_path, {"b.csv": "row_no,rm_id,date_arrival,net_weight\n1,7,,\n2,8,,\n"})
+    stored = rows_of(streams.stream_receival_ingest(spark, inbox), "rm_id", "row_no")
+    assert [rm_id for rm_id, _ in stored] == list(range(1, 9)) and stored[-2:] == [(7, 1), (8, 2)]
+    assert len({row_no for _, row_no in stored}) == 8
+
+
 def test_another_file_of_the_same_size_is_refused(spark, tmp_path):
     write_files(tmp_path, {f"{n}.csv": f"rm_id,date_arrival,net_weight\n1,2014-01-01,{n}\n" for n in (1, 2)})
     streams.stream_receival_ingest(spark, str(tmp_path / "1.csv"), str(tmp_path / "out"))
@@ -188,7 +209,7 @@ def test_a_ticket_that_turns_hot_on_either_side_is_spread(spark, tiny_tasks, clu
     def events(count, own, other):
         times = f"TIMESTAMP_NTZ '2014-01-01 12:00:00' AS {own}", f"CAST(NULL AS timestamp_ntz) AS {other}"
         weights = "1D AS net_weight", "2D AS scale_weight"
-        return spark.range(count).selectExpr("id AS row_no", "1L AS ticket_no", *times, *weights)
+        return by_day(spark.range(count).selectExpr("id AS row_no", "1L AS ticket_no", *times, *weights))
 
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         pairs = new_pairs(events(200, hot, calm), events(2, calm, hot).unionByName(events(1, hot, calm)))
