@@ -17,6 +17,12 @@ def scale_weight() -> Column:
     return nan_to_null(gross - tare - F.zeroifnull(packaging))
 
 
+def latest_load() -> Column:
+    """Aggregate ``scale_weight``: that of the latest weighing that has one, the larger on a tie."""
+    load = scale_weight()
+    return F.max(F.when(load.isNotNull(), F.struct("weighed_at", load.alias("load"))))["load"].alias("scale_weight")
+
+
 def latest_transporters(transportation: DataFrame) -> DataFrame:
     """The transporter of each ticket's latest weighing. Ties go to the smallest name, nulls last."""
     newest_first = "weighed_at IS NULL, TIMESTAMP_NTZ '1970-01-01' - weighed_at"
@@ -30,12 +36,8 @@ def reconcile_weights(transportation: DataFrame, receivals: DataFrame, tolerance
         transportation.where("ticket_no IS NOT NULL")
         .withColumns({name: nan_to_null(name) for name in _SCALE_READINGS})
         .distinct()
-        .withColumn("load", scale_weight())
         .groupBy("ticket_no")
-        .agg(
-            F.count("*").alias("n_weighings"),
-            F.expr("(max(struct(weighed_at, load)) FILTER (WHERE load IS NOT NULL)).load AS scale_weight"),
-        )
+        .agg(F.count("*").alias("n_weighings"), latest_load())
     )
     booked = receivals.groupBy("ticket_no").agg(
         nan_to_null(F.max_by("net_weight", "row_no")).alias("booked_weight"), F.lit(True).alias("is_booked")

@@ -10,12 +10,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.forecasting import backtests, baselines, ensembles, features, periods, selection
+from haulcast.forecasting import backtests, baselines, ensembles, features, periods, screening, selection
 from haulcast.operators.origins import Origins
 from haulcast.plans.calendar import FIRST_ORIGIN, HISTORY_END, LAST_COMPLETE_ORIGIN
 from haulcast.session import materialised, small_table
-from haulcast.sources.dataset import Source, read_table, read_tables
-from haulcast.sources.sinks import output_folder, write_csv_per_group, write_submission, write_table
+from haulcast.sources.dataset import Source, read_tables
+from haulcast.sources.sinks import (
+    output_folder,
+    read_written_submission,
+    write_csv_per_group,
+    write_submission,
+    write_table,
+)
 
 
 def build_prediction_mapping(
@@ -44,7 +50,7 @@ def export_zero_submission(
     """Write the sample submission, which predicts one constant for every id, and return it as read back."""
     forecast = baselines.constant_forecast(*read_tables(spark, data, "prediction_mapping"), value)
     path = write_submission(forecast, f"{output_folder(spark, output_dir)}/submissions", name, single_file=single_file)
-    return read_table(spark, path, "sample_submission")
+    return read_written_submission(spark, path)
 
 
 def historical_quantile_submission(
@@ -163,6 +169,14 @@ def forecast_features(
     return write_table(table, f"{output_folder(spark, output_dir)}/forecast_features", ["origin"])
 
 
+def screen_forecast_features(
+    spark: SparkSession, data: Source, *, first: date = FIRST_ORIGIN, history_end: date = HISTORY_END
+) -> DataFrame:
+    """Origin by origin, how well each feature ranks the materials by their target, and how far it drifted in a year."""
+    tables = read_tables(spark, data, "receivals", "purchase_orders")
+    return screening.screen_features(features.feature_table(*tables, Origins.monthly(first, history_end), history_end))
+
+
 def compare_baseline_forecasts(spark: SparkSession, data: Source) -> DataFrame:
     """The scores of the two baselines that any model has to beat: all zeros, and the year before."""
     return backtests.baseline_scores(*read_tables(spark, data, "prediction_mapping", "receivals", "solution"))

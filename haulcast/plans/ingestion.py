@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.deliveries import arrivals, enrichment, incremental, ingest, quality, transport
+from haulcast.deliveries import arrivals, enrichment, history, incremental, ingest, quality, transport
 from haulcast.operators.checksums import checksum
 from haulcast.operators.profiling import column_profiles
 from haulcast.session import COMPILABLE_CODE, in_parallel, session_settings
+from haulcast.sources import csv_lines
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.exports import pending_batches
 from haulcast.sources.sinks import output_folder, write_table
@@ -69,7 +70,7 @@ def refresh_daily_cumulative(
 ) -> DataFrame:
     """Keep stored daily and year-to-date weights per material right as new and late deliveries come in.
 
-    Exports may come in any order, twice or overlapping, and each may number its rows from 1.
+    Exports may come in any order, twice, grown or overlapping. One that contradicts an earlier one is refused.
     """
     receivals = open_dataset(spark, data).for_rereading("receivals", arrivals.DELIVERY_INPUT)
     table = incremental.daily_table(spark, f"{output_folder(spark, output_dir)}/daily_weights", checksum(receivals))
@@ -78,6 +79,25 @@ def refresh_daily_cumulative(
     return table.read().drop("year")
 
 
+def consolidate_delivery_history(
+    spark: SparkSession, data: Source, output_dir: str | None = None, *, gate_files: str | None = None
+) -> DataFrame:
+    """Merge booked receivals and raw gate files into one history with each ticket once, filled from orders and weighings.
+
+    ``gate_files`` is a folder of CSV files; without it the table ``receival_lines`` is read. Transportation may be
+    absent. The output ``delivery_history`` is a data folder for the chart and forecast jobs, with a quarantine.
+    """
+    dataset = open_dataset(spark, data)
+    path = gate_files or dataset.path("receival_lines")
+    is_table = path.endswith(".parquet")
+    lines = spark.read.parquet(path) if is_table else csv_lines.numbered_across_files(csv_lines.read_lines(spark, path))
+    merged = history.consolidate(
+        dataset.table("receivals"), lines, dataset.table("purchase_orders"), dataset.optional("transportation")
+    )
+    history.store_history(merged, f"{output_folder(spark, output_dir)}/delivery_history")
+    return merged.select("source", "row_no", "ticket_no", "rm_id", "arrival_utc", "net_weight", "n_bookings", "status")
+
+
 def enriched_receivals(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Write one wide table of receivals with their order and, where available, material and transport facts."""
     dataset = open_dataset(spark, data)

@@ -123,4 +123,65 @@ uploaded_records AS (
         FROM uploaded_fields JOIN uploaded_files USING (submission_name, file_name)
         WHERE NOT is_header AND csv_line <> '' GROUP BY submission_name, file_name, row_no
     )
+),
+-- The records of the gates' files, each read by its own header.
+gate_records AS (
+    WITH fields AS (
+        SELECT row_no, file_name, unnest(raw) AS field, generate_subscripts(raw, 1) AS place
+        FROM (SELECT *, regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS raw FROM receival_lines)
+    ),
+    texts AS (SELECT *, if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field) AS text FROM fields),
+    headers AS (SELECT file_name, min(row_no) AS row_no FROM receival_lines GROUP BY file_name),
+    places AS (
+        SELECT file_name, text AS name, min(place) AS place FROM texts JOIN headers USING (file_name, row_no) GROUP BY ALL
+    ),
+    named AS (
+        SELECT row_no, max(text) FILTER (name = 'rm_id') AS id_text, max(text) FILTER (name = 'date_arrival') AS time_text,
+               max(text) FILTER (name = 'net_weight') AS weight_text, max(text) FILTER (name = 'ticket_no') AS ticket_text
+        FROM texts JOIN places USING (file_name, place) WHERE text NOT IN (FROM missing_tokens) GROUP BY row_no
+    ),
+    records AS (
+        SELECT *, regexp_extract(time_text,
+                       '^(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
+                           || '(?: ?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d)))?)?$',
+                       ['day', 'clock', 'sign', 'hh', 'mm']) AS t,
+               CASE WHEN regexp_full_match(id_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *')
+                   THEN try_cast(id_text AS DECIMAL(38, 18)) END AS id_number,
+               CASE WHEN regexp_full_match(ticket_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *')
+                   THEN try_cast(ticket_text AS DECIMAL(38, 18)) END AS ticket_number
+        FROM receival_lines LEFT JOIN named USING (row_no)
+        WHERE csv_line <> '' AND row_no NOT IN (SELECT row_no FROM headers)
+    )
+    SELECT row_no, file_name, CASE WHEN id_number % 1 = 0 THEN try_cast(id_number AS BIGINT) END AS rm_id,
+           CASE WHEN t.day >= '0001' THEN try_cast(trim(t.day || ' ' || t.clock) AS TIMESTAMP) END
+               - to_minutes(coalesce(try_cast(t.sign || t.hh AS INT) * 60 + try_cast(t.sign || t.mm AS INT), 0))
+                   AS arrival_utc,
+           CASE WHEN regexp_full_match(weight_text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)) *')
+               THEN try_cast(weight_text AS DOUBLE) END AS net_weight,
+           CASE WHEN id_text IS NOT NULL AND rm_id IS NULL THEN 'bad_rm_id'
+                WHEN time_text IS NOT NULL AND arrival_utc IS NULL THEN 'bad_date_arrival'
+                WHEN weight_text IS NOT NULL AND net_weight IS NULL THEN 'bad_net_weight'
+                ELSE 'ok' END AS status,
+           CASE WHEN ticket_number % 1 = 0 THEN try_cast(ticket_number AS BIGINT) END AS ticket_no
+    FROM records
+),
+feature_rows AS (
+    WITH history AS (
+        SELECT origin, rm_id,
+               sum(if(origin - arrival_day BETWEEN 1 AND 30, kg, 0)) AS weight_30d,
+               sum(if(origin - arrival_day BETWEEN 1 AND 90, kg, 0)) AS weight_90d,
+               sum(if(origin - arrival_day BETWEEN 1 AND 365, kg, 0)) AS weight_365d,
+               (min(origin - arrival_day) FILTER (arrival_day < origin))::INT AS days_idle,
+               sum(if(arrival_day >= origin, kg, 0)) AS upcoming
+        FROM month_starts JOIN deliveries ON arrival_day < origin + 150
+        GROUP BY origin, rm_id HAVING days_idle IS NOT NULL
+    ),
+    ordered AS (
+        SELECT origin, rm_id, sum(quantity) AS quantity FROM lines_at_month_starts
+        WHERE isfinite(quantity) AND quantity > 0 AND status = 'open' AND delivery_date - origin BETWEEN 0 AND 149
+        GROUP BY origin, rm_id
+    )
+    SELECT origin, rm_id, weight_30d, weight_90d, weight_365d, days_idle, coalesce(quantity, 0) AS ordered_weight,
+           CASE WHEN origin + 149 <= DATE '2014-12-31' THEN upcoming END AS target_weight
+    FROM history LEFT JOIN ordered USING (origin, rm_id)
 )

@@ -1,18 +1 @@
-WITH history AS (
-    SELECT origin, rm_id,
-           sum(if(origin - arrival_day BETWEEN 1 AND 30, kg, 0)) AS weight_30d,
-           sum(if(origin - arrival_day BETWEEN 1 AND 90, kg, 0)) AS weight_90d,
-           sum(if(origin - arrival_day BETWEEN 1 AND 365, kg, 0)) AS weight_365d,
-           (min(origin - arrival_day) FILTER (arrival_day < origin))::INT AS days_idle,
-           sum(if(arrival_day >= origin, kg, 0)) AS upcoming
-    FROM month_starts JOIN deliveries ON arrival_day < origin + 150
-    GROUP BY origin, rm_id HAVING days_idle IS NOT NULL
-),
-ordered AS (
-    SELECT origin, rm_id, sum(quantity) AS quantity FROM lines_at_month_starts
-    WHERE isfinite(quantity) AND quantity > 0 AND status = 'open' AND delivery_date - origin BETWEEN 0 AND 149
-    GROUP BY origin, rm_id
-)
-SELECT origin, rm_id, weight_30d, weight_90d, weight_365d, days_idle, coalesce(quantity, 0) AS ordered_weight,
-       CASE WHEN origin + 149 <= DATE '2014-12-31' THEN upcoming END AS target_weight
-FROM history LEFT JOIN ordered USING (origin, rm_id)
+SELECT * FROM feature_rows

@@ -8,7 +8,7 @@ import pytest
 from haulcast.cli import all_jobs
 from haulcast.deliveries.enrichment import enrich
 from haulcast.forecasting import backtests, baselines
-from haulcast.plans import deliveries
+from haulcast.plans import deliveries, forecasts
 from haulcast.session import session_settings
 from haulcast.sources.dataset import read_tables
 from tests.support import executed_plan
@@ -59,3 +59,8 @@ def test_enrichment_splits_a_hot_material_ticket_and_order_line(spark, cluster_s
 
     wide = enrich(every_table("if(id % 2 = 0, 0, id)"), every_table("id"), every_table("id"), every_table("id"))
     assert executed_plan(wide.selectExpr("max(hash(*))")).count("skew=true") == 3
+
+
+def test_a_written_submission_is_read_back_by_one_scan(spark, sample):
+    plan = executed_plan(forecasts.export_zero_submission(spark, sample))
+    assert plan.startswith("FileScan csv") and len(plan.splitlines()) == 1
