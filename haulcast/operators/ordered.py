@@ -89,10 +89,10 @@ def accumulate(
 
 
 def accumulate_in_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, Measure], n_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure], n_rows: int
 ) -> DataFrame:
     """:func:`accumulate` for about ``n_rows`` stored ``rows``, spread evenly over all tasks however small they are."""
-    chunk_keys = [*keys, "_chunk"]
+    chunk_keys, order = [*keys, "_chunk"], [as_column(column) for column in order]
     chunked = _with_chunk(rows, keys, order, n_rows)
     per_chunk = (
         chunked.where("_is_cut")
