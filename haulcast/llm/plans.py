@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.llm.collocations import score_collocations, top_collocations
 from haulcast.llm.documents import whole_text
 from haulcast.llm.exact_dedup import exact_duplicates
 from haulcast.llm.language_id import fit_dictionaries, identify_languages
+from haulcast.llm.main_text import extract_main_text
+from haulcast.llm.merkle import LEAF_FIELDS, build_manifest, fold_proof, inclusion_proofs, leaf_digest
 from haulcast.llm.mixing import cycled_weights, plan_mix
+from haulcast.llm.phrase_counts import count_phrases
 from haulcast.llm.pii import KINDS, find_personal_data
 from haulcast.llm.quality import judge_documents
 from haulcast.llm.sentence_pieces import PieceModel
@@ -112,3 +116,26 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
         F.col("language.margin").alias("score"),
         "language.rejected",
     )
+
+
+def manifest_audit(docs: DataFrame, fanout: int = 3) -> DataFrame:
+    """Build the manifest of ``docs``, and check each one's ``received_text`` against it by its proof."""
+    received = leaf_digest([name.replace("text", "received_text") for name in LEAF_FIELDS])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return (
+        inclusion_proofs(build_manifest(docs, fanout, received=received))
+        .withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": fold_proof("received", "proof")})
+        .selectExpr("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "folded_root = root AS verified")
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two to five words and at least 100 occurrences that hold together best."""
+    counts = count_phrases(read_table(spark, folder, "documents"), max_words=5, min_count=100)
+    return top_collocations(score_collocations(counts, absorb_percent=100), k=2000)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its article as plain text."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
