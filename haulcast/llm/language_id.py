@@ -1,8 +1,7 @@
 """Identify languages by compression: a text shrinks most with a dictionary of raw text in its own language.
 
-A fast compression settles most texts. A short text, though, has few matches long enough to pay for themselves,
-and comes out uncompressed with every dictionary. Short and doubtful texts are therefore compressed thoroughly
-and in UTF-16, where even two letters make a match.
+All texts, long or short, go through the same contest. They are compressed in UTF-16, where a match of a few letters
+already pays for itself. In UTF-8 a short text would come out uncompressed with every dictionary.
 """
 
 from __future__ import annotations
@@ -24,11 +23,17 @@ from haulcast.llm.documents import whole_text
 
 UNDETERMINED = "und"
 
-_FAST, _THOROUGH = (5, "utf-8"), (16, "utf-16-le")
-# The fast compression is trusted from this many bytes and this margin on.
-_TRUSTED_BYTES, _TRUSTED_MARGIN = 128, 0.05
+# The quickest search, for matches of four letters or more, and no frame fields that would dilute a short text's margin.
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "min_match": 7,
+    "hash_log": 17,
+    "window_log": 20,
+    "format": zstandard.FORMAT_ZSTD1_MAGICLESS,
+    "write_content_size": False,
+}
 # A long text would serve as its own dictionary, so it is compressed in chunks whose sizes are added up.
-_CHUNK_BYTES = 4096
+_CHUNK_BYTES = 8192
 _ASCII_LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 _SPACES = re.compile(b"  +")
 _VERDICT = pa.struct({"lang": pa.string(), "margin": pa.float64(), "rejected": pa.bool_()})
@@ -48,7 +53,7 @@ def fit_dictionaries(
     start = F.pmod(F.shiftright(draw, 16), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
     candidate = F.struct(draw.alias("draw"), text.substr(start.cast("int"), F.lit(excerpt_chars)).alias("excerpt"))
     samples = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(F.col("lang").isNotNull() & has_letter())
         .select("lang", F.pmod(draw, sample_documents).alias("slot"), candidate.alias("candidate"))
         .groupBy("lang", "slot")
         .agg(F.min("candidate").alias("sampled"))
@@ -70,20 +75,22 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     if there is no dictionary, are rejected as ``und`` with margin 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    fast, thorough = _Contest(shared, *_FAST), _Contest(shared, *_THOROUGH)
+    contest = _Contest(shared)
 
     def classify(text: str) -> tuple[str, float, bool]:
         if not shared.value or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
-        letters = _letters(text)
-        lang, margin = fast.winner(letters)
-        if len(letters) < _TRUSTED_BYTES or margin < _TRUSTED_MARGIN:
-            lang, margin = thorough.winner(letters)
+        lang, margin = contest.winner(_letters(text))
         return lang, margin, margin < min_margin
 
     return docs.withColumn("language", per_value(classify, _VERDICT)(F.make_valid_utf8(whole_text())))
 
 
+def has_letter() -> Column:
+    """Whether the ``text`` has a letter of any script; null for null."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _letters(text: str) -> bytes:
     """The text in lower case, with one space for each run of ASCII digits, punctuation and white space."""
     return _SPACES.sub(b" ", f" {text} ".lower().encode().translate(_ASCII_LETTERS_ONLY))
@@ -91,34 +98,35 @@ def _letters(text: str) -> bytes:
 
 @dataclass
 class _Contest:
-    """Compresses texts with every dictionary at one level and in one encoding. A task builds its compressors once."""
+    """Compresses texts with every dictionary. A task builds its compressors once."""
 
     dictionaries: Broadcast[dict[str, bytes]]
-    level: int
-    encoding: str
 
     def winner(self, letters: bytes) -> tuple[str, float]:
         """The language that needs the fewest bytes, and the share that it saves over the runner-up."""
-        data = self._encoded(letters)
+        data = _widened(letters)
         (best, lang), *others = sorted((_compressed_size(each, data), lang) for lang, each in self._entrants.items())
         runner_up = others[0][0] if others else _compressed_size(self._unaided, data)
         return lang, max(0.0, 1 - best / runner_up)
 
     @cached_property
     def _entrants(self) -> dict[str, zstandard.ZstdCompressor]:
-        return {lang: self._compressor(content) for lang, content in self.dictionaries.value.items()}
+        return {lang: _compressor(content) for lang, content in self.dictionaries.value.items()}
 
     @cached_property
     def _unaided(self) -> zstandard.ZstdCompressor:
-        return self._compressor(b" ")
+        return _compressor(b" ")
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, **_COMPRESSION)
+    dictionary = zstandard.ZstdCompressionDict(_widened(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)
 
-    def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
-        dictionary = zstandard.ZstdCompressionDict(self._encoded(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=self.level)
-        return zstandard.ZstdCompressor(level=self.level, dict_data=dictionary, write_content_size=False)
 
-    def _encoded(self, letters: bytes) -> bytes:
-        return letters.decode().encode(self.encoding)
+def _widened(letters: bytes) -> bytes:
+    return letters.decode().encode("utf-16-le")
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from haulcast.llm.plans import read_table
@@ -44,5 +45,12 @@ def test_odd_rows_pass_through_with_all_their_columns(spark, odd_corpus):
     assert encoded.count() == tables[-1].count()
 
 
+def test_a_corpus_without_labels_keeps_its_texts_with_a_warning(spark, planted, caplog):
+    docs = read_table(spark, planted, "documents").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, planted)
+    assert rows_of(kept) == [row for row in rows_of(docs) if any(map(str.isalpha, row[1]))]
+    assert kept.count() > 0.97 * docs.count() and "No document has a language label" in caplog.text
+
+
 def test_no_rows(spark, no_docs, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_table(tmp_path, "documents", no_docs))) == []

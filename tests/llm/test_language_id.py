@@ -1,10 +1,12 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.llm import plans
+from haulcast.llm import language_id, plans
 from haulcast.llm.language_id import fit_dictionaries, identify_languages
 from tests.llm.support import ODD_ROWS, documents, prose, write_table
 from tests.support import rows_of
@@ -35,6 +37,27 @@ def test_held_out_documents_are_identified(spark, larger_sample):
     assert sum(rejected for _, rejected in held_out) < 0.02 * len(held_out)
 
 
+def test_short_and_long_texts_all_get_the_verdict_of_one_plain_contest(spark, sample):
+    docs = plans.read_table(spark, sample, "documents")
+    texts = [text[:length] for (text,) in rows_of(docs, "text")[::4] for length in (30, 127, 128, None)]
+    texts += [row[1] for row in ODD_ROWS[3:]]
+    parameters, compressors = zstandard.ZstdCompressionParameters.from_level(1, **language_id._COMPRESSION), {}
+    for lang, content in (learned := fit_dictionaries(docs)).items():
+        raw = zstandard.ZstdCompressionDict(content.decode().encode("utf-16-le"), zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=parameters)
+        compressors[lang] = zstandard.ZstdCompressor(compression_params=parameters, dict_data=raw)
+
+    def verdict(text):
+        data = re.sub("[^a-z\x80-\U0010ffff]+", " ", f" {text.lower()} ").encode("utf-16-le")
+        chunks = [data[i : i + 8192] for i in range(0, len(data), 8192)]
+        sizes = sorted((sum(len(each.compress(chunk)) for chunk in chunks), lang) for lang, each in compressors.items())
+        return (sizes[0][1], 1 - sizes[0][0] / sizes[1][0]) if any(map(str.isalpha, text)) else ("und", 0)
+
+    identified = identify_languages(documents(spark, enumerate(texts)), learned)
+    found = rows_of(identified.select("doc_id", "language.lang", "language.margin"))
+    assert found == [(i, *verdict(text)) for i, text in enumerate(texts)]
+
+
 def test_labels_of_held_out_documents_change_nothing(spark, sample, tmp_path):
     forged = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, "xx").otherwise(F.col("lang"))
     folder = write_table(tmp_path, "documents", plans.read_table(spark, sample, "documents").withColumn("lang", forged))
