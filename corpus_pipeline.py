@@ -7,21 +7,32 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.documents import staged
 from haulcast.llm.exact_dedup import drop_exact_duplicates
-from haulcast.llm.language_id import fit_dictionaries, identify_languages
+from haulcast.llm.language_id import fit_dictionaries, has_letter, identify_languages
 from haulcast.llm.mixing import cycled_weights, mix_documents, plan_mix
 from haulcast.llm.plans import MAX_BIT_DISTANCE, MAX_EPOCHS, SHINGLE_WORDS, SOURCE_WEIGHTS, read_table
 from haulcast.llm.sentence_pieces import PieceModel
 from haulcast.llm.simhash import drop_near_duplicates
 
+_log = logging.getLogger(__name__)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without a letter or a clear language."""
-    identified = identify_languages(docs.select("text", F.struct("*").alias("document")), fit_dictionaries(docs))
+    """Learn the languages from the labelled documents, and drop those without a letter or a clear language.
+
+    If no text has a ``lang``, there is nothing to judge by. All texts with a letter then pass, with a warning.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        _log.warning("No document has a language label, so none is dropped for its language")
+        return docs.where(has_letter())
+    identified = identify_languages(docs.select("text", F.struct("*").alias("document")), dictionaries)
     return identified.where("NOT language.rejected").select("document.*")
 
 
