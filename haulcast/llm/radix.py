@@ -48,9 +48,13 @@ def leading_digits(pieces: Sequence[bytes], window: int, gram: int, seed: int) -
     return piece, places - starts[piece], ends - places, digit[heads], anchors
 
 
-def equal_windows(pieces: Sequence[bytes], buckets: Sequence[int], window: int) -> tuple[list[Stretch], list[Stretch]]:
+def equal_windows(
+    pieces: Sequence[bytes], buckets: Sequence[int], copies: Sequence[int], window: int
+) -> tuple[list[Stretch], list[Stretch]]:
     """Radix-sort the suffixes of ``pieces`` through ``window`` bytes, within their buckets, which come in order.
 
+    A piece stands for so many ``copies``, and each of its suffixes weighs that much in its group.
+
     Returns the stretches made of repeated windows, and stretches that hold each distinct window once.
     """
     data = b"".join(pieces)
@@ -60,18 +64,21 @@ def equal_windows(pieces: Sequence[bytes], buckets: Sequence[int], window: int)
     group = np.repeat(np.unique(buckets, return_inverse=True)[1], counts)
     distinct, repeated = np.zeros(len(data), bool), np.zeros(len(data), bool)
     distinct[suffix] = True
+    weight = np.repeat(copies, counts + window - 1)
 
     for depth in range(0, window, _DIGIT_BYTES):
         beyond_window = 8 * max(0, depth + _DIGIT_BYTES - window)
-        suffix, group = _split_groups(suffix, group, digits[suffix + depth] >> beyond_window)
+        suffix, group = _split_groups(suffix, group, digits[suffix + depth] >> beyond_window, weight)
 
     repeated[suffix] = True
     distinct[suffix[1:][group[1:] == group[:-1]]] = False
     return _as_stretches(repeated, starts, window), _as_stretches(distinct, starts, window)
 
 
-def _split_groups(suffix: np.ndarray, group: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One radix pass: order each group by ``digit``, split it where that differs, and drop groups of one."""
+def _split_groups(
+    suffix: np.ndarray, group: np.ndarray, digit: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One radix pass: order each group by ``digit``, split it where that differs, and drop groups that weigh one."""
     if not len(suffix):
         return suffix, group
     same_group = group[1:] == group[:-1]
@@ -82,7 +89,7 @@ def _split_groups(suffix: np.ndarray, group: np.ndarray, digit: np.ndarray) -> t
     suffix[unsorted], digit[unsorted] = suffix[order], digit[order]
 
     opens = np.r_[True, ~same_group | (digit[1:] != digit[:-1]), True]
-    shared = ~(opens[:-1] & opens[1:])
+    shared = ~(opens[:-1] & opens[1:]) | (weight[suffix] > 1)
     return suffix[shared], np.cumsum(opens[:-1][shared])
 
 

@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulcast.llm.batches import lengths, per_value, portions
+from haulcast.llm.bitmap import DigestBitmap
 from haulcast.llm.documents import row_key, staged, whole_text
 from haulcast.llm.radix import equal_windows, leading_digits
 from haulcast.operators.joins import lookup
 
 _SUFFIXES_PER_PIECE = 1 << 15
+# However short its runs are, a bucket is salted beyond this many.
+_MAX_BUCKET_RUNS = 256
 
 _ORIGIN = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 _PIECE = {"origin": _ORIGIN, "offset": pa.int32()}
@@ -70,11 +73,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket_suffixes: i
     stretches = _repeated_stretches(texts, min_bytes, max_bucket_suffixes)
     per_text = stretches.groupBy("origin").agg(F.collect_set(F.array("offset", "length")).alias("stretches"))
     cut = per_value(_cut_out, _CUT)(F.struct("data", "stretches"))
-    return (
-        lookup(texts, per_text, ["origin"])
-        .select("origin.doc_id", F.length("data").cast("long").alias("n_bytes"), cut.alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
-    )
+    touched, texts = DigestBitmap(_digested(stretches)), _digested(texts)
+    described = F.col("origin.doc_id"), F.length("data").cast("long").alias("n_bytes")
+    shortened = lookup(touched.hits(texts), per_text, ["origin"]).select(*described, cut.alias("cut"))
+    return shortened.select("doc_id", "n_bytes", "cut.*").union(touched.misses(texts).select(*described, F.array(), "data"))
+
+
+def _digested(rows: DataFrame) -> DataFrame:
+    """For holding texts against a bitmap, so that those that a join does not concern are not shuffled."""
+    return rows.withColumn("digest", F.xxhash64("origin"))
 
 
 def _repeated_stretches(texts: DataFrame, window: int, limit: int) -> DataFrame:
@@ -102,9 +109,10 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
 def _sorting_pass(pieces: DataFrame, window: int, gram: int, seed: int, limit: int) -> DataFrame:
     """Bucket the suffixes by their leading digit, drop those that stand alone, and sort the others by their bytes."""
     runs = staged(pieces.mapInArrow(partial(_cut_runs, window, gram, seed), from_arrow_schema(_RUNS)))
+    salts = F.ceil(F.greatest(F.sum("suffixes") / limit, F.count("*") / _MAX_BUCKET_RUNS))
     buckets = (
         runs.groupBy("digit")
-        .agg(F.sum("anchors").alias("anchors"), F.ceil(F.sum("suffixes") / limit).alias("salts"))
+        .agg(F.sum("anchors").alias("anchors"), salts.alias("salts"))
         .where("anchors > 1")
         .drop("anchors")
     )
@@ -113,7 +121,8 @@ def _sorting_pass(pieces: DataFrame, window: int, gram: int, seed: int, limit: i
         .groupBy(*_PIECE)
         .agg(F.collect_set(F.struct("first", "suffixes", "digit", "salts")).alias("runs"))
     )
-    with_bytes = pieces.join(unfinished, list(_PIECE)).selectExpr(
+    candidates = DigestBitmap(_digested(unfinished)).hits(_digested(pieces))
+    with_bytes = candidates.join(unfinished, list(_PIECE)).selectExpr(
         "origin.*",
         f"""inline(transform(runs, run -> struct(
             offset + run.first AS offset, run.digit AS digit, run.salts AS salts,
@@ -156,15 +165,15 @@ def _sort_buckets(window: int, limit: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _stretches(runs: list[_Run], window: int) -> pa.RecordBatch:
-    """The repeated stretches of these runs, and the distinct windows of the salted ones."""
+    """The repeated stretches of these runs, and the distinct windows of the salted ones. Copies are sorted as one."""
     copies: dict[bytes, list[_Run]] = {}
     for run in runs:
         copies.setdefault(run.data, []).append(run)
     groups = list(copies.values())
-    repeated, distinct = equal_windows(list(copies), [group[0].digit for group in groups], window)
+    buckets = [group[0].digit for group in groups]
+    repeated, distinct = equal_windows(list(copies), buckets, list(map(len, groups)), window)
 
-    found = [(run, 0, len(run.data), None) for group in groups if len(group) > 1 for run in group]
-    found += [(groups[i][0], start, end, None) for i, start, end in repeated if len(groups[i]) == 1]
+    found = [(run, start, end, None) for i, start, end in repeated for run in groups[i]]
     found += [(run, start, end, run.data[start:end]) for i, start, end in distinct if (run := groups[i][0]).salted]
     rows = [((run.doc_id, run.text_hash), run.offset + start, end - start, data) for run, start, end, data in found]
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_STRETCHES)))

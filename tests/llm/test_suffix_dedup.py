@@ -50,6 +50,11 @@ def test_odd_rows(odd_docs):
     assert_same_rows(rows_of(remove_repeats(odd_docs)), brute_force(ODD_ROWS, 200))
 
 
+def test_every_removal_comes_from_an_equal_group_of_the_sort(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "equal_windows", lambda *_: ([], []))
+    assert rows_of(remove_repeats(documents(spark, [(1, prose(1, 80)), (2, prose(1, 80))])), "removed") == [([],)] * 2
+
+
 def test_no_rows(no_docs):
     assert rows_of(remove_repeats(no_docs)) == []
 
@@ -88,15 +93,16 @@ def test_equal_windows_share_a_digit_that_has_several_anchors(pieces, window, gr
 
 
 @settings(deadline=None)
-@given(PIECES, st.integers(1, 12))
-def test_the_radix_sort_finds_repeated_and_distinct_windows(pieces, window):
+@given(PIECES, st.integers(1, 12), st.lists(st.integers(1, 2), min_size=5, max_size=5))
+def test_the_radix_sort_finds_repeated_and_distinct_windows(pieces, window, copies):
     def windows(stretches):
         texts = [pieces[i][start:end] for i, start, end in stretches]
         return Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
 
-    counts = windows((i, 0, len(piece)) for i, piece in enumerate(pieces))
-    repeated, distinct = equal_windows(pieces, [0] * len(pieces), window)
-    assert windows(repeated) == {text: count for text, count in counts.items() if count > 1}
+    counts = windows((i, 0, len(piece)) for i, piece in enumerate(pieces) for _ in range(copies[i]))
+    repeated, distinct = equal_windows(pieces, [0] * len(pieces), copies[: len(pieces)], window)
+    in_all_copies = [stretch for stretch in repeated for _ in range(copies[stretch[0]])]
+    assert windows(in_all_copies) == {text: count for text, count in counts.items() if count > 1}
     assert windows(distinct) == dict.fromkeys(counts, 1)
 
 
