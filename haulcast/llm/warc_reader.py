@@ -10,14 +10,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
-import os
 import re
 from collections.abc import Iterator
 from contextlib import suppress
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +23,7 @@ from haulcast.llm import warc_format
 from haulcast.llm.documents import staged
 from haulcast.llm.warc_format import Fields, NoRecord
 from haulcast.session import task_count
+from haulcast.sources.files import open_in_task
 
 # Stands in for a null URL, since a response must name one.
 NO_URL = "about:invalid"
@@ -62,6 +60,7 @@ def read_archives(files: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1). A revisit has a null payload, and the length and digest
     of the one that it stands for. ``page_id`` and ``refers_to`` are null in archives from other writers.
 
+    Paths must have their scheme, as those from :func:`list_archives` and from the writer do.
     Empty files and null paths have no records, and a file listed twice is read once. Where the chain of records
     breaks before the end of a file, the job fails and names the place.
     """
@@ -80,13 +79,6 @@ def read_archives(files: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
     return in_tasks(_true_entries(candidates, most_blocks)).mapInArrow(_read_blocks, from_arrow_schema(_RECORDS))
 
 
-def file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a local path or a URI as Spark writes it, and the path within that."""
-    if not re.match(r"\w+:/", location):
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    return fs.FileSystem.from_uri(quote(unquote(re.sub("^s3[an]:", "s3:", location)), safe=":/@?=&"))
-
-
 def _true_entries(candidates: DataFrame, most_blocks: int) -> DataFrame:
     """Where the chain from the start of each file enters each block.
 
@@ -176,8 +168,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, io.Buffere
     """For each byte range: its path, its file opened at the start, both ends, and whether it is compressed."""
     for batch in batches:
         for path, start, end in zip(*(column.to_pylist() for column in batch.columns)):
-            store, inner_path = file_system(path)
-            with store.open_input_file(inner_path) as file:
+            with open_in_task(path) as file:
                 yield path, io.BufferedReader(_Ranges(file, start), _BUFFER_BYTES), start, end, path.endswith(".gz")
 
 

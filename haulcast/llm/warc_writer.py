@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -13,14 +12,16 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm import warc_format
 from haulcast.llm.batches import lengths, portions
+from haulcast.llm.bitmap import DigestBitmap
 from haulcast.llm.documents import staged
-from haulcast.llm.warc_reader import NO_URL, file_system
+from haulcast.llm.warc_reader import NO_URL
 from haulcast.operators.joins import lookup
+from haulcast.sources.files import arrow_location, qualified
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -38,38 +39,55 @@ def write_archives(
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``). Returns the files, for the reader.
 
     The payload is the HTML in UTF-8, empty for null. Of equal payloads with at least ``min_revisit_bytes``, the
-    page with the smallest id is a response and the others revisit it. Rows that tie for that id are all
-    responses, and a null id loses to any other. White space and control characters in a URL are percent-encoded.
+    page with the smallest id is the response and all other rows revisit it, even its own repeats. A null id loses to
+    any other, and a tie goes to the smallest URL. Every record has an id of its own. White space and control characters
+    in a URL are percent-encoded. Further columns are ignored, and an empty table gives no file.
 
-    ``folder`` is a path or URI that PyArrow can open on every executor. Files get their names only when they are
-    complete, a repeated task replaces its own, and what was in the folder before stays untouched.
+    Revisits are decided and written from digests alone. Of a payload with copies, each task shuffles one at most, and
+    unique pages go straight from the scan to their file.
+
+    ``folder`` is resolved as Spark resolves it, and PyArrow must be able to open it on every executor. Files get their
+    names only when they are complete, a repeated task replaces its own, and what was there before stays untouched.
     """
+    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    folder = qualified(pages.sparkSession, folder)
+    write = partial(_write_files, folder, uuid.uuid4().hex, date, compress, max_file_bytes)
+    return staged(plan_records(pages, min_revisit_bytes).mapInArrow(write, "path string, length long"))
+
+
+def plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """What each page's record holds. ``payload`` is null for a revisit, and ``content`` if it is too small for any."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
-    originals = staged(
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+    content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.explode(F.array(content)).alias("content"))
+    described = ("page_id", "url", "content", "length(payload) AS length", "unhex(sha1(payload)) AS sha1")
+    listed = staged(rows.where("content IS NOT NULL").selectExpr(*described, "monotonically_increasing_id() AS serial"))
+
+    def first_page(last_field: str) -> Column:
+        return F.expr(f"min(struct(page_id IS NULL AS has_no_id, page_id, url, {last_field})) AS first")
+
+    originals = staged(listed.groupBy("content").agg(first_page("serial"), F.count("*").alias("n")).where("n > 1"))
+    revisits = lookup(listed, originals, ["content"], "inner").where("serial <> first.serial")
+
+    digest = F.expr("nvl2(content, xxhash64(content), NULL)")
+    copied, rows = DigestBitmap(originals.withColumn("digest", digest)), rows.withColumn("digest", digest)
+    firsts = copied.hits(rows).groupBy("content").agg(first_page("payload")).select("content", "first.*")
+    responses = copied.misses(rows).drop("digest").unionByName(firsts.drop("has_no_id"))
+    return responses.selectExpr(*described, "payload", "bigint(NULL) AS refers_to").union(
+        revisits.select(*listed.columns[:-1], F.lit(None), "first.page_id")
     )
-    refers_to = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
-    planned = lookup(rows, originals, ["content"]).select("page_id", "url", "payload", refers_to.alias("refers_to"))
-
-    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_files, folder.rstrip("/"), uuid.uuid4().hex[:12], date, compress, max_file_bytes)
-    return staged(planned.mapInArrow(write, "path string, length long"))
 
 
 def _write_files(
     folder: str, job: str, date: str, compress: bool, max_file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     records = (
-        _page_record(**page, date=date, compress=compress)
+        _page_record(**page, job=job, date=date, compress=compress)
         for batch in batches
         for rows in portions(lengths(batch["payload"]), _BUFFER_BYTES)
         for page in batch[rows].to_pylist()
     )
-    store, root = file_system(folder)
+    store, root = arrow_location(folder)
     record, number = next(records, None), 0
     while record:
         name = f"pages-{job}-{TaskContext.get().partitionId():05d}-{number:03d}.warc" + ".gz" * compress
@@ -85,32 +103,39 @@ def _write_files(
 
 
 def _page_record(
-    page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, compress: bool
+    page_id: int | None,
+    url: str | None,
+    content: bytes | None,
+    length: int,
+    sha1: bytes,
+    payload: bytes | None,
+    refers_to: int | None,
+    job: str,
+    date: str,
+    compress: bool,
 ) -> bytes:
     """A response, or a revisit that keeps the HTTP header and leaves out the payload."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = base64.b32encode(sha1).decode()
+    # A job has one response per content, so a revisit can work out the id of its response.
+    response_id = uuid.uuid5(uuid.UUID(job), content.hex()) if content else uuid.uuid4()
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": _record_id(page_id, digest),
+        "WARC-Record-ID": f"<{response_id.urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": NO_URL if url is None else _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), url),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": length}
     http = warc_format.header("HTTP/1.1 200 OK", http_fields)
-    if refers_to is None:
+    if payload is not None:
         return warc_format.record(fields, http + payload, compress)
     fields |= {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(refers_to, digest),
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Refers-To": f"<{response_id.urn}>",
         "Refers-To-Page-ID": refers_to,
     }
     return warc_format.record(fields, http, compress)
-
-
-def _record_id(page_id: int | None, digest: str) -> str:
-    """A revisit can work out its response's id, as that follows from the page and the payload."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"

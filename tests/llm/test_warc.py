@@ -1,6 +1,8 @@
 """The pages and archives here are made up for the tests, and some are corrupted on purpose."""
 
+import base64
 import gzip
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -9,8 +11,8 @@ from pyspark.errors import PythonException
 from haulcast.llm import plans
 from haulcast.llm.sql import statement
 from haulcast.llm.warc_reader import list_archives, read_archives
-from haulcast.llm.warc_writer import write_archives
-from haulcast.session import small_table
+from haulcast.llm.warc_writer import plan_records, write_archives
+from haulcast.session import session_settings, small_table
 from tests.llm.support import prose, run_sql, with_clashing_columns, write_table
 from tests.support import assert_same_rows, assert_same_table, rows_of
 
@@ -53,6 +55,42 @@ def test_the_job_matches_its_sql(spark, request, tables):
     assert_same_table(plans.archive_round_trip(spark, folder), run_sql(folder, statement("archive_round_trip")))
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd_pages"])
+def test_the_files_hold_what_a_serial_writer_would_put_there(spark, request, tmp_path, tables):
+    pages = plans.read_table(spark, request.getfixturevalue(tables), "pages")
+    expected, responses = [], {}
+    for page_id, html in sorted(rows_of(pages, "page_id", "html"), key=lambda row: (row[0] is None, row[0] or 0)):
+        payload = (html or "").encode()
+        digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("revisit", str(responses[payload]), b"") if payload in responses else ("response", "None", payload)
+        expected.append((str(page_id), digest, *kind))
+        responses.setdefault(payload, page_id)
+
+    assert all(path.startswith("file:/") for path, _ in rows_of(write_archives(pages, str(tmp_path))))
+    data, found, ids = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir()), [], set()
+    while data:
+        head, data = data.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        block, data = data[: int(fields["Content-Length"])], data[int(fields["Content-Length"]) + 4 :]
+        names = ("Page-ID", "WARC-Payload-Digest", "WARC-Type", "Refers-To-Page-ID")
+        found.append((*(str(fields.get(name)) for name in names), block.split(b"\r\n\r\n", 1)[1]))
+        ids.add(fields["WARC-Record-ID"])
+    assert sorted(found) == sorted(expected) and len(ids) == len(found)
+
+
+def test_neither_unique_pages_nor_copies_are_shuffled_whole(spark, cluster_sized_joins):
+    rows = [(i, None, prose(i if i % 2 else 0, 2000)) for i in range(200)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        planned = plan_records(small_table(spark, rows, PAGES).coalesce(2), 0)
+        assert sum(row.payload is not None for row in planned.collect()) == 101
+    pending, shuffled = [planned._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        shuffled += node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    assert 0 < shuffled < 0.05 * sum(len(html) for *_, html in rows)
+
+
 def test_payloads_and_urls_return_from_plain_archives_of_limited_size(spark, tmp_path):
     pages, folder = small_table(spark, ODD_PAGES, PAGES).coalesce(1), str(tmp_path / "new folder")
     files = write_archives(pages, folder, min_revisit_bytes=5, compress=False, max_file_bytes=1000)
