@@ -7,7 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.errors import InputError
+
 _SIDES = ("chosen", "rejected")
+# What a turn takes in a row apart from its role and text.
+_TURN_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -74,17 +78,25 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     return forked.withColumns(results).drop(*_SIDES)
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation, with its ``turns`` in order.
 
-    A conversation is one training example, so it has to fit in a row. Repeated rows count once and are removed
-    before they meet. Rows that tie on ``turn`` are ordered by role and text, and null sorts first. A row without
-    ``conv_id`` is a conversation by itself, since nothing ties it to the others.
+    Repeated rows count once, and each task drops them before the only shuffle of the text. Rows that tie on ``turn``
+    are ordered by role and text, and null sorts first. A row without ``conv_id`` is a conversation by itself, since
+    nothing ties it to the others. Further columns are ignored, and no rows give no conversations.
+
+    A conversation is one training example, so it has to fit in a row. Sizes are added up first, and one that exceeds
+    ``max_bytes`` raises :class:`InputError` before any text is gathered.
     """
-    distinct = rows.select("conv_id", F.struct("turn", "role", "text").alias("said")).distinct()
+    said = rows.select("conv_id", F.struct("turn", "role", "text").alias("said"))
+    size = F.expr(f"{_TURN_BYTES} + nvl(octet_length(said.role), 0) + nvl(octet_length(said.text), 0) AS size")
+    sizes = said.where("conv_id IS NOT NULL").select("conv_id", F.xxhash64("said"), size).distinct()
+    oversized = sizes.groupBy("conv_id").agg(F.sum("size").alias("size")).where(F.col("size") > max_bytes)
+    if first := oversized.agg(F.min(F.struct("conv_id", "size"))).first()[0]:
+        raise InputError(f"Conversation {first.conv_id} takes {first.size} bytes, more than max_bytes = {max_bytes}.")
     loner = F.when(F.col("conv_id").isNull(), F.col("said"))
-    turns = F.transform(F.sort_array(F.collect_list("said")), lambda said: said.dropFields("turn"))
-    return distinct.groupBy("conv_id", loner.alias("loner")).agg(turns.alias("turns")).drop("loner")
+    turns = F.transform(F.sort_array(F.collect_set("said")), lambda each: each.dropFields("turn"))
+    return said.groupBy("conv_id", loner.alias("loner")).agg(turns.alias("turns")).drop("loner")
 
 
 def _tidy(turns: Column, template: ChatTemplate) -> Column:

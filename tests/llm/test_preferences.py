@@ -1,11 +1,18 @@
 """All chat turns here are made up for the tests."""
 
+import os
+from itertools import groupby
+
+import pytest
 from pyspark.sql import functions as F
 
+from haulcast.errors import InputError
+from haulcast.llm.plans import read_table
 from haulcast.llm.preferences import ChatTemplate, format_preferences, gather_turns
 from haulcast.session import small_table
 from tests.support import executed_plan, rows_of
 
+ROWS = "conv_id bigint, turn bigint, role string, text string"
 TURNS = "array<struct<role: string, text: string>>"
 SHORT = ChatTemplate(start="<s>", end="</s>", trained_role="bot")
 ASK, YES, NO = ("me", "Hi?"), ("bot", "Yes"), ("bot", "😀")
@@ -75,5 +82,37 @@ def test_no_rows(spark):
 def test_turns_are_gathered_in_order(spark):
     rows = [(1, 5, "bot", "b"), (1, 5, "bot", "b"), (1, 5, "bot", "a"), (1, None, None, None)]
     rows += [(None, 0, "me", "x"), (None, 1, "me", "y")]
-    gathered = gather_turns(small_table(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
+    gathered = gather_turns(small_table(spark, rows, ROWS))
     assert rows_of(gathered.select("conv_id", "turns.text")) == [(None, ["x"]), (None, ["y"]), (1, [None, "a", "b"])]
+
+
+def test_gathering_copes_with_no_rows_clashing_columns_and_a_very_long_conversation(spark):
+    assert rows_of(gather_turns(small_table(spark, [], ROWS))) == []
+    rows = spark.range(40_000).selectExpr("7L AS conv_id", "id DIV 2 AS turn", "'me' AS role", "string(id DIV 2) AS text")
+    rows = rows.withColumns({name: F.lit(name) for name in ("said", "size", "loner", "turns")})
+    assert rows_of(gather_turns(rows).select("turns.text")) == [(list(map(str, range(20_000))),)]
+    with pytest.raises(InputError, match="Conversation 7 takes"):
+        gather_turns(rows, max_bytes=100_000)
+
+
+def brute_force(chosen, rejected):
+    def rendered(turns):
+        parts = [(f"<|im_start|>{role}\n", f"{text}<|im_end|>", role == "assistant") for role, text in turns]
+        mask = "".join("0" * len(head) + str(int(is_trained)) * len(body) + "0" for head, body, is_trained in parts)
+        return "".join(f"{head}{body}\n" for head, body, _ in parts), mask
+
+    shared = len(os.path.commonprefix([chosen, rejected]))
+    return shared, rendered(chosen[:shared])[0], *rendered(chosen[shared:]), *rendered(rejected[shared:])
+
+
+def test_sample_and_odd_conversations_match_brute_force(spark, sample):
+    odd = [(-1, None, None, None), (-1, 0, "assistant", ""), (-1, 0, "assistant", ""), (-2, 3, "user", "😀\n")]
+    rows = read_table(spark, sample, "conversations").unionByName(small_table(spark, odd, ROWS))
+    # The made-up rejected side lacks one turn.
+    rejected = "filter(turns, (turn, i) -> i <> pmod(conv_id, 4)) AS rejected"
+    result = format_preferences(gather_turns(rows).selectExpr("conv_id", "turns AS chosen", rejected))
+    expected = []
+    for conv_id, said in groupby(dict.fromkeys(rows_of(rows, "conv_id", "turn", "role", "text")), lambda row: row[0]):
+        turns = [(role or "unknown", text or "") for *_, role, text in said]
+        expected.append((conv_id, *brute_force(turns, [turn for i, turn in enumerate(turns) if i != conv_id % 4])))
+    assert rows_of(result.drop("status")) == expected
