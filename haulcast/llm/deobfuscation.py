@@ -24,6 +24,13 @@ _DIGIT_NAMES = (
 )
 # Common top-level domains that are not also everyday English words.
 _DOMAIN_ENDINGS = frozenset("au biz br ca ch cn co com de edu es eu example fr gov info io jp net nl org ru uk".split())
+# Everyday English words that may well follow "dot" in a sentence.
+_EVERYDAY_WORDS = frozenset(
+    "about above after again an and are as at be because before below between but by can could did do does for from had "
+    "has have he her here his if in into is it its like matrix may me my near next no not notation of off on once or "
+    "our out over pattern plot product she should so than that the their then there they this to under until up us was "
+    "we were when where which while who will with would you your".split()
+)
 
 _PLAIN = {lookalike: plain for plain, lookalikes in _LOOKALIKES.items() for lookalike in lookalikes}
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
@@ -44,9 +51,10 @@ _LABEL = r"(?!(?:at|dot)[ _-])[a-z0-9]++(?:-(?!(?:at|dot)[ _-])[a-z0-9]++)*+"
 _DOT = r"[ _-]{1,2}dot[ _-]{1,2}| \. "
 _SPELLED_DOT = re.compile(_DOT)
 _AT_DOMAIN = re.compile(rf"(?<=[a-z0-9])(@| @ |[ _-]{{1,2}}at[ _-]{{1,2}})({_LABEL})(?:(?:\.|{_DOT})({_LABEL}))+")
-_MAILBOX_BEFORE = re.compile(r"[a-z][._+]?[0-9]+\Z|[a-z0-9][._+][a-z0-9]+\Z")
-_REST_OF_MAILBOX = rf"(?:{_LABEL}[ _]dot[ _]){{0,31}}{_LABEL}@"
-_INNER_DOT = re.compile(rf"dot(?:(?<=[0-9] dot) (?=[0-9])|(?<=[a-z0-9][ _]dot)[ _](?={_REST_OF_MAILBOX}))")
+# A word, read backwards, that ends like "jane42" or "jane.doe".
+_REVERSED_MAILBOX = re.compile(r"[0-9]++[._+]?[a-z]|[a-z0-9]++[._+][a-z0-9]")
+_DOTTED_LABELS = re.compile(rf"dot(?<=[a-z0-9][ _]dot)[ _]{_LABEL}(?:[ _]dot[ _]{_LABEL})*+(@)?")
+_ANY_DOT, _DOT_BETWEEN_DIGITS = re.compile("[ _]dot[ _]"), re.compile("(?<=[0-9]) dot (?=[0-9])")
 
 # Replace the characters from a start to an end, which is excluded, by a text.
 Edit = tuple[int, int, str]
@@ -129,18 +137,28 @@ def _spelled_domains(text: str) -> Iterator[Edit]:
     """``at example dot com``. Since "at" is mostly just a word, the rest must clearly be an address."""
     for found in _AT_DOMAIN.finditer(text):
         dots = [(*dot.span(), ".") for dot in _SPELLED_DOT.finditer(text, found.end(1), found.end())]
-        if found[1] == " at ":
-            evident = dots or _MAILBOX_BEFORE.search(text, max(0, found.start() - 64), found.start())
-            if not evident or found[2] in ("a", "the", "www") or found[3] not in _DOMAIN_ENDINGS:
-                continue
+        if found[1] == " at " and not _is_evident_address(text, found):
+            continue
         if found[1] != "@":
             yield *found.span(1), "@"
         yield from dots
 
 
+def _is_evident_address(text: str, found: re.Match) -> bool:
+    """After the word "dot", any ending will do that is no everyday word. Otherwise it has to be a common one."""
+    if found[2] in ("a", "the", "www"):
+        return False
+    if text[found.start() : found.start(3)].rstrip(" _-").endswith("dot"):
+        return found[3].isalpha() and len(found[3]) > 1 and found[3] not in _EVERYDAY_WORDS
+    word_before = text[text.rfind(" ", 0, found.start()) + 1 : found.start()]
+    return found[3] in _DOMAIN_ENDINGS and bool(_SPELLED_DOT.search(found[0]) or _REVERSED_MAILBOX.match(word_before[::-1]))
+
+
 def _inner_dots(text: str) -> Iterator[Edit]:
     """A spelled dot between digits, or within the name before an at sign."""
-    return ((found.start() - 1, found.end(), ".") for found in _INNER_DOT.finditer(text))
+    for labels in _DOTTED_LABELS.finditer(text):
+        dots = _ANY_DOT if labels[1] else _DOT_BETWEEN_DIGITS
+        yield from ((*dot.span(), ".") for dot in dots.finditer(text, labels.start() - 1, labels.end()))
 
 
 _TRANSDUCERS = (_invisibles, _bracketed_marks, _spelled_digits, _spelled_plus, _spelled_domains, _inner_dots)

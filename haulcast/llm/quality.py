@@ -33,7 +33,7 @@ HOST_RULES = {
 RULES = BASE_RULES | HOST_RULES
 
 # The prior counts as so many documents, at least and at most.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
+PRIOR_STRENGTHS = (2.0, 1000.0)
 
 
 @dataclass(frozen=True)
@@ -44,17 +44,23 @@ class BetaPrior:
     strength: float
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", max_failure_rate: float = 0.5) -> DataFrame:
+def judge_documents(
+    docs: DataFrame,
+    host: Column | str = "source",
+    max_failure_rate: float = 0.5,
+    prior_strengths: tuple[float, float] = PRIOR_STRENGTHS,
+) -> DataFrame:
     """Keep the documents that pass the base rules, unless their host's shrunk failure rate is above the limit.
 
     Null and empty texts have no words and are too short. A document with a null host stands on the base rules
-    alone. Repeated rows each count towards their host, and a rate equal to the limit passes.
+    alone. Repeated rows each count towards their host, and a rate equal to the limit passes. ``prior_strengths``
+    gives the fewest and the most documents that the fitted prior may count as.
 
     Returns a row per input row: the columns of :func:`measure_documents`, ``base_failed``, ``host_rate``,
     ``host_rejected`` and ``kept``.
     """
     measured = staged(measure_documents(docs, host))
-    verdicts = host_verdicts(measured, max_failure_rate).select("host", "host_rate", "host_rejected")
+    verdicts = host_verdicts(measured, max_failure_rate, prior_strengths).select("host", "host_rate", "host_rejected")
     return (
         lookup(measured, verdicts, ["host"])
         .fillna({"host_rejected": False})
@@ -87,7 +93,9 @@ def measure_documents(docs: DataFrame, host: Column | str = "source") -> DataFra
     return parts.select("doc_id", "host", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def host_verdicts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
+def host_verdicts(
+    measured: DataFrame, max_failure_rate: float = 0.5, prior_strengths: tuple[float, float] = PRIOR_STRENGTHS
+) -> DataFrame:
     """Per host: its documents, their failures in all and by rule, the shrunk ``host_rate`` and ``host_rejected``."""
     hosts = staged(
         measured.where("host IS NOT NULL")
@@ -98,12 +106,12 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFra
             *(F.count_if(F.expr(rule)).alias(f"n_{name}") for name, rule in RULES.items()),
         )
     )
-    prior = fit_prior(hosts)
+    prior = fit_prior(hosts, prior_strengths)
     rate = (F.col("n_failed") + prior.mean * prior.strength) / (F.col("n_documents") + prior.strength)
     return hosts.withColumns({"host_rate": rate, "host_rejected": rate > max_failure_rate})
 
 
-def fit_prior(hosts: DataFrame) -> BetaPrior:
+def fit_prior(hosts: DataFrame, strengths: tuple[float, float] = PRIOR_STRENGTHS) -> BetaPrior:
     """Fit a beta distribution to the hosts' rates by moments. Each host counts once, however large it is.
 
     Rates vary by chance and because hosts differ. The less is left after chance, the stronger the prior.
@@ -111,11 +119,12 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     mean, variance, chance = hosts.selectExpr(
         "coalesce(avg(n_failed / n_documents), 0D)", "var_samp(n_failed / n_documents)", "avg(1 / n_documents)"
     ).first()
+    weakest, strongest = strengths
     if not variance or chance == 1:
-        return BetaPrior(mean, _STRONGEST_PRIOR)
+        return BetaPrior(mean, strongest)
     correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
-    strength = 1 / correlation - 1 if correlation > 0 else _STRONGEST_PRIOR
-    return BetaPrior(mean, min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR))
+    strength = 1 / correlation - 1 if correlation > 0 else strongest
+    return BetaPrior(mean, min(max(strength, weakest), strongest))
 
 
 def domain_of(url: Column | str) -> Column:

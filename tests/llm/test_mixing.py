@@ -6,7 +6,7 @@ import pytest
 from haulcast.llm import mixing, plans
 from haulcast.llm.mixing import cycled_weights, mix_documents, plan_mix
 from haulcast.session import small_table
-from tests.llm.support import ODD_ROWS, documents, words_of
+from tests.llm.support import ODD_ROWS, documents, words_of, write_table
 from tests.support import assert_same_rows, rows_of
 
 WEIGHTS = "source string, weight double"
@@ -37,6 +37,39 @@ def test_the_job_shares_out_the_whole_corpus(spark, request, tables):
     assert_on_target(plan)
 
 
+def reshared_targets(rows):
+    """Each source's target by repeated capping and resharing, and the number of times that took."""
+    sizes = Counter()
+    for text, source in rows:
+        sizes[source] += len(words_of(text))
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets, n_reshared = {source: (5, 2, 1)[i % 3] for i, source in enumerate(ordered)}, {}, 0
+    while True:
+        left = sizes.total() - sum(targets.values())
+        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        capped = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        if not capped:
+            return targets | shares, n_reshared
+        weights = {source: weight for source, weight in weights.items() if source not in capped}
+        targets, n_reshared = targets | capped, n_reshared + 1
+
+
+@pytest.fixture(scope="module")
+def cascade(spark, tmp_path_factory):
+    """Sources of such sizes that each resharing takes one more over its cap."""
+    sizes = {"a": 1, "b": 50, "c": 34, "d": 177, "e": 738}
+    rows = [(i, "w " * size, None, source) for i, (source, size) in enumerate(sizes.items())]
+    return write_table(tmp_path_factory.mktemp("cascade"), "documents", documents(spark, rows))
+
+
+@pytest.mark.parametrize(("tables", "fewest_resharings"), [("sample", 0), ("odd_corpus", 1), ("cascade", 4)])
+def test_targets_match_repeated_resharing(spark, request, tables, fewest_resharings):
+    folder = request.getfixturevalue(tables)
+    targets, n_reshared = reshared_targets(rows_of(plans.read_table(spark, folder, "documents"), "text", "source"))
+    assert dict(rows_of(plans.source_mix(spark, folder), "source", "target")) == pytest.approx(targets)
+    assert n_reshared >= fewest_resharings
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     docs = documents(spark, [(1, "", None, source) for source in ["src10", None, "😀", "src2", "～", "Z", "src2"]])
     assert dict(rows_of(cycled_weights(docs, [5, 2, 1]))) == {"Z": 5, "src10": 2, "src2": 1, "～": 5, "😀": 2, None: 1}

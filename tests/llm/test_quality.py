@@ -1,11 +1,14 @@
+import statistics
+from collections import Counter
+
 import pytest
 
 from haulcast.llm import plans
 from haulcast.llm.quality import domain_of, fit_prior, judge_documents, measure_documents
 from haulcast.llm.sql import statement
 from haulcast.session import small_table
-from tests.llm.support import documents, prose, run_sql
-from tests.support import assert_same_table, executed_plan, rows_of
+from tests.llm.support import ODD_ROWS, documents, prose, run_sql, words_of
+from tests.support import assert_same_rows, assert_same_table, executed_plan, rows_of
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd_corpus"])
@@ -14,6 +17,41 @@ def test_the_job_matches_its_sql(spark, request, tables):
     assert_same_table(plans.quality_verdicts(spark, folder), run_sql(folder, statement("quality_verdicts")))
 
 
+def measured(text):
+    """A text's counts, whether it fails a base rule, and whether it counts against its host."""
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    seen = Counter(windows)
+    n, chars, dup_lines = len(words), len("".join(words)), len(lines) - len(set(lines))
+    symbols = sum(char in "#*$%&|<>" for char in text or "")
+    repeats = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)})
+    failed = n < 10 or 100 * repeats > 20 * n
+    blemished = failed or 10 * symbols > n or 10 * dup_lines > 3 * len(lines) or not 2 * n <= chars <= 20 * n
+    return n, chars, symbols, dup_lines, repeats, failed, blemished
+
+
+def test_sample_odd_and_borderline_documents_match_brute_force(spark, sample):
+    rows = [*rows_of(plans.read_table(spark, sample, "documents"), "doc_id", "text", "lang", "source"), *ODD_ROWS]
+    rows += [(2000 + i, prose(i, 30) if i < 3 else "$$$", None, "spam") for i in range(60)]
+    distinct = [f"word{i}" for i in range(45)]
+    limits = {9001: distinct[:9], 9002: distinct[:10], 9003: distinct + distinct[:5], 9004: distinct[:44] + distinct[:5]}
+    rows += [(doc_id, " ".join(words), None, None) for doc_id, words in limits.items()]
+
+    measures, hosts = [measured(row[1]) for row in rows], {}
+    for row, measure in zip(rows, measures):
+        hosts.setdefault(row[3], []).append(measure[-1])
+    del hosts[None]
+    rates, chance = list(map(statistics.fmean, hosts.values())), statistics.fmean(1 / len(n) for n in hosts.values())
+    mean = statistics.fmean(rates)
+    strength = max((1 - chance) / (statistics.variance(rates) / (mean * (1 - mean)) - chance) - 1, 2)
+    rejected = {host for host, n in hosts.items() if (sum(n) + mean * strength) / (len(n) + strength) > 0.5}
+    expected = [(row[0], *m[:-1], not m[-2] and row[3] not in rejected) for row, m in zip(rows, measures)]
+
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    assert_same_rows(rows_of(judge_documents(documents(spark, rows)), *columns), expected)
+    assert "spam" in rejected and [row[-1] for row in expected[-4:]] == [False, True, True, False]
+
+
 def test_counts_worked_by_hand(spark):
     rows = [
         (1, "a b c d e X a b c d e"),

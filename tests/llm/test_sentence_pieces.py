@@ -83,3 +83,15 @@ def test_odd_ids_decode_to_something_defined(spark, model):
 
 def test_no_rows(model, no_docs):
     assert rows_of(model.encode(no_docs).select(model.decode("ids"))) == []
+
+
+def test_a_unigram_models_own_log_probabilities_decide(spark, monkeypatch):
+    # Made-up fractional scores, as a unigram model has them. They favour pieces of two characters.
+    def score(processor, i):
+        return -1.25 if len(processor.id_to_piece(i)) == 2 else -9.5
+
+    monkeypatch.setattr(SentencePieceProcessor, "get_score", score)
+    unigram = PieceModel(spark)
+    ((ids, n_best),) = rows_of(unigram.encode(documents(spark, [(1, "there")])), "ids", "n_best")
+    assert [unigram.spellings[i] for i in ids] == [b" t", b"he", b"re"]
+    assert [each["score"] for each in n_best] == pytest.approx([-3.75, -9.5, -10.75, -10.75])
