@@ -5,8 +5,9 @@ maps a node's digest to its children, and says nothing about where the node stan
 digits name the child to take at each level. A request for its proof starts at the root and collects the children that
 it does not take. Reversed, those lead from the leaf back up.
 
-Requests that agree in their leading digits descend as one row. So the root is looked up once and not once per
-document, no digest is a hot key, and all levels together have about as many rows as there are leaves.
+The records of a few levels below a node are stored in one row, a *pack*, under that node's digest. One shuffle builds
+those levels, and one join takes requests down through them. Requests that agree in their leading digits descend as
+one, so the root is looked up once and not once per document, and no leaf's path is ever shuffled.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from haulcast.sources import files
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _DIGEST_BYTES = 32
-# One shuffle gathers at most this many neighbouring nodes in a row, and all levels above them are built there.
-_NODES_PER_ROW = 1024
-_TABLES = ("leaves", "nodes", "sources", "source_nodes", "root")
+# A pack spans at most this many nodes of the level below it.
+_NODES_PER_PACK = 1024
+_TABLES = ("leaves", "packs", "sources", "source_packs", "root")
 _NO_PATH = "cast(array() AS array<struct<left: binary, right: binary>>)"
+_NO_RECORDS = "cast(array() AS array<struct<unit: bigint, digests: array<binary>, children: array<binary>>>)"
 
 
 @dataclass(frozen=True)
@@ -40,16 +42,16 @@ class Manifest:
     """The tables of a manifest. Digests are stored as bytes.
 
     - ``leaves``: ``source``, ``rank``, ``digest`` and the ``entry``, a struct with ``doc_id`` and any kept columns;
-    - ``nodes``: the records of the sources' trees, ``level``, ``digest`` and ``children``, which are concatenated;
-    - ``sources``: each ``source`` with its ``rank`` and the ``digest`` and ``height`` of its tree;
-    - ``source_nodes`` and ``root``: the same for the tree above the sources. The root has no row without documents.
+    - ``packs``: a ``digest``, the ``level`` that its pack rests on, and its ``records`` level by level downwards;
+    - ``sources``: each ``source`` with its ``rank``, and the ``digest`` and ``level`` of its top pack;
+    - ``source_packs`` and ``root``: the same for the tree above the sources. The root has no row without documents.
     """
 
     fanout: int
     leaves: DataFrame
-    nodes: DataFrame
+    packs: DataFrame
     sources: DataFrame
-    source_nodes: DataFrame
+    source_packs: DataFrame
     root: DataFrame
 
     def save(self, folder: str) -> None:
@@ -88,29 +90,30 @@ def build_manifest(docs: DataFrame, fanout: int = 3, fields: Sequence[str] = LEA
     order = ["entry.doc_id", "digest", "serial"]
     ranked = accumulate_in_chunks(hashed, ["source"], order, {"rank": position()}, hashed.count())
     leaves = staged(ranked.selectExpr("source", "rank - 1 AS rank", "digest", "entry"))
-    nodes, subroots = _grow(leaves, fanout)
+    packs, subroots = _grow(leaves, fanout)
 
     n_sources = subroots.count()
     numbered = accumulate(subroots, [], ["source"], {"rank": position()}, GroupSizes(n_sources, n_sources))
-    sources = staged(numbered.withColumn("rank", F.col("rank") - 1))
-    return Manifest(fanout, leaves, nodes, sources, *_grow(_as_one_tree(sources), fanout))
+    sources = staged(numbered.withColumns({"rank": F.col("rank") - 1, "corpus": F.lit("")}))
+    return Manifest(fanout, leaves, packs, sources, *_grow(_as_one_tree(sources), fanout))
 
 
 def inclusion_proofs(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
     """For some rows of the manifest's ``leaves``, by default all: its entry, ``leaf``, ``subroot``, ``root``, ``proof``.
 
     Digests are hex text. The proof has a step for each level from the leaf up, with the siblings to the ``left`` and
-    to the ``right``, each concatenated. A request that names no leaf gets no row, and a repeated one a row each time.
+    to the ``right``, each concatenated. A request that names no leaf gets no row, and a repeated one only one.
     """
     requests, fanout = manifest.leaves if requests is None else requests, manifest.fanout
     asked = lookup(manifest.sources, requests.select("source").distinct(), ["source"], "semi", nulls_match=True)
-    start = manifest.root.selectExpr("source", "height", "digest", "digest AS root", f"{_NO_PATH} AS path")
-    source_requests = _as_one_tree(asked.withColumn("entry", F.struct("source", "height")))
-    subroots = _descend(start, manifest.source_nodes, source_requests, fanout)
+    start = manifest.root.selectExpr("source", "level", "digest", "digest AS root", f"{_NO_PATH} AS path")
+    source_requests = _as_one_tree(asked.withColumn("entry", F.struct("source", "level")))
+    subroots = _descend(start, manifest.source_packs, source_requests, fanout)
     start = staged(subroots.selectExpr("entry.*", "digest", "digest AS subroot", "root", "path"))
-    return _descend(start, manifest.nodes, requests, fanout).selectExpr(
+    leaves = _descend(start, manifest.packs, requests, fanout).withColumnRenamed("digest", "leaf")
+    return leaves.selectExpr(
         "entry.*",
-        *(f"lower(hex({column})) AS {name}" for name, column in zip(("leaf", "subroot", "root"), start.columns[2:])),
+        *(f"lower(hex({name})) AS {name}" for name in ("leaf", "subroot", "root")),
         "transform(reverse(path), s -> struct(lower(hex(s.left)) AS left, lower(hex(s.right)) AS right)) AS proof",
     )
 
@@ -121,84 +124,87 @@ def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
 
 
 def _as_one_tree(sources: DataFrame) -> DataFrame:
-    return sources.withColumn("source", F.lit(""))
+    return sources.withColumn("source", F.col("corpus"))
+
+
+def _levels_per_pack(fanout: int) -> int:
+    return max(1, int(math.log(_NODES_PER_PACK, fanout)))
 
 
 def _grow(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
-    """The records of one tree per ``source``, and each tree's ``digest`` and ``height``."""
-    stride = max(1, int(math.log(_NODES_PER_ROW, fanout)))
-    level, open_nodes, built = 0, leaves, []
-    while not built or not open_nodes.isEmpty():
-        built.append(staged(_next_levels(open_nodes, level, stride, fanout)))
-        level += stride
-        open_nodes = built[-1].where(f"level = {level} AND NOT is_root")
+    """The distinct packs of one tree per ``source``, and the ``level`` and ``digest`` of each tree's top pack."""
+    nodes, built = leaves, []
+    while not built or not nodes.isEmpty():
+        level = F.lit(len(built) * _levels_per_pack(fanout))
+        built.append(staged(_packs_above(nodes, fanout).withColumn("level", level)))
+        nodes = built[-1].where("NOT is_top")
     everything = reduce(DataFrame.union, built)
-    records = staged(everything.where("children IS NOT NULL").select("level", "digest", "children").distinct())
-    return records, everything.where("is_root").selectExpr("source", "level AS height", "digest")
+    packs = staged(everything.select("level", "digest", "records").dropDuplicates(["level", "digest"]))
+    return packs, everything.where("is_top").select("source", "level", "digest")
 
 
-def _next_levels(nodes: DataFrame, level: int, stride: int, fanout: int) -> DataFrame:
-    """Up to ``stride`` levels above ``nodes``. Those at the top get their ``rank``.
+def _packs_above(nodes: DataFrame, fanout: int) -> DataFrame:
+    """The packs that rest on ``nodes``. A tree's first pack is its top unless it is full, and then may have fewer levels.
 
-    A tree's first group is its only one unless it is full, and then the tree ends within these levels.
+    In each level of ``records``, ``children`` has the concatenated children of each of the ``digests``, and ``unit``
+    is the number of ``nodes`` below one child.
     """
-    groups = nodes.groupBy("source", F.expr(f"rank DIV {fanout**stride} AS group")).agg(
+    units = [fanout**step for step in range(_levels_per_pack(fanout))]
+    span = units[-1] * fanout
+    groups = nodes.groupBy("source", F.expr(f"rank DIV {span} AS rank")).agg(
         F.expr("sort_array(collect_list(struct(rank, digest))).digest AS digests")
     )
-    ends_here = f"group = 0 AND size(digests) < {fanout**stride}"
-    layers = groups.selectExpr(
-        "source",
-        "group AS rank",
-        f"{ends_here} AS ends_here",
-        "transform(digests, digest -> struct(digest, binary(NULL) AS children)) AS layer_0",
-    )
-    for step in range(stride):
-        below = f"layer_{step}.digest"
-        runs = f"transform(sequence(1, size({below}), {fanout}), i -> slice({below}, i, {fanout}))"
-        joined = f"transform({runs}, run -> aggregate(run, binary(''), (bytes, digest) -> bytes || digest))"
-        parents = f"transform({joined}, children -> struct(unhex(sha2(lower(hex(children)), 256)) AS digest, children))"
-        layer = f"if(ends_here AND size({below}) <= 1, array(), {parents})"
-        layers = layers.withColumn(f"layer_{step + 1}", F.explode(F.array(F.expr(layer))))
-    all_layers = ", ".join(f"layer_{step}" for step in range(stride + 1))
+    runs = f"""transform(sequence(1, size(pack.digests), {fanout}), first ->
+        aggregate(slice(pack.digests, first, {fanout}), binary(''), (run, digest) -> run || digest))"""
+    parents = "transform(children, run -> unhex(sha2(lower(hex(run)), 256)))"
+    records = "array(struct(unit AS unit, parents AS digests, children AS children)) || pack.records"
+    higher = f"struct(parents AS digests, {records} AS records)"
+    pack = f"""aggregate(array({", ".join(f"{unit}L" for unit in units)}), struct(digests, {_NO_RECORDS} AS records),
+        (pack, unit) -> if(is_top AND size(pack.digests) = 1, pack, {_with(higher, children=runs, parents=parents)}))"""
     return (
-        layers.selectExpr("source", "rank", "ends_here", f"posexplode(array({all_layers})) AS (step, layer)")
-        .withColumn("is_root", F.expr("ends_here AND size(layer) = 1"))
-        .where("step > 0 OR is_root")
-        .selectExpr("source", "rank", f"{level} + step AS level", "is_root", "inline(layer)")
+        groups.withColumn("is_top", F.expr(f"rank = 0 AND size(digests) < {span}"))
+        .selectExpr("source", "rank", "is_top", f"inline(array({pack}))")
+        .selectExpr("source", "rank", "is_top", "digests[0] AS digest", "records")
     )
 
 
-def _descend(roots: DataFrame, nodes: DataFrame, requests: DataFrame, fanout: int) -> DataFrame:
-    """Lead each request from its source's root to its leaf: its ``entry``, the leaf's ``digest`` and the ``path``.
+def _descend(tops: DataFrame, packs: DataFrame, requests: DataFrame, fanout: int) -> DataFrame:
+    """Lead each request from the top of its source's tree to its leaf: its ``entry``, the ``digest`` and the ``path``.
 
-    A root brings the path so far, and its further columns are handed down. A node's ``place`` within its level is the
-    leading digits of the ranks below it. A tree that is lower than others joins in at its own height.
+    A top brings the path so far, and its further columns are handed down. A node's ``place`` within its level is the
+    leading digits of the ranks below it. A tree that is lower than others joins in at its own level.
     """
-    (height,) = roots.agg(F.max("height")).first()
-    starts = roots.withColumn("place", F.lit(0).cast("long"))
-    handed_down = [name for name in roots.columns if name not in ("height", "digest", "path")]
-    wanted = requests.selectExpr("source", "rank AS branch", "entry")
-
-    def step(reached: DataFrame, level: int, branches: DataFrame) -> DataFrame:
-        records = nodes.where(F.col("level") == level).drop("level").hint("merge")
-        opened = lookup(reached, records, ["digest"], "inner").hint("merge")
-        parents = branches.withColumn("place", F.expr(f"branch DIV {fanout}"))
-        before = f"int(branch % {fanout}) * {_DIGEST_BYTES}"
-        unselected = f"substr(children, 1, {before}) AS left, substr(children, {before} + {_DIGEST_BYTES + 1}) AS right"
-        return lookup(parents, opened, ["source", "place"], "inner", nulls_match=True).selectExpr(
-            *handed_down,
-            *branches.columns[2:],
-            "branch AS place",
-            f"substr(children, {before} + 1, {_DIGEST_BYTES}) AS digest",
-            f"array_append(path, struct({unselected})) AS path",
+    stride = _levels_per_pack(fanout)
+    span, handed_down = fanout**stride, [name for name in tops.columns if name not in ("level", "digest", "path")]
+    children = "get(records_of_level.children, int(array_position(records_of_level.digests, node.digest)) - 1)"
+    before = f"int(request.place DIV records_of_level.unit % {fanout}) * {_DIGEST_BYTES}"
+    unselected = f"substr(children, 1, {before}) AS left, substr(children, {before} + {_DIGEST_BYTES + 1}) AS right"
+    child = f"substr(children, {before} + 1, {_DIGEST_BYTES}) AS digest, node.path || array(struct({unselected})) AS path"
+    walk = f"""aggregate(records, struct(digest, path),
+        (node, records_of_level) -> {_with(f"struct({child})", children=children)},
+        node -> struct(request.place AS place, request.entry AS entry, node.digest AS digest, node.path AS path))"""
+    in_pack = f"filter(requests, request -> request.place % {span} < pow({fanout}, size(records)))"
+
+    def through_packs(reached: DataFrame, level: int) -> DataFrame:
+        request = f"struct(rank DIV {fanout**level} AS place, {0 if level else 'entry'} AS entry) AS request"
+        distinct = requests.where("rank >= 0").selectExpr("source", request).distinct()
+        batches = distinct.groupBy("source", F.expr(f"request.place DIV {span} AS place")).agg(
+            F.collect_list("request").alias("requests")
         )
-
-    def starting_at(level: int) -> DataFrame:
-        return starts.where(F.col("height") == level).drop("height")
-
-    reached = starting_at(max(height or 0, 1))
-    for level in range(height or 0, 1, -1):
-        branches = wanted.selectExpr("source", f"branch DIV {fanout ** (level - 1)} AS branch").distinct()
-        reached = step(reached, level, branches).unionByName(starting_at(level - 1))
-    lone = lookup(wanted.withColumnRenamed("branch", "place"), starting_at(0), ["source", "place"], "inner", nulls_match=True)
-    return step(reached, 1, wanted).where("place >= 0 AND length(digest) > 0").unionByName(lone)
+        stored = packs.where(f"level = {level}").drop("level")
+        opened = lookup(reached.where(f"level = {level}"), stored.hint("merge"), ["digest"], "inner")
+        asked = lookup(opened, batches.hint("merge"), ["source", "place"], "inner", nulls_match=True)
+        return asked.selectExpr(*handed_down, f"inline(transform({in_pack}, request -> {walk}))")
+
+    reached = tops.selectExpr(*handed_down, "0L AS place", "digest", "path", "level")
+    for level in range(tops.agg(F.max("level")).first()[0] or 0, 0, -stride):
+        onward = through_packs(reached, level).drop("entry").withColumn("level", F.lit(level - stride))
+        reached = staged(reached.where(f"level < {level}").unionByName(onward))
+    return through_packs(reached, 0)
+
+
+def _with(expression: str, **values: str) -> str:
+    """SQL in which each name stands for a value that is computed once. Later values may use earlier names."""
+    for name, value in reversed(values.items()):
+        expression = f"transform(array({value}), {name} -> {expression})[0]"
+    return expression

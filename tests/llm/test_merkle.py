@@ -1,6 +1,7 @@
 """Manifests against trees that are built level by level in memory. The tampered texts are made up for the tests."""
 
 import hashlib
+import re
 from itertools import groupby
 
 import pytest
@@ -56,7 +57,7 @@ def tampered(docs):
 def test_the_audit_matches_brute_force_and_runs_no_python(spark, sample):
     docs = tampered(plans.read_table(spark, sample, "documents"))
     audit = plans.manifest_audit(docs)
-    assert "Python" not in executed_plan(audit)
+    assert not re.search("Python|NestedLoop|Cartesian", executed_plan(audit))
     assert_same_rows([tuple(row) for row in audit.collect()], expected := list(brute_force(docs, 3)))
     assert {verified for *_, verified in expected} == {True, False}
 
@@ -67,7 +68,7 @@ def test_odd_rows(odd_docs):
 
 
 def test_trees_of_every_size_that_take_several_shuffles(spark, monkeypatch):
-    monkeypatch.setattr(merkle, "_NODES_PER_ROW", 4)
+    monkeypatch.setattr(merkle, "_NODES_PER_PACK", 4)
     docs = tampered(documents(spark, [(i, "a b", None, str(n)) for n in (1, 2, 3, 4, 5, 16, 17) for i in range(n)]))
     assert_same_rows(rows_of(plans.manifest_audit(docs, fanout=2)), list(brute_force(docs, 2)))
 
@@ -79,11 +80,12 @@ def test_no_rows_and_a_lone_leaf(spark, rows):
     assert rows_of(plans.manifest_audit(tampered(documents(spark, rows)))) == expected
 
 
-def test_a_saved_manifest_stores_equal_subtrees_once_and_answers_single_requests(spark, tmp_path):
+def test_a_saved_manifest_stores_equal_subtrees_once_and_answers_single_requests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merkle, "_NODES_PER_PACK", 3)
     docs = documents(spark, [(1, "same")] * 18 + [(2, "other")])
     build_manifest(docs, fields=["doc_id", "text"]).save(str(tmp_path / "manifest"))
     manifest = Manifest.load(spark, str(tmp_path / "manifest"))
-    assert rows_of(manifest.nodes, "level") == [(1,), (1,), (2,), (2,), (3,)]
+    assert rows_of(manifest.packs.where("size(records) > 0"), "level") == [(0,), (0,), (1,), (1,), (2,)]
 
     asked = manifest.leaves.where("entry.doc_id = 2").withColumn("rank", F.explode(F.lit([18, 18, 19, 99, -1])))
     proofs = inclusion_proofs(manifest, asked).select("doc_id", "leaf", fold_proof("leaf", "proof") == F.col("root"))
