@@ -26,10 +26,10 @@ _DIGIT_NAMES = (
 _DOMAIN_ENDINGS = frozenset("au biz br ca ch cn co com de edu es eu example fr gov info io jp net nl org ru uk".split())
 # Everyday English words that may well follow "dot" in a sentence.
 _EVERYDAY_WORDS = frozenset(
-    "about above after again an and are as at be because before below between but by can could did do does for from had "
-    "has have he her here his if in into is it its like matrix may me my near next no not notation of off on once or "
-    "our out over pattern plot product she should so than that the their then there they this to under until up us was "
-    "we were when where which while who will with would you your".split()
+    "about above after again an and are as at be because before below between but by can could did do does for from "
+    "had has have he her here his if in into is it its like matrix may me my near next no not notation of off on once "
+    "or our out over pattern plot product she should so than that the their then there they this to under until up "
+    "us was we were when where which while who will with would you your".split()
 )
 
 _PLAIN = {lookalike: plain for plain, lookalikes in _LOOKALIKES.items() for lookalike in lookalikes}
@@ -151,7 +151,8 @@ def _is_evident_address(text: str, found: re.Match) -> bool:
     if text[found.start() : found.start(3)].rstrip(" _-").endswith("dot"):
         return found[3].isalpha() and len(found[3]) > 1 and found[3] not in _EVERYDAY_WORDS
     word_before = text[text.rfind(" ", 0, found.start()) + 1 : found.start()]
-    return found[3] in _DOMAIN_ENDINGS and bool(_SPELLED_DOT.search(found[0]) or _REVERSED_MAILBOX.match(word_before[::-1]))
+    is_hinted = _SPELLED_DOT.search(found[0]) or _REVERSED_MAILBOX.match(word_before[::-1])
+    return found[3] in _DOMAIN_ENDINGS and bool(is_hinted)
 
 
 def _inner_dots(text: str) -> Iterator[Edit]:

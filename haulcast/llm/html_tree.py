@@ -12,8 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that may hold a whole article, and the others that start a new block of text.
 CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
-    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr legend li menu ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr legend li menu ol p "
+    "pre summary table tbody tfoot th thead tr ul".split()
 )
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,7 +51,7 @@ class Element:
 def parse_page(html: str) -> list[Element]:
     """All elements that can show text, in page order. The first is the body, which every page has."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     if not _CUT_OFF_MARKUP.match(builder.rawdata):
         builder.close()
     return builder.elements

@@ -61,7 +61,7 @@ def main_text(html: str, min_share: float = 0.3) -> str:
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
-    """Characters per tag, raised for a node with less link text than its page and lowered to 0 for one with only that."""
+    """Characters per tag, raised for a node with less link text than its page, and 0 for one with nothing else."""
     if chars == link_chars:
         return 0.0
     tags = max(tags, 1)
@@ -132,7 +132,7 @@ class PageDensities:
                 pending += edge if is_left_out else [*edge, *reversed(node.children), *edge]
 
     def _peaks(self) -> list[Element | None]:
-        """For each subtree, its container with the largest density sum among those that have text of the article's kind."""
+        """For each subtree, its container with the largest density sum among those with plain text."""
         peaks = [each if each.tag in CONTAINERS and self._plain_chars(each) else None for each in self.elements]
         for element in reversed(self.elements[1:]):
             rivals = filter(None, (peaks[element.parent.number], peaks[element.number]))
@@ -147,11 +147,12 @@ class PageDensities:
 
         So the peak is sought within a main or article element that has a headline and more, or most of the peak's text.
         """
-        marked = [each for each in self.elements if (each.tag == "article" or _is_main(each)) and peaks[each.number]]
+        marked = [each for each in self.elements if _is_marked_as_content(each) and peaks[each.number]]
         headline = self._totals([self._plain_chars(each) * (each.tag == "h1") for each in self.elements])
         titled = [peaks[each.number] for each in marked if 0 < headline[each.number] < self._plain_chars(each)]
         peak = max(titled, key=self._standing, default=peak)
-        large = [each for each in marked if self._holds(peak, each) and 2 * self._plain_chars(each) > self._plain_chars(peak)]
+        inner = (each for each in marked if self._holds(peak, each))
+        large = [each for each in inner if 2 * self._plain_chars(each) > self._plain_chars(peak)]
         return peaks[large[-1].number] if large and peak.tag != "article" else peak
 
     def _belongs_with(self, part: Element, peak: Element, min_share: float) -> bool:
@@ -160,11 +161,11 @@ class PageDensities:
         return bool(is_alike) or self.density_sum[part.number] >= min_share * self.density_sum[peak.number]
 
     def _title_before(self, part: Element) -> list[Element]:
-        """A headline is too short to reach any threshold. If the article has none within it, it is the last before it."""
+        """A headline is too short to reach a threshold. If the article holds none, it is the last one before it."""
         if any(each.tag == "h1" for each in self._subtree(part)):
             return []
         earlier = (each for each in self.elements[: part.number] if not self._holds(each, part))
-        headlines = (each for each in earlier if each.tag == "h1" or each.tag in HEADINGS and each.parent is part.parent)
+        headlines = (e for e in earlier if e.tag == "h1" or (e.tag in HEADINGS and e.parent is part.parent))
         return [each for each in headlines if self._plain_chars(each)][-1:]
 
     def _marked_as_furniture(self, own_chars: Sequence[int], in_link: Sequence[bool]) -> list[bool]:
@@ -172,11 +173,11 @@ class PageDensities:
         plain = self._totals([0 if linked else n for n, linked in zip(own_chars, in_link)])
         mains = self._totals([_is_main(each) for each in self.elements])
         headlines = self._totals([each.tag == "h1" for each in self.elements])
+        is_wrapper = [main or (headline and 2 * n > plain[0]) for main, headline, n in zip(mains, headlines, plain)]
+        within_article = self._inherited([_is_marked_as_content(each) for each in self.elements])
         return [
-            _is_furniture(each)
-            or _seems_furniture(each, within_article)
-            and not (mains[each.number] or headlines[each.number] and 2 * plain[each.number] > plain[0])
-            for each, within_article in zip(self.elements, self._inherited([e.tag == "article" for e in self.elements]))
+            _is_furniture(each) or (not wraps and _seems_furniture(each, within))
+            for each, wraps, within in zip(self.elements, is_wrapper, within_article)
         ]
 
     def _is_menu(self, element: Element) -> bool:
@@ -219,6 +220,10 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def _is_marked_as_content(element: Element) -> bool:
+    return element.tag == "article" or _is_main(element)
+
+
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")

@@ -99,7 +99,7 @@ def build_manifest(docs: DataFrame, fanout: int = 3, fields: Sequence[str] = LEA
 
 
 def inclusion_proofs(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
-    """For some rows of the manifest's ``leaves``, by default all: its entry, ``leaf``, ``subroot``, ``root``, ``proof``.
+    """For rows of the manifest's ``leaves``, by default all: the entry, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
     Digests are hex text. The proof has a step for each level from the leaf up, with the siblings to the ``left`` and
     to the ``right``, each concatenated. A request that names no leaf gets no row, and a repeated one only one.
@@ -144,7 +144,7 @@ def _grow(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _packs_above(nodes: DataFrame, fanout: int) -> DataFrame:
-    """The packs that rest on ``nodes``. A tree's first pack is its top unless it is full, and then may have fewer levels.
+    """The packs that rest on ``nodes``. A tree's first pack is its top if it is not full, and may then be lower.
 
     In each level of ``records``, ``children`` has the concatenated children of each of the ``digests``, and ``unit``
     is the number of ``nodes`` below one child.
@@ -179,7 +179,8 @@ def _descend(tops: DataFrame, packs: DataFrame, requests: DataFrame, fanout: int
     children = "get(records_of_level.children, int(array_position(records_of_level.digests, node.digest)) - 1)"
     before = f"int(request.place DIV records_of_level.unit % {fanout}) * {_DIGEST_BYTES}"
     unselected = f"substr(children, 1, {before}) AS left, substr(children, {before} + {_DIGEST_BYTES + 1}) AS right"
-    child = f"substr(children, {before} + 1, {_DIGEST_BYTES}) AS digest, node.path || array(struct({unselected})) AS path"
+    selected = f"substr(children, {before} + 1, {_DIGEST_BYTES})"
+    child = f"{selected} AS digest, node.path || array(struct({unselected})) AS path"
     walk = f"""aggregate(records, struct(digest, path),
         (node, records_of_level) -> {_with(f"struct({child})", children=children)},
         node -> struct(request.place AS place, request.entry AS entry, node.digest AS digest, node.path AS path))"""
@@ -200,7 +201,7 @@ def _descend(tops: DataFrame, packs: DataFrame, requests: DataFrame, fanout: int
     for level in range(tops.agg(F.max("level")).first()[0] or 0, 0, -stride):
         onward = through_packs(reached, level).drop("entry").withColumn("level", F.lit(level - stride))
         reached = staged(reached.where(f"level < {level}").unionByName(onward))
-    return through_packs(reached, 0)
+    return through_packs(reached, 0).where("length(digest) > 0")
 
 
 def _with(expression: str, **values: str) -> str:

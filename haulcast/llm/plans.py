@@ -125,7 +125,8 @@ def manifest_audit(docs: DataFrame, fanout: int = 3) -> DataFrame:
     return (
         inclusion_proofs(build_manifest(docs, fanout, received=received))
         .withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": fold_proof("received", "proof")})
-        .selectExpr("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "folded_root = root AS verified")
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
     )
 
 

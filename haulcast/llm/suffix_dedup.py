@@ -76,7 +76,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket_suffixes: i
     touched, texts = DigestBitmap(_digested(stretches)), _digested(texts)
     described = F.col("origin.doc_id"), F.length("data").cast("long").alias("n_bytes")
     shortened = lookup(touched.hits(texts), per_text, ["origin"]).select(*described, cut.alias("cut"))
-    return shortened.select("doc_id", "n_bytes", "cut.*").union(touched.misses(texts).select(*described, F.array(), "data"))
+    spared = touched.misses(texts).select(*described, F.array().alias("removed"), F.col("data").alias("kept"))
+    return shortened.select("doc_id", "n_bytes", "cut.*").union(spared)
 
 
 def _digested(rows: DataFrame) -> DataFrame:

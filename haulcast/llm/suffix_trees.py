@@ -42,7 +42,8 @@ class Leaves(NamedTuple):
             counts.append(data[4 : 4 + 4 * n])
             sizes.append(data[4 + 4 * n : 4 + 5 * n])
             texts.append(data[4 + 5 * n :])
-        return cls(b"".join(texts), np.frombuffer(b"".join(sizes), np.uint8), np.frombuffer(b"".join(counts), np.uint32))
+        text, sizes, counts = map(b"".join, (texts, sizes, counts))
+        return cls(text, np.frombuffer(sizes, np.uint8), np.frombuffer(counts, np.uint32))
 
 
 class WordSuffixes:
@@ -66,7 +67,7 @@ class WordSuffixes:
         self.sizes = np.minimum(words_left, depth)[: np.searchsorted(starts, own_bytes)]
 
     def extended(self, hashes: np.ndarray, suffixes: np.ndarray, n_words: int) -> np.ndarray:
-        """From the hashes of these suffixes' first ``n_words``, those of one word more. A suffix's end is a word too."""
+        """From the hashes of these suffixes' first ``n_words``, those of one more. A suffix's end is a word too."""
         goes_on = self.sizes[suffixes] > n_words
         return _mixed(hashes * _GOLDEN + self._word_hashes[suffixes + n_words * goes_on] * goes_on)
 

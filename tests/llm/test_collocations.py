@@ -24,7 +24,8 @@ def phrase_counts(texts, depth=5):
     for text in texts:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
             words = re.findall(r"[^ \t]+", piece)
-            counts.update(tuple(words[i:j]) for i in range(len(words)) for j in range(i, min(i + depth, len(words)) + 1))
+            for start in range(len(words)):
+                counts.update(tuple(words[start:end]) for end in range(start, min(start + depth, len(words)) + 1))
     return counts
 
 

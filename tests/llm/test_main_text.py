@@ -59,17 +59,21 @@ def test_density_alone_finds_the_sample_articles(spark, larger_sample):
 @pytest.mark.parametrize(
     "layout",
     [
-        "<div>{links}</div><div>{notice}</div><div>{title}{text}</div><div><h3>More</h3>{links}</div><div>{notice}</div>",
+        "<div>{links}</div><div>{notice}</div><div>{title}{text}</div>"
+        "<div><h3>More</h3>{links}</div><div>{notice}</div>",
         "<table><tr><td>{links}<td>{title}{lines}<tr><td>{notice}</table>",
         "<div>{links}</div><div>{title}<div>{text}</div></div>",
         "<div>{title}<div class=part>{start}</div><div>{links}</div><div class=part>{end}</div></div>{links}",
         "<div>{title}{start}<div>{links}</div>{end}</div>",
         "{links}{title}{text}",
-        "<header><h1>Site</h1></header><article><header>{title}</header><section>{start}</section><aside>{notice}</aside>"
+        "<header><h1>Site</h1></header>"
+        "<article><header>{title}</header><section>{start}</section><aside>{notice}</aside>"
         "<section>{end}</section><form>{notice}</form><footer>{notice}</footer></article><div>{talk}</div>",
-        "<div id=cookieNotice>{notice}</div><div class='post has-comments'>{title}{text}</div><div id=comments>{talk}</div>",
+        "<div id=cookieNotice>{notice}</div><div class='post has-comments'>{title}{text}</div>"
+        "<div id=comments>{talk}</div>",
         "<form><div class=page-sidebar-layout><div>{title}{text}</div><div class=sidebar>{notice}</div></div></form>",
-        "<main>{title}{start}<p hidden>x</p><p style='display: none'>x</p><div class='ad-slot'>x</div>{end}</main>{notice}",
+        "<main><header>{title}</header>{start}<p hidden>x</p><p style='display: none'>x</p>"
+        "<div class='ad-slot'>x</div>{end}</main>{notice}",
     ],
 )
 def test_the_article_is_found_in_any_layout(layout):
@@ -93,16 +97,19 @@ def test_densities_match_a_recursive_count():
     elements = parse_page("<div>{links}</div><div>Lead{title}{text}<p>See <a href=x>this</a></div>".format(**PARTS))
     page, body = PageDensities(elements), counts(elements[0])
     assert page.density == pytest.approx([density(each) for each in elements])
-    assert page.density_sum == pytest.approx([sum(map(density, each.children)) * (each.tag != "a") for each in elements])
+    sums = [0 if each.tag == "a" else sum(map(density, each.children)) for each in elements]
+    assert page.density_sum == pytest.approx(sums)
 
 
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>a&amp;lt; &#233;&#x1F600;&nbsp;\n b<b>o</b>ld <a href=x>link</a><br>c<p> <p>d", "a&lt; é😀 bold link\nc\nd"),
-        ('<script>"</p><p>"</script><style>p{}</style><!-- <p>no --><noscript>no</noscript><svg><text>no</svg>yes', "yes"),
+        ("<p>a&amp;lt; &#233;&#x1F600;&nbsp;\n b<b>o</b>ld", "a&lt; é😀 bold"),
+        ("<p>a <a href=x>link</a><br>c<p> <p>d", "a link\nc\nd"),
+        ('<script>"</p><p>"</script><style>p{}</style><!-- <p>no -->yes', "yes"),
+        ("<noscript>no</noscript><svg><text>no</svg>yes", "yes"),
         ("<ul><li>one<li>two</ul><table><tr><td>1<td>2</table></div></p>1 < 2", "one\ntwo\n1\n2\n1 < 2"),
-        ("<![if x]><![?]><p>kept &#" + "9" * 5000 + ";<a href='cut", "kept �"),
+        ("<![if x]><![?]><p>kept &#" + "9" * 5000 + ";<a href='cut", "kept \ufffd"),
         ("<nav>Home</nav><footer>All rights reserved</footer>", ""),
         ("x", "x"),
     ],

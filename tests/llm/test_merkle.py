@@ -89,4 +89,4 @@ def test_a_saved_manifest_stores_equal_subtrees_once_and_answers_single_requests
 
     asked = manifest.leaves.where("entry.doc_id = 2").withColumn("rank", F.explode(F.lit([18, 18, 19, 99, -1])))
     proofs = inclusion_proofs(manifest, asked).select("doc_id", "leaf", fold_proof("leaf", "proof") == F.col("root"))
-    assert rows_of(proofs) == [(2, sha256("1:2", "5:other"), True)] * 2
+    assert rows_of(proofs) == [(2, sha256("1:2", "5:other"), True)]

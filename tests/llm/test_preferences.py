@@ -88,7 +88,8 @@ def test_turns_are_gathered_in_order(spark):
 
 def test_gathering_copes_with_no_rows_clashing_columns_and_a_very_long_conversation(spark):
     assert rows_of(gather_turns(small_table(spark, [], ROWS))) == []
-    rows = spark.range(40_000).selectExpr("7L AS conv_id", "id DIV 2 AS turn", "'me' AS role", "string(id DIV 2) AS text")
+    turns = spark.range(40_000).selectExpr("7L AS conv_id", "id DIV 2 AS turn")
+    rows = turns.selectExpr("*", "'me' AS role", "string(turn) AS text")
     rows = rows.withColumns({name: F.lit(name) for name in ("said", "size", "loner", "turns")})
     assert rows_of(gather_turns(rows).select("turns.text")) == [(list(map(str, range(20_000))),)]
     with pytest.raises(InputError, match="Conversation 7 takes"):

@@ -34,7 +34,7 @@ def test_sample_odd_and_borderline_documents_match_brute_force(spark, sample):
     rows = [*rows_of(plans.read_table(spark, sample, "documents"), "doc_id", "text", "lang", "source"), *ODD_ROWS]
     rows += [(2000 + i, prose(i, 30) if i < 3 else "$$$", None, "spam") for i in range(60)]
     distinct = [f"word{i}" for i in range(45)]
-    limits = {9001: distinct[:9], 9002: distinct[:10], 9003: distinct + distinct[:5], 9004: distinct[:44] + distinct[:5]}
+    limits = dict(enumerate([distinct[:9], distinct[:10], distinct + distinct[:5], distinct[:44] + distinct[:5]], 9001))
     rows += [(doc_id, " ".join(words), None, None) for doc_id, words in limits.items()]
 
     measures, hosts = [measured(row[1]) for row in rows], {}
