@@ -1,4 +1,4 @@
-"""One delivery history from the booked receivals and the gates' raw files, with each ticket once and its gaps filled."""
+"""One delivery history from booked receivals and the gates' raw files, with each ticket once and its gaps filled."""
 
 from __future__ import annotations
 
@@ -34,7 +34,10 @@ def consolidate(
     """
     bookings = _bookings(receivals, "table").unionByName(_bookings(_gate_records(gate_lines), "gate"))
     keyed = bookings.withColumns(
-        {"loner": F.expr("if(ticket_no IS NULL, struct(source, row_no), NULL)"), "is_booked": F.expr("source = 'table'")}
+        {
+            "loner": F.expr("if(ticket_no IS NULL, struct(source, row_no), NULL)"),
+            "is_booked": F.expr("source = 'table'"),
+        }
     )
     winners = latest(keyed, ["ticket_no", "loner"], ["is_booked", "row_no"], F.count("*").alias("n_bookings"))
     kept = materialised(winners.select(*bookings.columns, "n_bookings"))

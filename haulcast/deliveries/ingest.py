@@ -75,7 +75,7 @@ def load_exports(
         raise InputError("There is no export to load.")
     scans = in_parallel(spark, lambda export: CsvScan(spark, export[0]), exports)
     tables = [declared_columns(scan, "receivals") for scan in scans]
-    n_before = _highest_number(tables) if any(scan.file_without("row_no") for scan in scans) else SPARE_NUMBERS
+    n_before = _last_taken_number(scans, tables)
     for number, (scan, (_, time_format)) in enumerate(zip(scans, exports)):
         numbered = numbered_on(tables[number], n_before).withColumn("export_no", F.lit(number))
         tables[number] = with_arrival(numbered, time_format)
@@ -99,9 +99,9 @@ def gate_receivals(scan: CsvScan) -> DataFrame:
     """
     is_complete = reduce(and_, (F.array_contains("header", name) for name in _FILE_COLUMNS))
     text = bind_by_own_headers(scan, {name: [name] for name in _RECEIVAL_TYPES}, is_complete=is_complete)
-    parsed = text.withColumns({f"typed_{name}": PARSERS.get(kind, F.col)(name) for name, kind in _RECEIVAL_TYPES.items()})
+    typed = {f"typed_{name}": PARSERS.get(sql_type, F.col)(name) for name, sql_type in _RECEIVAL_TYPES.items()}
     is_readable = " AND ".join(f"({name} IS NULL OR typed_{name} IS NOT NULL)" for name in _RECEIVAL_TYPES)
-    return parsed.selectExpr(
+    return text.withColumns(typed).selectExpr(
         *(f"typed_{name} AS {name}" for name in _RECEIVAL_TYPES),
         f"if(is_complete AND {is_readable}, NULL, record) AS raw_line",
         "record_no",
@@ -156,6 +156,9 @@ def _headers(lines: DataFrame) -> DataFrame:
     return csv_lines.file_headers(lines, ["file_name"], list(_FILE_COLUMNS))
 
 
-def _highest_number(tables: Sequence[DataFrame]) -> int:
-    given = reduce(DataFrame.union, (table.select("row_no") for table in tables))
-    return max(given.agg(F.max("row_no")).first()[0] or 0, 0)
+def _last_taken_number(scans: Sequence[CsvScan], tables: Sequence[DataFrame]) -> int:
+    """The highest ``row_no`` given. That takes a pass over the data, which is saved unless a whole file has none."""
+    if not any(scan.file_without("row_no") for scan in scans):
+        return SPARE_NUMBERS
+    numbered = (table for scan, table in zip(scans, tables) if scan.header is None or "row_no" in scan.header)
+    return max([0, *(table.agg(F.max("row_no")).first()[0] or 0 for table in numbered)])

@@ -22,7 +22,8 @@ def screen_features(table: DataFrame, features: Sequence[str] = FEATURES, months
     """For a feature table, per ``origin`` and ``feature``: ``n_materials``, ``target_correlation`` and ``drift``.
 
     Only finite values count, rounded to grams. The correlation is Spearman's, with ``target_weight``. The drift, from
-    0 to 1, is the Kolmogorov-Smirnov distance to the values ``months_back`` earlier. Both are exact, or null if undefined.
+    0 to 1, is the Kolmogorov-Smirnov distance to the values ``months_back`` earlier. Both are exact where defined,
+    and otherwise null.
     """
     rounded = materialised(table.select("origin", *map(_rounded, (*features, "target_weight"))))
     values = rounded.unpivot(["origin", "target_weight"], list(features), "feature", "value")

@@ -101,7 +101,9 @@ def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path:
     return model
 
 
-def is_trained(spark: SparkSession, cutoff: date, n_steps: int, settings: TreeSettings, path: str, history: str) -> bool:
+def is_trained(
+    spark: SparkSession, cutoff: date, n_steps: int, settings: TreeSettings, path: str, history: str
+) -> bool:
     """Whether :func:`load_or_train` would find its model saved."""
     return bool(saved_record(spark, f"{path}/model.json", _recipe(cutoff, n_steps, settings, history)))
 

@@ -105,7 +105,7 @@ def tune(
     if pending := [trial for trial in trials if trial.record() is None]:
         plausible, orders = without_absurd_weights(receivals, purchase_orders, max_weight)
         booked, learned = in_parallel(spark, lambda rows: materialised(daily_totals(rows)), [receivals, plausible])
-        folds = in_parallel(spark, lambda origin: _fold(booked, material_series(learned, orders, origin), origin), origins)
+        folds = in_parallel(spark, lambda day: _fold(booked, material_series(learned, orders, day), day), origins)
         in_parallel(spark, lambda trial: trial.try_out(folds), pending)
 
     best = min(trials, key=lambda trial: trial.record()["score"] or 0.0)

@@ -82,7 +82,7 @@ def refresh_daily_cumulative(
 def consolidate_delivery_history(
     spark: SparkSession, data: Source, output_dir: str | None = None, *, gate_files: str | None = None
 ) -> DataFrame:
-    """Merge booked receivals and raw gate files into one history with each ticket once, filled from orders and weighings.
+    """Merge receivals and raw gate files into one history with each ticket once, filled from orders and weighings.
 
     ``gate_files`` is a folder of CSV files; without it the table ``receival_lines`` is read. Transportation may be
     absent. The output ``delivery_history`` is a data folder for the chart and forecast jobs, with a quarantine.

@@ -2,7 +2,7 @@
 
 Below ``output_dir``, models go to ``models/``, submissions to ``submissions/``, and settings and scores
 to ``experiments/`` and the score log. The solution is optional, and is read only to score a finished forecast.
-Single weights and quantities of ``max_weight`` kilograms or more are glitches that the forecast models do not learn from.
+The forecast models take a single weight or quantity of ``max_weight`` kilograms or more for a glitch, and skip it.
 """
 
 from __future__ import annotations
@@ -195,7 +195,9 @@ class _KnownAtCutoff:
         return material_series(daily, orders, self.cutoff, self.mapping, self.n_steps, only_cutoff=only_cutoff)
 
 
-def _trees(spark: SparkSession, known: _KnownAtCutoff, settings: TreeSettings, path: str) -> tuple[TreeModel, DataFrame]:
+def _trees(
+    spark: SparkSession, known: _KnownAtCutoff, settings: TreeSettings, path: str
+) -> tuple[TreeModel, DataFrame]:
     """The model and its series, which has earlier origins only if the model has to be trained."""
     is_saved = boosted_trees.is_trained(spark, known.cutoff, known.n_steps, settings, path, known.history)
     series = known.series(only_cutoff=is_saved)

@@ -67,7 +67,8 @@ def numbered_across_files(lines: DataFrame) -> DataFrame:
     """Let the ``row_no`` of :func:`read_lines` count on from file to file, in order of name."""
     lengths = lines.groupBy("file_name").agg(F.max("row_no").alias("n_lines"))
     ends = accumulate(lengths, [], ["file_name"], {"n_through": sum_of("n_lines")})
-    return lookup(lines, ends, ["file_name"]).selectExpr("row_no + n_through - n_lines AS row_no", "file_name", "csv_line")
+    number = "row_no + n_through - n_lines AS row_no"
+    return lookup(lines, ends, ["file_name"]).selectExpr(number, "file_name", "csv_line")
 
 
 def file_headers(lines: DataFrame, file_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

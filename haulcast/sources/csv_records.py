@@ -81,7 +81,7 @@ class CsvScan:
         block_bytes: int | None = None,
     ):
         self._listing, self._cut_lines = _list_files(spark, source), cut_lines
-        n_files, n_bytes, self._is_seekable = files.describe_listing(self._listing)
+        n_files, n_bytes, self._is_direct = files.describe_listing(self._listing)
         block_bytes = block_bytes or min(max(n_bytes // task_count(spark) + 1, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
         most_blocks = n_files + n_bytes // block_bytes
         self._n_tasks = max(1, min(most_blocks, task_count(spark)), n_bytes // _MAX_BLOCK_BYTES)
@@ -107,7 +107,7 @@ class CsvScan:
         carried = [value.alias(name) for name, value in per_file.items()]
         blocks = self._blocks.where("n_records > 0").select(*_BLOCK, "starts_within", "n_before", *carried)
         schema = StructType([blocks.schema[name] for name in per_file]).add("record_no", "long").add("record", "binary")
-        if self._is_seekable:
+        if self._is_direct:
             blocks = blocks.repartition(self._n_tasks)
         else:
             blocks = self._listing.select("path", "content").join(blocks, "path")
@@ -121,7 +121,7 @@ class CsvScan:
         return self._blocks.where(~F.arrays_overlap("header", F.lit(list(names)))).agg(F.min("path")).first()[0]
 
     def _cut(self, block_bytes: int) -> DataFrame:
-        if not self._is_seekable:
+        if not self._is_direct:
             return self._listing.selectExpr("path", "0L AS start", f"{_WHOLE_FILE} AS stop", "content")
         size = f"if(path RLIKE r'{_COMPRESSED_ENDING}', {_WHOLE_FILE}, {block_bytes:d})"
         starts = self._listing.selectExpr("path", f"explode(sequence(0L, length - 1, {size})) AS start")

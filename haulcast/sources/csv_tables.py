@@ -91,11 +91,10 @@ def read_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | N
     return with_types(text, _infer_types(text) if column_types is None else column_types)
 
 
-def write_csv(table: DataFrame, path: str, compression: str = "none") -> None:
+def write_csv(table: DataFrame, path: str) -> None:
     """Publish ``table`` as a folder of CSV files, keeping outer spaces, line breaks and microseconds."""
-    options = {**DIALECT, "header": True, "compression": compression}
     with files.publishing(table.sparkSession, path) as staged:
-        table.write.options(**options).csv(staged)
+        table.write.options(**DIALECT).csv(staged, header=True)
 
 
 def _as_values(fields: DataFrame, names: Collection[str]) -> DataFrame:

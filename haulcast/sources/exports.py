@@ -123,7 +123,7 @@ def _renumbered(rows: DataFrame, table: StoredTable, listed: StoredTable) -> Dat
     exports = StoredTable(spark, f"{table.path}/unnumbered", feed=table.feed, sorted_by="feed")
     if exports.position is not None:
         return _numberings(exports.read().where(F.col("feed") == table.feed))[0].apply(rows)
-    n_rows, *ends = entries.selectExpr("count(*)", "min_by(checksum, row_no)", "max_by(checksum, row_no)").first()
+    n_rows, *ends = entries.selectExpr("max(row_no)", "min_by(checksum, row_no)", "max_by(checksum, row_no)").first()
     if not n_rows:
         return rows
     highest = max([0, *listed.positions.values(), *exports.positions.values()])
@@ -157,7 +157,8 @@ def _numberings(exports: DataFrame) -> list[_Numbering]:
 
 def _best_overlap(entries: DataFrame, candidates: list[_Numbering], listed: StoredTable) -> _Numbering | None:
     """The candidate that matches most rows and contradicts none. What it leaves must not look like old rows."""
-    tried = reduce(DataFrame.union, (each.apply(entries).withColumn("n", F.lit(n)) for n, each in enumerate(candidates)))
+    lined_up = (numbering.apply(entries).withColumn("n", F.lit(n)) for n, numbering in enumerate(candidates))
+    tried = reduce(DataFrame.union, lined_up)
     known = listed.matching(tried.select("row_no"), _LISTED).selectExpr("row_no", "checksum AS known").distinct()
     compared = materialised(tried.join(known, "row_no"))
     outcomes = compared.groupBy("n").agg(F.count("*").alias("n_shared"), F.expr("every(checksum = known) AS agrees"))

@@ -47,7 +47,7 @@ def match_weighings(receivals: DataFrame, transportation: DataFrame, run: Stream
 
 
 def by_day(events: DataFrame) -> DataFrame:
-    """Add ``is_weighing`` and the ``day`` of arrival. A weighing near midnight may belong to two, and gets a row each."""
+    """Add ``is_weighing`` and the ``day`` of arrival. A weighing near midnight gets a row for each possible day."""
     days = f"array_distinct(array(date(weighed_at - {_TOLERANCE}), date(weighed_at + {_TOLERANCE})))"
     day = f"explode(nvl2(weighed_at, {days}, array(date(arrival_utc))))"
     return events.selectExpr("*", "weighed_at IS NOT NULL AS is_weighing", f"{day} AS day")

@@ -1,6 +1,7 @@
 """A small batch on large stored tables writes and scans only what it changes."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,8 @@ from haulcast.sources import stored_table
 from tests.support import arrow_table, write_folder
 
 N_STORED, N_KEYS, PAGE_ROWS = 15_000, 5000, 100
-# A new row, and late ones that concern the oldest, a middle and the newest keys.
-LATE = [N_STORED, 0, N_STORED // 2, N_STORED - 1]
+# Late rows concern the oldest, a middle and the newest keys.
+LATE = [0, N_STORED // 2, N_STORED - 1]
 
 
 def row(n):
@@ -48,26 +49,39 @@ def rows_scanned(table, folder):
         (streams.stream_submission_scores, ["submissions"]),
     ],
 )
-def test_a_few_scattered_rows_cost_a_few_pages(spark, tmp_path, monkeypatch, job, names):
+def test_a_few_rows_cost_a_few_pages(spark, tmp_path, monkeypatch, job, names):
     rows, output, lookups = [row(n) for n in range(N_STORED + 1)], tmp_path / "out", []
     data = write_folder(tmp_path / "data", **dict.fromkeys({"purchase_orders", "solution"} - {*names}, rows))
+    is_stream = job.__name__.startswith("stream")
 
-    def rows_written_after(file, new_rows):
-        for name in names:
-            (tmp_path / f"data/{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, new_rows), tmp_path / f"data/{name}.parquet/{file}")
-        job(spark, data, str(output), **({} if job.__name__.startswith("stream") else {"n_batches": 1}))
+    def rows_stored():
         return sum(pq.read_metadata(path).num_rows for path in output.glob("**/data/*/shard=*/*.parquet"))
 
+    def rows_written_for(file, new_rows, folder=data):
+        before = rows_stored()
+        lookups.clear()
+        for name in names:
+            Path(folder, f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, new_rows), f"{folder}/{name}.parquet/{file}")
+        job(spark, folder, str(output), **({} if is_stream else {"n_batches": 1}))
+        return rows_stored() - before
+
     def recorded(table, *arguments):
-        lookups.append(found := matching(table, *arguments))
-        return found
+        lookups.append((table.path, matching(table, *arguments)))
+        return lookups[-1][1]
 
-    monkeypatch.setattr(stored_table, "_PAGE_ROWS", PAGE_ROWS)
-    before, matching = rows_written_after("0.parquet", rows[:-1]), StoredTable.matching
+    matching = StoredTable.matching
     monkeypatch.setattr(StoredTable, "matching", recorded)
-    late = [row(n) | {"row_no": N_STORED + i} for i, n in enumerate(LATE)]
-    assert before >= N_KEYS
-    assert 0 < rows_written_after("1.parquet", late) - before <= 10 * len(LATE)
-    assert sum(found.count() for found in lookups) <= 10 * len(LATE)
-    assert all(rows_scanned(found, output) <= 2 * PAGE_ROWS * len(LATE) for found in lookups)
+    monkeypatch.setattr(stored_table, "_PAGE_ROWS", PAGE_ROWS)
+    assert rows_written_for("0.parquet", rows[:-1]) >= N_KEYS
+
+    # For a batch job the folder is now a grown export, all of whose rows have to be held against the list of rows.
+    assert 0 < rows_written_for("1.parquet", rows[-1:]) <= 20
+    assert sum(found.count() for path, found in lookups if not path.endswith("/rows")) <= 20
+
+    late = [row(n) | {"row_no": N_STORED + i} for i, n in enumerate(LATE, start=1)]
+    assert 0 < rows_written_for("2.parquet", late, data if is_stream else str(tmp_path / "late")) <= 10 * len(LATE)
+    # A repeated prediction has the block of ids around it added up anew.
+    rows_per_key = 2 * PAGE_ROWS + 1024 * (job is streams.stream_submission_scores)
+    scanned = [rows_scanned(found, output) for _, found in lookups]
+    assert not lookups or 0 < max(scanned) <= rows_per_key * len(LATE)

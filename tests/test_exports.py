@@ -65,7 +65,8 @@ def test_a_grown_export_undoes_no_correction(send):
     first = [{"ticket_no": 2, "net_weight": 20.0}, {"net_weight": 5.0}]
     for rows in ([{"ticket_no": 1}], first, [{"ticket_no": 2, "net_weight": 99.0}], [*first, {"ticket_no": 3}]):
         stored = send(ingestion.upsert_receivals_by_ticket, rows)
-    assert rows_of(stored, "row_no", "ticket_no", "net_weight") == [(1, 1, None), (3, None, 5), (4, 2, 99), (5, 3, None)]
+    expected = [(1, 1, None), (3, None, 5), (4, 2, 99), (5, 3, None)]
+    assert rows_of(stored, "row_no", "ticket_no", "net_weight") == expected
 
 
 def test_a_grown_export_takes_over_from_one_that_was_stopped(send):

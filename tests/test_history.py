@@ -17,7 +17,9 @@ RECEIVALS = [
 ]
 GATE_FILES = {
     "a.csv": "ticket_no,rm_id,date_arrival,net_weight\n3,7,2014-01-02,1\n1.0,7,2014-01-02,9\n",
-    "b.CSV": "net_weight,date_arrival,rm_id,ticket_no,purchase_order_id,item_no\n30,2014-01-02,7,3\n4,2014-01-02,x,,1,10\n",
+    "b.CSV": (
+        "net_weight,date_arrival,rm_id,ticket_no,purchase_order_id,item_no\n30,2014-01-02,7,3\n4,2014-01-02,x,,1,10\n"
+    ),
 }
 WEIGHINGS = [
     {"ticket_no": 2, "weighed_at": WEIGHED, "gross_weight": 50.0, "tare_weight": 10.0},

@@ -157,7 +157,7 @@ def test_rows_are_numbered_and_ids_found_file_by_file(spark, tmp_path):
     paths = [str(tmp_path / name) for name in contents]
     numbered = numbered_on(declared_columns(CsvScan(spark, paths[:2]), "receivals"), 100)
     assert rows_of(numbered, "rm_id", "row_no") == [(1, 101), (2, 102), (3, 7)]
-    assert rows_of(declared_columns(CsvScan(spark, paths[2:]), "solution")) == [(1, 5), (2, 6)]
+    assert rows_of(declared_columns(CsvScan(spark, paths[2:]), "solution"), "id", "weight") == [(1, 5), (2, 6)]
 
 
 def test_gate_files_are_read_by_their_own_headers_and_bad_records_quarantined(spark, tmp_path):
