@@ -7,23 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from haulcast.deliveries import arrivals, enrichment, history, incremental, ingest, quality, transport
 from haulcast.operators.checksums import checksum
 from haulcast.operators.profiling import column_profiles
-from haulcast.session import COMPILABLE_CODE, in_parallel, session_settings
 from haulcast.sources import csv_lines
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.exports import pending_batches
-from haulcast.sources.sinks import output_folder, write_table
+from haulcast.sources.sinks import output_folder, write_table, write_tables
 
 
 def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Load a folder of CSV tables into typed Parquet tables, and profile every column that arrived.
 
-    Materials and transportation may be absent. The output folder can serve as ``data`` for other jobs.
+    Materials and transportation may be absent. If one table cannot be read, none is replaced. The output folder can
+    serve as ``data`` for other jobs.
     """
-    folder = output_folder(spark, output_dir)
-    tables = open_dataset(spark, data).tables()
-    with session_settings(spark, COMPILABLE_CODE):
-        stored = in_parallel(spark, lambda name: write_table(tables[name], f"{folder}/{name}.parquet"), tables)
-    return column_profiles(dict(zip(tables, stored)))
+    dataset = open_dataset(spark, data)
+    return column_profiles(write_tables(spark, dataset.table, dataset.names(), output_folder(spark, output_dir)))
 
 
 def ingest_receival_files(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:

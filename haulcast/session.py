@@ -17,9 +17,6 @@ from pyspark.sql.types import StructType
 
 from haulcast.errors import InputError
 
-# The JVM only interprets larger methods, which Spark would generate for typing a wide CSV table.
-COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 # Jobs give the same results in any session. These settings only make them faster or leaner.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,7 +29,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    **COMPILABLE_CODE,
+    # The JVM only interprets larger methods, which Spark would generate for typing a wide CSV table.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _MAX_CONCURRENT_JOBS = 8

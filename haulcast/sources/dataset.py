@@ -64,9 +64,13 @@ class Dataset:
         path = self.find(name)
         return read_table(self.spark, path, name) if path else small_table(self.spark, [], TABLES[name].schema)
 
-    def tables(self) -> dict[str, DataFrame]:
+    def names(self) -> list[str]:
         """The tables that a forecaster is handed, leaving out optional ones that are absent."""
-        names = [*REQUIRED_DATASET_TABLES, *filter(self.find, OPTIONAL_DATASET_TABLES)]
+        return [*REQUIRED_DATASET_TABLES, *filter(self.find, OPTIONAL_DATASET_TABLES)]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables of :meth:`names`, opened side by side."""
+        names = self.names()
         return dict(zip(names, in_parallel(self.spark, self.table, names)))
 
     def lines(self, name: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.session import scratch_path
+from haulcast.session import in_parallel, scratch_path
 from haulcast.sources import files
 from haulcast.sources.schemas import ID_HEADER, TABLES
 
@@ -45,6 +46,24 @@ def write_table(
     return reader.parquet(files.literal(path)).select(*[f"`{name}`" for name in table.columns])
 
 
+def write_tables(
+    spark: SparkSession, read: Callable[[str], DataFrame], names: Sequence[str], folder: str
+) -> dict[str, DataFrame]:
+    """Read and write tables side by side, and publish them as ``<name>.parquet`` only once all have been written."""
+    paths = {name: f"{folder}/{name}.parquet" for name in names}
+    with ExitStack() as unpublished:
+        staged = {name: unpublished.enter_context(files.publishing(spark, paths[name])) for name in names}
+
+        def write(name: str) -> DataFrameReader:
+            table = read(name)
+            table.write.parquet(staged[name])
+            return spark.read.schema(table.schema)
+
+        readers = in_parallel(spark, write, names)
+    _log.info("Wrote %d tables to %s", len(names), folder)
+    return {name: reader.parquet(files.literal(paths[name])) for name, reader in zip(names, readers)}
+
+
 def write_submission(forecast: DataFrame, folder: str, name: str, *, single_file: bool = False) -> str:
     """Publish ``id`` and ``predicted_weight`` as ``<folder>/<name>.csv`` and return that path.
 

@@ -11,6 +11,8 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from haulcast import Dataset, InputError, read_csv
 from haulcast.cli import main
@@ -89,6 +91,13 @@ def test_blocks_do_not_depend_on_the_session_and_leave_it_unchanged(spark, tmp_p
         assert rows_of(tables["receivals"], "row_no", "rm_id") == [(1, 365), (2, 7)]
 
 
+def test_a_folder_with_one_unreadable_table_replaces_nothing(spark, tmp_path):
+    data = write_files(tmp_path / "data", DATA_FOLDER | {"sample_submission.csv": "ID,predicted_weight\n1,12 kg\n"})
+    with pytest.raises((Py4JJavaError, PySparkException), match="12 kg"):
+        ingestion.load_dataset_folder(spark, data, str(tmp_path / "typed"))
+    assert not list(tmp_path.glob("typed/*.parquet"))
+
+
 def test_files_that_only_spark_can_open_are_read_whole(spark, tmp_path, monkeypatch):
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'n,note\n300,"x\ny"\n'))
     folder = write_files(tmp_path, {"a.csv": f"n,note\n{NOTES}"})
