@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.llm.documents import staged
 from haulcast.operators.joins import lookup
-from haulcast.operators.ranking import top_per_group
-from haulcast.session import task_count
+from haulcast.operators.ordered import accumulate_in_chunks, position
 
 _SCORE_UNIT = 1000
 
@@ -44,12 +44,11 @@ def score_collocations(counts: DataFrame, absorb_percent: int = 100) -> DataFram
 def top_collocations(scored: DataFrame, k: int = 2000) -> DataFrame:
     """Each language's first ``k`` by falling score, falling count and rising phrase, with their ``rank`` from 1.
 
-    A language is first cut to ``k`` within each of many salts, so that no task has to sort all its phrases.
+    The ranks are counted in chunks, so that no task has to sort a whole language.
     """
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    salted = scored.withColumn("salt", F.pmod(F.xxhash64("phrase"), task_count(scored.sparkSession)))
-    ranked = top_per_group(top_per_group(salted, ["lang", "salt"], order, k, "rank"), ["lang"], order, k, "rank")
-    return ranked.select("lang", F.col("rank").cast("long"), *scored.columns[1:])
+    scored, order = staged(scored), [-F.col("score"), -F.col("a"), "phrase"]
+    ranked = accumulate_in_chunks(scored, ["lang"], order, {"rank": position()}, scored.count())
+    return ranked.where(F.col("rank") <= k).select("lang", "rank", *scored.columns[1:])
 
 
 def _exact(count: str) -> str:
