@@ -13,8 +13,7 @@ Prefixes that share a cell merely travel together: counts always rest on the wor
 from __future__ import annotations
 
 from collections.abc import Iterator
-from copy import deepcopy
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -35,7 +34,8 @@ from haulcast.session import task_count
 _PORTION_BYTES = 1 << 20
 # A plan has at most one table of this many cells per word of depth. Only those tables are collected and broadcast.
 _MIN_CELL_BITS, _MAX_CELL_BITS = 12, 22
-_CELLS_PER_BUDGET = 4
+_CELLS_PER_BUDGET = 16
+_FEW_SUFFIXES = 1 / 3
 _GROUPS_PER_TASK = 4
 _EXTENDED = -1
 _PACKS = pa.schema({"group": pa.int32(), "lang": pa.string(), "leaves": pa.binary()})
@@ -104,8 +104,8 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, bud
         raise ValueError("max_words must be 1 to 255, and min_count and budget at least 1")
     lang = F.coalesce(F.make_valid_utf8("lang"), F.lit("und"))
     texts = docs.select(lang.alias("lang"), whole_text().cast("binary").alias("text"))
-    plan = plan_prefixes(texts, max_words, budget)
-    shared = docs.sparkSession.sparkContext.broadcast(plan)
+    plan = plan_prefixes(texts, max_words, budget, _cell_count(docs, budget))
+    shared = docs.sparkSession.sparkContext.broadcast(asdict(plan))
     n_tasks = max(min(plan.n_groups, task_count(docs.sparkSession)), plan.n_groups // _GROUPS_PER_TASK)
     return staged(
         texts.mapInArrow(partial(_scatter, shared, max_words), from_arrow_schema(_PACKS))
@@ -118,22 +118,38 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, bud
     )
 
 
-def plan_prefixes(texts: DataFrame, depth: int, budget: int) -> PrefixPlan:
-    """Lengthen the prefixes that have too many suffixes, with one scan of ``lang`` and binary ``text`` per word."""
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    plan = PrefixPlan(1 << min(max((_CELLS_PER_BUDGET * n_bytes // budget).bit_length(), _MIN_CELL_BITS), _MAX_CELL_BITS))
-    for _ in range(depth):
-        count_cells = partial(_count_cells, texts.sparkSession.sparkContext.broadcast(deepcopy(plan)), depth)
-        counted = texts.mapInArrow(count_cells, "cell long, size long").groupBy("cell").sum("size").toArrow()
-        sizes = np.zeros(plan.n_cells, np.int64)
-        sizes[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
-        plan.add_level(sizes, budget)
-        if sizes.max() <= budget:
-            break
+def plan_prefixes(texts: DataFrame, depth: int, budget: int, n_cells: int = 1 << _MIN_CELL_BITS) -> PrefixPlan:
+    """Lengthen the prefixes that have too many suffixes, by scans of ``lang`` and binary ``text``.
+
+    A scan settles one more word. Once few suffixes are left, it counts them for all further lengths at once. Those
+    counts may include suffixes that a shorter prefix takes, which only leaves some groups emptier than they could be.
+    """
+    plan, counted, n_suffixes, n_pending = PrefixPlan(n_cells), [], 0, 1
+    while n_pending and len(plan.tables) < depth:
+        if not counted:
+            n_lengths = depth - len(plan.tables) if n_pending <= _FEW_SUFFIXES * n_suffixes else 1
+            counted = list(_cell_sizes(texts, plan, depth, n_lengths))
+        plan.add_level(sizes := counted.pop(0), budget)
+        n_suffixes, n_pending = n_suffixes or sizes.sum(), sizes[sizes > budget].sum()
     plan.spread_overflow(sizes, budget)
     return plan
 
 
+def _cell_count(docs: DataFrame, budget: int) -> int:
+    """Enough cells that few are filled by chance, going by Spark's estimate of the corpus's size."""
+    n_bytes = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return 1 << min(max((_CELLS_PER_BUDGET * n_bytes // budget).bit_length(), _MIN_CELL_BITS), _MAX_CELL_BITS)
+
+
+def _cell_sizes(texts: DataFrame, plan: PrefixPlan, depth: int, n_lengths: int) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast(asdict(plan))
+    counted = texts.mapInArrow(partial(_count_cells, shared, depth, n_lengths), "cell long, size long")
+    cells, totals = (column.to_numpy() for column in counted.groupBy("cell").sum("size").toArrow().columns)
+    sizes = np.zeros((n_lengths, plan.n_cells), np.int64)
+    sizes.flat[cells] = totals
+    return sizes
+
+
 def _suffixes_of(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[WordSuffixes]:
     for batch in filter(len, batches):
         langs, sizes = batch["lang"].dictionary_encode(), lengths(batch["text"])
@@ -145,19 +161,23 @@ def _suffixes_of(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Word
                 yield from word_suffixes(texts, lang, depth, 2 * _PORTION_BYTES)
 
 
-def _count_cells(shared: Broadcast[PrefixPlan], depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The suffixes that the plan does not place yet, by the cell of their next longer prefix."""
-    plan = shared.value
-    sizes = np.zeros(plan.n_cells, np.int64)
+def _count_cells(
+    shared: Broadcast[dict], depth: int, n_lengths: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The suffixes that the plan does not place yet, by the cells of their next longer prefixes."""
+    plan = PrefixPlan(**shared.value)
+    sizes = np.zeros((n_lengths, plan.n_cells), np.int64)
     for text in _suffixes_of(batches, depth):
         _, pending, hashes = plan.route(text, np.arange(len(text.sizes)))
-        np.add.at(sizes, plan.cells(text.extended(hashes, pending, len(plan.tables))), 1)
-    yield pa.record_batch({"cell": (cells := np.flatnonzero(sizes)), "size": sizes[cells]})
+        for n_words, level in enumerate(sizes, start=len(plan.tables)):
+            hashes = text.extended(hashes, pending, n_words)
+            np.add.at(level, plan.cells(hashes), 1)
+    yield pa.record_batch({"cell": (cells := np.flatnonzero(sizes)), "size": sizes.flat[cells]})
 
 
-def _scatter(shared: Broadcast[PrefixPlan], depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scatter(shared: Broadcast[dict], depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One pack of leaves per portion of text and group. Equal suffixes are counted before they leave."""
-    plan, compressor = shared.value, zstandard.ZstdCompressor(level=1)
+    plan, compressor = PrefixPlan(**shared.value), zstandard.ZstdCompressor(level=1)
     for text in _suffixes_of(batches, depth):
         suffixes, counts, spelled = text.distinct()
         groups, pending, hashes = plan.route(text, suffixes)
@@ -169,18 +189,20 @@ def _scatter(shared: Broadcast[PrefixPlan], depth: int, batches: Iterator[pa.Rec
         offsets, data = array_parts(spelled.take(order))
         bounds = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
         packs = [
-            Leaves(data[offsets[a] : offsets[b]], sizes[a:b], counts[a:b]).packed(compressor) for a, b in pairwise(bounds)
+            Leaves(data[offsets[start] : offsets[end]], sizes[start:end], counts[start:end]).packed(compressor)
+            for start, end in pairwise(bounds)
         ]
         yield pa.record_batch([groups[bounds[:-1]], [text.lang] * len(packs), packs], schema=_PACKS)
 
 
 def _read_subtrees(
-    shared: Broadcast[PrefixPlan], depth: int, min_count: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast[dict], depth: int, min_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The frequent nodes of each group's subtrees, and its share of all nodes above them."""
+    plan = PrefixPlan(**shared.value)
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for (group, lang), packs in groupby(rows, itemgetter(0, 1)):
-        min_counts = [1 if n_words <= shared.value.shared_depth(group) else min_count for n_words in range(depth + 1)]
+        min_counts = [1 if n_words <= plan.shared_depth(group) else min_count for n_words in range(depth + 1)]
         n_words, phrases, totals = zip(*subtree_nodes(Leaves.unpacked([pack for *_, pack in packs]), min_counts))
         n_words = np.repeat(np.int32(n_words), [len(each) for each in totals])
         columns = [pa.repeat(lang, len(n_words)), n_words, pa.concat_arrays(phrases), np.concatenate(totals)]
