@@ -6,14 +6,14 @@ is extended by a word, until all fit. Prefixes are then packed into groups that
 each suffix, truncated, to its group, whose subtrees are built by one task. A phrase's count is the total of the leaves
 below its node, so rare phrases end in the task. Only the few nodes above the cuts are added up across groups.
 
-Prefixes are counted by hash, in a bounded number of cells, so that the plan's size does not follow the vocabulary.
+Prefixes are counted by hash, in a fixed number of cells, so that the plan's size does not follow the vocabulary.
 Prefixes that share a cell merely travel together: counts always rest on the words themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -32,12 +32,12 @@ from haulcast.llm.suffix_trees import Leaves, WordSuffixes, array_parts, subtree
 from haulcast.session import task_count
 
 _PORTION_BYTES = 1 << 20
-# A plan has at most one table of this many cells per word of depth. Only those tables are collected and broadcast.
-_MIN_CELL_BITS, _MAX_CELL_BITS = 12, 22
-_CELLS_PER_BUDGET = 16
+_N_CELLS = 1 << 20
+_CELLS_PER_SLICE = 1 << 16
 _FEW_SUFFIXES = 1 / 3
 _GROUPS_PER_TASK = 4
 _EXTENDED = -1
+_SLICES = pa.schema({"first": pa.int64(), "counts": pa.binary()})
 _PACKS = pa.schema({"group": pa.int32(), "lang": pa.string(), "leaves": pa.binary()})
 _NODES = pa.schema({"lang": pa.string(), "n_words": pa.int32(), "phrase": pa.binary(), "count": pa.int64()})
 
@@ -84,28 +84,32 @@ class PrefixPlan:
 
     def cells(self, hashes: np.ndarray) -> np.ndarray:
         """The cell of each prefix."""
-        return (hashes & np.uint64(self.n_cells - 1)).astype(np.int64)
+        return (hashes % np.uint64(self.n_cells)).astype(np.int64)
 
     def shared_depth(self, group: int) -> int:
         """The depth through which a group's nodes may have leaves in other groups too."""
         return int(np.searchsorted(self.limits, group, side="right"))
 
 
-def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, budget: int = 1 << 19) -> DataFrame:
+def count_phrases(
+    docs: DataFrame, max_words: int = 5, min_count: int = 100, budget: int = 1 << 19, n_cells: int = _N_CELLS
+) -> DataFrame:
     """Per ``lang``, each ``phrase`` of up to ``max_words`` that occurs ``min_count`` times: ``n_words`` and ``count``.
 
     A to Z are lower-cased. Texts break at ``.,;:!?`` and line ends, which no phrase crosses, and words are separated
     by spaces and tabs. Occurrences may overlap, and repeated rows each count. The empty phrase has the number of all
     words, however few. A null ``lang`` is ``und``, a null text is empty, and no other column is read.
 
-    ``budget`` is the number of suffixes that a task holds at once. It does not affect the result.
+    ``budget`` is the number of suffixes that a task holds at once. The plan, which is all that is collected and
+    broadcast, has ``n_cells`` numbers per word of depth. Neither affects the result. Once the corpus has more words
+    than their product, rare phrases no longer end in the tasks, and the final sum has more to shuffle.
     """
-    if not 1 <= max_words < 256 or min_count < 1 or budget < 1:
-        raise ValueError("max_words must be 1 to 255, and min_count and budget at least 1")
+    if not 1 <= max_words < 256 or min(min_count, budget, n_cells) < 1:
+        raise ValueError("max_words must be 1 to 255, and min_count, budget and n_cells at least 1")
     lang = F.coalesce(F.make_valid_utf8("lang"), F.lit("und"))
     texts = docs.select(lang.alias("lang"), whole_text().cast("binary").alias("text"))
-    plan = plan_prefixes(texts, max_words, budget, _cell_count(docs, budget))
-    shared = docs.sparkSession.sparkContext.broadcast(asdict(plan))
+    plan = plan_prefixes(texts, max_words, budget, n_cells)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(plan))
     n_tasks = max(min(plan.n_groups, task_count(docs.sparkSession)), plan.n_groups // _GROUPS_PER_TASK)
     return staged(
         texts.mapInArrow(partial(_scatter, shared, max_words), from_arrow_schema(_PACKS))
@@ -118,7 +122,7 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, bud
     )
 
 
-def plan_prefixes(texts: DataFrame, depth: int, budget: int, n_cells: int = 1 << _MIN_CELL_BITS) -> PrefixPlan:
+def plan_prefixes(texts: DataFrame, depth: int, budget: int, n_cells: int = _N_CELLS) -> PrefixPlan:
     """Lengthen the prefixes that have too many suffixes, by scans of ``lang`` and binary ``text``.
 
     A scan settles one more word. Once few suffixes are left, it counts them for all further lengths at once. Those
@@ -135,19 +139,34 @@ def plan_prefixes(texts: DataFrame, depth: int, budget: int, n_cells: int = 1 <<
     return plan
 
 
-def _cell_count(docs: DataFrame, budget: int) -> int:
-    """Enough cells that few are filled by chance, going by Spark's estimate of the corpus's size."""
-    n_bytes = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 1 << min(max((_CELLS_PER_BUDGET * n_bytes // budget).bit_length(), _MIN_CELL_BITS), _MAX_CELL_BITS)
+def _cell_sizes(texts: DataFrame, plan: PrefixPlan, depth: int, n_lengths: int) -> np.ndarray:
+    """Tasks count all cells, and their counts are added up slice by slice. Only the sums reach the driver."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(plan))
+    counted = texts.mapInArrow(partial(_count_cells, shared, depth, n_lengths), from_arrow_schema(_SLICES))
+    sizes = np.zeros(n_lengths * plan.n_cells, np.int64)
+    for first, counts in counted.repartition("first").mapInArrow(_add_slices, counted.schema).collect():
+        sizes[first : first + _CELLS_PER_SLICE] = _unpacked(counts)
+    return sizes.reshape(n_lengths, plan.n_cells)
 
 
-def _cell_sizes(texts: DataFrame, plan: PrefixPlan, depth: int, n_lengths: int) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(asdict(plan))
-    counted = texts.mapInArrow(partial(_count_cells, shared, depth, n_lengths), "cell long, size long")
-    cells, totals = (column.to_numpy() for column in counted.groupBy("cell").sum("size").toArrow().columns)
-    sizes = np.zeros((n_lengths, plan.n_cells), np.int64)
-    sizes.flat[cells] = totals
-    return sizes
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for first, counts in _rows(batches):
+        sums[first] = sums.get(first, 0) + _unpacked(counts)
+    yield _packed(sums)
+
+
+def _packed(slices: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    used = {first: zstandard.compress(counts.tobytes(), 1) for first, counts in slices.items() if counts.any()}
+    return pa.record_batch([list(used), list(used.values())], schema=_SLICES)
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(counts), np.int64)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
 def _suffixes_of(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[WordSuffixes]:
@@ -172,7 +191,8 @@ def _count_cells(
         for n_words, level in enumerate(sizes, start=len(plan.tables)):
             hashes = text.extended(hashes, pending, n_words)
             np.add.at(level, plan.cells(hashes), 1)
-    yield pa.record_batch({"cell": (cells := np.flatnonzero(sizes)), "size": sizes.flat[cells]})
+    firsts = range(0, sizes.size, _CELLS_PER_SLICE)
+    yield _packed({first: sizes.ravel()[first : first + _CELLS_PER_SLICE] for first in firsts})
 
 
 def _scatter(shared: Broadcast[dict], depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +220,7 @@ def _read_subtrees(
 ) -> Iterator[pa.RecordBatch]:
     """The frequent nodes of each group's subtrees, and its share of all nodes above them."""
     plan = PrefixPlan(**shared.value)
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for (group, lang), packs in groupby(rows, itemgetter(0, 1)):
+    for (group, lang), packs in groupby(_rows(batches), itemgetter(0, 1)):
         min_counts = [1 if n_words <= plan.shared_depth(group) else min_count for n_words in range(depth + 1)]
         n_words, phrases, totals = zip(*subtree_nodes(Leaves.unpacked([pack for *_, pack in packs]), min_counts))
         n_words = np.repeat(np.int32(n_words), [len(each) for each in totals])

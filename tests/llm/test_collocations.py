@@ -57,9 +57,9 @@ def test_the_job_matches_its_sql(spark, larger_sample):
     assert_same_table(plans.phrase_collocations(spark, larger_sample), expected)
 
 
-@pytest.mark.parametrize(("budget", "absorb_percent"), [(100, 100), (10**6, 60)])
-def test_any_budget_gives_what_brute_force_gives(spark, budget, absorb_percent):
-    counts = count_phrases(documents(spark, skewed_rows()), min_count=5, budget=budget)
+@pytest.mark.parametrize(("budget", "n_cells", "absorb_percent"), [(100, 100_000, 100), (100, 7, 100), (10**6, 64, 60)])
+def test_any_plan_gives_what_brute_force_gives(spark, budget, n_cells, absorb_percent):
+    counts = count_phrases(documents(spark, skewed_rows()), min_count=5, budget=budget, n_cells=n_cells)
     found = top_collocations(score_collocations(counts, absorb_percent), k=70)
     assert rows_of(found) == list(brute_force(skewed_rows(), 5, 70, absorb_percent))
 
