@@ -180,11 +180,11 @@ class StoredTable:
 
 def _near_keys(wanted: DataFrame, key: str, lowest: Any, highest: Any) -> Column:
     """A filter that scans can apply, and that all wanted keys pass: their span without its widest gaps."""
-    if not isinstance(lowest, int) or highest - lowest <= _PAGE_ROWS:
+    if not isinstance(lowest, int) or highest - lowest <= 1:
         return F.col(key).between(lowest, highest)
-    cell = F.shiftright(key, max(0, (highest - lowest).bit_length() - _KEY_CELL_BITS))
-    cells = wanted.where(F.isnotnull(key)).groupBy(cell).agg(F.min(key), F.max(key)).collect()
-    gaps = [(end, start) for (*_, end), (_, start, _) in pairwise(sorted(cells)) if start - end > _PAGE_ROWS]
+    bits = max(0, (highest - lowest).bit_length() - _KEY_CELL_BITS)
+    cells = wanted.where(F.isnotnull(key)).groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).collect()
+    gaps = [(end, start) for (*_, end), (_, start, _) in pairwise(sorted(cells)) if start - end > 2**bits]
     widest = heapq.nlargest(_MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
     edges = sorted([lowest, *chain.from_iterable(widest), highest])
     return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in zip(edges[::2], edges[1::2])))
