@@ -1,35 +1,24 @@
 """One byte range of a CSV file, as a task reads it. Memory depends on the longest record, not on the range.
 
 A block owns the lines that start within it, and the records that start on those lines. A record ends at an LF or
-CRLF outside quotes, and a quote opens a field only at the field's start.
+CRLF outside quotes, or at a CR if the header does. A quote opens a field only at the field's start.
 """
 
 from __future__ import annotations
 
-import bz2
 import codecs
-import gzip
-import io
-import lzma
-import posixpath
 import re
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import cached_property
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haulcast.sources.files import open_in_task
-
-DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open, ".xz": lzma.open}
-DECOMPRESSION_ERRORS = (EOFError, OSError, lzma.LZMAError, zlib.error)
+from haulcast.sources.csv_bytes import BUFFER_BYTES, CsvBytes, open_csv
 
 _CHUNK_BYTES = 4 << 20
-_BUFFER_BYTES = 1 << 16
 
 # These patterns are matched against whole lines, both by Arrow and by Python.
 _INSIDE = r'(?:[^"]|"")*'
@@ -82,15 +71,12 @@ class BlockReader(ExitStack):
                 continue
             starts, ends = lines.starts[cuts[:-1]], lines.ends[cuts[1:] - 1]
             owned = (starts < stop) & (ends > starts)
-            yield _slices(data, starts[owned], ends[owned])
+            yield _slices(self._stream.as_written(data), starts[owned], ends[owned])
             rest = lines.starts[cuts[-1]]
             within, unfinished = False, data[rest:] if rest < stop else b""
 
-    def _open(self) -> BinaryIO:
-        raw = open_in_task(self._path) if self._content is None else pa.BufferReader(self._content)
-        stream = self.enter_context(io.BufferedReader(raw, _BUFFER_BYTES))
-        decompress = decompressor(self._path)
-        return self.enter_context(decompress(stream)) if decompress else stream
+    def _open(self) -> CsvBytes:
+        return self.enter_context(open_csv(self._path, self._content))
 
     def _read_header(self) -> bytes | None:
         header = self._stream.readline().removeprefix(codecs.BOM_UTF8)
@@ -99,10 +85,10 @@ class BlockReader(ExitStack):
         within = self._lines(header).within_quotes(False)[-1]
         while within:
             line = self._stream.readline()
-            if not line or len(header) > _BUFFER_BYTES:
+            if not line or len(header) > BUFFER_BYTES:
                 raise EOFError("its header ends within a quoted field")
             header, within = header + line, self._lines(line).within_quotes(True)[-1]
-        return header.rstrip(b"\r\n") or None
+        return self._stream.as_written(header).rstrip(b"\r\n") or None
 
     def _whole_lines(self, at_least: int = 0) -> bytes:
         """The block's next lines. Beyond its end, they cover only as many bytes as are asked for."""
@@ -128,15 +114,10 @@ class BlockReader(ExitStack):
         return self._closes_ahead
 
     @cached_property
-    def _scout(self) -> BinaryIO:
+    def _scout(self) -> CsvBytes:
         return self._open()
 
 
-def decompressor(path: str) -> Callable[[BinaryIO], BinaryIO] | None:
-    """The function that opens a compressed file of this name, or None for a plain one."""
-    return DECOMPRESSORS.get(posixpath.splitext(path)[1].lower())
-
-
 class _Lines:
     """Whole lines, and what each does to the quote state: it keeps it, flips it, or sets it whatever it was.
 

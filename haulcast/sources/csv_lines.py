@@ -6,9 +6,11 @@ of lines has ``file_name``, ``row_no`` and ``csv_line``; a file's lowest ``row_n
 
 from __future__ import annotations
 
+import codecs
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,28 +19,42 @@ from haulcast.functions.text import field_values, missing_to_null, split_fields,
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import accumulate, sum_of
 from haulcast.sources import files
+from haulcast.sources.csv_bytes import DECOMPRESSION_ERRORS, DECOMPRESSORS, open_csv
 from haulcast.sources.csv_records import csv_glob
 
+_READ_BY_SPARK = ("", ".gz")
+_UNPACKED_IN_TASKS = tuple(ending for ending in DECOMPRESSORS if ending not in _READ_BY_SPARK)
+_BATCH_BYTES = 4 << 20
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or all below a folder, plain or gzipped: ``file_name`` relative to it, ``row_no`` the line number.
+    """A CSV file, or all below a folder, plain or compressed: ``file_name`` relative to it, ``row_no`` the line number.
 
-    An empty file has one empty line, so that it is not overlooked.
+    Blank lines before a header are left out. An empty file has one empty line, so that it is not overlooked. A damaged
+    compressed file fails the job that reads the lines, with its name in the error.
     """
     if not files.exists(spark, path):
         raise InputError(f"There is no CSV file or folder at {path}.")
-    if files.is_folder(spark, path):
-        options, folder = {"recursiveFileLookup": True, "pathGlobFilter": csv_glob([".gz"])}, path
+    is_folder = files.is_folder(spark, path)
+
+    def scan(kind: str, compressions: Sequence[str]) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": csv_glob(compressions)} if is_folder else {}
+        return spark.read.load(files.literal(path), kind, **options)
+
+    if not is_folder and path.lower().endswith(_UNPACKED_IN_TASKS):
+        lines = _unpacked_lines(scan("binaryFile", _UNPACKED_IN_TASKS))
     else:
-        options, folder = {}, posixpath.dirname(files.qualified(spark, path))
-    text, listing = (spark.read.load(files.literal(path), kind, **options) for kind in ("text", "binaryFile"))
-    lines = numbered_lines(text).union(files.empty_files(listing).selectExpr("1L", "path", "''"))
-    prefix_length = len(files.qualified(spark, folder).rstrip("/")) + 1
-    return lines.withColumn("file_name", F.substr("file_name", F.lit(prefix_length + 1)))
+        lines = numbered_lines(scan("text", _READ_BY_SPARK))
+        if is_folder and files.describe_listing(packed := scan("binaryFile", _UNPACKED_IN_TASKS))[0]:
+            lines = lines.union(_unpacked_lines(packed))
+    empty = files.empty_files(scan("binaryFile", (*_READ_BY_SPARK, *_UNPACKED_IN_TASKS))).selectExpr("1L", "path", "''")
+    folder = files.qualified(spark, path) if is_folder else posixpath.dirname(files.qualified(spark, path))
+    prefix_length = len(folder.rstrip("/")) + 1
+    return lines.union(empty).withColumn("file_name", F.substr("file_name", F.lit(prefix_length + 1)))
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
-    """A scan of text files as a table of lines, with the whole path as ``file_name``.
+    """A scan of text files as a table of lines from each header on, with the whole path as ``file_name``.
 
     Large files are read in parallel blocks. A first pass counts the lines of each block, which gives
     line numbers without sorting or shuffling the lines.
@@ -49,18 +65,20 @@ def numbered_lines(text: DataFrame) -> DataFrame:
         "monotonically_increasing_id() AS _serial",
         "value AS csv_line",
     )
-    through_block = F.sum("_n_lines").over(Window.partitionBy("_file").orderBy("_block"))
+    whole_file = Window.partitionBy("_file")
     blocks = (
         lines.groupBy("_file", "_block")
-        .agg(F.count("*").alias("_n_lines"), F.max("_serial").alias("_last_serial"))
-        .select(
-            "_file",
-            "_block",
-            F.expr("url_decode(replace(_file, '+', '%2B')) AS file_name"),
-            (through_block - F.col("_last_serial")).alias("_shift"),
+        .agg(
+            F.expr("count(*) AS _n_lines"),
+            F.expr("max(_serial) AS _last_serial"),
+            F.expr(r"min(_serial) FILTER (WHERE csv_line RLIKE r'\S') AS _first_filled"),
         )
+        .withColumn("_shift", F.sum("_n_lines").over(whole_file.orderBy("_block")) - F.col("_last_serial"))
+        .withColumn("_header_row", F.min(F.col("_first_filled") + F.col("_shift")).over(whole_file))
+        .selectExpr("_file", "_block", "_shift", "_header_row", "url_decode(replace(_file, '+', '%2B')) AS file_name")
     )
-    return lookup(lines, blocks, ["_file", "_block"]).selectExpr("_serial + _shift AS row_no", "file_name", "csv_line")
+    numbered = lookup(lines, blocks, ["_file", "_block"]).withColumn("row_no", F.expr("_serial + _shift"))
+    return numbered.where("row_no >= nvl(_header_row, 1)").select("row_no", "file_name", "csv_line")
 
 
 def numbered_across_files(lines: DataFrame) -> DataFrame:
@@ -94,3 +112,31 @@ def records(lines: DataFrame, headers: DataFrame, file_keys: Sequence[str], colu
         .withColumns({name: unquote(name) for name in columns})
         .withColumns({name: missing_to_null(name) for name in columns})
     )
+
+
+def _unpacked_lines(listing: DataFrame) -> DataFrame:
+    """:func:`numbered_lines` for the files of a ``binaryFile`` scan whose compression Spark does not know."""
+    _, _, is_direct = files.describe_listing(listing)
+    packed = listing.select("path") if is_direct else listing.select("path", "content")
+    lines = packed.mapInArrow(_unpack, "row_no bigint, file_name string, csv_line binary")
+    return lines.withColumn("csv_line", F.col("csv_line").cast("string"))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            yield from _lines_of(file["path"], file.get("content"))
+        except DECOMPRESSION_ERRORS as error:
+            raise InputError(f"{file['path']} is cut off or damaged: {error}.") from error
+
+
+def _lines_of(path: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    with open_csv(path, content) as stream:
+        n_before, lines = 0, [stream.readline().removeprefix(codecs.BOM_UTF8)]
+        while lines[0].isspace():
+            n_before, lines = n_before + 1, [stream.readline()]
+        while lines:
+            numbers = pa.array(range(n_before + 1, n_before + len(lines) + 1), pa.int64())
+            texts = [stream.as_written(line).rstrip(b"\r\n") for line in lines]
+            yield pa.record_batch({"row_no": numbers, "file_name": pa.repeat(path, len(lines)), "csv_line": texts})
+            n_before, lines = n_before + len(lines), stream.readlines(_BATCH_BYTES)

@@ -26,7 +26,8 @@ from haulcast.operators.ordered import Frame, Measure, accumulate, max_of, sum_o
 from haulcast.operators.skew import GroupSizes
 from haulcast.session import materialised, task_count
 from haulcast.sources import files
-from haulcast.sources.csv_blocks import DECOMPRESSION_ERRORS, DECOMPRESSORS, BlockReader, decompressor
+from haulcast.sources.csv_blocks import BlockReader
+from haulcast.sources.csv_bytes import DECOMPRESSION_ERRORS, DECOMPRESSORS, decompressor
 
 _COMPRESSION = "|".join(map(re.escape, DECOMPRESSORS))
 _COMPRESSED_ENDING = rf"(?i)(?:{_COMPRESSION})$"
@@ -55,9 +56,9 @@ def is_csv_name(path: str) -> bool:
     return re.search(CSV_ENDING, path.rstrip("/")) is not None
 
 
-def csv_glob(compressions: Sequence[str] = tuple(DECOMPRESSORS)) -> str:
-    """The glob pattern for the names of plain CSV files and of those with one of these further endings."""
-    endings = ",".join(f".csv{ending}" for ending in ("", *compressions))
+def csv_glob(compressions: Sequence[str] = ("", *DECOMPRESSORS)) -> str:
+    """The glob pattern for names that end in ``.csv`` and then one of ``compressions``, in any case."""
+    endings = ",".join(f".csv{ending}" for ending in compressions)
     return "*{%s}" % re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", endings)
 
 
