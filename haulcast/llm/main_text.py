@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,14 +36,16 @@ _DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_TEXT_BLOCKS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.3) -> DataFrame:
     """Add ``text``, the article in each row's whole ``html``, with one line per block and single spaces within it.
 
-    Besides the densest part of a page, another that reaches the threshold is kept if it is built alike, or if its
-    density sum is at least ``min_share`` of that part's. Of equally dense parts the first leads.
+    Besides the densest part of a page, another that reaches the threshold is kept if it is built alike, lies in the
+    same ``article`` element, or has a density sum of at least ``min_share`` of that part's. The headline, and the
+    paragraphs and subheadings between these, come with them. Of equally dense parts the first leads.
 
     The text is empty for a null page and for one that has only furniture. Broken markup and any depth of nesting are
     accepted. Rows are treated one by one, so repeated ones stay and nothing is shuffled. Other columns pass through,
@@ -78,6 +80,7 @@ class PageDensities:
     def __init__(self, elements: Sequence[Element]):
         self.elements = elements
         own_chars = [sum(len(child.strip()) for child in each.children if isinstance(child, str)) for each in elements]
+        self.own_chars = own_chars
         self.chars, self.tags = self._totals(own_chars), [n - 1 for n in self._totals([1] * len(elements))]
         is_link = [each.tag == "a" and "href" in each.attributes for each in elements]
         in_link = self._inherited(is_link)
@@ -101,19 +104,16 @@ class PageDensities:
             return []
         peak = self._narrowed(peaks[0], peaks)
         path = list(_ancestry(peak))
-        if article := next((each for each in path if each.tag == "article"), None):
-            return [*self._title_before(article), article]
-
         threshold = min(self.density[each.number] for each in path)
-        scope = next((each for each in path if _is_main(each)), path[-1])
+        scope = next(filter(_is_marked_as_content, path), path[-1])
         below_threshold = self._inherited([density < threshold for density in self.density])
-        found = {peaks[each.number] for each in self._subtree(scope) if not below_threshold[each.number]}
-        parts = [peak, *(each for each in found - {None, *path} if self._belongs_with(each, peak, min_share))]
-        outermost: list[Element] = []
-        for part in sorted(parts, key=lambda each: each.number):
-            if not outermost or not self._holds(outermost[-1], part):
-                outermost.append(part)
-        return [*self._title_before(outermost[0]), *outermost]
+        dense = [each for each in self._subtree(scope) if not below_threshold[each.number]]
+        if scope.tag == "article":
+            parts = [self._widened(path, dense, scope)]
+        else:
+            found = {peaks[each.number] for each in dense} - {None, *path}
+            parts = self._outermost([peak, *(each for each in found if self._belongs_with(each, peak, min_share))])
+        return self._with_loose_blocks([*self._title_before(parts[0]), *parts], scope)
 
     def blocks(self, part: Element) -> Iterator[str]:
         """The text of a subtree, cut where a block starts or ends, without furniture and lists of links."""
@@ -155,6 +155,39 @@ class PageDensities:
         large = [each for each in inner if 2 * self._plain_chars(each) > self._plain_chars(peak)]
         return peaks[large[-1].number] if large and peak.tag != "article" else peak
 
+    def _widened(self, path: Sequence[Element], dense: Sequence[Element], article: Element) -> Element:
+        """The first subtree on ``path`` that also holds the article's other dense parts and text blocks."""
+        mere_wrappers = {each for each in path[1:] if not self.own_chars[each.number]}
+        blocks = [each for each in self._subtree(article) if each.tag in _TEXT_BLOCKS]
+        wanted = self._outermost(each for each in {*dense, *blocks} - mere_wrappers if self._plain_chars(each))
+        return next(each for each in path if self._holds(each, wanted[0]) and self._holds(each, wanted[-1]))
+
+    def _with_loose_blocks(self, parts: Sequence[Element], scope: Element) -> list[Element]:
+        """A lead paragraph or a subheading has no container that could peak.
+
+        Those beside the parts are added if they stand between the first and the last, or within marked content.
+        """
+        first, last = parts[0], parts[-1]
+        parents = {each.parent for each in parts if each.tag not in HEADINGS or self._holds(each.parent, last)} - {None}
+        chosen = set(parts)
+        parts_within = self._totals([each in chosen for each in self.elements])
+        beside = (each for each in self.elements if each.parent in parents and not parts_within[each.number])
+        loose = (each for each in beside if each.tag in _TEXT_BLOCKS and self._plain_chars(each))
+
+        def belongs(block: Element) -> bool:
+            is_marked = _is_marked_as_content(scope) and self._holds(scope, block)
+            return (is_marked or first.number < block.number < last.number) and not self._is_menu(block)
+
+        return self._outermost([*parts, *filter(belongs, loose)])
+
+    def _outermost(self, elements: Iterable[Element]) -> list[Element]:
+        """In page order, those that lie within no other."""
+        kept: list[Element] = []
+        for element in sorted(elements, key=lambda each: each.number):
+            if not kept or not self._holds(kept[-1], element):
+                kept.append(element)
+        return kept
+
     def _belongs_with(self, part: Element, peak: Element, min_share: float) -> bool:
         kinds = [(each.tag, each.attributes.get("class")) for each in (part, peak)]
         is_alike = kinds[0] == kinds[1] and (kinds[0][1] or part.tag == "section") and part.parent is peak.parent
@@ -169,10 +202,14 @@ class PageDensities:
         return [each for each in headlines if self._plain_chars(each)][-1:]
 
     def _marked_as_furniture(self, own_chars: Sequence[int], in_link: Sequence[bool]) -> list[bool]:
-        """A name or a form does not count against a wrapper of the main element, or of the headline and most text."""
+        """A name or a form does not count against a wrapper of the main element, or of the headline and most text.
+
+        An article that has all the page's headlines is as good as a main element.
+        """
         plain = self._totals([0 if linked else n for n, linked in zip(own_chars, in_link)])
-        mains = self._totals([_is_main(each) for each in self.elements])
         headlines = self._totals([each.tag == "h1" for each in self.elements])
+        has_all = [0 < n == headlines[0] for n in headlines]
+        mains = self._totals([_is_main(e) or (e.tag == "article" and has_all[e.number]) for e in self.elements])
         is_wrapper = [main or (headline and 2 * n > plain[0]) for main, headline, n in zip(mains, headlines, plain)]
         within_article = self._inherited([_is_marked_as_content(each) for each in self.elements])
         return [

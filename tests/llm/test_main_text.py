@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulcast.llm import plans
-from haulcast.llm.html_tree import parse_page
+from haulcast.llm.html_tree import CONTAINERS, parse_page
 from haulcast.llm.main_text import PageDensities, extract_main_text, main_text
 from haulcast.session import small_table
 from tests.llm.support import prose, with_clashing_columns
@@ -26,6 +26,9 @@ PARTS = {
     "text": "".join(P),
     "start": "".join(P[:3]),
     "end": P[3],
+    "lead": P[0],
+    "subheading": f"<h2>{PARAGRAPHS[1]}</h2>",
+    "rest": "".join(P[2:]),
     "lines": "<br><br>".join(PARAGRAPHS),
     "links": "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 3)}</a>' for i in range(8)) + "</ul>",
     "notice": f"<p>{prose(5, 12)}</p>",
@@ -74,12 +77,31 @@ def test_density_alone_finds_the_sample_articles(spark, larger_sample):
         "<form><div class=page-sidebar-layout><div>{title}{text}</div><div class=sidebar>{notice}</div></div></form>",
         "<main><header>{title}</header>{start}<p hidden>x</p><p style='display: none'>x</p>"
         "<div class='ad-slot'>x</div>{end}</main>{notice}",
+        "{links}<div>{title}{lead}{links}{subheading}<div>{rest}</div></div>{notice}",
+        "<div>{title}<div class=part>{lead}</div>{subheading}<div class=part>{rest}</div></div>{links}",
+        "{links}{title}<article><div>{start}</div>{end}</article>{notice}",
+        "{links}<article><div>{title}</div><div><div>{start}</div></div><div>{end}</div></article>{notice}",
+        "{links}<article class='post comments-open'>{title}{text}</article><div id=comments>{talk}</div>",
     ],
 )
 def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{layout.format(**PARTS)}") == ARTICLE
 
 
+def test_the_sample_articles_are_the_subtrees_with_the_largest_density_sum(spark, larger_sample):
+    for (source,) in rows_of(plans.read_table(spark, larger_sample, "pages"), "html"):
+        page = PageDensities(parse_page(source))
+        containers = [each for each in page.elements if each.tag in CONTAINERS]
+        assert page.article_parts(0.3) == [max(containers, key=lambda each: page.density_sum[each.number])]
+
+
+def test_the_threshold_also_decides_within_an_article():
+    thin = "<div>" + "".join(f"<span><i>{n}</i></span>" for n in range(9)) + "</div>"
+    page = "{links}<article><div>{title}{start}</div>{beside}</article>"
+    assert main_text(page.format(**PARTS, beside=thin)) == "\n".join([TITLE, *PARAGRAPHS[:3]])
+    assert main_text(page.format(**PARTS, beside=f"<div>{P[3]}</div>")) == ARTICLE
+
+
 def test_densities_match_a_recursive_count():
     def counts(node, in_link=False):
         if isinstance(node, str):
