@@ -9,6 +9,7 @@ from haulcast.evaluation.scoring import reason, verdicts, with_missing_ids
 from haulcast.functions.text import parse_boolean, parse_number, parse_whole_number
 from haulcast.session import materialised
 from haulcast.sources import csv_lines
+from haulcast.sources.csv_records import CSV_ENDING
 from haulcast.sources.schemas import ID_HEADER
 
 _FILE_KEY = ["submission_name", "file_name"]
@@ -20,11 +21,11 @@ _PREDICTION_TYPE = """
 
 
 def with_submission_names(lines: DataFrame) -> DataFrame:
-    """Name unnamed lines after their top folder or file: ``a/0.csv`` and ``a.csv`` both belong to ``a``."""
+    """Name unnamed lines after their top folder or file: ``a/0.csv`` and ``a.csv.gz`` both belong to ``a``."""
     if "submission_name" in lines.columns:
         return lines
     top_level = F.substring_index("file_name", "/", 1)
-    return lines.withColumn("submission_name", F.regexp_replace(top_level, r"(?i)\.csv$", ""))
+    return lines.withColumn("submission_name", F.regexp_replace(top_level, CSV_ENDING, ""))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

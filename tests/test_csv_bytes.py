@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from haulcast import InputError, read_csv
+from haulcast.evaluation.uploads import audit_files, with_submission_names
 from haulcast.plans import deliveries, ingestion
 from haulcast.session import session_settings
 from haulcast.sources import csv_lines, files
@@ -92,6 +93,13 @@ def test_no_gate_file_is_skipped_for_its_compression_or_misread_for_blank_lines(
     ]
 
 
+def test_a_compressed_upload_is_named_without_its_endings(spark, tmp_path):
+    (tmp_path / "trees.csv.zip").write_bytes(zipped("ID,predicted_weight\n1,5\n"))
+    (tmp_path / "zeros.CSV.GZ").write_bytes(gzip.compress(b"\nID,predicted_weight\n1,0\n2,0\n"))
+    audit = audit_files(with_submission_names(csv_lines.read_lines(spark, str(tmp_path))))
+    assert rows_of(audit, "submission_name", "n_records", "has_id") == [("trees", 1, True), ("zeros", 2, True)]
+
+
 def test_blank_lines_before_the_header_may_fill_whole_blocks(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "\n" * 25 + "n\n\n1\n", "blank.csv": "\n"})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
