@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import cached_property
 
@@ -35,16 +35,20 @@ class BlockReader(ExitStack):
     ``header`` is the file's first record that is not blank, or None. With ``cut_lines``, a quote that is open at the
     end of a line runs on only if the line that would close it is well-formed from there. Otherwise the line was cut
     off, and its record ends with it.
+
+    :meth:`outcomes` also measures the block: ``n_bytes`` is its unpacked size, and ``lead_bytes`` the part of that
+    which still belongs to an earlier record if the block starts within quotes.
     """
 
     def __init__(self, path: str, start: int, stop: int, cut_lines: bool, content: bytes | None = None):
         super().__init__()
         self._path, self._start, self._stop, self._cut_lines, self._content = path, start, stop, cut_lines, content
         self._closes_ahead = False
+        self.n_bytes = self.lead_bytes = 0
 
     def __enter__(self) -> BlockReader:
         self._stream = self._open()
-        self.header = self._read_header()
+        self.header, self.ends_in_cr = self._read_header(), self._stream.is_swapped
         if self._start > self._stream.tell():
             self._stream.seek(self._start - 1)
             self._stream.readline(self._stop - self._start + 1)
@@ -52,12 +56,16 @@ class BlockReader(ExitStack):
 
     def outcomes(self) -> list[tuple[bool, int]]:
         """Whether the block ends within quotes, and its number of records: if it starts outside, and if within."""
-        outcomes = [(False, 0), (True, 0)]
+        outcomes, in_lead = [(False, 0), (True, 0)], True
         while data := self._whole_lines():
             lines = self._lines(data)
             for start, (within, n_records) in enumerate(outcomes):
                 states = lines.within_quotes(within)
                 outcomes[start] = bool(states[-1]), n_records + int(np.count_nonzero(lines.filled & ~states[:-1]))
+            if in_lead:
+                in_lead = bool(states.all())
+                self.lead_bytes += len(data) if in_lead else int(lines.starts[states.argmin()])
+            self.n_bytes += len(data)
         return outcomes
 
     def records(self, within: bool) -> Iterator[pa.BinaryArray]:
@@ -109,8 +117,7 @@ class BlockReader(ExitStack):
         """Look ahead to the next line that would close a quote. The scout only ever moves forwards."""
         if self._scout.tell() <= self._stream.tell():
             self._scout.seek(self._stream.tell())
-            closing = next((line for line in self._scout if b'"' in line and re.match(_CLOSES.encode(), line)), b"")
-            self._closes_ahead = bool(re.match(_CLOSES_CLEANLY.encode(), closing))
+            self._closes_ahead = bool(closes_cleanly(self._scout))
         return self._closes_ahead
 
     @cached_property
@@ -118,6 +125,12 @@ class BlockReader(ExitStack):
         return self._open()
 
 
+def closes_cleanly(lines: Iterable[bytes]) -> bool | None:
+    """Whether the first of ``lines`` that would close an open quote is well-formed from there; None if none would."""
+    closing = next((line for line in lines if b'"' in line and re.match(_CLOSES.encode(), line)), None)
+    return None if closing is None else bool(re.match(_CLOSES_CLEANLY.encode(), closing))
+
+
 class _Lines:
     """Whole lines, and what each does to the quote state: it keeps it, flips it, or sets it whatever it was.
 

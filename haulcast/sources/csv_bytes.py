@@ -29,9 +29,14 @@ _HEADER_ENDS_IN_CR = re.compile(rb"\s*+%b(?:,%b)*+\r++(?!\n)" % (_HEADER_FIELD,
 class CsvBytes(io.BufferedReader):
     """A file whose header ends in a lone CR is read with CR and LF swapped, which keeps every position."""
 
+    @property
+    def is_swapped(self) -> bool:
+        """Whether the file's lines end in a lone CR."""
+        return isinstance(self.raw, _Swapped)
+
     def as_written(self, data: bytes) -> bytes:
         """Bytes that were read, with the line breaks that the file has."""
-        return data.translate(_SWAP_LINE_ENDS) if isinstance(self.raw, _Swapped) else data
+        return data.translate(_SWAP_LINE_ENDS) if self.is_swapped else data
 
 
 @contextmanager
@@ -112,4 +117,6 @@ def _only_zip_member(stream: BinaryIO) -> BinaryIO:
 
 
 DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open, ".xz": lzma.open, ".zst": _Zstandard, ".zip": _only_zip_member}
+# The endings of the files that Spark's text reader can read by itself.
+READ_BY_SPARK = ("", ".gz")
 DECOMPRESSION_ERRORS = (EOFError, OSError, lzma.LZMAError, zlib.error, zipfile.BadZipFile)

@@ -19,11 +19,10 @@ from haulcast.functions.text import field_values, missing_to_null, split_fields,
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import accumulate, sum_of
 from haulcast.sources import files
-from haulcast.sources.csv_bytes import DECOMPRESSION_ERRORS, DECOMPRESSORS, open_csv
+from haulcast.sources.csv_bytes import DECOMPRESSION_ERRORS, DECOMPRESSORS, READ_BY_SPARK, open_csv
 from haulcast.sources.csv_records import csv_glob
 
-_READ_BY_SPARK = ("", ".gz")
-_UNPACKED_IN_TASKS = tuple(ending for ending in DECOMPRESSORS if ending not in _READ_BY_SPARK)
+_UNPACKED_IN_TASKS = tuple(ending for ending in DECOMPRESSORS if ending not in READ_BY_SPARK)
 _BATCH_BYTES = 4 << 20
 
 
@@ -44,10 +43,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not is_folder and path.lower().endswith(_UNPACKED_IN_TASKS):
         lines = _unpacked_lines(scan("binaryFile", _UNPACKED_IN_TASKS))
     else:
-        lines = numbered_lines(scan("text", _READ_BY_SPARK))
+        lines = numbered_lines(scan("text", READ_BY_SPARK))
         if is_folder and files.describe_listing(packed := scan("binaryFile", _UNPACKED_IN_TASKS))[0]:
             lines = lines.union(_unpacked_lines(packed))
-    empty = files.empty_files(scan("binaryFile", (*_READ_BY_SPARK, *_UNPACKED_IN_TASKS))).selectExpr("1L", "path", "''")
+    empty = files.empty_files(scan("binaryFile", (*READ_BY_SPARK, *_UNPACKED_IN_TASKS))).selectExpr("1L", "path", "''")
     folder = files.qualified(spark, path) if is_folder else posixpath.dirname(files.qualified(spark, path))
     prefix_length = len(folder.rstrip("/")) + 1
     return lines.union(empty).withColumn("file_name", F.substr("file_name", F.lit(prefix_length + 1)))

@@ -4,13 +4,16 @@ The blocks are the rows of a table, each a file and a byte range. A block cannot
 but it can tell how it would end and how many records it would have in either case. A first pass adds that to each
 row, and a prefix scan over the rows settles how each block starts and how its records are numbered. In the second
 pass a row holds all that its task needs. So no text is shuffled or copied, and nothing is collected or broadcast.
+
+Two kinds of file do not let a task seek to its block, and only their text moves. A large compressed file is unpacked
+by one task, which deals its records out to others. A large file that only Spark can open is first stored in pieces.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,8 @@ from haulcast.operators.skew import GroupSizes
 from haulcast.session import materialised, task_count
 from haulcast.sources import files
 from haulcast.sources.csv_blocks import BlockReader
-from haulcast.sources.csv_bytes import DECOMPRESSION_ERRORS, DECOMPRESSORS, decompressor
+from haulcast.sources.csv_bytes import DECOMPRESSION_ERRORS, DECOMPRESSORS, READ_BY_SPARK, decompressor
+from haulcast.sources.csv_pieces import CsvPieces, piece_reader
 
 _COMPRESSION = "|".join(map(re.escape, DECOMPRESSORS))
 _COMPRESSED_ENDING = rf"(?i)(?:{_COMPRESSION})$"
@@ -35,7 +39,10 @@ CSV_ENDING = rf"(?i)\.csv(?:{_COMPRESSION})?$"
 
 _MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 2 << 20, 128 << 20
 _WHOLE_FILE = 1 << 62
+# A file that unpacks to more than this many blocks is not left to one task.
+_MOST_BLOCKS_PER_TASK = 2
 _BLOCK = ("path", "start", "stop")
+_TEXT = ("content", "piece", "beyond")
 _SUMMARIES = pa.schema(
     {
         "path": pa.string(),
@@ -45,7 +52,10 @@ _SUMMARIES = pa.schema(
         "n_if_outside": pa.int64(),
         "stays_open": pa.bool_(),
         "n_if_within": pa.int64(),
+        "n_bytes": pa.int64(),
+        "lead_bytes": pa.int64(),
         "header_line": pa.binary(),
+        "is_indivisible": pa.bool_(),
         "damage": pa.string(),
     }
 )
@@ -65,8 +75,9 @@ def csv_glob(compressions: Sequence[str] = ("", *DECOMPRESSORS)) -> str:
 class CsvScan:
     """Some CSV files: those listed, or one file, or those in and below a folder.
 
-    A folder that is named like a CSV file holds nothing else. In any other, only CSV names count. A compressed file
-    is one block. Tasks open files through PyArrow; where only Spark can open them, each is one block of at most 2 GB.
+    A folder that is named like a CSV file holds nothing else. In any other, only CSV names count. Tasks open files
+    through PyArrow. Where only Spark can open them, plain and gzip files may still have any size, unless their lines
+    end in a lone CR, and other compressed ones up to 2 GB.
 
     Blank lines before a header and empty lines between records are skipped. A compressed file that is cut off or
     damaged is refused by name. So is a file that ends within quotes, unless ``cut_lines`` is set: then a line whose
@@ -83,15 +94,24 @@ class CsvScan:
     ):
         self._listing, self._cut_lines = _list_files(spark, source), cut_lines
         n_files, n_bytes, self._is_direct = files.describe_listing(self._listing)
-        block_bytes = block_bytes or min(max(n_bytes // task_count(spark) + 1, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
-        most_blocks = n_files + n_bytes // block_bytes
+        cut_bytes = block_bytes or _even_block_bytes(spark, n_bytes)
+        most_blocks = n_files + n_bytes // cut_bytes
         self._n_tasks = max(1, min(most_blocks, task_count(spark)), n_bytes // _MAX_BLOCK_BYTES)
 
-        summaries = self._cut(block_bytes).mapInArrow(partial(_summarise, cut_lines), from_arrow_schema(_SUMMARIES))
-        self._blocks = materialised(_settled(summaries, GroupSizes(most_blocks, most_blocks)))
-        fault, n_read, self.n_records, *headers = self._blocks.selectExpr(
-            "min(fault)", "count_if(start = 0)", "nvl(sum(n_records), 0)", "min(header)", "max(header)"
+        is_large = _is_large_text(block_bytes or _MAX_BLOCK_BYTES)
+        self._whole_files = self._listing.where(~is_large).select("path", "content")
+        self._pieces, parts, sizes = None, [self._cut(cut_bytes)], GroupSizes(most_blocks, most_blocks)
+        if not self._is_direct and not self._listing.where(is_large).isEmpty():
+            self._pieces, sizes = CsvPieces(_list_files(spark, source, "text").where(is_large)), None
+            parts.append(self._pieces.for_summaries(cut_lines))
+
+        summaries = (part.mapInArrow(partial(_summarise, cut_lines), from_arrow_schema(_SUMMARIES)) for part in parts)
+        self._blocks = materialised(_settled(reduce(DataFrame.union, summaries), sizes))
+        fault, n_read, self.n_records, unpacked, self._largest_file, *headers = self._blocks.selectExpr(
+            *("min(fault)", "count_if(start = 0)", "nvl(sum(n_records), 0)", "nvl(sum(n_bytes), 0)"),
+            *(f"nvl(max(n_bytes) FILTER (WHERE stop = {_WHOLE_FILE}), 0)", "min(header)", "max(header)"),
         ).first()
+        self._block_bytes = block_bytes or _even_block_bytes(spark, unpacked)
         if not fault and n_read < n_files:
             empty = files.empty_files(self._listing).where(F.col("path").rlike(_COMPRESSED_ENDING))
             (fault,) = empty.selectExpr("min(path) || ' is cut off or damaged: it has no bytes.'").first()
@@ -105,14 +125,14 @@ class CsvScan:
 
         Further columns are given as expressions of a file's ``path`` and ``header``, the array of its names.
         """
-        carried = [value.alias(name) for name, value in per_file.items()]
-        blocks = self._blocks.where("n_records > 0").select(*_BLOCK, "starts_within", "n_before", *carried)
-        schema = StructType([blocks.schema[name] for name in per_file]).add("record_no", "long").add("record", "binary")
-        if self._is_direct:
-            blocks = blocks.repartition(self._n_tasks)
-        else:
-            blocks = self._listing.select("path", "content").join(blocks, "path")
-        records = blocks.mapInArrow(partial(_read_records, self._cut_lines, list(per_file)), schema)
+        blocks, parts = self._blocks.where("n_records > 0"), []
+        if self._pieces:
+            parts.append(self._read(self._pieces.for_records(self._blocks).where("n_records > 0"), per_file))
+        if self._largest_file > (most_bytes := _MOST_BLOCKS_PER_TASK * self._block_bytes):
+            is_long = F.expr(f"stop <=> {_WHOLE_FILE} AND n_bytes > {most_bytes}")
+            blocks, long = blocks.where(~is_long), blocks.where(is_long)
+            parts.append(_dealt_out(self._read(self._openable(long), per_file), long, self._block_bytes))
+        records = reduce(DataFrame.union, parts, self._read(self._openable(blocks), per_file))
         return records.withColumn("record", F.col("record").cast("string"))
 
     def file_without(self, *names: str) -> str | None:
@@ -123,14 +143,41 @@ class CsvScan:
 
     def _cut(self, block_bytes: int) -> DataFrame:
         if not self._is_direct:
-            return self._listing.selectExpr("path", "0L AS start", f"{_WHOLE_FILE} AS stop", "content")
+            return self._whole_files.selectExpr("*", "0L AS start", f"{_WHOLE_FILE} AS stop")
         size = f"if(path RLIKE r'{_COMPRESSED_ENDING}', {_WHOLE_FILE}, {block_bytes:d})"
         starts = self._listing.selectExpr("path", f"explode(sequence(0L, length - 1, {size})) AS start")
         return starts.selectExpr("*", f"start + {size} AS stop").repartition(self._n_tasks)
 
+    def _openable(self, blocks: DataFrame) -> DataFrame:
+        return blocks.repartition(self._n_tasks) if self._is_direct else self._whole_files.join(blocks, "path")
+
+    def _read(self, blocks: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+        carried = [value.alias(name) for name, value in per_file.items()]
+        text = [name for name in _TEXT if name in blocks.columns]
+        blocks = blocks.select(*_BLOCK, "starts_within", "n_before", *text, *carried)
+        schema = StructType([blocks.schema[name] for name in per_file]).add("record_no", "long").add("record", "binary")
+        return blocks.mapInArrow(partial(_read_records, self._cut_lines, list(per_file)), schema)
+
+
+def _even_block_bytes(spark: SparkSession, n_bytes: int) -> int:
+    return min(max(n_bytes // task_count(spark) + 1, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
 
-def _list_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+
+def _is_large_text(most_bytes: int) -> Column:
+    """Of a file scan, the files above this size that Spark reads as text. It is decided before any is opened."""
+    other_endings = "|".join(re.escape(ending) for ending in DECOMPRESSORS if ending not in READ_BY_SPARK)
+    return F.expr(f"_metadata.file_size > {most_bytes:d} AND _metadata.file_name NOT RLIKE r'(?i)({other_endings})$'")
+
+
+def _dealt_out(records: DataFrame, blocks: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``records`` of these long ``blocks``, with a task for each run that would fill a usual block."""
+    n_records, n_bytes = blocks.agg(F.sum("n_records"), F.sum("n_bytes")).first()
+    n_tasks = min(n_records, n_bytes // block_bytes + 1)
+    return records.repartitionById(n_tasks, F.expr(f"int(record_no DIV {n_records // n_tasks + 1} % {n_tasks})"))
+
+
+def _list_files(spark: SparkSession, source: str | Sequence[str], kind: str = "binaryFile") -> DataFrame:
+    reader = spark.read.format(kind).options(recursiveFileLookup=True, lineSep="\n")
     if not isinstance(source, str):
         return reader.load([files.literal(path) for path in source])
     if files.is_folder(spark, source) and not is_csv_name(source):
@@ -141,7 +188,7 @@ def _list_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
         raise InputError(f"There is no CSV file or folder at {source}.") from error
 
 
-def _settled(summaries: DataFrame, sizes: GroupSizes) -> DataFrame:
+def _settled(summaries: DataFrame, sizes: GroupSizes | None) -> DataFrame:
     """The prefix scan. A block keeps the quote state, flips it, or sets it whatever it was.
 
     So the state before a block is the last one that was set, flipped as often as the blocks since then have flipped it.
@@ -161,32 +208,38 @@ def _settled(summaries: DataFrame, sizes: GroupSizes) -> DataFrame:
         .withColumn("starts_within", F.expr("(nvl(last_setting.state, 0) + nvl(flips, 0)) % 2 = 1"))
         .withColumn("n_records", F.expr("if(starts_within, n_if_within, n_if_outside)"))
     )
-    unclosed = "start = last_start AND if(starts_within, stays_open, opens)"
+    fault = """CASE
+        WHEN is_indivisible AND start < last_start
+            THEN ' can be opened only by Spark, which needs a header that ends in LF at the start of so large a file.'
+        WHEN start = last_start AND if(starts_within, stays_open, opens) THEN ' ends within a quoted field.'
+        ELSE damage END"""
     numbered = accumulate(started, [], ["path", "start"], {"n_through": sum_of("n_records")}, sizes)
     return numbered.withColumn("names", field_values("string(header)")).selectExpr(
-        *(*_BLOCK, "starts_within", "n_records"),
+        *(*_BLOCK, "starts_within", "n_records", "n_bytes", "lead_bytes"),
         "n_through - n_records AS n_before",
         "slice(names, 1, array_max(transform(names, (name, i) -> if(name = '', 0, i + 1)))) AS header",
-        f"path || if({unclosed}, ' ends within a quoted field.', damage) AS fault",
+        f"path || {fault} AS fault",
     )
 
 
 def _summarise(cut_lines: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, block in _each_block(batches):
-        place = [block[name] for name in _BLOCK]
+        place = [block.get(name) for name in _BLOCK]
         try:
-            with BlockReader(*place, cut_lines, block.get("content")) as reader:
+            with _reader(block, cut_lines) as reader:
                 outside, within = reader.outcomes()
-                summary = (*place, *outside, *within, None if block["start"] else reader.header, None)
+                header = None if block["start"] else reader.header
+                is_indivisible = "piece" in block and (reader.ends_in_cr or not reader.header)
+                summary = (*place, *outside, *within, reader.n_bytes, reader.lead_bytes, header, is_indivisible, None)
         except (DECOMPRESSION_ERRORS if decompressor(block["path"]) else EOFError) as error:
-            summary = (*place, False, 0, False, 0, None, f" is cut off or damaged: {error}.")
+            summary = (*place, False, 0, False, 0, 0, 0, None, False, f" is cut off or damaged: {error}.")
         yield pa.RecordBatch.from_struct_array(pa.array([summary], pa.struct(_SUMMARIES)))
 
 
 def _read_records(cut_lines: bool, carried: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, block in _each_block(batches):
         n_before = block["n_before"]
-        with BlockReader(*(block[name] for name in _BLOCK), cut_lines, block.get("content")) as reader:
+        with _reader(block, cut_lines) as reader:
             for records in reader.records(block["starts_within"]):
                 columns = {name: row[name].take(np.zeros(len(records), np.int32)) for name in carried}
                 numbers = n_before + np.arange(1, len(records) + 1)
@@ -194,6 +247,12 @@ def _read_records(cut_lines: bool, carried: list[str], batches: Iterator[pa.Reco
                 n_before += len(records)
 
 
+def _reader(block: dict, cut_lines: bool) -> BlockReader:
+    if "piece" in block:
+        return piece_reader(block, cut_lines)
+    return BlockReader(*(block[name] for name in _BLOCK), cut_lines, block.get("content"))
+
+
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
     for batch in batches:
         for i in range(len(batch)):
