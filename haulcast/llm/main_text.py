@@ -25,15 +25,23 @@ from haulcast.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_
 # The tags, ARIA roles and words in a class or id by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
+    "sidebar signup social sponsor subscribe toolbar widget".split()
 )
+# The headings that open a discussion, with or without a count, and the elements that hold its posts.
+_DISCUSSION_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+_POST_TAGS = frozenset("article div form ol section ul".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A name that starts like this describes the article, as in "has-sidebar" or "tag-social".
 _DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HOME_ADDRESS = re.compile(r"(?:(?:https?:)?//[^/]*)?/?(?:index\.\w+)?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _TEXT_BLOCKS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
@@ -83,6 +91,9 @@ class PageDensities:
         self.own_chars = own_chars
         self.chars, self.tags = self._totals(own_chars), [n - 1 for n in self._totals([1] * len(elements))]
         is_link = [each.tag == "a" and "href" in each.attributes for each in elements]
+        # The headline may link to its own page, whereas several such links are teasers.
+        if len(permalinks := list(filter(_is_headline_link, elements))) == 1:
+            is_link[permalinks[0].number] = False
         in_link = self._inherited(is_link)
         self.is_furniture = self._inherited(self._marked_as_furniture(own_chars, in_link))
         self.furniture_chars = self._totals([n * furniture for n, furniture in zip(own_chars, self.is_furniture)])
@@ -133,7 +144,7 @@ class PageDensities:
 
     def _peaks(self) -> list[Element | None]:
         """For each subtree, its container with the largest density sum among those with plain text."""
-        peaks = [each if each.tag in CONTAINERS and self._plain_chars(each) else None for each in self.elements]
+        peaks = [each if _is_container(each) and self._plain_chars(each) else None for each in self.elements]
         for element in reversed(self.elements[1:]):
             rivals = filter(None, (peaks[element.parent.number], peaks[element.number]))
             peaks[element.parent.number] = max(rivals, key=self._standing, default=None)
@@ -194,29 +205,48 @@ class PageDensities:
         return bool(is_alike) or self.density_sum[part.number] >= min_share * self.density_sum[peak.number]
 
     def _title_before(self, part: Element) -> list[Element]:
-        """A headline is too short to reach a threshold. If the article holds none, it is the last one before it."""
+        """A headline is too short to reach a threshold. If the article holds none, it is the last one before it.
+
+        One that stands apart in a menu is the name of the site.
+        """
         if any(each.tag == "h1" for each in self._subtree(part)):
             return []
         earlier = (each for each in self.elements[: part.number] if not self._holds(each, part))
         headlines = (e for e in earlier if e.tag == "h1" or (e.tag in HEADINGS and e.parent is part.parent))
-        return [each for each in headlines if self._plain_chars(each)][-1:]
+        titles = (each for each in headlines if self._holds(each.parent, part) or not self._is_menu(each.parent))
+        return [each for each in titles if self._plain_chars(each)][-1:]
 
     def _marked_as_furniture(self, own_chars: Sequence[int], in_link: Sequence[bool]) -> list[bool]:
         """A name or a form does not count against a wrapper of the main element, or of the headline and most text.
 
-        An article that has all the page's headlines is as good as a main element.
+        Headlines are the page's highest headings. An article that has all of them is as good as a main element.
         """
         plain = self._totals([0 if linked else n for n, linked in zip(own_chars, in_link)])
-        headlines = self._totals([each.tag == "h1" for each in self.elements])
+        discussion = set(self._discussion())
+        highest = min((e.tag for e in self.elements if e.tag in HEADINGS and e not in discussion), default="")
+        headlines = self._totals([each.tag == highest and each not in discussion for each in self.elements])
         has_all = [0 < n == headlines[0] for n in headlines]
         mains = self._totals([_is_main(e) or (e.tag == "article" and has_all[e.number]) for e in self.elements])
         is_wrapper = [main or (headline and 2 * n > plain[0]) for main, headline, n in zip(mains, headlines, plain)]
         within_article = self._inherited([_is_marked_as_content(each) for each in self.elements])
         return [
-            _is_furniture(each) or (not wraps and _seems_furniture(each, within))
+            _is_furniture(each) or (not wraps and (each in discussion or _seems_furniture(each, within)))
             for each, wraps, within in zip(self.elements, is_wrapper, within_article)
         ]
 
+    def _discussion(self) -> Iterator[Element]:
+        """Headings like "3 Comments", and the posts after them. Followed by a plain paragraph, one is a subheading."""
+        openers = {each for each in self.elements if _opens_discussion(each)}
+        for parent in {each.parent for each in openers}:
+            opener = None
+            for child in parent.children:
+                if isinstance(child, str):
+                    continue
+                if opener and child.tag in _POST_TAGS:
+                    yield from (opener, child)
+                else:
+                    opener = child if child in openers else None
+
     def _is_menu(self, element: Element) -> bool:
         n = element.number
         is_list = element.tag in CONTAINERS or element.tag in ("ul", "ol")
@@ -253,6 +283,24 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _is_container(element: Element) -> bool:
+    """A custom or inline element serves as one if it holds blocks."""
+    if element.tag in BLOCKS:
+        return element.tag in CONTAINERS
+    return any(isinstance(child, Element) and child.tag in _TEXT_BLOCKS for child in element.children)
+
+
+def _is_headline_link(element: Element) -> bool:
+    is_in_headline = element.tag == "a" and element.parent.tag == "h1"
+    return is_in_headline and not _HOME_ADDRESS.fullmatch(element.attributes.get("href") or "")
+
+
+def _opens_discussion(element: Element) -> bool:
+    if element.tag not in HEADINGS or element.tag == "h1":
+        return False
+    return bool(_DISCUSSION_HEADING.fullmatch("".join(each for each in element.children if isinstance(each, str))))
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
@@ -268,10 +316,13 @@ def _is_furniture(element: Element) -> bool:
 
 
 def _seems_furniture(element: Element, within_article: bool) -> bool:
-    """The article's own header is no furniture. Names of headings and within code say nothing about the layout."""
-    if element.tag not in BLOCKS or element.tag in HEADINGS:
+    """The article's own header is no furniture. Names of headings say nothing, and inline ones only mark adverts."""
+    if element.tag in HEADINGS or not (element.attributes or element.tag in ("form", "header")):
         return False
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-    words = {element.tag, *map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names)))}
+    names = " ".join(element.attributes.get(attribute) or "" for attribute in ("class", "id", "itemprop"))
+    label = (element.attributes.get("aria-label") or "").lower()
+    words = {element.tag, label, *map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names)))}
+    if element.tag not in BLOCKS:
+        return not words.isdisjoint(_ADVERT_WORDS)
     is_page_header = "header" in words and not within_article and words.isdisjoint(_ARTICLE_WORDS)
     return element.tag == "form" or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)

@@ -23,6 +23,8 @@ ARTICLE = "\n".join([TITLE, *PARAGRAPHS])
 P = [f"<p>{text}</p>" for text in PARAGRAPHS]
 PARTS = {
     "title": f"<h1>{TITLE}</h1>",
+    "linked_title": f"<h1><a href=/story>{TITLE}</a></h1>",
+    "lower_title": f"<h2>{TITLE}</h2>",
     "text": "".join(P),
     "start": "".join(P[:3]),
     "end": P[3],
@@ -82,6 +84,15 @@ def test_density_alone_finds_the_sample_articles(spark, larger_sample):
         "{links}{title}<article><div>{start}</div>{end}</article>{notice}",
         "{links}<article><div>{title}</div><div><div>{start}</div></div><div>{end}</div></article>{notice}",
         "{links}<article class='post comments-open'>{title}{text}</article><div id=comments>{talk}</div>",
+        "{links}<div>{title}{text}<h3>5 Comments</h3>{talk}</div><div>{notice}</div>",
+        "{links}<article>{title}{text}<section><h2>Comments (1)</h2><ol><li>{notice}</ol></section></article>",
+        "<article>{title}{start}<ins class=adsbygoogle>x</ins><div aria-label=Advertisement>x</div>{end}"
+        "<div itemprop=comment>{notice}</div></article>",
+        "<h1><a href=/>Site</a></h1>{links}<div>{linked_title}<div>{text}</div></div><div>{notice}</div>",
+        "<div><h1>Site</h1>{links}</div><div>{lower_title}{text}</div><div>{notice}</div>",
+        "{links}<div>{notice}</div><app-story>{title}{text}</app-story><div>{notice}</div>",
+        "{links}<div class=content-sidebar-wrap><div>{lower_title}{text}</div><div class=sidebar>{notice}</div></div>",
+        "<form>{links}<div>{lower_title}{text}</div><div id=comments><h2>Comments</h2>{talk}</div></form>",
     ],
 )
 def test_the_article_is_found_in_any_layout(layout):
@@ -102,6 +113,11 @@ def test_the_threshold_also_decides_within_an_article():
     assert main_text(page.format(**PARTS, beside=f"<div>{P[3]}</div>")) == ARTICLE
 
 
+def test_a_section_about_comments_and_a_comment_in_code_stay():
+    page = "<article>{title}{start}<h2>Comments</h2>{end}<pre><span class=comment># why</span></pre></article>"
+    assert main_text(page.format(**PARTS)) == "\n".join([TITLE, *PARAGRAPHS[:3], "Comments", PARAGRAPHS[3], "# why"])
+
+
 def test_densities_match_a_recursive_count():
     def counts(node, in_link=False):
         if isinstance(node, str):
