@@ -123,6 +123,30 @@ def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["left"], node, step["right"]), 256))
 
 
+def verify_corpus(manifest: Manifest, docs: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
+    """Hold a later copy of the corpus against its manifest, trusting only the hex ``root`` that was announced.
+
+    Per ``doc_id``, null included: ``n_listed`` leaves whose proof leads to that root, ``n_received`` rows, and
+    ``n_verified`` rows that have such a leaf of their own. ``status`` is ``verified`` if the three agree, ``missing``
+    or ``added`` if only leaves or only rows are left over, and else ``altered``. So a row that is repeated once more
+    counts as added. Only digests are shuffled, other columns are ignored, and either side may be empty.
+    """
+    listed = inclusion_proofs(manifest).where(fold_proof("leaf", "proof") == root.lower())
+    received = docs.select("doc_id", leaf_digest(fields), F.lit(False))
+    status = """CASE WHEN n_verified < least(n_listed, n_received) THEN 'altered' WHEN n_verified < n_listed
+        THEN 'missing' WHEN n_verified < n_received THEN 'added' ELSE 'verified' END"""
+    return (
+        listed.selectExpr("doc_id", "leaf", "true AS is_listed")
+        .union(received)
+        .groupBy("doc_id", "leaf")
+        .agg(F.expr("count_if(is_listed) AS listed"), F.expr("count_if(NOT is_listed) AS received"))
+        .withColumn("verified", F.least("listed", "received"))
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(f"n_{name}") for name in ("listed", "received", "verified")))
+        .withColumn("status", F.expr(status))
+    )
+
+
 def _as_one_tree(sources: DataFrame) -> DataFrame:
     return sources.withColumn("source", F.col("corpus"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast.llm import merkle, plans
-from haulcast.llm.merkle import LEAF_FIELDS, Manifest, build_manifest, fold_proof, inclusion_proofs
+from haulcast.llm.merkle import LEAF_FIELDS, Manifest, build_manifest, fold_proof, inclusion_proofs, verify_corpus
 from tests.llm.support import documents
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -90,3 +90,17 @@ def test_a_saved_manifest_stores_equal_subtrees_once_and_answers_single_requests
     asked = manifest.leaves.where("entry.doc_id = 2").withColumn("rank", F.explode(F.lit([18, 18, 19, 99, -1])))
     proofs = inclusion_proofs(manifest, asked).select("doc_id", "leaf", fold_proof("leaf", "proof") == F.col("root"))
     assert rows_of(proofs) == [(2, sha256("1:2", "5:other"), True)]
+
+
+def test_a_later_copy_is_verified_against_the_announced_root(spark):
+    manifest = build_manifest(tampered(documents(spark, [(None, None), (1, "a"), (2, "b"), (3, "c"), (4, "d")])))
+    copy = tampered(documents(spark, [(None, None), (1, "a"), (2, "B"), (4, "d"), (4, "d"), (5, "e")]))
+    assert rows_of(verify_corpus(manifest, copy, manifest.root.first().digest.hex())) == [
+        (None, 1, 1, 1, "verified"),
+        (1, 1, 1, 1, "verified"),
+        (2, 1, 1, 0, "altered"),
+        (3, 1, 0, 0, "missing"),
+        (4, 1, 2, 1, "added"),
+        (5, 0, 1, 0, "added"),
+    ]
+    assert set(rows_of(verify_corpus(manifest, copy, sha256("another root")), "status")) == {("added",)}
