@@ -21,6 +21,7 @@ from haulcast.sources.schemas import ID_HEADER, OPTIONAL_DATASET_TABLES, REQUIRE
 
 # Rows that come without a number among rows that have one are numbered from here on, far above any export's own.
 SPARE_NUMBERS = 1 << 62
+_PARQUET_MAGIC = b"PAR1"
 
 _log = logging.getLogger(__name__)
 
@@ -84,7 +85,8 @@ class Dataset:
         if self.folder is None:
             return []
         folder = self.folder.rstrip("/")
-        if name == "receivals" and (is_csv_name(folder) or folder.endswith(".parquet")):
+        is_named_as_table = is_csv_name(folder) or folder.endswith(".parquet")
+        if name == "receivals" and (is_named_as_table or files.is_file(self.spark, self.folder)):
             return [folder]
         csv_paths = TABLES[name].csv_paths if name in TABLES else ()
         return [f"{folder}/{relative}" for relative in (f"{name}.parquet", *csv_paths)]
@@ -119,9 +121,11 @@ def read_tables(spark: SparkSession, data: Source, *names: str) -> list[DataFram
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a table's path is named like a CSV file, or is a folder with such files."""
+    """Whether a table's path is named like a CSV file, is a folder with such files, or is any file but Parquet."""
     if is_csv_name(path) or path.endswith(".parquet"):
         return is_csv_name(path)
+    if files.is_file(spark, path):
+        return not files.starts_with(spark, path, _PARQUET_MAGIC)
     return any(map(is_csv_name, files.visible_children(spark, path)))
 
 

@@ -37,6 +37,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file's first bytes are ``prefix``."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = _locate(spark, path)

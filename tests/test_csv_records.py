@@ -8,6 +8,7 @@ import lzma
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -124,6 +125,14 @@ def test_the_loader_and_the_chart_take_compressed_tables(spark, tmp_path):
     assert rows_of(deliveries.top_materials_cumulative_weight(spark, str(packed)), "cumsum_weight") == [(1000,)]
 
 
+def test_a_single_file_of_any_name_is_told_by_its_content(spark, tmp_path):
+    write_files(tmp_path, {"export.txt": f"{HEADER}7,2014-01-02,5,\n"})
+    receivals = Dataset(spark, str(tmp_path / "export.txt")).table("receivals")
+    assert rows_of(receivals, "row_no", "rm_id", "net_weight") == [(1, 7, 5)]
+    pq.write_table(receivals.toArrow(), tmp_path / "export.bin")
+    assert rows_of(Dataset(spark, str(tmp_path / "export.bin")).table("receivals")) == rows_of(receivals)
+
+
 PACKED = gzip.compress((HEADER + "1,2014-01-01,5,\n" * 1000).encode())
 
 
