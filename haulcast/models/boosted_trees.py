@@ -1,6 +1,6 @@
 """Gradient-boosted trees for a low quantile of the weight to come.
 
-Spark's boosting has no pinball loss. The trees therefore learn what share of a row's scale is reached,
+Boosting lowers the squared error. The trees therefore learn what share of a row's scale is reached,
 with any surplus ignored, which makes them attend to the downside. A straight line, chosen for the lowest
 pinball loss on the history, then turns their output into the forecast.
 """
@@ -11,17 +11,16 @@ from dataclasses import asdict, dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.loss import SCORE_QUANTILE
 from haulcast.models.records import save_record, saved_record
-from haulcast.models.series import for_training, future_steps, step_increments
+from haulcast.models.series import future_steps, step_increments
 from haulcast.models.tabular import horizon_rows
+from haulcast.operators.boosting import BinnedRows, Node, Tree, bin_rows, boost, fitted, output_of
 from haulcast.sources import files
 
-_ROWS_PER_TASK = 30_000
 _BINS_PER_UNIT = 40
 
 
@@ -46,13 +45,13 @@ class TreeSettings:
 class TreeModel:
     """Predicts ``scale * max(0, intercept + slope * trees)``. Without any history there are no trees."""
 
-    trees: GBTRegressionModel | None = None
+    trees: list[Tree] | None = None
     intercept: float = 0.0
     slope: float = 0.0
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, the weight within the horizon, to rows from :func:`horizon_rows`."""
-        scored = self.trees.transform(rows) if self.trees else rows.withColumn("prediction", F.lit(0.0))
+        scored = rows.withColumn("prediction", output_of(self.trees, "inputs") if self.trees else F.lit(0.0))
         share = F.greatest(F.col("prediction") * self.slope + self.intercept, F.lit(0.0))
         return scored.withColumn("predicted", share * F.col("scale"))
 
@@ -62,28 +61,26 @@ class TreeModel:
         return rows.groupBy("rm_id").agg(step_increments("predicted", future_steps(series)).alias("per_step"))
 
 
-def training_rows(series: DataFrame) -> DataFrame | None:
-    """The rows whose outcome is known, with their ``ratio`` to the scale and a ``weight``; None if there are none."""
+def training_rows(series: DataFrame) -> DataFrame:
+    """The rows whose outcome is known, with their ``ratio`` to the scale and a ``weight``."""
     known = horizon_rows(series).where("is_known AND scale > 1")
     # The score is in kilograms, so large materials matter more; the root keeps one of them from taking over.
-    labelled = known.drop("inputs").selectExpr("*", "actual / scale AS ratio", "sqrt(scale) AS weight")
-    rows, n_rows = for_training(labelled, ["origin", "rm_id", "horizon"], _ROWS_PER_TASK)
-    return rows if n_rows else None
+    return known.selectExpr("*", "actual / scale AS ratio", "sqrt(scale) AS weight")
 
 
-def train(rows: DataFrame | None, settings: TreeSettings) -> TreeModel:
-    """Fit the trees and their calibration to :func:`training_rows`."""
+def binned_rows(series: DataFrame, seed: int) -> BinnedRows | None:
+    """The :func:`training_rows`, stored for all settings with this ``seed``; None if there are none."""
+    return bin_rows(training_rows(series).withColumnRenamed("ratio", "label"), ["origin", "rm_id"], "horizon", seed)
+
+
+def train(rows: BinnedRows | None, settings: TreeSettings) -> TreeModel:
+    """Fit the trees and their calibration to :func:`binned_rows`."""
     if rows is None:
         return TreeModel()
-    trees = GBTRegressor(
-        weightCol="weight",
-        maxIter=settings.n_trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    ).fit(rows.withColumn("label", F.least("ratio", F.lit(settings.largest_label))))
-    return TreeModel(trees, *_calibrate(trees.transform(rows), settings))
+    trees = boost(
+        rows, settings.n_trees, settings.depth, settings.learning_rate, settings.min_leaf_rows, settings.largest_label
+    )
+    return TreeModel(trees, *_calibrate(fitted(rows, trees).withColumnRenamed("label", "ratio"), settings))
 
 
 def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path: str, history: str = "") -> TreeModel:
@@ -91,12 +88,10 @@ def load_or_train(series: DataFrame, cutoff: date, settings: TreeSettings, path:
     spark = series.sparkSession
     recipe = _recipe(cutoff, future_steps(series), settings, history)
     if saved := saved_record(spark, f"{path}/model.json", recipe):
-        trees = GBTRegressionModel.load(trees_path(path)) if files.exists(spark, trees_path(path)) else None
-        return TreeModel(trees, saved["intercept"], saved["slope"])
-    model = train(training_rows(series), settings)
+        return TreeModel(read_trees(spark, path), saved["intercept"], saved["slope"])
+    model = train(binned_rows(series, settings.seed), settings)
     with files.publishing(spark, path) as staged:
-        if model.trees:
-            model.trees.save(trees_path(staged))
+        files.write_json(spark, f"{staged}/trees.json", {"trees": model.trees or []})
         save_record(spark, f"{staged}/model.json", recipe, intercept=model.intercept, slope=model.slope)
     return model
 
@@ -108,13 +103,15 @@ def is_trained(
     return bool(saved_record(spark, f"{path}/model.json", _recipe(cutoff, n_steps, settings, history)))
 
 
-def trees_path(model_path: str) -> str:
-    """Where a saved model keeps its trees, in Spark's own model format."""
-    return f"{model_path}/trees"
+def read_trees(spark: SparkSession, model_path: str) -> list[Tree]:
+    """The trees of a saved model."""
+    return [[Node(*node) for node in tree] for tree in files.read_json(spark, f"{model_path}/trees.json")["trees"]]
 
 
 def _recipe(cutoff: date, n_steps: int, settings: TreeSettings, history: str) -> dict:
-    return {"cutoff": str(cutoff), "history": history, "n_steps": n_steps, **asdict(settings)}
+    """It names the fields of a node, so that trees saved in another form are trained again."""
+    made_for = {"cutoff": str(cutoff), "history": history, "n_steps": n_steps}
+    return {**made_for, **asdict(settings), "node_fields": list(Node._fields)}
 
 
 def _calibrate(scored: DataFrame, settings: TreeSettings) -> tuple[float, float]:

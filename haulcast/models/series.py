@@ -8,6 +8,7 @@ forecast can never fall as its period grows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,10 @@ _log = logging.getLogger(__name__)
 def without_absurd_weights(
     receivals: DataFrame, purchase_orders: DataFrame, max_weight: float = MAX_PLAUSIBLE_KG
 ) -> tuple[DataFrame, DataFrame]:
-    """Both tables with null for each weight or quantity of ``max_weight`` or more either way. A warning counts them."""
+    """Both tables with null for each weight or quantity of ``max_weight`` or more either way. A warning counts them.
+
+    If there are none, the tables themselves are returned.
+    """
 
     def is_absurd(column: str) -> Column:
         return F.abs(nan_to_null(column)) >= max_weight
@@ -49,8 +53,9 @@ def without_absurd_weights(
         return table.withColumn(column, F.when(~is_absurd(column), F.col(column)))
 
     weights = receivals.select("net_weight").union(purchase_orders.select("quantity"))
-    if n_absurd := weights.where(is_absurd("net_weight")).count():
-        _log.warning("Leaving out %d weights and quantities of %g kg or more", n_absurd, max_weight)
+    if not (n_absurd := weights.where(is_absurd("net_weight")).count()):
+        return receivals, purchase_orders
+    _log.warning("Leaving out %d weights and quantities of %g kg or more", n_absurd, max_weight)
     return plausible(receivals, "net_weight"), plausible(purchase_orders, "quantity")
 
 
@@ -90,11 +95,32 @@ def material_series(
         f"{weights(steps[:PAST_STEPS])} AS delivered",
         *[f"nvl({kind}, array_repeat(0D, {len(steps)})) AS {kind}" for kind in ("due", "open")],
         f"{weights(steps[PAST_STEPS:])} AS outcome",
-        f"int(least(datediff(DATE '{cutoff}', origin) DIV {STEP_DAYS}, {n_steps})) AS n_known",
+        f"{_n_known(cutoff, n_steps)} AS n_known",
     )
     return materialised(series).withMetadata("outcome", {"n_steps": n_steps})
 
 
+def series_by_cutoff(daily: DataFrame, purchase_orders: DataFrame, cutoffs: Sequence[date]) -> dict[date, DataFrame]:
+    """The :func:`material_series` of several cutoffs, with zero as the ``outcome`` of steps that are not known by then.
+
+    What is known at an origin does not depend on the cutoff. So cutoffs whose origins coincide share one table.
+    """
+
+    def phase(day: date) -> tuple[int, int]:
+        return (day.year * 12 + day.month) % ORIGIN_STEP_MONTHS, day.day
+
+    def known_by(cutoff: date, series: DataFrame) -> DataFrame:
+        n_steps = future_steps(series)
+        outcome = sql_array(f"if(n_known > {step}, outcome[{step}], 0)" for step in range(n_steps))
+        known = series.where(F.col("origin") <= cutoff).withColumn("n_known", F.expr(_n_known(cutoff, n_steps)))
+        return known.withColumn("outcome", F.expr(outcome)).withMetadata("outcome", {"n_steps": n_steps})
+
+    latest = {phase(cutoff): cutoff for cutoff in sorted(cutoffs)}
+    built = in_parallel(daily.sparkSession, lambda day: material_series(daily, purchase_orders, day), latest.values())
+    shared = dict(zip(latest, built))
+    return {cutoff: known_by(cutoff, shared[phase(cutoff)]) for cutoff in cutoffs}
+
+
 def future_steps(series: DataFrame) -> int:
     """How many steps ahead a table from :func:`material_series` looks."""
     return series.schema["outcome"].metadata["n_steps"]
@@ -158,6 +184,10 @@ def step_increments(cumulative: str, n_steps: int, *, never_falling: bool = True
     return F.expr(sql_array(f"{now} - {before}" for before, now in zip(["0", *totals], totals)))
 
 
+def _n_known(cutoff: date, n_steps: int) -> str:
+    return f"int(least(datediff(DATE '{cutoff}', origin) DIV {STEP_DAYS}, {n_steps}))"
+
+
 def _history(daily: DataFrame, origins: Origins, steps: range) -> DataFrame:
     starts = {step: step * STEP_DAYS - _DAYS_BACK for step in steps}
     return weights_around(

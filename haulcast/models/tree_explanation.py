@@ -13,12 +13,13 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.models.boosted_trees import TreeModel, trees_path
+from haulcast.models.boosted_trees import TreeModel, read_trees
 from haulcast.models.series import future_steps, over_period, period_shares, step_increments
 from haulcast.models.tabular import FEATURES, horizon_rows
+from haulcast.operators.boosting import Node, Tree
 from haulcast.operators.joins import lookup
 from haulcast.operators.vectors import as_array_column, as_matrix
 from haulcast.session import materialised
@@ -106,15 +107,8 @@ def shapley_values(leaves: list[Leaf], inputs: np.ndarray) -> np.ndarray:
 
 
 def read_leaves(spark: SparkSession, model: TreeModel, model_path: str) -> list[Leaf]:
-    """The calibrated leaves of a saved model. Spark shows a tree's nodes to Python only through its saved form."""
-    if model.trees is None:
-        return []
-    saved = spark.read.parquet(f"{trees_path(model_path)}/data").collect()
-    leaves = []
-    for tree_no, weight in enumerate(model.trees.treeWeights):
-        nodes = {node.id: node for number, node in saved if number == tree_no}
-        leaves.extend(_leaves_below(nodes, nodes[0], weight * model.slope, {}))
-    return leaves
+    """The calibrated leaves of a saved model."""
+    return [leaf for tree in read_trees(spark, model_path) for leaf in _leaves_below(tree, tree[0], model.slope, {})]
 
 
 def _parts_per_step(leaves: list[Leaf], intercept: float, series: DataFrame) -> DataFrame:
@@ -147,16 +141,16 @@ def _with_feature_ranks(contributions: DataFrame) -> DataFrame:
     return ranked.select(*contributions.columns, "mean_abs_contribution", "feature_rank")
 
 
-def _leaves_below(nodes: dict[int, Row], node: Row, weight: float, conditions: dict[int, Condition]) -> Iterator[Leaf]:
-    if node.leftChild < 0:
-        yield Leaf(weight * node.prediction, conditions)
+def _leaves_below(nodes: Tree, node: Node, weight: float, conditions: dict[int, Condition]) -> Iterator[Leaf]:
+    if not node.left:
+        yield Leaf(weight * node.value, conditions)
         return
-    feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+    feature, threshold = node.feature, node.threshold
     so_far = conditions.get(feature, Condition())
     sides = {
-        node.leftChild: (so_far.above, min(so_far.up_to, threshold)),
-        node.rightChild: (max(so_far.above, threshold), so_far.up_to),
+        node.left: (so_far.above, min(so_far.up_to, threshold)),
+        node.left + 1: (max(so_far.above, threshold), so_far.up_to),
     }
     for child, bounds in sides.items():
-        narrowed = Condition(*bounds, so_far.share * nodes[child].rawCount / node.rawCount)
+        narrowed = Condition(*bounds, so_far.share * nodes[child].n_rows / node.n_rows)
         yield from _leaves_below(nodes, nodes[child], weight, {**conditions, feature: narrowed})

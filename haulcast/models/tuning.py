@@ -21,9 +21,10 @@ from haulcast.models.series import (
     SEASON_STEPS,
     STEP_DAYS,
     history_checksum,
-    material_series,
+    series_by_cutoff,
     without_absurd_weights,
 )
+from haulcast.operators.boosting import BinnedRows
 from haulcast.session import in_parallel, materialised
 from haulcast.sources import files
 
@@ -43,11 +44,11 @@ class _Fold:
 
     origin: date
     series: DataFrame
-    training_rows: DataFrame | None
+    rows_by_seed: dict[int, BinnedRows | None]
     actuals: DataFrame
 
     def validate(self, settings: TreeSettings) -> DataFrame:
-        per_step = boosted_trees.train(self.training_rows, settings).per_step(self.series, self.origin)
+        per_step = boosted_trees.train(self.rows_by_seed[settings.seed], settings).per_step(self.series, self.origin)
         return self.actuals.join(per_step, "rm_id").selectExpr(
             f"DATE '{self.origin}' AS origin",
             "rm_id",
@@ -104,8 +105,10 @@ def tune(
     ]
     if pending := [trial for trial in trials if trial.record() is None]:
         plausible, orders = without_absurd_weights(receivals, purchase_orders, max_weight)
-        booked, learned = in_parallel(spark, lambda rows: materialised(daily_totals(rows)), [receivals, plausible])
-        folds = in_parallel(spark, lambda day: _fold(booked, material_series(learned, orders, day), day), origins)
+        booked = materialised(daily_totals(receivals))
+        learned = booked if plausible is receivals else materialised(daily_totals(plausible))
+        series, seeds = series_by_cutoff(learned, orders, origins), {trial.settings.seed for trial in pending}
+        folds = in_parallel(spark, lambda day: _fold(booked, series[day], day, seeds), origins)
         in_parallel(spark, lambda trial: trial.try_out(folds), pending)
 
     best = min(trials, key=lambda trial: trial.record()["score"] or 0.0)
@@ -113,10 +116,11 @@ def tune(
     return predictions.withColumn("chosen", F.col("candidate_no") == best.number)
 
 
-def _fold(daily: DataFrame, series: DataFrame, origin: date) -> _Fold:
+def _fold(daily: DataFrame, series: DataFrame, origin: date, seeds: set[int]) -> _Fold:
     in_horizon = f"datediff(arrival_day, DATE '{origin}') BETWEEN 0 AND {SEASON_STEPS * STEP_DAYS - 1}"
     actuals = daily.groupBy("rm_id").agg(
         F.expr(f"min(arrival_day) < DATE '{origin}' AS is_known"),
         F.expr(f"greatest(sum(day_weight) FILTER (WHERE {in_horizon}), 0) AS actual_weight"),
     )
-    return _Fold(origin, series, boosted_trees.training_rows(series), materialised(actuals.where("is_known")))
+    rows_by_seed = {seed: boosted_trees.binned_rows(series, seed) for seed in seeds}
+    return _Fold(origin, series, rows_by_seed, materialised(actuals.where("is_known")))
