@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.loss import SCORE_QUANTILE, pinball_loss, residual
 from haulcast.functions.numbers import is_valid_weight, nan_to_null
 from haulcast.operators.joins import checklist
+from haulcast.operators.skew import aggregate_evenly
 
 
 def actuals_by_id(solution: DataFrame) -> DataFrame:
@@ -27,18 +28,15 @@ def against_required(required: DataFrame, submissions: DataFrame, prediction: Co
     """
     expected = checklist(submissions.select("submission_name").distinct(), required, "id")
     given = submissions.selectExpr("submission_name", "id", "predicted_weight", "true AS is_given")
-    return (
-        expected.unionByName(given, allowMissingColumns=True)
-        .groupBy("submission_name", "id")
-        .agg(
-            *[F.max(name).alias(name) for name in required.columns if name != "id"],
-            F.count("is_given").alias("n_predictions"),
-            prediction.alias("predicted_weight"),
-            F.expr("any(is_given IS NULL) AS is_required"),
-        )
-        .where("is_required")
-        .drop("is_required")
+    met = aggregate_evenly(
+        expected.unionByName(given, allowMissingColumns=True),
+        ["submission_name", "id"],
+        *[F.max(name).alias(name) for name in required.columns if name != "id"],
+        F.count("is_given").alias("n_predictions"),
+        prediction.alias("predicted_weight"),
+        F.expr("any(is_given IS NULL) AS is_required"),
     )
+    return met.where("is_required").drop("is_required")
 
 
 def aligned_losses(solution: DataFrame, submissions: DataFrame, q: float = SCORE_QUANTILE) -> DataFrame:

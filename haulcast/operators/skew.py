@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulcast.operators.joins import lookup
+from haulcast.session import materialised, task_count
 
 # Session setting: the most rows of one group that a single task may be given.
 MAX_GROUP_ROWS = "spark.haulcast.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
 _SAMPLED_ROWS_AT_LIMIT = 1000
+_ROWS_PER_TASK = 400_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -34,6 +39,33 @@ class GroupSizes:
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Estimate the size of the table and of its largest group by sampling the key columns."""
     fraction = sampling_fraction(rows.sparkSession)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    total, largest = counts.selectExpr("sum(count)", "max(count)").first()
+    total, largest = _sampled_counts(rows, keys).selectExpr("sum(count)", "max(count)").first()
     return GroupSizes(int((total or 0) / fraction), int((largest or 0) / fraction))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """So many tasks that each can sort or group its share of ``n_rows`` narrow rows in little memory."""
+    return max(task_count(spark), n_rows // _ROWS_PER_TASK + 1)
+
+
+def aggregate_evenly(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by ``keys`` that seldom repeat, in tasks whose size does not grow with the table.
+
+    Reducing such rows on the map side saves nothing, and makes a task hold all keys of its input split. So they are
+    shuffled as they are. Only hot groups are reduced first, which keeps them from overloading a task.
+    """
+    spark, sizes = rows.sparkSession, group_sizes(rows, keys)
+
+    def shuffled_first(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks_for(spark, sizes.total), *keys).groupBy(*keys).agg(*aggregates)
+
+    if sizes.largest <= max_group_rows(spark):
+        return shuffled_first(rows)
+    is_hot = F.col("count") > max_group_rows(spark) * sampling_fraction(spark)
+    hot_keys = F.broadcast(materialised(_sampled_counts(rows, keys).where(is_hot).select(*keys)))
+    hot, others = (lookup(rows, hot_keys, keys, how, nulls_match=True) for how in ("left_semi", "left_anti"))
+    return shuffled_first(others).unionByName(hot.groupBy(*keys).agg(*aggregates))
+
+
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(sampling_fraction(rows.sparkSession), seed=0).groupBy(*keys).count()
