@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
@@ -14,8 +14,9 @@ from haulcast.evaluation.alignment import against_required, pairs, targets, vote
 from haulcast.forecasting.periods import PERIOD_KEY, START_KEY
 from haulcast.functions.loss import SCORE_QUANTILE, pinball_loss
 from haulcast.functions.numbers import is_finite
-from haulcast.operators.joins import lookup
+from haulcast.operators.ordered import accumulate, max_of
 from haulcast.operators.quantile_regression import QuantileFit, fit_quantile
+from haulcast.operators.skew import group_sizes, max_group_rows, tasks_for
 from haulcast.session import checkpointed, materialised
 
 # Submissions are the dimensions of a blend, whose Hessian has to fit in memory.
@@ -46,13 +47,15 @@ def repair(mapping: DataFrame, submissions: DataFrame) -> DataFrame:
     """
     smallest_finite = F.min(F.when(is_finite("predicted_weight"), F.col("predicted_weight")))
     given = materialised(against_required(mapping.select("id", *PERIOD_KEY), submissions, smallest_finite))
-    shorter_periods = Window.partitionBy("submission_name", *START_KEY).orderBy("forecast_end_date")
-    floors = (
-        given.groupBy("submission_name", *PERIOD_KEY)
-        .agg(F.expr("greatest(0, max(predicted_weight)) AS repaired"))
-        .withColumn("repaired", F.max("repaired").over(shorter_periods))
-    )
-    return lookup(given, floors, ["submission_name", *PERIOD_KEY]).select(
+    spark, curve = given.sparkSession, ["submission_name", *START_KEY]
+    sizes = group_sizes(given, curve)
+    if sizes.largest <= max_group_rows(spark):
+        given = given.repartition(tasks_for(spark, sizes.total), *curve)
+    # Of equal periods the one with the largest value comes first, so that it raises the others.
+    base = F.expr("greatest(0, predicted_weight)")
+    raised = accumulate(given, curve, ["forecast_end_date", -base, "id"], {"repaired": max_of(base)}, sizes)
+    has_period = " AND ".join(f"{key} IS NOT NULL" for key in PERIOD_KEY)
+    return raised.withColumn("repaired", F.expr(f"if({has_period}, repaired, NULL)")).select(
         "submission_name",
         "id",
         F.col("repaired").alias("predicted_weight"),
