@@ -32,6 +32,8 @@ _N_INPUTS = 8
 _N_AMOUNTS = 3
 _MOST_TRUST = 1.25
 _SERIES_PER_TASK = 4000
+# A pass keeps every gate of every step, which is some 20 KB for each series.
+_SERIES_PER_PREDICTION = 256
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.99
 
@@ -98,7 +100,8 @@ def per_step(series: DataFrame, cutoff: date, settings: SequenceSettings, weight
     """Per ``rm_id``, the array ``per_step`` of the weight expected in each step after ``cutoff``."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        size = _SERIES_PER_PREDICTION
+        for batch in (whole.slice(start, size) for whole in batches for start in range(0, len(whole), size)):
             encoded = _encode(batch)
             outputs, _ = settings.network.run(weights, encoded.inputs)
             expected = (sigmoid(outputs[PAST_STEPS:]) * encoded.amounts).sum(axis=1) * encoded.scale
