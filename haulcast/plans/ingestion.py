@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulcast.deliveries import arrivals, enrichment, history, incremental, ingest, quality, transport
 from haulcast.operators.checksums import checksum
 from haulcast.operators.profiling import column_profiles
+from haulcast.session import COMPILED_METHODS, session_settings
 from haulcast.sources import csv_lines
 from haulcast.sources.dataset import Source, open_dataset, read_tables
 from haulcast.sources.exports import pending_batches
@@ -20,7 +21,9 @@ def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | Non
     serve as ``data`` for other jobs.
     """
     dataset = open_dataset(spark, data)
-    return column_profiles(write_tables(spark, dataset.table, dataset.names(), output_folder(spark, output_dir)))
+    with session_settings(spark, COMPILED_METHODS):
+        tables = write_tables(spark, dataset.table, dataset.names(), output_folder(spark, output_dir))
+    return column_profiles(tables)
 
 
 def ingest_receival_files(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:

@@ -25,12 +25,13 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# The JVM only interprets larger methods, which Spark would generate for typing a wide CSV table.
+COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The JVM only interprets larger methods, which Spark would generate for typing a wide CSV table.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **COMPILED_METHODS,
 }
 
 _MAX_CONCURRENT_JOBS = 8

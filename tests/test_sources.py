@@ -193,3 +193,11 @@ def test_batches_cover_extreme_row_numbers_exactly_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     batches = pending_batches(small_table(spark, numbers, "row_no bigint"), table, 3)
     assert [row for batch, _ in batches for row in rows_of(batch)] == numbers
+
+
+def test_tables_are_typed_by_methods_that_the_jvm_compiles_in_any_session(spark, tmp_path, monkeypatch):
+    limit, limits, read = "spark.sql.codegen.hugeMethodLimit", set(), Dataset.table
+    monkeypatch.setattr(Dataset, "table", lambda *args: limits.add(spark.conf.get(limit)) or read(*args))
+    with session_settings(spark, {limit: "65535"}):
+        load_dataset_folder(spark, write_files(tmp_path, DATA_FOLDER))
+        assert limits == {"8000"} and spark.conf.get(limit) == "65535"
