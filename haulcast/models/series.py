@@ -21,8 +21,8 @@ from haulcast.functions.numbers import nan_to_null
 from haulcast.operators.checksums import checksum
 from haulcast.operators.joins import lookup
 from haulcast.operators.origins import Origins
-from haulcast.orders.lines import NOT_CANCELLED, lines_due_around
-from haulcast.session import checkpointed, in_parallel, materialised
+from haulcast.orders.lines import NOT_CANCELLED, line_spans
+from haulcast.session import checkpointed, in_parallel, materialised, task_count
 
 STEP_DAYS = 30
 PAST_STEPS = 12
@@ -200,19 +200,20 @@ def _history(daily: DataFrame, origins: Origins, steps: range) -> DataFrame:
 
 
 def _order_book(purchase_orders: DataFrame, origins: Origins, steps: range, wanted: DataFrame | None) -> DataFrame:
-    lines = (
-        lines_due_around(purchase_orders, origins, _DAYS_BACK, len(steps) * STEP_DAYS - _DAYS_BACK)
+    """Lines are added up per due day, which the calendar bounds, and go to their origins after the last shuffle."""
+    spans = (
+        line_spans(purchase_orders, origins, _DAYS_BACK, len(steps) * STEP_DAYS - _DAYS_BACK)
         .where(f"rm_id IS NOT NULL AND quantity > 0 AND {NOT_CANCELLED}")
-        .selectExpr(
-            "origin",
-            "rm_id",
-            f"(due_in + {_DAYS_BACK}) DIV {STEP_DAYS} AS step",
-            "quantity AS due",
-            "if(status = 'open', quantity, 0) AS open",
-        )
+        .groupBy("rm_id", "delivery_date", "first", "stop")
+        .agg(F.sum("quantity").alias("due"), F.expr("sum(if(status = 'open', quantity, 0)) AS open"))
     )
     if wanted is not None:
-        placeholders = wanted.select(F.lit(origins.days[-1]).alias("origin"), "rm_id")
-        lines = lines.unionByName(placeholders, allowMissingColumns=True)
-    per_step = [sums_by("step", steps, kind).alias(kind) for kind in ("due", "open")]
-    return lines.groupBy("origin", "rm_id").agg(*per_step)
+        placeholders = wanted.selectExpr("rm_id", f"{len(origins.days) - 1} AS first", f"{len(origins.days)} AS stop")
+        spans = spans.unionByName(placeholders.distinct(), allowMissingColumns=True)
+    return (
+        spans.repartition(task_count(spans.sparkSession), "rm_id")
+        .withColumn("origin", F.explode(origins.between("first", "stop")))
+        .withColumn("step", F.expr(f"(datediff(delivery_date, origin) + {_DAYS_BACK}) DIV {STEP_DAYS}"))
+        .groupBy("origin", "rm_id")
+        .agg(*[sums_by("step", steps, kind).alias(kind) for kind in ("due", "open")])
+    )

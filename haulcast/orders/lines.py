@@ -56,16 +56,21 @@ def lines_due_around(purchase_orders: DataFrame, origins: Origins, days_back: in
 
     ``due_in``, the days from the origin to the due date, lies in ``[-days_back, days_ahead)``.
     """
-    known = with_next_step(last_version_per_step(purchase_orders, origins.passed(F.to_date("modified_at"))))
-    first = F.greatest("step", origins.passed(F.date_sub("delivery_date", days_ahead)))
-    stop = F.least("next_step", origins.passed(F.date_add("delivery_date", days_back)))
     return (
-        known.where("delivery_date IS NOT NULL")
-        .withColumn("origin", F.explode(origins.between(first, stop)))
+        line_spans(purchase_orders, origins, days_back, days_ahead)
+        .withColumn("origin", F.explode(origins.between("first", "stop")))
         .select("origin", *LINE_KEY, *_TERMS, F.datediff("delivery_date", "origin").alias("due_in"))
     )
 
 
+def line_spans(purchase_orders: DataFrame, origins: Origins, days_back: int, days_ahead: int) -> DataFrame:
+    """:func:`lines_due_around` with one row for all origins that see the same version: those in ``[first, stop)``."""
+    known = with_next_step(last_version_per_step(purchase_orders, origins.passed(F.to_date("modified_at"))))
+    first = F.greatest("step", origins.passed(F.date_sub("delivery_date", days_ahead)))
+    stop = F.least("next_step", origins.passed(F.date_add("delivery_date", days_back)))
+    return known.where("delivery_date IS NOT NULL").select(*LINE_KEY, *_TERMS, first.alias("first"), stop.alias("stop"))
+
+
 def order_history(purchase_orders: DataFrame) -> DataFrame:
     """Each line's changes of terms as numbered intervals ``[valid_from, valid_to)`` without gaps."""
     dated = versions(purchase_orders, *_TERMS).where("modified_at IS NOT NULL")
