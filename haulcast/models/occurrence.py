@@ -16,6 +16,8 @@ from haulcast.sources import files
 
 FOREST_SETTINGS = {"numTrees": 12, "maxDepth": 7, "minInstancesPerNode": 20, "featureSubsetStrategy": "0.4", "seed": 0}
 _ROWS_PER_TASK = 20_000
+# However few rows it has, a task shuffles a histogram for every node of the forest.
+_MOST_ROWS_PER_TASK = 300_000
 _NEVER_CERTAIN = 0.9999
 
 
@@ -27,7 +29,7 @@ def delivery_probabilities(series: DataFrame, mapping: DataFrame, cutoff: date,
     """
     known = horizon_rows(series).where("is_known")
     labelled = known.selectExpr("origin", "rm_id", "horizon", "features", "double(actual > 0) AS label")
-    examples, n_examples = for_training(labelled, ["origin", "rm_id", "horizon"], _ROWS_PER_TASK)
+    examples, n_examples = for_training(labelled, ["origin", "rm_id", "horizon"], _ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     if not n_examples:
         return mapping.selectExpr("id", "0.5D AS delivery_probability")
     forest = RandomForestRegressor(**FOREST_SETTINGS).fit(examples)

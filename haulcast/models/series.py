@@ -34,6 +34,7 @@ MAX_PLAUSIBLE_KG = 1e15
 _DAYS_BACK = PAST_STEPS * STEP_DAYS
 # An order counts in its own step and, as overdue, in the next. The step after that is free of it.
 _STEPS_AFTER_ORDER = 2
+_ENOUGH_TASKS = 128
 
 _log = logging.getLogger(__name__)
 
@@ -146,11 +147,18 @@ def history_checksum(receivals: DataFrame, purchase_orders: DataFrame, max_weigh
     return "; ".join([*checksums, f"weights below {max_weight} kg"])
 
 
-def for_training(examples: DataFrame, order: list[Column | str], rows_per_task: int) -> tuple[DataFrame, int]:
-    """The examples, checkpointed in a layout that depends on neither input splits nor cores, and their number."""
+def for_training(
+    examples: DataFrame, order: list[Column | str], rows_per_task: int, most_rows_per_task: int | None = None
+) -> tuple[DataFrame, int]:
+    """The examples, checkpointed in a layout that depends on neither input splits nor cores, and their number.
+
+    Once there are enough tasks for a sizeable cluster, they grow up to ``most_rows_per_task`` before more are added.
+    """
     examples = materialised(examples)
     n_examples = examples.count()
-    laid_out = examples.repartition(n_examples // rows_per_task + 1, "origin", "rm_id").sortWithinPartitions(*order)
+    fewest_tasks = n_examples // (most_rows_per_task or rows_per_task) + 1
+    n_tasks = max(min(n_examples // rows_per_task + 1, _ENOUGH_TASKS), fewest_tasks)
+    laid_out = examples.repartition(n_tasks, "origin", "rm_id").sortWithinPartitions(*order)
     return checkpointed(laid_out), n_examples
 
 
