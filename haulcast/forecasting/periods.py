@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulcast.deliveries.arrivals import daily_totals, deliveries
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import accumulate, position
+from haulcast.operators.skew import aggregate_evenly, group_sizes, max_group_rows, tasks_for
 
 START_KEY = ["rm_id", "forecast_start_date"]
 PERIOD_KEY = [*START_KEY, "forecast_end_date"]
@@ -61,16 +62,29 @@ def with_period_sums(mapping: DataFrame, daily: DataFrame, day: str, values: Seq
 
     ``daily`` has one row per ``day`` and ``rm_id``, or per ``forecast_start_date`` too if what is known
     of a day depends on it. Each distinct period is summed once, however many ids share it, and
-    meets only the days in the stretches of the calendar that it touches.
+    meets only the days in the stretches of the calendar that it touches. A task holds a bounded share of the
+    periods, and the days stream past them.
     """
+    spark, keys = mapping.sparkSession, ["stretch", *(key for key in START_KEY if key in daily.columns)]
     first, last, own = (F.shiftright(F.unix_date(bound), _STRETCH_BITS) for bound in (*PERIOD_KEY[1:], day))
+    (n_stretches,) = mapping.agg(F.sum(F.greatest(first, last) - first + 1)).first()
+    n_tasks = tasks_for(spark, n_stretches or 0)
+    totals = [F.sum(value).alias(value) for value in values]
     sums = (
-        mapping.select(*PERIOD_KEY)
-        .distinct()
-        .withColumn("stretch", F.explode(F.sequence(first, F.greatest(first, last))))
-        .join(daily.withColumn("stretch", own), ["stretch", *(key for key in START_KEY if key in daily.columns)])
+        aggregate_evenly(mapping.select(*PERIOD_KEY), PERIOD_KEY, F.count("*"))
+        .select(*PERIOD_KEY, F.explode(F.sequence(first, F.greatest(first, last))).alias("stretch"))
+        .repartition(n_tasks, *keys)
+        .hint("shuffle_hash")
+        .join(daily.withColumn("stretch", own).repartition(n_tasks, *keys), keys)
         .where(f"{day} BETWEEN forecast_start_date AND forecast_end_date")
+        .groupBy(*PERIOD_KEY, "stretch")
+        .agg(*totals)
+        .repartition(n_tasks, *PERIOD_KEY)
         .groupBy(*PERIOD_KEY)
-        .agg(*[F.sum(value).alias(value) for value in values])
+        .agg(*totals)
     )
-    return lookup(mapping, sums, PERIOD_KEY).withColumns({value: F.zeroifnull(value) for value in values})
+    if group_sizes(mapping, PERIOD_KEY).largest > max_group_rows(spark):
+        summed = lookup(mapping, sums, PERIOD_KEY)
+    else:
+        summed = mapping.repartition(n_tasks, *PERIOD_KEY).join(sums.hint("shuffle_hash"), PERIOD_KEY, "left")
+    return summed.select(*(f"`{name}`" for name in mapping.columns), *(F.zeroifnull(v).alias(v) for v in values))
