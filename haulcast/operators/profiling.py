load_dataset_folder: profile columns in tasks of a bounded size

Symptom: Profiling the loaded tables needs more memory per task as the files grow, until it spills to disk.
Evidence: Each typed file was one row group, so one task hashed all its distinct values. On 0.09 GB that stage held 386 MB in a task, against 42 MB on 0.01 GB.
Fix: Write the typed tables in 4 MB row groups and profile them in 8 MB splits, with at least as many shuffle partitions as splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2072 -> 1791 s, shuffle 1.11 -> 1.56 GB, spill 0.29 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 883 -> 252 MB; at 6 GB of input CPU 10431 -> 7472 s, shuffle 5.13 -> 8.54 GB, spill 3.79 -> 0.00 GB, read 12.61 -> 12.63 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 1051 -> 403 MB; with hot keys, at 1 GB of input CPU 2010 -> 1772 s, shuffle 1.13 -> 1.55 GB, spill 0.21 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 884 -> 252 MB.

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.arrays import sql_array
-from haulcast.session import small_table
+from haulcast.session import materialised, session_settings, small_table
+
+# A task holds every distinct value that it reads, in about twenty times the space that the value takes on disk.
+_TASK_BYTES = 8 << 20
+
+
+def small_row_groups() -> dict[str, str]:
+    """Session settings for writing tables that are to be profiled. No task can read less than a row group."""
+    return {"parquet.block.size": str(_TASK_BYTES // 2)}
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,6 +25,7 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Every cell becomes a narrow row with one slot per data type, and all are counted in one aggregation.
     That takes half as long as one ``count(DISTINCT ...)`` per column, whose rows are as wide as the table.
+    The counting is done by this call, in tasks that stay small for tables written with :func:`small_row_groups`.
     """
     columns = [(table, name, sql_type) for table, rows in tables.items() for name, sql_type in rows.dtypes]
     sql_types = dict.fromkeys(["string", *(sql_type for _, _, sql_type in columns)])
@@ -26,9 +35,9 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         own = [_cell(i, name, kind, slots) for i, (owner, name, kind) in enumerate(columns) if owner == table]
         return tables[table].selectExpr(f"inline({sql_array(own)})")
 
+    all_cells = reduce(DataFrame.unionByName, map(cells, tables))
     counts = (
-        reduce(DataFrame.unionByName, map(cells, tables))
-        .groupBy("column_no", *slots.values())
+        all_cells.groupBy("column_no", *slots.values())
         .count()
         .withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values())))
         .groupBy("column_no")
@@ -42,7 +51,7 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     listed = [(i, table.lower(), name.lower(), sql_type) for i, (table, name, sql_type) in enumerate(columns)]
     schema = "column_no int, table_name string, column_name string, type string"
     names = small_table(counts.sparkSession, listed, schema)
-    return names.join(counts, "column_no", "left").selectExpr(
+    return names.join(_in_small_tasks(counts, all_cells), "column_no", "left").selectExpr(
         "table_name",
         "column_name",
         *[f"nvl({count}, 0) AS {count}" for count in ("n_rows", "n_null", "n_distinct")],
@@ -50,6 +59,20 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _in_small_tasks(counts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Compute the ``counts`` of ``cells`` from small splits, with as many tasks after the shuffle as before it."""
+    spark = counts.sparkSession
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
+        # Adaptive execution may merge only the partitions that are nearly empty.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES // 8),
+    }
+    with session_settings(spark, sizes):
+        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cells.rdd.getNumPartitions())
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+            return materialised(counts)
+
+
 def _cell(column_no: int, name: str, own_type: str, slots: Mapping[str, str]) -> str:
     values = {slot: f"`{name}`" if kind == own_type else f"cast(NULL AS {kind})" for kind, slot in slots.items()}
     fields = ", ".join(f"{value} AS {slot}" for slot, value in values.items())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.deliveries import arrivals, enrichment, history, incremental, ingest, quality, transport
 from haulcast.operators.checksums import checksum
-from haulcast.operators.profiling import column_profiles
+from haulcast.operators.profiling import column_profiles, small_row_groups
 from haulcast.session import COMPILED_METHODS, session_settings
 from haulcast.sources import csv_lines
 from haulcast.sources.dataset import Source, open_dataset, read_tables
@@ -21,7 +21,7 @@ def load_dataset_folder(spark: SparkSession, data: Source, output_dir: str | Non
     serve as ``data`` for other jobs.
     """
     dataset = open_dataset(spark, data)
-    with session_settings(spark, COMPILED_METHODS):
+    with session_settings(spark, COMPILED_METHODS | small_row_groups()):
         tables = write_tables(spark, dataset.table, dataset.names(), output_folder(spark, output_dir))
     return column_profiles(tables)
 

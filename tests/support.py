@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from types import ModuleType
 from unittest import mock
@@ -139,6 +141,33 @@ def executed_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass(frozen=True)
+class Stage:
+    """What the tasks of one Spark stage did in all."""
+
+    n_tasks: int
+    rows_scanned: int
+    rows_from_shuffle: int
+    rows_to_shuffle: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """Yield a list that, once the block has ended, holds the stages that ran within it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    for number in {n for job in core.statusTracker().getJobIdsForTag(tag) for n in tracker.getJobInfo(job).stageIds}:
+        ran = core.statusStore().lastStageAttempt(number)
+        if n_tasks := ran.numCompleteTasks():
+            stages.append(Stage(n_tasks, ran.inputRecords(), ran.shuffleReadRecords(), ran.shuffleWriteRecords()))
+
+
 def _sort_key(value: object) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())
