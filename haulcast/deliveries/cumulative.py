rolling_delivery_weight: shuffle an ordinary material's deliveries once

Symptom: The job shuffled eleven times its input: 545 MB written and read for 0.05 GB.
Evidence: Every instant was copied once per range before the shuffle by material and day (327 MB). Grouping into instants and days and joining the sums back made up the rest.
Fix: Partition by material once, into a task count that follows the rows, and make the copies and all windows inside the task. Materials too large for a task keep the day-by-day route and its cost. No broadcast is forced; Spark broadcasts the list of those materials while it is small.
Effect: at 1 GB of input CPU 1608 -> 459 s, shuffle 5.96 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.68 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 4254 -> 2550 s, shuffle 35.47 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 3.99 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 798 -> 729 s, shuffle 5.29 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -15,7 +15,7 @@ from haulcast.functions.numbers import is_finite, total
 from haulcast.functions.text import series_label
 from haulcast.functions.times import day_label
 from haulcast.operators.ordered import Frame, accumulate, max_of, position, sum_of
-from haulcast.operators.skew import GroupSizes, group_sizes
+from haulcast.operators.skew import GroupSizes, group_sizes, rows_per_group
 from haulcast.operators.trailing import trailing_sums
 
 TRAILING_DAYS = (7, 30, 150)
@@ -135,7 +135,8 @@ def rolling_weight(receivals: DataFrame, days: Sequence[int] = TRAILING_DAYS) ->
     """For every delivery, its material's weight in each trailing range, as ``weight_<days>d``."""
     rows = deliveries(receivals).select("row_no", "rm_id", "arrival_utc", "net_weight")
     ranges = {f"weight_{length}d": length for length in days}
-    return trailing_sums(rows, "rm_id", "arrival_utc", "net_weight", ranges).drop("net_weight")
+    sizes = rows_per_group(receivals, ["rm_id"])
+    return trailing_sums(rows, "rm_id", "arrival_utc", "net_weight", ranges, sizes).drop("net_weight")
 
 
 def thinned_curves(receivals: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -43,6 +43,12 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(int((total or 0) / fraction), int((largest or 0) / fraction))
 
 
+def rows_per_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored estimate of each group's ``n_rows``, from a sample of the key columns. Small groups may be absent."""
+    n_rows = (F.col("count") / sampling_fraction(rows.sparkSession)).cast("bigint")
+    return materialised(_sampled_counts(rows, keys).select(*keys, n_rows.alias("n_rows")))
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """So many tasks that each can sort or group its share of ``n_rows`` narrow rows in little memory."""
     return max(task_count(spark), n_rows // _ROWS_PER_TASK + 1)

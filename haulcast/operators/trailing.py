@@ -5,42 +5,77 @@ range of whole days is split in three: today up to the row's time, the full days
 of the day on which the range opens. The first and last need only a window within one day, and the
 middle only daily totals. Nothing is subtracted, so an infinite or huge value affects just the ranges
 that contain it.
+
+A key that fits in one task is shuffled once, and all three parts are found there. Only hot keys are
+spread out day by day, which takes a shuffle for every step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.functions.numbers import total
 from haulcast.operators.joins import lookup
 from haulcast.operators.ordered import Frame, accumulate, sum_of
-from haulcast.operators.skew import GroupSizes, group_sizes
+from haulcast.operators.skew import GroupSizes, group_sizes, max_group_rows, rows_per_group, tasks_for
 from haulcast.session import materialised
 
 
-def trailing_sums(rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int]) -> DataFrame:
+def trailing_sums(
+    rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int], sizes: DataFrame | None = None
+) -> DataFrame:
     """Add a column per entry of ``days``: the key's ``value`` summed over ``(time - days, time]``.
 
-    ``key`` and ``time``, a zone-free timestamp, must not be null. Null values add nothing.
+    ``time`` is a zone-free timestamp. Null values add nothing, and a row without key or time gets null sums.
+    Pass ``sizes``, the :func:`rows_per_group` of ``key``, if an earlier step gives upper bounds more cheaply.
     """
     if min(days.values()) < 1:
         raise ValueError("A trailing range must be at least one day long.")
+    spark = rows.sparkSession
+    sizes = rows_per_group(rows, [key]) if sizes is None else sizes
+    events_of_key = len(_shifts(days)) * F.col("n_rows")
+    (n_events,) = sizes.agg(total(events_of_key)).first()
+
+    # A key is hot if it is too large for a task, or would leave its task with more than an even share.
+    limit = min(max_group_rows(spark), n_events // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot_keys = materialised(sizes.where(events_of_key > limit).select(key))
+    hot, others = (lookup(rows, hot_keys, [key], how, nulls_match=True) for how in ("left_semi", "left_anti"))
+
+    by_key = others.repartition(tasks_for(spark, n_events), key)
+    summed = _key_by_key(by_key, key, time, value, days, GroupSizes(n_events, limit))
+    return summed.unionByName(_day_by_day(materialised(hot), key, time, value, days))
+
+
+def _key_by_key(
+    rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int], sizes: GroupSizes
+) -> DataFrame:
+    """The sums for ``rows`` that are partitioned by ``key``. Every window lies within a key, so none shuffles."""
+    leaving_later = {
+        name: sum_of(F.when(F.col("_shift") == length, F.col(value)), Frame.AFTER) for name, length in days.items()
+    }
+    earlier = accumulate(_events(rows, time, days), [key, "_day"], [time, F.expr("-_shift")], leaving_later, sizes)
+    parts = (
+        earlier.where("_shift = 0")
+        .withColumn("_today", F.sum(value).over(Window.partitionBy(key, "_day").orderBy(time)))
+        .withColumns(_full_day_sums(key, value, days))
+    )
+    is_placed = F.isnotnull(key) & F.isnotnull(time)
+    sums = {name: F.when(is_placed, F.expr(f"nvl(_full_{name}, 0) + nvl({name}, 0) + nvl(_today, 0)")) for name in days}
+    return parts.withColumns(sums).select(*rows.columns, *days)
+
+
+def _day_by_day(rows: DataFrame, key: str, time: str, value: str, days: Mapping[str, int]) -> DataFrame:
+    """The sums for keys of any size, even if most of their rows share a day or an instant."""
     instants = materialised(rows.groupBy(key, time).agg(F.sum(value).alias("_value")))
-    instants = instants.withColumn("_day", F.to_date(time))
-    shifts = sorted({0, *days.values()})
+    instants = instants.withColumn("_day", _day_number(time))
+    shifts = _shifts(days)
     per_day = group_sizes(instants, [key, "_day"])
     sizes = GroupSizes(len(shifts) * per_day.total, len(shifts) * per_day.largest)
 
-    # An instant is listed on its own day, and again at each time at which it leaves a range. What a
-    # range holds from before today is then whatever leaves it later in the day.
-    events = (
-        instants.withColumn("_shift", F.explode(F.lit(shifts)))
-        .withColumn(time, F.col(time) + F.make_dt_interval("_shift"))
-        .withColumn("_day", F.to_date(time))
-        .unionByName(_full_days(instants, key, time, days), allowMissingColumns=True)
-    )
+    events = _events(instants, time, days).unionByName(_full_days(instants, key, time, days), allowMissingColumns=True)
     leaving_later = {
         name: sum_of(F.expr(f"if(_shift = {length:d}, _value, _full_{name})"), Frame.AFTER)
         for name, length in days.items()
@@ -53,12 +88,37 @@ def trailing_sums(rows: DataFrame, key: str, time: str, value: str, days: Mappin
     return lookup(rows, sums, [key, time])
 
 
+def _events(rows: DataFrame, time: str, days: Mapping[str, int]) -> DataFrame:
+    """List a row on its own ``_day``, and again at each time at which it leaves a range, ``_shift`` days later.
+
+    What a range holds from its opening day is then whatever leaves it later today.
+    """
+    return (
+        rows.withColumn("_shift", F.explode(F.lit(_shifts(days))))
+        .withColumn(time, F.col(time) + F.make_dt_interval("_shift"))
+        .withColumn("_day", _day_number(time))
+    )
+
+
 def _full_days(instants: DataFrame, key: str, time: str, days: Mapping[str, int]) -> DataFrame:
-    """Per key and day, the sums over the days that lie wholly inside each range, timed at the day's end."""
+    """Per key and day, the :func:`_full_day_sums`, timed at the day's end."""
     daily = instants.groupBy(key, "_day").agg(F.sum("_value").alias("_value"))
-    by_day = Window.partitionBy(key).orderBy(F.unix_date("_day"))
-    sums = {
-        f"_full_{name}": F.sum("_value").over(by_day.rangeBetween(1 - length, -1)) if length > 1 else F.lit(0.0)
+    day_end = F.expr("cast(date_from_unix_date(_day + 1) AS timestamp_ntz)")
+    return daily.withColumns({**_full_day_sums(key, "_value", days), time: day_end}).drop("_value")
+
+
+def _full_day_sums(key: str, value: str, days: Mapping[str, int]) -> dict[str, Column]:
+    """Per range, the sum over the days that lie wholly inside it. Spark adds these frames up once per day."""
+    by_day = Window.partitionBy(key).orderBy("_day")
+    return {
+        f"_full_{name}": F.sum(value).over(by_day.rangeBetween(1 - length, -1)) if length > 1 else F.lit(0.0)
         for name, length in days.items()
     }
-    return daily.withColumns({**sums, time: F.date_add("_day", 1).cast("timestamp_ntz")}).drop("_value")
+
+
+def _shifts(days: Mapping[str, int]) -> list[int]:
+    return sorted({0, *days.values()})
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(F.to_date(time))
