consolidate_delivery_history: write whole bookings straight to the history

Symptom: The job read 15.6 million rows in 13 scans to return 3.2 million.
Evidence: All 3.2 million deduplicated bookings went to a scratch table that was read in full three times: to find the gaps, to store the history and to return it.
Fix: One pass writes whole bookings to their final files and sets those with a gap aside. Only these are read again, filled and added, in further files per month, and the result is read from the published history. consolidate now takes the output folder and hands store_history the function that fills gaps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 1027 s, shuffle 4.20 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.44 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3356 -> 2981 s, shuffle 25.77 -> 25.96 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 9.03 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 875 -> 936 s, shuffle 4.13 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.42 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.deliveries.arrivals import with_arrival
@@ -11,7 +13,7 @@ from haulcast.functions.numbers import is_finite, is_finite_positive
 from haulcast.operators.joins import lookup
 from haulcast.operators.ranking import latest
 from haulcast.orders.lines import LINE_KEY, current_lines
-from haulcast.session import in_parallel, materialised
+from haulcast.session import in_parallel, materialised, scratch_path
 from haulcast.sources import csv_lines, files
 from haulcast.sources.csv_tables import PARSERS
 from haulcast.sources.dataset import SPARE_NUMBERS
@@ -19,10 +21,15 @@ from haulcast.sources.schemas import TABLES
 
 _RECEIVAL_TYPES = TABLES["receivals"].column_types
 _ESSENTIALS = ("rm_id", "arrival_utc", "net_weight")
+_IS_WHOLE = " AND ".join(f"{name} IS NOT NULL" for name in _ESSENTIALS)
 
 
 def consolidate(
-    receivals: DataFrame, gate_lines: DataFrame, purchase_orders: DataFrame, transportation: DataFrame
+    receivals: DataFrame,
+    gate_lines: DataFrame,
+    purchase_orders: DataFrame,
+    transportation: DataFrame,
+    folder: str | None = None,
 ) -> DataFrame:
     """One whole booking per ticket, and every booking without one, with ``source``, ``n_bookings`` and ``status``.
 
@@ -30,7 +37,8 @@ def consolidate(
     and only nulls are filled: a table booking's material from its order line, and time and weight from the ticket's
     weighings. ``status`` is ``ok``, ``filled`` or ``incomplete``, and ``lacks`` lists what is still absent.
 
-    Bookings are reduced per ticket on the map side, and only those with a gap are joined with anything.
+    Bookings are reduced per ticket on the map side, and only those with a gap are joined with anything. The history
+    is published in ``folder``, or else in scratch space, and returned as read back.
     """
     bookings = _bookings(receivals, "table").unionByName(_bookings(_gate_records(gate_lines), "gate"))
     keyed = bookings.withColumns(
@@ -40,40 +48,74 @@ def consolidate(
         }
     )
     winners = latest(keyed, ["ticket_no", "loner"], ["is_booked", "row_no"], F.count("*").alias("n_bookings"))
-    kept = materialised(winners.select(*bookings.columns, "n_bookings"))
-
-    is_whole = " AND ".join(f"{name} IS NOT NULL" for name in _ESSENTIALS)
-    mended = _filled(kept.where(f"NOT ({is_whole})"), purchase_orders, transportation)
-    history = kept.where(is_whole).withColumn("status", F.lit("ok")).unionByName(
-        materialised(mended.withColumn("status", F.expr(f"if({is_whole}, 'filled', 'incomplete')")))
+    return store_history(
+        winners.select(*bookings.columns, "n_bookings"),
+        folder or scratch_path(receivals.sparkSession, "history"),
+        lambda gaps: _filled(gaps, purchase_orders, transportation),
     )
-    return history.withColumn("lacks", F.array_compact(F.array(*(F.when(F.isnull(n), n) for n in _ESSENTIALS))))
 
 
-def store_history(history: DataFrame, folder: str) -> None:
+def store_history(bookings: DataFrame, folder: str, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Publish a data folder with the usable rows as ``receivals``, by month, and the others as ``quarantine``.
 
-    Both appear together. Since the two sources number their rows independently, gate rows move to spare numbers, and
-    ``source_row_no`` has the original.
+    Both appear together, and are returned as read back. Since the two sources number their rows independently, stored
+    gate rows move to spare numbers, and ``source_row_no`` has the original.
+
+    One pass over ``bookings`` writes the whole ones to their final files and sets those with a gap aside. Only these
+    are read again, to go through ``fill``.
     """
-    rows = history.withColumns(
+    spark = bookings.sparkSession
+    rows = _as_stored(bookings, "ok")
+    with files.publishing(spark, folder) as staged:
+        split, receivals = f"{staged}-split", f"{staged}/receivals.parquet"
+        tagged = _by_month(rows).withColumn("is_whole", F.expr(_IS_WHOLE))
+        tagged.write.partitionBy("is_whole", "arrival_month").parquet(split)
+        if files.exists(spark, whole := f"{split}/is_whole=true"):
+            files.move(spark, whole, receivals)
+
+        gaps = _read_back(rows, split).select(*bookings.columns)
+        # A fill may come in a wider type, and all files of a table have to agree.
+        typed_alike = [F.col(name).try_cast(kind) for name, kind in bookings.dtypes]
+        mended = materialised(_as_stored(fill(gaps).select(*typed_alike), "filled"))
+        filled = _by_month(mended.where("status = 'filled'"))
+        writers = {
+            "receivals": filled.write.mode("append").partitionBy("arrival_month"),
+            "quarantine": mended.where("status = 'incomplete'").write,
+        }
+        if not files.exists(spark, receivals) and filled.isEmpty():
+            # A partitioned table without rows would have no file to take its schema from.
+            writers["receivals"] = filled.write
+        in_parallel(spark, lambda name: writers[name].parquet(f"{staged}/{name}.parquet"), writers)
+    return _read_back(rows, folder)
+
+
+def _as_stored(bookings: DataFrame, status_if_whole: str) -> DataFrame:
+    return bookings.withColumns(
         {
+            "status": F.expr(f"if({_IS_WHOLE}, '{status_if_whole}', 'incomplete')"),
+            "lacks": _lacks(),
             "source_row_no": F.col("row_no"),
             "row_no": F.expr(f"if(source = 'gate', row_no ^ {SPARE_NUMBERS}, row_no)"),
             "date_arrival": F.expr("nvl(string(arrival_utc), date_arrival)"),
         }
     )
-    usable = rows.where("status <> 'incomplete'").drop("lacks")
-    by_month = usable.withColumn("arrival_month", F.expr("trunc(date(arrival_utc), 'month')"))
-    writers = {
-        "receivals": by_month.hint("rebalance", "arrival_month").write.partitionBy("arrival_month"),
-        "quarantine": rows.where("status = 'incomplete'").write,
-    }
-    if usable.isEmpty():
-        # A partitioned table without rows would have no file to take its schema from.
-        writers["receivals"] = by_month.write
-    with files.publishing(history.sparkSession, folder) as staged:
-        in_parallel(history.sparkSession, lambda name: writers[name].parquet(f"{staged}/{name}.parquet"), writers)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """The rows laid out for ``receivals``. Those with a gap get no month, so that they stay together."""
+    month = F.expr("if(status = 'incomplete', NULL, trunc(date(arrival_utc), 'month'))")
+    return rows.drop("lacks").withColumn("arrival_month", month).hint("rebalance", "arrival_month")
+
+
+def _read_back(written: DataFrame, folder: str) -> DataFrame:
+    """All stored rows below ``folder``, under their original numbers."""
+    reader = written.sparkSession.read.schema(written.schema).option("recursiveFileLookup", True)
+    rows = reader.parquet(files.literal(folder))
+    return rows.withColumns({"row_no": F.col("source_row_no"), "lacks": _lacks()}).drop("source_row_no")
+
+
+def _lacks() -> Column:
+    return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in _ESSENTIALS)))
 
 
 def _gate_records(lines: DataFrame) -> DataFrame:

@@ -92,9 +92,9 @@ def consolidate_delivery_history(
     is_table = path.endswith(".parquet")
     lines = spark.read.parquet(path) if is_table else csv_lines.numbered_across_files(csv_lines.read_lines(spark, path))
     merged = history.consolidate(
-        dataset.table("receivals"), lines, dataset.table("purchase_orders"), dataset.optional("transportation")
+        dataset.table("receivals"), lines, dataset.table("purchase_orders"), dataset.optional("transportation"),
+        folder=f"{output_folder(spark, output_dir)}/delivery_history",
     )
-    history.store_history(merged, f"{output_folder(spark, output_dir)}/delivery_history")
     return merged.select("source", "row_no", "ticket_no", "rm_id", "arrival_utc", "net_weight", "n_bookings", "status")
 
 

@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
+import pytest
+
 from haulcast import Dataset
 from haulcast.plans import deliveries, ingestion
-from tests.support import INF, rows_of, write_files, write_folder
+from tests.support import INF, rows_of, stages_run, write_files, write_folder
 
 DAY, WEIGHED = datetime(2014, 1, 2), datetime(2014, 1, 3)
 WHOLE = {"rm_id": 7, "date_arrival": "2014-01-02", "net_weight": 5.0}
@@ -52,3 +54,37 @@ def test_the_history_is_filled_quarantined_replaced_and_fit_for_the_chart(spark,
     assert len(set(rows_of(Dataset(spark, history).table("receivals"), "row_no"))) == 3
     chart = deliveries.top_materials_cumulative_weight(spark, history)
     assert rows_of(chart, "rm_id", "seq", "cumsum_weight") == [(7, 1, -2), (7, 2, 28), (8, 1, 100)]
+
+
+def test_whole_bookings_are_scanned_once_to_be_stored_and_once_to_be_returned(spark, tmp_path):
+    n_rows = 5_000
+    receivals = [{**WHOLE, **LINE, "ticket_no": n, "rm_id": 7 if n % 100 else None} for n in range(n_rows)]
+    data = write_folder(tmp_path, receivals=receivals, receival_lines=[], purchase_orders=[{**LINE, "rm_id": 8}])
+    with stages_run(spark) as stages:
+        assert len(rows_of(ingestion.consolidate_delivery_history(spark, data))) == n_rows
+    assert sum(stage.rows_scanned for stage in stages) < 2.1 * n_rows
+
+
+@pytest.mark.parametrize("statuses", [[], ["ok"], ["filled"], ["incomplete"], ["ok", "filled", "incomplete"] * 2])
+def test_any_mix_of_unticketed_and_repeated_bookings_is_stored_with_the_same_columns(spark, tmp_path, statuses):
+    bookings = {"ok": WHOLE, "filled": {**WHOLE, **LINE, "rm_id": None}, "incomplete": {}}
+    values = {"ok": (7, DAY, 5), "filled": (8, DAY, 5), "incomplete": (None, None, None)}
+    data = write_folder(
+        tmp_path / "data",
+        receivals=[bookings[status] for status in statuses],
+        receival_lines=[],
+        purchase_orders=[{**LINE, "rm_id": 8}, {"rm_id": 9}] * 2,
+        transportation=WEIGHINGS * 2,
+    )
+    returned = rows_of(ingestion.consolidate_delivery_history(spark, data, str(tmp_path / "out")))
+    numbered = list(enumerate(statuses, start=1))
+    assert returned == [("table", row_no, None, *values[status], 1, status) for row_no, status in numbered]
+
+    history = tmp_path / "out/delivery_history"
+    assert [path.name for path in history.parent.iterdir()] == [history.name]
+    usable, quarantine = (spark.read.parquet(f"{history}/{name}.parquet") for name in ("receivals", "quarantine"))
+    shared = ["source", *Dataset(spark, data).table("receivals").columns, "arrival_utc", "n_bookings", "status"]
+    assert usable.columns == [*shared, "source_row_no", "arrival_month"]
+    assert quarantine.columns == [*shared, "lacks", "source_row_no"]
+    assert rows_of(usable, "row_no", "status") == [row for row in numbered if "incomplete" not in row]
+    assert rows_of(quarantine, "row_no", "status") == [row for row in numbered if "incomplete" in row]
